@@ -87,7 +87,7 @@ class TypedTables:
             typed = typed_payloads(reader.parquet(f"{sorted_dir}/type={event_type}"), event_type)
             typed.write.parquet(self._path(event_type))
 
-        event_types = sorted(seen.get["types"])
+        event_types = sorted(seen()["types"])
         self._folder.make_folder(".")
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             list(pool.map(write_table, event_types))

@@ -38,15 +38,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and compute whole-table aggregates in the same pass."""
-    observed, observation = observe(rows, **aggregates)
-    return checkpoint(observed), observation.get
+    observed, measurements = observe(rows, **aggregates)
+    return checkpoint(observed), measurements()
 
 
-def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates to ``rows`` that the next action on the returned frame fills in."""
+def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """Attach aggregates to ``rows``. The returned function gives their values after the next action.
+
+    Put no shuffle or join between this and the action: Spark drops such a step's empty input
+    from the plan, and the aggregates with it.
+    """
+    if not aggregates:
+        return rows, dict
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.observe(observation, *named), observation
+    return rows.observe(observation, *named), lambda: observation.get
 
 
 @cache

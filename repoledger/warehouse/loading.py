@@ -16,7 +16,7 @@ from repoledger.functions.json_fields import with_fields
 from repoledger.operators.filters import within
 from repoledger.operators.inserts import new_rows
 from repoledger.operators.snapshots import Order
-from repoledger.scratch import checkpoint, checkpoint_and_measure, observe
+from repoledger.scratch import checkpoint, checkpoint_and_measure
 from repoledger.sources.archives import archive_day, archive_hour, check_archives, list_archives, read_archives
 from repoledger.sources.events import ENVELOPE
 from repoledger.sources.lines import decode_lines, faulty, loadable
@@ -59,9 +59,8 @@ def add_events(warehouse: Warehouse, decoded: DataFrame, order: Order) -> int:
     """
     batch = warehouse.events.next_version()
     fresh = new_rows(loadable(decoded), warehouse.events.read(), "event_id", order)
-    rows, written = observe(_with_origin(fresh).withColumn("ingest_batch", F.lit(batch)), n_added=F.count("*"))
-    warehouse.events.write(batch, rows)
-    return written.get["n_added"]
+    rows = _with_origin(fresh).withColumn("ingest_batch", F.lit(batch))
+    return warehouse.events.write(batch, rows, n_added=F.count("*"))["n_added"]
 
 
 def load_archives(

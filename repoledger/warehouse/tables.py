@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repoledger.scratch import checkpoint_and_measure
+from repoledger.scratch import checkpoint_and_measure, observe
 from repoledger.sources.folders import Folder
 
 BEFORE_FIRST_VERSION = -(2**63)
@@ -59,11 +59,17 @@ class AppendTable:
         """The rows of the versions in a range. Other versions' files are not even listed."""
         return self._read(f"version={version}" for version in self.versions() if after < version <= through)
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Store ``rows``, cast to the table's schema, unless this version is already complete."""
-        if version not in self.versions():
-            self._conform(rows).write.mode("overwrite").parquet(f"{self.folder.path}/version={version}")
-            self._commit(version)
+    def write(self, version: int, rows: DataFrame, **aggregates: Column) -> dict:
+        """Store ``rows``, cast to the table's schema, and return ``aggregates`` over them.
+
+        If this version is already complete, nothing is written and the result is empty.
+        """
+        if version in self.versions():
+            return {}
+        observed, measurements = observe(rows, **aggregates)
+        self._conform(observed).write.mode("overwrite").parquet(f"{self.folder.path}/version={version}")
+        self._commit(version)
+        return measurements()
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as the next version."""
@@ -72,8 +78,9 @@ class AppendTable:
     def _commit(self, version: int) -> None:
         self.folder.touch(f"version={version}/{_MARKER}")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
+    def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
+        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        return rows.selectExpr(*casts, *also)
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{name}" for name in folders]
@@ -114,26 +121,31 @@ class MergeTable(AppendTable):
         """The present rows of some partitions."""
         return self._read(folder for part, folder in self.partitions().items() if part in wanted)
 
-    def merge(self, version: int, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, version: int, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **aggregates: Column
+    ) -> dict:
         """Replace the partitions that ``delta`` touches by ``combine(their rows, delta)``, once per version."""
-        if version not in self.versions():
-            delta, measured = checkpoint_and_measure(delta, touched=F.collect_set(self._partition))
-            self.write(version, combine(self.read_partitions(measured["touched"]), delta), measured["touched"])
+        if version in self.versions():
+            return {}
+        delta, measured = checkpoint_and_measure(delta, touched=F.collect_set(self._partition))
+        touched = measured["touched"]
+        return self.write(version, combine(self.read_partitions(touched), delta), touched, **aggregates)
 
-    def write(self, version: int, rows: DataFrame, replaced: Collection[int] = ()) -> None:
+    def write(self, version: int, rows: DataFrame, replaced: Collection[int] = (), **aggregates: Column) -> dict:
         """Replace the partitions that ``rows`` fall into, and empty any others among ``replaced``."""
         if version in self.versions():
-            return
-        partitioned = self._conform(rows).withColumn("part", self._partition).hint("rebalance", "part")
-        partitioned.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            f"{self.folder.path}/version={version}", partitionBy="part"
-        )
+            return {}
+        clustered = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        observed, measurements = observe(clustered, **aggregates)
+        writer = self._conform(observed, "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder.path}/version={version}", partitionBy="part")
         filled = {_numbers_in(entry)[1] for entry in self.folder.glob(f"version={version}/part=*")}
         for part in set(replaced) - filled:
             self.folder.make_folder(f"version={version}/part={part}")
         self._commit(version)
         self._written_here.add(version)
         self._expire_own_versions()
+        return measurements()
 
     def _partitions_in(self, versions: Collection[int]) -> dict[int, str]:
         copies = sorted((_numbers_in(folder), folder) for folder in self.folder.glob("version=*/part=*"))

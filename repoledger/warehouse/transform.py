@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.operators.commits import MASTER, MAX_COMMITS_PER_PUSH, count_daily, extract_commits, upsert_daily
@@ -109,9 +109,5 @@ def append_commits(commits: AppendTable, events: DataFrame, max_commits: int | N
 
 def add_daily_counts(daily: MergeTable, version: int, delta: DataFrame) -> dict[str, int]:
     """Add counts to a daily table unless this version is in it already, and count the changed keys."""
-    if version <= daily.last_version():
-        return {"keys_inserted": 0, "keys_updated": 0}
-    changes = Observation()
-    counts = [F.count_if(F.col("outcome") == outcome).alias(f"keys_{outcome}") for outcome in ("inserted", "updated")]
-    daily.merge(version, delta, lambda stored, added: upsert_daily(stored, added).observe(changes, *counts))
-    return changes.get
+    counts = {f"keys_{outcome}": F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "updated")}
+    return daily.merge(version, delta, upsert_daily, **counts)

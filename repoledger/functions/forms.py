@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from repoledger.functions.json_text import bind
-
 # In this encoding every byte is one character, which lets string functions work on raw bytes.
 _BYTEWISE = "ISO-8859-1"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
@@ -23,7 +22,7 @@ def form_field(body: Column, name: str) -> Column:
     """The decoded bytes of the first field called ``name``; empty if the form has none."""
     spellings = "".join(f"(?:{re.escape(letter)}|%(?i:{ord(letter):02x}))" for letter in name)
     value = F.regexp_extract(F.decode(body, _BYTEWISE), rf"(?:^|&){spellings}(?:=([^&]*))?(?:&|\z)", 1)
-    return bind(value, _unescape)
+    return _let(value, _unescape)
 
 
 def _unescape(value: Column) -> Column:
@@ -34,7 +33,7 @@ def _unescape(value: Column) -> Column:
         is_exact = is_ascii & ~decoded.contains(_REPLACEMENT_CHARACTER)
         return F.when(is_exact, decoded.cast("binary")).otherwise(_unescape_bytewise(value))
 
-    return bind(F.try_url_decode(value), checked)
+    return _let(F.try_url_decode(value), checked)
 
 
 def _unescape_bytewise(value: Column) -> Column:
@@ -44,3 +43,8 @@ def _unescape_bytewise(value: Column) -> Column:
 
     pieces = F.split(F.translate(value, "+", " "), "%")
     return F.encode(F.array_join(F.transform(pieces, unescape), ""), _BYTEWISE)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

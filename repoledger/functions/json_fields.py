@@ -10,30 +10,24 @@ leaves the other fields intact. A number or boolean in quotes is unreadable.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repoledger.functions.json_text import (
-    DAMAGED,
-    STRICT_JSON,
-    array_elements,
-    json_source,
-    with_parsed,
-)
-from repoledger.functions.times import from_json_time, from_rfc3339
+from repoledger.functions.json_text import DAMAGED, from_json_sql, salvaged_array_sql, with_parsed
+from repoledger.functions.times import json_time_sql, rfc3339_sql
 
 
 @dataclass(frozen=True)
 class Field:
-    """Where a value lies in a document, the type it is parsed as, and what is made of it."""
+    """Where a value lies in a document, the type it is parsed as, and the SQL that converts it."""
 
     path: str
     data_type: str | None
-    convert: Callable[[Column], Column] | None = None
+    convert: Callable[[str], str] | None = None
     element_type: str | None = None
 
     def under(self, parent: str) -> Field:
@@ -63,64 +57,48 @@ def boolean(path: str) -> Field:
 
 def text_time(path: str) -> Field:
     """An instant written as RFC 3339 text."""
-    return Field(path, "STRING", from_rfc3339)
+    return Field(path, "STRING", rfc3339_sql)
 
 
 def time(path: str) -> Field:
     """An instant written as RFC 3339 text or as an integer of Unix seconds."""
-    return Field(path, "VARIANT", from_json_time)
+    return Field(path, "VARIANT", json_time_sql)
 
 
 def present(path: str) -> Field:
     """Whether there is an object at the path; never null."""
-    return Field(path, None, F.isnotnull)
-
-
-def objects(path: str, **members: Field) -> Field:
-    """An array of structs with the given members.
-
-    An element that is no object keeps its place, with null members.
-    """
-    element_type = _struct_type(members.values())
-
-    def convert_element(element: Column) -> Column:
-        return F.struct(*(_read(element, member).alias(name) for name, member in members.items()))
-
-    def convert(elements: Column) -> Column:
-        return F.transform(elements, convert_element)
-
-    return Field(path, f"ARRAY<{element_type}>", convert, element_type)
+    return Field(path, None, lambda value: f"{value} IS NOT NULL")
 
 
 def length(path: str) -> Field:
     """The number of elements of an array."""
-    return Field(path, "ARRAY<STRING>", lambda elements: F.array_size(elements).cast("bigint"))
+    return Field(path, "ARRAY<STRING>", lambda elements: f"CAST(array_size({elements}) AS BIGINT)")
+
+
+def objects(path: str, **members: Field) -> Field:
+    """An array of structs with the given members. An element that is no object keeps its place, all null."""
+    element_type = _struct_type(members.values())
+    converted = ", ".join(f"{_read('element', member)} AS `{name}`" for name, member in members.items())
+    return Field(
+        path, f"ARRAY<{element_type}>", lambda elements: f"transform({elements}, element -> struct({converted}))", element_type
+    )
 
 
 def with_fields(rows: DataFrame, source: str, /, **fields: Field) -> DataFrame:
     """Add one column per field, read from the JSON objects in the column ``source``."""
     if not fields:
         return rows
-    schema = _struct_type([*fields.values(), text(DAMAGED)])
-    parsed = with_parsed(rows, "_parsed", F.from_json(source, schema, STRICT_JSON))
-    columns = {name: _read(F.col("_parsed"), field, F.col(source)) for name, field in fields.items()}
-    return parsed.withColumns(columns).drop("_parsed")
-
-
-def salvaged_array(document: Column, path: str, element_type: str, options: Mapping[str, str]) -> Column:
-    """Parse an array of objects element by element, so that a stray element does not void it."""
-
-    def parse(element: Column) -> Column:
-        return F.when(element.startswith("{"), F.from_json(element, element_type, options))
-
-    return F.transform(array_elements(json_source(document, path)), parse)
+    parse = from_json_sql(source, _struct_type([*fields.values(), text(DAMAGED)]))
+    kept = [f"`{name}`" for name in rows.columns if name not in fields]
+    added = [f"{_read('_parsed', field, source)} AS `{name}`" for name, field in fields.items()]
+    return with_parsed(rows, "_parsed", F.expr(parse)).selectExpr(*kept, *added)
 
 
-def _read(parsed: Column, field: Field, document: Column | None = None) -> Column:
-    value = reduce(lambda parent, key: parent[key], field.path.split("."), parsed)
+def _read(parsed: str, field: Field, document: str | None = None) -> str:
+    value = ".".join([parsed, *(f"`{key}`" for key in field.path.split("."))])
     if field.element_type is not None and document is not None:
-        salvaged = salvaged_array(document, field.path, field.element_type, STRICT_JSON)
-        value = F.coalesce(value, F.when(parsed[DAMAGED].isNotNull(), salvaged))
+        salvaged = salvaged_array_sql(document, field.path, field.element_type)
+        value = f"coalesce({value}, CASE WHEN {parsed}.{DAMAGED} IS NOT NULL THEN {salvaged} END)"
     return field.convert(value) if field.convert else value
 
 

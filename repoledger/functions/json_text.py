@@ -1,12 +1,18 @@
-"""Checks on JSON text, and access to parts of it as JSON text."""
+"""Checks on JSON text, and access to parts of it as JSON text.
+
+Functions whose name ends in ``_sql`` take and return SQL text. These expressions have many parts,
+and Spark builds one from text in a single call where the Column API needs several per part.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repoledger.functions.text import sql_literal
+
 DAMAGED = "_damaged"
 """The field that ``from_json`` fills when a document does not fit its schema in every part."""
 
@@ -23,7 +29,7 @@ def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     After a plain ``withColumn`` the optimizer copies the expression into every filter that it
     pushes down. It pushes nothing through a generator, so a one-element explode prevents that.
     """
-    return rows.select("*", F.explode(F.array(parse)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(parse)))
 
 
 def json_extract(document: Column | str, path: Column | str) -> Column:
@@ -31,61 +37,69 @@ def json_extract(document: Column | str, path: Column | str) -> Column:
     return F.call_function("get_json_object", document, F.lit(path))
 
 
-def json_source(document: Column, path: str) -> Column:
+def json_source(column: str, path: str) -> Column:
     """The value at a dotted path as JSON text, so that a string keeps its quotes."""
-    return F.get_json_object(F.concat(F.lit("["), document, F.lit("]")), f"$[*].{path}")
+    return F.expr(json_source_sql(column, path))
 
 
-def json_length(document: Column, path: str) -> Column:
+def json_length(column: str, path: str) -> Column:
     """The number of elements of the array at a dotted path; null if there is no array."""
-    return F.json_array_length(json_source(document, path))
+    return F.json_array_length(json_source(column, path))
 
 
-def object_members(text: Column) -> Column:
-    """The top-level members as a map of texts; null unless ``text`` is exactly one JSON object."""
-    return _sole_value(text, "MAP<STRING, STRING>")
+def object_members(column: str) -> Column:
+    """The top-level members as a map of texts; null unless the column is exactly one JSON object."""
+    return F.expr(_sole_value_sql(column, "MAP<STRING, STRING>"))
 
 
-def array_elements(text: Column) -> Column:
-    """The elements as texts; null unless ``text`` is exactly one JSON array.
+def array_elements(column: str) -> Column:
+    """The elements as texts; null unless the column is exactly one JSON array.
 
-    Only an element that is an object reads as the text of an object: a string that merely
-    looks like one is quoted again.
+    Only an element that is an object reads as the text of an object: a string that could pass
+    for one is quoted again.
     """
-    may_quote_an_object = text.contains('"{') | text.contains('"\\u007')
-    values = F.when(may_quote_an_object, F.from_json(text, "ARRAY<VARIANT>"))
+    return F.expr(_array_elements_sql(column))
+
 
-    def requoted(variants: Column) -> Column:
-        def element_text(element: Column, index: Column) -> Column:
-            is_string = F.schema_of_variant(F.get(variants, index)) == "STRING"
-            needs_quotes = is_string | element.rlike(r"^\s")
-            return F.when(needs_quotes, _json_string(element)).otherwise(element)
+def from_json_sql(text: str, data_type: str, options: Mapping[str, str] = STRICT_JSON) -> str:
+    """Parse JSON text as a type."""
+    settings = ", ".join(f"{sql_literal(name)}, {sql_literal(value)}" for name, value in options.items())
+    return f"from_json({text}, {sql_literal(data_type)}, map({settings}))"
 
-        return F.transform(_sole_value(text, "ARRAY<STRING>"), element_text)
 
-    return bind(values, requoted)
+def json_source_sql(document: str, path: str) -> str:
+    """See :func:`json_source`. Below a wildcard, ``get_json_object`` leaves strings quoted."""
+    return f"get_json_object(concat('[', {document}, ']'), {sql_literal(f'$[*].{path}')})"
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def salvaged_array_sql(document: str, path: str, element_type: str, options: Mapping[str, str] = STRICT_JSON) -> str:
+    """Parse an array of objects element by element, so that a stray element does not void the others."""
+    elements = _let_sql("array_text", json_source_sql(document, path), _array_elements_sql("array_text"))
+    parsed = from_json_sql("object_text", element_type, options)
+    return f"transform({elements}, object_text -> CASE WHEN startswith(object_text, '{{') THEN {parsed} END)"
 
 
-def _json_string(text: Column) -> Column:
-    return F.get_json_object(F.to_json(F.array(text)), "$[*]")
+def _array_elements_sql(text: str) -> str:
+    may_quote_an_object = rf"""contains({text}, '"{{') OR contains({text}, r'"\u007')"""
+    variants = f"CASE WHEN {may_quote_an_object} THEN from_json({text}, 'ARRAY<VARIANT>') END"
+    needs_quotes = "ascii(element) <= 32 OR schema_of_variant(get(variants, index)) = 'STRING'"
+    quoted = "get_json_object(to_json(array(element)), '$[*]')"
+    elements = _sole_value_sql(text, "ARRAY<STRING>")
+    return _let_sql("variants", variants, f"transform({elements}, (element, index) -> if({needs_quotes}, {quoted}, element))")
 
 
-def _sole_value(text: Column, data_type: str) -> Column:
+def _sole_value_sql(text: str, data_type: str) -> str:
     """Parse ``text`` if it is one complete value of the type, with nothing after it.
 
     ``from_json`` stops after the first value and overlooks trailing text. Inside a wrapper,
     such text breaks the wrapper's syntax or changes its shape.
     """
-    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(',null],"closed":true}'))
-    schema = f"wrapped ARRAY<{data_type}>, closed BOOLEAN, {DAMAGED} STRING"
+    wrapped = f"""concat('{{"wrapped":[', {text}, ',null],"closed":true}}')"""
+    wrapper = from_json_sql(wrapped, f"wrapped ARRAY<{data_type}>, closed BOOLEAN, {DAMAGED} STRING")
+    intact = f"wrapper.{DAMAGED} IS NULL AND wrapper.closed AND array_size(wrapper.wrapped) = 2"
+    return _let_sql("wrapper", wrapper, f"CASE WHEN {intact} THEN wrapper.wrapped[0] END")
 
-    def unwrap(wrapper: Column) -> Column:
-        intact = wrapper[DAMAGED].isNull() & wrapper["closed"] & (F.array_size(wrapper["wrapped"]) == 2)
-        return F.when(intact, F.get(wrapper["wrapped"], 0))
 
-    return bind(F.from_json(wrapped, schema, STRICT_JSON), unwrap)
+def _let_sql(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

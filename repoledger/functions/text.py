@@ -6,7 +6,9 @@ folding never changes the length of a text or merges names that the site keeps a
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,14 +32,41 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
 
 
-def word_offset(text: Column | str, word: str) -> Column:
-    """Where ``word`` first stands as a whole word, in code points from 0; null if it never does."""
-    spaced = F.regexp_replace(ascii_lower(text), f"[^{_WORD_CHARACTERS}]", " ")
-    found_at = F.instr(F.concat(F.lit(" "), spaced, F.lit(" ")), f" {fold_keyword(word)} ")
-    return F.nullif(found_at - 1, F.lit(-1))
+def keywords_in(text: Column | str, keywords: Collection[str]) -> Column:
+    """The :func:`words` of a text that are among the keywords. Far cheaper than listing all its words."""
+    found = F.regexp_extract_all(text, F.lit(_as_whole_words(_any_word_of(keywords))))
+    return F.transform(found, lambda word: ascii_lower(word))
 
 
-def contains_ignoring_case(text: Column, piece: str) -> Column:
-    """Whether ``piece``, taken literally, occurs anywhere in the text in any ASCII case."""
-    literal = "".join(rf"\x{{{ord(character):x}}}" for character in piece)
-    return text.rlike(f"(?i){literal}")
+def keyword_offset(text: Column | str, keywords: Collection[str]) -> Column:
+    """Where the first word that is a keyword starts, in code points from 0; null if there is none."""
+    pattern = _as_whole_words(_any_word_of(keywords))
+    before_match = F.split(text, pattern, 2)[0]
+    separator_length = F.length(F.regexp_extract(text, pattern, 0)) - F.length(F.regexp_extract(text, pattern, 1))
+    return F.when(F.rlike(text, F.lit(pattern)), F.length(before_match) + separator_length)
+
+
+def has_phrase(text: Column | str, phrase: Sequence[str]) -> Column:
+    """Whether these words follow each other directly in a text."""
+    in_sequence = f"[^{_WORD_CHARACTERS}]+".join(_any_word_of([word]) for word in phrase)
+    return F.rlike(text, F.lit(_as_whole_words(in_sequence)))
+
+
+def split_words(text: str) -> list[str]:
+    """Apply :func:`words` to a Python string."""
+    return re.findall(r"[^\W_]+", fold_keyword(text))
+
+
+def sql_literal(text: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _any_word_of(keywords: Collection[str]) -> str:
+    """A keyword with anything but letters and digits equals no word, so none needs escaping."""
+    return "|".join(keyword for keyword in keywords if keyword.isalnum()) or "(?!)"
+
+
+def _as_whole_words(pattern: str) -> str:
+    # The separator is consumed, since Java's lookbehind sees only half of a letter beyond U+FFFF.
+    return f"(?i)(?:^|[^{_WORD_CHARACTERS}])({pattern})(?![{_WORD_CHARACTERS}])"

@@ -11,26 +11,26 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = rf"^\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})\z"
 
-# The first second of year 1 and the last second of year 9999, as Unix seconds.
-_FIRST_SECOND = -62_135_596_800
-_LAST_SECOND = 253_402_300_799
+# From the first second of year 1 to the last second of year 9999, in Unix seconds.
+_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 
 
-def from_rfc3339(text: Column) -> Column:
-    """The instant that an RFC 3339 time names; null for any other text, bare dates included."""
+def rfc3339_sql(text: str) -> str:
+    """SQL for the instant that an RFC 3339 time names; null for any other text, bare dates included."""
     # Spark's cast stops at offsets of 18 hours, so the larger ones are subtracted by hand.
-    clock_time = F.regexp_replace(text, r".{6}\z", "Z").try_cast("timestamp")
-    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    instant = F.coalesce(text.try_cast("timestamp"), clock_time - offset)
-    return F.when(text.rlike(_RFC_3339) & _in_calendar(F.unix_seconds(instant)), instant)
+    clock_time = f"try_cast(concat(left({text}, length({text}) - 6), 'Z') AS TIMESTAMP)"
+    offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
+    instant = f"coalesce(try_cast({text} AS TIMESTAMP), {clock_time} - {offset})"
+    return f"CASE WHEN {text} RLIKE r'{_RFC_3339}' AND unix_seconds({instant}) {_IN_CALENDAR} THEN {instant} END"
 
 
-def from_json_time(value: Column) -> Column:
-    """The instant of a variant that is either an integer of Unix seconds or RFC 3339 text."""
-    seconds = value.try_cast("bigint")
-    from_seconds = F.when(_in_calendar(seconds), F.timestamp_seconds(seconds))
-    is_integer = F.schema_of_variant(value) == "BIGINT"
-    return F.when(is_integer, from_seconds).otherwise(from_rfc3339(value.try_cast("string")))
+def json_time_sql(variant: str) -> str:
+    """SQL for the instant of a variant that is either an integer of Unix seconds or RFC 3339 text."""
+    seconds = f"try_cast({variant} AS BIGINT)"
+    return (
+        f"CASE WHEN schema_of_variant({variant}) <> 'BIGINT' THEN {rfc3339_sql(f'try_cast({variant} AS STRING)')}"
+        f" WHEN {seconds} {_IN_CALENDAR} THEN timestamp_seconds({seconds}) END"
+    )
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -65,7 +65,3 @@ def week_start(day: Column | str) -> Column:
 
 def _hours_since_epoch(instant: Column | str) -> Column:
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
-
-
-def _in_calendar(seconds: Column) -> Column:
-    return seconds.between(_FIRST_SECOND, _LAST_SECOND)

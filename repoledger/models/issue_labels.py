@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from repoledger.sources.events import in_repositories, read_events
 
 LABELS = ("bug", "enhancement", "question", "documentation")
 
-# Hashing words keeps the model the same size however large the vocabulary grows.
-_N_WORD_BUCKETS = 2**15
+# Rarer words mostly add noise, and the size limit keeps the model small however long the history is.
+_MIN_ISSUES_PER_WORD = 5
+_MAX_WORDS = 50_000
 
 
 def issue_examples(events: DataFrame) -> DataFrame:
@@ -52,22 +54,23 @@ def issue_examples(events: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> NaiveBayesModel:
-    """Fit the model to the labelled examples in one pass.
+def train(examples: DataFrame) -> PipelineModel:
+    """Fit the vocabulary and the classifier to the labelled examples.
 
-    One wordless example of each label acts as a prior, so that every label is known to the
-    model even if the history lacks it.
+    A few examples of each label with only a placeholder word act as a prior, so that the model
+    knows every label and has a vocabulary even if the history is empty.
     """
+    labels = F.lit(list(LABELS))
     observed = examples.dropna(subset="label").select("label", "words")
-    prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(LABELS))), F.array())
-    numbered = observed.union(prior).withColumn("class", F.array_position(F.lit(list(LABELS)), F.col("label")) - 1)
-    declared = numbered.withMetadata("class", {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}})
-    return NaiveBayes(labelCol="class", smoothing=0.1).fit(_hashed(declared))
+    prior = examples.sparkSession.range(_MIN_ISSUES_PER_WORD, numPartitions=1).select(F.explode(labels), F.lit(["?"]))
+    numbered = observed.union(prior).withColumn("class", F.array_position(labels, F.col("label")) - 1)
+    counter = CountVectorizer(minDF=_MIN_ISSUES_PER_WORD, vocabSize=_MAX_WORDS, inputCol="words", outputCol="features")
+    return Pipeline(stages=[counter, NaiveBayes(labelCol="class")]).fit(numbered)
 
 
-def predict(model: NaiveBayesModel, examples: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """``repo_id, number, label, predicted, confidence`` for the examples."""
-    return model.transform(_hashed(examples)).select(
+    return model.transform(examples).select(
         *ISSUE_KEY,
         "label",
         F.get(F.lit(list(LABELS)), F.col("prediction").cast("int")).alias("predicted"),
@@ -80,12 +83,8 @@ def backtest(events: DataFrame, cutoff: datetime, model_dir: str) -> Backtest:
     examples = checkpoint(issue_examples(events))
     train(examples.where((F.col("opened_at") < cutoff) & (F.col("labelled_at") < cutoff))).save(model_dir)
     predictions, metrics = checkpoint_and_measure(
-        predict(NaiveBayesModel.load(model_dir), examples.where(F.col("opened_at") >= cutoff)),
+        predict(PipelineModel.load(model_dir), examples.where(F.col("opened_at") >= cutoff)),
         accuracy=F.avg((F.col("predicted") == F.col("label")).cast("double")),
         n_labelled=F.count("label"),
     )
     return reported("issue label model", predictions, metrics)
-
-
-def _hashed(examples: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=_N_WORD_BUCKETS, binary=True, inputCol="words", outputCol="features").transform(examples)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoledger.models.evaluation import Backtest, reported
-from repoledger.operators.joins import lookup
+from repoledger.operators.joins import lookup, spread_join
 from repoledger.operators.ranking import top_rows, with_position
 from repoledger.reports.stars import starred_together, stars
 from repoledger.scratch import checkpoint
@@ -65,7 +65,7 @@ class StarModel:
     def recommend(self, known: DataFrame, limit: int, fallback: DataFrame | None = None) -> DataFrame:
         """``user_id, position, repo_id, score`` for every user with a known star."""
         fallback = self.most_starred(known, limit) if fallback is None else fallback
-        votes = lookup(known, self.neighbours, ["repo_id"], "inner").select("user_id", "other_repo_id", "weight")
+        votes = spread_join(known, self.neighbours, ["repo_id"]).select("user_id", "other_repo_id", "weight")
         offers = votes.toDF(*_PAIR, "weight").unionByName(fallback.select(*_PAIR, "score"), allowMissingColumns=True)
         scored = offers.groupBy(*_PAIR).agg(F.coalesce(F.round(F.sum("weight"), 9), F.max("score")).alias("score"))
         return _best_unknown(scored, known, limit)

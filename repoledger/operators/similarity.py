@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repoledger.operators.joins import lookup
+from repoledger.operators.joins import lookup, spread_join
 from repoledger.operators.ranking import top_rows
 from repoledger.scratch import checkpoint, checkpoint_and_measure
 
@@ -94,12 +94,8 @@ def _pairs_by_class(profiles: DataFrame, limit: int, min_common: int) -> DataFra
 
 def _meetings(members: DataFrame) -> DataFrame:
     """Match ``user, item`` rows by user, a block of items at a time so that no task gets a whole user."""
-    n_blocks = F.ceil(F.count("*").over(Window.partitionBy("user")) / _ITEMS_PER_BLOCK)
-    members = members.withColumn("n_blocks", n_blocks)
-    in_own_block = members.withColumn("block", F.pmod(F.xxhash64("item"), F.col("n_blocks")))
-    in_every_block = _as_other(members).withColumnRenamed("other_user", "user")
-    in_every_block = in_every_block.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_n_blocks") - 1)))
-    return in_own_block.join(in_every_block, ["user", "block"])
+    members = checkpoint(members)
+    return spread_join(members, _as_other(members).withColumnRenamed("other_user", "user"), ["user"])
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -25,5 +25,5 @@ KNOWN_TYPES = (*TYPE_OF_WEBHOOK.values(), APP_AUTHORIZATION_TYPE)
 
 def type_of_webhook(event_name: Column | str) -> Column:
     """The event type for a webhook's event name: ``team_add`` gives ``TeamAddEvent``."""
-    capitalized = F.initcap(F.translate(event_name, "_", " "))
-    return F.concat(F.translate(capitalized, " ", ""), F.lit("Event"))
+    pairs = ", ".join(f"'{name}', '{event_type}'" for name, event_type in TYPE_OF_WEBHOOK.items())
+    return F.try_element_at(F.expr(f"map({pairs})"), event_name)

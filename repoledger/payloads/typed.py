@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from repoledger.functions.json_fields import salvaged_array
-from repoledger.functions.json_text import DAMAGED, STRICT_JSON, json_source, with_parsed
+from repoledger.functions.json_text import DAMAGED, STRICT_JSON, json_source, salvaged_array_sql, with_parsed
 from repoledger.payloads.event_types import KNOWN_TYPES, type_of_webhook
 from repoledger.payloads.schemas import PAYLOAD_SCHEMAS
 from repoledger.scratch import new_folder, observe
@@ -40,7 +39,7 @@ def payload_records(events: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.lit("feed").alias("origin"),
         F.col("event_id").cast("string").alias("record_id"),
         "type",
-        json_source(F.col("data"), "payload").alias("payload"),
+        json_source("data", "payload").alias("payload"),
     )
     hooks = deliveries.select(F.lit("hook"), "delivery_id", type_of_webhook("event_name"), "payload")
     return feed.union(hooks).where(F.col("type").isin(*KNOWN_TYPES))
@@ -57,7 +56,7 @@ def typed_payloads(records: DataFrame, event_type: str) -> DataFrame:
     is_damaged = F.col("parsed")[DAMAGED].isNotNull()
     columns = {name: F.col("parsed")[name] for name in schema.names}
     for path, element_type in _arrays_of_objects(schema):
-        salvaged = F.when(is_damaged, salvaged_array(F.col("payload"), path, element_type, _OPTIONS))
+        salvaged = F.when(is_damaged, F.expr(salvaged_array_sql("payload", path, element_type.toDDL(), _OPTIONS)))
         elements = F.coalesce(F.col(f"parsed.{path}"), salvaged)
         name, _, inner_path = path.partition(".")
         columns[name] = columns[name].withField(inner_path, elements) if inner_path else elements

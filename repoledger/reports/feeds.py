@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import text
 from repoledger.operators.filters import equal_to
-from repoledger.operators.joins import lookup
+from repoledger.operators.joins import lookup, spread_join
 from repoledger.operators.paging import PAGE_SIZE, page_number
 from repoledger.operators.ranking import scan_in_order, top_rows, with_position
 from repoledger.payloads.event_types import type_of_webhook
@@ -97,29 +97,33 @@ def received_feeds(
     """
     entries = _entries(events, public_only, "actor_id", "org_id").where(equal_to(org_id=org_id))
     entries = checkpoint(entries.dropna(subset="created_at").drop("org_id"))
-    follows = checkpoint(follows)
+    follows = checkpoint(_with_event_counts(checkpoint(follows), entries))
 
     # With no actor holding more than one page, two pages contain a full page by others for anyone.
     newest_per_actor = top_rows(entries, ["repo_id", "actor_id"], _newest_first(), page_size).drop("position")
-    candidates = top_rows(newest_per_actor, ["repo_id"], _newest_first(), 2 * page_size).drop("position")
-    offered = lookup(follows, candidates, ["repo_id"], "inner")
-    received = offered.where((F.col("created_at") > F.col("since")) & ~F.col("actor_id").eqNullSafe(F.col("user_id")))
+    candidates = top_rows(newest_per_actor, ["repo_id"], _newest_first(), 2 * page_size)
+    received = spread_join(follows, candidates, ["repo_id"]).where(
+        (F.col("position") <= page_size + F.col("n_own"))
+        & (F.col("created_at") > F.col("since"))
+        & ~F.col("actor_id").eqNullSafe(F.col("user_id"))
+    )
     pages = top_rows(received.select("user_id", *_ENTRY), ["user_id"], _newest_first(), page_size)
-    return pages.join(_received_counts(entries, follows), "user_id").select("user_id", "position", *_ENTRY, "total_count")
+    totals = follows.groupBy("user_id").agg(F.sum(F.col("n_later") - F.col("n_own")).alias("total_count"))
+    return pages.join(totals, "user_id").select("user_id", "position", *_ENTRY, "total_count")
 
 
-def _received_counts(entries: DataFrame, follows: DataFrame) -> DataFrame:
-    """Per user, the events later than each follow began, less the user's own among them."""
-    starts = follows.withColumnRenamed("since", "created_at")
+def _with_event_counts(follows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``n_later``, the repository's events since a follow began, and ``n_own``, the user's own among them."""
+    starts = follows.withColumn("created_at", F.col("since"))
     timeline = entries.select("repo_id", "created_at", "event_id").unionByName(starts, allowMissingColumns=True)
     # Having no event id, a follow sorts before the events of the same instant and does not count them.
     order = [F.desc("created_at"), "event_id", "user_id"]
-    counted = scan_in_order(timeline, ["repo_id"], order, sums={"n": F.col("event_id").isNotNull().cast("int")})
-    later = counted.where(F.col("event_id").isNull()).select("user_id", "n")
+    counted = scan_in_order(timeline, ["repo_id"], order, sums={"n_later": F.col("event_id").isNotNull().cast("int")})
+    later = counted.where(F.col("event_id").isNull()).select(*follows.columns, "n_later", F.lit(0).alias("n_own"))
 
     own = lookup(entries.withColumnRenamed("actor_id", "user_id"), follows, ["repo_id", "user_id"], "inner")
-    own_later = own.where(F.col("created_at") > F.col("since")).select("user_id", F.lit(-1))
-    return later.union(own_later).groupBy("user_id").agg(F.sum("n").alias("total_count"))
+    own_later = own.where(F.col("created_at") > F.col("since")).select(*follows.columns, F.lit(0), F.lit(1))
+    return later.union(own_later).groupBy(*follows.columns).agg(*(F.sum(name).alias(name) for name in ("n_later", "n_own")))
 
 
 def _entries(events: DataFrame, public_only: bool, *extra: str) -> DataFrame:

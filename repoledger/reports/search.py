@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import integer, text
 from repoledger.functions.json_text import with_parsed
-from repoledger.functions.text import ascii_lower, contains_ignoring_case, fold_keyword, word_offset, words
+from repoledger.functions.text import ascii_lower, fold_keyword, keyword_offset, keywords_in
 from repoledger.operators.commits import distinct_commits
 from repoledger.operators.filters import all_of, choice, equal_to, is_not, within
 from repoledger.operators.ranking import with_position
@@ -51,9 +51,7 @@ def keyword_hits(rows: DataFrame, texts: Sequence[str], keywords: Sequence[str])
     if isinstance(keywords, str) or not keywords:
         raise ValueError("keywords must be a non-empty list of words")
     folded = [fold_keyword(keyword) for keyword in keywords]
-    searched = F.concat_ws(" ", *texts)
-    promising = rows.where(all_of(contains_ignoring_case(searched, keyword) for keyword in folded))
-    found = with_parsed(promising, "_found", F.filter(words(searched), lambda word: word.isin(folded)))
+    found = with_parsed(rows, "_found", keywords_in(F.concat_ws(" ", *texts), folded))
     hits = found.where(all_of(F.array_contains("_found", keyword) for keyword in folded))
     return hits.select(*rows.columns, F.size("_found").cast("bigint").alias("score"))
 
@@ -61,7 +59,7 @@ def keyword_hits(rows: DataFrame, texts: Sequence[str], keywords: Sequence[str])
 def find_commits(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Commits by their message, best match first. ``first_offset`` is where the first keyword starts."""
     hits = keyword_hits(distinct_commits(events, "message"), ["message"], keywords)
-    first_offset = F.array_min(F.array(*(word_offset("message", keyword) for keyword in keywords)))
+    first_offset = keyword_offset("message", keywords)
     located = hits.select("repo_id", "sha", "event_id", "score", first_offset.cast("bigint").alias("first_offset"))
     return _ranked(located, [F.desc("score"), "repo_id", "sha"])
 

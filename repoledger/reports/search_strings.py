@@ -19,6 +19,7 @@ import math
 import operator
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_text import with_parsed
-from repoledger.functions.text import ascii_lower, fold_keyword, words
+from repoledger.functions.text import ascii_lower, fold_keyword, has_phrase, keywords_in, split_words
 from repoledger.functions.times import utc_day
 from repoledger.operators.commits import distinct_commits
 from repoledger.operators.filters import all_of
@@ -48,31 +49,22 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
 
+@dataclass(frozen=True)
+class Search:
+    """What hits must satisfy, the words that rank them, and the words that are only looked for to exclude."""
+
+    condition: Column
+    keywords: set[str]
+    excluded: set[str]
+
+
 def searchable_items(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Everything that can be found: ``item_id, title, text`` and one column per qualifier."""
-    repositories = current_repositories(
-        deliveries,
-        *("name", "full_name", "description", "owner_login", "language", "topics"),
-        *("is_fork", "stargazers_count", "created_at"),
-    )
-    issues = current_issues(events, "title", "body", "state", "creator", "assignee", "labels", "comments", "opened_at")
     kinds = [
-        _items(
-            repositories, "repository", ["repo_id"], "full_name", ["name", "description"],
-            repo="repo_id", user="owner_login", language="language", topic="topics", fork="is_fork",
-            stars="stargazers_count", created=utc_day("created_at"),
-        ),
-        _items(
-            distinct_commits(events, "message", "author_name", "created_at"), "commit", ["repo_id", "sha"],
-            F.substring_index("message", "\n", 1), ["message"],
-            repo="repo_id", author="author_name", created=utc_day("created_at"),
-        ),
-        _items(
-            issues, "issue", ["repo_id", "number"], "title", ["title", "body"],
-            repo="repo_id", state="state", author="creator", assignee="assignee", label="labels.name",
-            comments="comments", created=utc_day("opened_at"),
-        ),
-        _items(current_users(events), "user", ["user_id"], "login", ["login"]),
+        _repository_items(deliveries),
+        _commit_items(events),
+        _issue_items(events),
+        _items(current_users(events), "user", key=["user_id"], title="login", texts=["login"]),
         _items(current_labels(deliveries), "label", ["label_id"], "name", ["name", "description"], repo="repo_id"),
     ]
     return reduce(lambda items, more: items.unionByName(more, allowMissingColumns=True), kinds)
@@ -81,31 +73,33 @@ def searchable_items(events: DataFrame, deliveries: DataFrame) -> DataFrame:
 def answer_searches(items: DataFrame, searches: Sequence[str]) -> DataFrame:
     """All hits of every search string, most relevant first. One pass over the items serves them all."""
     parsed = {search: parse_search(search) for search in searches}
-    vocabulary = sorted({word for _, keywords in parsed.values() for word in keywords})
-    satisfied = F.array_compact(F.array(*(F.when(condition, search) for search, (condition, _) in parsed.items())))
-    counts = {f"count_{index}": _occurrences(word) for index, word in enumerate(vocabulary)}
-    matched, corpus = checkpoint_and_measure(
-        with_parsed(items, "words", words("text"))
-        .withColumns({"kind": F.col("is"), "length": F.size("words"), "searches": satisfied, **counts})
-        .select("kind", "length", "searches", *counts, *(_if_hit(name) for name in ("item_id", "title"))),
+    vocabulary = sorted({word for search in parsed.values() for word in search.keywords | search.excluded})
+    count_columns = {word: f"count_{index}" for index, word in enumerate(vocabulary)}
+    satisfied = F.array_compact(F.array(*(F.when(search.condition, text) for text, search in parsed.items())))
+    described = with_parsed(items, "found", keywords_in("text", vocabulary)).select(
+        *(F.col("is").alias("kind"), "item_id", "title", F.length("text").alias("length"), satisfied.alias("searches")),
+        *(_occurrences(word).alias(name) for word, name in count_columns.items()),
+    )
+    described, corpus = checkpoint_and_measure(
+        described,
         n_items=F.count("*"),
         mean_length=F.avg("length"),
-        **{name: F.count_if(F.col(name) > 0) for name in counts},
+        **{name: F.count_if(F.col(name) > 0) for name in count_columns.values()},
     )
 
-    relevance = {word: _bm25(name, corpus) for word, name in zip(vocabulary, counts, strict=True)}
+    relevance = {word: _bm25(name, corpus) for word, name in count_columns.items()}
     scores = [
-        F.when(F.col("search") == search, sum((relevance[word] for word in keywords), F.lit(0.0)))
-        for search, (_, keywords) in parsed.items()
+        F.when(F.col("search") == text, sum((relevance[word] for word in sorted(search.keywords)), F.lit(0.0)))
+        for text, search in parsed.items()
     ]
-    hits = matched.withColumn("search", F.explode("searches"))
-    scored = hits.select("search", "kind", "item_id", "title", F.round(F.coalesce(*scores), 9).alias("score"))
+    hits = described.withColumn("search", F.explode("searches"))
+    scored = hits.select("search", "kind", "item_id", "title", F.coalesce(*scores).alias("score"))
     return with_position(scored, ["search"], [F.desc("score"), "kind", "item_id"], total="total_count")
 
 
-def parse_search(search: str) -> tuple[Column, list[str]]:
-    """The condition that a search string puts on items, and the keywords that rank its hits."""
-    conditions, keywords = [], set()
+def parse_search(search: str) -> Search:
+    """Turn a search string into a condition on items."""
+    conditions, keywords, excluded = [], set(), set()
     for negated, qualifier, quoted, plain in _TERM.findall(search):
         value = quoted or plain
         if qualifier in _TEXT_QUALIFIERS:
@@ -114,16 +108,39 @@ def parse_search(search: str) -> tuple[Column, list[str]]:
             condition = F.array_contains(F.transform(qualifier, lambda name: ascii_lower(name)), fold_keyword(value))
         elif qualifier in _RANGE_QUALIFIERS:
             condition = _in_range(qualifier, value)
+        elif phrase := split_words(f"{qualifier} {value}"):
+            condition = all_of(F.array_contains("found", word) for word in phrase)
+            if len(phrase) > 1:
+                condition &= has_phrase("text", phrase)
+            (excluded if negated else keywords).update(phrase)
         else:
-            phrase = re.findall(r"[^\W_]+", fold_keyword(f"{qualifier} {value}"))
-            if not phrase:
-                continue
-            condition = _has_phrase(phrase)
-            keywords.update([] if negated else phrase)
+            continue
         conditions.append(condition.eqNullSafe(True) != bool(negated))
     if not conditions:
         raise ValueError(f"nothing to search for in {search!r}")
-    return all_of(conditions), sorted(keywords)
+    return Search(all_of(conditions), keywords, excluded)
+
+
+def _repository_items(deliveries: DataFrame) -> DataFrame:
+    texts = ["name", "description"]
+    qualifiers = {"user": "owner_login", "language": "language", "topic": "topics", "fork": "is_fork", "stars": "stargazers_count"}
+    repositories = current_repositories(deliveries, "full_name", "created_at", *texts, *qualifiers.values())
+    created = utc_day("created_at")
+    return _items(repositories, "repository", ["repo_id"], "full_name", texts, repo="repo_id", created=created, **qualifiers)
+
+
+def _commit_items(events: DataFrame) -> DataFrame:
+    commits = distinct_commits(events, "message", "author_name", "created_at")
+    first_line = F.substring_index("message", "\n", 1)
+    qualifiers = {"repo": "repo_id", "author": "author_name", "created": utc_day("created_at")}
+    return _items(commits, "commit", ["repo_id", "sha"], first_line, ["message"], **qualifiers)
+
+
+def _issue_items(events: DataFrame) -> DataFrame:
+    issues = current_issues(events, "title", "body", "state", "creator", "assignee", "labels", "comments", "opened_at")
+    qualifiers = {"repo": "repo_id", "author": "creator", "label": "labels.name", "created": utc_day("opened_at")}
+    qualifiers |= {name: name for name in ("state", "assignee", "comments")}
+    return _items(issues, "issue", ["repo_id", "number"], "title", ["title", "body"], **qualifiers)
 
 
 def _items(
@@ -134,13 +151,6 @@ def _items(
     return rows.select(*columns.values()).toDF(*columns)
 
 
-def _has_phrase(phrase: list[str]) -> Column:
-    has_words = all_of(F.array_contains("words", word) for word in phrase)
-    if len(phrase) == 1:
-        return has_words
-    return has_words & F.concat_ws(" ", F.lit(""), "words", F.lit("")).contains(f" {' '.join(phrase)} ")
-
-
 def _in_range(qualifier: str, wanted: str) -> Column:
     column, read = F.col(qualifier), _RANGE_QUALIFIERS[qualifier]
     for sign, compare in _COMPARISONS.items():
@@ -151,11 +161,7 @@ def _in_range(qualifier: str, wanted: str) -> Column:
 
 
 def _occurrences(word: str) -> Column:
-    return F.size("words") - F.size(F.array_remove("words", word))
-
-
-def _if_hit(name: str) -> Column:
-    return F.when(F.size("searches") > 0, F.col(name)).alias(name)
+    return F.size("found") - F.size(F.array_remove("found", word))
 
 
 def _bm25(count_name: str, corpus: dict) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoledger.functions.times import utc_day, week_start
@@ -60,16 +60,11 @@ def daily_visitor_summaries(hits: DataFrame) -> DataFrame:
 
 def rolling_uniques(summaries: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """From daily summaries alone, the hits and estimated visitors of the window that ends on each day."""
-    return (
-        summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy("repo_id", "kind", F.date_add("day", "age").alias("day"))
-        .agg(
-            F.min("age").alias("youngest"),
-            F.sum("n_hits").alias("n_hits"),
-            F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("uniques"),
-        )
-        .where(F.col("youngest") == 0)
-        .drop("youngest")
+    window = Window.partitionBy("repo_id", "kind").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    return summaries.select(
+        *("repo_id", "kind", "day"),
+        F.sum("n_hits").over(window).alias("n_hits"),
+        F.hll_sketch_estimate(F.hll_union_agg("visitors").over(window)).alias("uniques"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import integer, with_fields
-from repoledger.functions.json_text import json_source, object_members, with_parsed
+from repoledger.functions.json_text import json_source, json_source_sql, object_members, with_parsed
 from repoledger.sources.events import ENVELOPE, NO_REPOSITORY
 
 # The top-level keys of an event that are stored.
@@ -37,11 +37,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .when(members.isNull(), "not_object")
         .when(members["id"].isNull(), "missing_id")
         .when(F.col("event_id").isNull(), "bad_id")
-        .when(F.col("repo_id").isNull() & json_source(line, "repo.id").isNotNull(), "bad_repo_id")
+        .when(F.col("repo_id").isNull() & json_source("line", "repo.id").isNotNull(), "bad_repo_id")
         .when(F.col("created_at").isNull() & members["created_at"].isNotNull(), "bad_time")
     )
     return decoded.withColumns(
-        {"reason": reason, "repo_id": F.coalesce("repo_id", F.lit(NO_REPOSITORY)), "data": _stored_form(line, members)}
+        {"reason": reason, "repo_id": F.coalesce("repo_id", F.lit(NO_REPOSITORY)), "data": _stored_form()}
     ).drop("_members")
 
 
@@ -57,12 +57,11 @@ def faulty(decoded: DataFrame) -> DataFrame:
 
 def _with_members(lines: DataFrame) -> DataFrame:
     event_id = numeric_id(F.col("_members")["id"])
-    return with_parsed(lines, "_members", object_members(F.col("line"))).withColumn("event_id", event_id)
+    return with_parsed(lines, "_members", object_members("line")).withColumn("event_id", event_id)
 
 
-def _stored_form(line: Column, members: Column) -> Column:
+def _stored_form() -> Column:
     """The event without unknown or null keys. Most lines have neither and are stored as they came."""
-    n_stored = sum(members[key].isNotNull().cast("int") for key in STORED_KEYS)
-    parts = [F.concat(F.lit(f'"{key}":'), json_source(line, key)) for key in STORED_KEYS]
-    rebuilt = F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
-    return F.when(F.size(members) == n_stored, line).otherwise(rebuilt)
+    n_stored = " + ".join(f"int(_members['{key}'] IS NOT NULL)" for key in STORED_KEYS)
+    parts = ", ".join(f"""concat('"{key}":', {json_source_sql("line", key)})""" for key in STORED_KEYS)
+    return F.expr(f"if(size(_members) = {n_stored}, line, concat('{{', concat_ws(',', {parts}), '}}'))")

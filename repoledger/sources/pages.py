@@ -46,7 +46,7 @@ def _elements(pages: DataFrame) -> DataFrame:
     answers = pages.where(is_not("http_status", HTTPStatus.NOT_MODIFIED.value))
     reason = F.when(succeeded, "not_array").otherwise("bad_status")
     return (
-        with_parsed(answers, "_elements", F.when(succeeded, array_elements(F.col("body"))))
+        with_parsed(answers, "_elements", F.when(succeeded, array_elements("body")))
         .withColumn("_fault", F.when(F.col("_elements").isNull(), F.struct("body", reason.alias("reason"))))
         .select("poll_id", "fetched_at", "_fault", F.posexplode_outer("_elements").alias("pos", "line"))
         .where(F.col("pos").isNotNull() | F.col("_fault").isNotNull())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repoledger.session import RUNTIME_DEFAULTS, set_defaults
+
 SCHEMAS = {
     "event_store": "event_id BIGINT, repo_id BIGINT, data STRING, ingest_batch INT",
     "archive_lines": "file_name STRING, line STRING",
@@ -25,4 +27,5 @@ SCHEMAS = {
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. The declared schema spares a pass over the file footers."""
+    set_defaults(spark, RUNTIME_DEFAULTS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

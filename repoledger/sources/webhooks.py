@@ -75,7 +75,7 @@ def screen_requests(requests: DataFrame, secrets: DataFrame) -> DataFrame:
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(~F.col("valid"), F.concat(F.lit("signature_"), "reason"))
         .when(F.col("event_name").isNull() | ~F.col("event_name").isin(*WEBHOOK_NAMES), "unknown_event")
-        .when(object_members(F.col("payload")).isNull(), "not_object")
+        .when(object_members("payload").isNull(), "not_object")
         .when(F.col("delivery_id").isNull() | (F.col("delivery_id") == ""), "missing_delivery_id")
     )
     return with_verdict(with_payload(requests), secrets).select(*requests.columns, "payload", reason.alias("reason"))

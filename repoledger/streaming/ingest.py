@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repoledger.operators.commits import count_daily, extract_commits
@@ -60,13 +61,13 @@ def follow_live_feed(
 def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int:
     """Append a batch's commit rows and add them to the daily counts, once per batch number.
 
-    Returns the number of commit rows.
+    Returns the number of commit rows written, which is 0 for a batch that comes again.
     """
-    warehouse.commits.write(batch_id, extract_commits(events))
+    written = warehouse.commits.write(batch_id, extract_commits(events), n_rows=F.count("*"))
     commits = warehouse.commits.read_added(batch_id - 1, batch_id)
     add_daily_counts(warehouse.daily_commits, batch_id, count_daily(commits))
     warehouse.publish()
-    return commits.count()
+    return written.get("n_rows", 0)
 
 
 def keep_daily_commits(events: DataFrame, warehouse: Warehouse, pause: str | None = DEFAULT_PAUSE) -> StreamingQuery:

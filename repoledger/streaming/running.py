@@ -8,11 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from repoledger.session import set_defaults
+
 DEFAULT_PAUSE = "20 seconds"
 
 UNTIL_CAUGHT_UP = None
 """As a ``pause``: handle everything that has landed so far, and then stop."""
 
+_STATE_DEFAULTS = {
+    # State on disk rather than on the heap, and one store per join partition rather than four.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No stream here holds rows back for the watermark, so old state can wait for the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def read_landed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -33,7 +46,14 @@ def for_each_batch(
 
 def append_to_files(stream: DataFrame, output_dir: str, progress_dir: str, pause: str | None) -> StreamingQuery:
     """Append a stream's rows to a Parquet folder, each exactly once."""
-    return _start(stream.writeStream.format("parquet").option("path", output_dir), progress_dir, pause)
+    spark = stream.sparkSession
+    # A stream copies the session's settings when it starts, so they need only hold until then.
+    borrowed = set_defaults(spark, _STATE_DEFAULTS)
+    try:
+        return _start(stream.writeStream.format("parquet").option("path", output_dir), progress_dir, pause)
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
 
 
 def _start(writer: DataStreamWriter, progress_dir: str, pause: str | None) -> StreamingQuery:

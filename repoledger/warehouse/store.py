@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from repoledger.functions.text import sql_literal
 from repoledger.sources.folders import Folder
 from repoledger.warehouse.tables import AppendTable, MergeTable, SnapshotTable, month_number
 
@@ -72,7 +73,7 @@ class Warehouse:
 def _create_database(spark: SparkSession, name: str, folder: Folder) -> None:
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a plain database name")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder.path)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(folder.path)}")
     location = _describe(spark, f"DATABASE {name}")["Location"]
     if Folder(spark, location).path != folder.path:
         raise ValueError(f"the database {name} belongs to {location}, not to {folder.path}")
@@ -92,7 +93,7 @@ def _create_table(name: str, table: AppendTable) -> None:
     partitions = ", ".join(f"{column} BIGINT" for column in table.partition_columns)
     spark.sql(
         f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet"
-        f" PARTITIONED BY ({partitions}) LOCATION {_quoted(table.folder.path)}"
+        f" PARTITIONED BY ({partitions}) LOCATION {sql_literal(table.folder.path)}"
     )
 
 
@@ -107,7 +108,3 @@ def _sync_partitions(name: str, table: AppendTable) -> None:
         if folders:
             partitions = separator.join(f"PARTITION ({folder.replace('/', ', ')})" for folder in folders)
             table.spark.sql(f"ALTER TABLE {name} {action} {partitions}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

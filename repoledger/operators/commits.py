@@ -22,7 +22,6 @@ STORED_NAME_LENGTH = 100
 """Repository names and shas are cut to this many characters in the commits and daily tables."""
 
 DAILY_KEY = ("repo_id", "day")
-DAILY_COLUMNS = (*DAILY_KEY, "repo_name", "num_commits")
 
 _COMMIT_FIELDS = {
     "sha": text("sha"),
@@ -68,18 +67,19 @@ def commits_taken(n_listed: Column | str, max_commits: int | None = MAX_COMMITS_
 
 
 def count_daily_from_events(
-    events: DataFrame, ref: str = MASTER, max_commits: int | None = MAX_COMMITS_PER_PUSH
+    events: DataFrame, ref: Column | str = MASTER, max_commits: int | None = MAX_COMMITS_PER_PUSH
 ) -> DataFrame:
     """The commits pushed to ``ref`` per repository and UTC day, under the name of the lowest event id.
 
     Equal to counting the extracted commit rows, but adds up list lengths instead of unnesting.
+    The ref must match exactly, unless it is passed as a column with another collation.
     """
     pushes = read_events(events, "repo_name", "created_at", types=[PUSH], branch=text("ref"), n_listed=length("commits"))
     counted = pushes.withColumns({"repo_name": _cut("repo_name"), "n_taken": commits_taken("n_listed", max_commits)})
     return _count_daily(counted.where(F.col("n_taken") > 0), ref, F.sum("n_taken"), F.col("event_id"))
 
 
-def count_daily(commits: DataFrame, ref: str = MASTER) -> DataFrame:
+def count_daily(commits: DataFrame, ref: Column | str = MASTER) -> DataFrame:
     """Daily counts from rows of the commits table, under the name that was loaded first."""
     return _count_daily(commits, ref, F.count("*"), F.struct("ingest_batch", "event_id"))
 
@@ -121,7 +121,7 @@ def merge_shard_counts(*shards: DataFrame) -> DataFrame:
     )
 
 
-def _count_daily(rows: DataFrame, ref: str, num_commits: Column, name_order: Column) -> DataFrame:
+def _count_daily(rows: DataFrame, ref: Column | str, num_commits: Column, name_order: Column) -> DataFrame:
     return (
         rows.where((F.col("branch") == ref) & F.col("created_at").isNotNull())
         .groupBy("repo_id", utc_day("created_at").alias("day"))

@@ -1,14 +1,17 @@
-"""Graph algorithms as repeated joins. Every iteration is checkpointed in the shared folder."""
+"""Graph algorithms as repeated joins. Every iteration's result is kept in the shared folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.operators.joins import lookup
-from repoledger.scratch import checkpoint, checkpoint_and_measure
+from repoledger.scratch import checkpoint, checkpoint_and_measure, save_and_measure
 
-_STEPS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_TABLE = 8
+_PAGERANK_STEPS_PER_CHECKPOINT = 5
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -18,20 +21,15 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     ``root`` and ``depth`` are null. Every node repeatedly jumps to where its ancestor has got
     to, so the number of iterations grows only with the logarithm of the greatest depth.
     """
-    n_open = F.count_if(~F.col("done"))
-    start = links.withColumns({"ancestor": F.col("parent"), "depth": F.lit(1).cast("bigint"), "done": F.lit(False)})
-    state, measured = checkpoint_and_measure(start, n_open=n_open)
+    state = links.selectExpr("node", "parent", "parent AS ancestor", "1L AS depth", "false AS done")
     open_before = None
-    # The open node nearest to its root always finishes, so a standstill leaves only cycles.
-    while measured["n_open"] not in (0, open_before):
-        open_before = measured["n_open"]
-        state, measured = checkpoint_and_measure(_jump(state), n_open=n_open)
-    return state.select(
-        "node",
-        "parent",
-        F.when(F.col("done"), F.col("ancestor")).alias("root"),
-        F.when(F.col("done"), F.col("depth")).alias("depth"),
-    )
+    for iteration in count(1):
+        state, n_open = _keep_and_count(state, iteration, ~F.col("done"))
+        # The open node nearest to its root always finishes, so a standstill leaves only cycles.
+        if n_open in (0, open_before):
+            break
+        state, open_before = _jump(state), n_open
+    return state.selectExpr("node", "parent", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,39 +38,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That lowest node gets no row. Each iteration merges every node into its lowest neighbour and
     redraws the edges between the merged groups, which at least halves them every second time.
     """
-    edges = checkpoint(_pointing_down(edges))
+    edges, left = save_and_measure(_pointing_down(edges), n_edges=F.count("*"))
     merges = edges.limit(0).withColumnRenamed("other", "root")
-    while not edges.isEmpty():
+    while left["n_edges"]:
         hooks = edges.groupBy("node").agg(F.min("other").alias("parent"))
         roots = follow_to_roots(hooks).select("node", "root")
         merges = merges.unionByName(roots)
         for end in ("node", "other"):
             renamed = lookup(edges, roots.withColumnRenamed("node", end), [end])
             edges = renamed.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges = checkpoint(_pointing_down(edges))
+        edges, left = save_and_measure(_pointing_down(edges), n_edges=F.count("*"))
     components = follow_to_roots(merges.withColumnRenamed("root", "parent"))
     return components.select("node", F.col("root").alias("component"))
 
 
 def pass_to_ancestors(holdings: DataFrame, links: DataFrame) -> DataFrame:
-    """Give every ``node, item`` holding to all ancestors along ``node, parent`` links as well.
+    """Give every distinct ``node, item`` holding to all ancestors along ``node, parent`` links as well.
 
     Returns ``node, item, distance`` with the fewest steps from a direct holder. The reach doubles
     with every iteration, no intermediate result exceeds twice the final one, and cycles are safe.
     """
-    n_rows = F.count("*")
-    direct = holdings.select("node", "item", F.lit(0).cast("bigint").alias("distance"))
-    reached, measured = checkpoint_and_measure(direct, n_rows=n_rows)
-    jumps, stride, rows_before = links, 1, 0
-    while measured["n_rows"] > rows_before:
-        rows_before = measured["n_rows"]
-        jumps = checkpoint(jumps)
+    reached, jumps, rows_before = holdings.selectExpr("node", "item", "0L AS distance"), links, 0
+    for iteration in count(1):
+        reached, n_rows = _keep_and_count(reached, iteration)
+        if n_rows == rows_before:
+            break
+        jumps, n_jumps = _keep_and_count(jumps, iteration)
+        if n_jumps == 0:
+            break
+        stride, rows_before = 2 ** (iteration - 1), n_rows
         passed_on = lookup(reached, jumps, ["node"], "inner").select("parent", "item", F.col("distance") + stride)
-        nearest = reached.union(passed_on).groupBy("node", "item").agg(F.min("distance").alias("distance"))
-        reached, measured = checkpoint_and_measure(nearest, n_rows=n_rows)
-        second_half = jumps.select(F.col("node").alias("halfway"), "parent")
-        jumps = lookup(jumps.withColumnRenamed("parent", "halfway"), second_half, ["halfway"], "inner").drop("halfway")
-        stride *= 2
+        reached = reached.union(passed_on).groupBy("node", "item").agg(F.min("distance").alias("distance"))
+        halves = (jumps.withColumnRenamed(end, "halfway") for end in ("parent", "node"))
+        jumps = lookup(*halves, ["halfway"], "inner").drop("halfway")
     return reached
 
 
@@ -84,36 +82,40 @@ def bipartite_pagerank(edges: DataFrame, side: str, other_side: str, iterations:
     that the final answer needs.
     """
     edges = checkpoint(edges.select(side, other_side))
-    nodes, n_nodes = {}, 0
-    for kind in (side, other_side):
-        degrees = edges.groupBy(kind).agg(F.count("*").alias("degree"))
-        nodes[kind], measured = checkpoint_and_measure(degrees, n_nodes=F.count("*"))
-        n_nodes += measured["n_nodes"]
-    share = 1 / max(n_nodes, 1)
+    degrees = edges.unpivot([], [side, other_side], "kind", "node").groupBy("kind", "node").count()
+    degrees, measured = checkpoint_and_measure(degrees, n_nodes=F.count("*"))
+    share = 1 / max(measured["n_nodes"], 1)
 
     source, target = (other_side, side) if iterations % 2 else (side, other_side)
-    scores = nodes[source].withColumn("score", F.lit(share))
+    starting = degrees.where(F.col("kind") == source).select("node", "count", F.lit(share))
+    scores = starting.toDF(source, "degree", "score")
+    offer = (F.col("score") / F.col("degree")).alias("offer")
+    updated = (F.count("*").alias("degree"), ((1 - damping) * share + damping * F.sum("offer")).alias("score"))
     for step in range(1, iterations + 1):
-        offers = scores.select(source, (F.col("score") / F.col("degree")).alias("offer"))
-        score = (1 - damping) * share + damping * F.sum("offer")
-        received = lookup(edges, offers, [source], "inner")
-        scores = received.groupBy(target).agg(F.count("*").alias("degree"), score.alias("score"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
+        scores = lookup(edges, scores.select(source, offer), [source]).groupBy(target).agg(*updated)
+        if step % _PAGERANK_STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
         source, target = target, source
     return scores
 
 
+def _keep_and_count(rows: DataFrame, iteration: int, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoints are cheaper than tables, but only a table resets Spark's growing size estimate."""
+    keep = checkpoint_and_measure if iteration % _ITERATIONS_PER_TABLE else save_and_measure
+    kept, measured = keep(rows, n=F.count("*") if counted is None else F.count_if(counted))
+    return kept, measured["n"]
+
+
 def _jump(state: DataFrame) -> DataFrame:
-    onward = state.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("onward"))
-    moved = lookup(state.where(~F.col("done")), onward, ["ancestor"]).withColumns(
-        {
-            "ancestor": F.coalesce("onward.ancestor", "ancestor"),
-            "depth": F.col("depth") + F.zeroifnull("onward.depth"),
-            "done": F.coalesce("onward.done", F.lit(True)),
-        }
+    onward = state.selectExpr("node AS ancestor", "struct(ancestor, depth, done) AS onward")
+    moved = lookup(state.where("NOT done"), onward, ["ancestor"]).selectExpr(
+        "node",
+        "parent",
+        "coalesce(onward.ancestor, ancestor) AS ancestor",
+        "depth + coalesce(onward.depth, 0) AS depth",
+        "coalesce(onward.done, true) AS done",
     )
-    return state.where("done").unionByName(moved.drop("onward"))
+    return state.where("done").unionByName(moved)
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:

@@ -7,9 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repoledger.scratch import checkpoint_and_measure
+
 _ROWS_PER_BLOCK = 512
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Compute and count narrow rows, and mark them for broadcast if there are at most ``max_rows``.
+
+    Adaptive execution learns that a side is small only after it has begun to shuffle the other.
+    """
+    counted, measured = checkpoint_and_measure(rows, n_rows=F.count("*"))
+    return F.broadcast(counted) if measured["n_rows"] <= max_rows else counted
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``dimension`` with one row per key.
 

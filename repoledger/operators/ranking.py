@@ -81,7 +81,8 @@ def with_positions(rows: DataFrame, by: Sequence[str], row_key: str, **sort_keys
         [*map(F.asc_nulls_last, key_columns), row_key],
     )
     positions = [F.max(F.when(F.col("_order") == name, F.col("position"))).alias(name) for name in sort_keys]
-    return rows.join(numbered.groupBy(row_key).agg(*positions), row_key)
+    joined = rows.join(numbered.groupBy(row_key).agg(*positions), row_key)
+    return joined.select(*rows.columns, *sort_keys)
 
 
 def top_rows(

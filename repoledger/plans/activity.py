@@ -13,6 +13,11 @@ from repoledger.sources.tables import load_table
 TRAFFIC_AS_OF = datetime(2020, 1, 1, tzinfo=UTC)
 
 
+def site_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred newest public events of the whole site."""
+    return feeds.site_feed(load_table(spark, data_dir, "event_store"))
+
+
 def repo_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repository's complete event feed, newest first, in pages of 100."""
     return feeds.repository_feeds(load_table(spark, data_dir, "event_store"))

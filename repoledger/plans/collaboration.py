@@ -77,6 +77,11 @@ def approx_merge_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.merge_time_quantiles(load_table(spark, data_dir, "event_store"))
 
 
+def commit_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status that build systems reported for each commit, newest first."""
+    return builds.status_history(load_table(spark, data_dir, "hook_store"))
+
+
 def combined_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses that build systems report, folded into one state per commit."""
     return builds.commit_statuses(load_table(spark, data_dir, "hook_store"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _TEXT = "json_extract_string({0}, '$.{1}')"
 _KIND = "json_type({0}, '$.{1}')"
@@ -44,26 +43,31 @@ _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)(?:, '([^']
 _TABLE_REFERENCE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 
 
-@cache
 def sql_definitions() -> dict[str, str]:
     """The DuckDB statement of every job whose result SQL can state, by the job's name."""
-    folder = files(__package__) / "sql"
-    shared = _read_queries(folder / "shared")
-    return {name: _expand(_with_shared(query, shared)) for name, query in _read_queries(folder).items()}
-
+    return {name: written_out(query) for name, query in _read_queries("sql").items()}
 
-def _read_queries(folder: Traversable) -> dict[str, str]:
-    entries = sorted((entry for entry in folder.iterdir() if entry.name.endswith(".sql")), key=lambda entry: entry.name)
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
 
+@cache
+def written_out(query: str) -> str:
+    """A query with the shared expressions it uses put before it, and its shorthands expanded."""
+    shared = _read_queries("sql/shared")
 
-def _with_shared(query: str, shared: dict[str, str]) -> str:
     def needed_by(text: str) -> list[str]:
         used = [name for name in _TABLE_REFERENCE.findall(text) if name in shared]
         return [needed for name in used for needed in (*needed_by(shared[name]), name)]
 
-    expressions = ",\n".join(f"{name} AS MATERIALIZED (\n{shared[name]})" for name in dict.fromkeys(needed_by(query)))
-    return f"WITH {expressions}\nSELECT * FROM (\n{query})" if expressions else query
+    expressions = [f"{name} AS MATERIALIZED (\n{shared[name]})" for name in dict.fromkeys(needed_by(query))]
+    if expressions:
+        query = "WITH " + ",\n".join(expressions) + f"\nSELECT * FROM (\n{query})"
+    return _expand(query)
+
+
+@cache
+def _read_queries(folder: str) -> dict[str, str]:
+    entries = {entry.name: entry for entry in (files(__package__) / folder).iterdir()}
+    names = sorted(name for name in entries if name.endswith(".sql"))
+    return {name.removesuffix(".sql"): entries[name].read_text("utf-8") for name in names}
 
 
 def _expand(query: str) -> str:

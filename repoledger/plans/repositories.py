@@ -66,6 +66,11 @@ def branch_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.branch_history(load_table(spark, data_dir, "event_store"))
 
 
+def push_head_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sha and message of the commit that each push left at the head of its ref."""
+    return history.head_commits(load_table(spark, data_dir, "event_store"))
+
+
 def commit_path_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file, the commits on master that touched it."""
     return history.path_history(load_table(spark, data_dir, "hook_store"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repoledger.scratch import new_folder
-from repoledger.sources.archives import archive_hour
+from repoledger.sources.archives import archive_day, archive_hour, write_archives
 from repoledger.sources.lines import loadable
 from repoledger.sources.pages import arriving_events, decode_pages
 from repoledger.sources.tables import load_table
 from repoledger.streaming import dedup
 from repoledger.streaming.build_results import match_pushes_with_results
-from repoledger.streaming.ingest import follow_live_feed, keep_daily_commits
+from repoledger.streaming.ingest import follow_archives, follow_live_feed, keep_daily_commits
 from repoledger.streaming.live_tables import ActorSessions, HourlyActivity, IssueState, LiveTable
 from repoledger.streaming.replay import Replay, replay_through
 from repoledger.streaming.running import UNTIL_CAUGHT_UP, append_to_files
@@ -43,6 +43,16 @@ def live_feed_to_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_commits.read()
 
 
+def archive_stream_to_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archives into an empty warehouse as they appear day by day, keeping daily counts current."""
+    lines = load_table(spark, data_dir, "archive_lines").withColumn("day", archive_day("file_name"))
+    warehouse, archive_dir = Warehouse(spark, new_folder(spark, "warehouse")), new_folder(spark, "archives")
+    for day in sorted(lines.agg(F.collect_set("day")).first()[0]):
+        write_archives(lines.where(F.col("file_name").startswith(str(day))), f"{archive_dir}/{day}")
+        follow_archives(archive_dir, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    return warehouse.daily_commits.read()
+
+
 def stream_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the commits table and the daily master counts current from a stream of events."""
     warehouse, events = Warehouse(spark, new_folder(spark, "warehouse")), _replay_events(spark, data_dir)

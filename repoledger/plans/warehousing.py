@@ -12,7 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from repoledger.functions.times import SECONDS_PER_DAY
-from repoledger.operators.commits import DAILY_KEY, count_daily_from_events, extract_commits, merge_shard_counts, upsert_daily, count_daily
+from repoledger.operators.commits import (
+    DAILY_KEY,
+    count_daily,
+    count_daily_from_events,
+    extract_commits,
+    merge_shard_counts,
+    upsert_daily,
+)
 from repoledger.reports import audits
 from repoledger.scratch import new_folder
 from repoledger.sources.archives import archive_day, write_archives
@@ -44,7 +51,8 @@ def daily_master_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_to_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole program on the archives, from an empty warehouse to stored daily counts."""
-    run = load_and_transform(spark, _as_archive_folder(spark, data_dir), new_folder(spark, "warehouse"))
+    root = new_folder(spark, "warehouse")
+    run = load_and_transform(spark, _as_archive_folder(spark, data_dir), root, database=_database_name(root))
     return run.warehouse.daily_commits.read()
 
 
@@ -114,7 +122,7 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, fill, reopen and reset a named warehouse, and measure its tables through SQL at each stage."""
     root = new_folder(spark, "warehouse")
-    name = root.rpartition("/")[2].replace("-", "_")
+    name = _database_name(root)
 
     def measure(stage: str) -> tuple:
         sizes = spark.sql(
@@ -216,6 +224,10 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def _database_name(root: str) -> str:
+    return root.rpartition("/")[2].replace("-", "_")
+
+
 def _as_archive_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "archives")
     write_archives(load_table(spark, data_dir, "archive_lines"), folder)

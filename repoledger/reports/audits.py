@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import integer, length, objects, text
 from repoledger.operators.commits import PUSH, commits_taken
+from repoledger.operators.joins import broadcast_if_few
 from repoledger.operators.ranking import scan_in_order
 from repoledger.scratch import checkpoint, checkpoint_and_measure
 from repoledger.sources.archives import archive_day
@@ -63,7 +64,8 @@ def id_cursors(events: DataFrame) -> DataFrame:
 
 def events_behind_cursor(events: DataFrame) -> DataFrame:
     """The events that an id cursor skips for good, with the commit rows lost. Only these are parsed."""
-    late = events.join(id_cursors(events), "ingest_batch").where(F.col("event_id") <= F.col("cursor_id"))
+    cursors = broadcast_if_few(id_cursors(events))
+    late = events.join(cursors, "ingest_batch").where(F.col("event_id") <= F.col("cursor_id"))
     return read_events(late, "type", n_listed=length("commits")).select(
         "event_id", "repo_id", "ingest_batch", "cursor_id", "type", commits_taken("n_listed").alias("lost_commits")
     )

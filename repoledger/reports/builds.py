@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from repoledger.functions.json_fields import integer, text, time
 from repoledger.operators.filters import equal_to
 from repoledger.operators.joins import lookup
+from repoledger.operators.ranking import with_position
 from repoledger.operators.snapshots import latest
+from repoledger.scratch import checkpoint
 from repoledger.sources.events import DELIVERY_ORDER, read_deliveries
 
 _CHECK_KEY = ("repo_id", "head_sha", "name")
+_STATUS_ORDER = ("created_at", "status_id", "delivery_id")
+
+
+def status_history(deliveries: DataFrame) -> DataFrame:
+    """All statuses reported for every commit, newest first."""
+    newest_first = [F.desc(name) for name in _STATUS_ORDER]
+    statuses = _statuses(deliveries).select("repo_id", "sha", "context", "state", *_STATUS_ORDER)
+    return with_position(checkpoint(statuses), ["repo_id", "sha"], newest_first)
 
 
 def commit_statuses(deliveries: DataFrame) -> DataFrame:
     """One ``state`` per commit from the latest status of each context: failure, else pending, else success."""
-    statuses = read_deliveries(
-        deliveries,
-        "status",
-        sha=text("sha"),
-        context=text("context"),
-        state=text("state"),
-        created_at=time("created_at"),
-        status_id=integer("id"),
-    )
     per_context = (
-        statuses.dropna(subset=["repo_id", "sha"])
+        _statuses(deliveries)
         .groupBy("repo_id", "sha", "context")
-        .agg(F.max_by("state", F.struct("created_at", "status_id", "delivery_id")).alias("state"))
+        .agg(F.max_by("state", F.struct(*_STATUS_ORDER)).alias("state"))
     )
     counts = per_context.groupBy("repo_id", "sha").agg(
         F.count("*").alias("total_count"),
@@ -158,3 +159,9 @@ def deployment_lead_times(deliveries: DataFrame) -> DataFrame:
     return lookup(deployed, pushed, ["repo_id", "sha"]).select(
         *key, "pushed_at", "deployed_at", lead_seconds.alias("lead_seconds")
     )
+
+
+def _statuses(deliveries: DataFrame) -> DataFrame:
+    texts = {name: text(name) for name in ("sha", "context", "state")}
+    statuses = read_deliveries(deliveries, "status", status_id=integer("id"), created_at=time("created_at"), **texts)
+    return statuses.dropna(subset=["repo_id", "sha"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repoledger.functions.json_fields import text
 from repoledger.operators.filters import equal_to
 from repoledger.operators.joins import lookup, spread_join
-from repoledger.operators.paging import PAGE_SIZE, page_number
+from repoledger.operators.paging import PAGE_SIZE, page_number, sorted_page
 from repoledger.operators.ranking import scan_in_order, top_rows, with_position
 from repoledger.payloads.event_types import type_of_webhook
 from repoledger.reports.networks import fork_roots
@@ -45,6 +45,11 @@ def activity_log(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     return feed.select(F.lit("feed").alias("origin"), *hooks.columns).union(hooks.select(F.lit("hook"), "*"))
 
 
+def site_feed(events: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of the public events of the whole site: what a poll of the live feed would have seen."""
+    return sorted_page(_entries(events, public_only=True), _newest_first(), page, page_size)
+
+
 def repository_feeds(
     events: DataFrame, repo_id: int | None = None, page: int | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
@@ -70,7 +75,7 @@ def account_feeds(events: DataFrame, page_size: int = PAGE_SIZE, public_only: bo
 def network_feeds(events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The first page of public events of every fork network, named by its ``root_repo_id``."""
     roots = fork_roots(events).select("repo_id", "root_repo_id")
-    entries = lookup(_entries(in_repositories(events), True), roots, ["repo_id"])
+    entries = lookup(_entries(in_repositories(events), public_only=True), roots, ["repo_id"])
     in_networks = entries.withColumn("root_repo_id", F.coalesce("root_repo_id", "repo_id"))
     return _first_pages(in_networks, ["root_repo_id"], page_size)
 

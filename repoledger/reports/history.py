@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import objects, text, texts, time
-from repoledger.operators.commits import MASTER, unnest_commits
+from repoledger.functions.json_text import json_extract, json_length, with_parsed
+from repoledger.operators.commits import MASTER, PUSH, unnest_commits
 from repoledger.operators.filters import equal_to, within
 from repoledger.operators.ranking import with_position
 from repoledger.operators.snapshots import earliest
-from repoledger.sources.events import DELIVERY_ORDER, in_repositories, read_deliveries
+from repoledger.sources.events import DELIVERY_ORDER, in_repositories, read_deliveries, with_type
 
 _COMMIT_KEY = ("repo_id", "sha")
 
@@ -34,6 +35,15 @@ def branch_history(
     return ranked.select("repo_id", *fields, "position").withColumnRenamed("created_at", "pushed_at")
 
 
+def head_commits(events: DataFrame) -> DataFrame:
+    """The last commit that each push lists, however long its list is, picked by a JSON path made per row."""
+    pushes = with_type(events).where(F.col("type") == PUSH)
+    listing = with_parsed(pushes, "n_listed", json_length("data", "payload.commits")).where(F.col("n_listed") > 0)
+    path = F.format_string("$.payload.commits[%d].", F.col("n_listed") - 1)
+    fields = (json_extract("data", F.concat(path, F.lit(name))).alias(name) for name in ("sha", "message"))
+    return listing.select("event_id", "repo_id", "n_listed", *fields)
+
+
 def path_history(
     deliveries: DataFrame,
     ref: str = MASTER,

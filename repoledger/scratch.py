@@ -42,6 +42,18 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataF
     return checkpoint(observed), measurements()
 
 
+def save_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpoint_and_measure`, but through a Parquet table, whose real size Spark then knows.
+
+    A checkpoint keeps the size estimated for its plan. In a loop of self-joins that estimate is
+    squared every time, until merely computing it takes longer than the joins do.
+    """
+    folder = new_folder(rows.sparkSession, "iteration")
+    observed, measurements = observe(rows, **aggregates)
+    observed.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), measurements()
+
+
 def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
     """Attach aggregates to ``rows``. The returned function gives their values after the next action.
 

@@ -6,7 +6,8 @@ gzip parts. :func:`write_archives` produces such folders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from repoledger.scratch import checkpoint
 from repoledger.sources import file_tasks
 
 _FILE_NAME = r"(\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.json\.gz"
+_BYTES_PER_TASK = 64 << 20
 
 
 def archive_name(hour: Column | str) -> Column:
@@ -73,11 +75,22 @@ def check_archives(files: DataFrame) -> DataFrame:
     return files.mapInPandas(file_tasks.measure_files, f"{files.schema.toDDL()}, n_bytes BIGINT")
 
 
-def read_archives(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """``file_name, line`` for every line, of any length, in the given intact archives."""
-    if not locations:
-        return spark.createDataFrame([], "file_name STRING, line STRING")
-    return _named_lines(spark.read.schema("value STRING").text(list(locations), lineSep="\n"))
+def read_archives(spark: SparkSession, sizes: Mapping[str, int], bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
+    """``file_name, line`` for every line, of any length, of intact archives given with their uncompressed sizes.
+
+    One task has to inflate each file. The lines of a large one are then dealt out to several, so
+    that the far costlier parsing does not wait for it.
+    """
+
+    def read(locations: list[str]) -> DataFrame:
+        return _named_lines(spark.read.schema("value STRING").text(locations, lineSep="\n"))
+
+    fair_share = max(bytes_per_task, sum(sizes.values()) / spark.sparkContext.defaultParallelism)
+    large = {location: size for location, size in sizes.items() if size > fair_share}
+    lines = read([location for location in sizes if location not in large])
+    if large:
+        lines = lines.union(read(list(large)).repartition(math.ceil(sum(large.values()) / bytes_per_task)))
+    return lines
 
 
 def stream_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repoledger.operators.commits import count_daily, extract_commits
 from repoledger.scratch import checkpoint
+from repoledger.sources.archives import stream_archives
 from repoledger.sources.lines import faulty
 from repoledger.sources.pages import PAGE_ORDER, decode_pages
 from repoledger.sources.tables import SCHEMAS
 from repoledger.streaming.running import DEFAULT_PAUSE, for_each_batch, read_landed
-from repoledger.warehouse.loading import add_events
+from repoledger.warehouse.loading import add_events, add_lines
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.transform import add_daily_counts, run_pass
 
@@ -44,18 +47,20 @@ def follow_live_feed(
     With ``transform``, commits and daily counts are first brought up to date with whatever an
     earlier run stored, and then again after every batch.
     """
+    pages = read_landed(warehouse.spark, landing_dir, SCHEMAS["poll_pages"], files_per_batch)
+    return _follow("pages", pages, partial(store_pages, warehouse), warehouse, pause, transform)
 
-    def handle(pages: DataFrame, batch_id: int) -> None:
-        store_pages(warehouse, pages, batch_id)
-        if transform:
-            run_pass(warehouse)
-        else:
-            warehouse.publish()
 
-    if transform:
-        run_pass(warehouse)
-    landed = read_landed(warehouse.spark, landing_dir, SCHEMAS["poll_pages"], files_per_batch)
-    return for_each_batch(landed, handle, warehouse.stream_progress("pages"), pause)
+def follow_archives(
+    archive_dir: str,
+    warehouse: Warehouse,
+    pause: str | None = DEFAULT_PAUSE,
+    transform: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Like :func:`follow_live_feed`, for the hourly archives that appear in a folder."""
+    lines = stream_archives(warehouse.spark, archive_dir, files_per_batch)
+    return _follow("archives", lines, lambda batch, _: add_lines(warehouse, batch), warehouse, pause, transform)
 
 
 def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int:
@@ -82,3 +87,23 @@ def keep_daily_commits(events: DataFrame, warehouse: Warehouse, pause: str | Non
         logger.info("event batch %d gave %d commit rows", batch_id, roll_up_batch(warehouse, batch, batch_id))
 
     return for_each_batch(events, handle, warehouse.stream_progress("events"), pause)
+
+
+def _follow(
+    name: str,
+    arrivals: DataFrame,
+    store: Callable[[DataFrame, int], object],
+    warehouse: Warehouse,
+    pause: str | None,
+    transform: bool,
+) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        if transform:
+            run_pass(warehouse)
+        else:
+            warehouse.publish()
+
+    if transform:
+        run_pass(warehouse)
+    return for_each_batch(arrivals, handle, warehouse.stream_progress(name), pause)

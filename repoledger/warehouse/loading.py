@@ -49,6 +49,8 @@ def import_events(warehouse: Warehouse, events: DataFrame, last_batch: int | Non
     """
     if last_batch is None:
         last_batch = events.agg(F.zeroifnull(F.max("ingest_batch"))).first()[0]
+    if last_batch < warehouse.events.last_version():
+        raise ValueError(f"batch {last_batch} is older than the last stored one")
     warehouse.events.write(last_batch, _with_origin(with_fields(events, "data", **ENVELOPE)))
 
 
@@ -63,6 +65,18 @@ def add_events(warehouse: Warehouse, decoded: DataFrame, order: Order) -> int:
     return warehouse.events.write(batch, rows, n_added=F.count("*"))["n_added"]
 
 
+def add_lines(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
+    """Store the new events among ``file_name, line`` rows, and put faulty lines in the rejects table.
+
+    Among copies of a new id, the earliest archive hour wins, then the smallest line. Returns
+    ``n_lines``, ``n_rejected`` and ``n_added``. Adding the same lines again changes nothing.
+    """
+    n_rejected = F.count_if(F.col("event_id").isNull())
+    decoded, counts = checkpoint_and_measure(decode_lines(lines), n_lines=F.count("*"), n_rejected=n_rejected)
+    warehouse.rejects.append(faulty(decoded).join(warehouse.rejects.read(), ["file_name", "line"], "left_anti"))
+    return counts | {"n_added": add_events(warehouse, decoded, [archive_hour("file_name"), "line"])}
+
+
 def load_archives(
     warehouse: Warehouse,
     archive_dir: str,
@@ -73,8 +87,7 @@ def load_archives(
     """Load the hourly archives in a folder, oldest day first, and report on each batch.
 
     Files that an earlier run loaded are not read again. Missing and damaged files are reported
-    and skipped, and faulty lines go to the rejects table. Among copies of a new id, the earliest
-    hour wins, then the smallest line.
+    and skipped.
     """
     listed = list_archives(warehouse.spark, archive_dir).withColumn("day", archive_day("file_name"))
     wanted = listed.where(within("day", first_day, last_day))
@@ -98,11 +111,8 @@ def _in_batches(files: Sequence[Row], days_per_batch: int) -> Iterator[list[Row]
 
 def _load_files(warehouse: Warehouse, files: list[Row]) -> LoadReport:
     started = time.monotonic()
-    readable = [file for file in files if file.n_bytes is not None]
-    lines = read_archives(warehouse.spark, [file.location for file in readable])
-    decoded, measured = checkpoint_and_measure(decode_lines(lines), n_lines=F.count("*"), n_events=F.count("event_id"))
-    warehouse.rejects.append(faulty(decoded).join(warehouse.rejects.read(), ["file_name", "line"], "left_anti"))
-    n_added = add_events(warehouse, decoded, [archive_hour("file_name"), "line"])
+    readable = {file.location: file.n_bytes for file in files if file.n_bytes is not None}
+    counts = add_lines(warehouse, read_archives(warehouse.spark, readable))
 
     first_day, last_day = files[0].day, files[-1].day
     days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
@@ -111,10 +121,8 @@ def _load_files(warehouse: Warehouse, files: list[Row]) -> LoadReport:
     return LoadReport(
         first_day=first_day,
         last_day=last_day,
-        n_lines=measured["n_lines"],
-        n_rejected=measured["n_lines"] - measured["n_events"],
-        n_added=n_added,
-        gib_per_minute=sum(file.n_bytes for file in readable) / BYTES_PER_GIB / minutes,
+        **counts,
+        gib_per_minute=sum(readable.values()) / BYTES_PER_GIB / minutes,
         missing=tuple(name for day in days for hour in range(24) if (name := f"{day}-{hour}.json.gz") not in present),
         unreadable=tuple(file.location for file in files if file.n_bytes is None),
     )

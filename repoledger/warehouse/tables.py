@@ -21,9 +21,6 @@ BEFORE_FIRST_VERSION = -(2**63)
 
 _MARKER = "_COMMITTED"
 
-# A replaced partition stays on disk for this many further writes, so that running reads can finish.
-_GRACE_VERSIONS = 30
-
 
 class AppendTable:
     """A table that is the union of all its versions."""
@@ -101,13 +98,15 @@ class MergeTable(AppendTable):
     """A table whose rows change. A version holds new copies of only the partitions it changed.
 
     ``partition`` is an integer expression over the table's columns, with a modest number of values.
+    A replaced version stays on disk for ``grace_versions`` further writes, so that running reads can finish.
     """
 
     partition_columns = ("version", "part")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, grace_versions: int = 30) -> None:
         super().__init__(spark, path, schema)
         self._partition = partition
+        self._grace_versions = grace_versions
         self._written_here: set[int] = set()
 
     def current_folders(self) -> list[str]:
@@ -154,9 +153,9 @@ class MergeTable(AppendTable):
 
     def _expire_own_versions(self) -> None:
         """Remove versions that this object wrote and that have long been replaced in every partition."""
-        if len(self._written_here) <= _GRACE_VERSIONS:
+        if len(self._written_here) <= self._grace_versions:
             return
-        old = self.versions()[:-_GRACE_VERSIONS]
+        old = self.versions()[:-self._grace_versions]
         still_read = {_numbers_in(folder)[0] for folder in self._partitions_in(old).values()}
         for version in self._written_here.intersection(old) - still_read:
             self.folder.remove(f"version={version}")

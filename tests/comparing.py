@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from repoledger.plans.definitions import sql_definitions
+from repoledger.plans.definitions import sql_definitions, written_out
 from repoledger.sources.tables import SCHEMAS
 
 
@@ -23,10 +23,15 @@ def query(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def query_shared(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared expressions and shorthands of the definitions."""
+    return rows(query(written_out(sql), data_dir))
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times as naive UTC and floats cut to twelve digits."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [tuple(map(_plain, row.values())) for row in table.to_pylist()]
+    return list(zip(*(map(_plain, column.to_pylist()) for column in table.columns), strict=True))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:

@@ -23,14 +23,18 @@ from repoledger.warehouse.store import Warehouse
 
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download the hourly archives that a folder lacks."""
-    manifest = archive_manifest(spark, options.first_hour, options.last_hour, options.base_url, datetime.now(UTC))
+    manifest = archive_manifest(
+        spark, options.first_hour, options.last_hour, options.base_url, datetime.now(UTC)
+    )
     wanted = manifest.selectExpr("file_name AS path", "url")
     fetch_missing(wanted, options.archive_dir, over_http(options.connections))
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new archives into a warehouse, and update its commits and daily counts."""
-    load_and_transform(spark, options.archive_dir, options.warehouse_dir, options.reset, options.database)
+    load_and_transform(
+        spark, options.archive_dir, options.warehouse_dir, options.reset, options.database
+    )
 
 
 def live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -42,7 +46,9 @@ def live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def webhooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check received webhook requests, and store or quarantine them."""
-    requests, secrets = (load_table(spark, options.data_dir, name) for name in ("hook_requests", "hook_secrets"))
+    requests, secrets = (
+        load_table(spark, options.data_dir, name) for name in ("hook_requests", "hook_secrets")
+    )
     DeliveryStore(spark, options.store_dir).ingest(requests, secrets)
 
 
@@ -69,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, *positional: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        subparser = commands.add_parser(
+            command.__name__, help=command.__doc__, description=command.__doc__
+        )
         subparser.set_defaults(command=command)
         for name in positional:
             subparser.add_argument(name, type=_utc_time if name.endswith("_hour") else str)
@@ -78,9 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     fetching = add(fetch, "base_url", "first_hour", "last_hour", "archive_dir")
     fetching.add_argument("--connections", type=int, default=16, help="downloads at a time")
 
-    loading, following = add(load, "archive_dir", "warehouse_dir"), add(live, "landing_dir", "warehouse_dir")
+    loading, following = (
+        add(load, "archive_dir", "warehouse_dir"),
+        add(live, "landing_dir", "warehouse_dir"),
+    )
     for subparser in (loading, following):
-        subparser.add_argument("--database", help="also register the tables for SQL under this name")
+        subparser.add_argument(
+            "--database", help="also register the tables for SQL under this name"
+        )
         subparser.add_argument("--reset", action="store_true", help="start with empty tables")
     following.add_argument("--pause", default=DEFAULT_PAUSE, help="time between batches")
     following.add_argument("--once", action="store_true", help="stop when caught up")
@@ -90,7 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     running = add(run)
     running.add_argument("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s")
     running.add_argument("data_dir")
-    running.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    running.add_argument(
+        "--output", help="write the result to this new Parquet folder instead of showing it"
+    )
     return parser
 
 

@@ -21,7 +21,9 @@ def is_malformed_form(body: Column) -> Column:
 def form_field(body: Column, name: str) -> Column:
     """The decoded bytes of the first field called ``name``; empty if the form has none."""
     spellings = "".join(f"(?:{re.escape(letter)}|%(?i:{ord(letter):02x}))" for letter in name)
-    value = F.regexp_extract(F.decode(body, _BYTEWISE), rf"(?:^|&){spellings}(?:=([^&]*))?(?:&|\z)", 1)
+    value = F.regexp_extract(
+        F.decode(body, _BYTEWISE), rf"(?:^|&){spellings}(?:=([^&]*))?(?:&|\z)", 1
+    )
     return _let(value, _unescape)
 
 

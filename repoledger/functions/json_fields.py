@@ -78,9 +78,14 @@ def length(path: str) -> Field:
 def objects(path: str, **members: Field) -> Field:
     """An array of structs with the given members. An element that is no object keeps its place, all null."""
     element_type = _struct_type(members.values())
-    converted = ", ".join(f"{_read('element', member)} AS `{name}`" for name, member in members.items())
+    converted = ", ".join(
+        f"{_read('element', member)} AS `{name}`" for name, member in members.items()
+    )
     return Field(
-        path, f"ARRAY<{element_type}>", lambda elements: f"transform({elements}, element -> struct({converted}))", element_type
+        path,
+        f"ARRAY<{element_type}>",
+        lambda elements: f"transform({elements}, element -> struct({converted}))",
+        element_type,
     )
 
 

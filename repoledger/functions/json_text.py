@@ -63,7 +63,9 @@ def array_elements(column: str) -> Column:
 
 def from_json_sql(text: str, data_type: str, options: Mapping[str, str] = STRICT_JSON) -> str:
     """Parse JSON text as a type."""
-    settings = ", ".join(f"{sql_literal(name)}, {sql_literal(value)}" for name, value in options.items())
+    settings = ", ".join(
+        f"{sql_literal(name)}, {sql_literal(value)}" for name, value in options.items()
+    )
     return f"from_json({text}, {sql_literal(data_type)}, map({settings}))"
 
 
@@ -72,11 +74,17 @@ def json_source_sql(document: str, path: str) -> str:
     return f"get_json_object(concat('[', {document}, ']'), {sql_literal(f'$[*].{path}')})"
 
 
-def salvaged_array_sql(document: str, path: str, element_type: str, options: Mapping[str, str] = STRICT_JSON) -> str:
+def salvaged_array_sql(
+    document: str, path: str, element_type: str, options: Mapping[str, str] = STRICT_JSON
+) -> str:
     """Parse an array of objects element by element, so that a stray element does not void the others."""
-    elements = _let_sql("array_text", json_source_sql(document, path), _array_elements_sql("array_text"))
+    elements = _let_sql(
+        "array_text", json_source_sql(document, path), _array_elements_sql("array_text")
+    )
     parsed = from_json_sql("object_text", element_type, options)
-    return f"transform({elements}, object_text -> CASE WHEN startswith(object_text, '{{') THEN {parsed} END)"
+    return (
+        f"transform({elements}, object_text -> CASE WHEN startswith(object_text, '{{') THEN {parsed} END)"
+    )
 
 
 def _array_elements_sql(text: str) -> str:
@@ -85,7 +93,11 @@ def _array_elements_sql(text: str) -> str:
     needs_quotes = "ascii(element) <= 32 OR schema_of_variant(get(variants, index)) = 'STRING'"
     quoted = "get_json_object(to_json(array(element)), '$[*]')"
     elements = _sole_value_sql(text, "ARRAY<STRING>")
-    return _let_sql("variants", variants, f"transform({elements}, (element, index) -> if({needs_quotes}, {quoted}, element))")
+    return _let_sql(
+        "variants",
+        variants,
+        f"transform({elements}, (element, index) -> if({needs_quotes}, {quoted}, element))",
+    )
 
 
 def _sole_value_sql(text: str, data_type: str) -> str:
@@ -95,7 +107,9 @@ def _sole_value_sql(text: str, data_type: str) -> str:
     such text breaks the wrapper's syntax or changes its shape.
     """
     wrapped = f"""concat('{{"wrapped":[', {text}, ',null],"closed":true}}')"""
-    wrapper = from_json_sql(wrapped, f"wrapped ARRAY<{data_type}>, closed BOOLEAN, {DAMAGED} STRING")
+    wrapper = from_json_sql(
+        wrapped, f"wrapped ARRAY<{data_type}>, closed BOOLEAN, {DAMAGED} STRING"
+    )
     intact = f"wrapper.{DAMAGED} IS NULL AND wrapper.closed AND array_size(wrapper.wrapped) = 2"
     return _let_sql("wrapper", wrapper, f"CASE WHEN {intact} THEN wrapper.wrapped[0] END")
 

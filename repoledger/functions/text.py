@@ -42,7 +42,9 @@ def keyword_offset(text: Column | str, keywords: Collection[str]) -> Column:
     """Where the first word that is a keyword starts, in code points from 0; null if there is none."""
     pattern = _as_whole_words(_any_word_of(keywords))
     before_match = F.split(text, pattern, 2)[0]
-    separator_length = F.length(F.regexp_extract(text, pattern, 0)) - F.length(F.regexp_extract(text, pattern, 1))
+    separator_length = (
+        F.length(F.regexp_extract(text, pattern, 0)) - F.length(F.regexp_extract(text, pattern, 1))
+    )
     return F.when(F.rlike(text, F.lit(pattern)), F.length(before_match) + separator_length)
 
 

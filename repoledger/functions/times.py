@@ -9,7 +9,9 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = rf"^\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})\z"
+_RFC_3339 = (
+    rf"^\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})\z"
+)
 
 # From the first second of year 1 to the last second of year 9999, in Unix seconds.
 _IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
@@ -21,7 +23,9 @@ def rfc3339_sql(text: str) -> str:
     clock_time = f"try_cast(concat(left({text}, length({text}) - 6), 'Z') AS TIMESTAMP)"
     offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
     instant = f"coalesce(try_cast({text} AS TIMESTAMP), {clock_time} - {offset})"
-    return f"CASE WHEN {text} RLIKE r'{_RFC_3339}' AND unix_seconds({instant}) {_IN_CALENDAR} THEN {instant} END"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_RFC_3339}' AND unix_seconds({instant}) {_IN_CALENDAR} THEN {instant} END"
+    )
 
 
 def json_time_sql(variant: str) -> str:

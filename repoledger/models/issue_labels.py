@@ -39,7 +39,9 @@ def issue_examples(events: DataFrame) -> DataFrame:
     )
     opens = F.col("action") == "opened"
     labels = (F.col("action") == "labeled") & F.col("label").isin(*LABELS)
-    opening = F.struct(F.col("created_at").alias("opened_at"), F.concat_ws(" ", "title", "body").alias("text"))
+    opening = F.struct(
+        F.col("created_at").alias("opened_at"), F.concat_ws(" ", "title", "body").alias("text")
+    )
     labelling = F.struct(F.col("created_at").alias("labelled_at"), "label")
     return (
         described.where(opens | labels)
@@ -50,7 +52,9 @@ def issue_examples(events: DataFrame) -> DataFrame:
             F.min_by(labelling, F.when(labels, F.col("event_id"))).alias("labelling"),
         )
         .dropna(subset="opening")
-        .select(*ISSUE_KEY, "opening.opened_at", words("opening.text").alias("words"), "labelling.*")
+        .select(
+            *ISSUE_KEY, "opening.opened_at", words("opening.text").alias("words"), "labelling.*"
+        )
     )
 
 
@@ -62,9 +66,15 @@ def train(examples: DataFrame) -> PipelineModel:
     """
     labels = F.lit(list(LABELS))
     observed = examples.dropna(subset="label").select("label", "words")
-    prior = examples.sparkSession.range(_MIN_ISSUES_PER_WORD, numPartitions=1).select(F.explode(labels), F.lit(["?"]))
-    numbered = observed.union(prior).withColumn("class", F.array_position(labels, F.col("label")) - 1)
-    counter = CountVectorizer(minDF=_MIN_ISSUES_PER_WORD, vocabSize=_MAX_WORDS, inputCol="words", outputCol="features")
+    prior = examples.sparkSession.range(_MIN_ISSUES_PER_WORD, numPartitions=1).select(
+        F.explode(labels), F.lit(["?"])
+    )
+    numbered = observed.union(prior).withColumn(
+        "class", F.array_position(labels, F.col("label")) - 1
+    )
+    counter = CountVectorizer(
+        minDF=_MIN_ISSUES_PER_WORD, vocabSize=_MAX_WORDS, inputCol="words", outputCol="features"
+    )
     return Pipeline(stages=[counter, NaiveBayes(labelCol="class")]).fit(numbered)
 
 
@@ -81,7 +91,9 @@ def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def backtest(events: DataFrame, cutoff: datetime, model_dir: str) -> Backtest:
     """Learn from what was labelled before ``cutoff``, save the model, and label later openings with the saved one."""
     examples = checkpoint(issue_examples(events))
-    train(examples.where((F.col("opened_at") < cutoff) & (F.col("labelled_at") < cutoff))).save(model_dir)
+    train(examples.where((F.col("opened_at") < cutoff) & (F.col("labelled_at") < cutoff))).save(
+        model_dir
+    )
     predictions, metrics = checkpoint_and_measure(
         predict(PipelineModel.load(model_dir), examples.where(F.col("opened_at") >= cutoff)),
         accuracy=F.avg((F.col("predicted") == F.col("label")).cast("double")),

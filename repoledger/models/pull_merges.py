@@ -23,16 +23,31 @@ _N_FEATURES = 2 * len(_SIZES) + len(_FLAGS) + len(_ASSOCIATIONS)
 
 def pull_examples(events: DataFrame) -> DataFrame:
     """Every opened pull request with the ``features`` of its first opening and the outcome of its last closing."""
-    fields = ("additions", "deletions", "changed_files", "n_commits", "n_labels", "body", "author_association", *_FLAGS)
-    described = pull_events(in_repositories(events), "merged", *fields).dropna(subset=["number", "created_at"])
+    fields = (
+        "additions",
+        "deletions",
+        "changed_files",
+        "n_commits",
+        "n_labels",
+        "body",
+        "author_association",
+        *_FLAGS,
+    )
+    described = pull_events(in_repositories(events), "merged", *fields).dropna(
+        subset=["number", "created_at"]
+    )
     opening = F.struct(F.col("created_at").alias("opened_at"), _features().alias("features"))
     closing = F.struct(F.col("created_at").alias("closed_at"), "merged")
     return (
         described.withColumn("body_length", F.length("body"))
         .groupBy(*PULL_KEY)
         .agg(
-            F.min_by(opening, F.when(F.col("action") == "opened", F.col("event_id"))).alias("opening"),
-            F.max_by(closing, F.when(F.col("action") == "closed", F.col("event_id"))).alias("closing"),
+            F.min_by(opening, F.when(F.col("action") == "opened", F.col("event_id"))).alias(
+                "opening"
+            ),
+            F.max_by(closing, F.when(F.col("action") == "closed", F.col("event_id"))).alias(
+                "closing"
+            ),
         )
         .dropna(subset="opening")
         .select(*PULL_KEY, "opening.*", "closing.*")
@@ -45,8 +60,12 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     One featureless example of each outcome acts as a prior, so that little or one-sided history
     gives cautious probabilities rather than an error.
     """
-    observed = examples.dropna(subset="merged").select(F.col("merged").cast("double").alias("label"), "features")
-    prior = examples.sparkSession.range(2, numPartitions=1).select("id", F.array_repeat(F.lit(0.0), _N_FEATURES))
+    observed = examples.dropna(subset="merged").select(
+        F.col("merged").cast("double").alias("label"), "features"
+    )
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        "id", F.array_repeat(F.lit(0.0), _N_FEATURES)
+    )
     learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4, family="binomial")
     return learner.fit(_vectorized(observed.union(prior)))
 
@@ -54,15 +73,21 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
 def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """``repo_id, number, merged, probability`` for the examples."""
     scored = model.transform(_vectorized(examples))
-    return scored.select(*PULL_KEY, "merged", vector_to_array(F.col("probability"))[1].alias("probability"))
+    return scored.select(
+        *PULL_KEY, "merged", vector_to_array(F.col("probability"))[1].alias("probability")
+    )
 
 
 def backtest(events: DataFrame, cutoff: datetime, model_dir: str) -> Backtest:
     """Learn from what was closed before ``cutoff``, save the model, and score later openings with the saved one."""
     examples = checkpoint(pull_examples(events))
-    train(examples.where((F.col("opened_at") < cutoff) & (F.col("closed_at") < cutoff))).save(model_dir)
+    train(examples.where((F.col("opened_at") < cutoff) & (F.col("closed_at") < cutoff))).save(
+        model_dir
+    )
     predictions, outcomes = checkpoint_and_measure(
-        predict(LogisticRegressionModel.load(model_dir), examples.where(F.col("opened_at") >= cutoff)),
+        predict(
+            LogisticRegressionModel.load(model_dir), examples.where(F.col("opened_at") >= cutoff)
+        ),
         n_merged=F.count_if("merged"),
         n_refused=F.count_if(~F.col("merged")),
     )

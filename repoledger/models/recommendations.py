@@ -41,14 +41,19 @@ class StarModel:
         weight = F.col("n_common") / (F.col("n_stars") + _SHRINKAGE)
         neighbours = starred_together(known, _NEIGHBOURS).join(sizes, "repo_id")
         ranking = with_position(sizes, [], [F.desc("n_stars"), "repo_id"], "rank")
-        return cls(neighbours.select("repo_id", "other_repo_id", weight.alias("weight")), ranking.select("repo_id", "rank"))
+        return cls(
+            neighbours.select("repo_id", "other_repo_id", weight.alias("weight")),
+            ranking.select("repo_id", "rank"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> StarModel:
         """Read a saved model."""
         neighbours = spark.read.schema("repo_id BIGINT, other_repo_id BIGINT, weight DOUBLE")
         ranking = spark.read.schema("repo_id BIGINT, rank BIGINT")
-        return cls(neighbours.parquet(f"{model_dir}/neighbours"), ranking.parquet(f"{model_dir}/ranking"))
+        return cls(
+            neighbours.parquet(f"{model_dir}/neighbours"), ranking.parquet(f"{model_dir}/ranking")
+        )
 
     def save(self, model_dir: str) -> None:
         """Write the model to a new folder."""
@@ -58,16 +63,28 @@ class StarModel:
     def most_starred(self, known: DataFrame, limit: int) -> DataFrame:
         """For every user, the most starred repositories that they have not starred. The score is minus the rank."""
         n_known = known.groupBy("user_id").agg(F.count("*").alias("n_known"))
-        enough_ranks = n_known.select("user_id", F.explode(F.sequence(F.lit(1), F.col("n_known") + limit)).alias("rank"))
+        enough_ranks = n_known.select(
+            "user_id", F.explode(F.sequence(F.lit(1), F.col("n_known") + limit)).alias("rank")
+        )
         popular = lookup(enough_ranks, self.ranking, ["rank"], "inner")
-        return _best_unknown(popular.select(*_PAIR, (-F.col("rank")).cast("double").alias("score")), known, limit)
+        return _best_unknown(
+            popular.select(*_PAIR, (-F.col("rank")).cast("double").alias("score")), known, limit
+        )
 
-    def recommend(self, known: DataFrame, limit: int, fallback: DataFrame | None = None) -> DataFrame:
+    def recommend(
+        self, known: DataFrame, limit: int, fallback: DataFrame | None = None
+    ) -> DataFrame:
         """``user_id, position, repo_id, score`` for every user with a known star."""
         fallback = self.most_starred(known, limit) if fallback is None else fallback
-        votes = spread_join(known, self.neighbours, ["repo_id"]).select("user_id", "other_repo_id", "weight")
-        offers = votes.toDF(*_PAIR, "weight").unionByName(fallback.select(*_PAIR, "score"), allowMissingColumns=True)
-        scored = offers.groupBy(*_PAIR).agg(F.coalesce(F.round(F.sum("weight"), 9), F.max("score")).alias("score"))
+        votes = spread_join(known, self.neighbours, ["repo_id"]).select(
+            "user_id", "other_repo_id", "weight"
+        )
+        offers = votes.toDF(*_PAIR, "weight").unionByName(
+            fallback.select(*_PAIR, "score"), allowMissingColumns=True
+        )
+        scored = offers.groupBy(*_PAIR).agg(
+            F.coalesce(F.round(F.sum("weight"), 9), F.max("score")).alias("score")
+        )
         return _best_unknown(scored, known, limit)
 
 
@@ -80,13 +97,20 @@ def backtest(events: DataFrame, cutoff: datetime, model_dir: str, limit: int = 1
     baseline = checkpoint(model.most_starred(known, limit))
     recommended = checkpoint(model.recommend(known, limit, baseline))
 
-    both = recommended.withColumn("by_model", F.lit(True)).union(baseline.withColumn("by_model", F.lit(False)))
+    both = recommended.withColumn("by_model", F.lit(True)).union(
+        baseline.withColumn("by_model", F.lit(False))
+    )
     came_true = both.join(all_stars.where(F.col("starred_at") >= cutoff), _PAIR, "left_semi")
     hits = came_true.select("by_model", "user_id").distinct()
-    counts = hits.agg(F.count_if("by_model").alias("hits"), F.count_if(~F.col("by_model")).alias("most_starred_hits"))
+    counts = hits.agg(
+        F.count_if("by_model").alias("hits"),
+        F.count_if(~F.col("by_model")).alias("most_starred_hits"),
+    )
     return reported("star recommendations", recommended, counts.first().asDict())
 
 
 def _best_unknown(scored: DataFrame, known: DataFrame, limit: int) -> DataFrame:
-    best = top_rows(scored.join(known, _PAIR, "left_anti"), ["user_id"], [F.desc("score"), "repo_id"], limit)
+    best = top_rows(
+        scored.join(known, _PAIR, "left_anti"), ["user_id"], [F.desc("score"), "repo_id"], limit
+    )
     return best.select("user_id", "position", "repo_id", "score")

@@ -31,16 +31,22 @@ _COMMIT_FIELDS = {
 }
 
 
-def unnest_commits(events: DataFrame, *fields: str, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def unnest_commits(
+    events: DataFrame, *fields: str, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """One row per commit of every push, at index ``pos``, with the event's ids and the named fields.
 
     A field is ``branch``, an envelope field, or the commit's ``sha``, ``message``,
     ``author_name`` or ``author_email``.
     """
-    of_commit = {name: _COMMIT_FIELDS[name] for name in fields if name not in ENVELOPE and name != "branch"}
+    of_commit = {
+        name: _COMMIT_FIELDS[name] for name in fields if name not in ENVELOPE and name != "branch"
+    }
     of_push = {"branch": text("ref")} if "branch" in fields else {}
     envelope = [name for name in fields if name in ENVELOPE]
-    pushes = read_events(events, *envelope, types=[PUSH], commits=objects("commits", **of_commit), **of_push)
+    pushes = read_events(
+        events, *envelope, types=[PUSH], commits=objects("commits", **of_commit), **of_push
+    )
     taken = F.col("commits") if max_commits is None else F.slice("commits", 1, max_commits)
     unnested = pushes.select("*", F.posexplode(taken).alias("pos", "commit"))
     return unnested.select("*", "commit.*").drop("commits", "commit", "type")
@@ -50,14 +56,24 @@ def extract_commits(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER
     """The rows of the commits table for these events. ``created_at`` is the time of the push."""
     fields = ("repo_name", "actor_login", "branch", "created_at", "author_name", "sha", "message")
     commits = unnest_commits(events, *fields, max_commits=max_commits)
-    stored = {"repo_name": _cut("repo_name"), "sha": _cut("sha"), "commit": F.lit(None).cast("string")}
+    stored = {
+        "repo_name": _cut("repo_name"),
+        "sha": _cut("sha"),
+        "commit": F.lit(None).cast("string"),
+    }
     return commits.withColumns(stored).withColumnRenamed("actor_login", "pusher_login")
 
 
 def distinct_commits(events: DataFrame, *fields: str) -> DataFrame:
     """Each repository's commits once by ``sha``, with the fields of the first push that held them."""
-    commits = unnest_commits(in_repositories(events), "sha", *fields).where(F.col("sha").isNotNull())
-    return earliest(commits.select("repo_id", "sha", "event_id", "pos", *fields), ["repo_id", "sha"], ["event_id", "pos"])
+    commits = (
+        unnest_commits(in_repositories(events), "sha", *fields).where(F.col("sha").isNotNull())
+    )
+    return earliest(
+        commits.select("repo_id", "sha", "event_id", "pos", *fields),
+        ["repo_id", "sha"],
+        ["event_id", "pos"],
+    )
 
 
 def commits_taken(n_listed: Column | str, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> Column:
@@ -74,9 +90,20 @@ def count_daily_from_events(
     Equal to counting the extracted commit rows, but adds up list lengths instead of unnesting.
     The ref must match exactly, unless it is passed as a column with another collation.
     """
-    pushes = read_events(events, "repo_name", "created_at", types=[PUSH], branch=text("ref"), n_listed=length("commits"))
-    counted = pushes.withColumns({"repo_name": _cut("repo_name"), "n_taken": commits_taken("n_listed", max_commits)})
-    return _count_daily(counted.where(F.col("n_taken") > 0), ref, F.sum("n_taken"), F.col("event_id"))
+    pushes = read_events(
+        events,
+        "repo_name",
+        "created_at",
+        types=[PUSH],
+        branch=text("ref"),
+        n_listed=length("commits"),
+    )
+    counted = pushes.withColumns(
+        {"repo_name": _cut("repo_name"), "n_taken": commits_taken("n_listed", max_commits)}
+    )
+    return _count_daily(
+        counted.where(F.col("n_taken") > 0), ref, F.sum("n_taken"), F.col("event_id")
+    )
 
 
 def count_daily(commits: DataFrame, ref: Column | str = MASTER) -> DataFrame:
@@ -96,7 +123,9 @@ def upsert_daily(stored: DataFrame, delta: DataFrame) -> DataFrame:
         .join(delta.alias("new"), list(DAILY_KEY), "full")
         .select(
             *DAILY_KEY,
-            F.when(old.isNull(), F.col("new.repo_name")).otherwise(F.col("old.repo_name")).alias("repo_name"),
+            F.when(old.isNull(), F.col("new.repo_name"))
+            .otherwise(F.col("old.repo_name"))
+            .alias("repo_name"),
             (F.zeroifnull(old) + F.zeroifnull(new)).alias("num_commits"),
             outcome.alias("outcome"),
         )
@@ -121,7 +150,9 @@ def merge_shard_counts(*shards: DataFrame) -> DataFrame:
     )
 
 
-def _count_daily(rows: DataFrame, ref: Column | str, num_commits: Column, name_order: Column) -> DataFrame:
+def _count_daily(
+    rows: DataFrame, ref: Column | str, num_commits: Column, name_order: Column
+) -> DataFrame:
     return (
         rows.where((F.col("branch") == ref) & F.col("created_at").isNotNull())
         .groupBy("repo_id", utc_day("created_at").alias("day"))

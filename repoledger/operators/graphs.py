@@ -29,7 +29,9 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         if n_open in (0, open_before):
             break
         state, open_before = _jump(state), n_open
-    return state.selectExpr("node", "parent", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
+    return state.selectExpr(
+        "node", "parent", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,14 +69,22 @@ def pass_to_ancestors(holdings: DataFrame, links: DataFrame) -> DataFrame:
         if n_jumps == 0:
             break
         stride, rows_before = 2 ** (iteration - 1), n_rows
-        passed_on = lookup(reached, jumps, ["node"], "inner").select("parent", "item", F.col("distance") + stride)
-        reached = reached.union(passed_on).groupBy("node", "item").agg(F.min("distance").alias("distance"))
+        passed_on = lookup(reached, jumps, ["node"], "inner").select(
+            "parent", "item", F.col("distance") + stride
+        )
+        reached = (
+            reached.union(passed_on)
+            .groupBy("node", "item")
+            .agg(F.min("distance").alias("distance"))
+        )
         halves = (jumps.withColumnRenamed(end, "halfway") for end in ("parent", "node"))
         jumps = lookup(*halves, ["halfway"], "inner").drop("halfway")
     return reached
 
 
-def bipartite_pagerank(edges: DataFrame, side: str, other_side: str, iterations: int, damping: float) -> DataFrame:
+def bipartite_pagerank(
+    edges: DataFrame, side: str, other_side: str, iterations: int, damping: float
+) -> DataFrame:
     """PageRank over distinct undirected edges between two kinds of nodes, each kind a column.
 
     Returns the nodes of ``side`` with their ``score`` and ``degree``. One side's values depend
@@ -90,7 +100,10 @@ def bipartite_pagerank(edges: DataFrame, side: str, other_side: str, iterations:
     starting = degrees.where(F.col("kind") == source).select("node", "count", F.lit(share))
     scores = starting.toDF(source, "degree", "score")
     offer = (F.col("score") / F.col("degree")).alias("offer")
-    updated = (F.count("*").alias("degree"), ((1 - damping) * share + damping * F.sum("offer")).alias("score"))
+    updated = (
+        F.count("*").alias("degree"),
+        ((1 - damping) * share + damping * F.sum("offer")).alias("score"),
+    )
     for step in range(1, iterations + 1):
         scores = lookup(edges, scores.select(source, offer), [source]).groupBy(target).agg(*updated)
         if step % _PAGERANK_STEPS_PER_CHECKPOINT == 0:
@@ -99,7 +112,9 @@ def bipartite_pagerank(edges: DataFrame, side: str, other_side: str, iterations:
     return scores
 
 
-def _keep_and_count(rows: DataFrame, iteration: int, counted: Column | None = None) -> tuple[DataFrame, int]:
+def _keep_and_count(
+    rows: DataFrame, iteration: int, counted: Column | None = None
+) -> tuple[DataFrame, int]:
     """Checkpoints are cheaper than tables, but only a table resets Spark's growing size estimate."""
     keep = checkpoint_and_measure if iteration % _ITERATIONS_PER_TABLE else save_and_measure
     kept, measured = keep(rows, n=F.count("*") if counted is None else F.count_if(counted))

@@ -12,7 +12,11 @@ _BYTES_PER_KEY = 32
 
 
 def new_rows(
-    arrivals: DataFrame, stored: DataFrame, key: str, order: Order, broadcast_bytes: int = _BROADCAST_BYTES
+    arrivals: DataFrame,
+    stored: DataFrame,
+    key: str,
+    order: Order,
+    broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
     """The first arrival by ``order`` of every key that is not stored yet.
 
@@ -22,7 +26,9 @@ def new_rows(
     stored keys are filtered where they lie and never shuffled.
     """
     key_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY
-    lowest, highest, size = arrivals.agg(F.min(key), F.max(key), F.zeroifnull(F.sum(key_bytes))).first()
+    lowest, highest, size = (
+        arrivals.agg(F.min(key), F.max(key), F.zeroifnull(F.sum(key_bytes))).first()
+    )
     taken = stored.select(key).where(F.col(key).between(lowest, highest))
     if size <= broadcast_bytes:
         taken = F.broadcast(taken.join(F.broadcast(arrivals.select(key)), key, "left_semi"))

@@ -21,7 +21,9 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(counted) if measured["n_rows"] <= max_rows else counted
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``dimension`` with one row per key.
 
     Adaptive execution broadcasts the dimension if it turns out small, and otherwise cuts the
@@ -35,7 +37,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return hashed_facts.join(hashed_dimension, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_block: int = _ROWS_PER_BLOCK) -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_block: int = _ROWS_PER_BLOCK
+) -> DataFrame:
     """An inner join that multiplies rows, with the output of a hot key spread over many tasks.
 
     Adaptive execution judges by the size of the inputs, so it overlooks such a key. Here the
@@ -43,6 +47,10 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per
     block. Only keys with more than one block cause copies. ``left`` is read twice.
     """
     blocks = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_block).alias("_n_blocks"))
-    dealt = lookup(left, blocks, keys).withColumn("_block", F.pmod(F.xxhash64(*left.columns), F.col("_n_blocks")))
-    copied = lookup(right, blocks, keys).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
+    dealt = lookup(left, blocks, keys).withColumn(
+        "_block", F.pmod(F.xxhash64(*left.columns), F.col("_n_blocks"))
+    )
+    copied = lookup(right, blocks, keys).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1))
+    )
     return dealt.join(copied.hint("merge"), [*keys, "_block"]).drop("_n_blocks", "_block")

@@ -27,13 +27,17 @@ def page_number(position: Column | str, page_size: int = PAGE_SIZE) -> Column:
     return F.call_function("div", position - 1, F.lit(page_size)) + 1
 
 
-def sorted_page(rows: DataFrame, order: Order, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
+def sorted_page(
+    rows: DataFrame, order: Order, page: int = 1, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """One page of a whole table. Every task keeps only the rows that could be on it or before it."""
     _require_positive(page=page, page_size=page_size)
     return rows.orderBy(*order).offset((page - 1) * page_size).limit(page_size)
 
 
-def page_after(rows: DataFrame, id_column: str, since_id: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def page_after(
+    rows: DataFrame, id_column: str, since_id: int, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """The page that follows the last id seen, which costs the same however far the reader has got."""
     return sorted_page(rows.where(F.col(id_column) > since_id), [id_column], page_size=page_size)
 

@@ -44,7 +44,9 @@ def scan_in_order(
     sums = sums or {}
     # The cut points come from a random sample. The checkpoint pins them for all later readers.
     sliced, measured = checkpoint_and_measure(
-        rows.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)}),
+        rows.repartitionByRange(*by, *order).withColumns(
+            {"_slice": F.spark_partition_id(), "_all": F.lit(0)}
+        ),
         last_slice=F.max("_slice"),
     )
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
@@ -54,12 +56,18 @@ def scan_in_order(
         added[f"{name}_total"] = F.sum(weight).over(in_slice.rowsBetween(*_EVERY_ROW))
     scanned = sliced.withColumns({**added, "_opens_slice": F.row_number().over(in_slice) == 1})
     if measured["last_slice"]:
-        scanned = _continue_across_slices(scanned, sliced, F.struct("_all", *by), order, sums, previous)
+        scanned = _continue_across_slices(
+            scanned, sliced, F.struct("_all", *by), order, sums, previous
+        )
     return scanned.select(*rows.columns, *added)
 
 
 def with_position(
-    rows: DataFrame, by: Sequence[str], order: Order, name: str = "position", total: str | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    name: str = "position",
+    total: str | None = None,
 ) -> DataFrame:
     """Number every group's rows from 1, and if ``total`` names a column, put the group's size in it."""
     numbered = scan_in_order(rows, by, order, sums={name: F.lit(1)})
@@ -67,20 +75,26 @@ def with_position(
     return numbered.withColumnRenamed(size, total) if total else numbered.drop(size)
 
 
-def with_positions(rows: DataFrame, by: Sequence[str], row_key: str, **sort_keys: Column) -> DataFrame:
+def with_positions(
+    rows: DataFrame, by: Sequence[str], row_key: str, **sort_keys: Column
+) -> DataFrame:
     """Number every group's rows in several orders at the price of one pass.
 
     Each keyword adds a column of positions by that value: ascending, nulls last, and ties to
     the lower ``row_key``, which must identify a row.
     """
-    key_columns = {f"_by_{name}": F.when(F.col("_order") == name, key) for name, key in sort_keys.items()}
+    key_columns = {
+        f"_by_{name}": F.when(F.col("_order") == name, key) for name, key in sort_keys.items()
+    }
     stacked = rows.withColumn("_order", F.explode(F.lit(list(sort_keys)))).withColumns(key_columns)
     numbered = with_position(
         stacked.select(row_key, *by, "_order", *key_columns),
         ["_order", *by],
         [*map(F.asc_nulls_last, key_columns), row_key],
     )
-    positions = [F.max(F.when(F.col("_order") == name, F.col("position"))).alias(name) for name in sort_keys]
+    positions = [
+        F.max(F.when(F.col("_order") == name, F.col("position"))).alias(name) for name in sort_keys
+    ]
     joined = rows.join(numbered.groupBy(row_key).agg(*positions), row_key)
     return joined.select(*rows.columns, *sort_keys)
 
@@ -99,7 +113,11 @@ def top_rows(
     added = {"position": F.row_number().over(in_group)}
     if total:
         added[total] = F.sum("_lane_size").over(in_group.rowsBetween(*_EVERY_ROW))
-    best = candidates.withColumns(added).where(F.col("position") <= limit).select(*rows.columns, *added)
+    best = (
+        candidates.withColumns(added)
+        .where(F.col("position") <= limit)
+        .select(*rows.columns, *added)
+    )
     return best.withColumn("position", F.col("position").cast("bigint"))
 
 
@@ -134,7 +152,9 @@ def _continue_across_slices(
     for name, weight in sums.items():
         total = f"{name}_total"
         summary.append(F.sum(weight).alias(name))
-        carried.append((F.sum(name).over(across.rowsBetween(*_UP_TO_HERE)) - F.col(name)).alias(name))
+        carried.append(
+            (F.sum(name).over(across.rowsBetween(*_UP_TO_HERE)) - F.col(name)).alias(name)
+        )
         carried.append(F.sum(name).over(across.rowsBetween(*_EVERY_ROW)).alias(total))
         corrected[name] = F.col(name) + F.zeroifnull(f"_carried.{name}")
         corrected[total] = F.coalesce(f"_carried.{total}", total)
@@ -148,9 +168,13 @@ def _continue_across_slices(
     carries = (
         sliced.groupBy(group.alias("_group"), "_slice")
         .agg(*summary)
-        .select("_group", "_slice", F.struct(*carried).alias("_carried"), n_slices.alias("_n_slices"))
+        .select(
+            "_group", "_slice", F.struct(*carried).alias("_carried"), n_slices.alias("_n_slices")
+        )
         .where(F.col("_n_slices") > 1)
     )
     # Only a slice's first and last group can reach beyond it: at most two rows per slice.
-    joined = scanned.withColumn("_group", group).join(F.broadcast(carries), ["_group", "_slice"], "left")
+    joined = scanned.withColumn("_group", group).join(
+        F.broadcast(carries), ["_group", "_slice"], "left"
+    )
     return joined.withColumns(corrected)

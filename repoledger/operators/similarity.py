@@ -32,23 +32,35 @@ def most_similar_items(
     ``prolific_above`` items are handled by class, which changes the cost but not the result.
     """
     uses = checkpoint(uses.select("item", "user"))
-    prolific = uses.groupBy("user").agg(F.count("*").alias("n_items")).where(F.col("n_items") > prolific_above)
+    prolific = (
+        uses.groupBy("user")
+        .agg(F.count("*").alias("n_items"))
+        .where(F.col("n_items") > prolific_above)
+    )
     prolific = prolific.orderBy(F.desc("n_items"), "user").limit(_MOST_PROLIFIC_USERS)
     marked = uses.join(F.broadcast(prolific), "user", "left")
     is_prolific = F.col("n_items").isNotNull()
 
-    least_prolific_first = F.sort_array(F.collect_list(F.when(is_prolific, F.struct("n_items", "user"))))
-    profiles = marked.groupBy("item").agg(F.count("*").alias("size"), least_prolific_first["user"].alias("record"))
+    least_prolific_first = F.sort_array(
+        F.collect_list(F.when(is_prolific, F.struct("n_items", "user")))
+    )
+    profiles = marked.groupBy("item").agg(
+        F.count("*").alias("size"), least_prolific_first["user"].alias("record")
+    )
     profiles, measured = checkpoint_and_measure(
         profiles.where(F.col("size") >= min_common), longest_record=F.max(F.size("record"))
     )
 
     pairs = _pairs_by_ordinary_users(marked.where(~is_prolific), profiles, min_common)
     if (measured["longest_record"] or 0) >= min_common:
-        pairs = pairs.unionByName(_pairs_by_class(profiles, limit, min_common).withColumn("n_shared", F.lit(0)))
+        pairs = pairs.unionByName(
+            _pairs_by_class(profiles, limit, min_common).withColumn("n_shared", F.lit(0))
+        )
         pairs = pairs.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared"))
 
-    described = lookup(lookup(pairs, profiles, ["item"], "inner"), _as_other(profiles), ["other"], "inner")
+    described = lookup(
+        lookup(pairs, profiles, ["item"], "inner"), _as_other(profiles), ["other"], "inner"
+    )
     n_common = F.col("n_shared") + F.size(F.array_intersect("record", "other_record"))
     jaccard = n_common / (F.col("size") + F.col("other_size") - n_common)
     scored = described.select("item", "other", n_common.alias("n_common"), jaccard.alias("jaccard"))
@@ -58,11 +70,15 @@ def most_similar_items(
 
 def _pairs_by_ordinary_users(uses: DataFrame, profiles: DataFrame, min_common: int) -> DataFrame:
     """``item, other, n_shared`` in both directions, for pairs that can still reach ``min_common``."""
-    members = lookup(uses, profiles.select("item", F.size("record").alias("n_prolific")), ["item"], "inner")
+    members = lookup(
+        uses, profiles.select("item", F.size("record").alias("n_prolific")), ["item"], "inner"
+    )
     shared = (
         _meetings(members.select("user", "item", "n_prolific"))
         .where(F.col("item") < F.col("other"))
-        .groupBy("item", "other", F.least("n_prolific", "other_n_prolific").alias("most_prolific_shared"))
+        .groupBy(
+            "item", "other", F.least("n_prolific", "other_n_prolific").alias("most_prolific_shared")
+        )
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") + F.col("most_prolific_shared") >= min_common)
     )
@@ -75,17 +91,32 @@ def _pairs_by_class(profiles: DataFrame, limit: int, min_common: int) -> DataFra
 
     One more than ``limit`` is kept throughout, since one of the best may be the item itself.
     """
-    smallest = checkpoint(top_rows(profiles.where(F.size("record") >= min_common), ["record"], ["size", "item"], limit + 1))
+    smallest = checkpoint(
+        top_rows(
+            profiles.where(F.size("record") >= min_common), ["record"], ["size", "item"], limit + 1
+        )
+    )
     classes = smallest.where(F.col("position") == 1).select("item", "record")
 
     # Classes with enough users in common share one that is not among the most prolific of either.
     telling_users = F.slice("record", 1, F.size("record") - (min_common - 1))
-    related = _meetings(classes.select("item", F.explode(telling_users).alias("user"))).select("item", "other")
-    related = lookup(lookup(related.distinct(), classes, ["item"], "inner"), _as_other(classes), ["other"], "inner")
+    related = _meetings(classes.select("item", F.explode(telling_users).alias("user"))).select(
+        "item", "other"
+    )
+    related = lookup(
+        lookup(related.distinct(), classes, ["item"], "inner"),
+        _as_other(classes),
+        ["other"],
+        "inner",
+    )
 
-    offers = lookup(related.select("record", "other_record"), _as_other(smallest), ["other_record"], "inner")
+    offers = lookup(
+        related.select("record", "other_record"), _as_other(smallest), ["other_record"], "inner"
+    )
     overlap = F.size(F.array_intersect("record", "other_record")).alias("overlap")
-    offers = offers.select("record", overlap, "other", "other_size").where(F.col("overlap") >= min_common)
+    offers = offers.select("record", overlap, "other", "other_size").where(
+        F.col("overlap") >= min_common
+    )
     best = top_rows(offers, ["record", "overlap"], ["other_size", "other"], limit + 1)
     pairs = lookup(profiles, best.select("record", "other"), ["record"], "inner")
     return pairs.where(F.col("item") != F.col("other")).select("item", "other")
@@ -94,7 +125,9 @@ def _pairs_by_class(profiles: DataFrame, limit: int, min_common: int) -> DataFra
 def _meetings(members: DataFrame) -> DataFrame:
     """Match ``user, item`` rows by user, a block of items at a time so that no task gets a whole user."""
     members = checkpoint(members)
-    return spread_join(members, _as_other(members).withColumnRenamed("other_user", "user"), ["user"])
+    return spread_join(
+        members, _as_other(members).withColumnRenamed("other_user", "user"), ["user"]
+    )
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

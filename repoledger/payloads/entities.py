@@ -19,9 +19,16 @@ from pyspark.sql.types import (
 )
 
 
-def record(*, integers: str = "", texts: str = "", flags: str = "", times: str = "", **nested: DataType) -> StructType:
+def record(
+    *, integers: str = "", texts: str = "", flags: str = "", times: str = "", **nested: DataType
+) -> StructType:
     """A struct from space-separated names of scalar fields by type, and nested fields by keyword."""
-    scalars = ((integers, LongType()), (texts, StringType()), (flags, BooleanType()), (times, TimestampType()))
+    scalars = (
+        (integers, LongType()),
+        (texts, StringType()),
+        (flags, BooleanType()),
+        (times, TimestampType()),
+    )
     fields = {name: data_type for names, data_type in scalars for name in names.split()} | nested
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
@@ -85,7 +92,9 @@ REPOSITORY = record(
     code_of_conduct=record(texts="key name"),
 )
 # In a push, the repository's organization is only a name.
-PUSHED_REPOSITORY = record(**_REPOSITORY_SCALARS, owner=ACCOUNT_LINK, organization=StringType(), topics=TEXTS)
+PUSHED_REPOSITORY = record(
+    **_REPOSITORY_SCALARS, owner=ACCOUNT_LINK, organization=StringType(), topics=TEXTS
+)
 
 TEAM = record(
     integers="id members_count repos_count",
@@ -93,7 +102,9 @@ TEAM = record(
     organization=ACCOUNT_LINK,
     parent=record(integers="id", texts="name slug"),
 )
-INVITATION = record(integers="id team_count", texts="login email role", times="created_at", inviter=ACCOUNT_LINK)
+INVITATION = record(
+    integers="id team_count", texts="login email role", times="created_at", inviter=ACCOUNT_LINK
+)
 MEMBERSHIP = record(texts="state role", organization=ACCOUNT_LINK, user=ACCOUNT_LINK)
 INSTALLATION = record(
     integers="id app_id target_id",
@@ -103,7 +114,13 @@ INSTALLATION = record(
     events=TEXTS,
     permissions=MapType(StringType(), StringType()),
 )
-HOOK = record(integers="id", flags="active", times=_CREATED_UPDATED, events=TEXTS, config=MapType(StringType(), StringType()))
+HOOK = record(
+    integers="id",
+    flags="active",
+    times=_CREATED_UPDATED,
+    events=TEXTS,
+    config=MapType(StringType(), StringType()),
+)
 DEPLOY_KEY = record(integers="id", texts="title key", flags="read_only")
 MARKETPLACE_PURCHASE = record(
     integers="unit_count",
@@ -137,7 +154,12 @@ REPOSITORY_COMMIT = record(
     committer=ACCOUNT_LINK,
     parents=ArrayType(_COMMIT_LINK),
     stats=record(integers="additions deletions total"),
-    files=ArrayType(record(integers="additions deletions changes", texts="sha filename previous_filename status patch")),
+    files=ArrayType(
+        record(
+            integers="additions deletions changes",
+            texts="sha filename previous_filename status patch",
+        )
+    ),
 )
 PUSHED_COMMIT = record(
     texts="sha id tree_id message url",
@@ -190,7 +212,9 @@ PULL_REQUEST = record(
     head=_PULL_BRANCH,
     base=_PULL_BRANCH,
 )
-REVIEW = record(integers="id", texts="state body commit_id", times="submitted_at", user=ACCOUNT_LINK)
+REVIEW = record(
+    integers="id", texts="state body commit_id", times="submitted_at", user=ACCOUNT_LINK
+)
 
 _COMMENT = {"times": _CREATED_UPDATED, "user": ACCOUNT_LINK, "reactions": _REACTIONS}
 ISSUE_COMMENT = record(integers="id", texts="body author_association", **_COMMENT)
@@ -202,7 +226,10 @@ REVIEW_COMMENT = record(
 )
 
 _RELEASE_ASSET = record(
-    integers="id size download_count", texts="name label state content_type", times=_CREATED_UPDATED, uploader=ACCOUNT_LINK
+    integers="id size download_count",
+    texts="name label state content_type",
+    times=_CREATED_UPDATED,
+    uploader=ACCOUNT_LINK,
 )
 RELEASE = record(
     integers="id",
@@ -234,16 +261,33 @@ CHECK_RUN = record(
     output=record(
         integers="annotations_count",
         texts="title summary text",
-        annotations=ArrayType(record(integers="start_line end_line", texts="path annotation_level title message raw_details")),
+        annotations=ArrayType(
+            record(
+                integers="start_line end_line",
+                texts="path annotation_level title message raw_details",
+            )
+        ),
         images=ArrayType(record(texts="alt caption image_url")),
     ),
 )
 DEPLOYMENT = record(
-    integers="id", texts="sha ref task environment description payload", times=_CREATED_UPDATED, creator=ACCOUNT_LINK
+    integers="id",
+    texts="sha ref task environment description payload",
+    times=_CREATED_UPDATED,
+    creator=ACCOUNT_LINK,
+)
+DEPLOYMENT_STATUS = record(
+    integers="id",
+    texts="state description target_url",
+    times=_CREATED_UPDATED,
+    creator=ACCOUNT_LINK,
 )
-DEPLOYMENT_STATUS = record(integers="id", texts="state description target_url", times=_CREATED_UPDATED, creator=ACCOUNT_LINK)
 PAGE_BUILD = record(
-    integers="duration", texts="status commit", times=_CREATED_UPDATED, pusher=ACCOUNT_LINK, error=record(texts="message")
+    integers="duration",
+    texts="status commit",
+    times=_CREATED_UPDATED,
+    pusher=ACCOUNT_LINK,
+    error=record(texts="message"),
 )
 WIKI_PAGE = record(texts="page_name title summary action sha")
 VULNERABILITY_ALERT = record(
@@ -253,7 +297,9 @@ VULNERABILITY_ALERT = record(
     dismisser=ACCOUNT_LINK,
 )
 
-PROJECT = record(integers="id number", texts="name body state", times=_CREATED_UPDATED, creator=ACCOUNT_LINK)
+PROJECT = record(
+    integers="id number", texts="name body state", times=_CREATED_UPDATED, creator=ACCOUNT_LINK
+)
 PROJECT_COLUMN = record(integers="id", texts="name", times=_CREATED_UPDATED)
 PROJECT_CARD = record(
     integers="id project_id column_id",

@@ -20,28 +20,42 @@ _REPOSITORIES = ArrayType(entities.REPOSITORY)
 
 
 def _payload(**fields: str | DataType) -> StructType:
-    return record(**fields, **{name: entity for name, entity in _CONTEXT.items() if name not in fields})
+    return record(
+        **fields, **{name: entity for name, entity in _CONTEXT.items() if name not in fields}
+    )
 
 
 PAYLOAD_SCHEMAS: dict[str, StructType] = {
-    "CheckRunEvent": _payload(texts="action", check_run=entities.CHECK_RUN, requested_action=record(texts="identifier")),
+    "CheckRunEvent": _payload(
+        texts="action", check_run=entities.CHECK_RUN, requested_action=record(texts="identifier")
+    ),
     "CheckSuiteEvent": _payload(texts="action", check_suite=entities.CHECK_SUITE),
     "CommitCommentEvent": _payload(texts="action", comment=entities.COMMIT_COMMENT),
     "CreateEvent": _payload(texts="ref ref_type master_branch description pusher_type"),
     "DeleteEvent": _payload(texts="ref ref_type pusher_type"),
     "DeployKeyEvent": _payload(texts="action", key=entities.DEPLOY_KEY),
     "DeploymentEvent": _payload(deployment=entities.DEPLOYMENT),
-    "DeploymentStatusEvent": _payload(deployment=entities.DEPLOYMENT, deployment_status=entities.DEPLOYMENT_STATUS),
+    "DeploymentStatusEvent": _payload(
+        deployment=entities.DEPLOYMENT, deployment_status=entities.DEPLOYMENT_STATUS
+    ),
     "ForkEvent": _payload(forkee=entities.REPOSITORY),
     APP_AUTHORIZATION_TYPE: _payload(texts="action"),
     "GollumEvent": _payload(pages=ArrayType(entities.WIKI_PAGE)),
     "InstallationEvent": _payload(texts="action", repositories=_REPOSITORIES),
     "InstallationRepositoriesEvent": _payload(
-        texts="action repository_selection", repositories_added=_REPOSITORIES, repositories_removed=_REPOSITORIES
+        texts="action repository_selection",
+        repositories_added=_REPOSITORIES,
+        repositories_removed=_REPOSITORIES,
+    ),
+    "IssueCommentEvent": _payload(
+        texts="action", issue=entities.ISSUE, comment=entities.ISSUE_COMMENT, changes=_TEXT_EDIT
     ),
-    "IssueCommentEvent": _payload(texts="action", issue=entities.ISSUE, comment=entities.ISSUE_COMMENT, changes=_TEXT_EDIT),
     "IssuesEvent": _payload(
-        texts="action", issue=entities.ISSUE, assignee=entities.USER, label=entities.LABEL, changes=_TEXT_EDIT
+        texts="action",
+        issue=entities.ISSUE,
+        assignee=entities.USER,
+        label=entities.LABEL,
+        changes=_TEXT_EDIT,
     ),
     "LabelEvent": _payload(texts="action", label=entities.LABEL, changes=_TEXT_EDIT),
     "MarketplacePurchaseEvent": _payload(
@@ -54,14 +68,26 @@ PAYLOAD_SCHEMAS: dict[str, StructType] = {
     "MembershipEvent": _payload(texts="action scope", member=entities.USER, team=entities.TEAM),
     "MetaEvent": _payload(integers="hook_id", texts="action", hook=entities.HOOK),
     "MilestoneEvent": _payload(texts="action", milestone=entities.MILESTONE, changes=_TEXT_EDIT),
-    "OrganizationEvent": _payload(texts="action", invitation=entities.INVITATION, membership=entities.MEMBERSHIP),
+    "OrganizationEvent": _payload(
+        texts="action", invitation=entities.INVITATION, membership=entities.MEMBERSHIP
+    ),
     "OrgBlockEvent": _payload(texts="action", blocked_user=entities.USER),
     "PageBuildEvent": _payload(integers="id", build=entities.PAGE_BUILD),
     "PingEvent": _payload(integers="hook_id", texts="zen", hook=entities.HOOK),
-    "ProjectEvent": _payload(texts="action", project=entities.PROJECT, changes=changes("name", "body")),
-    "ProjectCardEvent": _payload(integers="after_id", texts="action", project_card=entities.PROJECT_CARD, changes=changes("note")),
+    "ProjectEvent": _payload(
+        texts="action", project=entities.PROJECT, changes=changes("name", "body")
+    ),
+    "ProjectCardEvent": _payload(
+        integers="after_id",
+        texts="action",
+        project_card=entities.PROJECT_CARD,
+        changes=changes("note"),
+    ),
     "ProjectColumnEvent": _payload(
-        integers="after_id", texts="action", project_column=entities.PROJECT_COLUMN, changes=changes("name")
+        integers="after_id",
+        texts="action",
+        project_column=entities.PROJECT_COLUMN,
+        changes=changes("name"),
     ),
     "PublicEvent": _payload(),
     "PullRequestEvent": _payload(
@@ -73,9 +99,14 @@ PAYLOAD_SCHEMAS: dict[str, StructType] = {
         label=entities.LABEL,
         changes=_TEXT_EDIT,
     ),
-    "PullRequestReviewEvent": _payload(texts="action", review=entities.REVIEW, pull_request=entities.PULL_REQUEST),
+    "PullRequestReviewEvent": _payload(
+        texts="action", review=entities.REVIEW, pull_request=entities.PULL_REQUEST
+    ),
     "PullRequestReviewCommentEvent": _payload(
-        texts="action", comment=entities.REVIEW_COMMENT, pull_request=entities.PULL_REQUEST, changes=_TEXT_EDIT
+        texts="action",
+        comment=entities.REVIEW_COMMENT,
+        pull_request=entities.PULL_REQUEST,
+        changes=_TEXT_EDIT,
     ),
     "PushEvent": _payload(
         integers="push_id size distinct_size",
@@ -88,7 +119,9 @@ PAYLOAD_SCHEMAS: dict[str, StructType] = {
     ),
     "ReleaseEvent": _payload(texts="action", release=entities.RELEASE),
     "RepositoryEvent": _payload(texts="action"),
-    "RepositoryVulnerabilityAlertEvent": _payload(texts="action", alert=entities.VULNERABILITY_ALERT),
+    "RepositoryVulnerabilityAlertEvent": _payload(
+        texts="action", alert=entities.VULNERABILITY_ALERT
+    ),
     "StarEvent": _payload(texts="action", times="starred_at"),
     "StatusEvent": _payload(
         integers="id",
@@ -100,7 +133,12 @@ PAYLOAD_SCHEMAS: dict[str, StructType] = {
     "TeamEvent": _payload(
         texts="action",
         team=entities.TEAM,
-        changes=changes("name", "description", "privacy", repository=record(permissions=record(**{"from": entities.PERMISSIONS}))),
+        changes=changes(
+            "name",
+            "description",
+            "privacy",
+            repository=record(permissions=record(**{"from": entities.PERMISSIONS})),
+        ),
     ),
     "TeamAddEvent": _payload(team=entities.TEAM),
     "WatchEvent": _payload(texts="action"),

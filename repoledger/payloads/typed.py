@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from repoledger.functions.json_text import DAMAGED, STRICT_JSON, json_source, salvaged_array_sql, with_parsed
+from repoledger.functions.json_text import (
+    DAMAGED,
+    STRICT_JSON,
+    json_source,
+    salvaged_array_sql,
+    with_parsed,
+)
 from repoledger.payloads.event_types import KNOWN_TYPES, type_of_webhook
 from repoledger.payloads.schemas import PAYLOAD_SCHEMAS
 from repoledger.scratch import new_folder, observe
@@ -41,7 +47,9 @@ def payload_records(events: DataFrame, deliveries: DataFrame) -> DataFrame:
         "type",
         json_source("data", "payload").alias("payload"),
     )
-    hooks = deliveries.select(F.lit("hook"), "delivery_id", type_of_webhook("event_name"), "payload")
+    hooks = deliveries.select(
+        F.lit("hook"), "delivery_id", type_of_webhook("event_name"), "payload"
+    )
     return feed.union(hooks).where(F.col("type").isin(*KNOWN_TYPES))
 
 
@@ -51,12 +59,16 @@ def typed_payloads(records: DataFrame, event_type: str) -> DataFrame:
     A wrongly typed field is null, leaves the others intact, and sets ``is_damaged``.
     """
     schema = PAYLOAD_SCHEMAS[event_type]
-    parse = F.from_json("payload", StructType([*schema, StructField(DAMAGED, StringType())]), _OPTIONS)
+    parse = F.from_json(
+        "payload", StructType([*schema, StructField(DAMAGED, StringType())]), _OPTIONS
+    )
     parsed = with_parsed(records.where(F.col("type") == event_type), "parsed", parse)
     is_damaged = F.col("parsed")[DAMAGED].isNotNull()
     columns = {name: F.col("parsed")[name] for name in schema.names}
     for path, element_type in _arrays_of_objects(schema):
-        salvaged = F.when(is_damaged, F.expr(salvaged_array_sql("payload", path, element_type.toDDL(), _OPTIONS)))
+        salvaged = F.when(
+            is_damaged, F.expr(salvaged_array_sql("payload", path, element_type.toDDL(), _OPTIONS))
+        )
         elements = F.coalesce(F.col(f"parsed.{path}"), salvaged)
         name, _, inner_path = path.partition(".")
         columns[name] = columns[name].withField(inner_path, elements) if inner_path else elements
@@ -102,7 +114,9 @@ class TypedTables:
         schema = f"origin STRING, record_id STRING, type STRING, action STRING, {ids}"
         subject_id = F.coalesce(*(f"{name}.id" for name in SUBJECTS))
         records = self._spark.read.schema(schema).parquet(self._folder.path)
-        return records.select("origin", "record_id", "type", "action", subject_id.alias("subject_id"))
+        return records.select(
+            "origin", "record_id", "type", "action", subject_id.alias("subject_id")
+        )
 
     def _path(self, event_type: str) -> str:
         return f"{self._folder.path}/type={event_type}"
@@ -112,5 +126,8 @@ def _arrays_of_objects(schema: StructType, prefix: str = "") -> Iterator[tuple[s
     for field in schema:
         if isinstance(field.dataType, StructType):
             yield from _arrays_of_objects(field.dataType, f"{prefix}{field.name}.")
-        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
+        elif (
+            isinstance(field.dataType, ArrayType)
+            and isinstance(field.dataType.elementType, StructType)
+        ):
             yield f"{prefix}{field.name}", field.dataType.elementType

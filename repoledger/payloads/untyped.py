@@ -9,7 +9,14 @@ from repoledger.payloads.event_types import KNOWN_TYPES
 from repoledger.sources.events import with_type
 
 # The kind of a JSON value by its first character. Any other character starts a number.
-_KIND_BY_FIRST_CHARACTER = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+_KIND_BY_FIRST_CHARACTER = {
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "[": "array",
+    "{": "object",
+}
 
 
 def unknown_payload_fields(events: DataFrame) -> DataFrame:
@@ -24,7 +31,11 @@ def unknown_payload_fields(events: DataFrame) -> DataFrame:
     fields = unknown.select("event_id", "type", F.explode(members).alias("field", "member"))
 
     as_json = F.to_json("member")
-    kinds = (F.when(as_json.startswith(first), kind) for first, kind in _KIND_BY_FIRST_CHARACTER.items())
-    value = F.when(F.col("json_type").isin("string", "null"), F.col("member").try_cast("string")).otherwise(as_json)
+    kinds = (
+        F.when(as_json.startswith(first), kind) for first, kind in _KIND_BY_FIRST_CHARACTER.items()
+    )
+    value = F.when(
+        F.col("json_type").isin("string", "null"), F.col("member").try_cast("string")
+    ).otherwise(as_json)
     typed = fields.withColumn("json_type", F.coalesce(*kinds, F.lit("number")))
     return typed.select("event_id", "field", "type", "json_type", value.alias("value"))

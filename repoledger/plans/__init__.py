@@ -12,7 +12,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repoledger.plans import activity, collaboration, discovery, ingestion, repositories, streams, warehousing
+from repoledger.plans import (
+    activity,
+    collaboration,
+    discovery,
+    ingestion,
+    repositories,
+    streams,
+    warehousing,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,7 +29,17 @@ def all_jobs() -> dict[str, Job]:
     """Every job by its name."""
     return {
         name: job
-        for module in (ingestion, warehousing, streams, activity, collaboration, repositories, discovery)
+        for module in (
+            ingestion,
+            warehousing,
+            streams,
+            activity,
+            collaboration,
+            repositories,
+            discovery,
+        )
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
     }

@@ -46,7 +46,9 @@ def account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-wide totals of repositories, pushes, accounts, issues, pull requests, milestones and comments."""
-    return accounts.site_metrics(load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store"))
+    return accounts.site_metrics(
+        load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store")
+    )
 
 
 def traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repository's top ten referrers and paths of the last 14 days."""
-    return traffic.top_referrers_and_paths(load_table(spark, data_dir, "traffic_hits"), TRAFFIC_AS_OF)
+    return traffic.top_referrers_and_paths(
+        load_table(spark, data_dir, "traffic_hits"), TRAFFIC_AS_OF
+    )
 
 
 def approx_traffic_uniques(spark: SparkSession, data_dir: str) -> DataFrame:

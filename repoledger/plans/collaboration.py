@@ -18,7 +18,9 @@ TRAINING_CUTOFF = datetime(2019, 9, 1, tzinfo=UTC)
 ISSUE_LISTS = {
     "open": IssueFilter(),
     "bugs": IssueFilter(state="all", labels=("bug",), assignee="*", sort="comments"),
-    "unplanned": IssueFilter(milestone="none", assignee="none", since=datetime(2019, 7, 1, tzinfo=UTC), sort="updated"),
+    "unplanned": IssueFilter(
+        milestone="none", assignee="none", since=datetime(2019, 7, 1, tzinfo=UTC), sort="updated"
+    ),
 }
 PULL_LISTS = {
     "open": PullFilter(),
@@ -115,10 +117,14 @@ def team_member_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_merge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier pull requests how likely each later one is to be merged."""
     events = load_table(spark, data_dir, "event_store")
-    return pull_merges.backtest(events, TRAINING_CUTOFF, new_folder(spark, "merge-model")).predictions
+    return (
+        pull_merges.backtest(events, TRAINING_CUTOFF, new_folder(spark, "merge-model")).predictions
+    )
 
 
 def issue_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier issues which label to suggest for each later one."""
     events = load_table(spark, data_dir, "event_store")
-    return issue_labels.backtest(events, TRAINING_CUTOFF, new_folder(spark, "label-model")).predictions
+    return (
+        issue_labels.backtest(events, TRAINING_CUTOFF, new_folder(spark, "label-model")).predictions
+    )

@@ -57,7 +57,9 @@ def written_out(query: str) -> str:
         used = [name for name in _TABLE_REFERENCE.findall(text) if name in shared]
         return [needed for name in used for needed in (*needed_by(shared[name]), name)]
 
-    expressions = [f"{name} AS MATERIALIZED (\n{shared[name]})" for name in dict.fromkeys(needed_by(query))]
+    expressions = [
+        f"{name} AS MATERIALIZED (\n{shared[name]})" for name in dict.fromkeys(needed_by(query))
+    ]
     if expressions:
         query = "WITH " + ",\n".join(expressions) + f"\nSELECT * FROM (\n{query})"
     return _expand(query)
@@ -71,4 +73,6 @@ def _read_queries(folder: str) -> dict[str, str]:
 
 
 def _expand(query: str) -> str:
-    return _SHORTHAND_CALL.sub(lambda call: f"({_expand(_SHORTHANDS[call[1]].format(call[2], call[3]))})", query)
+    return _SHORTHAND_CALL.sub(
+        lambda call: f"({_expand(_SHORTHANDS[call[1]].format(call[2], call[3]))})", query
+    )

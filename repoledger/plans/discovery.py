@@ -32,12 +32,16 @@ def search_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open issues whose title or body has the words cache and timeout, best match first."""
-    return search.find_issues(load_table(spark, data_dir, "event_store"), ["cache", "timeout"], state="open")
+    return search.find_issues(
+        load_table(spark, data_dir, "event_store"), ["cache", "timeout"], state="open"
+    )
 
 
 def search_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starred repositories, forks aside, whose name or description has the word cache, most starred first."""
-    return search.find_repositories(load_table(spark, data_dir, "hook_store"), ["cache"], min_stars=1, sort="stars")
+    return search.find_repositories(
+        load_table(spark, data_dir, "hook_store"), ["cache"], min_stars=1, sort="stars"
+    )
 
 
 def search_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,9 @@ def search_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of saved search strings that mix keywords and qualifiers, most relevant first."""
-    items = searchable_items(load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store"))
+    items = searchable_items(
+        load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store")
+    )
     return answer_searches(items, SAVED_SEARCHES)
 
 
@@ -74,4 +80,6 @@ def repo_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier stars which ten repositories to recommend to each user."""
     events = load_table(spark, data_dir, "event_store")
-    return recommendations.backtest(events, STAR_TRAINING_CUTOFF, new_folder(spark, "star-model")).predictions
+    return recommendations.backtest(
+        events, STAR_TRAINING_CUTOFF, new_folder(spark, "star-model")
+    ).predictions

@@ -81,7 +81,9 @@ def poll_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which events the archives and the live feed each missed, repeated or reported differently."""
-    return audits.reconcile_sources(load_table(spark, data_dir, "archive_lines"), load_table(spark, data_dir, "poll_pages"))
+    return audits.reconcile_sources(
+        load_table(spark, data_dir, "archive_lines"), load_table(spark, data_dir, "poll_pages")
+    )
 
 
 def webhook_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,34 +94,51 @@ def webhook_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def webhook_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each webhook request is signed with its endpoint's secret."""
-    requests, secrets = load_table(spark, data_dir, "hook_requests"), load_table(spark, data_dir, "hook_secrets")
-    return webhooks.with_verdict(requests, secrets).select("delivery_id", "received_at", "hook_id", "valid", "reason")
+    requests, secrets = (
+        load_table(spark, data_dir, "hook_requests"),
+        load_table(spark, data_dir, "hook_secrets"),
+    )
+    return webhooks.with_verdict(requests, secrets).select(
+        "delivery_id", "received_at", "hook_id", "valid", "reason"
+    )
 
 
 def webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check webhook requests, merge the accepted ones into the delivery store, and list what was added."""
     store = DeliveryStore(spark, new_folder(spark, "deliveries"))
     store.deliveries.append(load_table(spark, data_dir, "hook_store"))
-    added = store.ingest(load_table(spark, data_dir, "hook_requests"), load_table(spark, data_dir, "hook_secrets"))
+    added = store.ingest(
+        load_table(spark, data_dir, "hook_requests"), load_table(spark, data_dir, "hook_secrets")
+    )
     return delivery_log(added).drop("org_login")
 
 
 def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository times, which come as Unix seconds or as RFC 3339 text, as comparable instants."""
-    snapshots = repository_snapshots(load_table(spark, data_dir, "hook_store"), "created_at", "pushed_at")
+    snapshots = repository_snapshots(
+        load_table(spark, data_dir, "hook_store"), "created_at", "pushed_at"
+    )
     same_instant = F.col("created_at") == F.col("pushed_at")
-    return snapshots.select("delivery_id", "repo_id", "created_at", "pushed_at", same_instant.alias("same_instant"))
+    return snapshots.select(
+        "delivery_id", "repo_id", "created_at", "pushed_at", same_instant.alias("same_instant")
+    )
 
 
 def unified_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events and webhook deliveries as one activity log."""
-    return activity_log(load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store"))
+    return activity_log(
+        load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store")
+    )
 
 
 def payload_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table per known event type, and list what each record is about."""
     tables = TypedTables(spark, new_folder(spark, "typed-payloads"))
-    tables.write(payload_records(load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store")))
+    tables.write(
+        payload_records(
+            load_table(spark, data_dir, "event_store"), load_table(spark, data_dir, "hook_store")
+        )
+    )
     return tables.subjects()
 
 

@@ -88,7 +88,9 @@ def contributor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repository's last year of commits by week and weekday."""
-    return statistics.commits_by_weekday(load_table(spark, data_dir, "event_store"), STATISTICS_AS_OF)
+    return statistics.commits_by_weekday(
+        load_table(spark, data_dir, "event_store"), STATISTICS_AS_OF
+    )
 
 
 def code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,9 @@ def code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repository's 52 weekly commit counts, for everyone and for its owner."""
-    return statistics.owner_participation(load_table(spark, data_dir, "event_store"), STATISTICS_AS_OF)
+    return statistics.owner_participation(
+        load_table(spark, data_dir, "event_store"), STATISTICS_AS_OF
+    )
 
 
 def punch_card(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,10 @@ logger = logging.getLogger(__name__)
 def poll_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed pages into the events table, and list the events that they added."""
     warehouse, pages = _warehouse_with_events(spark, data_dir), _replay_pages(spark, data_dir)
-    replay_through(lambda: follow_live_feed(pages.landing_dir, warehouse, UNTIL_CAUGHT_UP, transform=False), pages)
+    replay_through(
+        lambda: follow_live_feed(pages.landing_dir, warehouse, UNTIL_CAUGHT_UP, transform=False),
+        pages,
+    )
     added = warehouse.events.read().where(F.col("poll_id").isNotNull())
     return added.select("event_id", "poll_id", "repo_id", "type", "repo_name", "created_at")
 
@@ -38,7 +41,9 @@ def live_feed_to_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live mode from feed pages to daily counts, with a stop between storing and transforming."""
     warehouse, pages = _warehouse_with_events(spark, data_dir), _replay_pages(spark, data_dir)
     pages.land_next()
-    follow_live_feed(pages.landing_dir, warehouse, UNTIL_CAUGHT_UP, transform=False).awaitTermination()
+    follow_live_feed(
+        pages.landing_dir, warehouse, UNTIL_CAUGHT_UP, transform=False
+    ).awaitTermination()
     replay_through(lambda: follow_live_feed(pages.landing_dir, warehouse, UNTIL_CAUGHT_UP), pages)
     return warehouse.daily_commits.read()
 
@@ -46,7 +51,10 @@ def live_feed_to_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_stream_to_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archives into an empty warehouse as they appear day by day, keeping daily counts current."""
     lines = load_table(spark, data_dir, "archive_lines").withColumn("day", archive_day("file_name"))
-    warehouse, archive_dir = Warehouse(spark, new_folder(spark, "warehouse")), new_folder(spark, "archives")
+    warehouse, archive_dir = (
+        Warehouse(spark, new_folder(spark, "warehouse")),
+        new_folder(spark, "archives"),
+    )
     for day in sorted(lines.agg(F.collect_set("day")).first()[0]):
         write_archives(lines.where(F.col("file_name").startswith(str(day))), f"{archive_dir}/{day}")
         follow_archives(archive_dir, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
@@ -55,18 +63,27 @@ def archive_stream_to_daily_commits(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the commits table and the daily master counts current from a stream of events."""
-    warehouse, events = Warehouse(spark, new_folder(spark, "warehouse")), _replay_events(spark, data_dir)
+    warehouse, events = (
+        Warehouse(spark, new_folder(spark, "warehouse")),
+        _replay_events(spark, data_dir),
+    )
     replay_through(lambda: keep_daily_commits(events.stream, warehouse, UNTIL_CAUGHT_UP), events)
     return warehouse.daily_commits.read()
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the streams of archive lines and feed pages into one table that has each event once."""
-    lines = Replay(load_table(spark, data_dir, "archive_lines"), F.unix_seconds(archive_hour("file_name")))
+    lines = Replay(
+        load_table(spark, data_dir, "archive_lines"), F.unix_seconds(archive_hour("file_name"))
+    )
     pages = _replay_pages(spark, data_dir)
     events, root = arriving_events(lines.stream, pages.stream), new_folder(spark, "distinct-events")
     output = AppendTable(spark, f"{root}/table", dedup.DISTINCT_EVENTS_SCHEMA)
-    replay_through(lambda: dedup.keep_distinct_events(events, output, f"{root}/progress", UNTIL_CAUGHT_UP), lines, pages)
+    replay_through(
+        lambda: dedup.keep_distinct_events(events, output, f"{root}/progress", UNTIL_CAUGHT_UP),
+        lines,
+        pages,
+    )
     return output.read()
 
 
@@ -88,17 +105,23 @@ def stream_push_status_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of events and pushed commits per hour and event type."""
-    return _replay_into(HourlyActivity(spark, new_folder(spark, "hourly-activity")), _replay_events(spark, data_dir))
+    return _replay_into(
+        HourlyActivity(spark, new_folder(spark, "hourly-activity")), _replay_events(spark, data_dir)
+    )
 
 
 def stream_issue_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current issues up to date from events that arrive out of order."""
-    return _replay_into(IssueState(spark, new_folder(spark, "issue-state")), _replay_events(spark, data_dir))
+    return _replay_into(
+        IssueState(spark, new_folder(spark, "issue-state")), _replay_events(spark, data_dir)
+    )
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed events into working sessions."""
-    return _replay_into(ActorSessions(spark, new_folder(spark, "actor-sessions")), _replay_events(spark, data_dir))
+    return _replay_into(
+        ActorSessions(spark, new_folder(spark, "actor-sessions")), _replay_events(spark, data_dir)
+    )
 
 
 def _warehouse_with_events(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -123,5 +146,7 @@ def _replay_into(table: LiveTable, events: Replay) -> DataFrame:
 def _replay_to_files(stream: DataFrame, replay: Replay) -> tuple[DataFrame, list[StreamingQuery]]:
     spark = stream.sparkSession
     root = new_folder(spark, "stream-output")
-    runs = replay_through(lambda: append_to_files(stream, f"{root}/rows", f"{root}/progress", UNTIL_CAUGHT_UP), replay)
+    runs = replay_through(
+        lambda: append_to_files(stream, f"{root}/rows", f"{root}/progress", UNTIL_CAUGHT_UP), replay
+    )
     return spark.read.schema(stream.schema).parquet(f"{root}/rows"), runs

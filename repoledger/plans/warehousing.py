@@ -52,7 +52,9 @@ def daily_master_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_to_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole program on the archives, from an empty warehouse to stored daily counts."""
     root = new_folder(spark, "warehouse")
-    run = load_and_transform(spark, _as_archive_folder(spark, data_dir), root, database=_database_name(root))
+    run = load_and_transform(
+        spark, _as_archive_folder(spark, data_dir), root, database=_database_name(root)
+    )
     return run.warehouse.daily_commits.read()
 
 
@@ -62,7 +64,13 @@ def archive_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     import_events(warehouse, load_table(spark, data_dir, "event_store"))
     load_archives(warehouse, _as_archive_folder(spark, data_dir))
     return warehouse.events.read().select(
-        "event_id", "repo_id", "type", "repo_name", "actor_login", "created_at", archive_day("file_name").alias("load_day")
+        "event_id",
+        "repo_id",
+        "type",
+        "repo_name",
+        "actor_login",
+        "created_at",
+        archive_day("file_name").alias("load_day"),
     )
 
 
@@ -79,10 +87,23 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     passes = []
     for batch in _store_load_by_load(warehouse, data_dir):
         done = run_pass(warehouse)
-        daily_total = warehouse.daily_commits.read().agg(F.zeroifnull(F.sum("num_commits"))).first()[0]
-        passes.append((batch, done.n_events, done.num_commits, done.keys_inserted, done.keys_updated, daily_total))
+        daily_total = (
+            warehouse.daily_commits.read().agg(F.zeroifnull(F.sum("num_commits"))).first()[0]
+        )
+        passes.append(
+            (
+                batch,
+                done.n_events,
+                done.num_commits,
+                done.keys_inserted,
+                done.keys_updated,
+                daily_total,
+            )
+        )
     counts = ("n_events", "num_commits", "keys_inserted", "keys_updated", "daily_total")
-    return _summary(spark, passes, "ingest_batch INT, " + ", ".join(f"{name} BIGINT" for name in counts))
+    return _summary(
+        spark, passes, "ingest_batch INT, " + ", ".join(f"{name} BIGINT" for name in counts)
+    )
 
 
 def incremental_extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +118,9 @@ def incremental_extract_restart(spark: SparkSession, data_dir: str) -> DataFrame
             run_pass(Warehouse(spark, warehouse.root))
         else:
             run_pass(warehouse)
-    recounted = count_daily(warehouse.commits.read()).select(*DAILY_KEY, F.col("num_commits").alias("stored_rows"))
+    recounted = count_daily(warehouse.commits.read()).select(
+        *DAILY_KEY, F.col("num_commits").alias("stored_rows")
+    )
     return warehouse.daily_commits.read().join(recounted, list(DAILY_KEY), "full")
 
 
@@ -109,8 +132,12 @@ def id_cursor_passes(spark: SparkSession, data_dir: str) -> DataFrame:
         done = run_pass(warehouse, id_cursor=True)
         highest_ids.append(done.highest_new_id)
         start_id, end_id = done.cursor_before + 1, max(highest_ids)
-        passes.append((batch, start_id, end_id, start_id <= end_id, done.num_commits, done.cursor_after))
-    schema = "ingest_batch INT, start_id BIGINT, end_id BIGINT, has_work BOOLEAN, num_commits BIGINT, cursor_after BIGINT"
+        passes.append(
+            (batch, start_id, end_id, start_id <= end_id, done.num_commits, done.cursor_after)
+        )
+    schema = (
+        "ingest_batch INT, start_id BIGINT, end_id BIGINT, has_work BOOLEAN, num_commits BIGINT, cursor_after BIGINT"
+    )
     return _summary(spark, passes, schema)
 
 
@@ -147,12 +174,21 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.append(measure("reopened"))
     Warehouse(spark, root, name, reset=True)
     stages.append(measure("reset"))
-    return _summary(spark, stages, "stage STRING, n_events BIGINT, n_commits BIGINT, n_daily BIGINT, last_aggregated_id BIGINT")
+    return _summary(
+        spark,
+        stages,
+        "stage STRING, n_events BIGINT, n_commits BIGINT, n_daily BIGINT, last_aggregated_id BIGINT",
+    )
 
 
 def daily_commits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts of an older, sharded warehouse, and merge the counts of the stored events into them."""
-    daily = MergeTable(spark, new_folder(spark, "daily-commits"), f"{DAILY_SCHEMA}, outcome STRING", month_number("day"))
+    daily = MergeTable(
+        spark,
+        new_folder(spark, "daily-commits"),
+        f"{DAILY_SCHEMA}, outcome STRING",
+        month_number("day"),
+    )
     daily.write(1, shard_counts_merge(spark, data_dir).withColumn("outcome", F.lit("unchanged")))
     daily.merge(2, daily_master_commits(spark, data_dir), upsert_daily)
     return daily.read()
@@ -168,8 +204,12 @@ def sharded_write(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ShardedTables(spark, new_folder(spark, "shards"))
     tables.write(load_table(spark, data_dir, "event_store"))
     counts = tables.commits().groupBy("event_id", "shard").agg(F.count("*").alias("n_commits"))
-    events = tables.events().select("event_id", "repo_id", F.octet_length("data").cast("bigint").alias("data_bytes"), "shard")
-    return events.join(counts, ["event_id", "shard"], "left").select(*events.columns, F.zeroifnull("n_commits").alias("n_commits"))
+    events = tables.events().select(
+        "event_id", "repo_id", F.octet_length("data").cast("bigint").alias("data_bytes"), "shard"
+    )
+    return events.join(counts, ["event_id", "shard"], "left").select(
+        *events.columns, F.zeroifnull("n_commits").alias("n_commits")
+    )
 
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,15 +227,26 @@ def commit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = IndexedCommits(spark, new_folder(spark, "indexed-commits"))
     commits.write(extract_commits(load_table(spark, data_dir, "event_store")))
     shown = ("event_id", "pos", "repo_id", "repo_name", "sha", "created_at")
-    complete = commits.find().select(*shown).dropna().withColumn("created_at", F.unix_micros("created_at"))
+    complete = (
+        commits.find().select(*shown).dropna().withColumn("created_at", F.unix_micros("created_at"))
+    )
     probe = complete.orderBy(F.desc("event_id"), "pos").first()
     if probe is None:
         return commits.find().select(F.lit("").alias("lookup"), *shown).limit(0)
 
-    found = {name: commits.find(**{name: probe[name]}) for name in ("event_id", "repo_id", "repo_name", "sha")}
-    since, until = (F.timestamp_micros(F.lit(probe.created_at - days * SECONDS_PER_DAY * 10**6)) for days in (7, 0))
+    found = {
+        name: commits.find(**{name: probe[name]})
+        for name in ("event_id", "repo_id", "repo_name", "sha")
+    }
+    since, until = (
+        F.timestamp_micros(F.lit(probe.created_at - days * SECONDS_PER_DAY * 10**6))
+        for days in (7, 0)
+    )
     found["created_at"] = commits.find(since=since, until=until)
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("lookup"), *shown) for name, rows in found.items()))
+    return reduce(
+        DataFrame.union,
+        (rows.select(F.lit(name).alias("lookup"), *shown) for name, rows in found.items()),
+    )
 
 
 def sql_extract_commits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,24 @@ from repoledger.operators.paging import PAGE_SIZE, page_number
 from repoledger.operators.ranking import with_position
 from repoledger.operators.snapshots import latest
 from repoledger.scratch import checkpoint
-from repoledger.sources.events import DELIVERY_ORDER, EVENT_ORDER, in_repositories, read_deliveries, read_events
+from repoledger.sources.events import (
+    DELIVERY_ORDER,
+    EVENT_ORDER,
+    in_repositories,
+    read_deliveries,
+    read_events,
+)
 
 
 def accounts(events: DataFrame) -> DataFrame:
     """``kind, account_id, login, n_logins, n_events``, where ``login`` is that of the latest event."""
     described = read_events(events, "created_at", "actor_id", "actor_login", "org_id", "org_login")
-    roles = F.stack(F.lit(2), F.lit("user"), "actor_id", "actor_login", F.lit("org"), "org_id", "org_login")
-    sightings = described.select(roles.alias("kind", "account_id", "login"), *EVENT_ORDER).dropna(subset="account_id")
+    roles = F.stack(
+        F.lit(2), F.lit("user"), "actor_id", "actor_login", F.lit("org"), "org_id", "org_login"
+    )
+    sightings = described.select(roles.alias("kind", "account_id", "login"), *EVENT_ORDER).dropna(
+        subset="account_id"
+    )
     logins = sightings.groupBy("kind", "account_id", "login").agg(
         F.max(F.struct(*EVENT_ORDER)).alias("last_seen"), F.count("*").alias("n_events")
     )
@@ -35,9 +45,17 @@ def account_pages(events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     numbered = with_position(accounts(events), ["kind"], ["account_id"])
     paged = numbered.withColumn("page", page_number("position", page_size))
     last_on_page = paged.where(F.col("position") % page_size == 0)
-    cursors = last_on_page.select("kind", (F.col("page") + 1).alias("page"), F.col("account_id").alias("since_id"))
+    cursors = last_on_page.select(
+        "kind", (F.col("page") + 1).alias("page"), F.col("account_id").alias("since_id")
+    )
     return paged.join(cursors, ["kind", "page"], "left").select(
-        "kind", "account_id", "login", "n_logins", "n_events", "page", F.zeroifnull("since_id").alias("since_id")
+        "kind",
+        "account_id",
+        "login",
+        "n_logins",
+        "n_events",
+        "page",
+        F.zeroifnull("since_id").alias("since_id"),
     )
 
 
@@ -56,7 +74,12 @@ def site_metrics(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     described = checkpoint(described)
     pushes = _metrics(described, total_pushes=F.col("type") == PUSH)
-    return _id_totals(described).union(pushes).union(_entity_totals(described)).union(_milestone_totals(deliveries))
+    return (
+        _id_totals(described)
+        .union(pushes)
+        .union(_entity_totals(described))
+        .union(_milestone_totals(deliveries))
+    )
 
 
 def _id_totals(described: DataFrame) -> DataFrame:
@@ -67,7 +90,9 @@ def _id_totals(described: DataFrame) -> DataFrame:
         "total_users": F.col("actor_id"),
         "total_orgs": F.col("org_id"),
     }
-    distinct = described.withColumns(ids).unpivot([], list(ids), "counted_in", "id").dropna().distinct()
+    distinct = (
+        described.withColumns(ids).unpivot([], list(ids), "counted_in", "id").dropna().distinct()
+    )
     return _metrics(distinct, **{name: F.col("counted_in") == name for name in ids})
 
 
@@ -78,7 +103,11 @@ def _entity_totals(described: DataFrame) -> DataFrame:
         "total_pull_request_comments": "PullRequestReviewCommentEvent",
         "total_commit_comments": "CommitCommentEvent",
     }
-    is_issue, is_pull, is_comment = kind == "IssuesEvent", kind == "PullRequestEvent", kind.isin(*comment_types.values())
+    is_issue, is_pull, is_comment = (
+        kind == "IssuesEvent",
+        kind == "PullRequestEvent",
+        kind.isin(*comment_types.values()),
+    )
     snapshots = described.select(
         F.when(~is_comment, F.col("repo_id")).alias("numbered_in"),
         F.when(is_issue, F.col("issue_number"))
@@ -101,13 +130,21 @@ def _entity_totals(described: DataFrame) -> DataFrame:
 
 def _milestone_totals(deliveries: DataFrame) -> DataFrame:
     snapshots = read_deliveries(
-        deliveries, "milestone", id=integer("milestone.id"), state=text("milestone.state"), action=text("action")
+        deliveries,
+        "milestone",
+        id=integer("milestone.id"),
+        state=text("milestone.state"),
+        action=text("action"),
+    )
+    current = latest(snapshots.dropna(subset="id"), ["id"], DELIVERY_ORDER).where(
+        is_not("action", "deleted")
     )
-    current = latest(snapshots.dropna(subset="id"), ["id"], DELIVERY_ORDER).where(is_not("action", "deleted"))
     return _metrics(current, total_milestones=F.lit(True), open_milestones=F.col("state") == "open")
 
 
 def _metrics(rows: DataFrame, **conditions: Column) -> DataFrame:
     """One ``metric, value`` row per condition, counting the rows that meet it."""
-    counts = rows.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    counts = rows.agg(
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+    )
     return counts.unpivot([], list(conditions), "metric", "value")

@@ -29,7 +29,9 @@ def archive_coverage(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to every archive of a manifest its ``n_lines`` and whether it ``is_missing``."""
     counts = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
     return manifest.join(counts, "file_name", "left").select(
-        *manifest.columns, F.zeroifnull("n_lines").alias("n_lines"), F.col("n_lines").isNull().alias("is_missing")
+        *manifest.columns,
+        F.zeroifnull("n_lines").alias("n_lines"),
+        F.col("n_lines").isNull().alias("is_missing"),
     )
 
 
@@ -50,7 +52,9 @@ def measure_archives(lines: DataFrame) -> DataFrame:
         )
     )
     days, measured = checkpoint_and_measure(days, gib=F.zeroifnull(F.sum("gib")))
-    logger.info("read archives at %.3f GiB per minute", measured["gib"] * 60 / (time.monotonic() - started))
+    logger.info(
+        "read archives at %.3f GiB per minute", measured["gib"] * 60 / (time.monotonic() - started)
+    )
     return days
 
 
@@ -59,7 +63,10 @@ def id_cursors(events: DataFrame) -> DataFrame:
     highest = events.groupBy("ingest_batch").agg(F.max("event_id").alias("highest"))
     # One row per load, so this unpartitioned window stays small however many events there are.
     earlier_loads = Window.orderBy("ingest_batch").rowsBetween(Window.unboundedPreceding, -1)
-    return highest.select("ingest_batch", F.greatest(F.max("highest").over(earlier_loads), F.lit(0)).alias("cursor_id"))
+    return highest.select(
+        "ingest_batch",
+        F.greatest(F.max("highest").over(earlier_loads), F.lit(0)).alias("cursor_id"),
+    )
 
 
 def events_behind_cursor(events: DataFrame) -> DataFrame:
@@ -67,14 +74,23 @@ def events_behind_cursor(events: DataFrame) -> DataFrame:
     cursors = broadcast_if_few(id_cursors(events))
     late = events.join(cursors, "ingest_batch").where(F.col("event_id") <= F.col("cursor_id"))
     return read_events(late, "type", n_listed=length("commits")).select(
-        "event_id", "repo_id", "ingest_batch", "cursor_id", "type", commits_taken("n_listed").alias("lost_commits")
+        "event_id",
+        "repo_id",
+        "ingest_batch",
+        "cursor_id",
+        "type",
+        commits_taken("n_listed").alias("lost_commits"),
     )
 
 
 def push_sizes(events: DataFrame) -> DataFrame:
     """Each push's declared size and head, against the commits that it lists and that are extracted."""
     pushes = read_events(
-        events, types=[PUSH], declared_size=integer("size"), head=text("head"), commits=objects("commits", sha=text("sha"))
+        events,
+        types=[PUSH],
+        declared_size=integer("size"),
+        head=text("head"),
+        commits=objects("commits", sha=text("sha")),
     )
     declared, n_listed = F.col("declared_size"), F.array_size("commits").cast("bigint")
     n_extracted = commits_taken(n_listed)
@@ -83,7 +99,9 @@ def push_sizes(events: DataFrame) -> DataFrame:
         *("event_id", "repo_id", "declared_size"),
         n_listed.alias("n_listed"),
         n_extracted.alias("n_extracted"),
-        F.when(declared.isNotNull(), F.greatest(declared, n_extracted) - n_extracted).alias("n_missed"),
+        F.when(declared.isNotNull(), F.greatest(declared, n_extracted) - n_extracted).alias(
+            "n_missed"
+        ),
         last_sha.alias("last_sha"),
         (last_sha == F.col("head")).alias("head_matches"),
     )
@@ -92,10 +110,19 @@ def push_sizes(events: DataFrame) -> DataFrame:
 def broken_push_chains(events: DataFrame) -> DataFrame:
     """The pushes that do not start from the head which the previous push to their ref left."""
     described = read_events(
-        in_repositories(events), "created_at", types=[PUSH], ref=text("ref"), head=text("head"), before_sha=text("before")
+        in_repositories(events),
+        "created_at",
+        types=[PUSH],
+        ref=text("ref"),
+        head=text("head"),
+        before_sha=text("before"),
+    )
+    pushes = described.dropna(subset=["ref", "created_at"]).select(
+        "repo_id", "ref", "head", "before_sha", *EVENT_ORDER
+    )
+    chained = scan_in_order(
+        checkpoint(pushes), ["repo_id", "ref"], EVENT_ORDER, previous=["event_id", "head"]
     )
-    pushes = described.dropna(subset=["ref", "created_at"]).select("repo_id", "ref", "head", "before_sha", *EVENT_ORDER)
-    chained = scan_in_order(checkpoint(pushes), ["repo_id", "ref"], EVENT_ORDER, previous=["event_id", "head"])
     before = F.col("before_sha")
     return chained.where((before != F.col("previous_head")) & (before != _NO_COMMIT)).select(
         *("event_id", "repo_id", "ref", "created_at", "previous_event_id"),
@@ -109,7 +136,10 @@ def reconcile_sources(lines: DataFrame, pages: DataFrame) -> DataFrame:
     copies = arriving_events(lines, pages)
     n_archived, n_polled = F.count_if(F.col("poll_id").isNull()), F.count("poll_id")
     return copies.groupBy("event_id").agg(
-        F.when(n_polled == 0, "archive").when(n_archived == 0, "poll").otherwise("both").alias("found_in"),
+        F.when(n_polled == 0, "archive")
+        .when(n_archived == 0, "poll")
+        .otherwise("both")
+        .alias("found_in"),
         n_archived.alias("n_archived"),
         n_polled.alias("n_polled"),
         F.min("fetched_at").alias("first_polled_at"),

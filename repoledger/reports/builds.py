@@ -36,8 +36,14 @@ def commit_statuses(deliveries: DataFrame) -> DataFrame:
         F.count_if(F.col("state").isin("error", "failure")).alias("n_failed"),
         F.count_if(F.col("state") == "pending").alias("n_pending"),
     )
-    state = F.when(F.col("n_failed") > 0, "failure").when(F.col("n_pending") > 0, "pending").otherwise("success")
-    return counts.select("repo_id", "sha", state.alias("state"), "total_count", "n_failed", "n_pending")
+    state = (
+        F.when(F.col("n_failed") > 0, "failure")
+        .when(F.col("n_pending") > 0, "pending")
+        .otherwise("success")
+    )
+    return counts.select(
+        "repo_id", "sha", state.alias("state"), "total_count", "n_failed", "n_pending"
+    )
 
 
 def check_runs(
@@ -87,7 +93,9 @@ def check_suites(deliveries: DataFrame, app_id: int | None = None) -> DataFrame:
         status=text("check_suite.status"),
         conclusion=text("check_suite.conclusion"),
     )
-    suites = latest(snapshots.dropna(subset="suite_id"), ["suite_id"], [is_completed, *DELIVERY_ORDER])
+    suites = latest(
+        snapshots.dropna(subset="suite_id"), ["suite_id"], [is_completed, *DELIVERY_ORDER]
+    )
 
     notices = read_deliveries(
         deliveries,
@@ -96,13 +104,28 @@ def check_suites(deliveries: DataFrame, app_id: int | None = None) -> DataFrame:
         run_id=integer("check_run.id"),
         status=text("check_run.status"),
     )
-    runs = notices.dropna(subset="run_id").groupBy("suite_id", "run_id").agg(F.bool_or(is_completed).alias("completed"))
-    progress = runs.groupBy("suite_id").agg(F.count("*").alias("n_runs"), F.count_if("completed").alias("n_completed"))
+    runs = (
+        notices.dropna(subset="run_id")
+        .groupBy("suite_id", "run_id")
+        .agg(F.bool_or(is_completed).alias("completed"))
+    )
+    progress = runs.groupBy("suite_id").agg(
+        F.count("*").alias("n_runs"), F.count_if("completed").alias("n_completed")
+    )
     return (
         suites.where(equal_to(app_id=app_id))
         .join(progress, "suite_id", "left")
         .fillna({"n_runs": 0, "n_completed": 0})
-        .select("suite_id", "repo_id", "head_sha", "app_id", "status", "conclusion", "n_runs", "n_completed")
+        .select(
+            "suite_id",
+            "repo_id",
+            "head_sha",
+            "app_id",
+            "status",
+            "conclusion",
+            "n_runs",
+            "n_completed",
+        )
     )
 
 
@@ -163,5 +186,7 @@ def deployment_lead_times(deliveries: DataFrame) -> DataFrame:
 
 def _statuses(deliveries: DataFrame) -> DataFrame:
     texts = {name: text(name) for name in ("sha", "context", "state")}
-    statuses = read_deliveries(deliveries, "status", status_id=integer("id"), created_at=time("created_at"), **texts)
+    statuses = read_deliveries(
+        deliveries, "status", status_id=integer("id"), created_at=time("created_at"), **texts
+    )
     return statuses.dropna(subset=["repo_id", "sha"])

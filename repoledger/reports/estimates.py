@@ -22,11 +22,13 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def active_counts(events: DataFrame) -> DataFrame:
     """Events, and estimated distinct users, repositories and commits, per ``period``: each month and ``all``."""
-    described = read_events(events, "type", "created_at", "actor_id", commits=objects("commits", sha=text("sha")))
-    shas = F.when(F.col("type") == PUSH, F.slice("commits.sha", 1, MAX_COMMITS_PER_PUSH))
-    unnested = described.select(utc_month("created_at").alias("month"), "actor_id", "repo_id", shas.alias("shas")).select(
-        "month", "actor_id", "repo_id", F.posexplode_outer("shas").alias("pos", "sha")
+    described = read_events(
+        events, "type", "created_at", "actor_id", commits=objects("commits", sha=text("sha"))
     )
+    shas = F.when(F.col("type") == PUSH, F.slice("commits.sha", 1, MAX_COMMITS_PER_PUSH))
+    unnested = described.select(
+        utc_month("created_at").alias("month"), "actor_id", "repo_id", shas.alias("shas")
+    ).select("month", "actor_id", "repo_id", F.posexplode_outer("shas").alias("pos", "sha"))
     counted = {
         "n_users": F.col("actor_id"),
         "n_repos": F.nullif("repo_id", F.lit(NO_REPOSITORY)),
@@ -37,19 +39,25 @@ def active_counts(events: DataFrame) -> DataFrame:
         F.count_if(F.zeroifnull("pos") == 0).alias("n_events"),
         *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
-    periods = months.dropna(subset="month").withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
+    periods = months.dropna(subset="month").withColumn(
+        "period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
+    )
     return periods.groupBy("period").agg(
-        F.sum("n_events").alias("n_events"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+        F.sum("n_events").alias("n_events"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
 
 
 def merge_time_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of the whole seconds from opening to merging a pull request, per month of merging."""
     pulls = merged_pulls(events, "opened_at").where(F.col("merged_at") >= F.col("opened_at"))
-    seconds = F.call_function("div", F.unix_micros("merged_at") - F.unix_micros("opened_at"), F.lit(1_000_000))
+    seconds = F.call_function(
+        "div", F.unix_micros("merged_at") - F.unix_micros("opened_at"), F.lit(1_000_000)
+    )
     quantiles = F.percentile_approx(seconds, [percent / 100 for percent in percents])
     return pulls.groupBy(utc_month("merged_at").alias("month")).agg(
-        F.count("*").alias("n_pulls"), *(quantiles[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents))
+        F.count("*").alias("n_pulls"),
+        *(quantiles[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)),
     )
 
 
@@ -62,9 +70,19 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, tolerance: float = 0.
     if not 0 < tolerance < share / 2:
         raise ValueError("tolerance must be positive and less than half the share")
     scopes = {"repo": F.nullif("repo_id", F.lit(NO_REPOSITORY)), "actor": F.col("actor_id")}
-    n_listed, n_tracked = math.ceil(1 / (share - 2 * tolerance)), math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
-    frequent = F.call_function("approx_top_k", "item_id", F.lit(n_listed), F.lit(max(n_listed, n_tracked)))
-    ids = read_events(events, "actor_id").withColumns(scopes).unpivot([], list(scopes), "scope", "item_id").dropna()
+    n_listed, n_tracked = (
+        math.ceil(1 / (share - 2 * tolerance)),
+        math.ceil(_FREQUENT_ITEMS_ERROR / tolerance),
+    )
+    frequent = F.call_function(
+        "approx_top_k", "item_id", F.lit(n_listed), F.lit(max(n_listed, n_tracked))
+    )
+    ids = (
+        read_events(events, "actor_id")
+        .withColumns(scopes)
+        .unpivot([], list(scopes), "scope", "item_id")
+        .dropna()
+    )
     sketched = ids.groupBy("scope").agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
     listed = sketched.select("scope", F.inline("frequent").alias("item_id", "n_events"), "n_total")
     return listed.where(F.col("n_events") >= (share - tolerance) * F.col("n_total"))

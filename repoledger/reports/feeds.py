@@ -37,12 +37,19 @@ def delivery_log(deliveries: DataFrame) -> DataFrame:
 
 def activity_log(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every feed event and every webhook delivery in one schema, keyed by ``origin`` and ``record_id``."""
-    described = read_events(events, "type", "created_at", "repo_name", "actor_login", "org_login", action=text("action"))
+    described = read_events(
+        events, "type", "created_at", "repo_name", "actor_login", "org_login", action=text("action")
+    )
     hooks = delivery_log(deliveries).withColumnRenamed("delivery_id", "record_id")
     feed = described.withColumns(
-        {"record_id": F.col("event_id").cast("string"), "repo_id": F.nullif("repo_id", F.lit(NO_REPOSITORY))}
+        {
+            "record_id": F.col("event_id").cast("string"),
+            "repo_id": F.nullif("repo_id", F.lit(NO_REPOSITORY)),
+        }
+    )
+    return feed.select(F.lit("feed").alias("origin"), *hooks.columns).union(
+        hooks.select(F.lit("hook"), "*")
     )
-    return feed.select(F.lit("feed").alias("origin"), *hooks.columns).union(hooks.select(F.lit("hook"), "*"))
 
 
 def site_feed(events: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -51,24 +58,38 @@ def site_feed(events: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> D
 
 
 def repository_feeds(
-    events: DataFrame, repo_id: int | None = None, page: int | None = None, page_size: int = PAGE_SIZE
+    events: DataFrame,
+    repo_id: int | None = None,
+    page: int | None = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Every event of every repository with its ``position`` and ``page``, or just one repository or page."""
-    entries = read_events(in_repositories(events).where(equal_to(repo_id=repo_id)), "type", "actor_login", "created_at")
+    entries = read_events(
+        in_repositories(events).where(equal_to(repo_id=repo_id)),
+        "type",
+        "actor_login",
+        "created_at",
+    )
     entries = entries.select(*_ENTRY, "actor_login")
     if page is None:
         ranked = with_position(checkpoint(entries), ["repo_id"], _newest_first())
     else:
         ranked = top_rows(entries, ["repo_id"], _newest_first(), page * page_size)
     paged = ranked.withColumn("page", page_number("position", page_size)).where(equal_to(page=page))
-    return paged.select("event_id", "repo_id", "position", "page", "type", "actor_login", "created_at")
+    return paged.select(
+        "event_id", "repo_id", "position", "page", "type", "actor_login", "created_at"
+    )
 
 
-def account_feeds(events: DataFrame, page_size: int = PAGE_SIZE, public_only: bool = True) -> DataFrame:
+def account_feeds(
+    events: DataFrame, page_size: int = PAGE_SIZE, public_only: bool = True
+) -> DataFrame:
     """The first page of every organization's and every user's own activity, with its ``total_count``."""
     entries = _entries(events, public_only, "org_id", "actor_id")
     scopes = entries.withColumnsRenamed({"org_id": "org", "actor_id": "actor"})
-    scoped = scopes.unpivot(_ENTRY, ["org", "actor"], "scope", "account_id").dropna(subset="account_id")
+    scoped = (
+        scopes.unpivot(_ENTRY, ["org", "actor"], "scope", "account_id").dropna(subset="account_id")
+    )
     return _first_pages(scoped, ["scope", "account_id"], page_size)
 
 
@@ -83,7 +104,8 @@ def network_feeds(events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def followed_repositories(subscriptions: DataFrame) -> DataFrame:
     """``user_id, repo_id, since`` from the subscription log. Ever ignoring a repository cancels following it."""
     pairs = subscriptions.groupBy("user_id", "repo_id").agg(
-        F.min(F.when(F.col("subscribed"), F.col("created_at"))).alias("since"), F.count_if("ignored").alias("n_ignored")
+        F.min(F.when(F.col("subscribed"), F.col("created_at"))).alias("since"),
+        F.count_if("ignored").alias("n_ignored"),
     )
     return pairs.where(F.col("since").isNotNull() & (F.col("n_ignored") == 0)).drop("n_ignored")
 
@@ -105,7 +127,9 @@ def received_feeds(
     follows = checkpoint(_with_event_counts(checkpoint(follows), entries))
 
     # With no actor holding more than one page, two pages contain a full page by others for anyone.
-    newest_per_actor = top_rows(entries, ["repo_id", "actor_id"], _newest_first(), page_size).drop("position")
+    newest_per_actor = (
+        top_rows(entries, ["repo_id", "actor_id"], _newest_first(), page_size).drop("position")
+    )
     candidates = top_rows(newest_per_actor, ["repo_id"], _newest_first(), 2 * page_size)
     received = spread_join(follows, candidates, ["repo_id"]).where(
         (F.col("position") <= page_size + F.col("n_own"))
@@ -113,22 +137,38 @@ def received_feeds(
         & ~F.col("actor_id").eqNullSafe(F.col("user_id"))
     )
     pages = top_rows(received.select("user_id", *_ENTRY), ["user_id"], _newest_first(), page_size)
-    totals = follows.groupBy("user_id").agg(F.sum(F.col("n_later") - F.col("n_own")).alias("total_count"))
+    totals = follows.groupBy("user_id").agg(
+        F.sum(F.col("n_later") - F.col("n_own")).alias("total_count")
+    )
     return pages.join(totals, "user_id").select("user_id", "position", *_ENTRY, "total_count")
 
 
 def _with_event_counts(follows: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``n_later``, the repository's events since a follow began, and ``n_own``, the user's own among them."""
     starts = follows.withColumn("created_at", F.col("since"))
-    timeline = entries.select("repo_id", "created_at", "event_id").unionByName(starts, allowMissingColumns=True)
+    timeline = entries.select("repo_id", "created_at", "event_id").unionByName(
+        starts, allowMissingColumns=True
+    )
     # Having no event id, a follow sorts before the events of the same instant and does not count them.
     order = [F.desc("created_at"), "event_id", "user_id"]
-    counted = scan_in_order(timeline, ["repo_id"], order, sums={"n_later": F.col("event_id").isNotNull().cast("int")})
-    later = counted.where(F.col("event_id").isNull()).select(*follows.columns, "n_later", F.lit(0).alias("n_own"))
+    counted = scan_in_order(
+        timeline, ["repo_id"], order, sums={"n_later": F.col("event_id").isNotNull().cast("int")}
+    )
+    later = counted.where(F.col("event_id").isNull()).select(
+        *follows.columns, "n_later", F.lit(0).alias("n_own")
+    )
 
-    own = lookup(entries.withColumnRenamed("actor_id", "user_id"), follows, ["repo_id", "user_id"], "inner")
-    own_later = own.where(F.col("created_at") > F.col("since")).select(*follows.columns, F.lit(0), F.lit(1))
-    return later.union(own_later).groupBy(*follows.columns).agg(*(F.sum(name).alias(name) for name in ("n_later", "n_own")))
+    own = lookup(
+        entries.withColumnRenamed("actor_id", "user_id"), follows, ["repo_id", "user_id"], "inner"
+    )
+    own_later = own.where(F.col("created_at") > F.col("since")).select(
+        *follows.columns, F.lit(0), F.lit(1)
+    )
+    return (
+        later.union(own_later)
+        .groupBy(*follows.columns)
+        .agg(*(F.sum(name).alias(name) for name in ("n_later", "n_own")))
+    )
 
 
 def _entries(events: DataFrame, public_only: bool, *extra: str) -> DataFrame:

@@ -27,20 +27,30 @@ def branch_history(
 ) -> DataFrame:
     """Every repository's commits on a ref, the most recently pushed first. ``author`` is a name or email."""
     fields = ("sha", "author_name", "author_email", "message", "created_at")
-    pushed = unnest_commits(in_repositories(events), "branch", *fields, max_commits=None).where(F.col("branch") == ref)
+    pushed = unnest_commits(in_repositories(events), "branch", *fields, max_commits=None).where(
+        F.col("branch") == ref
+    )
     commits = earliest(pushed.dropna(subset="sha"), _COMMIT_KEY, ["event_id", "pos"])
     by_author = equal_to(author_name=author) | equal_to(author_email=author)
     wanted = commits.where(by_author & within("created_at", since, until))
-    ranked = with_position(wanted, ["repo_id"], [F.desc("created_at"), F.desc("event_id"), F.desc("pos")])
-    return ranked.select("repo_id", *fields, "position").withColumnRenamed("created_at", "pushed_at")
+    ranked = with_position(
+        wanted, ["repo_id"], [F.desc("created_at"), F.desc("event_id"), F.desc("pos")]
+    )
+    return ranked.select("repo_id", *fields, "position").withColumnRenamed(
+        "created_at", "pushed_at"
+    )
 
 
 def head_commits(events: DataFrame) -> DataFrame:
     """The last commit that each push lists, however long its list is, picked by a JSON path made per row."""
     pushes = with_type(events).where(F.col("type") == PUSH)
-    listing = with_parsed(pushes, "n_listed", json_length("data", "payload.commits")).where(F.col("n_listed") > 0)
+    listing = with_parsed(pushes, "n_listed", json_length("data", "payload.commits")).where(
+        F.col("n_listed") > 0
+    )
     path = F.format_string("$.payload.commits[%d].", F.col("n_listed") - 1)
-    fields = (json_extract("data", F.concat(path, F.lit(name))).alias(name) for name in ("sha", "message"))
+    fields = (
+        json_extract("data", F.concat(path, F.lit(name))).alias(name) for name in ("sha", "message")
+    )
     return listing.select("event_id", "repo_id", "n_listed", *fields)
 
 
@@ -60,12 +70,20 @@ def path_history(
         committed_at=time("timestamp"),
         **{change: texts(change) for change in ("added", "removed", "modified")},
     )
-    pushes = read_deliveries(deliveries, "push", ref=text("ref"), commits=listed).where(F.col("ref") == ref)
-    pushed = pushes.select("repo_id", *DELIVERY_ORDER, F.posexplode("commits")).select("*", "col.*").drop("col")
+    pushes = read_deliveries(deliveries, "push", ref=text("ref"), commits=listed).where(
+        F.col("ref") == ref
+    )
+    pushed = (
+        pushes.select("repo_id", *DELIVERY_ORDER, F.posexplode("commits"))
+        .select("*", "col.*")
+        .drop("col")
+    )
     commits = earliest(pushed.dropna(subset=_COMMIT_KEY), _COMMIT_KEY, [*DELIVERY_ORDER, "pos"])
     wanted = commits.where(equal_to(author_name=author) & within("committed_at", since, until))
 
-    added, removed, modified = (F.coalesce(change, F.array()) for change in ("added", "removed", "modified"))
+    added, removed, modified = (
+        F.coalesce(change, F.array()) for change in ("added", "removed", "modified")
+    )
     each_path_once = {
         "added": F.array_distinct(added),
         "removed": F.array_except(removed, added),
@@ -73,8 +91,17 @@ def path_history(
     }
     changes = (
         wanted.withColumns(each_path_once)
-        .unpivot([*_COMMIT_KEY, "author_name", "committed_at"], list(each_path_once), "change", "paths")
-        .select("repo_id", F.explode("paths").alias("path"), "sha", "change", "author_name", "committed_at")
+        .unpivot(
+            [*_COMMIT_KEY, "author_name", "committed_at"], list(each_path_once), "change", "paths"
+        )
+        .select(
+            "repo_id",
+            F.explode("paths").alias("path"),
+            "sha",
+            "change",
+            "author_name",
+            "committed_at",
+        )
         .where(F.col("path").isNotNull() & equal_to(path=path))
     )
     return with_position(changes, ["repo_id", "path"], [F.desc("committed_at"), "sha"])

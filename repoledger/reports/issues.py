@@ -18,7 +18,13 @@ from repoledger.operators.paging import rows_per_request, sort_key
 from repoledger.operators.ranking import with_position, with_positions
 from repoledger.operators.snapshots import latest
 from repoledger.scratch import checkpoint
-from repoledger.sources.events import DELIVERY_ORDER, EVENT_ORDER, in_repositories, read_deliveries, read_events
+from repoledger.sources.events import (
+    DELIVERY_ORDER,
+    EVENT_ORDER,
+    in_repositories,
+    read_deliveries,
+    read_events,
+)
 
 ISSUE_KEY = ("repo_id", "number")
 
@@ -106,7 +112,9 @@ def last_issue_snapshots(events: DataFrame, *fields: str) -> DataFrame:
         **{name: _ISSUE_FIELDS[name].under("issue") for name in fields},
     )
     is_listed = ~F.col("is_pull") & ((F.col("type") != "IssuesEvent") | is_not("action", "deleted"))
-    described = snapshots.dropna(subset="number").select(*ISSUE_KEY, *fields, *EVENT_ORDER, is_listed.alias("is_listed"))
+    described = snapshots.dropna(subset="number").select(
+        *ISSUE_KEY, *fields, *EVENT_ORDER, is_listed.alias("is_listed")
+    )
     return latest(described, ISSUE_KEY, EVENT_ORDER)
 
 
@@ -123,7 +131,9 @@ def list_issues(events: DataFrame, requests: Mapping[str, IssueFilter]) -> DataF
     shown = ("title", "state", "comments", "creator")
     asked = {name: (request.condition(), request.sort_key()) for name, request in requests.items()}
     listed = rows_per_request(issues, asked).select("request", *ISSUE_KEY, "sort_key", *shown)
-    ranked = with_position(listed, ["request", "repo_id"], [F.asc_nulls_last("sort_key"), F.desc("number")])
+    ranked = with_position(
+        listed, ["request", "repo_id"], [F.asc_nulls_last("sort_key"), F.desc("number")]
+    )
     return ranked.select("request", *ISSUE_KEY, "position", *shown)
 
 
@@ -136,10 +146,18 @@ def issue_inboxes(events: DataFrame) -> DataFrame:
         "assigned": F.transform(assignees, lambda login: ascii_lower(login)),
         "mentioned": F.coalesce(_mentions("body"), F.array()),
     }
-    tagged = issues.where(F.col("state") == "open").withColumns(roles).unpivot([*ISSUE_KEY, "title"], list(roles), "role", "logins")
+    tagged = (
+        issues.where(F.col("state") == "open")
+        .withColumns(roles)
+        .unpivot([*ISSUE_KEY, "title"], list(roles), "role", "logins")
+    )
     involved = tagged.withColumn("login", F.explode("logins")).dropna(subset="login")
     flags = [F.bool_or(F.col("role") == role).alias(role) for role in roles]
-    return involved.groupBy("login", *ISSUE_KEY, "title").agg(*flags).select("login", *ISSUE_KEY, *roles, "title")
+    return (
+        involved.groupBy("login", *ISSUE_KEY, "title")
+        .agg(*flags)
+        .select("login", *ISSUE_KEY, *roles, "title")
+    )
 
 
 def timelines(events: DataFrame) -> DataFrame:
@@ -170,8 +188,12 @@ def timelines(events: DataFrame) -> DataFrame:
         .otherwise(action)
     )
     shown = ("event_name", "actor_login", "created_at", "label", "assignee")
-    entries = described.withColumns({"number": number, "event_name": event_name}).dropna(subset="number")
-    ordered = with_position(checkpoint(entries.select("event_id", *ISSUE_KEY, *shown)), ISSUE_KEY, EVENT_ORDER, "seq")
+    entries = (
+        described.withColumns({"number": number, "event_name": event_name}).dropna(subset="number")
+    )
+    ordered = with_position(
+        checkpoint(entries.select("event_id", *ISSUE_KEY, *shown)), ISSUE_KEY, EVENT_ORDER, "seq"
+    )
     return ordered.select("event_id", *ISSUE_KEY, "seq", *shown)
 
 
@@ -192,7 +214,9 @@ def list_comments(
     snapshots = read_events(
         in_repositories(events),
         "created_at",
-        types=list(COMMENT_TYPES.values()) if kind is None else [choice("kind", kind, COMMENT_TYPES)],
+        types=list(COMMENT_TYPES.values())
+        if kind is None
+        else [choice("kind", kind, COMMENT_TYPES)],
         action=text("action"),
         comment_id=integer("comment.id"),
         issue=integer("issue.number"),
@@ -210,11 +234,15 @@ def list_comments(
     comments = current.where(is_not("action", "deleted") & within("updated_at", since)).select(
         F.coalesce(*(F.when(applies, name) for name, applies in is_kind.items())).alias("kind"),
         *("comment_id", "repo_id"),
-        F.coalesce(*(F.when(applies, F.col(name).cast("string")) for name, applies in is_kind.items())).alias("subject"),
+        F.coalesce(
+            *(F.when(applies, F.col(name).cast("string")) for name, applies in is_kind.items())
+        ).alias("subject"),
         *("user_login", "body", F.col("written_at").alias("created_at"), "updated_at"),
         *(F.zeroifnull(name).alias(name) for name in ("reactions", "plus_one")),
     )
-    return with_position(comments, ["repo_id", "kind"], [directed(sort_column), directed("comment_id")])
+    return with_position(
+        comments, ["repo_id", "kind"], [directed(sort_column), directed("comment_id")]
+    )
 
 
 def list_milestones(deliveries: DataFrame, state: str = "open") -> DataFrame:
@@ -230,14 +258,25 @@ def list_milestones(deliveries: DataFrame, state: str = "open") -> DataFrame:
         open_issues=integer("milestone.open_issues"),
         closed_issues=integer("milestone.closed_issues"),
     )
-    current = latest(snapshots.dropna(subset=["repo_id", "milestone_id"]), ["milestone_id"], DELIVERY_ORDER)
+    current = latest(
+        snapshots.dropna(subset=["repo_id", "milestone_id"]), ["milestone_id"], DELIVERY_ORDER
+    )
     closed = F.col("closed_issues").cast("double")
-    milestones = current.where(is_not("action", "deleted") & equal_to(state=None if state == "all" else state)).select(
-        *("milestone_id", "repo_id", "title", "due_on", "open_issues", "closed_issues"),
-        F.try_divide(closed, closed + F.col("open_issues")).alias("completeness"),
+    milestones = (
+        current.where(
+            is_not("action", "deleted") & equal_to(state=None if state == "all" else state)
+        )
+        .select(
+            *("milestone_id", "repo_id", "title", "due_on", "open_issues", "closed_issues"),
+            F.try_divide(closed, closed + F.col("open_issues")).alias("completeness"),
+        )
     )
     return with_positions(
-        milestones, ["repo_id"], "milestone_id", due_position=F.col("due_on"), completeness_position=F.col("completeness")
+        milestones,
+        ["repo_id"],
+        "milestone_id",
+        due_position=F.col("due_on"),
+        completeness_position=F.col("completeness"),
     )
 
 
@@ -246,22 +285,34 @@ def issue_references(events: DataFrame) -> DataFrame:
     commits = unnest_commits(in_repositories(events), "sha", "message", "created_at")
     referring = commits.where(F.col("sha").isNotNull() & F.col("message").contains("#"))
     patterns = {"refers": _REFERENCE, "closes": _CLOSING_REFERENCE}
-    found = referring.withColumns({how: F.regexp_extract_all("message", F.lit(pattern)) for how, pattern in patterns.items()})
+    found = referring.withColumns(
+        {how: F.regexp_extract_all("message", F.lit(pattern)) for how, pattern in patterns.items()}
+    )
     references = (
         found.unpivot(["repo_id", "sha", "created_at"], list(patterns), "how", "numbers")
         .withColumn("number", F.explode(F.col("numbers").cast("array<bigint>")))
         .groupBy("repo_id", "sha", "number")
-        .agg(F.bool_or(F.col("how") == "closes").alias("closes"), F.min("created_at").alias("first_pushed_at"))
+        .agg(
+            F.bool_or(F.col("how") == "closes").alias("closes"),
+            F.min("created_at").alias("first_pushed_at"),
+        )
     )
 
     numbered = read_events(
-        in_repositories(events), types=["PullRequestEvent", "IssuesEvent"], pull=integer("number"), issue=integer("issue.number")
+        in_repositories(events),
+        types=["PullRequestEvent", "IssuesEvent"],
+        pull=integer("number"),
+        issue=integer("issue.number"),
     )
     is_pull = F.col("type") == "PullRequestEvent"
     number = F.when(is_pull, F.col("pull")).otherwise(F.col("issue"))
-    targets = numbered.groupBy("repo_id", number.alias("number")).agg(F.bool_or(is_pull).alias("is_pull"))
+    targets = numbered.groupBy("repo_id", number.alias("number")).agg(
+        F.bool_or(is_pull).alias("is_pull")
+    )
     target = F.when(F.col("is_pull"), "pull").when(~F.col("is_pull"), "issue").otherwise("unknown")
-    return lookup(references, targets, ISSUE_KEY).select(*references.columns, target.alias("target"))
+    return lookup(references, targets, ISSUE_KEY).select(
+        *references.columns, target.alias("target")
+    )
 
 
 def _mentions(body: str) -> Column:

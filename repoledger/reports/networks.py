@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 from repoledger.functions.json_fields import integer, text
 from repoledger.operators.commits import unnest_commits
 from repoledger.operators.filters import is_not
-from repoledger.operators.graphs import bipartite_pagerank, connected_components, follow_to_roots, pass_to_ancestors
+from repoledger.operators.graphs import (
+    bipartite_pagerank,
+    connected_components,
+    follow_to_roots,
+    pass_to_ancestors,
+)
 from repoledger.operators.joins import lookup
 from repoledger.operators.snapshots import latest
 from repoledger.scratch import checkpoint
-from repoledger.sources.events import DELIVERY_ORDER, NO_REPOSITORY, in_repositories, read_deliveries, read_events
+from repoledger.sources.events import (
+    DELIVERY_ORDER,
+    NO_REPOSITORY,
+    in_repositories,
+    read_deliveries,
+    read_events,
+)
 
 INTERACTION_TYPES = ("PushEvent", "WatchEvent", "ForkEvent", "PullRequestEvent")
 
@@ -31,7 +42,11 @@ def fork_roots(events: DataFrame) -> DataFrame:
 def fork_networks(events: DataFrame) -> DataFrame:
     """:func:`fork_roots` together with the roots themselves, each row with its ``network_size``."""
     forks = fork_roots(events)
-    sizes = forks.dropna(subset="root_repo_id").groupBy("root_repo_id").agg((F.count("*") + 1).alias("network_size"))
+    sizes = (
+        forks.dropna(subset="root_repo_id")
+        .groupBy("root_repo_id")
+        .agg((F.count("*") + 1).alias("network_size"))
+    )
     roots = sizes.withColumns({"repo_id": F.col("root_repo_id"), "depth": F.lit(0)})
     members = lookup(forks, sizes, ["root_repo_id"]).unionByName(roots, allowMissingColumns=True)
     return members.select(*forks.columns, "network_size")
@@ -45,37 +60,57 @@ def commit_sharing_groups(events: DataFrame) -> DataFrame:
     """
     commits = unnest_commits(in_repositories(events), "sha").where(F.col("sha") != "")
     holdings = checkpoint(commits.select("sha", "repo_id").distinct())
-    holders = holdings.groupBy("sha").agg(F.min("repo_id").alias("other"), F.count("*").alias("n_holders"))
+    holders = holdings.groupBy("sha").agg(
+        F.min("repo_id").alias("other"), F.count("*").alias("n_holders")
+    )
     shared = holders.where(F.col("n_holders") > 1).select("sha", "other")
     links = checkpoint(
-        lookup(holdings, shared, ["sha"]).groupBy(F.col("repo_id").alias("node"), "other").agg(F.count("other").alias("n"))
+        lookup(holdings, shared, ["sha"])
+        .groupBy(F.col("repo_id").alias("node"), "other")
+        .agg(F.count("other").alias("n"))
     )
     repositories = links.groupBy("node").agg(F.sum("n").alias("n_shared"))
     grouped = repositories.join(connected_components(links.dropna()), "node", "left").select(
-        F.col("node").alias("repo_id"), F.coalesce("component", "node").alias("group_id"), "n_shared"
+        F.col("node").alias("repo_id"),
+        F.coalesce("component", "node").alias("group_id"),
+        "n_shared",
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(grouped, sizes, ["group_id"]).select("repo_id", "group_id", "group_size", "n_shared")
+    return lookup(grouped, sizes, ["group_id"]).select(
+        "repo_id", "group_id", "group_size", "n_shared"
+    )
 
 
 def team_members(deliveries: DataFrame) -> DataFrame:
     """``team_id, user_id, distance`` for every existing team, counting members of its descendants too."""
     snapshots = read_deliveries(
-        deliveries, "team", node=integer("team.id"), parent=integer("team.parent.id"), action=text("action")
+        deliveries,
+        "team",
+        node=integer("team.id"),
+        parent=integer("team.parent.id"),
+        action=text("action"),
+    )
+    current = latest(snapshots.dropna(subset="node"), ["node"], DELIVERY_ORDER).where(
+        is_not("action", "deleted")
     )
-    current = latest(snapshots.dropna(subset="node"), ["node"], DELIVERY_ORDER).where(is_not("action", "deleted"))
     teams = checkpoint(current.select("node", "parent"))
     links = lookup(teams, teams.select(F.col("node").alias("parent")), ["parent"], "left_semi")
 
     changes = read_deliveries(
-        deliveries, "membership", node=integer("team.id"), item=integer("member.id"), action=text("action")
+        deliveries,
+        "membership",
+        node=integer("team.id"),
+        item=integer("member.id"),
+        action=text("action"),
     )
     memberships = latest(changes.dropna(subset=["node", "item"]), ["node", "item"], DELIVERY_ORDER)
     direct = lookup(memberships.where(F.col("action") == "added"), teams, ["node"], "left_semi")
     return pass_to_ancestors(direct, links).toDF("team_id", "user_id", "distance")
 
 
-def repository_influence(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def repository_influence(
+    events: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """``repo_id, score, n_users``: PageRank in the graph of users and the repositories they act on."""
     interactions = read_events(in_repositories(events), "actor_id", types=INTERACTION_TYPES)
     edges = interactions.select("repo_id", "actor_id").dropna().distinct()

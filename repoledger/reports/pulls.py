@@ -16,7 +16,13 @@ from repoledger.operators.paging import rows_per_request, sort_key
 from repoledger.operators.ranking import reversed_key, with_position
 from repoledger.operators.snapshots import latest
 from repoledger.reports.builds import commit_statuses
-from repoledger.sources.events import DELIVERY_ORDER, EVENT_ORDER, in_repositories, read_deliveries, read_events
+from repoledger.sources.events import (
+    DELIVERY_ORDER,
+    EVENT_ORDER,
+    in_repositories,
+    read_deliveries,
+    read_events,
+)
 
 PULL_KEY = ("repo_id", "number")
 
@@ -67,7 +73,11 @@ class PullFilter:
 
     def condition(self) -> Column:
         """Whether a pull request belongs on this list."""
-        return equal_to(state=None if self.state == "all" else self.state, head_label=self.head, base_ref=self.base)
+        return equal_to(
+            state=None if self.state == "all" else self.state,
+            head_label=self.head,
+            base_ref=self.base,
+        )
 
     def sort_key(self) -> Column:
         """An integer that ascends along this list."""
@@ -85,7 +95,12 @@ def pull_events(events: DataFrame, *fields: str) -> DataFrame:
     """Pull request events with their time, ``action``, ``number`` and the named fields of the pull request."""
     of_pull = {name: _PULL_FIELDS[name].under("pull_request") for name in fields}
     return read_events(
-        events, "created_at", types=["PullRequestEvent"], action=text("action"), number=integer("number"), **of_pull
+        events,
+        "created_at",
+        types=["PullRequestEvent"],
+        action=text("action"),
+        number=integer("number"),
+        **of_pull,
     )
 
 
@@ -102,12 +117,16 @@ def flatten_pull_events(events: DataFrame) -> DataFrame:
 def current_pulls(events: DataFrame, *fields: str) -> DataFrame:
     """``repo_id, number`` and the named fields of every pull request as of its latest event."""
     snapshots = pull_events(in_repositories(events), *fields).dropna(subset="number")
-    return latest(snapshots.select(*PULL_KEY, *fields, *EVENT_ORDER), PULL_KEY, EVENT_ORDER).drop(*EVENT_ORDER)
+    return latest(snapshots.select(*PULL_KEY, *fields, *EVENT_ORDER), PULL_KEY, EVENT_ORDER).drop(
+        *EVENT_ORDER
+    )
 
 
 def merged_pulls(events: DataFrame, *fields: str) -> DataFrame:
     """The :func:`current_pulls` that were merged at a known time, with ``merged_at``."""
-    return current_pulls(events, "merged", "merged_at", *fields).where(F.col("merged") & F.col("merged_at").isNotNull())
+    return current_pulls(events, "merged", "merged_at", *fields).where(
+        F.col("merged") & F.col("merged_at").isNotNull()
+    )
 
 
 def list_pulls(events: DataFrame, requests: Mapping[str, PullFilter]) -> DataFrame:
@@ -116,8 +135,12 @@ def list_pulls(events: DataFrame, requests: Mapping[str, PullFilter]) -> DataFra
     pulls = current_pulls(events, *shown, "merged", "opened_at", "updated_at")
     asked = {name: (request.condition(), request.sort_key()) for name, request in requests.items()}
     is_merged = F.col("merged").eqNullSafe(True).alias("is_merged")
-    listed = rows_per_request(pulls, asked).select("request", *PULL_KEY, "sort_key", *shown, is_merged)
-    ranked = with_position(listed, ["request", "repo_id"], [F.asc_nulls_last("sort_key"), F.desc("number")])
+    listed = rows_per_request(pulls, asked).select(
+        "request", *PULL_KEY, "sort_key", *shown, is_merged
+    )
+    ranked = with_position(
+        listed, ["request", "repo_id"], [F.asc_nulls_last("sort_key"), F.desc("number")]
+    )
     return ranked.select("request", *PULL_KEY, "position", *shown, "is_merged")
 
 
@@ -140,13 +163,22 @@ def merge_readiness(deliveries: DataFrame) -> DataFrame:
         deliveries,
         "pull_request",
         number=integer("number"),
-        **{name: _PULL_FIELDS[name].under("pull_request") for name in ("state", "draft", "head_sha")},
+        **{
+            name: _PULL_FIELDS[name].under("pull_request")
+            for name in ("state", "draft", "head_sha")
+        },
+    )
+    pulls = latest(snapshots.dropna(subset=PULL_KEY), PULL_KEY, DELIVERY_ORDER).where(
+        F.col("state") == "open"
+    )
+    statuses = commit_statuses(deliveries).select(
+        "repo_id", F.col("sha").alias("head_sha"), F.col("state").alias("status")
     )
-    pulls = latest(snapshots.dropna(subset=PULL_KEY), PULL_KEY, DELIVERY_ORDER).where(F.col("state") == "open")
-    statuses = commit_statuses(deliveries).select("repo_id", F.col("sha").alias("head_sha"), F.col("state").alias("status"))
 
     decisive = _review_snapshots(deliveries).dropna(subset="verdict")
-    standing = latest(decisive, [*PULL_KEY, "reviewer_id"], ["submitted_at", "review_id", "delivery_id"])
+    standing = latest(
+        decisive, [*PULL_KEY, "reviewer_id"], ["submitted_at", "review_id", "delivery_id"]
+    )
     verdicts = standing.groupBy(*PULL_KEY).agg(
         F.count_if(F.col("verdict") == APPROVED).alias("n_approved"),
         F.count_if(F.col("verdict") == CHANGES_REQUESTED).alias("n_blocking"),
@@ -173,4 +205,8 @@ def _review_snapshots(deliveries: DataFrame) -> DataFrame:
     )
     state = ascii_lower("state")
     verdict = F.when(state.isin(APPROVED, CHANGES_REQUESTED), state)
-    return snapshots.dropna(subset=[*PULL_KEY, "reviewer_id"]).withColumn("verdict", verdict).drop("state")
+    return (
+        snapshots.dropna(subset=[*PULL_KEY, "reviewer_id"])
+        .withColumn("verdict", verdict)
+        .drop("state")
+    )

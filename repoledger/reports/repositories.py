@@ -13,7 +13,13 @@ from repoledger.operators.filters import choice, equal_to, is_not
 from repoledger.operators.ranking import reversed_key, scan_in_order, with_positions
 from repoledger.operators.snapshots import earliest, latest
 from repoledger.scratch import checkpoint
-from repoledger.sources.events import DELIVERY_ORDER, EVENT_ORDER, in_repositories, read_deliveries, read_events
+from repoledger.sources.events import (
+    DELIVERY_ORDER,
+    EVENT_ORDER,
+    in_repositories,
+    read_deliveries,
+    read_events,
+)
 
 _REPOSITORY_FIELDS = {
     "name": text("name"),
@@ -48,31 +54,51 @@ _REF_PREFIXES = {"branch": "refs/heads/", "tag": "refs/tags/"}
 def repository_snapshots(deliveries: DataFrame, *fields: str) -> DataFrame:
     """The named fields of the repository in every delivery that has one, with the delivery's ``action``."""
     of_repository = {name: _REPOSITORY_FIELDS[name].under("repository") for name in fields}
-    return read_deliveries(deliveries, action=text("action"), **of_repository).dropna(subset="repo_id")
+    return (
+        read_deliveries(deliveries, action=text("action"), **of_repository).dropna(subset="repo_id")
+    )
 
 
 def current_repositories(deliveries: DataFrame, *fields: str) -> DataFrame:
     """The named fields from the latest snapshot of every repository, unless that reports its deletion."""
-    current = latest(repository_snapshots(deliveries, *fields), ["repo_id"], DELIVERY_ORDER, n_snapshots=F.count("*"))
+    current = latest(
+        repository_snapshots(deliveries, *fields),
+        ["repo_id"],
+        DELIVERY_ORDER,
+        n_snapshots=F.count("*"),
+    )
     existing = current.where((F.col("event_name") != "repository") | is_not("action", "deleted"))
     return existing.select("repo_id", *fields, F.col("received_at").alias("seen_at"), "n_snapshots")
 
 
-def current_entities(deliveries: DataFrame, kinds: Sequence[str] = tuple(ENTITY_PATHS)) -> DataFrame:
+def current_entities(
+    deliveries: DataFrame, kinds: Sequence[str] = tuple(ENTITY_PATHS)
+) -> DataFrame:
     """The latest record of every entity of the given kinds that has not been deleted."""
     fields = {}
     for kind in kinds:
         id_path, caption_path = choice("kind", kind, ENTITY_PATHS)
         fields |= {f"{kind}_entity_id": integer(id_path), f"{kind}_caption": text(caption_path)}
     of_own_kind = [
-        F.coalesce(*(F.when(F.col("event_name") == kind, F.col(f"{kind}_{name}")) for kind in kinds)).alias(name)
+        F.coalesce(
+            *(F.when(F.col("event_name") == kind, F.col(f"{kind}_{name}")) for kind in kinds)
+        ).alias(name)
         for name in ("entity_id", "caption")
     ]
     snapshots = read_deliveries(deliveries, *kinds, last_action=text("action"), **fields).select(
         F.col("event_name").alias("kind"), *of_own_kind, "repo_id", "last_action", *DELIVERY_ORDER
     )
-    current = latest(snapshots.dropna(subset="entity_id"), ["kind", "entity_id"], DELIVERY_ORDER, n_snapshots=F.count("*"))
-    return current.where(is_not("last_action", "deleted")).withColumnRenamed("received_at", "seen_at").drop("delivery_id")
+    current = latest(
+        snapshots.dropna(subset="entity_id"),
+        ["kind", "entity_id"],
+        DELIVERY_ORDER,
+        n_snapshots=F.count("*"),
+    )
+    return (
+        current.where(is_not("last_action", "deleted"))
+        .withColumnRenamed("received_at", "seen_at")
+        .drop("delivery_id")
+    )
 
 
 def user_relations(events: DataFrame) -> DataFrame:
@@ -88,7 +114,9 @@ def user_relations(events: DataFrame) -> DataFrame:
     is_member = F.col("type") == "MemberEvent"
     relations = described.where(~is_member | (F.col("action") == "added")).withColumns(
         {
-            "kind": F.when(is_member, "collaborator").when(F.col("type") == "ForkEvent", "fork").otherwise("star"),
+            "kind": F.when(is_member, "collaborator")
+            .when(F.col("type") == "ForkEvent", "fork")
+            .otherwise("star"),
             "user_id": F.when(is_member, F.col("member_id")).otherwise(F.col("actor_id")),
             "login": F.when(is_member, F.col("member_login")).otherwise(F.col("actor_login")),
         }
@@ -96,7 +124,11 @@ def user_relations(events: DataFrame) -> DataFrame:
     return (
         relations.dropna(subset="user_id")
         .groupBy("kind", "repo_id", "user_id")
-        .agg(F.max_by("login", "event_id").alias("login"), F.min("created_at").alias("since"), F.count("*").alias("n_events"))
+        .agg(
+            F.max_by("login", "event_id").alias("login"),
+            F.min("created_at").alias("since"),
+            F.count("*").alias("n_events"),
+        )
     )
 
 
@@ -112,14 +144,20 @@ def direct_forks(events: DataFrame) -> DataFrame:
     )
     forks = earliest(described.dropna(subset="fork_id"), ["fork_id"], ["event_id"])
     ranked = with_positions(
-        forks.select("fork_id", "repo_id", "full_name", F.col("forked_at").alias("created_at"), "watchers"),
+        forks.select(
+            "fork_id", "repo_id", "full_name", F.col("forked_at").alias("created_at"), "watchers"
+        ),
         ["repo_id"],
         "fork_id",
         newest_position=reversed_key(F.unix_micros("created_at")),
         oldest_position=F.col("created_at"),
         watchers_position=reversed_key("watchers"),
     )
-    pushes = read_events(events, types=[PUSH]).groupBy(F.col("repo_id").alias("fork_id")).agg(F.count("*").alias("n_pushes"))
+    pushes = (
+        read_events(events, types=[PUSH])
+        .groupBy(F.col("repo_id").alias("fork_id"))
+        .agg(F.count("*").alias("n_pushes"))
+    )
     return ranked.join(pushes, "fork_id", "left").fillna({"n_pushes": 0})
 
 
@@ -137,16 +175,23 @@ def current_refs(events: DataFrame) -> DataFrame:
     named = F.when(~is_push & F.col("ref_type").isin(*_REF_PREFIXES), F.struct("ref_type", "ref"))
     for ref_type, prefix in _REF_PREFIXES.items():
         short_name = F.substr(ref, F.lit(len(prefix) + 1))
-        named = named.when(is_push & ref.startswith(prefix), F.struct(F.lit(ref_type).alias("ref_type"), short_name.alias("ref")))
+        named = named.when(
+            is_push & ref.startswith(prefix),
+            F.struct(F.lit(ref_type).alias("ref_type"), short_name.alias("ref")),
+        )
     changes = described.withColumn("named", named).select(
         "repo_id", "named.*", F.when(is_push, F.col("head")).alias("head_sha"), "type", *EVENT_ORDER
     )
     key = ("repo_id", "ref_type", "ref")
-    existing = latest(changes.dropna(subset="ref"), key, EVENT_ORDER).where(F.col("type") != "DeleteEvent")
+    existing = latest(changes.dropna(subset="ref"), key, EVENT_ORDER).where(
+        F.col("type") != "DeleteEvent"
+    )
     return existing.select(*key, "head_sha", F.col("created_at").alias("updated_at"))
 
 
-def releases_with_assets(events: DataFrame, tag: str | None = None, latest_only: bool = False) -> DataFrame:
+def releases_with_assets(
+    events: DataFrame, tag: str | None = None, latest_only: bool = False
+) -> DataFrame:
     """One row per existing release and asset, or one with ``asset_pos`` 0 for a release without any.
 
     ``is_latest`` marks each repository's last published release that is no draft or prerelease.
@@ -162,15 +207,26 @@ def releases_with_assets(events: DataFrame, tag: str | None = None, latest_only:
         prerelease=boolean("release.prerelease"),
         published_at=time("release.published_at"),
         assets=objects(
-            "release.assets", asset_name=text("name"), asset_size=integer("size"), download_count=integer("download_count")
+            "release.assets",
+            asset_name=text("name"),
+            asset_size=integer("size"),
+            download_count=integer("download_count"),
         ),
     )
     current = latest(snapshots.dropna(subset="release_id"), ["release_id"], EVENT_ORDER)
     releases = checkpoint(current.where(is_not("action", "deleted")))
-    full = releases.where(F.col("published_at").isNotNull() & is_not("draft", True) & is_not("prerelease", True))
-    newest = full.groupBy("repo_id").agg(F.max_by("release_id", F.struct("published_at", "release_id")).alias("release_id"))
-    marked = releases.join(newest.select("release_id", F.lit(True).alias("is_latest")), "release_id", "left")
-    wanted = marked.fillna({"is_latest": False}).where(equal_to(tag_name=tag, is_latest=latest_only or None))
+    full = releases.where(
+        F.col("published_at").isNotNull() & is_not("draft", True) & is_not("prerelease", True)
+    )
+    newest = full.groupBy("repo_id").agg(
+        F.max_by("release_id", F.struct("published_at", "release_id")).alias("release_id")
+    )
+    marked = releases.join(
+        newest.select("release_id", F.lit(True).alias("is_latest")), "release_id", "left"
+    )
+    wanted = marked.fillna({"is_latest": False}).where(
+        equal_to(tag_name=tag, is_latest=latest_only or None)
+    )
     return wanted.select("*", F.posexplode_outer("assets").alias("index", "asset")).select(
         "release_id",
         F.zeroifnull(F.col("index") + 1).alias("asset_pos"),
@@ -182,12 +238,23 @@ def name_history(events: DataFrame) -> DataFrame:
     """The periods during which each repository went by each name, numbered by ``version``."""
     described = read_events(in_repositories(events), "repo_name", "created_at")
     sightings = checkpoint(described.select("repo_id", "repo_name", *EVENT_ORDER).dropna())
-    in_order = scan_in_order(sightings, ["repo_id"], EVENT_ORDER, sums={"seen": F.lit(1)}, previous=["repo_name"])
+    in_order = scan_in_order(
+        sightings, ["repo_id"], EVENT_ORDER, sums={"seen": F.lit(1)}, previous=["repo_name"]
+    )
     renames = in_order.where(~F.col("repo_name").eqNullSafe(F.col("previous_repo_name"))).select(
-        "repo_id", "repo_name", "created_at", (F.col("seen_total") - F.col("seen") + 1).alias("remaining")
+        "repo_id",
+        "repo_name",
+        "created_at",
+        (F.col("seen_total") - F.col("seen") + 1).alias("remaining"),
     )
     # Walking backwards in time makes each period's successor its preceding row.
-    backwards = scan_in_order(renames, ["repo_id"], ["remaining"], sums={"age": F.lit(1)}, previous=["created_at", "remaining"])
+    backwards = scan_in_order(
+        renames,
+        ["repo_id"],
+        ["remaining"],
+        sums={"age": F.lit(1)},
+        previous=["created_at", "remaining"],
+    )
     return backwards.select(
         "repo_id",
         (F.col("age_total") - F.col("age") + 1).alias("version"),

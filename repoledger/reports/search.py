@@ -27,7 +27,9 @@ BEST_MATCH = "best-match"
 
 def current_users(events: DataFrame) -> DataFrame:
     """``user_id, login`` as of each user's latest event."""
-    sightings = read_events(events, "actor_id", "actor_login", "created_at").dropna(subset="actor_id")
+    sightings = (
+        read_events(events, "actor_id", "actor_login", "created_at").dropna(subset="actor_id")
+    )
     login = F.max_by("actor_login", F.struct(*EVENT_ORDER))
     return sightings.groupBy(F.col("actor_id").alias("user_id")).agg(login.alias("login"))
 
@@ -43,7 +45,9 @@ def current_labels(deliveries: DataFrame) -> DataFrame:
         description=text("label.description"),
     )
     current = latest(snapshots.dropna(subset=["repo_id", "label_id"]), ["label_id"], DELIVERY_ORDER)
-    return current.where(is_not("action", "deleted")).select("label_id", "repo_id", "name", "description")
+    return current.where(is_not("action", "deleted")).select(
+        "label_id", "repo_id", "name", "description"
+    )
 
 
 def keyword_hits(rows: DataFrame, texts: Sequence[str], keywords: Sequence[str]) -> DataFrame:
@@ -60,7 +64,9 @@ def find_commits(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Commits by their message, best match first. ``first_offset`` is where the first keyword starts."""
     hits = keyword_hits(distinct_commits(events, "message"), ["message"], keywords)
     first_offset = keyword_offset("message", keywords)
-    located = hits.select("repo_id", "sha", "event_id", "score", first_offset.cast("bigint").alias("first_offset"))
+    located = hits.select(
+        "repo_id", "sha", "event_id", "score", first_offset.cast("bigint").alias("first_offset")
+    )
     return _ranked(located, [F.desc("score"), "repo_id", "sha"])
 
 
@@ -75,7 +81,12 @@ def find_issues(
     direction: str = "desc",
 ) -> DataFrame:
     """Current issues by their title and body. ``sort`` may also be ``comments``, ``created`` or ``updated``."""
-    sorts = {BEST_MATCH: "score", "comments": "comments", "created": "opened_at", "updated": "updated_at"}
+    sorts = {
+        BEST_MATCH: "score",
+        "comments": "comments",
+        "created": "opened_at",
+        "updated": "updated_at",
+    }
     sort_column = choice("sort", sort, sorts)
     wanted = {"state": state, "creator": author, "assignee": assignee, "labels": labels or None}
     needed = {name for name, value in wanted.items() if value is not None} | {sort_column}
@@ -97,18 +108,43 @@ def find_repositories(
     direction: str = "desc",
 ) -> DataFrame:
     """Current repositories by name and description. ``sort`` may also be ``stars``, ``forks`` or ``updated``."""
-    sort_column = choice("sort", sort, {BEST_MATCH: "score", "stars": "stars", "forks": "forks_count", "updated": "pushed_at"})
-    fields = ("name", "description", "full_name", "language", "is_fork", "stargazers_count", "forks_count", "pushed_at")
-    repositories = current_repositories(deliveries, *fields).withColumnRenamed("stargazers_count", "stars")
-    qualifies = (is_not("is_fork", True) | include_forks) & within("stars", min_stars) & equal_to(language=language)
-    hits = keyword_hits(repositories.where(qualifies), ["name", "description"], keywords).drop("description")
+    sort_column = choice(
+        "sort",
+        sort,
+        {BEST_MATCH: "score", "stars": "stars", "forks": "forks_count", "updated": "pushed_at"},
+    )
+    fields = (
+        "name",
+        "description",
+        "full_name",
+        "language",
+        "is_fork",
+        "stargazers_count",
+        "forks_count",
+        "pushed_at",
+    )
+    repositories = current_repositories(deliveries, *fields).withColumnRenamed(
+        "stargazers_count", "stars"
+    )
+    qualifies = (
+        (is_not("is_fork", True) | include_forks)
+        & within("stars", min_stars)
+        & equal_to(language=language)
+    )
+    hits = keyword_hits(repositories.where(qualifies), ["name", "description"], keywords).drop(
+        "description"
+    )
     ranked = _ranked(hits, [_directed(sort_column, direction), "repo_id"])
-    return ranked.select("repo_id", "full_name", "language", "stars", "score", "position", "total_count")
+    return ranked.select(
+        "repo_id", "full_name", "language", "stars", "score", "position", "total_count"
+    )
 
 
 def find_labels(deliveries: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Current labels by name and description, ranked within each repository."""
-    hits = keyword_hits(current_labels(deliveries), ["name", "description"], keywords).drop("description")
+    hits = keyword_hits(current_labels(deliveries), ["name", "description"], keywords).drop(
+        "description"
+    )
     return with_position(hits, ["repo_id"], [F.desc("score"), "label_id"], total="total_count")
 
 
@@ -119,12 +155,19 @@ def find_users(events: DataFrame, piece: str) -> DataFrame:
     login, folded = ascii_lower("login"), fold_keyword(piece)
     occurrences = (F.length(login) - F.length(F.replace(login, F.lit(folded)))) / len(folded)
     hits = current_users(events).where(login.contains(folded))
-    scored = hits.withColumns({"score": occurrences.cast("bigint"), "first_offset": (F.instr(login, folded) - 1).cast("bigint")})
+    scored = hits.withColumns(
+        {
+            "score": occurrences.cast("bigint"),
+            "first_offset": (F.instr(login, folded) - 1).cast("bigint"),
+        }
+    )
     return _ranked(scored, [F.desc("score"), "first_offset", "user_id"])
 
 
 def _directed(column: str, direction: str) -> Column:
-    return choice("direction", direction, {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last})(column)
+    return choice("direction", direction, {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last})(
+        column
+    )
 
 
 def _ranked(hits: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -27,7 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_text import with_parsed
-from repoledger.functions.text import ascii_lower, fold_keyword, has_phrase, keywords_in, split_words
+from repoledger.functions.text import (
+    ascii_lower,
+    fold_keyword,
+    has_phrase,
+    keywords_in,
+    split_words,
+)
 from repoledger.functions.times import utc_day
 from repoledger.operators.commits import distinct_commits
 from repoledger.operators.filters import all_of
@@ -65,7 +71,14 @@ def searchable_items(events: DataFrame, deliveries: DataFrame) -> DataFrame:
         _commit_items(events),
         _issue_items(events),
         _items(current_users(events), "user", key=["user_id"], title="login", texts=["login"]),
-        _items(current_labels(deliveries), "label", ["label_id"], "name", ["name", "description"], repo="repo_id"),
+        _items(
+            current_labels(deliveries),
+            "label",
+            ["label_id"],
+            "name",
+            ["name", "description"],
+            repo="repo_id",
+        ),
     ]
     return reduce(lambda items, more: items.unionByName(more, allowMissingColumns=True), kinds)
 
@@ -73,11 +86,21 @@ def searchable_items(events: DataFrame, deliveries: DataFrame) -> DataFrame:
 def answer_searches(items: DataFrame, searches: Sequence[str]) -> DataFrame:
     """All hits of every search string, most relevant first. One pass over the items serves them all."""
     parsed = {search: parse_search(search) for search in searches}
-    vocabulary = sorted({word for search in parsed.values() for word in search.keywords | search.excluded})
+    vocabulary = sorted(
+        {word for search in parsed.values() for word in search.keywords | search.excluded}
+    )
     count_columns = {word: f"count_{index}" for index, word in enumerate(vocabulary)}
-    satisfied = F.array_compact(F.array(*(F.when(search.condition, text) for text, search in parsed.items())))
+    satisfied = F.array_compact(
+        F.array(*(F.when(search.condition, text) for text, search in parsed.items()))
+    )
     described = with_parsed(items, "found", keywords_in("text", vocabulary)).select(
-        *(F.col("is").alias("kind"), "item_id", "title", F.length("text").alias("length"), satisfied.alias("searches")),
+        *(
+            F.col("is").alias("kind"),
+            "item_id",
+            "title",
+            F.length("text").alias("length"),
+            satisfied.alias("searches"),
+        ),
         *(_occurrences(word).alias(name) for word, name in count_columns.items()),
     )
     described, corpus = checkpoint_and_measure(
@@ -89,12 +112,17 @@ def answer_searches(items: DataFrame, searches: Sequence[str]) -> DataFrame:
 
     relevance = {word: _bm25(name, corpus) for word, name in count_columns.items()}
     scores = [
-        F.when(F.col("search") == text, sum((relevance[word] for word in sorted(search.keywords)), F.lit(0.0)))
+        F.when(
+            F.col("search") == text,
+            sum((relevance[word] for word in sorted(search.keywords)), F.lit(0.0)),
+        )
         for text, search in parsed.items()
     ]
     hits = described.withColumn("search", F.explode("searches"))
     scored = hits.select("search", "kind", "item_id", "title", F.coalesce(*scores).alias("score"))
-    return with_position(scored, ["search"], [F.desc("score"), "kind", "item_id"], total="total_count")
+    return with_position(
+        scored, ["search"], [F.desc("score"), "kind", "item_id"], total="total_count"
+    )
 
 
 def parse_search(search: str) -> Search:
@@ -105,7 +133,9 @@ def parse_search(search: str) -> Search:
         if qualifier in _TEXT_QUALIFIERS:
             condition = ascii_lower(F.col(qualifier).cast("string")) == fold_keyword(value)
         elif qualifier in _LIST_QUALIFIERS:
-            condition = F.array_contains(F.transform(qualifier, lambda name: ascii_lower(name)), fold_keyword(value))
+            condition = F.array_contains(
+                F.transform(qualifier, lambda name: ascii_lower(name)), fold_keyword(value)
+            )
         elif qualifier in _RANGE_QUALIFIERS:
             condition = _in_range(qualifier, value)
         elif phrase := split_words(f"{qualifier} {value}"):
@@ -123,10 +153,27 @@ def parse_search(search: str) -> Search:
 
 def _repository_items(deliveries: DataFrame) -> DataFrame:
     texts = ["name", "description"]
-    qualifiers = {"user": "owner_login", "language": "language", "topic": "topics", "fork": "is_fork", "stars": "stargazers_count"}
-    repositories = current_repositories(deliveries, "full_name", "created_at", *texts, *qualifiers.values())
+    qualifiers = {
+        "user": "owner_login",
+        "language": "language",
+        "topic": "topics",
+        "fork": "is_fork",
+        "stars": "stargazers_count",
+    }
+    repositories = current_repositories(
+        deliveries, "full_name", "created_at", *texts, *qualifiers.values()
+    )
     created = utc_day("created_at")
-    return _items(repositories, "repository", ["repo_id"], "full_name", texts, repo="repo_id", created=created, **qualifiers)
+    return _items(
+        repositories,
+        "repository",
+        ["repo_id"],
+        "full_name",
+        texts,
+        repo="repo_id",
+        created=created,
+        **qualifiers,
+    )
 
 
 def _commit_items(events: DataFrame) -> DataFrame:
@@ -137,16 +184,33 @@ def _commit_items(events: DataFrame) -> DataFrame:
 
 
 def _issue_items(events: DataFrame) -> DataFrame:
-    issues = current_issues(events, "title", "body", "state", "creator", "assignee", "labels", "comments", "opened_at")
-    qualifiers = {"repo": "repo_id", "author": "creator", "label": "labels.name", "created": utc_day("opened_at")}
+    issues = current_issues(
+        events, "title", "body", "state", "creator", "assignee", "labels", "comments", "opened_at"
+    )
+    qualifiers = {
+        "repo": "repo_id",
+        "author": "creator",
+        "label": "labels.name",
+        "created": utc_day("opened_at"),
+    }
     qualifiers |= {name: name for name in ("state", "assignee", "comments")}
     return _items(issues, "issue", ["repo_id", "number"], "title", ["title", "body"], **qualifiers)
 
 
 def _items(
-    rows: DataFrame, kind: str, key: list[str], title: Column | str, texts: list[str], **qualifiers: Column | str
+    rows: DataFrame,
+    kind: str,
+    key: list[str],
+    title: Column | str,
+    texts: list[str],
+    **qualifiers: Column | str,
 ) -> DataFrame:
-    columns = {"is": F.lit(kind), "item_id": F.concat_ws(":", *key), "title": title, "text": F.concat_ws(" ", *texts)}
+    columns = {
+        "is": F.lit(kind),
+        "item_id": F.concat_ws(":", *key),
+        "title": title,
+        "text": F.concat_ws(" ", *texts),
+    }
     columns |= qualifiers
     return rows.select(*columns.values()).toDF(*columns)
 
@@ -167,5 +231,7 @@ def _occurrences(word: str) -> Column:
 def _bm25(count_name: str, corpus: dict) -> Column:
     count, n_holding = F.col(count_name), corpus[count_name]
     rarity = math.log(1 + (corpus["n_items"] - n_holding + 0.5) / (n_holding + 0.5))
-    length_factor = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (corpus["mean_length"] or 1)
+    length_factor = (
+        1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (corpus["mean_length"] or 1)
+    )
     return rarity * count * (_SATURATION + 1) / (count + _SATURATION * length_factor)

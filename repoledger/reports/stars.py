@@ -21,9 +21,16 @@ def stars(events: DataFrame) -> DataFrame:
 
 def trending(events: DataFrame, days: int = 7, limit: int = 10) -> DataFrame:
     """For every day up to the last star, the repositories with the most stars in the ``days`` ending then."""
-    daily = stars(events).dropna().groupBy("repo_id", utc_day("starred_at").alias("star_day")).agg(F.count("*").alias("n"))
+    daily = (
+        stars(events)
+        .dropna()
+        .groupBy("repo_id", utc_day("starred_at").alias("star_day"))
+        .agg(F.count("*").alias("n"))
+    )
     so_far = F.sum("n").over(Window.partitionBy("repo_id").orderBy("star_day"))
-    daily, measured = checkpoint_and_measure(daily.withColumn("so_far", so_far), last_day=F.max("star_day"))
+    daily, measured = checkpoint_and_measure(
+        daily.withColumn("so_far", so_far), last_day=F.max("star_day")
+    )
     last_counted = F.least(F.date_add("star_day", days - 1), F.lit(measured["last_day"]))
     windows = (
         daily.withColumn("day", F.explode(F.sequence("star_day", last_counted)))
@@ -38,5 +45,9 @@ def starred_together(given: DataFrame, limit: int = 10, min_common: int = 2) ->
     """For every repository in :func:`stars`, those whose stargazers overlap most with its own."""
     uses = given.select(F.col("repo_id").alias("item"), F.col("user_id").alias("user"))
     return most_similar_items(uses, limit, min_common).select(
-        F.col("item").alias("repo_id"), "position", F.col("other").alias("other_repo_id"), "n_common", "jaccard"
+        F.col("item").alias("repo_id"),
+        "position",
+        F.col("other").alias("other_repo_id"),
+        "n_common",
+        "jaccard",
     )

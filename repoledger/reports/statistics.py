@@ -23,32 +23,54 @@ def contributors(events: DataFrame) -> DataFrame:
     """Every repository's commit authors, known by lower-case email or else by name, most active first."""
     commits = distinct_commits(events, "author_email", "author_name")
     author = F.coalesce(F.nullif(ascii_lower("author_email"), F.lit("")), "author_name", F.lit(""))
-    counts = commits.groupBy("repo_id", author.alias("author")).agg(F.count("*").alias("contributions"))
+    counts = commits.groupBy("repo_id", author.alias("author")).agg(
+        F.count("*").alias("contributions")
+    )
     sums = {"position": F.lit(1), "commits": F.col("contributions")}
     ranked = scan_in_order(counts, ["repo_id"], [F.desc("contributions"), "author"], sums)
-    return ranked.select(*counts.columns, (F.col("contributions") / F.col("commits_total")).alias("share"), "position")
+    return ranked.select(
+        *counts.columns,
+        (F.col("contributions") / F.col("commits_total")).alias("share"),
+        "position",
+    )
 
 
 def contributor_weeks(events: DataFrame) -> DataFrame:
     """Each user's pushed commits and merged lines per repository and week, with their commit ``total``."""
     pushed = distinct_commits(events, "actor_id", "created_at").select(
-        "repo_id", F.col("actor_id").alias("user_id"), F.col("created_at").alias("at"), F.lit(1).alias("commits")
+        "repo_id",
+        F.col("actor_id").alias("user_id"),
+        F.col("created_at").alias("at"),
+        F.lit(1).alias("commits"),
+    )
+    merged = merged_pulls(events, "user_id", "additions", "deletions").withColumnRenamed(
+        "merged_at", "at"
     )
-    merged = merged_pulls(events, "user_id", "additions", "deletions").withColumnRenamed("merged_at", "at")
     weeks = (
         pushed.unionByName(merged, allowMissingColumns=True)
         .dropna(subset=["user_id", "at"])
         .groupBy("repo_id", "user_id", week_start(utc_day("at")).alias("week"))
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("commits", "additions", "deletions")))
+        .agg(
+            *(
+                F.zeroifnull(F.sum(name)).alias(name)
+                for name in ("commits", "additions", "deletions")
+            )
+        )
+    )
+    return weeks.withColumn(
+        "total", F.sum("commits").over(Window.partitionBy("repo_id", "user_id"))
     )
-    return weeks.withColumn("total", F.sum("commits").over(Window.partitionBy("repo_id", "user_id")))
 
 
 def commits_by_weekday(events: DataFrame, as_of: datetime) -> DataFrame:
     """Commits per repository, week and weekday over the last 52 whole weeks. Quiet weeks have no row."""
-    per_day = [F.count_if(weekday("day") == index).alias(name) for index, name in enumerate(WEEKDAYS)]
+    per_day = [
+        F.count_if(weekday("day") == index).alias(name) for index, name in enumerate(WEEKDAYS)
+    ]
     commits = _commits_of_last_year(events, as_of)
-    return commits.groupBy("repo_id", week_start("day").alias("week")).agg(*per_day, F.count("*").alias("total"))
+    return commits.groupBy("repo_id", week_start("day").alias("week")).agg(
+        *per_day, F.count("*").alias("total")
+    )
 
 
 def owner_participation(events: DataFrame, as_of: datetime) -> DataFrame:
@@ -56,13 +78,24 @@ def owner_participation(events: DataFrame, as_of: datetime) -> DataFrame:
     commits = _commits_of_last_year(events, as_of, "actor_login", "repo_name")
     owner = F.when(F.col("repo_name").contains("/"), F.substring_index("repo_name", "/", 1))
     week_index = F.floor(F.datediff("day", F.lit(_start_of_last_year(as_of))) / 7).cast("int")
-    counts = F.struct(F.count("*").alias("all"), F.count_if(ascii_lower("actor_login") == ascii_lower(owner)).alias("owner"))
-    active_weeks = commits.groupBy("repo_id", week_index.alias("week_index")).agg(counts.alias("counts"))
-    years = active_weeks.groupBy("repo_id").agg(F.map_from_entries(F.collect_list(F.struct("week_index", "counts"))).alias("weeks"))
-    every_week = years.withColumn("week_index", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_PER_YEAR - 1))))
+    counts = F.struct(
+        F.count("*").alias("all"),
+        F.count_if(ascii_lower("actor_login") == ascii_lower(owner)).alias("owner"),
+    )
+    active_weeks = (
+        commits.groupBy("repo_id", week_index.alias("week_index")).agg(counts.alias("counts"))
+    )
+    years = active_weeks.groupBy("repo_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("week_index", "counts"))).alias("weeks")
+    )
+    every_week = years.withColumn(
+        "week_index", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_PER_YEAR - 1)))
+    )
     of_week = F.try_element_at("weeks", "week_index")
     return every_week.select(
-        "repo_id", "week_index", *(F.zeroifnull(of_week[who]).alias(f"{who}_commits") for who in ("all", "owner"))
+        "repo_id",
+        "week_index",
+        *(F.zeroifnull(of_week[who]).alias(f"{who}_commits") for who in ("all", "owner")),
     )
 
 
@@ -89,7 +122,9 @@ def commits_by_hour_of_week(events: DataFrame) -> DataFrame:
 def monthly_report(events: DataFrame, hits: DataFrame) -> DataFrame:
     """Activity and views per repository and month, with the change in master commits since the month before."""
     views = in_repositories(hits).where((F.col("kind") == "view") & F.col("ts").isNotNull())
-    monthly_views = views.groupBy("repo_id", utc_month("ts").alias("month")).agg(F.count("*").alias("n_views"))
+    monthly_views = views.groupBy("repo_id", utc_month("ts").alias("month")).agg(
+        F.count("*").alias("n_views")
+    )
     months = _monthly_activity(events).join(monthly_views, ["repo_id", "month"], "full").fillna(0)
 
     in_order = Window.partitionBy("repo_id").orderBy("month")
@@ -114,10 +149,14 @@ def _monthly_activity(events: DataFrame) -> DataFrame:
         .groupBy("repo_id", utc_month("created_at").alias("month"), "actor_id")
         .agg(
             F.count("*").alias("n_events"),
-            F.sum(F.when(F.col("ref") == MASTER, commits_taken("n_listed"))).alias("master_commits"),
+            F.sum(F.when(F.col("ref") == MASTER, commits_taken("n_listed"))).alias(
+                "master_commits"
+            ),
             F.bool_or(kind == "WatchEvent").alias("starred"),
             F.count_if((kind == "IssuesEvent") & (action == "opened")).alias("issues_opened"),
-            F.count_if((kind == "PullRequestEvent") & (action == "closed") & F.col("merged")).alias("pulls_merged"),
+            F.count_if((kind == "PullRequestEvent") & (action == "closed") & F.col("merged")).alias(
+                "pulls_merged"
+            ),
         )
     )
     return per_actor.groupBy("repo_id", "month").agg(
@@ -137,5 +176,9 @@ def _start_of_last_year(as_of: datetime) -> date:
 
 def _commits_of_last_year(events: DataFrame, as_of: datetime, *fields: str) -> DataFrame:
     first_day = _start_of_last_year(as_of)
-    commits = distinct_commits(events, "created_at", *fields).withColumn("day", utc_day("created_at"))
-    return commits.where(F.col("day").between(first_day, first_day + timedelta(weeks=WEEKS_PER_YEAR, days=-1)))
+    commits = distinct_commits(events, "created_at", *fields).withColumn(
+        "day", utc_day("created_at")
+    )
+    return commits.where(
+        F.col("day").between(first_day, first_day + timedelta(weeks=WEEKS_PER_YEAR, days=-1))
+    )

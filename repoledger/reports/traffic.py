@@ -20,7 +20,11 @@ _SKETCH_BITS = 14
 def hits_over_time(hits: DataFrame, as_of: datetime, days: int = WINDOW_DAYS) -> DataFrame:
     """Hits and exact unique visitors in the days before ``as_of``, per ``period``: day, week and total."""
     day = utc_day("ts")
-    starts = {"day": day, "week": week_start(day), "total": F.lit((as_of.astimezone(UTC) - timedelta(days)).date())}
+    starts = {
+        "day": day,
+        "week": week_start(day),
+        "total": F.lit((as_of.astimezone(UTC) - timedelta(days)).date()),
+    }
     return (
         _recent(hits, as_of, days)
         .where(F.col("kind").isin(*KINDS))
@@ -31,7 +35,9 @@ def hits_over_time(hits: DataFrame, as_of: datetime, days: int = WINDOW_DAYS) ->
     )
 
 
-def top_referrers_and_paths(hits: DataFrame, as_of: datetime, days: int = WINDOW_DAYS, limit: int = 10) -> DataFrame:
+def top_referrers_and_paths(
+    hits: DataFrame, as_of: datetime, days: int = WINDOW_DAYS, limit: int = 10
+) -> DataFrame:
     """Every repository's most frequent referrers and most viewed paths, a path with its latest title."""
     views = _recent(hits, as_of, days).where(F.col("kind") == "view")
     values = views.unpivot(["repo_id", "visitor_id"], ["referrer", "path"], "dimension", "value")
@@ -41,13 +47,21 @@ def top_referrers_and_paths(hits: DataFrame, as_of: datetime, days: int = WINDOW
         .groupBy(*key)
         .agg(F.count("*").alias("n_hits"), F.count_distinct("visitor_id").alias("uniques"))
     )
-    best = top_rows(counts, ["repo_id", "dimension"], [F.desc("n_hits"), F.desc("uniques"), "value"], limit)
+    best = top_rows(
+        counts, ["repo_id", "dimension"], [F.desc("n_hits"), F.desc("uniques"), "value"], limit
+    )
 
-    last_shown = views.dropna(subset="title").groupBy("repo_id", "path", "title").agg(F.max("ts").alias("ts"))
-    titles = last_shown.groupBy("repo_id", F.lit("path").alias("dimension"), F.col("path").alias("value")).agg(
-        F.max_by("title", F.struct("ts", "title")).alias("title")
+    last_shown = (
+        views.dropna(subset="title")
+        .groupBy("repo_id", "path", "title")
+        .agg(F.max("ts").alias("ts"))
+    )
+    titles = last_shown.groupBy(
+        "repo_id", F.lit("path").alias("dimension"), F.col("path").alias("value")
+    ).agg(F.max_by("title", F.struct("ts", "title")).alias("title"))
+    return best.join(titles, key, "left").select(
+        "repo_id", "dimension", "position", "value", "title", "n_hits", "uniques"
     )
-    return best.join(titles, key, "left").select("repo_id", "dimension", "position", "value", "title", "n_hits", "uniques")
 
 
 def daily_visitor_summaries(hits: DataFrame) -> DataFrame:
@@ -60,7 +74,9 @@ def daily_visitor_summaries(hits: DataFrame) -> DataFrame:
 
 def rolling_uniques(summaries: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """From daily summaries alone, the hits and estimated visitors of the window that ends on each day."""
-    window = Window.partitionBy("repo_id", "kind").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    window = (
+        Window.partitionBy("repo_id", "kind").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    )
     return summaries.select(
         *("repo_id", "kind", "day"),
         F.sum("n_hits").over(window).alias("n_hits"),

@@ -23,7 +23,9 @@ _BYTES_PER_TASK = 64 << 20
 
 def archive_name(hour: Column | str) -> Column:
     """The name of the archive for an hour. The hour of the day is not padded."""
-    return F.concat(utc_day(hour).cast("string"), F.lit("-"), utc_hour(hour).cast("string"), F.lit(".json.gz"))
+    return F.concat(
+        utc_day(hour).cast("string"), F.lit("-"), utc_hour(hour).cast("string"), F.lit(".json.gz")
+    )
 
 
 def archive_day(file_name: Column | str) -> Column:
@@ -34,7 +36,9 @@ def archive_day(file_name: Column | str) -> Column:
 def archive_hour(file_name: Column | str) -> Column:
     """The start of the hour in an archive's name. Unlike the names, these sort in time order."""
     hour_of_day = F.regexp_extract(file_name, _FILE_NAME, 2).try_cast("bigint")
-    return F.timestamp_seconds((F.unix_date(archive_day(file_name)) * 24 + hour_of_day) * SECONDS_PER_HOUR)
+    return F.timestamp_seconds(
+        (F.unix_date(archive_day(file_name)) * 24 + hour_of_day) * SECONDS_PER_HOUR
+    )
 
 
 def hours_between(first: datetime, last: datetime) -> Column:
@@ -44,7 +48,11 @@ def hours_between(first: datetime, last: datetime) -> Column:
 
 
 def archive_manifest(
-    spark: SparkSession, first: datetime, last: datetime, base_url: str = "", now: datetime | None = None
+    spark: SparkSession,
+    first: datetime,
+    last: datetime,
+    base_url: str = "",
+    now: datetime | None = None,
 ) -> DataFrame:
     """``hour_start, file_name, url`` for the hours from ``first`` to ``last`` that are not after ``now``."""
     return (
@@ -75,7 +83,9 @@ def check_archives(files: DataFrame) -> DataFrame:
     return files.mapInPandas(file_tasks.measure_files, f"{files.schema.toDDL()}, n_bytes BIGINT")
 
 
-def read_archives(spark: SparkSession, sizes: Mapping[str, int], bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
+def read_archives(
+    spark: SparkSession, sizes: Mapping[str, int], bytes_per_task: int = _BYTES_PER_TASK
+) -> DataFrame:
     """``file_name, line`` for every line, of any length, of intact archives given with their uncompressed sizes.
 
     One task has to inflate each file. The lines of a large one are then dealt out to several, so
@@ -89,11 +99,15 @@ def read_archives(spark: SparkSession, sizes: Mapping[str, int], bytes_per_task:
     large = {location: size for location, size in sizes.items() if size > fair_share}
     lines = read([location for location in sizes if location not in large])
     if large:
-        lines = lines.union(read(list(large)).repartition(math.ceil(sum(large.values()) / bytes_per_task)))
+        lines = lines.union(
+            read(list(large)).repartition(math.ceil(sum(large.values()) / bytes_per_task))
+        )
     return lines
 
 
-def stream_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_archives(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """``file_name, line`` as a stream of the archives that appear in a folder.
 
     A stream cannot check files beforehand, so a cut file yields the lines before the cut.
@@ -118,9 +132,13 @@ def unpack_archives(files: DataFrame, lines_table: str) -> DataFrame:
     ``n_bytes`` and ``max_line_bytes``.
     """
     schema = "path STRING, n_bytes BIGINT, lines ARRAY<BINARY>"
-    blocks = checkpoint(files.select("path", "content").mapInPandas(file_tasks.inflate_contents, schema))
+    blocks = checkpoint(
+        files.select("path", "content").mapInPandas(file_tasks.inflate_contents, schema)
+    )
     lines = blocks.select("path", "n_bytes", F.explode_outer("lines").alias("line"))
-    lines.where(F.col("line").isNotNull()).select("path", F.col("line").cast("string")).write.parquet(lines_table)
+    lines.where(F.col("line").isNotNull()).select(
+        "path", F.col("line").cast("string")
+    ).write.parquet(lines_table)
     return lines.groupBy("path").agg(
         F.max("n_bytes").isNotNull().alias("readable"),
         F.count("line").alias("n_lines"),
@@ -136,4 +154,6 @@ def _name_in_location(location: Column) -> Column:
 def _named_lines(text: DataFrame) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(_name_in_location(F.col("_metadata.file_path")).alias("file_name"), line.alias("line"))
+    return text.select(
+        _name_in_location(F.col("_metadata.file_path")).alias("file_name"), line.alias("line")
+    )

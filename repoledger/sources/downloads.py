@@ -32,7 +32,9 @@ def fetch_missing(wanted: DataFrame, cache_dir: str, transport: Transport) -> Da
     """
     folder = Folder(wanted.sparkSession, cache_dir).path
     schema = f"{wanted.schema.toDDL()}, n_bytes BIGINT"
-    looked_up = checkpoint(wanted.mapInPandas(partial(file_tasks.find_in_cache, folder=folder), schema))
+    looked_up = checkpoint(
+        wanted.mapInPandas(partial(file_tasks.find_in_cache, folder=folder), schema)
+    )
     is_cached = F.col("n_bytes").isNotNull()
     cached = looked_up.where(is_cached).select("path", F.lit("cached").alias("outcome"), "n_bytes")
     report, counts = checkpoint_and_measure(
@@ -45,7 +47,9 @@ def fetch_missing(wanted: DataFrame, cache_dir: str, transport: Transport) -> Da
 
 def wanted_per_site(known_paths: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """The ``path`` of every hour's archive for every site that has a known ``path`` of the form ``site/...``."""
-    sites = known_paths.where(F.col("path").contains("/")).select(F.substring_index("path", "/", 1).alias("site"))
+    sites = known_paths.where(F.col("path").contains("/")).select(
+        F.substring_index("path", "/", 1).alias("site")
+    )
     hours = sites.distinct().withColumn("hour", F.explode(hours_between(first, last)))
     return hours.select(F.concat("site", F.lit("/"), archive_name("hour")).alias("path"))
 
@@ -55,7 +59,9 @@ def over_http(connections: int = 16) -> Transport:
 
     def transport(wanted: DataFrame, folder: str) -> DataFrame:
         requests = wanted.select("path", "url").repartition(connections, "path")
-        return requests.mapInPandas(partial(file_tasks.download_files, folder=folder), _REPORT_SCHEMA)
+        return requests.mapInPandas(
+            partial(file_tasks.download_files, folder=folder), _REPORT_SCHEMA
+        )
 
     return transport
 
@@ -64,13 +70,17 @@ def from_recorded(answers: DataFrame) -> Transport:
     """Take the files from recorded answers ``path, http_status, content`` instead of the network."""
 
     def transport(wanted: DataFrame, folder: str) -> DataFrame:
-        succeeded = F.col("http_status").eqNullSafe(HTTPStatus.OK.value) & F.col("content").isNotNull()
+        succeeded = (
+            F.col("http_status").eqNullSafe(HTTPStatus.OK.value) & F.col("content").isNotNull()
+        )
         files = answers.where(succeeded).join(wanted, "path", "left_semi").select("path", "content")
         saved = files.mapInPandas(partial(file_tasks.save_contents, folder=folder), _REPORT_SCHEMA)
 
         answered = wanted.join(answers.select("path", succeeded.alias("succeeded")), "path", "left")
         outcome = F.when(F.col("succeeded").isNull(), "absent").when(~F.col("succeeded"), "failed")
-        unsaved = answered.select("path", outcome.alias("outcome")).where(F.col("outcome").isNotNull())
+        unsaved = answered.select("path", outcome.alias("outcome")).where(
+            F.col("outcome").isNotNull()
+        )
         return saved.unionByName(unsaved, allowMissingColumns=True)
 
     return transport

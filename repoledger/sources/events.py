@@ -33,7 +33,9 @@ EVENT_ORDER = ("created_at", "event_id")
 DELIVERY_ORDER = ("received_at", "delivery_id")
 
 
-def read_events(events: DataFrame, /, *envelope: str, types: Sequence[str] = (), **payload: Field) -> DataFrame:
+def read_events(
+    events: DataFrame, /, *envelope: str, types: Sequence[str] = (), **payload: Field
+) -> DataFrame:
     """Events of the given ``types``, or all, with ``data`` replaced by the fields asked for.
 
     Positional names choose from :data:`ENVELOPE`, and keywords are fields of the payload.
@@ -57,7 +59,9 @@ def read_events(events: DataFrame, /, *envelope: str, types: Sequence[str] = (),
 
 def with_type(events: DataFrame) -> DataFrame:
     """The events, with ``data`` kept and a ``type`` column added if they lack one."""
-    return events if "type" in events.columns else with_fields(events, "data", type=ENVELOPE["type"])
+    return (
+        events if "type" in events.columns else with_fields(events, "data", type=ENVELOPE["type"])
+    )
 
 
 def in_repositories(events: DataFrame) -> DataFrame:
@@ -69,4 +73,6 @@ def read_deliveries(deliveries: DataFrame, /, *event_names: str, **payload: Fiel
     """Deliveries with the given event names, or all, with ``repo_id`` and the payload fields asked for."""
     if event_names:
         deliveries = deliveries.where(F.col("event_name").isin(*event_names))
-    return with_fields(deliveries, "payload", repo_id=integer("repository.id"), **payload).drop("payload")
+    return with_fields(deliveries, "payload", repo_id=integer("repository.id"), **payload).drop(
+        "payload"
+    )

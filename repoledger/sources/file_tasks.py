@@ -56,7 +56,9 @@ def measure_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             return inflated_size(stream)
 
     for batch in batches:
-        yield batch.assign(n_bytes=pd.array([measure(location) for location in batch["location"]], "Int64"))
+        yield batch.assign(
+            n_bytes=pd.array([measure(location) for location in batch["location"]], "Int64")
+        )
 
 
 def inflate_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +93,9 @@ def save_contents(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.D
     for batch in batches:
         files = zip(batch["path"], batch["content"], strict=True)
         sizes = [_save([content], _in_cache(folder, path)) for path, content in files]
-        yield pd.DataFrame({"path": batch["path"], "outcome": "fetched", "n_bytes": pd.array(sizes, "Int64")})
+        yield pd.DataFrame(
+            {"path": batch["path"], "outcome": "fetched", "n_bytes": pd.array(sizes, "Int64")}
+        )
 
 
 def download_files(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
@@ -101,13 +105,17 @@ def download_files(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.
         try:
             return path, "fetched", _save(_response_body(url), _in_cache(folder, path))
         except urllib.error.URLError as error:
-            is_absent = getattr(error, "code", None) == 404 or isinstance(error.reason, FileNotFoundError)
+            is_absent = (
+                getattr(error, "code", None) == 404 or isinstance(error.reason, FileNotFoundError)
+            )
             return path, "absent" if is_absent else "failed", None
         except (OSError, http.client.HTTPException):
             return path, "failed", None
 
     for batch in batches:
-        outcomes = pd.DataFrame(map(download, batch["path"], batch["url"]), columns=["path", "outcome", "n_bytes"])
+        outcomes = pd.DataFrame(
+            map(download, batch["path"], batch["url"]), columns=["path", "outcome", "n_bytes"]
+        )
         yield outcomes.astype({"n_bytes": "Int64"})
 
 
@@ -119,7 +127,9 @@ def _blocks_of_lines(content: bytes) -> Iterator[list[bytes]]:
 
 def _in_cache(folder: str, path: str) -> str:
     """Where a path is cached. Paths come from data, so they are escaped to stay inside the folder."""
-    names = (urllib.parse.quote(name) if name.strip(".") else f"%{name}" for name in path.split("/"))
+    names = (
+        urllib.parse.quote(name) if name.strip(".") else f"%{name}" for name in path.split("/")
+    )
     return "/".join([folder, *names])
 
 

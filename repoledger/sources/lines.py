@@ -41,7 +41,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("created_at").isNull() & members["created_at"].isNotNull(), "bad_time")
     )
     return decoded.withColumns(
-        {"reason": reason, "repo_id": F.coalesce("repo_id", F.lit(NO_REPOSITORY)), "data": _stored_form()}
+        {
+            "reason": reason,
+            "repo_id": F.coalesce("repo_id", F.lit(NO_REPOSITORY)),
+            "data": _stored_form(),
+        }
     ).drop("_members")
 
 
@@ -52,7 +56,9 @@ def loadable(decoded: DataFrame) -> DataFrame:
 
 def faulty(decoded: DataFrame) -> DataFrame:
     """The decoded lines that have a fault; ``kept`` says that the event loads all the same."""
-    return decoded.where(F.col("reason").isNotNull()).withColumn("kept", F.col("event_id").isNotNull())
+    return decoded.where(F.col("reason").isNotNull()).withColumn(
+        "kept", F.col("event_id").isNotNull()
+    )
 
 
 def _with_members(lines: DataFrame) -> DataFrame:
@@ -63,5 +69,9 @@ def _with_members(lines: DataFrame) -> DataFrame:
 def _stored_form() -> Column:
     """The event without unknown or null keys. Most lines have neither and are stored as they came."""
     n_stored = " + ".join(f"int(_members['{key}'] IS NOT NULL)" for key in STORED_KEYS)
-    parts = ", ".join(f"""concat('"{key}":', {json_source_sql("line", key)})""" for key in STORED_KEYS)
-    return F.expr(f"if(size(_members) = {n_stored}, line, concat('{{', concat_ws(',', {parts}), '}}'))")
+    parts = ", ".join(
+        f"""concat('"{key}":', {json_source_sql("line", key)})""" for key in STORED_KEYS
+    )
+    return F.expr(
+        f"if(size(_members) = {n_stored}, line, concat('{{', concat_ws(',', {parts}), '}}'))"
+    )

@@ -21,7 +21,13 @@ def listed_events(pages: DataFrame) -> DataFrame:
     fields = {name: ENVELOPE[name] for name in ("type", "actor_login", "created_at")}
     listed = _elements(pages).where(F.col("line").startswith("{"))
     return with_fields(listed, "line", id=text("id"), repo_id=integer("repo.id"), **fields).select(
-        *PAGE_ORDER, "fetched_at", numeric_id(F.col("id")).alias("event_id"), "type", "repo_id", "actor_login", "created_at"
+        *PAGE_ORDER,
+        "fetched_at",
+        numeric_id(F.col("id")).alias("event_id"),
+        "type",
+        "repo_id",
+        "actor_login",
+        "created_at",
     )
 
 
@@ -32,7 +38,10 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     one row without a ``pos``: its ``line`` is the body, and its ``reason`` is ``bad_status`` or
     ``not_array``.
     """
-    page_faults = {"line": F.coalesce("_fault.body", "line"), "reason": F.coalesce("_fault.reason", "reason")}
+    page_faults = {
+        "line": F.coalesce("_fault.body", "line"),
+        "reason": F.coalesce("_fault.reason", "reason"),
+    }
     return decode_lines(_elements(pages)).withColumns(page_faults).drop("_fault")
 
 
@@ -47,7 +56,11 @@ def _elements(pages: DataFrame) -> DataFrame:
     reason = F.when(succeeded, "not_array").otherwise("bad_status")
     return (
         with_parsed(answers, "_elements", F.when(succeeded, array_elements("body")))
-        .withColumn("_fault", F.when(F.col("_elements").isNull(), F.struct("body", reason.alias("reason"))))
-        .select("poll_id", "fetched_at", "_fault", F.posexplode_outer("_elements").alias("pos", "line"))
+        .withColumn(
+            "_fault", F.when(F.col("_elements").isNull(), F.struct("body", reason.alias("reason")))
+        )
+        .select(
+            "poll_id", "fetched_at", "_fault", F.posexplode_outer("_elements").alias("pos", "line")
+        )
         .where(F.col("pos").isNotNull() | F.col("_fault").isNotNull())
     )

@@ -22,7 +22,9 @@ def with_payload(requests: DataFrame) -> DataFrame:
     """
     body, content = F.col("body"), F.col("_content")
     is_json, is_form = F.col("content_type") == JSON_CONTENT, F.col("content_type") == FORM_CONTENT
-    payload_bytes = F.when(is_json, body).when(is_form & ~is_malformed_form(body), form_field(body, "payload"))
+    payload_bytes = F.when(is_json, body).when(
+        is_form & ~is_malformed_form(body), form_field(body, "payload")
+    )
     error = (
         F.when(content.isNull() & is_form, "bad_form")
         .when(content.isNull(), "content_type")
@@ -44,12 +46,17 @@ def with_verdict(requests: DataFrame, secrets: DataFrame) -> DataFrame:
     """
     secret = F.col("secret").cast("binary")
     keys = F.struct(*(hmac_key(secret, name).alias(name) for name in BLOCK_BYTES))
-    endpoints = secrets.select("hook_id", F.lit(True).alias("_known"), F.when(F.length(secret) > 0, keys).alias("_keys"))
+    endpoints = secrets.select(
+        "hook_id", F.lit(True).alias("_known"), F.when(F.length(secret) > 0, keys).alias("_keys")
+    )
 
     signature = F.col("signature")
     algorithm, digest = (F.get(F.split(signature, "=", 2), index) for index in (0, 1))
     expected = F.coalesce(
-        *(F.when(algorithm == name, hmac(F.col("body"), F.col("_keys")[name], name)) for name in BLOCK_BYTES)
+        *(
+            F.when(algorithm == name, hmac(F.col("body"), F.col("_keys")[name], name))
+            for name in BLOCK_BYTES
+        )
     )
     reason = (
         F.when(F.col("_known").isNull(), "unknown_hook")
@@ -62,7 +69,9 @@ def with_verdict(requests: DataFrame, secrets: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     checked = with_parsed(requests.join(endpoints, "hook_id", "left"), "reason", reason)
-    return checked.select(*requests.columns, F.col("reason").isin("ok", "no_secret").alias("valid"), "reason")
+    return checked.select(
+        *requests.columns, F.col("reason").isin("ok", "no_secret").alias("valid"), "reason"
+    )
 
 
 def screen_requests(requests: DataFrame, secrets: DataFrame) -> DataFrame:
@@ -74,8 +83,13 @@ def screen_requests(requests: DataFrame, secrets: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(~F.col("valid"), F.concat(F.lit("signature_"), "reason"))
-        .when(F.col("event_name").isNull() | ~F.col("event_name").isin(*WEBHOOK_NAMES), "unknown_event")
+        .when(
+            F.col("event_name").isNull() | ~F.col("event_name").isin(*WEBHOOK_NAMES),
+            "unknown_event",
+        )
         .when(object_members("payload").isNull(), "not_object")
         .when(F.col("delivery_id").isNull() | (F.col("delivery_id") == ""), "missing_delivery_id")
     )
-    return with_verdict(with_payload(requests), secrets).select(*requests.columns, "payload", reason.alias("reason"))
+    return with_verdict(with_payload(requests), secrets).select(
+        *requests.columns, "payload", reason.alias("reason")
+    )

@@ -11,20 +11,29 @@ from repoledger.sources.events import read_deliveries
 FINAL_STATES = ("success", "failure", "error")
 
 
-def match_pushes_with_results(deliveries: DataFrame, minutes_apart: int = 60, lateness: str = "1 hour") -> DataFrame:
+def match_pushes_with_results(
+    deliveries: DataFrame, minutes_apart: int = 60, lateness: str = "1 hour"
+) -> DataFrame:
     """Pair each push with the final statuses of its head received at most ``minutes_apart`` from it.
 
     Either may come first. On a stream, a delivery is forgotten once nothing that is at most
     ``lateness`` behind the newest delivery could match it.
     """
     deliveries = deliveries.withWatermark("received_at", lateness)
-    pushes = read_deliveries(deliveries, "push", sha=text("after"), pusher_login=text("sender.login"))
-    statuses = read_deliveries(deliveries, "status", sha=text("sha"), context=text("context"), state=text("state"))
+    pushes = read_deliveries(
+        deliveries, "push", sha=text("after"), pusher_login=text("sender.login")
+    )
+    statuses = read_deliveries(
+        deliveries, "status", sha=text("sha"), context=text("context"), state=text("state")
+    )
 
     # A time slot in the join key keeps a much-built commit from meeting all its deliveries in one
     # task. Slots are twice the reach long, so a push's reach touches exactly two of them.
     reach_seconds, second = minutes_apart * 60, F.unix_seconds("received_at")
-    slots = [F.floor((second + shift) / (2 * reach_seconds)) for shift in (-reach_seconds, 0, reach_seconds)]
+    slots = [
+        F.floor((second + shift) / (2 * reach_seconds))
+        for shift in (-reach_seconds, 0, reach_seconds)
+    ]
     pushes = pushes.withColumn("slot", F.explode(F.array(slots[0], slots[2])))
     results = statuses.where(F.col("state").isin(*FINAL_STATES)).withColumn("slot", slots[1])
 

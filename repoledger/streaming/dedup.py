@@ -29,7 +29,9 @@ def keep_distinct_events(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        output.write(batch_id, new_rows(checkpoint(batch), output.read(), "event_id", output.schema.names))
+        output.write(
+            batch_id, new_rows(checkpoint(batch), output.read(), "event_id", output.schema.names)
+        )
 
     return for_each_batch(events.select(*output.schema.names), handle, progress_dir, pause)
 
@@ -42,10 +44,14 @@ def drop_repeats_within(events: DataFrame, horizon: str = "1 hour") -> DataFrame
     # A watermark starts at 1970. On a clock that runs ahead, no earlier time is late from the outset.
     clock = F.timestamp_micros(F.unix_micros("created_at") + _MICROSECONDS_BEFORE_1970)
     timed = events.where(F.col("created_at").isNotNull()).withColumn("_clock", clock)
-    return timed.withWatermark("_clock", horizon).dropDuplicates(["event_id", "_clock"]).drop("_clock")
+    return (
+        timed.withWatermark("_clock", horizon).dropDuplicates(["event_id", "_clock"]).drop("_clock")
+    )
 
 
 def rows_dropped_as_late(runs: Iterable[StreamingQuery]) -> int:
     """How many rows the recent batches of these runs dropped for being behind the watermark."""
     batches = (batch for run in runs for batch in run.recentProgress)
-    return sum(operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators)
+    return sum(
+        operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators
+    )

@@ -32,7 +32,11 @@ def store_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None:
     """
     decoded = checkpoint(decode_pages(pages))
     warehouse.page_rejects.write(batch_id, faulty(decoded))
-    logger.info("page batch %d added %d events", batch_id, add_events(warehouse, decoded.drop("line"), PAGE_ORDER))
+    logger.info(
+        "page batch %d added %d events",
+        batch_id,
+        add_events(warehouse, decoded.drop("line"), PAGE_ORDER),
+    )
 
 
 def follow_live_feed(
@@ -60,7 +64,9 @@ def follow_archives(
 ) -> StreamingQuery:
     """Like :func:`follow_live_feed`, for the hourly archives that appear in a folder."""
     lines = stream_archives(warehouse.spark, archive_dir, files_per_batch)
-    return _follow("archives", lines, lambda batch, _: add_lines(warehouse, batch), warehouse, pause, transform)
+    return _follow(
+        "archives", lines, lambda batch, _: add_lines(warehouse, batch), warehouse, pause, transform
+    )
 
 
 def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int:
@@ -75,7 +81,9 @@ def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int
     return written.get("n_rows", 0)
 
 
-def keep_daily_commits(events: DataFrame, warehouse: Warehouse, pause: str | None = DEFAULT_PAUSE) -> StreamingQuery:
+def keep_daily_commits(
+    events: DataFrame, warehouse: Warehouse, pause: str | None = DEFAULT_PAUSE
+) -> StreamingQuery:
     """Keep the commits and daily tables current from a stream of distinct events stored elsewhere.
 
     A day never closes: its count lives in the table, not in stream state, so late events count.
@@ -84,7 +92,11 @@ def keep_daily_commits(events: DataFrame, warehouse: Warehouse, pause: str | Non
         raise ValueError("this warehouse stores events of its own; update its counts with run_pass")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        logger.info("event batch %d gave %d commit rows", batch_id, roll_up_batch(warehouse, batch, batch_id))
+        logger.info(
+            "event batch %d gave %d commit rows",
+            batch_id,
+            roll_up_batch(warehouse, batch, batch_id),
+        )
 
     return for_each_batch(events, handle, warehouse.stream_progress("events"), pause)
 

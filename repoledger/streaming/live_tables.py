@@ -51,18 +51,26 @@ class HourlyActivity(LiveTable):
         super().__init__(spark, root, schema, F.year(utc_day("hour_start")))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        timed = read_events(events, "type", "created_at", n_listed=length("commits")).dropna(subset="created_at")
+        timed = read_events(events, "type", "created_at", n_listed=length("commits")).dropna(
+            subset="created_at"
+        )
         single_events = timed.select(
             hour_start("created_at").alias("hour_start"),
             F.coalesce("type", F.lit("unknown")).alias("type"),
             F.lit(1).alias("n_events"),
             commits_taken("n_listed").alias("n_commits"),
         )
-        self._table.merge(batch_id, self._summed(single_events), lambda old, new: self._summed(old.unionByName(new)))
+        self._table.merge(
+            batch_id,
+            self._summed(single_events),
+            lambda old, new: self._summed(old.unionByName(new)),
+        )
 
     @staticmethod
     def _summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "type").agg(*(F.sum(name).alias(name) for name in ("n_events", "n_commits")))
+        return counts.groupBy("hour_start", "type").agg(
+            *(F.sum(name).alias(name) for name in ("n_events", "n_commits"))
+        )
 
 
 class IssueState(LiveTable):
@@ -83,7 +91,11 @@ class IssueState(LiveTable):
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         snapshots = last_issue_snapshots(events, *self._FIELDS)
-        self._table.merge(batch_id, snapshots, lambda old, new: latest(old.unionByName(new), ISSUE_KEY, EVENT_ORDER))
+        self._table.merge(
+            batch_id,
+            snapshots,
+            lambda old, new: latest(old.unionByName(new), ISSUE_KEY, EVENT_ORDER),
+        )
 
     def read(self) -> DataFrame:
         listed = super().read().where("is_listed")
@@ -94,14 +106,18 @@ class ActorSessions(LiveTable):
     """Each user's working sessions: runs of events with gaps of at most ``gap_minutes``."""
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30) -> None:
-        schema = "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_events BIGINT, n_pushes BIGINT"
+        schema = (
+            "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_events BIGINT, n_pushes BIGINT"
+        )
         super().__init__(spark, root, schema, month_number(utc_day("session_end")))
         self._gap_micros = gap_minutes * 60 * 1_000_000
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         # A batch can only change sessions that end at most one gap before its earliest event.
         reach = F.timestamp_micros(F.unix_micros("session_start") - self._gap_micros)
-        bursts, measured = checkpoint_and_measure(self._bursts(events), month=F.min(month_number(utc_day(reach))))
+        bursts, measured = checkpoint_and_measure(
+            self._bursts(events), month=F.min(month_number(utc_day(reach)))
+        )
         if measured["month"] is not None:
             reached = [month for month in self._table.partitions() if month >= measured["month"]]
             spans = self._table.read_partitions(reached).unionByName(bursts)
@@ -112,7 +128,9 @@ class ActorSessions(LiveTable):
 
         This bounds a user's rows by the time covered, however many events a bot sends.
         """
-        timed = read_events(events, "type", "created_at", "actor_id").dropna(subset=["actor_id", "created_at"])
+        timed = read_events(events, "type", "created_at", "actor_id").dropna(
+            subset=["actor_id", "created_at"]
+        )
         single_events = timed.select(
             F.col("actor_id").alias("user_id"),
             F.col("created_at").alias("session_start"),
@@ -120,12 +138,17 @@ class ActorSessions(LiveTable):
             F.lit(1).alias("n_events"),
             F.col("type").eqNullSafe(PUSH).cast("int").alias("n_pushes"),
         )
-        return self._merged(single_events, F.floor(F.unix_seconds("session_start") / (self._gap_micros // 1_000_000)))
+        return self._merged(
+            single_events,
+            F.floor(F.unix_seconds("session_start") / (self._gap_micros // 1_000_000)),
+        )
 
     def _joined_up(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("session_start")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_a_break = F.unix_micros("session_start") - F.unix_micros(busy_until) > self._gap_micros
+        after_a_break = (
+            F.unix_micros("session_start") - F.unix_micros(busy_until) > self._gap_micros
+        )
         marked = spans.withColumn("after_a_break", after_a_break)
         return self._merged(marked, F.count_if("after_a_break").over(in_order))
 

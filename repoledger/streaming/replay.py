@@ -28,8 +28,12 @@ class Replay:
         shares = [wave / n_waves for wave in range(1, n_waves + 1)]
         wave_ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
         wave = sum(((order > end).cast("int") for end in wave_ends[:-1]), F.lit(0))
-        rows.withColumn("wave", F.zeroifnull(wave)).write.parquet(f"{self._folder.path}/waiting", partitionBy="wave")
-        self._waiting = sorted(int(entry.partition("=")[2]) for entry in self._folder.glob("waiting/wave=*"))
+        rows.withColumn("wave", F.zeroifnull(wave)).write.parquet(
+            f"{self._folder.path}/waiting", partitionBy="wave"
+        )
+        self._waiting = sorted(
+            int(entry.partition("=")[2]) for entry in self._folder.glob("waiting/wave=*")
+        )
 
     @property
     def finished(self) -> bool:

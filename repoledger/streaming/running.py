@@ -38,19 +38,26 @@ def read_landed(
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str, pause: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    progress_dir: str,
+    pause: str | None,
 ) -> StreamingQuery:
     """Call ``handle`` with every batch and its number. After a failure the last batch comes again."""
     return _start(stream.writeStream.foreachBatch(handle), progress_dir, pause)
 
 
-def append_to_files(stream: DataFrame, output_dir: str, progress_dir: str, pause: str | None) -> StreamingQuery:
+def append_to_files(
+    stream: DataFrame, output_dir: str, progress_dir: str, pause: str | None
+) -> StreamingQuery:
     """Append a stream's rows to a Parquet folder, each exactly once."""
     spark = stream.sparkSession
     # A stream copies the session's settings when it starts, so they need only hold until then.
     borrowed = set_defaults(spark, _STATE_DEFAULTS)
     try:
-        return _start(stream.writeStream.format("parquet").option("path", output_dir), progress_dir, pause)
+        return _start(
+            stream.writeStream.format("parquet").option("path", output_dir), progress_dir, pause
+        )
     finally:
         for name in borrowed:
             spark.conf.unset(name)

@@ -32,7 +32,10 @@ class DeliveryStore:
         Ingesting the same requests again adds nothing to either table.
         """
         is_refused = F.col("reason").isNotNull()
-        only_what_is_stored = {"body": F.when(is_refused, F.col("body")), "payload": F.when(~is_refused, F.col("payload"))}
+        only_what_is_stored = {
+            "body": F.when(is_refused, F.col("body")),
+            "payload": F.when(~is_refused, F.col("payload")),
+        }
         screened, counts = checkpoint_and_measure(
             screen_requests(requests, secrets).withColumns(only_what_is_stored),
             n_requests=F.count("*"),
@@ -40,12 +43,22 @@ class DeliveryStore:
         )
         logger.info("webhook requests: %s", counts)
 
-        fingerprint = F.sha2(F.to_json(F.struct(F.unix_micros("received_at"), *requests.drop("received_at").columns)), 256)
+        fingerprint = F.sha2(
+            F.to_json(
+                F.struct(F.unix_micros("received_at"), *requests.drop("received_at").columns)
+            ),
+            256,
+        )
         refused = screened.where(is_refused).withColumn("fingerprint", fingerprint)
         self.quarantine.append(refused.join(self.quarantine.read(), "fingerprint", "left_anti"))
 
         accepted = screened.where(~is_refused).select(*self.deliveries.schema.names)
         version = self.deliveries.next_version()
-        fresh = new_rows(accepted, self.deliveries.read(), "delivery_id", ["received_at", "event_name", "payload"])
+        fresh = new_rows(
+            accepted,
+            self.deliveries.read(),
+            "delivery_id",
+            ["received_at", "event_name", "payload"],
+        )
         self.deliveries.write(version, fresh)
         return self.deliveries.read_added(version - 1, version)

@@ -17,7 +17,13 @@ from repoledger.operators.filters import within
 from repoledger.operators.inserts import new_rows
 from repoledger.operators.snapshots import Order
 from repoledger.scratch import checkpoint, checkpoint_and_measure
-from repoledger.sources.archives import archive_day, archive_hour, check_archives, list_archives, read_archives
+from repoledger.sources.archives import (
+    archive_day,
+    archive_hour,
+    check_archives,
+    list_archives,
+    read_archives,
+)
 from repoledger.sources.events import ENVELOPE
 from repoledger.sources.lines import decode_lines, faulty, loadable
 from repoledger.warehouse.store import Warehouse
@@ -72,8 +78,12 @@ def add_lines(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     ``n_lines``, ``n_rejected`` and ``n_added``. Adding the same lines again changes nothing.
     """
     n_rejected = F.count_if(F.col("event_id").isNull())
-    decoded, counts = checkpoint_and_measure(decode_lines(lines), n_lines=F.count("*"), n_rejected=n_rejected)
-    warehouse.rejects.append(faulty(decoded).join(warehouse.rejects.read(), ["file_name", "line"], "left_anti"))
+    decoded, counts = checkpoint_and_measure(
+        decode_lines(lines), n_lines=F.count("*"), n_rejected=n_rejected
+    )
+    warehouse.rejects.append(
+        faulty(decoded).join(warehouse.rejects.read(), ["file_name", "line"], "left_anti")
+    )
     return counts | {"n_added": add_events(warehouse, decoded, [archive_hour("file_name"), "line"])}
 
 
@@ -96,7 +106,9 @@ def load_archives(
     reports = []
     for batch in _in_batches(files.collect(), days_per_batch):
         report = _load_files(warehouse, batch)
-        warehouse.archive_log.append(files.where(within("day", report.first_day, report.last_day)).dropna())
+        warehouse.archive_log.append(
+            files.where(within("day", report.first_day, report.last_day)).dropna()
+        )
         logger.log(logging.WARNING if report.unreadable else logging.INFO, "%s", report)
         reports.append(report)
     warehouse.publish()
@@ -105,7 +117,9 @@ def load_archives(
 
 def _in_batches(files: Sequence[Row], days_per_batch: int) -> Iterator[list[Row]]:
     in_order = sorted(files, key=lambda file: file.day)
-    for _, batch in groupby(in_order, key=lambda file: (file.day - in_order[0].day).days // days_per_batch):
+    for _, batch in groupby(
+        in_order, key=lambda file: (file.day - in_order[0].day).days // days_per_batch
+    ):
         yield list(batch)
 
 
@@ -123,11 +137,18 @@ def _load_files(warehouse: Warehouse, files: list[Row]) -> LoadReport:
         last_day=last_day,
         **counts,
         gib_per_minute=sum(readable.values()) / BYTES_PER_GIB / minutes,
-        missing=tuple(name for day in days for hour in range(24) if (name := f"{day}-{hour}.json.gz") not in present),
+        missing=tuple(
+            name
+            for day in days
+            for hour in range(24)
+            if (name := f"{day}-{hour}.json.gz") not in present
+        ),
         unreadable=tuple(file.location for file in files if file.n_bytes is None),
     )
 
 
 def _with_origin(events: DataFrame) -> DataFrame:
     """Fill in the columns that say which archive or page an event came from, where they do not apply."""
-    return events.withColumns({name: F.lit(None) for name in ("file_name", "poll_id") if name not in events.columns})
+    return events.withColumns(
+        {name: F.lit(None) for name in ("file_name", "poll_id") if name not in events.columns}
+    )

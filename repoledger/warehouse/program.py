@@ -40,5 +40,7 @@ def load_and_transform(
     warehouse = Warehouse(spark, warehouse_dir, database, reset)
     loads = load_archives(warehouse, archive_dir, days_per_batch=days_per_batch)
     report = RunReport(warehouse, loads, run_pass(warehouse))
-    logger.info("read %d lines and wrote %d commit rows", report.lines_read, report.transform.num_commits)
+    logger.info(
+        "read %d lines and wrote %d commit rows", report.lines_read, report.transform.num_commits
+    )
     return report

@@ -15,7 +15,9 @@ _EXTRACT_COMMITS = """
 """
 
 
-def install_sql(events: DataFrame, commits: DataFrame | None = None, daily_commits: DataFrame | None = None) -> None:
+def install_sql(
+    events: DataFrame, commits: DataFrame | None = None, daily_commits: DataFrame | None = None
+) -> None:
     """Give the session the views ``events``, ``commits`` and ``daily_commits``, replacing earlier ones.
 
     Tables that are not passed are derived from the events whenever they are queried. Also
@@ -26,7 +28,9 @@ def install_sql(events: DataFrame, commits: DataFrame | None = None, daily_commi
         "events": events,
         "commits_in_events": extracted,
         "commits": extracted if commits is None else commits,
-        "daily_commits": count_daily_from_events(events) if daily_commits is None else daily_commits,
+        "daily_commits": count_daily_from_events(events)
+        if daily_commits is None
+        else daily_commits,
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

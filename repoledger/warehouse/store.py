@@ -36,19 +36,25 @@ class Warehouse:
     earlier generations are no longer read, and are left for an operator to remove.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None, reset: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, name: str | None = None, reset: bool = False
+    ) -> None:
         self.spark, self.root, self.name = spark, root, name
         folder = Folder(spark, root)
         if name is not None:
             _create_database(spark, name, folder)
-        generations = [int(entry.removeprefix("generation=")) for entry in folder.glob("generation=*")]
+        generations = [
+            int(entry.removeprefix("generation=")) for entry in folder.glob("generation=*")
+        ]
         generation = f"generation={max(generations, default=1) + int(reset)}"
         folder.make_folder(generation)
         self.path = f"{folder.path}/{generation}"
 
         self.events = AppendTable(spark, f"{self.path}/events", EVENTS_SCHEMA)
         self.commits = AppendTable(spark, f"{self.path}/commits", COMMITS_SCHEMA)
-        self.daily_commits = MergeTable(spark, f"{self.path}/daily_commits", DAILY_SCHEMA, month_number("day"))
+        self.daily_commits = MergeTable(
+            spark, f"{self.path}/daily_commits", DAILY_SCHEMA, month_number("day")
+        )
         self.progress = SnapshotTable(spark, f"{self.path}/progress", PROGRESS_SCHEMA)
         self.rejects = AppendTable(spark, f"{self.path}/rejects", REJECTS_SCHEMA)
         self.page_rejects = AppendTable(spark, f"{self.path}/page_rejects", PAGE_REJECTS_SCHEMA)
@@ -104,7 +110,12 @@ def _describe(spark: SparkSession, target: str) -> dict[str, str]:
 def _sync_partitions(name: str, table: AppendTable) -> None:
     registered = {row[0] for row in table.spark.sql(f"SHOW PARTITIONS {name}").collect()}
     current = set(table.current_folders())
-    for action, separator, folders in (("DROP", ", ", registered - current), ("ADD", " ", current - registered)):
+    for action, separator, folders in (
+        ("DROP", ", ", registered - current),
+        ("ADD", " ", current - registered),
+    ):
         if folders:
-            partitions = separator.join(f"PARTITION ({folder.replace('/', ', ')})" for folder in folders)
+            partitions = separator.join(
+                f"PARTITION ({folder.replace('/', ', ')})" for folder in folders
+            )
             table.spark.sql(f"ALTER TABLE {name} {action} {partitions}")

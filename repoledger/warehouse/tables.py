@@ -54,7 +54,9 @@ class AppendTable:
 
     def read_added(self, after: int, through: int) -> DataFrame:
         """The rows of the versions in a range. Other versions' files are not even listed."""
-        return self._read(f"version={version}" for version in self.versions() if after < version <= through)
+        return self._read(
+            f"version={version}" for version in self.versions() if after < version <= through
+        )
 
     def write(self, version: int, rows: DataFrame, **aggregates: Column) -> dict:
         """Store ``rows``, cast to the table's schema, and return ``aggregates`` over them.
@@ -64,7 +66,9 @@ class AppendTable:
         if version in self.versions():
             return {}
         observed, measurements = observe(rows, **aggregates)
-        self._conform(observed).write.mode("overwrite").parquet(f"{self.folder.path}/version={version}")
+        self._conform(observed).write.mode("overwrite").parquet(
+            f"{self.folder.path}/version={version}"
+        )
         self._commit(version)
         return measurements()
 
@@ -76,7 +80,9 @@ class AppendTable:
         self.folder.touch(f"version={version}/{_MARKER}")
 
     def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
-        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        casts = (
+            f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema
+        )
         return rows.selectExpr(*casts, *also)
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
@@ -98,12 +104,20 @@ class MergeTable(AppendTable):
     """A table whose rows change. A version holds new copies of only the partitions it changed.
 
     ``partition`` is an integer expression over the table's columns, with a modest number of values.
-    A replaced version stays on disk for ``grace_versions`` further writes, so that running reads can finish.
+    A replaced version stays on disk for ``grace_versions`` further writes, so that running reads
+    can finish.
     """
 
     partition_columns = ("version", "part")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, grace_versions: int = 30) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column,
+        grace_versions: int = 30,
+    ) -> None:
         super().__init__(spark, path, schema)
         self._partition = partition
         self._grace_versions = grace_versions
@@ -121,22 +135,34 @@ class MergeTable(AppendTable):
         return self._read(folder for part, folder in self.partitions().items() if part in wanted)
 
     def merge(
-        self, version: int, delta: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **aggregates: Column
+        self,
+        version: int,
+        delta: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        **aggregates: Column,
     ) -> dict:
         """Replace the partitions that ``delta`` touches by ``combine(their rows, delta)``, once per version."""
         if version in self.versions():
             return {}
         delta, measured = checkpoint_and_measure(delta, touched=F.collect_set(self._partition))
         touched = measured["touched"]
-        return self.write(version, combine(self.read_partitions(touched), delta), touched, **aggregates)
+        return self.write(
+            version, combine(self.read_partitions(touched), delta), touched, **aggregates
+        )
 
-    def write(self, version: int, rows: DataFrame, replaced: Collection[int] = (), **aggregates: Column) -> dict:
+    def write(
+        self, version: int, rows: DataFrame, replaced: Collection[int] = (), **aggregates: Column
+    ) -> dict:
         """Replace the partitions that ``rows`` fall into, and empty any others among ``replaced``."""
         if version in self.versions():
             return {}
         clustered = rows.withColumn("part", self._partition).hint("rebalance", "part")
         observed, measurements = observe(clustered, **aggregates)
-        writer = self._conform(observed, "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = (
+            self._conform(observed, "part")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+        )
         writer.parquet(f"{self.folder.path}/version={version}", partitionBy="part")
         filled = {_numbers_in(entry)[1] for entry in self.folder.glob(f"version={version}/part=*")}
         for part in set(replaced) - filled:
@@ -147,7 +173,9 @@ class MergeTable(AppendTable):
         return measurements()
 
     def _partitions_in(self, versions: Collection[int]) -> dict[int, str]:
-        copies = sorted((_numbers_in(folder), folder) for folder in self.folder.glob("version=*/part=*"))
+        copies = sorted(
+            (_numbers_in(folder), folder) for folder in self.folder.glob("version=*/part=*")
+        )
         wanted = set(versions)
         return {part: folder for (version, part), folder in copies if version in wanted}
 

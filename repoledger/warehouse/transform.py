@@ -14,7 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repoledger.operators.commits import MASTER, MAX_COMMITS_PER_PUSH, count_daily, extract_commits, upsert_daily
+from repoledger.operators.commits import (
+    MASTER,
+    MAX_COMMITS_PER_PUSH,
+    count_daily,
+    extract_commits,
+    upsert_daily,
+)
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.tables import AppendTable, MergeTable
 
@@ -48,7 +54,12 @@ class TransformPass:
         max_commits: int | None = MAX_COMMITS_PER_PUSH,
         id_cursor: bool = False,
     ) -> None:
-        self._warehouse, self._ref, self._max_commits, self._id_cursor = warehouse, ref, max_commits, id_cursor
+        self._warehouse, self._ref, self._max_commits, self._id_cursor = (
+            warehouse,
+            ref,
+            max_commits,
+            id_cursor,
+        )
         self._handled_batch = warehouse.progress.last_version()
         self._last_batch = warehouse.events.last_version()
         progress = warehouse.progress.read().first()
@@ -79,7 +90,9 @@ class TransformPass:
         events = self._warehouse.events.read_added(*added).select("event_id")
         commits = self._warehouse.commits.read_added(*added).select("pos")
         covered = events.unionByName(commits, allowMissingColumns=True)
-        n_events, highest_id, num_commits = covered.agg(F.count("event_id"), F.max("event_id"), F.count("pos")).first()
+        n_events, highest_id, num_commits = (
+            covered.agg(F.count("event_id"), F.max("event_id"), F.count("pos")).first()
+        )
         cursor = max(self.cursor, highest_id or 0)
         progress = {"last_batch": F.lit(self._last_batch), "last_aggregated_id": F.lit(cursor)}
         one_row = self._warehouse.spark.range(1, numPartitions=1)
@@ -88,7 +101,10 @@ class TransformPass:
 
 
 def run_pass(
-    warehouse: Warehouse, ref: str = MASTER, max_commits: int | None = MAX_COMMITS_PER_PUSH, id_cursor: bool = False
+    warehouse: Warehouse,
+    ref: str = MASTER,
+    max_commits: int | None = MAX_COMMITS_PER_PUSH,
+    id_cursor: bool = False,
 ) -> PassReport:
     """Bring the commits and daily tables up to date. With nothing new, nothing is written."""
     current = TransformPass(warehouse, ref, max_commits, id_cursor)
@@ -102,12 +118,19 @@ def run_pass(
     return report
 
 
-def append_commits(commits: AppendTable, events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> None:
+def append_commits(
+    commits: AppendTable, events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> None:
     """Append the commit rows of any events to a table that no pass feeds, skipping events it already has."""
-    commits.append(extract_commits(events, max_commits).join(commits.read(), "event_id", "left_anti"))
+    commits.append(
+        extract_commits(events, max_commits).join(commits.read(), "event_id", "left_anti")
+    )
 
 
 def add_daily_counts(daily: MergeTable, version: int, delta: DataFrame) -> dict[str, int]:
     """Add counts to a daily table unless this version is in it already, and count the changed keys."""
-    counts = {f"keys_{outcome}": F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "updated")}
+    counts = {
+        f"keys_{outcome}": F.count_if(F.col("outcome") == outcome)
+        for outcome in ("inserted", "updated")
+    }
     return daily.merge(version, delta, upsert_daily, **counts)

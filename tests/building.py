@@ -42,7 +42,9 @@ def land(folder: Path, name: str, rows: list[tuple], table: str) -> None:
     pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / f"{name}.parquet")
 
 
-def event(number: int, kind: str, payload: object = None, repo: int = 1, **envelope: object) -> dict:
+def event(
+    number: int, kind: str, payload: object = None, repo: int = 1, **envelope: object
+) -> dict:
     usual = {
         "id": str(number),
         "type": kind,
@@ -55,8 +57,12 @@ def event(number: int, kind: str, payload: object = None, repo: int = 1, **envel
     return usual | envelope
 
 
-def push(number: int, n_commits: int = 1, ref: str = "refs/heads/master", **envelope: object) -> dict:
-    commits = [{"sha": f"{number}-{index}", "author": {"name": "Ann"}} for index in range(n_commits)]
+def push(
+    number: int, n_commits: int = 1, ref: str = "refs/heads/master", **envelope: object
+) -> dict:
+    commits = [
+        {"sha": f"{number}-{index}", "author": {"name": "Ann"}} for index in range(n_commits)
+    ]
     return event(number, "PushEvent", {"ref": ref, "commits": commits}, **envelope)
 
 

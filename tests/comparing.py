@@ -19,7 +19,9 @@ def query(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
+                name
+            )
         return connection.sql(sql).to_arrow_table()
 
 
@@ -39,7 +41,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> Non
     got, wanted = Counter(rows(actual)), Counter(tuple(map(_plain, row)) for row in expected)
     surplus, lacking = (sorted(difference, key=repr) for difference in (got - wanted, wanted - got))
     if surplus or lacking:
-        raise AssertionError(f"{len(surplus)} surplus rows {surplus[:3]}\n{len(lacking)} missing rows {lacking[:3]}")
+        raise AssertionError(
+            f"{len(surplus)} surplus rows {surplus[:3]}\n{len(lacking)} missing rows {lacking[:3]}"
+        )
 
 
 def assert_matches_sql(actual: pa.Table, job: str, data_dir: str) -> None:

@@ -17,12 +17,48 @@ import pyarrow.parquet as pq
 
 from repoledger.sources.tables import SCHEMAS
 
-_WRONG_VALUES = (None, "", "7", "true", 7, -3, True, 1.5, [], ["x"], {}, {"id": "1"}, '{"id":1,"sha":"a"}', 2**63)
+_WRONG_VALUES = (
+    None,
+    "",
+    "7",
+    "true",
+    7,
+    -3,
+    True,
+    1.5,
+    [],
+    ["x"],
+    {},
+    {"id": "1"},
+    '{"id":1,"sha":"a"}',
+    2**63,
+)
 _TIMES = (
-    *("2019-07-01T00:00:00Z", "2019-06-30T17:00:00-07:00", "2019-07-01T00:30:00Z", "2019-07-01T01:00:00.000001Z"),
-    *("2018-12-29T23:59:59Z", "2018-12-30T00:00:00Z", "2019-12-28T23:59:59.9999999Z", "2019-12-29T00:00:00Z"),
-    *("2019-03-10T10:30:00+23:00", "1969-12-31T23:59:59.5Z", "2019-02-30T00:00:00Z", "2019-07-01T24:00:00Z"),
-    *("2019-07-01", "2019-07-01 00:00:00Z", "2019-07-01T00:00:00", "2019-07-01T00:00:00Z\n", "1561939200"),
+    *(
+        "2019-07-01T00:00:00Z",
+        "2019-06-30T17:00:00-07:00",
+        "2019-07-01T00:30:00Z",
+        "2019-07-01T01:00:00.000001Z",
+    ),
+    *(
+        "2018-12-29T23:59:59Z",
+        "2018-12-30T00:00:00Z",
+        "2019-12-28T23:59:59.9999999Z",
+        "2019-12-29T00:00:00Z",
+    ),
+    *(
+        "2019-03-10T10:30:00+23:00",
+        "1969-12-31T23:59:59.5Z",
+        "2019-02-30T00:00:00Z",
+        "2019-07-01T24:00:00Z",
+    ),
+    *(
+        "2019-07-01",
+        "2019-07-01 00:00:00Z",
+        "2019-07-01T00:00:00",
+        "2019-07-01T00:00:00Z\n",
+        "1561939200",
+    ),
     *(1561939200, 0, -1, 10**15),
 )
 _TEXTS = (
@@ -53,7 +89,10 @@ def write_odd_tables(sample_dir: str, target_dir: Path, seed: int = 0) -> str:
 def write_empty_tables(sample_dir: str, target_dir: Path) -> str:
     """Write tables without rows, and return their folder."""
     for name in SCHEMAS:
-        pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), target_dir / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(),
+            target_dir / f"{name}.parquet",
+        )
     return str(target_dir)
 
 
@@ -79,11 +118,19 @@ class _Damage:
 
     def repo_subscriptions(self, row: dict) -> dict:
         since = datetime(2019, 7, 1, tzinfo=UTC) if self._sometimes(0.3) else row["created_at"]
-        return self._with_nulls(row | {"created_at": since}) | {"user_id": self._id(), "repo_id": self._repo_id()}
+        return (
+            self._with_nulls(row | {"created_at": since})
+            | {"user_id": self._id(), "repo_id": self._repo_id()}
+        )
 
     def traffic_hits(self, row: dict) -> dict:
-        edge = self._chance.choice([datetime(2019, 12, 18, tzinfo=UTC), datetime(2020, 1, 1, tzinfo=UTC)])
-        return self._with_nulls(row | {"ts": edge if self._sometimes(0.1) else row["ts"]}) | {"repo_id": self._repo_id()}
+        edge = self._chance.choice(
+            [datetime(2019, 12, 18, tzinfo=UTC), datetime(2020, 1, 1, tzinfo=UTC)]
+        )
+        return (
+            self._with_nulls(row | {"ts": edge if self._sometimes(0.1) else row["ts"]})
+            | {"repo_id": self._repo_id()}
+        )
 
     def _sometimes(self, share: float) -> bool:
         return self._chance.random() < share
@@ -105,7 +152,12 @@ class _Damage:
         if self._sometimes(0.9):
             return damaged
         around = ("{0} x", "{0}{0}", "{0},{0}", "{0}]", "{0}}}", " \t{0} ", "[{0}]")
-        variants = [*(form.format(damaged) for form in around), damaged[:-1], damaged.replace('"', "'"), json.dumps(damaged)]
+        variants = [
+            *(form.format(damaged) for form in around),
+            damaged[:-1],
+            damaged.replace('"', "'"),
+            json.dumps(damaged),
+        ]
         return self._chance.choice(variants)
 
     def _document(self, text: str) -> str:
@@ -114,7 +166,11 @@ class _Damage:
 
     def _inside(self, value: object) -> object:
         if isinstance(value, dict):
-            return {key: self._value(key, member) for key, member in value.items() if self._sometimes(0.99)}
+            return {
+                key: self._value(key, member)
+                for key, member in value.items()
+                if self._sometimes(0.99)
+            }
         if isinstance(value, list):
             return [self._value("", element) for element in value]
         return value
@@ -134,6 +190,9 @@ class _Damage:
             return self._chance.choice(_TIMES)
         if key in ("sha", "head_sha", "after", "before") and self._sometimes(0.3):
             return self._chance.choice(_SHAS)
-        if key in ("message", "body", "title", "description", "login", "email") and self._sometimes(0.15):
+        if (
+            key in ("message", "body", "title", "description", "login", "email")
+            and self._sometimes(0.15)
+        ):
             return self._chance.choice(_TEXTS)
         return self._inside(value)

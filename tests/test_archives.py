@@ -20,13 +20,22 @@ from tests.comparing import assert_same_rows, query_shared, rows
 
 
 def files_in(folder):
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(folder)): path.read_bytes()
+        for path in folder.rglob("*")
+        if path.is_file()
+    }
 
 
 def test_the_manifest_does_not_pad_hours_or_list_the_future(spark):
-    first, last, now = (datetime(2019, 1, 2, hour, minute, tzinfo=UTC) for hour, minute in ((9, 0), (23, 0), (10, 59)))
+    first, last, now = (
+        datetime(2019, 1, 2, hour, minute, tzinfo=UTC)
+        for hour, minute in ((9, 0), (23, 0), (10, 59))
+    )
     manifest = archives.archive_manifest(spark, first, last, "https://host.example/", now)
-    assert rows(manifest.select("url")) == [(f"https://host.example/2019-01-02-{hour}.json.gz",) for hour in (9, 10)]
+    assert rows(manifest.select("url")) == [
+        (f"https://host.example/2019-01-02-{hour}.json.gz",) for hour in (9, 10)
+    ]
     assert archives.archive_manifest(spark, last, last, now=now).isEmpty()
 
 
@@ -35,9 +44,15 @@ def test_downloads_fetch_only_what_the_cache_lacks(spark, tmp_path):
     host.mkdir()
     (host / "a").write_bytes(b"first")
     (host / "folder").mkdir()
-    wanted = frame(spark, [(name, (host / name).as_uri()) for name in ("a", "b", "folder")], "path STRING, url STRING")
+    wanted = frame(
+        spark,
+        [(name, (host / name).as_uri()) for name in ("a", "b", "folder")],
+        "path STRING, url STRING",
+    )
     report = fetch_missing(wanted, str(cache), over_http(2))
-    assert_same_rows(report, [("a", "fetched", 5), ("b", "absent", None), ("folder", "failed", None)])
+    assert_same_rows(
+        report, [("a", "fetched", 5), ("b", "absent", None), ("folder", "failed", None)]
+    )
 
     (host / "a").write_bytes(b"changed")
     (host / "b").write_bytes(b"")
@@ -47,18 +62,39 @@ def test_downloads_fetch_only_what_the_cache_lacks(spark, tmp_path):
 
 
 def test_recorded_answers_stay_inside_the_cache(spark, tmp_path):
-    recorded = [("s/ok", 200, b"x"), ("s/error", 500, b"oops"), ("s/silent", None, b"x"), ("../out", 200, b"y")]
+    recorded = [
+        ("s/ok", 200, b"x"),
+        ("s/error", 500, b"oops"),
+        ("s/silent", None, b"x"),
+        ("../out", 200, b"y"),
+    ]
     answers = frame(spark, recorded, "archive_files")
     report = fetch_missing(answers.select("path"), str(tmp_path / "cache"), from_recorded(answers))
-    assert sorted(rows(report.where("outcome = 'failed'").select("path"))) == [("s/error",), ("s/silent",)]
+    assert sorted(rows(report.where("outcome = 'failed'").select("path"))) == [
+        ("s/error",),
+        ("s/silent",),
+    ]
     assert files_in(tmp_path) == {"cache/s/ok": b"x", "cache/%../out": b"y"}
 
 
 def test_a_file_damaged_anywhere_gives_no_lines(spark, tmp_path):
-    good, noise = gzip.compress(b"a\r\n\nb\xffc\r"), random.Random(5).randbytes(1_500_000).hex().encode()
+    good, noise = (
+        gzip.compress(b"a\r\n\nb\xffc\r"),
+        random.Random(5).randbytes(1_500_000).hex().encode(),
+    )
     # Made-up damage: cut, followed by other bytes, with a wrong checksum, and not gzip at all.
-    damaged = {"cut": good[:-3], "tail": good + b"\0", "sum": good[:-8] + bytes(8), "page": b"<html>", "none": b""}
-    intact = {"good": good, "two": gzip.compress(b"a") + gzip.compress(b"b\n"), "empty": gzip.compress(b"")}
+    damaged = {
+        "cut": good[:-3],
+        "tail": good + b"\0",
+        "sum": good[:-8] + bytes(8),
+        "page": b"<html>",
+        "none": b"",
+    }
+    intact = {
+        "good": good,
+        "two": gzip.compress(b"a") + gzip.compress(b"b\n"),
+        "empty": gzip.compress(b""),
+    }
     intact["long"] = gzip.compress(noise + b"\n" + b"z\n" * 600_000, 1)
     files = frame(spark, list((damaged | intact).items()), "path STRING, content BINARY")
 
@@ -81,13 +117,17 @@ def test_the_file_scan_agrees_with_the_gzip_module(spark, small_dir):
             expected.append((file["path"], False, 0, 0, 0))
         else:
             lines = text.splitlines()
-            expected.append((file["path"], True, len(lines), len(text), max(map(len, lines), default=0)))
+            expected.append(
+                (file["path"], True, len(lines), len(text), max(map(len, lines), default=0))
+            )
     assert_same_rows(ingestion.archive_file_scan(spark, small_dir), expected)
 
 
 def test_the_lines_of_a_large_archive_are_dealt_out(spark, tmp_path):
     write_archive(tmp_path, "2019-01-01-0.json.gz", *(f"{number}\r" for number in range(1000)))
-    lines = archives.read_archives(spark, {f"{tmp_path}/2019-01-01-0.json.gz": 4000}, bytes_per_task=1000)
+    lines = archives.read_archives(
+        spark, {f"{tmp_path}/2019-01-01-0.json.gz": 4000}, bytes_per_task=1000
+    )
     assert_same_rows(lines, [("2019-01-01-0.json.gz", str(number)) for number in range(1000)])
     assert lines.select(F.spark_partition_id()).distinct().count() == 4
 
@@ -108,7 +148,10 @@ def test_each_faulty_line_gets_its_first_reason(spark):
         '{"id": 8, "extra": 1}': (None, 8),
     }
     decoded = decode_lines(frame(spark, [(line,) for line in expected], "line STRING"))
-    assert {line: tuple(rest) for line, *rest in rows(decoded.select("line", "reason", "event_id"))} == expected
+    assert (
+        {line: tuple(rest) for line, *rest in rows(decoded.select("line", "reason", "event_id"))}
+        == expected
+    )
 
 
 def test_the_stored_form_drops_only_unknown_and_null_keys(spark, data_dir):
@@ -126,16 +169,33 @@ def test_the_stored_form_drops_only_unknown_and_null_keys(spark, data_dir):
     )
     expected = []
     for *fields, line in lines:
-        kept = {key: value for key, value in json.loads(line).items() if key in STORED_KEYS and value is not None}
+        kept = {
+            key: value
+            for key, value in json.loads(line).items()
+            if key in STORED_KEYS and value is not None
+        }
         expected.append((*fields, canonical(kept)))
-    decoded = [(*fields, canonical(json.loads(data))) for *fields, data in rows(ingestion.event_decode(spark, data_dir))]
+    decoded = [
+        (*fields, canonical(json.loads(data)))
+        for *fields, data in rows(ingestion.event_decode(spark, data_dir))
+    ]
     assert sorted(decoded, key=repr) == sorted(expected, key=repr)
 
 
 def test_unusable_pages_and_elements_are_named(spark):
     pages = [page_row(1, {"id": "5"}, None, {}), page_row(2), (3, START, 304, None, None)]
-    pages += [(4, START, 403, None, "[]"), (5, START, 200, None, '[{"id": "6"}'), (6, START, None, None, None)]
-    decoded = decode_pages(frame(spark, pages, "poll_pages")).select("poll_id", "pos", "event_id", "reason")
+    pages += [
+        (4, START, 403, None, "[]"),
+        (5, START, 200, None, '[{"id": "6"}'),
+        (6, START, None, None, None),
+    ]
+    decoded = decode_pages(frame(spark, pages, "poll_pages")).select(
+        "poll_id", "pos", "event_id", "reason"
+    )
     elements = [(1, 0, 5, None), (1, 1, None, "not_object"), (1, 2, None, "missing_id")]
-    whole_pages = [(4, None, None, "bad_status"), (5, None, None, "not_array"), (6, None, None, "bad_status")]
+    whole_pages = [
+        (4, None, None, "bad_status"),
+        (5, None, None, "not_array"),
+        (6, None, None, "bad_status"),
+    ]
     assert_same_rows(decoded, elements + whole_pages)

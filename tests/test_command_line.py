@@ -15,7 +15,17 @@ def test_fetch_then_load_then_follow_the_live_feed(spark, tmp_path):
     write_archive(host, "2019-06-01-1.json.gz", push(1, 2))
     land(landing, "page", [page_row(1, push(1, 2), push(2))], "poll_pages")
 
-    main(["fetch", f"{host.as_uri()}/", "2019-06-01T00", "2019-06-01T02", cache, "--connections", "2"])
+    main(
+        [
+            "fetch",
+            f"{host.as_uri()}/",
+            "2019-06-01T00",
+            "2019-06-01T02",
+            cache,
+            "--connections",
+            "2",
+        ]
+    )
     main(["load", cache, root])
     main(["live", str(landing), root, "--once"])
     assert rows(Warehouse(spark, root).daily_commits.read().select("num_commits")) == [(3,)]

@@ -59,7 +59,9 @@ def test_merge_time_quantiles(spark, data_dir):
         """,
         data_dir,
     )
-    estimated = {month: rest for month, *rest in rows(collaboration.approx_merge_time(spark, data_dir))}
+    estimated = {
+        month: rest for month, *rest in rows(collaboration.approx_merge_time(spark, data_dir))
+    }
     assert len(estimated) == len(exact) > 0
     for month, durations in exact:
         n_pulls, *quantiles = estimated[month]
@@ -83,7 +85,10 @@ def test_heavy_hitters(spark, data_dir):
     for scope, item_id, n_events, n_total in exact:
         if (scope, item_id) in listed:
             assert n_events >= 0.004 * n_total
-            assert listed.pop((scope, item_id)) == (pytest.approx(n_events, abs=0.001 * n_total), n_total)
+            assert listed.pop((scope, item_id)) == (
+                pytest.approx(n_events, abs=0.001 * n_total),
+                n_total,
+            )
         else:
             assert n_events < 0.005 * n_total
     assert not listed
@@ -91,5 +96,7 @@ def test_heavy_hitters(spark, data_dir):
 
 def test_heavy_hitters_among_far_more_ids_than_the_sketch_tracks(spark):
     repo_id = "CASE WHEN id % 200 = 0 THEN 1 WHEN id % 256 = 1 THEN 2 ELSE id + 10 END"
-    events = spark.range(1_000_000).selectExpr("id AS event_id", f"{repo_id} AS repo_id", "'{}' AS data")
+    events = spark.range(1_000_000).selectExpr(
+        "id AS event_id", f"{repo_id} AS repo_id", "'{}' AS data"
+    )
     assert rows(heavy_hitters(events)) == [("repo", 1, pytest.approx(5000, abs=500), 1_000_000)]

@@ -21,7 +21,9 @@ def evaluate(spark, texts, column):
 
 
 def read(spark, values, field):
-    documents = frame(spark, [(one, f'{{"v": {one}, "after": 1}}') for one in values], "v STRING, doc STRING")
+    documents = frame(
+        spark, [(one, f'{{"v": {one}, "after": 1}}') for one in values], "v STRING, doc STRING"
+    )
     parsed = with_fields(documents, "doc", result=field, after=integer("after"))
     assert parsed.where("after IS NULL").isEmpty()
     return dict(rows(parsed.select("v", "result")))
@@ -39,7 +41,13 @@ def test_only_json_booleans_are_booleans(spark):
 
 
 def test_any_value_reads_as_text(spark):
-    expected = {'"a\\n\\u00e9"': "a\né", "12": "12", "null": None, '"null"': "null", '{"a": 1}': '{"a":1}'}
+    expected = {
+        '"a\\n\\u00e9"': "a\né",
+        "12": "12",
+        "null": None,
+        '"null"': "null",
+        '{"a": 1}': '{"a":1}',
+    }
     assert read(spark, expected, text("v")) == expected
 
 
@@ -62,7 +70,20 @@ def test_keys_match_exactly(spark):
 def test_an_object_must_be_whole_and_alone(spark):
     whole = ["{}", ' {"a": 1} ', '{"a": 1, "a": 2}']
     # Made-up broken JSON.
-    broken = ["", "null", "[{}]", '"{}"', '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    broken = [
+        "",
+        "null",
+        "[{}]",
+        '"{}"',
+        '{"a": 1',
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+    ]
     found = evaluate(spark, whole + broken, object_members("doc").isNotNull())
     assert found == dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
 
@@ -82,9 +103,25 @@ def test_paths_can_be_built_per_row(spark):
 
 def test_times_are_unix_seconds_or_rfc_3339(spark):
     instant = datetime(2019, 6, 1, 12)
-    same = ["1559390400", '"2019-06-01T12:00:00Z"', '"2019-06-01T05:00:00.000-07:00"', '"2019-06-02T11:00:00+23:00"']
-    unreadable = ['"1559390400"', "1559390400.0", "1559390400000", '"2019-06-01"', '"2019-06-01T12:00:00"']
-    impossible = ['"2019-02-29T00:00:00Z"', '"0000-12-31T00:00:00Z"', '"0001-01-01T00:00:00+01:00"', "true"]
+    same = [
+        "1559390400",
+        '"2019-06-01T12:00:00Z"',
+        '"2019-06-01T05:00:00.000-07:00"',
+        '"2019-06-02T11:00:00+23:00"',
+    ]
+    unreadable = [
+        '"1559390400"',
+        "1559390400.0",
+        "1559390400000",
+        '"2019-06-01"',
+        '"2019-06-01T12:00:00"',
+    ]
+    impossible = [
+        '"2019-02-29T00:00:00Z"',
+        '"0000-12-31T00:00:00Z"',
+        '"0001-01-01T00:00:00+01:00"',
+        "true",
+    ]
     expected = dict.fromkeys(same, instant) | dict.fromkeys(unreadable + impossible)
     expected["0"] = datetime(1970, 1, 1)
     expected['"0001-01-01T00:00:00Z"'] = datetime(1, 1, 1)
@@ -95,13 +132,22 @@ def test_times_are_unix_seconds_or_rfc_3339(spark):
 def test_the_calendar_is_utc_in_any_session(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     instant = F.lit("2019-08-31T23:30:00Z").cast("timestamp")
-    parts = [times.utc_day(instant), times.utc_month(instant), times.utc_hour(instant), times.week_start(times.utc_day(instant))]
-    assert rows(spark.range(1).select(*parts)) == [(date(2019, 8, 31), date(2019, 8, 1), 23, date(2019, 8, 25))]
+    parts = [
+        times.utc_day(instant),
+        times.utc_month(instant),
+        times.utc_hour(instant),
+        times.week_start(times.utc_day(instant)),
+    ]
+    assert rows(spark.range(1).select(*parts)) == [
+        (date(2019, 8, 31), date(2019, 8, 1), 23, date(2019, 8, 25))
+    ]
 
 
 def test_only_ascii_case_is_folded(spark):
     assert evaluate(spark, ["ÄB"], ascii_lower("doc")) == {"ÄB": "Äb"}
-    assert evaluate(spark, ["Über_Cache 2x"], words("doc")) == {"Über_Cache 2x": ("Über", "cache", "2x")}
+    assert evaluate(spark, ["Über_Cache 2x"], words("doc")) == {
+        "Über_Cache 2x": ("Über", "cache", "2x")
+    }
 
 
 def test_keywords_are_whole_words_taken_literally(spark):

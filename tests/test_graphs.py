@@ -36,7 +36,9 @@ def test_roots_and_depths(spark, parents):
     expected = []
     for node, parent in parents.items():
         path = ancestry(node, parents)
-        expected.append((node, parent, *((None, None) if path[-1] in parents else (path[-1], len(path) - 1))))
+        expected.append(
+            (node, parent, *((None, None) if path[-1] in parents else (path[-1], len(path) - 1)))
+        )
     assert_same_rows(graphs.follow_to_roots(frame(spark, list(parents.items()), LINKS)), expected)
 
 
@@ -56,7 +58,9 @@ def test_components_of_shuffled_paths(spark):
     paths = [nodes[:100], nodes[100:118], nodes[118:]]
     edges = [edge for path in paths for edge in zip(path, path[1:])] + [(nodes[0], nodes[0])]
     components = graphs.connected_components(frame(spark, edges * 2, "node BIGINT, other BIGINT"))
-    assert_same_rows(components, [(node, min(path)) for path in paths for node in path if node != min(path)])
+    assert_same_rows(
+        components, [(node, min(path)) for path in paths for node in path if node != min(path)]
+    )
 
 
 def test_influence_equals_twenty_full_pagerank_iterations(spark, data_dir):
@@ -76,27 +80,46 @@ def test_influence_equals_twenty_full_pagerank_iterations(spark, data_dir):
         scores = received
 
     ranked = rows(discovery.repo_influence_rank(spark, data_dir))
-    assert {("repo", repo): n for repo, _, n in ranked} == {node: n for node, n in degrees.items() if node[0] == "repo"}
+    assert {("repo", repo): n for repo, _, n in ranked} == {
+        node: n for node, n in degrees.items() if node[0] == "repo"
+    }
     assert all(score == pytest.approx(scores["repo", repo], rel=1e-9) for repo, score, _ in ranked)
 
 
-@pytest.mark.parametrize(("min_common", "prolific_above"), [(2, 1000), (2, 20), (2, 0), (1, 20), (3, 6)])
+@pytest.mark.parametrize(
+    ("min_common", "prolific_above"), [(2, 1000), (2, 20), (2, 0), (1, 20), (3, 6)]
+)
 def test_neighbours_are_exact_whoever_counts_as_prolific(spark, min_common, prolific_above):
     chance = random.Random(4)
     sizes = [80, 70, 40, 25, *(chance.randrange(1, 10) for _ in range(40))]
-    uses = [(item, user) for user, size in enumerate(sizes) for item in chance.sample(range(80), size)]
+    uses = [
+        (item, user) for user, size in enumerate(sizes) for item in chance.sample(range(80), size)
+    ]
     users = {item: {user for used, user in uses if used == item} for item in range(80)}
     expected = []
     for item, own in users.items():
-        overlaps = [(other, len(own & theirs), len(own | theirs)) for other, theirs in users.items() if other != item]
-        scored = [(item, other, both, both / either) for other, both, either in overlaps if both >= min_common]
+        overlaps = [
+            (other, len(own & theirs), len(own | theirs))
+            for other, theirs in users.items()
+            if other != item
+        ]
+        scored = [
+            (item, other, both, both / either)
+            for other, both, either in overlaps
+            if both >= min_common
+        ]
         best = sorted(scored, key=lambda row: (-row[3], -row[2], row[1]))[:5]
         expected += [(*row, position) for position, row in enumerate(best, 1)]
-    found = most_similar_items(frame(spark, uses, "item BIGINT, user BIGINT"), 5, min_common, prolific_above)
+    found = most_similar_items(
+        frame(spark, uses, "item BIGINT, user BIGINT"), 5, min_common, prolific_above
+    )
     assert_same_rows(found, expected)
 
 
 def test_bots_that_use_everything_cause_no_quadratic_work(spark):
     uses = spark.range(300_000).selectExpr("id DIV 3 AS item", "id % 3 AS user")
     found = most_similar_items(uses, limit=2, min_common=2).where("item IN (0, 99999)")
-    assert_same_rows(found.select("item", "other", "n_common"), [(0, 1, 3), (0, 2, 3), (99999, 0, 3), (99999, 1, 3)])
+    assert_same_rows(
+        found.select("item", "other", "n_common"),
+        [(0, 1, 3), (0, 2, 3), (99999, 0, 3), (99999, 1, 3)],
+    )

@@ -32,7 +32,10 @@ def test_a_multiplying_join_is_complete_and_spread_out(spark):
     right = spark.range(30).selectExpr("if(id < 10, 0, id * 100 - 1) AS key", "id AS b")
     joined = spread_join(left, right, ["key"], rows_per_block=20)
     assert_same_rows(joined, rows(left.join(right, "key")))
-    assert max(n_rows for _, n_rows in rows(joined.groupBy(F.spark_partition_id()).count())) < 19_000 / 3
+    assert (
+        max(n_rows for _, n_rows in rows(joined.groupBy(F.spark_partition_id()).count()))
+        < 19_000 / 3
+    )
 
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(5, True), (6, False)])
@@ -43,7 +46,9 @@ def test_only_counted_small_sides_are_broadcast(spark, n_rows, is_broadcast):
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
 def test_stored_keys_win_and_then_the_first_arrival(spark, limit, is_broadcast):
-    arrivals = frame(spark, [(1, "new"), (2, "b"), (2, "a"), (2, "a"), (5, None)], "id BIGINT, value STRING")
+    arrivals = frame(
+        spark, [(1, "new"), (2, "b"), (2, "a"), (2, "a"), (5, None)], "id BIGINT, value STRING"
+    )
     existing = frame(spark, [(1, "old"), (3, "old"), (9, "old")], "id BIGINT, value STRING")
     fresh = new_rows(arrivals, existing, "id", ["value"], broadcast_bytes=limit)
     assert_same_rows(fresh, [(2, "a"), (5, None)])

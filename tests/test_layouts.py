@@ -34,14 +34,23 @@ def test_shards_are_even_when_ids_follow_a_pattern(spark):
 
 def test_any_number_of_shard_tables_merge(spark):
     day = date(2019, 6, 1)
-    shards = [frame(spark, [(1, name, day, 2, shard)], "shard_counts") for shard, name in enumerate([None, "a", "b"])]
+    shards = [
+        frame(spark, [(1, name, day, 2, shard)], "shard_counts")
+        for shard, name in enumerate([None, "a", "b"])
+    ]
     assert rows(merge_shard_counts(*shards)) == [(1, day, None, 6, 3, True)]
 
 
 def test_lookups_skip_months_and_push_values_to_the_scan(spark, tmp_path, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     commits = IndexedCommits(spark, str(tmp_path / "commits"))
-    commits.write(extract_commits(stored(spark, push(1), push(2, created_at="2019-08-01T00:00:00Z"), push(3, created_at=None))))
+    commits.write(
+        extract_commits(
+            stored(
+                spark, push(1), push(2, created_at="2019-08-01T00:00:00Z"), push(3, created_at=None)
+            )
+        )
+    )
     recent = commits.find(since=datetime(2019, 8, 1, tzinfo=UTC)).select("sha")
     assert rows(recent) == [("2-0",)]
     assert ">= 201908" in final_plan(recent).partition("PartitionFilters")[2]
@@ -54,7 +63,10 @@ def test_the_database_keeps_stored_rows_and_every_character(spark):
     text = "'\"\\ \U0001f680" * 20_000
     table = EventsInDatabase(spark, embedded_database(spark))
     table.insert_new(frame(spark, [(1, 1, text, 1)], "event_store"), writers=1)
-    table.insert_new(frame(spark, [(1, 2, "other", 2), (-5, 0, "", 2), (2**62, 3, "x", 2)], "event_store"), writers=3)
+    table.insert_new(
+        frame(spark, [(1, 2, "other", 2), (-5, 0, "", 2), (2**62, 3, "x", 2)], "event_store"),
+        writers=3,
+    )
     assert_same_rows(table.read(readers=4), [(1, 1, text), (-5, 0, ""), (2**62, 3, "x")])
 
 
@@ -76,4 +88,8 @@ def test_the_password_is_only_a_connection_property():
     # The host and the password are made up for the test.
     database = Database("jdbc:mysql://db.example/events", "loader", "made-up-password", tls=True)
     assert "made-up-password" not in repr(database)
-    assert database.properties == {"user": "loader", "password": "made-up-password", "sslMode": "VERIFY_IDENTITY"}
+    assert database.properties == {
+        "user": "loader",
+        "password": "made-up-password",
+        "sslMode": "VERIFY_IDENTITY",
+    }

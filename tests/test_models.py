@@ -32,7 +32,9 @@ def test_merge_predictions_rank_held_out_pull_requests(spark, large_dir, tmp_pat
     assert_same_rows(result.predictions.drop("probability"), held_out)
 
     scored = rows(result.predictions.select("merged", "probability"))
-    merged, refused = ([chance for label, chance in scored if label is wanted] for wanted in (True, False))
+    merged, refused = (
+        [chance for label, chance in scored if label is wanted] for wanted in (True, False)
+    )
     area = sum(high > low for high in merged for low in refused) / (len(merged) * len(refused))
     assert area >= 0.70
     assert abs(result.metrics["area_under_roc"] - area) < 0.01
@@ -86,12 +88,20 @@ def test_recommendations_are_new_to_the_user_and_beat_the_most_starred(spark, la
         assert len(scores) == 10
         assert set(scores) <= candidates - known[user]
         assert list(scores.values()) == sorted(scores.values(), reverse=True)
-    assert result.metrics["hits"] == sum(bool(later[user] & set(scores)) for user, scores in lists.items())
+    assert result.metrics["hits"] == sum(
+        bool(later[user] & set(scores)) for user, scores in lists.items()
+    )
     assert result.metrics["hits"] > result.metrics["most_starred_hits"]
 
 
 def test_a_user_with_few_candidates_gets_them_all(spark, tmp_path):
     given = [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3)]
-    events = stored(spark, *(event(id_, "WatchEvent", repo=repo, actor={"id": user}) for id_, (user, repo) in enumerate(given)))
+    events = stored(
+        spark,
+        *(
+            event(id_, "WatchEvent", repo=repo, actor={"id": user})
+            for id_, (user, repo) in enumerate(given)
+        ),
+    )
     result = recommendations.backtest(events, STAR_TRAINING_CUTOFF, str(tmp_path / "model"))
     assert_same_rows(result.predictions.drop("score"), [(1, 1, 2), (1, 2, 3), (2, 1, 3)])

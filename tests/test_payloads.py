@@ -30,8 +30,14 @@ def test_every_record_reaches_its_table_with_its_subject(spark, data_dir):
         if kind not in KNOWN_TYPES:
             continue
         payload = json.loads(written or "null")
-        declared = {name: payload.get(name) for name in PAYLOAD_SCHEMAS[kind].names if isinstance(payload, dict)}
-        ids = (declared[name].get("id") for name in SUBJECTS if isinstance(declared.get(name), dict))
+        declared = {
+            name: payload.get(name)
+            for name in PAYLOAD_SCHEMAS[kind].names
+            if isinstance(payload, dict)
+        }
+        ids = (
+            declared[name].get("id") for name in SUBJECTS if isinstance(declared.get(name), dict)
+        )
         subject_id = next((one for one in ids if type(one) is int and one < 2**63), None)
         action = declared.get("action")
         if action is not None and not isinstance(action, str):
@@ -42,20 +48,47 @@ def test_every_record_reaches_its_table_with_its_subject(spark, data_dir):
 
 def test_wrong_types_are_flagged_and_spare_the_other_fields(spark, tmp_path):
     intact = {"id": 1, "created_at": NOON, "labels": [{"name": "bug"}]}
-    damaged = {"id": "one", "created_at": 1559390400, "closed_at": "2019-06-01", "labels": [7, {"name": "bug"}]}
-    events = stored(spark, event(1, "IssuesEvent", {"issue": intact}), event(2, "BadgeEvent"), event(3, "WatchEvent"))
+    damaged = {
+        "id": "one",
+        "created_at": 1559390400,
+        "closed_at": "2019-06-01",
+        "labels": [7, {"name": "bug"}],
+    }
+    events = stored(
+        spark,
+        event(1, "IssuesEvent", {"issue": intact}),
+        event(2, "BadgeEvent"),
+        event(3, "WatchEvent"),
+    )
     tables = TypedTables(spark, str(tmp_path))
     written = tables.write(payload_records(events, delivered(spark, "issues", {"issue": damaged})))
     assert written == ["IssuesEvent", "WatchEvent"]
 
-    issues = tables.read("IssuesEvent").select("is_damaged", "issue.id", "issue.created_at", "issue.closed_at", "issue.labels.name")
+    issues = tables.read("IssuesEvent").select(
+        "is_damaged", "issue.id", "issue.created_at", "issue.closed_at", "issue.labels.name"
+    )
     noon = datetime(2019, 6, 1, 12)
-    assert_same_rows(issues, [(False, 1, noon, None, ["bug"]), (True, None, noon, None, [None, "bug"])])
+    assert_same_rows(
+        issues, [(False, 1, noon, None, ["bug"]), (True, None, noon, None, [None, "bug"])]
+    )
 
 
 def test_unknown_payloads_become_key_and_value_rows(spark):
-    payload = {"a.B": "x\n", "n": 9007199254740993, "quoted": "1", "ok": False, "no": None, "in": {"z": [1, "é"], "a": {}}}
-    events = stored(spark, event(1, "BadgeEvent", payload), event(2, "BadgeEvent", [1]), event(3, "PushEvent", payload), event(4, None, payload))
+    payload = {
+        "a.B": "x\n",
+        "n": 9007199254740993,
+        "quoted": "1",
+        "ok": False,
+        "no": None,
+        "in": {"z": [1, "é"], "a": {}},
+    }
+    events = stored(
+        spark,
+        event(1, "BadgeEvent", payload),
+        event(2, "BadgeEvent", [1]),
+        event(3, "PushEvent", payload),
+        event(4, None, payload),
+    )
     expected = [
         ("a.B", "string", "x\n"),
         ("n", "number", "9007199254740993"),
@@ -68,18 +101,36 @@ def test_unknown_payloads_become_key_and_value_rows(spark):
 
 
 def test_a_repeated_key_gives_one_row(spark):
-    events = frame(spark, [(1, 1, '{"type": "BadgeEvent", "payload": {"a": 1, "a": 1, "b": 2}}', 1)], "event_store")
-    assert sorted(rows(unknown_payload_fields(events).select("field", "value"))) == [("a", "1"), ("b", "2")]
+    events = frame(
+        spark,
+        [(1, 1, '{"type": "BadgeEvent", "payload": {"a": 1, "a": 1, "b": 2}}', 1)],
+        "event_store",
+    )
+    assert sorted(rows(unknown_payload_fields(events).select("field", "value"))) == [
+        ("a", "1"),
+        ("b", "2"),
+    ]
 
 
 def test_unknown_payloads_agree_with_python(spark, data_dir):
-    kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    kinds = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        list: "array",
+        dict: "object",
+    }
     expected = []
-    for event_id, kind, written in query_shared("SELECT event_id, type, CAST(payload AS VARCHAR) FROM stored_events", data_dir):
+    for event_id, kind, written in query_shared(
+        "SELECT event_id, type, CAST(payload AS VARCHAR) FROM stored_events", data_dir
+    ):
         payload = json.loads(written or "null")
         if kind is not None and kind not in KNOWN_TYPES and isinstance(payload, dict):
             for key, value in payload.items():
-                as_json = json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+                as_json = json.dumps(
+                    value, separators=(",", ":"), sort_keys=True, ensure_ascii=False
+                )
                 shown = value if value is None or isinstance(value, str) else as_json
                 expected.append((event_id, key, kind, kinds.get(type(value), "null"), shown))
     assert_same_rows(ingestion.payload_untyped(spark, data_dir), expected)

@@ -23,15 +23,27 @@ def test_daily_counts_parse_once_and_shuffle_once(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "job", ["event_decode", "webhook_payload", "webhook_verify", "received_feed", "co_starred_repos", "trending_repos"]
+    "job",
+    [
+        "event_decode",
+        "webhook_payload",
+        "webhook_verify",
+        "received_feed",
+        "co_starred_repos",
+        "trending_repos",
+    ],
 )
 def test_jobs_stay_in_the_jvm_and_join_on_keys(spark, small_dir, job):
     plan = final_plan(all_jobs()[job](spark, small_dir))
-    assert not any(step in plan for step in ("Python", "Pandas", "NestedLoop", "Cartesian", "SinglePartition"))
+    assert not any(
+        step in plan for step in ("Python", "Pandas", "NestedLoop", "Cartesian", "SinglePartition")
+    )
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    assert "EqualTo(event_name,status)" in final_plan(collaboration.combined_status(spark, small_dir))
+    assert (
+        "EqualTo(event_name,status)" in final_plan(collaboration.combined_status(spark, small_dir))
+    )
     assert "GreaterThanOrEqual(ts," in final_plan(activity.traffic_series(spark, small_dir))
 
 

@@ -16,7 +16,11 @@ from tests.comparing import assert_same_rows, rows
 
 _chance = random.Random(1)
 ROWS = [
-    (_chance.choice(["hot", "hot", "hot", None, f"small{id_ % 20}"]), _chance.choice([None, 1, 2, 3]), id_)
+    (
+        _chance.choice(["hot", "hot", "hot", None, f"small{id_ % 20}"]),
+        _chance.choice([None, 1, 2, 3]),
+        id_,
+    )
     for id_ in range(2000)
 ]
 GROUPS = [
@@ -38,27 +42,36 @@ def test_running_sums_and_previous_values(table):
     for group in GROUPS:
         sums = list(accumulate(row[2] for row in group))
         before = [None, *(row[1] for row in group[:-1])]
-        expected += [(row[2], *added, sums[-1]) for row, *added in zip(group, before, sums, strict=True)]
+        expected += [
+            (row[2], *added, sums[-1]) for row, *added in zip(group, before, sums, strict=True)
+        ]
     assert_same_rows(scanned.select("id", "previous_value", "sum", "sum_total"), expected)
 
 
 def test_positions_over_a_whole_table(table):
     numbered = with_position(table, [], [F.desc("id")], total="n")
-    assert_same_rows(numbered.select("id", "position", "n"), [(id_, 2000 - id_, 2000) for id_ in range(2000)])
+    assert_same_rows(
+        numbered.select("id", "position", "n"), [(id_, 2000 - id_, 2000) for id_ in range(2000)]
+    )
 
 
 def test_several_orders_at_once(table):
     numbered = with_positions(table, ["key"], "id", up=F.col("value"), down=-F.col("id"))
     expected = []
     for group in GROUPS:
-        up, down = sorted(group, key=lambda row: (row[1] or 9, row[2])), sorted(group, key=lambda row: -row[2])
+        up, down = (
+            sorted(group, key=lambda row: (row[1] or 9, row[2])),
+            sorted(group, key=lambda row: -row[2]),
+        )
         expected += [(*row, up.index(row) + 1, down.index(row) + 1) for row in group]
     assert_same_rows(numbered, expected)
 
 
 @pytest.mark.parametrize("limit", [1, 30, 1100])
 def test_top_rows_with_and_without_totals(table, limit):
-    expected = [(*row, place, len(group)) for group in GROUPS for place, row in enumerate(group[:limit], 1)]
+    expected = [
+        (*row, place, len(group)) for group in GROUPS for place, row in enumerate(group[:limit], 1)
+    ]
     assert_same_rows(top_rows(table, ["key"], ORDER, limit, total="n"), expected)
     assert_same_rows(top_rows(table, ["key"], ORDER, limit), [row[:-1] for row in expected])
 
@@ -72,7 +85,10 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, configure):
 
 def test_first_and_last_rows_put_nulls_first(table):
     assert_same_rows(earliest(table, ["key"], ORDER), [group[0] for group in GROUPS])
-    assert_same_rows(latest(table, ["key"], ORDER, n=F.count("*")), [(*group[-1], len(group)) for group in GROUPS])
+    assert_same_rows(
+        latest(table, ["key"], ORDER, n=F.count("*")),
+        [(*group[-1], len(group)) for group in GROUPS],
+    )
 
 
 def test_pages_by_number_and_by_last_id(spark):

@@ -33,15 +33,28 @@ def ranked_per_request(result):
 @pytest.fixture(scope="module")
 def issue_events(spark):
     details = [
-        {"labels": [{"name": "bug"}, {"name": "ui"}], "milestone": {"number": 4}, "comments": 5, "body": "cache"},
+        {
+            "labels": [{"name": "bug"}, {"name": "ui"}],
+            "milestone": {"number": 4},
+            "comments": 5,
+            "body": "cache",
+        },
         {"labels": [{"name": "bug"}], "assignee": {"login": "bo"}, "body": "Cache, cache @Cy"},
         {"state": "closed", "user": {"login": "di"}, "comments": 1, "body": "cache x@cy"},
     ]
     snapshots = [
-        {"number": number, "state": "open", "created_at": june(number), "updated_at": june(4 - number)} | detail
+        {
+            "number": number,
+            "state": "open",
+            "created_at": june(number),
+            "updated_at": june(4 - number),
+        }
+        | detail
         for number, detail in enumerate(details, 1)
     ]
-    return stored(spark, *(event(issue["number"], "IssuesEvent", {"issue": issue}) for issue in snapshots))
+    return stored(
+        spark, *(event(issue["number"], "IssuesEvent", {"issue": issue}) for issue in snapshots)
+    )
 
 
 def test_issue_filters_and_sorts(issue_events):
@@ -69,7 +82,12 @@ def test_an_unknown_option_is_refused_with_the_valid_ones(issue_events):
 
 def test_pull_filters_and_sorts(spark):
     def opened(number):
-        pull = {"state": "open", "created_at": june(number), "comments": number, "head": {"label": f"ann:b{number}"}}
+        pull = {
+            "state": "open",
+            "created_at": june(number),
+            "comments": number,
+            "head": {"label": f"ann:b{number}"},
+        }
         return event(number, "PullRequestEvent", {"number": number, "pull_request": pull})
 
     requests = {
@@ -79,38 +97,75 @@ def test_pull_filters_and_sorts(spark):
         "newest": PullFilter(),
     }
     listed = pulls.list_pulls(stored(spark, opened(1), opened(2)), requests)
-    assert ranked_per_request(listed) == {"head": [1], "longest": [1, 2], "least popular": [1, 2], "newest": [2, 1]}
+    assert ranked_per_request(listed) == {
+        "head": [1],
+        "longest": [1, 2],
+        "least popular": [1, 2],
+        "newest": [2, 1],
+    }
 
 
 def test_comment_filters_and_sorts(spark):
     def commented(number, kind="IssueCommentEvent"):
         return event(number, kind, {"comment": {"id": number, "updated_at": june(number)}})
 
-    events = stored(spark, commented(1), commented(2), commented(3), commented(4, "CommitCommentEvent"))
-    listed = issues.list_comments(events, kind="issue", since=JUNE_2, sort="updated", direction="desc")
+    events = stored(
+        spark, commented(1), commented(2), commented(3), commented(4, "CommitCommentEvent")
+    )
+    listed = issues.list_comments(
+        events, kind="issue", since=JUNE_2, sort="updated", direction="desc"
+    )
     assert ranked(listed, "comment_id") == [3, 2]
 
 
 def test_one_page_of_one_repository(spark):
     events = stored(spark, *(push(number, repo=1 + number % 2) for number in range(10)))
-    assert ranked(feeds.repository_feeds(events, repo_id=1, page=2, page_size=2), "event_id") == [4, 2]
+    assert (
+        ranked(feeds.repository_feeds(events, repo_id=1, page=2, page_size=2), "event_id") == [4, 2]
+    )
 
 
 def test_a_user_who_floods_a_repository_still_receives_a_full_page(spark):
     by_others = [push(number, actor={"id": 2}) for number in (1, 2, 3)]
-    events = stored(spark, *by_others, push(4, public=False, actor={"id": 2}), *(push(number) for number in range(10, 20)))
-    follows = frame(spark, [(1, 1, START), (2, 1, START)], "user_id BIGINT, repo_id BIGINT, since TIMESTAMP")
-    received = feeds.received_feeds(events, follows, page_size=2).select("user_id", "event_id", "total_count")
+    events = stored(
+        spark,
+        *by_others,
+        push(4, public=False, actor={"id": 2}),
+        *(push(number) for number in range(10, 20)),
+    )
+    follows = frame(
+        spark, [(1, 1, START), (2, 1, START)], "user_id BIGINT, repo_id BIGINT, since TIMESTAMP"
+    )
+    received = feeds.received_feeds(events, follows, page_size=2).select(
+        "user_id", "event_id", "total_count"
+    )
     assert_same_rows(received, [(1, 3, 3), (1, 2, 3), (2, 19, 10), (2, 18, 10)])
-    with_private = feeds.received_feeds(events, follows.where("user_id = 1"), page_size=2, public_only=False)
+    with_private = feeds.received_feeds(
+        events, follows.where("user_id = 1"), page_size=2, public_only=False
+    )
     assert ranked(with_private, "event_id") == [4, 3]
 
 
 def test_check_run_filters(spark):
     def run(run_id, status, app=1, **more):
-        return {"check_run": {"id": run_id, "head_sha": "a", "name": "lint", "status": status, "app": {"id": app}, **more}}
-
-    deliveries = delivered(spark, "check_run", run(1, "completed", completed_at=june(1)), run(1, "queued"), run(2, "queued", 2))
+        return {
+            "check_run": {
+                "id": run_id,
+                "head_sha": "a",
+                "name": "lint",
+                "status": status,
+                "app": {"id": app},
+                **more,
+            }
+        }
+
+    deliveries = delivered(
+        spark,
+        "check_run",
+        run(1, "completed", completed_at=june(1)),
+        run(1, "queued"),
+        run(2, "queued", 2),
+    )
 
     def found(**options):
         return sorted(rows(builds.check_runs(deliveries, **options).select("run_id", "status")))
@@ -123,8 +178,15 @@ def test_check_run_filters(spark):
 
 def test_deployment_filters(spark):
     places = enumerate(["staging", "production"])
-    deliveries = delivered(spark, "deployment", *({"deployment": {"id": id_, "environment": place}} for id_, place in places))
-    assert rows(builds.deployments(deliveries, environment="production").select("deployment_id")) == [(1,)]
+    deliveries = delivered(
+        spark,
+        "deployment",
+        *({"deployment": {"id": id_, "environment": place}} for id_, place in places),
+    )
+    assert (
+        rows(builds.deployments(deliveries, environment="production").select("deployment_id"))
+        == [(1,)]
+    )
 
 
 def test_releases_by_tag_and_the_latest_one(spark):
@@ -133,31 +195,62 @@ def test_releases_by_tag_and_the_latest_one(spark):
         return event(number, "ReleaseEvent", {"release": release})
 
     events = stored(spark, released(1), released(2), released(3, prerelease=True))
-    assert rows(repositories.releases_with_assets(events, latest_only=True).select("tag_name")) == [("v2",)]
-    assert rows(repositories.releases_with_assets(events, tag="v1").select("is_latest")) == [(False,)]
+    assert rows(repositories.releases_with_assets(events, latest_only=True).select("tag_name")) == [
+        ("v2",)
+    ]
+    assert (
+        rows(repositories.releases_with_assets(events, tag="v1").select("is_latest")) == [(False,)]
+    )
 
 
 def test_commit_history_filters(spark):
     def commit(day, author):
-        return {"id": f"c{day}", "timestamp": june(day), "author": {"name": author}, "modified": ["a.py", "b.py"]}
-
-    deliveries = delivered(spark, "push", {"ref": "refs/heads/dev", "commits": [commit(1, "Ann"), commit(2, "Ann"), commit(3, "Bo")]})
-    found = history.path_history(deliveries, "refs/heads/dev", path="a.py", author="Ann", since=JUNE_2)
+        return {
+            "id": f"c{day}",
+            "timestamp": june(day),
+            "author": {"name": author},
+            "modified": ["a.py", "b.py"],
+        }
+
+    deliveries = delivered(
+        spark,
+        "push",
+        {"ref": "refs/heads/dev", "commits": [commit(1, "Ann"), commit(2, "Ann"), commit(3, "Bo")]},
+    )
+    found = history.path_history(
+        deliveries, "refs/heads/dev", path="a.py", author="Ann", since=JUNE_2
+    )
     assert ranked(found, "sha") == ["c2"]
 
     events = stored(spark, push(1, 2), push(2, created_at=june(3)))
-    assert ranked(history.branch_history(events, author="Ann", until=JUNE_2), "sha") == ["1-1", "1-0"]
+    assert (
+        ranked(history.branch_history(events, author="Ann", until=JUNE_2), "sha") == ["1-1", "1-0"]
+    )
 
 
 def test_issue_search_qualifiers_and_sorts(issue_events):
     assert ranked(search.find_issues(issue_events, ["CACHE"]), "number") == [2, 1, 3]
-    assert ranked(search.find_issues(issue_events, ["cache"], labels=["bug"], sort="comments"), "number") == [1, 2]
+    assert (
+        ranked(
+            search.find_issues(issue_events, ["cache"], labels=["bug"], sort="comments"), "number"
+        )
+        == [1, 2]
+    )
     assert ranked(search.find_issues(issue_events, ["cache"], author="di"), "number") == [3]
     assert search.find_issues(issue_events, ["c.che"]).isEmpty()
 
 
 def test_repository_search_qualifiers(spark):
     details = [{"language": "C"}, {"language": "C", "fork": True}, {"language": "Go"}]
-    snapshots = [{"repository": {"id": id_, "name": "cache", "forks_count": id_, **more}} for id_, more in enumerate(details)]
-    found = search.find_repositories(delivered(spark, "ping", *snapshots), ["cache"], include_forks=True, language="C", sort="forks")
+    snapshots = [
+        {"repository": {"id": id_, "name": "cache", "forks_count": id_, **more}}
+        for id_, more in enumerate(details)
+    ]
+    found = search.find_repositories(
+        delivered(spark, "ping", *snapshots),
+        ["cache"],
+        include_forks=True,
+        language="C",
+        sort="forks",
+    )
     assert ranked(found, "repo_id") == [1, 0]

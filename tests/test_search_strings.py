@@ -13,14 +13,28 @@ from tests.comparing import rows
 
 
 def test_keywords_phrases_qualifiers_and_negation(spark):
-    issue = {"number": 7, "title": "Cache timeout", "state": "open", "comments": 3, "created_at": NOON}
+    issue = {
+        "number": 7,
+        "title": "Cache timeout",
+        "state": "open",
+        "comments": 3,
+        "created_at": NOON,
+    }
     events = stored(
         spark,
         event(1, "IssuesEvent", {"issue": issue | {"labels": [{"name": "Help wanted"}]}}),
         event(2, "PushEvent", {"commits": [{"sha": "a", "message": "timeout: fix the cache"}]}),
     )
-    repository = {"id": 1, "name": "tiny-cache", "language": "C", "stargazers_count": 12, "topics": ["fast"]}
-    deliveries = delivered(spark, "label", {"repository": repository, "label": {"id": 5, "name": "cache"}})
+    repository = {
+        "id": 1,
+        "name": "tiny-cache",
+        "language": "C",
+        "stargazers_count": 12,
+        "topics": ["fast"],
+    }
+    deliveries = delivered(
+        spark, "label", {"repository": repository, "label": {"id": 5, "name": "cache"}}
+    )
     expected = {
         "cache": {"repository", "commit", "issue", "label"},
         "CACHE timeout": {"commit", "issue"},
@@ -41,7 +55,11 @@ def test_keywords_phrases_qualifiers_and_negation(spark):
 
 def test_scores_are_bm25(spark):
     texts = ["a a b", "a b", "a b c c c c", "b", "c"]
-    items = frame(spark, [("commit", text, text, text) for text in texts], "`is` STRING, item_id STRING, title STRING, text STRING")
+    items = frame(
+        spark,
+        [("commit", text, text, text) for text in texts],
+        "`is` STRING, item_id STRING, title STRING, text STRING",
+    )
     mean_length = sum(map(len, texts)) / len(texts)
 
     def bm25(text, word):
@@ -50,11 +68,16 @@ def test_scores_are_bm25(spark):
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / mean_length))
 
     hits = sorted(rows(answer_searches(items, ["a b"]).select("position", "item_id", "score")))
-    assert hits == [(place, text, pytest.approx(bm25(text, "a") + bm25(text, "b"))) for place, text in enumerate(texts[:3], 1)]
+    assert hits == [
+        (place, text, pytest.approx(bm25(text, "a") + bm25(text, "b")))
+        for place, text in enumerate(texts[:3], 1)
+    ]
 
 
 def test_plain_keywords_find_the_same_commits_as_the_commit_search(spark, data_dir):
-    answers = discovery.search_query_strings(spark, data_dir).where("search = 'cache timeout' AND kind = 'commit'")
+    answers = discovery.search_query_strings(spark, data_dir).where(
+        "search = 'cache timeout' AND kind = 'commit'"
+    )
     commits = discovery.search_commits(spark, data_dir).selectExpr("concat(repo_id, ':', sha)")
     assert sorted(rows(answers.select("item_id"))) == sorted(rows(commits)) != []
 

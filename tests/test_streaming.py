@@ -12,7 +12,12 @@ from repoledger.sources.pages import decode_pages
 from repoledger.sources.tables import SCHEMAS
 from repoledger.streaming.build_results import match_pushes_with_results
 from repoledger.streaming.dedup import drop_repeats_within, rows_dropped_as_late
-from repoledger.streaming.ingest import follow_live_feed, keep_daily_commits, roll_up_batch, store_pages
+from repoledger.streaming.ingest import (
+    follow_live_feed,
+    keep_daily_commits,
+    roll_up_batch,
+    store_pages,
+)
 from repoledger.streaming.live_tables import ActorSessions, HourlyActivity, IssueState
 from repoledger.streaming.running import UNTIL_CAUGHT_UP, append_to_files, read_landed
 from repoledger.warehouse.loading import import_events
@@ -27,13 +32,20 @@ def run_in_waves(spark, tmp_path, table, transform, *waves):
     for number, wave in enumerate(waves):
         land(tmp_path / "landing", str(number), wave, table)
         stream = transform(read_landed(spark, str(tmp_path / "landing"), SCHEMAS[table]))
-        runs.append(append_to_files(stream, str(tmp_path / "out"), str(tmp_path / "progress"), UNTIL_CAUGHT_UP))
+        runs.append(
+            append_to_files(
+                stream, str(tmp_path / "out"), str(tmp_path / "progress"), UNTIL_CAUGHT_UP
+            )
+        )
         runs[-1].awaitTermination()
     return spark.read.parquet(str(tmp_path / "out")), runs
 
 
 def test_the_live_mode_keeps_counts_current_while_it_runs(spark, tmp_path):
-    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse"), "live_mode"), tmp_path / "landing"
+    warehouse, landing = (
+        Warehouse(spark, str(tmp_path / "warehouse"), "live_mode"),
+        tmp_path / "landing",
+    )
     land(landing, "first", [page_row(1, push(1))], "poll_pages")
     running = follow_live_feed(str(landing), warehouse, pause="100 milliseconds")
     try:
@@ -67,12 +79,18 @@ def test_the_live_mode_counts_stored_and_polled_events_once(spark, data_dir):
         """,
         data_dir,
     )
-    assert_same_rows(streams.live_feed_to_daily_commits(spark, data_dir).drop("repo_name"), expected)
+    assert_same_rows(
+        streams.live_feed_to_daily_commits(spark, data_dir).drop("repo_name"), expected
+    )
 
 
 def test_a_replayed_batch_of_pages_adds_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    pages = frame(spark, [page_row(2, push(1, repo=2)), page_row(1, None, push(1), push(1, repo=3))], "poll_pages")
+    pages = frame(
+        spark,
+        [page_row(2, push(1, repo=2)), page_row(1, None, push(1), push(1, repo=3))],
+        "poll_pages",
+    )
     for _ in range(2):
         store_pages(warehouse, pages, batch_id=0)
     assert rows(warehouse.events.read().select("event_id", "repo_id", "poll_id")) == [(1, 1, 1)]
@@ -80,7 +98,10 @@ def test_a_replayed_batch_of_pages_adds_nothing(spark, tmp_path):
 
 
 def test_a_replayed_batch_of_events_is_not_counted_twice(spark, tmp_path):
-    warehouse, hourly = Warehouse(spark, str(tmp_path / "warehouse")), HourlyActivity(spark, str(tmp_path / "hourly"))
+    warehouse, hourly = (
+        Warehouse(spark, str(tmp_path / "warehouse")),
+        HourlyActivity(spark, str(tmp_path / "hourly")),
+    )
     for batch_id, number in ((0, 1), (0, 1), (1, 2), (1, 2)):
         roll_up_batch(warehouse, stored(spark, push(number, 2)), batch_id)
         hourly.apply(stored(spark, push(number, 2)), batch_id)
@@ -97,7 +118,9 @@ def test_a_warehouse_with_its_own_events_refuses_a_second_source_of_counts(spark
 
 def test_an_older_event_neither_overwrites_nor_revives_an_issue(spark, tmp_path):
     def change(event_id, number, action, title):
-        return event(event_id, "IssuesEvent", {"action": action, "issue": {"number": number, "title": title}})
+        return event(
+            event_id, "IssuesEvent", {"action": action, "issue": {"number": number, "title": title}}
+        )
 
     issues = IssueState(spark, str(tmp_path))
     issues.apply(stored(spark, change(5, 1, "edited", "new"), change(6, 2, "deleted", "gone")), 0)
@@ -107,11 +130,20 @@ def test_an_older_event_neither_overwrites_nor_revives_an_issue(spark, tmp_path)
 
 def test_a_late_event_joins_two_sessions_across_a_month(spark, tmp_path):
     sessions = ActorSessions(spark, str(tmp_path))
-    sessions.apply(stored(spark, push(1, created_at="2019-06-30T23:30:00Z"), push(2, created_at="2019-07-01T00:30:00Z")), 0)
+    sessions.apply(
+        stored(
+            spark,
+            push(1, created_at="2019-06-30T23:30:00Z"),
+            push(2, created_at="2019-07-01T00:30:00Z"),
+        ),
+        0,
+    )
     assert sessions.read().count() == 2
     for _ in range(2):
         sessions.apply(stored(spark, event(3, "WatchEvent", created_at="2019-07-01T00:00:00Z")), 1)
-    assert rows(sessions.read()) == [(1, datetime(2019, 6, 30, 23, 30), datetime(2019, 7, 1, 0, 30), 3, 2)]
+    assert rows(sessions.read()) == [
+        (1, datetime(2019, 6, 30, 23, 30), datetime(2019, 7, 1, 0, 30), 3, 2)
+    ]
 
 
 def test_the_merged_stream_has_one_real_copy_of_every_event(spark, data_dir):
@@ -152,7 +184,9 @@ def test_the_horizon_drops_and_counts_very_late_events(spark, tmp_path):
         spark,
         tmp_path,
         "poll_pages",
-        lambda pages: drop_repeats_within(loadable(decode_pages(pages)).select("event_id", "created_at")),
+        lambda pages: drop_repeats_within(
+            loadable(decode_pages(pages)).select("event_id", "created_at")
+        ),
         [page_row(1, at(1, "01:00"), at(2, "12:00"))],
         [page_row(2, at(2, "12:00"), at(3, "11:01"))],
         [page_row(3, at(1, "01:00"), at(4, "02:00"))],

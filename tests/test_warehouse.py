@@ -56,7 +56,9 @@ def daily_counts(warehouse):
 
 def test_a_push_gives_at_most_51_commits_unless_the_limit_is_lifted(spark):
     events = stored(spark, event(1, "PushEvent"), *(push(100 + n, n) for n in (0, 1, 51, 52)))
-    assert_same_rows(extract_commits(events).groupBy("event_id").count(), [(101, 1), (151, 51), (152, 51)])
+    assert_same_rows(
+        extract_commits(events).groupBy("event_id").count(), [(101, 1), (151, 51), (152, 51)]
+    )
     assert extract_commits(events, max_commits=None).count() == 104
     assert rows(count_daily_from_events(events, max_commits=None).select("num_commits")) == [(104,)]
 
@@ -64,8 +66,13 @@ def test_a_push_gives_at_most_51_commits_unless_the_limit_is_lifted(spark):
 def test_only_master_counts_and_days_are_utc(spark):
     times = ("2019-06-01T23:59:59Z", "2019-06-01T23:04:05-07:00", "yesterday")
     pushes = [push(number, created_at=time) for number, time in enumerate(times)]
-    events = stored(spark, *pushes, push(7, ref="refs/heads/Master"), push(8, ref="refs/heads/main"))
-    assert_same_rows(count_daily_from_events(events).select("day", "num_commits"), [(JUNE_1, 1), (date(2019, 6, 2), 1)])
+    events = stored(
+        spark, *pushes, push(7, ref="refs/heads/Master"), push(8, ref="refs/heads/main")
+    )
+    assert_same_rows(
+        count_daily_from_events(events).select("day", "num_commits"),
+        [(JUNE_1, 1), (date(2019, 6, 2), 1)],
+    )
     any_case = F.collate(F.lit("refs/heads/master"), "UTF8_LCASE")
     assert rows(count_daily_from_events(events, any_case).agg(F.sum("num_commits"))) == [(3,)]
 
@@ -73,34 +80,54 @@ def test_only_master_counts_and_days_are_utc(spark):
 def test_appending_the_same_events_again_adds_no_commits(spark, warehouse):
     append_commits(warehouse.commits, stored(spark, push(1, 2)))
     append_commits(warehouse.commits, stored(spark, push(1, 2), push(2)))
-    assert_same_rows(warehouse.commits.read().select("sha", "commit"), [("1-0", None), ("1-1", None), ("2-0", None)])
+    assert_same_rows(
+        warehouse.commits.read().select("sha", "commit"),
+        [("1-0", None), ("1-1", None), ("2-0", None)],
+    )
 
 
 def test_archives_load_day_by_day_and_report_what_they_skip(spark, warehouse, tmp_path):
     folder = tmp_path / "archive cache"
     import_events(warehouse, stored(spark, push(1, repo=1), batch=4))
-    write_archive(folder, "2019-06-01-10.json.gz", push(2, repo=1), push(3) | {"trace": "x" * 70_000})
-    write_archive(folder, "2019-06-01-9.json.gz", push(1, repo=9), push(2, repo=9), push(2, repo=8), "cut {")
+    write_archive(
+        folder, "2019-06-01-10.json.gz", push(2, repo=1), push(3) | {"trace": "x" * 70_000}
+    )
+    write_archive(
+        folder, "2019-06-01-9.json.gz", push(1, repo=9), push(2, repo=9), push(2, repo=8), "cut {"
+    )
     write_archive(folder, "2019-06-02-0.json.gz", push(2, repo=0), push(4))
     write_archive(folder, "2019-06-02-1.json.gz.tmp", push(5))
     # A made-up cut download.
-    (folder / "2019-06-02-2.json.gz").write_bytes((folder / "2019-06-02-1.json.gz.tmp").read_bytes()[:-4])
+    (folder / "2019-06-02-2.json.gz").write_bytes(
+        (folder / "2019-06-02-1.json.gz.tmp").read_bytes()[:-4]
+    )
 
     first, second = load_archives(warehouse, str(folder))
     assert (first.n_lines, first.n_rejected, first.n_added, len(first.missing)) == (6, 1, 2, 22)
-    assert [location.rpartition("/")[2] for location in second.unreadable] == ["2019-06-02-2.json.gz"]
+    assert (
+        [location.rpartition("/")[2] for location in second.unreadable] == ["2019-06-02-2.json.gz"]
+    )
     events = warehouse.events.read()
-    assert_same_rows(events.select("event_id", "repo_id", "ingest_batch"), [(1, 1, 4), (2, 8, 5), (3, 1, 5), (4, 1, 6)])
+    assert_same_rows(
+        events.select("event_id", "repo_id", "ingest_batch"),
+        [(1, 1, 4), (2, 8, 5), (3, 1, 5), (4, 1, 6)],
+    )
     assert json.loads(events.where("event_id = 3").first().data) == push(3)
 
     write_archive(folder, "2019-06-02-2.json.gz", push(5))
     assert [report.n_lines for report in load_archives(warehouse, str(folder))] == [1]
     assert load_archives(warehouse, str(folder)) == []
-    assert rows(warehouse.rejects.read()) == [("2019-06-01-9.json.gz", "cut {", "not_object", False)]
+    assert (
+        rows(warehouse.rejects.read()) == [("2019-06-01-9.json.gz", "cut {", "not_object", False)]
+    )
 
 
-@pytest.mark.parametrize("table", ["rejects", "events", "archive_log", "commits", "daily_commits", "progress"])
-def test_a_run_stopped_at_any_write_is_finished_by_the_next(spark, tmp_path, stop_before_committing, table):
+@pytest.mark.parametrize(
+    "table", ["rejects", "events", "archive_log", "commits", "daily_commits", "progress"]
+)
+def test_a_run_stopped_at_any_write_is_finished_by_the_next(
+    spark, tmp_path, stop_before_committing, table
+):
     folder, root = tmp_path / "archives", str(tmp_path / "warehouse")
     write_archive(folder, "2019-06-01-0.json.gz", push(5, 2), push(5, 2), "")
     stop_before_committing(table)
@@ -124,12 +151,17 @@ def test_only_the_id_cursor_skips_late_events(spark, warehouse, id_cursor, total
     assert rows(warehouse.progress.read()) == [(2, 10)]
 
 
-def test_a_pass_rewrites_only_the_months_it_touches_and_an_idle_one_nothing(spark, warehouse, tmp_path):
+def test_a_pass_rewrites_only_the_months_it_touches_and_an_idle_one_nothing(
+    spark, warehouse, tmp_path
+):
     import_events(warehouse, stored(spark, push(1), push(2, created_at="2019-07-01T00:00:00Z")))
     run_pass(warehouse)
     import_events(warehouse, stored(spark, push(3), batch=2))
     run_pass(warehouse)
-    assert warehouse.daily_commits.partitions() == {201906: "version=2/part=201906", 201907: "version=1/part=201907"}
+    assert warehouse.daily_commits.partitions() == {
+        201906: "version=2/part=201906",
+        201907: "version=1/part=201907",
+    }
 
     files = set(tmp_path.rglob("*"))
     assert run_pass(warehouse).num_commits == 0

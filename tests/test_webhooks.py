@@ -28,8 +28,24 @@ def sign(body, hook_id=1, algorithm="sha256"):
     return f"{algorithm}={hmac.new((SECRETS[hook_id] or '').encode(), body, algorithm).hexdigest()}"
 
 
-def request(body, delivery_id="d", minute=0, hook_id=1, name="push", content_type=JSON_CONTENT, signature=None):
-    return delivery_id, START + timedelta(minutes=minute), hook_id, name, content_type, signature, body
+def request(
+    body,
+    delivery_id="d",
+    minute=0,
+    hook_id=1,
+    name="push",
+    content_type=JSON_CONTENT,
+    signature=None,
+):
+    return (
+        delivery_id,
+        START + timedelta(minutes=minute),
+        hook_id,
+        name,
+        content_type,
+        signature,
+        body,
+    )
 
 
 def expected_payload(content_type, body):
@@ -37,7 +53,14 @@ def expected_payload(content_type, body):
         if re.search(rb"%(?![0-9a-fA-F]{2})", body):
             return None, "bad_form"
         fields = (field.replace(b"+", b" ").partition(b"=") for field in body.split(b"&"))
-        body = next((unquote_to_bytes(value) for name, _, value in fields if unquote_to_bytes(name) == b"payload"), b"")
+        body = next(
+            (
+                unquote_to_bytes(value)
+                for name, _, value in fields
+                if unquote_to_bytes(name) == b"payload"
+            ),
+            b"",
+        )
     elif content_type != JSON_CONTENT:
         return None, "content_type"
     try:
@@ -58,7 +81,11 @@ def expected_verdict(secrets, hook_id, signature, body):
     }
     reason = next((name for name, applies in faults.items() if applies), None)
     if reason is None:
-        reason = "ok" if hmac.digest(secrets[hook_id].encode(), body, algorithm) == bytes.fromhex(digest) else "mismatch"
+        reason = (
+            "ok"
+            if hmac.digest(secrets[hook_id].encode(), body, algorithm) == bytes.fromhex(digest)
+            else "mismatch"
+        )
     return reason in ("ok", "no_secret"), reason
 
 
@@ -69,19 +96,58 @@ def table(data_dir, name):
 def test_random_forms_decode_byte_for_byte(spark):
     chance = random.Random(6)
     names = [b"payload=", b"&payload=", b"&p%61y%6Coad=", b"&payload", b"&x=", b"=", b"&"]
-    values = [b"+", b"a", b"\n", b"%2B", b"%26", b"%c3", b"%A9", b"\xc3", b"\xa9", b"%EF%BF%BD", b"%C3%A9", b"%2"]
-    bodies = {b"".join(chance.choices(names, k=2) + chance.choices(values + names, k=4)) for _ in range(3000)}
-    requests = frame(spark, [request(body, content_type=FORM_CONTENT) for body in bodies], "hook_requests")
+    values = [
+        b"+",
+        b"a",
+        b"\n",
+        b"%2B",
+        b"%26",
+        b"%c3",
+        b"%A9",
+        b"\xc3",
+        b"\xa9",
+        b"%EF%BF%BD",
+        b"%C3%A9",
+        b"%2",
+    ]
+    bodies = {
+        b"".join(chance.choices(names, k=2) + chance.choices(values + names, k=4))
+        for _ in range(3000)
+    }
+    requests = frame(
+        spark, [request(body, content_type=FORM_CONTENT) for body in bodies], "hook_requests"
+    )
     expected = [(body, *expected_payload(FORM_CONTENT, body)) for body in bodies]
     assert_same_rows(with_payload(requests).select("body", "payload", "error"), expected)
 
 
 def test_signatures_of_every_kind(spark):
-    cases = [(hook, sign(body, hook, name), body) for hook in SECRETS for name in ALGORITHMS for body in (b"", b"\xff{}")]
-    wrong = [None, "", "abc", "md5=00", "SHA1=00", "sha1=", "sha1=0", "sha1=zz", "sha1=00=", "sha1=00", sign(b"other")]
+    cases = [
+        (hook, sign(body, hook, name), body)
+        for hook in SECRETS
+        for name in ALGORITHMS
+        for body in (b"", b"\xff{}")
+    ]
+    wrong = [
+        None,
+        "",
+        "abc",
+        "md5=00",
+        "SHA1=00",
+        "sha1=",
+        "sha1=0",
+        "sha1=zz",
+        "sha1=00=",
+        "sha1=00",
+        sign(b"other"),
+    ]
     cases += [(1, signature, b"{}") for signature in (*wrong, "sha256=" + sign(b"{}")[7:].upper())]
     cases += [(hook, sign(b"{}"), b"{}") for hook in (None, 99)]
-    requests = frame(spark, [request(body, hook_id=hook, signature=text) for hook, text, body in cases], "hook_requests")
+    requests = frame(
+        spark,
+        [request(body, hook_id=hook, signature=text) for hook, text, body in cases],
+        "hook_requests",
+    )
     checked = with_verdict(requests, frame(spark, list(SECRETS.items()), "hook_secrets"))
     expected = [(*case, *expected_verdict(SECRETS, *case)) for case in cases]
     assert_same_rows(checked.select("hook_id", "signature", "body", "valid", "reason"), expected)
@@ -91,7 +157,9 @@ def test_the_jobs_agree_with_python_on_the_sample_requests(spark, small_dir):
     secrets = dict(table(small_dir, "hook_secrets"))
     stored_ids = {row[0] for row in table(small_dir, "hook_store")}
     payloads, verdicts, accepted = [], [], []
-    for delivery_id, received_at, hook_id, name, content_type, signature, body in table(small_dir, "hook_requests"):
+    for delivery_id, received_at, hook_id, name, content_type, signature, body in table(
+        small_dir, "hook_requests"
+    ):
         payload, error = expected_payload(content_type, body)
         valid, reason = expected_verdict(secrets, hook_id, signature, body)
         payloads.append((delivery_id, received_at, payload, error))
@@ -100,16 +168,29 @@ def test_the_jobs_agree_with_python_on_the_sample_requests(spark, small_dir):
             is_object = isinstance(json.loads(payload or ""), dict)
         except ValueError:
             is_object = False
-        if valid and is_object and name in TYPE_OF_WEBHOOK and delivery_id and delivery_id not in stored_ids:
+        if (
+            valid
+            and is_object
+            and name in TYPE_OF_WEBHOOK
+            and delivery_id
+            and delivery_id not in stored_ids
+        ):
             accepted.append((delivery_id, received_at, name, payload))
     winners = {
-        delivery_id: (delivery_id, TYPE_OF_WEBHOOK[name], received_at, json.loads(payload).get("action"))
+        delivery_id: (
+            delivery_id,
+            TYPE_OF_WEBHOOK[name],
+            received_at,
+            json.loads(payload).get("action"),
+        )
         for delivery_id, received_at, name, payload in sorted(accepted, reverse=True)
     }
     assert_same_rows(ingestion.webhook_payload(spark, small_dir), payloads)
     assert_same_rows(ingestion.webhook_verify(spark, small_dir), verdicts)
     added = ingestion.webhook_ingest(spark, small_dir)
-    assert_same_rows(added.select("delivery_id", "type", "created_at", "action"), list(winners.values()))
+    assert_same_rows(
+        added.select("delivery_id", "type", "created_at", "action"), list(winners.values())
+    )
 
 
 def test_secrets_stay_out_of_the_plan_and_the_result(spark, small_dir):
@@ -130,7 +211,10 @@ def test_a_forgery_cannot_displace_a_delivery_and_a_second_run_adds_nothing(spar
         request(b"{}", "", signature=sign(b"{}")),
     ]
     store = DeliveryStore(spark, str(tmp_path))
-    inputs = frame(spark, requests, "hook_requests"), frame(spark, list(SECRETS.items()), "hook_secrets")
+    inputs = (
+        frame(spark, requests, "hook_requests"),
+        frame(spark, list(SECRETS.items()), "hook_secrets"),
+    )
     assert rows(store.ingest(*inputs).select("delivery_id", "payload")) == [("d", "{}")]
     assert store.ingest(*inputs).isEmpty()
     assert store.deliveries.read().count() == 1

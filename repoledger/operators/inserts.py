@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,24 @@ _BYTES_PER_KEY = 32
 
 def new_rows(
     arrivals: DataFrame,
-    stored: DataFrame,
+    stored_from: Callable[[int | str], DataFrame],
     key: str,
     order: Order,
     broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
     """The first arrival by ``order`` of every key that is not stored yet.
 
-    ``arrivals`` is read more than once, so pass a checkpointed frame. Of the stored table only
-    the key is read, and only between the lowest and highest arriving key, which skips most files
-    where keys rise with time. If the arriving keys measure no more than ``broadcast_bytes``, the
-    stored keys are filtered where they lie and never shuffled.
+    ``arrivals`` is read more than once, so pass a checkpointed frame. ``stored_from`` gets the
+    lowest arriving key and returns at least the stored rows from that key upwards, which leaves
+    out nearly all of a table whose keys rise with time. If the arriving keys measure no more
+    than ``broadcast_bytes``, the stored keys are filtered where they lie and never shuffled.
     """
     key_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY
-    lowest, highest, size = (
-        arrivals.agg(F.min(key), F.max(key), F.zeroifnull(F.sum(key_bytes))).first()
-    )
-    taken = stored.select(key).where(F.col(key).between(lowest, highest))
+    lowest, highest, size = arrivals.agg(F.min(key), F.max(key), F.sum(key_bytes)).first()
+    first_arrivals = earliest(arrivals, [key], order)
+    if lowest is None:
+        return first_arrivals
+    taken = stored_from(lowest).select(key).where(F.col(key).between(lowest, highest))
     if size <= broadcast_bytes:
         taken = F.broadcast(taken.join(F.broadcast(arrivals.select(key)), key, "left_semi"))
-    return earliest(arrivals, [key], order).join(taken, key, "left_anti")
+    return first_arrivals.join(taken, key, "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repoledger.operators.snapshots import Order
 from repoledger.scratch import checkpoint_and_measure
 
-_LANES = 1024
+_LANES_PER_PARTITION = 4
 
 # Up to this limit Spark applies a filter on row_number before the shuffle as well as after it.
 _LARGEST_PUSHED_LIMIT = 1000
@@ -128,11 +128,12 @@ def reversed_key(value: Column | str) -> Column:
 
 def _best_of_each_lane(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Deal each group into lanes and keep the best of each; a lane's first row carries its size."""
+    n_lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_lane = Window.partitionBy(*by, "_lane").orderBy(*order)
     place = F.row_number().over(in_lane)
     size = F.count("*").over(in_lane.rowsBetween(*_EVERY_ROW))
     return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(_LANES)))
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(n_lanes)))
         .withColumns({"_place": place, "_lane_size": F.when(place == 1, size)})
         .where(F.col("_place") <= limit)
     )

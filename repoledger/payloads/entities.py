@@ -73,7 +73,10 @@ _REPOSITORY_SCALARS = {
     "integers": (
         "id size stargazers_count watchers_count subscribers_count forks_count network_count open_issues_count team_id"
     ),
-    "texts": "name full_name description homepage language default_branch master_branch license_template gitignore_template",
+    "texts": (
+        "name full_name description homepage language default_branch master_branch"
+        " license_template gitignore_template"
+    ),
     "flags": (
         "private fork archived disabled auto_init has_issues has_wiki has_pages has_projects has_downloads"
         " allow_merge_commit allow_rebase_merge allow_squash_merge"

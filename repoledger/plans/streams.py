@@ -78,7 +78,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pages = _replay_pages(spark, data_dir)
     events, root = arriving_events(lines.stream, pages.stream), new_folder(spark, "distinct-events")
-    output = AppendTable(spark, f"{root}/table", dedup.DISTINCT_EVENTS_SCHEMA)
+    output = AppendTable(spark, f"{root}/table", dedup.DISTINCT_EVENTS_SCHEMA, "event_id")
     replay_through(
         lambda: dedup.keep_distinct_events(events, output, f"{root}/progress", UNTIL_CAUGHT_UP),
         lines,

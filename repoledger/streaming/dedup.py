@@ -29,9 +29,8 @@ def keep_distinct_events(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        output.write(
-            batch_id, new_rows(checkpoint(batch), output.read(), "event_id", output.schema.names)
-        )
+        fresh = new_rows(checkpoint(batch), output.read_reaching, "event_id", output.schema.names)
+        output.write(batch_id, fresh)
 
     return for_each_batch(events.select(*output.schema.names), handle, progress_dir, pause)
 

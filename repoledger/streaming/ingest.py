@@ -7,7 +7,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repoledger.operators.commits import count_daily, extract_commits
@@ -74,11 +73,11 @@ def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int
 
     Returns the number of commit rows written, which is 0 for a batch that comes again.
     """
-    written = warehouse.commits.write(batch_id, extract_commits(events), n_rows=F.count("*"))
+    n_written = warehouse.commits.write(batch_id, extract_commits(events))
     commits = warehouse.commits.read_added(batch_id - 1, batch_id)
     add_daily_counts(warehouse.daily_commits, batch_id, count_daily(commits))
     warehouse.publish()
-    return written.get("n_rows", 0)
+    return n_written
 
 
 def keep_daily_commits(

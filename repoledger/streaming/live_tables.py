@@ -121,7 +121,7 @@ class ActorSessions(LiveTable):
         if measured["month"] is not None:
             reached = [month for month in self._table.partitions() if month >= measured["month"]]
             spans = self._table.read_partitions(reached).unionByName(bursts)
-            self._table.write(batch_id, self._joined_up(spans), reached)
+            self._table.replace(batch_id, reached, self._joined_up(spans))
 
     def _bursts(self, events: DataFrame) -> DataFrame:
         """Each user's events per slot of one gap's length, which always share a session.

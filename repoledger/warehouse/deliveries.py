@@ -56,7 +56,7 @@ class DeliveryStore:
         version = self.deliveries.next_version()
         fresh = new_rows(
             accepted,
-            self.deliveries.read(),
+            self.deliveries.read_reaching,
             "delivery_id",
             ["received_at", "event_name", "payload"],
         )

@@ -16,7 +16,7 @@ from repoledger.functions.json_fields import with_fields
 from repoledger.operators.filters import within
 from repoledger.operators.inserts import new_rows
 from repoledger.operators.snapshots import Order
-from repoledger.scratch import checkpoint, checkpoint_and_measure
+from repoledger.scratch import checkpoint_and_measure
 from repoledger.sources.archives import (
     archive_day,
     archive_hour,
@@ -66,9 +66,9 @@ def add_events(warehouse: Warehouse, decoded: DataFrame, order: Order) -> int:
     Returns the number of events added.
     """
     batch = warehouse.events.next_version()
-    fresh = new_rows(loadable(decoded), warehouse.events.read(), "event_id", order)
+    fresh = new_rows(loadable(decoded), warehouse.events.read_reaching, "event_id", order)
     rows = _with_origin(fresh).withColumn("ingest_batch", F.lit(batch))
-    return warehouse.events.write(batch, rows, n_added=F.count("*"))["n_added"]
+    return warehouse.events.write(batch, rows)
 
 
 def add_lines(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
@@ -102,33 +102,30 @@ def load_archives(
     listed = list_archives(warehouse.spark, archive_dir).withColumn("day", archive_day("file_name"))
     wanted = listed.where(within("day", first_day, last_day))
     unseen = wanted.join(warehouse.archive_log.read(), ["location", "file_bytes"], "left_anti")
-    files = checkpoint(check_archives(unseen))
+    checked, found = checkpoint_and_measure(check_archives(unseen), days=F.collect_set("day"))
     reports = []
-    for batch in _in_batches(files.collect(), days_per_batch):
-        report = _load_files(warehouse, batch)
-        warehouse.archive_log.append(
-            files.where(within("day", report.first_day, report.last_day)).dropna()
-        )
+    for days in _in_batches(sorted(found["days"]), days_per_batch):
+        files = checked.where(F.col("day").isin(days))
+        report = _load_files(warehouse, days[0], days[-1], files.collect())
+        warehouse.archive_log.append(files.dropna(subset="n_bytes"))
         logger.log(logging.WARNING if report.unreadable else logging.INFO, "%s", report)
         reports.append(report)
     warehouse.publish()
     return reports
 
 
-def _in_batches(files: Sequence[Row], days_per_batch: int) -> Iterator[list[Row]]:
-    in_order = sorted(files, key=lambda file: file.day)
-    for _, batch in groupby(
-        in_order, key=lambda file: (file.day - in_order[0].day).days // days_per_batch
-    ):
+def _in_batches(days: Sequence[date], days_per_batch: int) -> Iterator[list[date]]:
+    for _, batch in groupby(days, key=lambda day: (day - days[0]).days // days_per_batch):
         yield list(batch)
 
 
-def _load_files(warehouse: Warehouse, files: list[Row]) -> LoadReport:
+def _load_files(
+    warehouse: Warehouse, first_day: date, last_day: date, files: list[Row]
+) -> LoadReport:
     started = time.monotonic()
     readable = {file.location: file.n_bytes for file in files if file.n_bytes is not None}
     counts = add_lines(warehouse, read_archives(warehouse.spark, readable))
 
-    first_day, last_day = files[0].day, files[-1].day
     days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
     present = {file.file_name for file in files}
     minutes = (time.monotonic() - started) / 60

@@ -50,7 +50,7 @@ class Warehouse:
         folder.make_folder(generation)
         self.path = f"{folder.path}/{generation}"
 
-        self.events = AppendTable(spark, f"{self.path}/events", EVENTS_SCHEMA)
+        self.events = AppendTable(spark, f"{self.path}/events", EVENTS_SCHEMA, "event_id")
         self.commits = AppendTable(spark, f"{self.path}/commits", COMMITS_SCHEMA)
         self.daily_commits = MergeTable(
             spark, f"{self.path}/daily_commits", DAILY_SCHEMA, month_number("day")
@@ -66,7 +66,10 @@ class Warehouse:
             self.publish()
 
     def publish(self) -> None:
-        """Show the completed writes to SQL users. Does nothing for a warehouse without a name."""
+        """Show the completed writes to SQL users. Does nothing for a warehouse without a name.
+
+        The catalog cannot swap partitions in one step, so a changed month is absent for a moment.
+        """
         if self.name is not None:
             for table_name in _NAMED_TABLES:
                 _sync_partitions(f"{self.name}.{table_name}", getattr(self, table_name))

@@ -1,14 +1,16 @@
 """Parquet tables whose writes can be repeated after a failure without doubling or losing rows.
 
-Every write goes to a numbered folder ``version=N`` and counts only once a marker file is added
-to it. Readers therefore never see half a write. Writing a number again does nothing if that
-write was completed, and otherwise replaces what the interrupted attempt left. Each table has one
-writer at a time.
+Every write has a number, goes to a new folder ``version=N/attempt=M``, and counts only once a
+marker file is added there. Readers therefore never see half a write, and nothing is overwritten.
+Writing a number again does nothing if it was completed, and is a fresh attempt otherwise. Each
+table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +24,42 @@ BEFORE_FIRST_VERSION = -(2**63)
 _MARKER = "_COMMITTED"
 
 
+@dataclass(frozen=True)
+class Write:
+    """A completed write. Its marker's name holds the figures, so a listing is enough to know them."""
+
+    version: int
+    folder: str
+    n_rows: int
+    highest_id: int | None = None
+
+
 class AppendTable:
-    """A table that is the union of all its versions."""
+    """A table that is the union of all its versions. ``id_column`` may name an integer that rises over time."""
 
-    partition_columns: tuple[str, ...] = ("version",)
+    partition_columns: tuple[str, ...] = ("version", "attempt")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, id_column: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self._id_column = id_column
+
+    def writes(self, after: int = BEFORE_FIRST_VERSION, through: int | None = None) -> list[Write]:
+        """The completed writes, or those in a range of versions, oldest first."""
+        completed = []
+        for marker in self.folder.glob(f"version=*/attempt=*/{_MARKER}*"):
+            folder, _, figures = marker.partition(f"/{_MARKER}")
+            version = _numbers_in(folder)[0]
+            if after < version and (through is None or version <= through):
+                completed.append(Write(version, folder, *_numbers_in(figures)))
+        return sorted(completed, key=lambda write: write.version)
 
     def versions(self) -> list[int]:
         """The numbers of the completed writes, ascending."""
-        return sorted(_numbers_in(entry)[0] for entry in self.folder.glob(f"version=*/{_MARKER}"))
+        return [write.version for write in self.writes()]
 
     def last_version(self) -> int:
         """The highest completed version, or :data:`BEFORE_FIRST_VERSION`."""
@@ -44,40 +69,54 @@ class AppendTable:
         """The number for the next write; 1 in an empty table."""
         return max(self.versions(), default=0) + 1
 
+    def is_complete(self, version: int) -> bool:
+        """Whether this version has been written."""
+        return bool(self.folder.glob(f"version={version}/attempt=*/{_MARKER}*"))
+
     def current_folders(self) -> list[str]:
         """The folders, relative to the table's own, that hold its present rows."""
-        return [f"version={version}" for version in self.versions()]
+        return [write.folder for write in self.writes()]
 
     def read(self) -> DataFrame:
         """The present rows."""
         return self._read(self.current_folders())
 
     def read_added(self, after: int, through: int) -> DataFrame:
-        """The rows of the versions in a range. Other versions' files are not even listed."""
-        return self._read(
-            f"version={version}" for version in self.versions() if after < version <= through
-        )
+        """The rows of the versions in a range. The files of other versions are never opened."""
+        return self._read(write.folder for write in self.writes(after, through))
 
-    def write(self, version: int, rows: DataFrame, **aggregates: Column) -> dict:
-        """Store ``rows``, cast to the table's schema, and return ``aggregates`` over them.
-
-        If this version is already complete, nothing is written and the result is empty.
-        """
-        if version in self.versions():
-            return {}
-        observed, measurements = observe(rows, **aggregates)
-        self._conform(observed).write.mode("overwrite").parquet(
-            f"{self.folder.path}/version={version}"
+    def read_reaching(self, lowest_id: int | str) -> DataFrame:
+        """The rows of all versions that may hold this id or a higher one."""
+        filled = (write for write in self.writes() if write.n_rows)
+        return self._read(
+            write.folder
+            for write in filled
+            if write.highest_id is None or write.highest_id >= lowest_id
         )
-        self._commit(version)
-        return measurements()
-
-    def append(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the next version."""
-        self.write(self.next_version(), rows)
 
-    def _commit(self, version: int) -> None:
-        self.folder.touch(f"version={version}/{_MARKER}")
+    def write(self, version: int, rows: DataFrame) -> int:
+        """Store ``rows``, cast to the table's schema, and count them; 0 if the version is complete already."""
+        if self.is_complete(version):
+            return 0
+        highest = {"highest_id": F.max(self._id_column)} if self._id_column else {}
+        observed, measurements = observe(self._conform(rows), n_rows=F.count("*"), **highest)
+        folder = self._new_attempt(version)
+        observed.write.parquet(f"{self.folder.path}/{folder}")
+        return self._commit(Write(version, folder, **measurements())).n_rows
+
+    def append(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the next version, and count them."""
+        return self.write(self.next_version(), rows)
+
+    def _new_attempt(self, version: int) -> str:
+        earlier = self.folder.glob(f"version={version}/attempt=*")
+        last_attempt = max((_numbers_in(folder)[1] for folder in earlier), default=0)
+        return f"version={version}/attempt={last_attempt + 1}"
+
+    def _commit(self, write: Write) -> Write:
+        highest = "" if write.highest_id is None else f"_highest_{write.highest_id}"
+        self.folder.touch(f"{write.folder}/{_MARKER}_rows_{write.n_rows}{highest}")
+        return write
 
     def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
         casts = (
@@ -108,7 +147,7 @@ class MergeTable(AppendTable):
     can finish.
     """
 
-    partition_columns = ("version", "part")
+    partition_columns = (*AppendTable.partition_columns, "part")
 
     def __init__(
         self,
@@ -121,19 +160,24 @@ class MergeTable(AppendTable):
         super().__init__(spark, path, schema)
         self._partition = partition
         self._grace_versions = grace_versions
-        self._written_here: set[int] = set()
+        self._written_here: set[Write] = set()
 
     def current_folders(self) -> list[str]:
         return list(self.partitions().values())
 
     def partitions(self) -> dict[int, str]:
         """The folder with the present copy of each partition."""
-        return self._partitions_in(self.versions())
+        holders = self._last_holders(self.writes())
+        return {part: f"{write.folder}/part={part}" for part, write in holders.items()}
 
     def read_partitions(self, wanted: Collection[int]) -> DataFrame:
         """The present rows of some partitions."""
         return self._read(folder for part, folder in self.partitions().items() if part in wanted)
 
+    def write(self, version: int, rows: DataFrame) -> int:
+        """Replace the partitions that ``rows`` fall into."""
+        return self.replace(version, (), rows).get("n_rows", 0)
+
     def merge(
         self,
         version: int,
@@ -141,53 +185,49 @@ class MergeTable(AppendTable):
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         **aggregates: Column,
     ) -> dict:
-        """Replace the partitions that ``delta`` touches by ``combine(their rows, delta)``, once per version."""
-        if version in self.versions():
+        """:meth:`replace` the partitions that ``delta`` touches by ``combine(their rows, delta)``."""
+        if self.is_complete(version):
             return {}
         delta, measured = checkpoint_and_measure(delta, touched=F.collect_set(self._partition))
-        touched = measured["touched"]
-        return self.write(
-            version, combine(self.read_partitions(touched), delta), touched, **aggregates
-        )
+        combined = combine(self.read_partitions(measured["touched"]), delta)
+        return self.replace(version, measured["touched"], combined, **aggregates)
 
-    def write(
-        self, version: int, rows: DataFrame, replaced: Collection[int] = (), **aggregates: Column
+    def replace(
+        self, version: int, partitions: Collection[int], rows: DataFrame, **aggregates: Column
     ) -> dict:
-        """Replace the partitions that ``rows`` fall into, and empty any others among ``replaced``."""
-        if version in self.versions():
+        """Make ``rows`` the contents of the given partitions and of any others that they fall into.
+
+        Returns ``n_rows`` and the ``aggregates``, or nothing if the version is complete already.
+        """
+        if self.is_complete(version):
             return {}
         clustered = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        observed, measurements = observe(clustered, **aggregates)
-        writer = (
-            self._conform(observed, "part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-        )
-        writer.parquet(f"{self.folder.path}/version={version}", partitionBy="part")
-        filled = {_numbers_in(entry)[1] for entry in self.folder.glob(f"version={version}/part=*")}
-        for part in set(replaced) - filled:
-            self.folder.make_folder(f"version={version}/part={part}")
-        self._commit(version)
-        self._written_here.add(version)
+        observed, measurements = observe(clustered, n_rows=F.count("*"), **aggregates)
+        folder = self._new_attempt(version)
+        writer = self._conform(observed, "part").write.partitionBy("part")
+        writer.parquet(f"{self.folder.path}/{folder}")
+        for part in partitions:
+            self.folder.make_folder(f"{folder}/part={part}")
+        measured = measurements()
+        self._written_here.add(self._commit(Write(version, folder, measured["n_rows"])))
         self._expire_own_versions()
-        return measurements()
+        return measured
 
-    def _partitions_in(self, versions: Collection[int]) -> dict[int, str]:
-        copies = sorted(
-            (_numbers_in(folder), folder) for folder in self.folder.glob("version=*/part=*")
-        )
-        wanted = set(versions)
-        return {part: folder for (version, part), folder in copies if version in wanted}
+    def _last_holders(self, writes: Iterable[Write]) -> dict[int, Write]:
+        """For each partition, the last of these writes that has a copy of it."""
+        by_folder = {write.folder: write for write in writes}
+        copies = sorted(self.folder.glob("version=*/attempt=*/part=*"), key=_numbers_in)
+        split = (copy.split("/part=") for copy in copies)
+        return {int(part): by_folder[folder] for folder, part in split if folder in by_folder}
 
     def _expire_own_versions(self) -> None:
-        """Remove versions that this object wrote and that have long been replaced in every partition."""
+        """Remove what this object wrote and what has long been replaced in every partition."""
         if len(self._written_here) <= self._grace_versions:
             return
-        old = self.versions()[:-self._grace_versions]
-        still_read = {_numbers_in(folder)[0] for folder in self._partitions_in(old).values()}
-        for version in self._written_here.intersection(old) - still_read:
-            self.folder.remove(f"version={version}")
-            self._written_here.remove(version)
+        old = self.writes()[: -self._grace_versions]
+        for write in self._written_here.intersection(old) - set(self._last_holders(old).values()):
+            self.folder.remove(write.folder)
+            self._written_here.remove(write)
 
 
 def month_number(day: Column | str) -> Column:
@@ -195,5 +235,5 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def _numbers_in(entry: str) -> tuple[int, ...]:
-    return tuple(int(name.partition("=")[2]) for name in entry.split("/") if "=" in name)
+def _numbers_in(name: str) -> list[int]:
+    return [int(digits) for digits in re.findall(r"-?\d+", name)]

@@ -86,13 +86,11 @@ class TransformPass:
 
     def record_progress(self, **key_counts: int) -> PassReport:
         """Mark the pass as done, and report on all it covered."""
-        added = (self._handled_batch, self._last_batch)
-        events = self._warehouse.events.read_added(*added).select("event_id")
-        commits = self._warehouse.commits.read_added(*added).select("pos")
-        covered = events.unionByName(commits, allowMissingColumns=True)
-        n_events, highest_id, num_commits = (
-            covered.agg(F.count("event_id"), F.max("event_id"), F.count("pos")).first()
-        )
+        covered = (self._handled_batch, self._last_batch)
+        loads = [load for load in self._warehouse.events.writes(*covered) if load.n_rows]
+        n_events = sum(load.n_rows for load in loads)
+        highest_id = max((load.highest_id for load in loads), default=None)
+        num_commits = sum(write.n_rows for write in self._warehouse.commits.writes(*covered))
         cursor = max(self.cursor, highest_id or 0)
         progress = {"last_batch": F.lit(self._last_batch), "last_aggregated_id": F.lit(cursor)}
         one_row = self._warehouse.spark.range(1, numPartitions=1)
@@ -133,4 +131,5 @@ def add_daily_counts(daily: MergeTable, version: int, delta: DataFrame) -> dict[
         f"keys_{outcome}": F.count_if(F.col("outcome") == outcome)
         for outcome in ("inserted", "updated")
     }
-    return daily.merge(version, delta, upsert_daily, **counts)
+    measured = daily.merge(version, delta, upsert_daily, **counts)
+    return {name: measured.get(name, 0) for name in counts}

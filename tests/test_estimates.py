@@ -75,7 +75,10 @@ def test_heavy_hitters(spark, data_dir):
     exact = query_shared(
         """
         SELECT scope, id, count(*), CAST(sum(count(*)) OVER (PARTITION BY scope) AS BIGINT)
-        FROM (SELECT 'repo' AS scope, repo_id AS id FROM repo_events UNION ALL SELECT 'actor', actor_id FROM stored_events)
+        FROM (
+            SELECT 'repo' AS scope, repo_id AS id FROM repo_events
+            UNION ALL SELECT 'actor', actor_id FROM stored_events
+        )
         WHERE id IS NOT NULL
         GROUP BY scope, id
         """,

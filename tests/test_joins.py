@@ -50,6 +50,6 @@ def test_stored_keys_win_and_then_the_first_arrival(spark, limit, is_broadcast):
         spark, [(1, "new"), (2, "b"), (2, "a"), (2, "a"), (5, None)], "id BIGINT, value STRING"
     )
     existing = frame(spark, [(1, "old"), (3, "old"), (9, "old")], "id BIGINT, value STRING")
-    fresh = new_rows(arrivals, existing, "id", ["value"], broadcast_bytes=limit)
+    fresh = new_rows(arrivals, lambda _: existing, "id", ["value"], broadcast_bytes=limit)
     assert_same_rows(fresh, [(2, "a"), (5, None)])
     assert ("BroadcastHashJoin" in final_plan(fresh)) == is_broadcast

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 

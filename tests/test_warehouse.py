@@ -159,8 +159,8 @@ def test_a_pass_rewrites_only_the_months_it_touches_and_an_idle_one_nothing(
     import_events(warehouse, stored(spark, push(3), batch=2))
     run_pass(warehouse)
     assert warehouse.daily_commits.partitions() == {
-        201906: "version=2/part=201906",
-        201907: "version=1/part=201907",
+        201906: "version=2/attempt=1/part=201906",
+        201907: "version=1/attempt=1/part=201907",
     }
 
     files = set(tmp_path.rglob("*"))
@@ -212,6 +212,14 @@ def test_a_failed_write_is_invisible_and_a_completed_one_final(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_versions_with_only_lower_ids_are_not_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id BIGINT", id_column="id")
+    for start, end in ((-9, -5), (0, 0), (3, 6), (1, 3)):
+        table.append(spark.range(start, end))
+    assert [write.highest_id for write in table.writes()] == [-6, None, 5, 2]
+    assert_same_rows(table.read_reaching(5), [(3,), (4,), (5,)])
+
+
 def test_replaced_versions_expire_only_if_this_writer_made_them(spark, tmp_path):
     def open_table():
         return MergeTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 2, grace_versions=1)

@@ -9,9 +9,12 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = (
-    rf"^\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})\z"
-)
+_AFTER_THE_YEAR = rf"-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?"
+_OFFSET = rf"[+-]{_HOUR_AND_MINUTE}\z"
+_RFC_3339 = rf"^\d{{4}}{_AFTER_THE_YEAR}(?:Z\z|{_OFFSET})"
+
+# The times that a plain cast gets right: far from both ends of the calendar, with a modest offset.
+_EVERYDAY_TIME = rf"^[12]\d{{3}}{_AFTER_THE_YEAR}(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
 
 # From the first second of year 1 to the last second of year 9999, in Unix seconds.
 _IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
@@ -19,22 +22,22 @@ _IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 
 def rfc3339_sql(text: str) -> str:
     """SQL for the instant that an RFC 3339 time names; null for any other text, bare dates included."""
-    # Spark's cast stops at offsets of 18 hours, so the larger ones are subtracted by hand.
-    clock_time = f"try_cast(concat(left({text}, length({text}) - 6), 'Z') AS TIMESTAMP)"
-    offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
-    instant = f"coalesce(try_cast({text} AS TIMESTAMP), {clock_time} - {offset})"
+    clock_time = f"try_cast(regexp_replace({text}, r'{_OFFSET}', 'Z') AS TIMESTAMP)"
+    offset = f"coalesce(regexp_substr({text}, r'{_OFFSET}'), '00:00')"
+    instant = f"{clock_time} - CAST({offset} AS INTERVAL HOUR TO MINUTE)"
     return (
-        f"CASE WHEN {text} RLIKE r'{_RFC_3339}' AND unix_seconds({instant}) {_IN_CALENDAR} THEN {instant} END"
+        f"CASE WHEN {text} RLIKE r'{_EVERYDAY_TIME}' THEN try_cast({text} AS TIMESTAMP)"
+        f" WHEN {text} RLIKE r'{_RFC_3339}' AND unix_seconds({instant}) {_IN_CALENDAR}"
+        f" THEN {instant} END"
     )
 
 
 def json_time_sql(variant: str) -> str:
     """SQL for the instant of a variant that is either an integer of Unix seconds or RFC 3339 text."""
     seconds = f"try_cast({variant} AS BIGINT)"
-    return (
-        f"CASE WHEN schema_of_variant({variant}) <> 'BIGINT' THEN {rfc3339_sql(f'try_cast({variant} AS STRING)')}"
-        f" WHEN {seconds} {_IN_CALENDAR} THEN timestamp_seconds({seconds}) END"
-    )
+    is_unix_time = f"schema_of_variant({variant}) = 'BIGINT' AND {seconds} {_IN_CALENDAR}"
+    from_text = rfc3339_sql(f"try_cast({variant} AS STRING)")
+    return f"coalesce({from_text}, CASE WHEN {is_unix_time} THEN timestamp_seconds({seconds}) END)"
 
 
 def utc_day(instant: Column | str) -> Column:

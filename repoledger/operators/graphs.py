@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.operators.joins import lookup
-from repoledger.scratch import checkpoint, checkpoint_and_measure, save_and_measure
+from repoledger.scratch import checkpoint_and_measure, save_and_measure
 
 _ITERATIONS_PER_TABLE = 8
-_PAGERANK_STEPS_PER_CHECKPOINT = 5
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -82,36 +81,6 @@ def pass_to_ancestors(holdings: DataFrame, links: DataFrame) -> DataFrame:
     return reached
 
 
-def bipartite_pagerank(
-    edges: DataFrame, side: str, other_side: str, iterations: int, damping: float
-) -> DataFrame:
-    """PageRank over distinct undirected edges between two kinds of nodes, each kind a column.
-
-    Returns the nodes of ``side`` with their ``score`` and ``degree``. One side's values depend
-    only on the other's values of the iteration before, so each iteration computes just the side
-    that the final answer needs.
-    """
-    edges = checkpoint(edges.select(side, other_side))
-    degrees = edges.unpivot([], [side, other_side], "kind", "node").groupBy("kind", "node").count()
-    degrees, measured = checkpoint_and_measure(degrees, n_nodes=F.count("*"))
-    share = 1 / max(measured["n_nodes"], 1)
-
-    source, target = (other_side, side) if iterations % 2 else (side, other_side)
-    starting = degrees.where(F.col("kind") == source).select("node", "count", F.lit(share))
-    scores = starting.toDF(source, "degree", "score")
-    offer = (F.col("score") / F.col("degree")).alias("offer")
-    updated = (
-        F.count("*").alias("degree"),
-        ((1 - damping) * share + damping * F.sum("offer")).alias("score"),
-    )
-    for step in range(1, iterations + 1):
-        scores = lookup(edges, scores.select(source, offer), [source]).groupBy(target).agg(*updated)
-        if step % _PAGERANK_STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-        source, target = target, source
-    return scores
-
-
 def _keep_and_count(
     rows: DataFrame, iteration: int, counted: Column | None = None
 ) -> tuple[DataFrame, int]:

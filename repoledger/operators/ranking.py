@@ -9,13 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repoledger.operators.snapshots import Order
-from repoledger.scratch import checkpoint_and_measure
+from repoledger.scratch import checkpoint, checkpoint_and_measure
 
-_LANES_PER_PARTITION = 4
+MIN_SLICE_ROWS_SETTING = "spark.repoledger.minRowsPerSlice"
+"""Rows are not cut into slices smaller than this."""
+
+_MIN_SLICE_ROWS = 20_000
+
+# Slices and lanes are hashed to tasks, and several to a task keep the tasks even.
+_PIECES_PER_TASK = 4
 
 # Up to this limit Spark applies a filter on row_number before the shuffle as well as after it.
 _LARGEST_PUSHED_LIMIT = 1000
@@ -39,25 +45,27 @@ def scan_in_order(
 
     The rows are cut into slices of similar size along the sort order, so a large group spreads
     over many. Windows run within a slice, and what earlier slices contribute is joined on
-    afterwards. Cutting samples the input, so checkpoint an input that is costly to compute.
+    afterwards. The input is computed once.
     """
     sums = sums or {}
-    # The cut points come from a random sample. The checkpoint pins them for all later readers.
     sliced, measured = checkpoint_and_measure(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_all": F.lit(0)}
-        ),
-        last_slice=F.max("_slice"),
+        rows.withColumn("_slice", F.lit(0)), n_rows=F.count("*")
     )
+    n_slices = _number_of_slices(rows.sparkSession, measured["n_rows"])
+    if n_slices > 1:
+        # The cut points come from a random sample. The checkpoint pins them for all later readers.
+        in_ranges = sliced.repartitionByRange(n_slices, *by, *order)
+        sliced = checkpoint(in_ranges.withColumn("_slice", F.spark_partition_id()))
+
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     added = {f"previous_{name}": F.lag(name).over(in_slice) for name in previous}
     for name, weight in sums.items():
         added[name] = F.sum(weight).over(in_slice.rowsBetween(*_UP_TO_HERE))
         added[f"{name}_total"] = F.sum(weight).over(in_slice.rowsBetween(*_EVERY_ROW))
     scanned = sliced.withColumns({**added, "_opens_slice": F.row_number().over(in_slice) == 1})
-    if measured["last_slice"]:
+    if n_slices > 1:
         scanned = _continue_across_slices(
-            scanned, sliced, F.struct("_all", *by), order, sums, previous
+            scanned, sliced, F.struct(F.lit(0), *by), order, sums, previous
         )
     return scanned.select(*rows.columns, *added)
 
@@ -87,16 +95,12 @@ def with_positions(
         f"_by_{name}": F.when(F.col("_order") == name, key) for name, key in sort_keys.items()
     }
     stacked = rows.withColumn("_order", F.explode(F.lit(list(sort_keys)))).withColumns(key_columns)
-    numbered = with_position(
-        stacked.select(row_key, *by, "_order", *key_columns),
-        ["_order", *by],
-        [*map(F.asc_nulls_last, key_columns), row_key],
-    )
+    order = [*map(F.asc_nulls_last, key_columns), row_key]
+    numbered = with_position(stacked, ["_order", *by], order)
     positions = [
         F.max(F.when(F.col("_order") == name, F.col("position"))).alias(name) for name in sort_keys
     ]
-    joined = rows.join(numbered.groupBy(row_key).agg(*positions), row_key)
-    return joined.select(*rows.columns, *sort_keys)
+    return numbered.groupBy(*rows.columns).agg(*positions)
 
 
 def top_rows(
@@ -126,9 +130,18 @@ def reversed_key(value: Column | str) -> Column:
     return F.bitwise_not(value)
 
 
+def _most_pieces(spark: SparkSession) -> int:
+    return _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _number_of_slices(spark: SparkSession, n_rows: int) -> int:
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    return min(n_rows // min_rows, _most_pieces(spark))
+
+
 def _best_of_each_lane(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Deal each group into lanes and keep the best of each; a lane's first row carries its size."""
-    n_lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_lanes = _most_pieces(rows.sparkSession)
     in_lane = Window.partitionBy(*by, "_lane").orderBy(*order)
     place = F.row_number().over(in_lane)
     size = F.count("*").over(in_lane.rowsBetween(*_EVERY_ROW))

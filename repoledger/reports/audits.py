@@ -12,7 +12,7 @@ from repoledger.functions.json_fields import integer, length, objects, text
 from repoledger.operators.commits import PUSH, commits_taken
 from repoledger.operators.joins import broadcast_if_few
 from repoledger.operators.ranking import scan_in_order
-from repoledger.scratch import checkpoint, checkpoint_and_measure
+from repoledger.scratch import checkpoint_and_measure
 from repoledger.sources.archives import archive_day
 from repoledger.sources.events import EVENT_ORDER, in_repositories, read_events
 from repoledger.sources.lines import identify_events
@@ -121,7 +121,7 @@ def broken_push_chains(events: DataFrame) -> DataFrame:
         "repo_id", "ref", "head", "before_sha", *EVENT_ORDER
     )
     chained = scan_in_order(
-        checkpoint(pushes), ["repo_id", "ref"], EVENT_ORDER, previous=["event_id", "head"]
+        pushes, ["repo_id", "ref"], EVENT_ORDER, previous=["event_id", "head"]
     )
     before = F.col("before_sha")
     return chained.where((before != F.col("previous_head")) & (before != _NO_COMMIT)).select(

@@ -10,7 +10,6 @@ from repoledger.operators.filters import equal_to
 from repoledger.operators.joins import lookup
 from repoledger.operators.ranking import with_position
 from repoledger.operators.snapshots import latest
-from repoledger.scratch import checkpoint
 from repoledger.sources.events import DELIVERY_ORDER, read_deliveries
 
 _CHECK_KEY = ("repo_id", "head_sha", "name")
@@ -21,7 +20,7 @@ def status_history(deliveries: DataFrame) -> DataFrame:
     """All statuses reported for every commit, newest first."""
     newest_first = [F.desc(name) for name in _STATUS_ORDER]
     statuses = _statuses(deliveries).select("repo_id", "sha", "context", "state", *_STATUS_ORDER)
-    return with_position(checkpoint(statuses), ["repo_id", "sha"], newest_first)
+    return with_position(statuses, ["repo_id", "sha"], newest_first)
 
 
 def commit_statuses(deliveries: DataFrame) -> DataFrame:

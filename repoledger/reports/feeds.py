@@ -72,7 +72,7 @@ def repository_feeds(
     )
     entries = entries.select(*_ENTRY, "actor_login")
     if page is None:
-        ranked = with_position(checkpoint(entries), ["repo_id"], _newest_first())
+        ranked = with_position(entries, ["repo_id"], _newest_first())
     else:
         ranked = top_rows(entries, ["repo_id"], _newest_first(), page * page_size)
     paged = ranked.withColumn("page", page_number("position", page_size)).where(equal_to(page=page))

@@ -17,7 +17,6 @@ from repoledger.operators.joins import lookup
 from repoledger.operators.paging import rows_per_request, sort_key
 from repoledger.operators.ranking import with_position, with_positions
 from repoledger.operators.snapshots import latest
-from repoledger.scratch import checkpoint
 from repoledger.sources.events import (
     DELIVERY_ORDER,
     EVENT_ORDER,
@@ -192,7 +191,7 @@ def timelines(events: DataFrame) -> DataFrame:
         described.withColumns({"number": number, "event_name": event_name}).dropna(subset="number")
     )
     ordered = with_position(
-        checkpoint(entries.select("event_id", *ISSUE_KEY, *shown)), ISSUE_KEY, EVENT_ORDER, "seq"
+        entries.select("event_id", *ISSUE_KEY, *shown), ISSUE_KEY, EVENT_ORDER, "seq"
     )
     return ordered.select("event_id", *ISSUE_KEY, "seq", *shown)
 

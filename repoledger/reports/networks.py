@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from repoledger.functions.json_fields import integer, text
 from repoledger.operators.commits import unnest_commits
 from repoledger.operators.filters import is_not
-from repoledger.operators.graphs import (
-    bipartite_pagerank,
-    connected_components,
-    follow_to_roots,
-    pass_to_ancestors,
-)
+from repoledger.operators.graphs import connected_components, follow_to_roots, pass_to_ancestors
 from repoledger.operators.joins import lookup
+from repoledger.operators.pagerank import bipartite_pagerank
 from repoledger.operators.snapshots import latest
 from repoledger.scratch import checkpoint
 from repoledger.sources.events import (

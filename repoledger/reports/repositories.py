@@ -237,7 +237,7 @@ def releases_with_assets(
 def name_history(events: DataFrame) -> DataFrame:
     """The periods during which each repository went by each name, numbered by ``version``."""
     described = read_events(in_repositories(events), "repo_name", "created_at")
-    sightings = checkpoint(described.select("repo_id", "repo_name", *EVENT_ORDER).dropna())
+    sightings = described.select("repo_id", "repo_name", *EVENT_ORDER).dropna()
     in_order = scan_in_order(
         sightings, ["repo_id"], EVENT_ORDER, sums={"seen": F.lit(1)}, previous=["repo_name"]
     )

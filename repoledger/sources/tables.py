@@ -28,4 +28,9 @@ SCHEMAS = {
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. The declared schema spares a pass over the file footers."""
     set_defaults(spark, RUNTIME_DEFAULTS)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    # A page holds up to 100 events, so one row group of pages is too much to leave to one core.
+    n_cores = spark.sparkContext.defaultParallelism
+    if name == "poll_pages" and len(table.inputFiles()) < n_cores:
+        return table.repartition(n_cores, "poll_id")
+    return table

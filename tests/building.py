@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from repoledger.operators.ranking import MIN_SLICE_ROWS_SETTING
 from repoledger.sources.tables import SCHEMAS
 
 NOON = "2019-06-01T12:00:00Z"
@@ -21,6 +22,7 @@ START = datetime(2019, 6, 1, tzinfo=UTC)
 AT_CLUSTER_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    MIN_SLICE_ROWS_SETTING: "1",
 }
 """Settings under which small inputs take the plans that large ones would."""
 

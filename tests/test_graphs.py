@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from repoledger.operators import graphs
+from repoledger.operators.pagerank import bipartite_pagerank
 from repoledger.operators.similarity import most_similar_items
 from repoledger.plans import discovery
 from tests.building import frame
@@ -63,27 +64,36 @@ def test_components_of_shuffled_paths(spark):
     )
 
 
-def test_influence_equals_twenty_full_pagerank_iterations(spark, data_dir):
-    pairs = query_shared(
-        "SELECT DISTINCT repo_id, actor_id FROM repo_events WHERE actor_id IS NOT NULL"
-        " AND type IN ('PushEvent', 'WatchEvent', 'ForkEvent', 'PullRequestEvent')",
-        data_dir,
-    )
+def full_pagerank(pairs, iterations):
+    """``repo, score, degree`` after updating both kinds of nodes in every iteration."""
     edges = [(("repo", repo), ("user", user)) for repo, user in pairs]
     edges += [edge[::-1] for edge in edges]
     degrees = Counter(source for source, _ in edges)
     scores = dict.fromkeys(degrees, 1 / len(degrees))
-    for _ in range(20):
+    for _ in range(iterations):
         received = dict.fromkeys(degrees, 0.15 / len(degrees))
         for source, target in edges:
             received[target] += 0.85 * scores[source] / degrees[source]
         scores = received
+    repos = sorted(node for node in degrees if node[0] == "repo")
+    return [(node[1], pytest.approx(scores[node], rel=1e-9), degrees[node]) for node in repos]
+
+
+def test_influence_equals_twenty_full_pagerank_iterations(spark, data_dir):
+    pairs = query_shared(
+        "SELECT DISTINCT repo_id, actor_id FROM repo_events WHERE actor_id IS NOT NULL"
+        " AND type IN ('PushEvent', 'WatchEvent', 'ForkEvent', 'PullRequestEvent')",
+        data_dir,
+    )
+    assert sorted(rows(discovery.repo_influence_rank(spark, data_dir))) == full_pagerank(pairs, 20)
+
 
-    ranked = rows(discovery.repo_influence_rank(spark, data_dir))
-    assert {("repo", repo): n for repo, _, n in ranked} == {
-        node: n for node, n in degrees.items() if node[0] == "repo"
-    }
-    assert all(score == pytest.approx(scores["repo", repo], rel=1e-9) for repo, score, _ in ranked)
+@pytest.mark.parametrize("iterations", [0, 5, 20])
+def test_hubs_on_both_sides_do_not_change_pagerank(spark, iterations):
+    pairs = {pair for other in range(30) for pair in ((0, other), (other, 0), (other, other % 7))}
+    edges = frame(spark, list(pairs), "repo BIGINT, user BIGINT")
+    ranked = bipartite_pagerank(edges, "repo", "user", iterations, 0.85, hub_above=0)
+    assert sorted(rows(ranked)) == full_pagerank(pairs, iterations)
 
 
 @pytest.mark.parametrize(

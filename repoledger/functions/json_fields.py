@@ -17,7 +17,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repoledger.functions.json_text import DAMAGED, from_json_sql, salvaged_array_sql, with_parsed
+from repoledger.functions.json_text import (
+    DAMAGED,
+    from_json_sql,
+    salvaged_array_sql,
+    starts_with_object_sql,
+    unwrapped_sql,
+    with_parsed,
+    wrapped_parse_sql,
+)
 from repoledger.functions.times import json_time_sql, rfc3339_sql
 
 
@@ -94,16 +102,37 @@ def with_fields(rows: DataFrame, source: str, /, **fields: Field) -> DataFrame:
     if not fields:
         return rows
     parse = from_json_sql(source, _struct_type([*fields.values(), text(DAMAGED)]))
-    kept = [f"`{name}`" for name in rows.columns if name not in fields]
-    added = [f"{_read('_parsed', field, source)} AS `{name}`" for name, field in fields.items()]
-    return with_parsed(rows, "_parsed", F.expr(parse)).selectExpr(*kept, *added)
+    parsed = with_parsed(rows, "_parsed", F.expr(parse))
+    return _select(
+        parsed, {name: _read("_parsed", field, source) for name, field in fields.items()}
+    )
+
+
+def with_checked_fields(rows: DataFrame, source: str, flag: str, /, **fields: Field) -> DataFrame:
+    """Like :func:`with_fields` for text that may be anything.
+
+    The column ``flag`` says whether the text is exactly one JSON object; if not, the fields mean
+    nothing. Only text that does not fit the schema is parsed again, to tell why.
+    """
+    parse = wrapped_parse_sql(source, _struct_type(fields.values()))
+    is_well_formed = f"_parsed.{DAMAGED} IS NULL OR {starts_with_object_sql(source)}"
+    columns = {
+        name: _read("get(_parsed.wrapped, 0)", field, source) for name, field in fields.items()
+    }
+    columns[flag] = f"{unwrapped_sql('_parsed')} IS NOT NULL AND ({is_well_formed})"
+    return _select(with_parsed(rows, "_parsed", F.expr(parse)), columns)
+
+
+def _select(parsed: DataFrame, added: dict[str, str]) -> DataFrame:
+    kept = [f"`{name}`" for name in parsed.columns if name != "_parsed" and name not in added]
+    return parsed.selectExpr(*kept, *(f"{value} AS `{name}`" for name, value in added.items()))
 
 
-def _read(parsed: str, field: Field, document: str | None = None) -> str:
-    value = ".".join([parsed, *(f"`{key}`" for key in field.path.split("."))])
+def _read(parent: str, field: Field, document: str | None = None) -> str:
+    value = ".".join([parent, *(f"`{key}`" for key in field.path.split("."))])
     if field.element_type is not None and document is not None:
         salvaged = salvaged_array_sql(document, field.path, field.element_type)
-        value = f"coalesce({value}, CASE WHEN {parsed}.{DAMAGED} IS NOT NULL THEN {salvaged} END)"
+        value = f"coalesce({value}, CASE WHEN _parsed.{DAMAGED} IS NOT NULL THEN {salvaged} END)"
     return field.convert(value) if field.convert else value
 
 

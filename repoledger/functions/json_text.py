@@ -74,6 +74,27 @@ def json_source_sql(document: str, path: str) -> str:
     return f"get_json_object(concat('[', {document}, ']'), {sql_literal(f'$[*].{path}')})"
 
 
+def wrapped_parse_sql(text: str, data_type: str) -> str:
+    """Parse untrusted text inside a wrapper, which :func:`unwrapped_sql` takes off again.
+
+    ``from_json`` stops after the first value and overlooks trailing text. Inside a wrapper, such
+    text breaks the wrapper's syntax or changes its shape.
+    """
+    wrapped = f"""concat('{{"wrapped":[', {text}, ',null],"closed":true}}')"""
+    return from_json_sql(wrapped, f"wrapped ARRAY<{data_type}>, closed BOOLEAN, {DAMAGED} STRING")
+
+
+def unwrapped_sql(wrapper: str) -> str:
+    """The value in a parsed wrapper; null if the wrapper has lost its shape."""
+    in_shape = f"{wrapper}.closed AND array_size({wrapper}.wrapped) = 2"
+    return f"CASE WHEN {in_shape} THEN {wrapper}.wrapped[0] END"
+
+
+def starts_with_object_sql(text: str) -> str:
+    """Whether ``text`` begins with a well-formed object. With no field to fit, only syntax can fail."""
+    return f"{from_json_sql(text, f'{DAMAGED} STRING')}.{DAMAGED} IS NULL"
+
+
 def salvaged_array_sql(
     document: str, path: str, element_type: str, options: Mapping[str, str] = STRICT_JSON
 ) -> str:
@@ -101,17 +122,10 @@ def _array_elements_sql(text: str) -> str:
 
 
 def _sole_value_sql(text: str, data_type: str) -> str:
-    """Parse ``text`` if it is one complete value of the type, with nothing after it.
-
-    ``from_json`` stops after the first value and overlooks trailing text. Inside a wrapper,
-    such text breaks the wrapper's syntax or changes its shape.
-    """
-    wrapped = f"""concat('{{"wrapped":[', {text}, ',null],"closed":true}}')"""
-    wrapper = from_json_sql(
-        wrapped, f"wrapped ARRAY<{data_type}>, closed BOOLEAN, {DAMAGED} STRING"
-    )
-    intact = f"wrapper.{DAMAGED} IS NULL AND wrapper.closed AND array_size(wrapper.wrapped) = 2"
-    return _let_sql("wrapper", wrapper, f"CASE WHEN {intact} THEN wrapper.wrapped[0] END")
+    """Parse ``text`` if it is one complete value that fits the type, with nothing after it."""
+    intact = f"wrapper.{DAMAGED} IS NULL"
+    unwrapped = f"CASE WHEN {intact} THEN {unwrapped_sql('wrapper')} END"
+    return _let_sql("wrapper", wrapped_parse_sql(text, data_type), unwrapped)
 
 
 def _let_sql(name: str, value: str, body: str) -> str:

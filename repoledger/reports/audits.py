@@ -15,7 +15,7 @@ from repoledger.operators.ranking import scan_in_order
 from repoledger.scratch import checkpoint_and_measure
 from repoledger.sources.archives import archive_day
 from repoledger.sources.events import EVENT_ORDER, in_repositories, read_events
-from repoledger.sources.lines import identify_events
+from repoledger.sources.lines import decode_lines
 from repoledger.sources.pages import arriving_events
 from repoledger.warehouse.loading import BYTES_PER_GIB
 
@@ -40,7 +40,7 @@ def measure_archives(lines: DataFrame) -> DataFrame:
     started = time.monotonic()
     size = F.sum(F.octet_length("line") + 1)
     days = (
-        identify_events(lines)
+        decode_lines(lines)
         .groupBy(archive_day("file_name").alias("day"))
         .agg(
             F.size(F.collect_set("file_name")).cast("bigint").alias("n_files"),

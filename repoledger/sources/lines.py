@@ -5,12 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repoledger.functions.json_fields import integer, with_fields
-from repoledger.functions.json_text import json_source, json_source_sql, object_members, with_parsed
+from repoledger.functions.json_fields import integer, present, text, with_checked_fields
+from repoledger.functions.json_text import json_source, json_source_sql
 from repoledger.sources.events import ENVELOPE, NO_REPOSITORY
 
-# The top-level keys of an event that are stored.
-STORED_KEYS = ("id", "type", "public", "created_at", "repo", "actor", "org", "payload")
+# The top-level keys of an event that are stored, each with a test that it holds what it should.
+STORED_KEYS = {
+    "id": "_id IS NOT NULL",
+    "type": "type IS NOT NULL",
+    "public": "is_public IS NOT NULL",
+    "created_at": "_created_at IS NOT NULL",
+    "repo": "_has_repo",
+    "actor": "_has_actor",
+    "org": "_has_org",
+    "payload": "_has_payload",
+}
+
+_WORKING_FIELDS = {
+    "_id": text("id"),
+    "_created_at": text("created_at"),
+    "_repo_id": integer("repo.id"),
+    **{f"_has_{key}": present(key) for key in ("repo", "actor", "org", "payload")},
+}
 
 
 def numeric_id(written_id: Column) -> Column:
@@ -18,35 +34,34 @@ def numeric_id(written_id: Column) -> Column:
     return F.when(written_id.rlike(r"^[0-9]+\z"), written_id.try_cast("bigint"))
 
 
-def identify_events(lines: DataFrame) -> DataFrame:
-    """Add ``event_id``: the id of a ``line`` that is one JSON object with a numeric id, else null."""
-    return _with_members(lines).drop("_members")
-
-
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add the stored form, the envelope fields and any fault to every ``line``.
 
-    A line is an event exactly if it gets an ``event_id``. ``reason`` names the first fault:
-    ``blank``, ``not_object``, ``missing_id`` and ``bad_id`` for lines that are no event, and
-    ``bad_repo_id`` and ``bad_time`` for events that load without that field.
+    A line is an event, and gets an ``event_id``, if it is one JSON object with a numeric id.
+    ``reason`` names the first fault: ``blank``, ``not_object``, ``missing_id`` and ``bad_id`` for
+    lines that are no event, and ``bad_repo_id`` and ``bad_time`` for events that load without that
+    field.
     """
-    decoded = with_fields(_with_members(lines), "line", repo_id=integer("repo.id"), **ENVELOPE)
-    line, members = F.col("line"), F.col("_members")
+    parsed = with_checked_fields(lines, "line", "_is_object", **ENVELOPE, **_WORKING_FIELDS)
+    is_object, written_id = F.col("_is_object"), F.col("_id")
+    event_id = F.when(is_object, numeric_id(written_id))
     reason = (
-        F.when(line.rlike(r"^[ \t]*\z"), "blank")
-        .when(members.isNull(), "not_object")
-        .when(members["id"].isNull(), "missing_id")
-        .when(F.col("event_id").isNull(), "bad_id")
-        .when(F.col("repo_id").isNull() & json_source("line", "repo.id").isNotNull(), "bad_repo_id")
-        .when(F.col("created_at").isNull() & members["created_at"].isNotNull(), "bad_time")
+        F.when(F.col("line").rlike(r"^[ \t]*\z"), "blank")
+        .when(~is_object, "not_object")
+        .when(written_id.isNull(), "missing_id")
+        .when(event_id.isNull(), "bad_id")
+        .when(
+            F.col("_repo_id").isNull() & json_source("line", "repo.id").isNotNull(), "bad_repo_id"
+        )
+        .when(F.col("created_at").isNull() & F.col("_created_at").isNotNull(), "bad_time")
     )
-    return decoded.withColumns(
-        {
-            "reason": reason,
-            "repo_id": F.coalesce("repo_id", F.lit(NO_REPOSITORY)),
-            "data": _stored_form(),
-        }
-    ).drop("_members")
+    decoded = {
+        "event_id": event_id,
+        "repo_id": F.coalesce("_repo_id", F.lit(NO_REPOSITORY)),
+        "data": _stored_form(),
+        "reason": reason,
+    }
+    return parsed.withColumns(decoded).drop("_is_object", *_WORKING_FIELDS)
 
 
 def loadable(decoded: DataFrame) -> DataFrame:
@@ -56,22 +71,13 @@ def loadable(decoded: DataFrame) -> DataFrame:
 
 def faulty(decoded: DataFrame) -> DataFrame:
     """The decoded lines that have a fault; ``kept`` says that the event loads all the same."""
-    return decoded.where(F.col("reason").isNotNull()).withColumn(
-        "kept", F.col("event_id").isNotNull()
-    )
-
-
-def _with_members(lines: DataFrame) -> DataFrame:
-    event_id = numeric_id(F.col("_members")["id"])
-    return with_parsed(lines, "_members", object_members("line")).withColumn("event_id", event_id)
+    with_fault = decoded.where(F.col("reason").isNotNull())
+    return with_fault.withColumn("kept", F.col("event_id").isNotNull())
 
 
 def _stored_form() -> Column:
     """The event without unknown or null keys. Most lines have neither and are stored as they came."""
-    n_stored = " + ".join(f"int(_members['{key}'] IS NOT NULL)" for key in STORED_KEYS)
-    parts = ", ".join(
-        f"""concat('"{key}":', {json_source_sql("line", key)})""" for key in STORED_KEYS
-    )
-    return F.expr(
-        f"if(size(_members) = {n_stored}, line, concat('{{', concat_ws(',', {parts}), '}}'))"
-    )
+    n_in_order = " + ".join(f"int({is_set})" for is_set in STORED_KEYS.values())
+    parts = (f"""concat('"{key}":', {json_source_sql("line", key)})""" for key in STORED_KEYS)
+    rebuilt = f"concat('{{', concat_ws(',', {', '.join(parts)}), '}}')"
+    return F.expr(f"if(array_size(json_object_keys(line)) = {n_in_order}, line, {rebuilt})")

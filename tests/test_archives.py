@@ -15,7 +15,7 @@ from repoledger.sources import archives
 from repoledger.sources.downloads import fetch_missing, from_recorded, over_http
 from repoledger.sources.lines import STORED_KEYS, decode_lines
 from repoledger.sources.pages import decode_pages
-from tests.building import START, frame, page_row, write_archive
+from tests.building import START, frame, page_row, push, write_archive
 from tests.comparing import assert_same_rows, query_shared, rows
 
 
@@ -154,6 +154,32 @@ def test_each_faulty_line_gets_its_first_reason(spark):
     )
 
 
+def test_randomly_broken_lines_are_judged_as_python_judges_them(spark):
+    # Made-up damage: characters are dropped, replaced and inserted anywhere in a line.
+    chance, whole = random.Random(7), json.dumps(push(12), separators=(",", ":"))
+    lines = set()
+    for _ in range(30_000):
+        line = whole
+        for _ in range(chance.randint(1, 3)):
+            at, dropped = chance.randrange(len(line) + 1), chance.choice([0, 1, 1, 5, 400])
+            line = line[:at] + chance.choice(["", "null", *'{}[]",:\\1 \t']) + line[at + dropped :]
+        lines.add(line)
+
+    def stored_form(line):
+        try:
+            event = json.loads(line)
+        except ValueError:
+            return None
+        if isinstance(event, dict):
+            return {key: event[key] for key in STORED_KEYS if event.get(key) is not None}
+        return None
+
+    decoded = decode_lines(frame(spark, [(line,) for line in lines], "line STRING"))
+    for line, reason, data in rows(decoded.select("line", "reason", "data")):
+        is_object = reason not in ("blank", "not_object")
+        assert (json.loads(data) if is_object else None) == stored_form(line), line
+
+
 def test_the_stored_form_drops_only_unknown_and_null_keys(spark, data_dir):
     def canonical(event):
         return json.dumps(event, sort_keys=True)

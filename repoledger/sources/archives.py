@@ -80,7 +80,8 @@ def check_archives(files: DataFrame) -> DataFrame:
 
     Spark's own reader would either fail on a cut file or keep the lines before the cut.
     """
-    return files.mapInPandas(file_tasks.measure_files, f"{files.schema.toDDL()}, n_bytes BIGINT")
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(file_tasks.measure_files, f"{files.schema.toDDL()}, n_bytes BIGINT")
 
 
 def read_archives(

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import with_fields
 from repoledger.operators.filters import within
 from repoledger.operators.inserts import new_rows
 from repoledger.operators.snapshots import Order
-from repoledger.scratch import checkpoint_and_measure
+from repoledger.scratch import checkpoint, checkpoint_and_measure
 from repoledger.sources.archives import (
     archive_day,
     archive_hour,
@@ -34,8 +34,8 @@ BYTES_PER_GIB = 1024**3
 
 
 @dataclass(frozen=True)
-class LoadReport:
-    """What one load of archives read, stored and skipped."""
+class BatchReport:
+    """What one batch of archives gave."""
 
     first_day: date
     last_day: date
@@ -43,8 +43,15 @@ class LoadReport:
     n_rejected: int
     n_added: int
     gib_per_minute: float
-    missing: tuple[str, ...]
-    unreadable: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """The batches that a load stored, the archives it did not find, and the files it could not read."""
+
+    batches: list[BatchReport]
+    missing: list[str]
+    unreadable: list[str]
 
 
 def import_events(warehouse: Warehouse, events: DataFrame, last_batch: int | None = None) -> None:
@@ -93,25 +100,42 @@ def load_archives(
     first_day: date | None = None,
     last_day: date | None = None,
     days_per_batch: int = 1,
-) -> list[LoadReport]:
-    """Load the hourly archives in a folder, oldest day first, and report on each batch.
+) -> LoadReport:
+    """Load the hourly archives in a folder, oldest day first, each batch of days as one load.
 
     Files that an earlier run loaded are not read again. Missing and damaged files are reported
-    and skipped.
+    and skipped. The range defaults to the first and last day that the folder has.
     """
     listed = list_archives(warehouse.spark, archive_dir).withColumn("day", archive_day("file_name"))
-    wanted = listed.where(within("day", first_day, last_day))
+    wanted, found = checkpoint_and_measure(
+        listed.where(within("day", first_day, last_day)),
+        names=F.collect_set("file_name"),
+        days=F.collect_set("day"),
+    )
+    days = sorted(found["days"])
+    covered = [day for day in (first_day, *days, last_day) if day is not None]
+    report = LoadReport([], _missing_archives(covered, set(found["names"])), [])
+
     unseen = wanted.join(warehouse.archive_log.read(), ["location", "file_bytes"], "left_anti")
-    checked, found = checkpoint_and_measure(check_archives(unseen), days=F.collect_set("day"))
-    reports = []
-    for days in _in_batches(sorted(found["days"]), days_per_batch):
-        files = checked.where(F.col("day").isin(days))
-        report = _load_files(warehouse, days[0], days[-1], files.collect())
-        warehouse.archive_log.append(files.dropna(subset="n_bytes"))
-        logger.log(logging.WARNING if report.unreadable else logging.INFO, "%s", report)
-        reports.append(report)
+    for batch in _in_batches(days, days_per_batch):
+        started = time.monotonic()
+        files = checkpoint(check_archives(unseen.where(F.col("day").isin(batch))))
+        sizes = dict(map(tuple, files.select("location", "n_bytes").collect()))
+        readable = {location: size for location, size in sizes.items() if size is not None}
+        report.unreadable.extend(sorted(sizes.keys() - readable.keys()))
+        if readable:
+            counts = add_lines(warehouse, read_archives(warehouse.spark, readable))
+            warehouse.archive_log.append(files.dropna(subset="n_bytes"))
+            rate = sum(readable.values()) / BYTES_PER_GIB * 60 / (time.monotonic() - started)
+            report.batches.append(BatchReport(batch[0], batch[-1], **counts, gib_per_minute=rate))
+            logger.info("%s", report.batches[-1])
+    for problem, names in (("missing", report.missing), ("unreadable", report.unreadable)):
+        if names:
+            logger.warning(
+                "skipped %d %s archives, starting with %s", len(names), problem, names[0]
+            )
     warehouse.publish()
-    return reports
+    return report
 
 
 def _in_batches(days: Sequence[date], days_per_batch: int) -> Iterator[list[date]]:
@@ -119,29 +143,12 @@ def _in_batches(days: Sequence[date], days_per_batch: int) -> Iterator[list[date
         yield list(batch)
 
 
-def _load_files(
-    warehouse: Warehouse, first_day: date, last_day: date, files: list[Row]
-) -> LoadReport:
-    started = time.monotonic()
-    readable = {file.location: file.n_bytes for file in files if file.n_bytes is not None}
-    counts = add_lines(warehouse, read_archives(warehouse.spark, readable))
-
-    days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    present = {file.file_name for file in files}
-    minutes = (time.monotonic() - started) / 60
-    return LoadReport(
-        first_day=first_day,
-        last_day=last_day,
-        **counts,
-        gib_per_minute=sum(readable.values()) / BYTES_PER_GIB / minutes,
-        missing=tuple(
-            name
-            for day in days
-            for hour in range(24)
-            if (name := f"{day}-{hour}.json.gz") not in present
-        ),
-        unreadable=tuple(file.location for file in files if file.n_bytes is None),
-    )
+def _missing_archives(days: Sequence[date], present: Collection[str]) -> list[str]:
+    """The names of the hours from the first to the last of these days that have no archive."""
+    n_days = (days[-1] - days[0]).days + 1 if days else 0
+    every_day = (days[0] + timedelta(offset) for offset in range(n_days))
+    expected = (f"{day}-{hour}.json.gz" for day in every_day for hour in range(24))
+    return [name for name in expected if name not in present]
 
 
 def _with_origin(events: DataFrame) -> DataFrame:

@@ -19,13 +19,13 @@ class RunReport:
     """The warehouse after a run, and what the run did to it."""
 
     warehouse: Warehouse
-    loads: list[LoadReport]
+    load: LoadReport
     transform: PassReport
 
     @property
     def lines_read(self) -> int:
         """The archive lines read, faulty and repeated ones included."""
-        return sum(load.n_lines for load in self.loads)
+        return sum(batch.n_lines for batch in self.load.batches)
 
 
 def load_and_transform(
@@ -38,8 +38,8 @@ def load_and_transform(
 ) -> RunReport:
     """Open or create the warehouse, load the archives it has not seen, and update commits and counts."""
     warehouse = Warehouse(spark, warehouse_dir, database, reset)
-    loads = load_archives(warehouse, archive_dir, days_per_batch=days_per_batch)
-    report = RunReport(warehouse, loads, run_pass(warehouse))
+    load = load_archives(warehouse, archive_dir, days_per_batch=days_per_batch)
+    report = RunReport(warehouse, load, run_pass(warehouse))
     logger.info(
         "read %d lines and wrote %d commit rows", report.lines_read, report.transform.num_commits
     )

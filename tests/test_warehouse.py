@@ -102,11 +102,12 @@ def test_archives_load_day_by_day_and_report_what_they_skip(spark, warehouse, tm
         (folder / "2019-06-02-1.json.gz.tmp").read_bytes()[:-4]
     )
 
-    first, second = load_archives(warehouse, str(folder))
-    assert (first.n_lines, first.n_rejected, first.n_added, len(first.missing)) == (6, 1, 2, 22)
-    assert (
-        [location.rpartition("/")[2] for location in second.unreadable] == ["2019-06-02-2.json.gz"]
-    )
+    report = load_archives(warehouse, str(folder), last_day=date(2019, 6, 3))
+    counts = [(batch.n_lines, batch.n_rejected, batch.n_added) for batch in report.batches]
+    assert counts == [(6, 1, 2), (2, 0, 1)]
+    assert len(report.missing) == 3 * 24 - 4
+    assert report.unreadable == [f"file:{folder}/2019-06-02-2.json.gz"]
+    assert load_archives(warehouse, str(folder)).batches == []
     events = warehouse.events.read()
     assert_same_rows(
         events.select("event_id", "repo_id", "ingest_batch"),
@@ -115,8 +116,9 @@ def test_archives_load_day_by_day_and_report_what_they_skip(spark, warehouse, tm
     assert json.loads(events.where("event_id = 3").first().data) == push(3)
 
     write_archive(folder, "2019-06-02-2.json.gz", push(5))
-    assert [report.n_lines for report in load_archives(warehouse, str(folder))] == [1]
-    assert load_archives(warehouse, str(folder)) == []
+    repaired = load_archives(warehouse, str(folder))
+    assert [batch.n_lines for batch in repaired.batches] == [1]
+    assert (len(repaired.missing), repaired.unreadable) == (2 * 24 - 4, [])
     assert (
         rows(warehouse.rejects.read()) == [("2019-06-01-9.json.gz", "cut {", "not_object", False)]
     )

@@ -24,6 +24,7 @@ _NEIGHBOURS = 30
 # Added to a repository's stars when weighing its neighbours, so that thin evidence counts for less.
 _SHRINKAGE = 10
 
+_RANKS_PER_BLOCK = 1000
 _PAIR = ["user_id", "repo_id"]
 
 
@@ -62,14 +63,9 @@ class StarModel:
 
     def most_starred(self, known: DataFrame, limit: int) -> DataFrame:
         """For every user, the most starred repositories that they have not starred. The score is minus the rank."""
-        n_known = known.groupBy("user_id").agg(F.count("*").alias("n_known"))
-        enough_ranks = n_known.select(
-            "user_id", F.explode(F.sequence(F.lit(1), F.col("n_known") + limit)).alias("rank")
-        )
-        popular = lookup(enough_ranks, self.ranking, ["rank"], "inner")
-        return _best_unknown(
-            popular.select(*_PAIR, (-F.col("rank")).cast("double").alias("score")), known, limit
-        )
+        popular = lookup(_enough_ranks(known, limit), self.ranking, ["rank"], "inner")
+        scored = popular.select(*_PAIR, (-F.col("rank")).cast("double").alias("score"))
+        return _best_unknown(scored, known, limit)
 
     def recommend(
         self, known: DataFrame, limit: int, fallback: DataFrame | None = None
@@ -109,6 +105,18 @@ def backtest(events: DataFrame, cutoff: datetime, model_dir: str, limit: int = 1
     return reported("star recommendations", recommended, counts.first().asDict())
 
 
+def _enough_ranks(known: DataFrame, limit: int) -> DataFrame:
+    """``user_id, rank`` for so many top ranks that ``limit`` remain without the user's own stars.
+
+    They are counted out in blocks, since a bot may need nearly all ranks.
+    """
+    needs = known.groupBy("user_id").agg((F.count("*") + limit).alias("last"))
+    firsts = F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_BLOCK)))
+    blocks = needs.withColumn("first", firsts).repartition("user_id", "first")
+    ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, "last"))
+    return blocks.select("user_id", F.explode(ranks).alias("rank"))
+
+
 def _best_unknown(scored: DataFrame, known: DataFrame, limit: int) -> DataFrame:
     best = top_rows(
         scored.join(known, _PAIR, "left_anti"), ["user_id"], [F.desc("score"), "repo_id"], limit

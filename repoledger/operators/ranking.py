@@ -26,6 +26,7 @@ _PIECES_PER_TASK = 4
 # Up to this limit Spark applies a filter on row_number before the shuffle as well as after it.
 _LARGEST_PUSHED_LIMIT = 1000
 
+_BEFORE_HERE = (Window.unboundedPreceding, -1)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _EVERY_ROW = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -64,9 +65,7 @@ def scan_in_order(
         added[f"{name}_total"] = F.sum(weight).over(in_slice.rowsBetween(*_EVERY_ROW))
     scanned = sliced.withColumns({**added, "_opens_slice": F.row_number().over(in_slice) == 1})
     if n_slices > 1:
-        scanned = _continue_across_slices(
-            scanned, sliced, F.struct(F.lit(0), *by), order, sums, previous
-        )
+        scanned = _continue_across_slices(scanned, sliced, by, order, sums, previous)
     return scanned.select(*rows.columns, *added)
 
 
@@ -155,20 +154,20 @@ def _best_of_each_lane(rows: DataFrame, by: Sequence[str], order: Order, limit:
 def _continue_across_slices(
     scanned: DataFrame,
     sliced: DataFrame,
-    group: Column,
+    by: Sequence[str],
     order: Order,
     sums: Mapping[str, Column],
     previous: Sequence[str],
 ) -> DataFrame:
     """Correct the results of groups that span several slices by what the other slices hold."""
+    # As one struct, the keys also join where one of them is null or there are none at all.
+    group = F.struct(F.lit(0), *by)
     across = Window.partitionBy("_group").orderBy("_slice")
     summary, carried, corrected = [], [], {}
     for name, weight in sums.items():
         total = f"{name}_total"
         summary.append(F.sum(weight).alias(name))
-        carried.append(
-            (F.sum(name).over(across.rowsBetween(*_UP_TO_HERE)) - F.col(name)).alias(name)
-        )
+        carried.append(F.sum(name).over(across.rowsBetween(*_BEFORE_HERE)).alias(name))
         carried.append(F.sum(name).over(across.rowsBetween(*_EVERY_ROW)).alias(total))
         corrected[name] = F.col(name) + F.zeroifnull(f"_carried.{name}")
         corrected[total] = F.coalesce(f"_carried.{total}", total)

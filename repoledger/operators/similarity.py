@@ -9,7 +9,7 @@ classes, and the best partners in a class are simply its smallest items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.operators.joins import lookup, spread_join
@@ -31,56 +31,55 @@ def most_similar_items(
     users; ties go to more common users, then to the lower id. Users with more than
     ``prolific_above`` items are handled by class, which changes the cost but not the result.
     """
-    uses = checkpoint(uses.select("item", "user"))
-    prolific = (
-        uses.groupBy("user")
-        .agg(F.count("*").alias("n_items"))
-        .where(F.col("n_items") > prolific_above)
-    )
-    prolific = prolific.orderBy(F.desc("n_items"), "user").limit(_MOST_PROLIFIC_USERS)
-    marked = uses.join(F.broadcast(prolific), "user", "left")
-    is_prolific = F.col("n_items").isNotNull()
-
-    least_prolific_first = F.sort_array(
-        F.collect_list(F.when(is_prolific, F.struct("n_items", "user")))
-    )
-    profiles = marked.groupBy("item").agg(
-        F.count("*").alias("size"), least_prolific_first["user"].alias("record")
-    )
+    marked = _mark_prolific(checkpoint(uses.select("item", "user")), prolific_above)
     profiles, measured = checkpoint_and_measure(
-        profiles.where(F.col("size") >= min_common), longest_record=F.max(F.size("record"))
+        _profiles(marked).where(F.col("size") >= min_common), longest_record=F.max(F.size("record"))
     )
 
-    pairs = _pairs_by_ordinary_users(marked.where(~is_prolific), profiles, min_common)
+    pairs = _pairs_by_ordinary_users(marked.where(F.col("n_items").isNull()), profiles, min_common)
     if (measured["longest_record"] or 0) >= min_common:
-        pairs = pairs.unionByName(
-            _pairs_by_class(profiles, limit, min_common).withColumn("n_shared", F.lit(0))
-        )
-        pairs = pairs.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared"))
+        by_class = _pairs_by_class(profiles, limit, min_common).withColumn("n_shared", F.lit(0))
+        found_either_way = pairs.unionByName(by_class).groupBy("item", "other")
+        pairs = found_either_way.agg(F.max("n_shared").alias("n_shared"))
 
-    described = lookup(
-        lookup(pairs, profiles, ["item"], "inner"), _as_other(profiles), ["other"], "inner"
-    )
-    n_common = F.col("n_shared") + F.size(F.array_intersect("record", "other_record"))
+    n_common = F.col("n_shared") + _prolific_in_common()
     jaccard = n_common / (F.col("size") + F.col("other_size") - n_common)
-    scored = described.select("item", "other", n_common.alias("n_common"), jaccard.alias("jaccard"))
+    scored = _describe_both(pairs, profiles).select(
+        "item", "other", n_common.alias("n_common"), jaccard.alias("jaccard")
+    )
     order = [F.desc("jaccard"), F.desc("n_common"), "other"]
     return top_rows(scored.where(F.col("n_common") >= min_common), ["item"], order, limit)
 
 
+def _mark_prolific(uses: DataFrame, prolific_above: int) -> DataFrame:
+    """Add ``n_items`` to the rows of prolific users; it is null for ordinary ones."""
+    prolific = (
+        uses.groupBy("user")
+        .agg(F.count("*").alias("n_items"))
+        .where(F.col("n_items") > prolific_above)
+        .orderBy(F.desc("n_items"), "user")
+        .limit(_MOST_PROLIFIC_USERS)
+    )
+    return uses.join(F.broadcast(prolific), "user", "left")
+
+
+def _profiles(marked: DataFrame) -> DataFrame:
+    """``item, size, record``: its number of users, and its prolific ones from least to most prolific."""
+    entry = F.when(F.col("n_items").isNotNull(), F.struct("n_items", "user"))
+    record = F.sort_array(F.collect_list(entry))["user"]
+    return marked.groupBy("item").agg(F.count("*").alias("size"), record.alias("record"))
+
+
 def _pairs_by_ordinary_users(uses: DataFrame, profiles: DataFrame, min_common: int) -> DataFrame:
     """``item, other, n_shared`` in both directions, for pairs that can still reach ``min_common``."""
-    members = lookup(
-        uses, profiles.select("item", F.size("record").alias("n_prolific")), ["item"], "inner"
-    )
+    record_lengths = profiles.select("item", F.size("record").alias("n_prolific"))
+    members = lookup(uses.select("item", "user"), record_lengths, ["item"], "inner")
     shared = (
-        _meetings(members.select("user", "item", "n_prolific"))
+        _meetings(members)
         .where(F.col("item") < F.col("other"))
-        .groupBy(
-            "item", "other", F.least("n_prolific", "other_n_prolific").alias("most_prolific_shared")
-        )
+        .groupBy("item", "other", F.least("n_prolific", "other_n_prolific").alias("may_add"))
         .agg(F.count("*").alias("n_shared"))
-        .where(F.col("n_shared") + F.col("most_prolific_shared") >= min_common)
+        .where(F.col("n_shared") + F.col("may_add") >= min_common)
     )
     both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
     return shared.select(both_ways, "n_shared")
@@ -91,37 +90,35 @@ def _pairs_by_class(profiles: DataFrame, limit: int, min_common: int) -> DataFra
 
     One more than ``limit`` is kept throughout, since one of the best may be the item itself.
     """
-    smallest = checkpoint(
-        top_rows(
-            profiles.where(F.size("record") >= min_common), ["record"], ["size", "item"], limit + 1
-        )
-    )
+    eligible = profiles.where(F.size("record") >= min_common)
+    smallest = checkpoint(top_rows(eligible, ["record"], ["size", "item"], limit + 1))
     classes = smallest.where(F.col("position") == 1).select("item", "record")
 
     # Classes with enough users in common share one that is not among the most prolific of either.
     telling_users = F.slice("record", 1, F.size("record") - (min_common - 1))
-    related = _meetings(classes.select("item", F.explode(telling_users).alias("user"))).select(
-        "item", "other"
-    )
-    related = lookup(
-        lookup(related.distinct(), classes, ["item"], "inner"),
-        _as_other(classes),
-        ["other"],
-        "inner",
-    )
+    meetings = _meetings(classes.select("item", F.explode(telling_users).alias("user")))
+    related = _describe_both(meetings.select("item", "other").distinct(), classes)
 
-    offers = lookup(
-        related.select("record", "other_record"), _as_other(smallest), ["other_record"], "inner"
-    )
-    overlap = F.size(F.array_intersect("record", "other_record")).alias("overlap")
-    offers = offers.select("record", overlap, "other", "other_size").where(
-        F.col("overlap") >= min_common
+    offers = (
+        lookup(related.drop("item", "other"), _as_other(smallest), ["other_record"], "inner")
+        .select("record", _prolific_in_common().alias("overlap"), "other", "other_size")
+        .where(F.col("overlap") >= min_common)
     )
     best = top_rows(offers, ["record", "overlap"], ["other_size", "other"], limit + 1)
-    pairs = lookup(profiles, best.select("record", "other"), ["record"], "inner")
+    pairs = spread_join(eligible, best.select("record", "other"), ["record"])
     return pairs.where(F.col("item") != F.col("other")).select("item", "other")
 
 
+def _describe_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the ``details`` of ``item``, and those of ``other`` under names that start with ``other_``."""
+    half_described = lookup(pairs, details, ["item"])
+    return lookup(half_described, _as_other(details), ["other"])
+
+
+def _prolific_in_common() -> Column:
+    return F.size(F.array_intersect("record", "other_record"))
+
+
 def _meetings(members: DataFrame) -> DataFrame:
     """Match ``user, item`` rows by user, a block of items at a time so that no task gets a whole user."""
     members = checkpoint(members)

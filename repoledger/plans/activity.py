@@ -15,7 +15,7 @@ TRAFFIC_AS_OF = datetime(2020, 1, 1, tzinfo=UTC)
 
 def site_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred newest public events of the whole site."""
-    return feeds.site_feed(load_table(spark, data_dir, "event_store"))
+    return feeds.feed_page(load_table(spark, data_dir, "event_store"))
 
 
 def repo_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,11 @@ def deployment_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return builds.deployments(load_table(spark, data_dir, "hook_store"))
 
 
+def deployment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status that each deployment went through, newest first."""
+    return builds.deployment_history(load_table(spark, data_dir, "hook_store"))
+
+
 def push_to_deploy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each pushed head took to reach each environment."""
     return builds.deployment_lead_times(load_table(spark, data_dir, "hook_store"))

@@ -57,8 +57,17 @@ def archive_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive lines as typed events, with the JSON form in which they are stored."""
     return loadable(decode_lines(load_table(spark, data_dir, "archive_lines"))).select(
-        *("file_name", "event_id", "repo_id", "type", "is_public", "created_at"),
-        *("repo_name", "actor_id", "actor_login", "org_login", "data"),
+        "file_name",
+        "event_id",
+        "repo_id",
+        "type",
+        "is_public",
+        "created_at",
+        "repo_name",
+        "actor_id",
+        "actor_login",
+        "org_login",
+        "data",
     )
 
 

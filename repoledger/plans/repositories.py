@@ -16,8 +16,14 @@ def repository_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every repository."""
     return repositories.current_repositories(
         load_table(spark, data_dir, "hook_store"),
-        *("full_name", "owner_login", "description", "language"),
-        *("default_branch", "is_fork", "stargazers_count", "created_at"),
+        "full_name",
+        "owner_login",
+        "description",
+        "language",
+        "default_branch",
+        "is_fork",
+        "stargazers_count",
+        "created_at",
     )
 
 

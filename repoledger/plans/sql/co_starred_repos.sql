@@ -8,7 +8,8 @@ WITH stars AS (
     GROUP BY one.repo_id, other.repo_id, one.size, other.size
     HAVING n_common >= 2
 )
-SELECT repo_id, row_number() OVER (PARTITION BY repo_id ORDER BY jaccard DESC, n_common DESC, other_repo_id) AS position,
+SELECT repo_id,
+       row_number() OVER (PARTITION BY repo_id ORDER BY jaccard DESC, n_common DESC, other_repo_id) AS position,
        other_repo_id, n_common, jaccard
 FROM pairs
 QUALIFY position <= 10

@@ -7,10 +7,12 @@ WITH snapshots AS (
                          'page_build')
 )
 SELECT event_name AS kind, integer_at(entity, 'id') AS entity_id,
-       CASE kind WHEN 'project_card' THEN text_at(entity, 'note') WHEN 'installation' THEN text_at(entity, 'account.login')
+       CASE kind WHEN 'project_card' THEN text_at(entity, 'note') WHEN 'installation'
+           THEN text_at(entity, 'account.login')
                  WHEN 'deploy_key' THEN text_at(entity, 'title') WHEN 'page_build' THEN text_at(entity, 'build.status')
                  ELSE text_at(entity, 'name') END AS caption,
-       repo_id, action AS last_action, received_at AS seen_at, count(*) OVER (PARTITION BY kind, entity_id) AS n_snapshots
+       repo_id, action AS last_action, received_at AS seen_at,
+       count(*) OVER (PARTITION BY kind, entity_id) AS n_snapshots
 FROM snapshots
 WHERE entity_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY kind, entity_id ORDER BY received_at DESC, delivery_id DESC) = 1

@@ -1,6 +1,7 @@
 WITH passes AS (
     SELECT ingest_batch,
-           greatest(max(max(event_id)) OVER (loads ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS start_id,
+           greatest(max(max(event_id)) OVER (loads ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1
+               AS start_id,
            max(max(event_id)) OVER loads AS end_id
     FROM event_store
     GROUP BY ingest_batch

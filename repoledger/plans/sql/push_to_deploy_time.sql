@@ -1,5 +1,6 @@
 WITH deployed AS (
-    SELECT repo_id, text_at(payload, 'deployment.sha') AS sha, text_at(payload, 'deployment.environment') AS environment,
+    SELECT repo_id, text_at(payload, 'deployment.sha') AS sha,
+           text_at(payload, 'deployment.environment') AS environment,
            min(time_at(payload, 'deployment_status.created_at')) AS deployed_at
     FROM deliveries
     WHERE event_name = 'deployment_status' AND text_at(payload, 'deployment_status.state') = 'success'

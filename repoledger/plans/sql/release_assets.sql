@@ -8,7 +8,8 @@ WITH releases AS (
     QUALIFY row_number() OVER (PARTITION BY release_id ORDER BY created_at DESC NULLS LAST, event_id DESC) = 1
         AND action IS DISTINCT FROM 'deleted'
 ), marked AS (
-    SELECT *, is_full AND row_number() OVER (PARTITION BY repo_id, is_full ORDER BY published_at DESC, release_id DESC) = 1
+    SELECT *,
+           is_full AND row_number() OVER (PARTITION BY repo_id, is_full ORDER BY published_at DESC, release_id DESC) = 1
                AS is_latest
     FROM releases
 ), listed AS (

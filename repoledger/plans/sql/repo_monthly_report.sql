@@ -9,7 +9,8 @@ WITH activity AS (
 ), months AS (
     SELECT repo_id, month, count(event_id) AS n_events, count(DISTINCT actor_id) AS n_actors,
            CAST(coalesce(sum(len(list_at(payload, 'commits')[1:51]))
-               FILTER (type = 'PushEvent' AND text_at(payload, 'ref') = 'refs/heads/master'), 0) AS BIGINT) AS master_commits,
+               FILTER (type = 'PushEvent' AND text_at(payload, 'ref') = 'refs/heads/master'),
+               0) AS BIGINT) AS master_commits,
            count(DISTINCT actor_id) FILTER (type = 'WatchEvent') AS n_stars,
            count(*) FILTER (type = 'IssuesEvent' AND action = 'opened') AS issues_opened,
            count(*) FILTER (type = 'PullRequestEvent' AND action = 'closed' AND flag_at(payload, 'pull_request.merged'))

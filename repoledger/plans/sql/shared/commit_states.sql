@@ -1,4 +1,5 @@
-SELECT repo_id, sha, CASE WHEN n_failed > 0 THEN 'failure' WHEN n_pending > 0 THEN 'pending' ELSE 'success' END AS state,
+SELECT repo_id, sha,
+       CASE WHEN n_failed > 0 THEN 'failure' WHEN n_pending > 0 THEN 'pending' ELSE 'success' END AS state,
        total_count, n_failed, n_pending
 FROM (
     SELECT repo_id, sha, count(*) AS total_count, count(*) FILTER (state IN ('error', 'failure')) AS n_failed,

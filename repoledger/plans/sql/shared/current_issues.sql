@@ -1,5 +1,6 @@
 SELECT repo_id, number, event_id, issue, text_at(issue, 'state') AS state, text_at(issue, 'title') AS title,
-       text_at(issue, 'body') AS body, integer_at(issue, 'comments') AS comments, text_at(issue, 'user.login') AS creator
+       text_at(issue, 'body') AS body, integer_at(issue, 'comments') AS comments,
+       text_at(issue, 'user.login') AS creator
 FROM (
     SELECT *, integer_at(payload, 'issue.number') AS number, json_extract(payload, '$.issue') AS issue
     FROM repo_events

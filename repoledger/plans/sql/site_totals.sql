@@ -16,7 +16,8 @@ WITH entities AS (
 )
 SELECT 'total_repos' AS metric, count(DISTINCT repo_id) AS value FROM repo_events
 UNION ALL SELECT 'org_repos', count(DISTINCT repo_id) FROM repo_events WHERE org_id IS NOT NULL
-UNION ALL SELECT 'fork_repos', count(DISTINCT integer_at(payload, 'forkee.id')) FROM repo_events WHERE type = 'ForkEvent'
+UNION ALL SELECT 'fork_repos',
+count(DISTINCT integer_at(payload, 'forkee.id')) FROM repo_events WHERE type = 'ForkEvent'
 UNION ALL SELECT 'total_pushes', count(*) FROM repo_events WHERE type = 'PushEvent'
 UNION ALL SELECT 'total_users', count(DISTINCT actor_id) FROM repo_events
 UNION ALL SELECT 'total_orgs', count(DISTINCT org_id) FROM repo_events

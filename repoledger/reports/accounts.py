@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repoledger.functions.json_fields import boolean, integer, text
 from repoledger.operators.commits import PUSH
 from repoledger.operators.filters import is_not
-from repoledger.operators.paging import PAGE_SIZE, page_number
+from repoledger.operators.paging import PAGE_SIZE, page_after, page_number
 from repoledger.operators.ranking import with_position
 from repoledger.operators.snapshots import latest
 from repoledger.scratch import checkpoint
@@ -21,6 +21,15 @@ from repoledger.sources.events import (
 )
 
 
+def current_users(events: DataFrame) -> DataFrame:
+    """``user_id, login`` as of each user's latest event."""
+    sightings = (
+        read_events(events, "actor_id", "actor_login", "created_at").dropna(subset="actor_id")
+    )
+    login = F.max_by("actor_login", F.struct(*EVENT_ORDER))
+    return sightings.groupBy(F.col("actor_id").alias("user_id")).agg(login.alias("login"))
+
+
 def accounts(events: DataFrame) -> DataFrame:
     """``kind, account_id, login, n_logins, n_events``, where ``login`` is that of the latest event."""
     described = read_events(events, "created_at", "actor_id", "actor_login", "org_id", "org_login")
@@ -59,11 +68,23 @@ def account_pages(events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def accounts_after(
+    events: DataFrame, kind: str, since_id: int, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The one page of :func:`accounts` of a kind, ``user`` or ``org``, that follows ``since_id``."""
+    return page_after(
+        accounts(events).where(F.col("kind") == kind), "account_id", since_id, page_size
+    )
+
+
 def site_metrics(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``metric, value`` for sixteen totals. An entity counts once, in its latest state, unless deleted."""
     described = read_events(
         in_repositories(events),
-        *("type", "created_at", "actor_id", "org_id"),
+        "type",
+        "created_at",
+        "actor_id",
+        "org_id",
         action=text("action"),
         fork_id=integer("forkee.id"),
         issue_number=integer("issue.number"),
@@ -114,7 +135,11 @@ def _entity_totals(described: DataFrame) -> DataFrame:
         .when(is_pull, F.col("pull_number"))
         .when(is_comment, F.col("comment_id"))
         .alias("id"),
-        *("type", "action", "state", "merged", *EVENT_ORDER),
+        "type",
+        "action",
+        "state",
+        "merged",
+        *EVENT_ORDER,
     )
     current = latest(snapshots.dropna(subset="id"), ["type", "numbered_in", "id"], EVENT_ORDER)
     return _metrics(

@@ -13,11 +13,10 @@ from repoledger.operators.commits import PUSH, commits_taken
 from repoledger.operators.joins import broadcast_if_few
 from repoledger.operators.ranking import scan_in_order
 from repoledger.scratch import checkpoint_and_measure
-from repoledger.sources.archives import archive_day
+from repoledger.sources.archives import BYTES_PER_GIB, archive_day
 from repoledger.sources.events import EVENT_ORDER, in_repositories, read_events
 from repoledger.sources.lines import decode_lines
 from repoledger.sources.pages import arriving_events
-from repoledger.warehouse.loading import BYTES_PER_GIB
 
 logger = logging.getLogger(__name__)
 
@@ -96,7 +95,9 @@ def push_sizes(events: DataFrame) -> DataFrame:
     n_extracted = commits_taken(n_listed)
     last_sha = F.try_element_at("commits", F.lit(-1))["sha"]
     return pushes.select(
-        *("event_id", "repo_id", "declared_size"),
+        "event_id",
+        "repo_id",
+        "declared_size",
         n_listed.alias("n_listed"),
         n_extracted.alias("n_extracted"),
         F.when(declared.isNotNull(), F.greatest(declared, n_extracted) - n_extracted).alias(
@@ -125,7 +126,11 @@ def broken_push_chains(events: DataFrame) -> DataFrame:
     )
     before = F.col("before_sha")
     return chained.where((before != F.col("previous_head")) & (before != _NO_COMMIT)).select(
-        *("event_id", "repo_id", "ref", "created_at", "previous_event_id"),
+        "event_id",
+        "repo_id",
+        "ref",
+        "created_at",
+        "previous_event_id",
         F.col("previous_head").alias("expected_sha"),
         "before_sha",
     )

@@ -138,7 +138,8 @@ def deployments(
     """The deployments that match the filters, each with its latest state, even if known only from a status."""
     notices = read_deliveries(
         deliveries,
-        *("deployment", "deployment_status"),
+        "deployment",
+        "deployment_status",
         deployment_id=integer("deployment.id"),
         **{name: text(f"deployment.{name}") for name in ("sha", "ref", "task", "environment")},
         created_at=time("deployment.created_at"),
@@ -162,16 +163,17 @@ def deployments(
     )
 
 
+def deployment_history(deliveries: DataFrame) -> DataFrame:
+    """Every status of every deployment once, as it was last delivered, newest first."""
+    key = ("deployment_id", "status_id")
+    statuses = latest(_deployment_statuses(deliveries).dropna(subset=key), key, DELIVERY_ORDER)
+    shown = statuses.select(*key, "repo_id", "environment", "state", "state_at")
+    return with_position(shown, ["deployment_id"], [F.desc("state_at"), F.desc("status_id")])
+
+
 def deployment_lead_times(deliveries: DataFrame) -> DataFrame:
     """The seconds from a head's first push to its first successful deployment to each environment."""
-    statuses = read_deliveries(
-        deliveries,
-        "deployment_status",
-        sha=text("deployment.sha"),
-        environment=text("deployment.environment"),
-        state=text("deployment_status.state"),
-        state_at=time("deployment_status.created_at"),
-    )
+    statuses = _deployment_statuses(deliveries)
     key = ("repo_id", "sha", "environment")
     successes = statuses.where(F.col("state") == "success").dropna(subset=[*key, "state_at"])
     deployed = successes.groupBy(*key).agg(F.min("state_at").alias("deployed_at"))
@@ -189,3 +191,16 @@ def _statuses(deliveries: DataFrame) -> DataFrame:
         deliveries, "status", status_id=integer("id"), created_at=time("created_at"), **texts
     )
     return statuses.dropna(subset=["repo_id", "sha"])
+
+
+def _deployment_statuses(deliveries: DataFrame) -> DataFrame:
+    return read_deliveries(
+        deliveries,
+        "deployment_status",
+        deployment_id=integer("deployment.id"),
+        sha=text("deployment.sha"),
+        environment=text("deployment.environment"),
+        status_id=integer("deployment_status.id"),
+        state=text("deployment_status.state"),
+        state_at=time("deployment_status.created_at"),
+    )

@@ -12,6 +12,7 @@ from repoledger.operators.paging import PAGE_SIZE, page_number, sorted_page
 from repoledger.operators.ranking import scan_in_order, top_rows, with_position
 from repoledger.payloads.event_types import type_of_webhook
 from repoledger.reports.networks import fork_roots
+from repoledger.reports.stars import stars
 from repoledger.scratch import checkpoint
 from repoledger.sources.events import NO_REPOSITORY, in_repositories, read_deliveries, read_events
 
@@ -31,7 +32,11 @@ def delivery_log(deliveries: DataFrame) -> DataFrame:
         "delivery_id",
         type_of_webhook("event_name").alias("type"),
         F.col("received_at").alias("created_at"),
-        *("repo_id", "repo_name", "actor_login", "org_login", "action"),
+        "repo_id",
+        "repo_name",
+        "actor_login",
+        "org_login",
+        "action",
     )
 
 
@@ -52,9 +57,19 @@ def activity_log(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def site_feed(events: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of the public events of the whole site: what a poll of the live feed would have seen."""
-    return sorted_page(_entries(events, public_only=True), _newest_first(), page, page_size)
+def feed_page(
+    events: DataFrame,
+    repo_id: int | None = None,
+    org_id: int | None = None,
+    actor_id: int | None = None,
+    public_only: bool = True,
+    page: int = 1,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """One page of the events of the whole site, or of one repository, organization or user."""
+    accounts = {"org_id": org_id, "actor_id": actor_id}
+    entries = _entries(events, public_only, *accounts).where(equal_to(repo_id=repo_id, **accounts))
+    return sorted_page(entries.select(*_ENTRY), _newest_first(), page, page_size)
 
 
 def repository_feeds(
@@ -112,16 +127,20 @@ def followed_repositories(subscriptions: DataFrame) -> DataFrame:
 
 def received_feeds(
     events: DataFrame,
-    follows: DataFrame,
+    follows: DataFrame | None = None,
     page_size: int = PAGE_SIZE,
     public_only: bool = True,
     org_id: int | None = None,
 ) -> DataFrame:
     """The first page of what others did in each user's repositories after the user began to follow them.
 
+    Without ``follows`` from :func:`followed_repositories`, users follow what they have starred.
+
     Joining followers to events would multiply the two for a popular repository. Instead each
     follower meets at most two pages of its events, and ``total_count`` comes from running counts.
     """
+    if follows is None:
+        follows = stars(events).dropna().withColumnRenamed("starred_at", "since")
     entries = _entries(events, public_only, "actor_id", "org_id").where(equal_to(org_id=org_id))
     entries = checkpoint(entries.dropna(subset="created_at").drop("org_id"))
     follows = checkpoint(_with_event_counts(checkpoint(follows), entries))

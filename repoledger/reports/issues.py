@@ -164,7 +164,8 @@ def timelines(events: DataFrame) -> DataFrame:
     comment_types = (COMMENT_TYPES["issue"], COMMENT_TYPES["pull_request"])
     described = read_events(
         in_repositories(events),
-        *("created_at", "actor_login"),
+        "created_at",
+        "actor_login",
         types=["IssuesEvent", "PullRequestEvent", *comment_types],
         action=text("action"),
         issue_number=integer("issue.number"),
@@ -187,12 +188,9 @@ def timelines(events: DataFrame) -> DataFrame:
         .otherwise(action)
     )
     shown = ("event_name", "actor_login", "created_at", "label", "assignee")
-    entries = (
-        described.withColumns({"number": number, "event_name": event_name}).dropna(subset="number")
-    )
-    ordered = with_position(
-        entries.select("event_id", *ISSUE_KEY, *shown), ISSUE_KEY, EVENT_ORDER, "seq"
-    )
+    named = described.withColumns({"number": number, "event_name": event_name})
+    entries = named.dropna(subset="number").select("event_id", *ISSUE_KEY, *shown)
+    ordered = with_position(entries, ISSUE_KEY, EVENT_ORDER, "seq")
     return ordered.select("event_id", *ISSUE_KEY, "seq", *shown)
 
 
@@ -213,9 +211,7 @@ def list_comments(
     snapshots = read_events(
         in_repositories(events),
         "created_at",
-        types=list(COMMENT_TYPES.values())
-        if kind is None
-        else [choice("kind", kind, COMMENT_TYPES)],
+        types=[choice("kind", kind, COMMENT_TYPES)] if kind else list(COMMENT_TYPES.values()),
         action=text("action"),
         comment_id=integer("comment.id"),
         issue=integer("issue.number"),
@@ -230,13 +226,17 @@ def list_comments(
     )
     current = latest(snapshots.dropna(subset="comment_id"), ["comment_id", "type"], EVENT_ORDER)
     is_kind = {name: F.col("type") == event_type for name, event_type in COMMENT_TYPES.items()}
+    kinds = (F.when(applies, name) for name, applies in is_kind.items())
+    subjects = (F.when(applies, F.col(name).cast("string")) for name, applies in is_kind.items())
     comments = current.where(is_not("action", "deleted") & within("updated_at", since)).select(
-        F.coalesce(*(F.when(applies, name) for name, applies in is_kind.items())).alias("kind"),
-        *("comment_id", "repo_id"),
-        F.coalesce(
-            *(F.when(applies, F.col(name).cast("string")) for name, applies in is_kind.items())
-        ).alias("subject"),
-        *("user_login", "body", F.col("written_at").alias("created_at"), "updated_at"),
+        F.coalesce(*kinds).alias("kind"),
+        "comment_id",
+        "repo_id",
+        F.coalesce(*subjects).alias("subject"),
+        "user_login",
+        "body",
+        F.col("written_at").alias("created_at"),
+        "updated_at",
         *(F.zeroifnull(name).alias(name) for name in ("reactions", "plus_one")),
     )
     return with_position(
@@ -261,15 +261,10 @@ def list_milestones(deliveries: DataFrame, state: str = "open") -> DataFrame:
         snapshots.dropna(subset=["repo_id", "milestone_id"]), ["milestone_id"], DELIVERY_ORDER
     )
     closed = F.col("closed_issues").cast("double")
-    milestones = (
-        current.where(
-            is_not("action", "deleted") & equal_to(state=None if state == "all" else state)
-        )
-        .select(
-            *("milestone_id", "repo_id", "title", "due_on", "open_issues", "closed_issues"),
-            F.try_divide(closed, closed + F.col("open_issues")).alias("completeness"),
-        )
-    )
+    in_state = equal_to(state=None if state == "all" else state)
+    shown = ("milestone_id", "repo_id", "title", "due_on", "open_issues", "closed_issues")
+    completeness = F.try_divide(closed, closed + F.col("open_issues")).alias("completeness")
+    milestones = current.where(is_not("action", "deleted") & in_state).select(*shown, completeness)
     return with_positions(
         milestones,
         ["repo_id"],

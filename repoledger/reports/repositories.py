@@ -101,22 +101,38 @@ def current_entities(
     )
 
 
+def current_labels(deliveries: DataFrame) -> DataFrame:
+    """``label_id, repo_id, name, description`` of the labels that still exist."""
+    snapshots = read_deliveries(
+        deliveries,
+        "label",
+        action=text("action"),
+        label_id=integer("label.id"),
+        name=text("label.name"),
+        description=text("label.description"),
+    )
+    current = latest(snapshots.dropna(subset=["repo_id", "label_id"]), ["label_id"], DELIVERY_ORDER)
+    return current.where(is_not("action", "deleted")).select(
+        "label_id", "repo_id", "name", "description"
+    )
+
+
 def user_relations(events: DataFrame) -> DataFrame:
     """Who starred, forked or was added as a collaborator to each repository, and since when."""
     described = read_events(
         in_repositories(events),
-        *("created_at", "actor_id", "actor_login"),
+        "created_at",
+        "actor_id",
+        "actor_login",
         types=["WatchEvent", "ForkEvent", "MemberEvent"],
         action=text("action"),
         member_id=integer("member.id"),
         member_login=text("member.login"),
     )
-    is_member = F.col("type") == "MemberEvent"
+    is_member, is_fork = F.col("type") == "MemberEvent", F.col("type") == "ForkEvent"
     relations = described.where(~is_member | (F.col("action") == "added")).withColumns(
         {
-            "kind": F.when(is_member, "collaborator")
-            .when(F.col("type") == "ForkEvent", "fork")
-            .otherwise("star"),
+            "kind": F.when(is_member, "collaborator").when(is_fork, "fork").otherwise("star"),
             "user_id": F.when(is_member, F.col("member_id")).otherwise(F.col("actor_id")),
             "login": F.when(is_member, F.col("member_login")).otherwise(F.col("actor_login")),
         }
@@ -230,7 +246,13 @@ def releases_with_assets(
     return wanted.select("*", F.posexplode_outer("assets").alias("index", "asset")).select(
         "release_id",
         F.zeroifnull(F.col("index") + 1).alias("asset_pos"),
-        *("repo_id", "tag_name", "draft", "prerelease", "published_at", "is_latest", "asset.*"),
+        "repo_id",
+        "tag_name",
+        "draft",
+        "prerelease",
+        "published_at",
+        "is_latest",
+        "asset.*",
     )
 
 

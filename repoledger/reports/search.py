@@ -11,45 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repoledger.functions.json_fields import integer, text
 from repoledger.functions.json_text import with_parsed
 from repoledger.functions.text import ascii_lower, fold_keyword, keyword_offset, keywords_in
 from repoledger.operators.commits import distinct_commits
 from repoledger.operators.filters import all_of, choice, equal_to, is_not, within
 from repoledger.operators.ranking import with_position
-from repoledger.operators.snapshots import latest
+from repoledger.reports.accounts import current_users
 from repoledger.reports.issues import ISSUE_KEY, current_issues
-from repoledger.reports.repositories import current_repositories
-from repoledger.sources.events import DELIVERY_ORDER, EVENT_ORDER, read_deliveries, read_events
+from repoledger.reports.repositories import current_labels, current_repositories
 
 BEST_MATCH = "best-match"
 
 
-def current_users(events: DataFrame) -> DataFrame:
-    """``user_id, login`` as of each user's latest event."""
-    sightings = (
-        read_events(events, "actor_id", "actor_login", "created_at").dropna(subset="actor_id")
-    )
-    login = F.max_by("actor_login", F.struct(*EVENT_ORDER))
-    return sightings.groupBy(F.col("actor_id").alias("user_id")).agg(login.alias("login"))
-
-
-def current_labels(deliveries: DataFrame) -> DataFrame:
-    """``label_id, repo_id, name, description`` of the labels that still exist."""
-    snapshots = read_deliveries(
-        deliveries,
-        "label",
-        action=text("action"),
-        label_id=integer("label.id"),
-        name=text("label.name"),
-        description=text("label.description"),
-    )
-    current = latest(snapshots.dropna(subset=["repo_id", "label_id"]), ["label_id"], DELIVERY_ORDER)
-    return current.where(is_not("action", "deleted")).select(
-        "label_id", "repo_id", "name", "description"
-    )
-
-
 def keyword_hits(rows: DataFrame, texts: Sequence[str], keywords: Sequence[str]) -> DataFrame:
     """The rows that have every keyword in one of the ``texts`` columns, with their ``score``."""
     if isinstance(keywords, str) or not keywords:

@@ -38,9 +38,9 @@ from repoledger.functions.times import utc_day
 from repoledger.operators.commits import distinct_commits
 from repoledger.operators.filters import all_of
 from repoledger.operators.ranking import with_position
+from repoledger.reports.accounts import current_users
 from repoledger.reports.issues import current_issues
-from repoledger.reports.repositories import current_repositories
-from repoledger.reports.search import current_labels, current_users
+from repoledger.reports.repositories import current_labels, current_repositories
 from repoledger.scratch import checkpoint_and_measure
 
 _TERM = re.compile(r'(-?)(?:(\w+):)?(?:"([^"]*)"|(\S+))')

@@ -137,7 +137,9 @@ def _monthly_activity(events: DataFrame) -> DataFrame:
     """Count per actor first, which yields both distinct counts without shuffling any event twice."""
     described = read_events(
         in_repositories(events),
-        *("type", "created_at", "actor_id"),
+        "type",
+        "created_at",
+        "actor_id",
         ref=text("ref"),
         n_listed=length("commits"),
         action=text("action"),

@@ -78,7 +78,9 @@ def rolling_uniques(summaries: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
         Window.partitionBy("repo_id", "kind").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     )
     return summaries.select(
-        *("repo_id", "kind", "day"),
+        "repo_id",
+        "kind",
+        "day",
         F.sum("n_hits").over(window).alias("n_hits"),
         F.hll_sketch_estimate(F.hll_union_agg("visitors").over(window)).alias("uniques"),
     )

@@ -23,6 +23,10 @@ class Folder:
         statuses = self._files.globStatus(self._entry(pattern)) or []
         return [status.getPath().toString().removeprefix(f"{self.path}/") for status in statuses]
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a pattern. Much faster than fetching their names."""
+        return len(self._files.globStatus(self._entry(pattern)) or [])
+
     def make_folder(self, name: str) -> None:
         """Create a folder inside this one, with any missing parents."""
         self._files.mkdirs(self._entry(name))

@@ -48,6 +48,10 @@ def match_pushes_with_results(
         .select(
             F.col("push.delivery_id").alias("push_delivery_id"),
             F.col("result.delivery_id").alias("status_delivery_id"),
-            *("push.repo_id", "push.sha", "pusher_login", "context", "state"),
+            "push.repo_id",
+            "push.sha",
+            "pusher_login",
+            "context",
+            "state",
         )
     )

@@ -43,12 +43,10 @@ class DeliveryStore:
         )
         logger.info("webhook requests: %s", counts)
 
-        fingerprint = F.sha2(
-            F.to_json(
-                F.struct(F.unix_micros("received_at"), *requests.drop("received_at").columns)
-            ),
-            256,
+        whole_request = F.struct(
+            F.unix_micros("received_at"), *requests.drop("received_at").columns
         )
+        fingerprint = F.sha2(F.to_json(whole_request), 256)
         refused = screened.where(is_refused).withColumn("fingerprint", fingerprint)
         self.quarantine.append(refused.join(self.quarantine.read(), "fingerprint", "left_anti"))
 

@@ -18,6 +18,7 @@ from repoledger.operators.inserts import new_rows
 from repoledger.operators.snapshots import Order
 from repoledger.scratch import checkpoint, checkpoint_and_measure
 from repoledger.sources.archives import (
+    BYTES_PER_GIB,
     archive_day,
     archive_hour,
     check_archives,
@@ -30,8 +31,6 @@ from repoledger.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
-BYTES_PER_GIB = 1024**3
-
 
 @dataclass(frozen=True)
 class BatchReport:

@@ -46,16 +46,19 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self._id_column = id_column
+        self._writes: list[Write] = []
+        self._n_settled = 0
 
     def writes(self, after: int = BEFORE_FIRST_VERSION, through: int | None = None) -> list[Write]:
         """The completed writes, or those in a range of versions, oldest first."""
-        completed = []
-        for marker in self.folder.glob(f"version=*/attempt=*/{_MARKER}*"):
-            folder, _, figures = marker.partition(f"/{_MARKER}")
-            version = _numbers_in(folder)[0]
-            if after < version and (through is None or version <= through):
-                completed.append(Write(version, folder, *_numbers_in(figures)))
-        return sorted(completed, key=lambda write: write.version)
+        # Version folders are never removed, so their number tells whether anyone else has written.
+        if self.folder.count("version=*") != self._n_settled:
+            self._scan()
+        return [
+            write
+            for write in self._writes
+            if after < write.version and (through is None or write.version <= through)
+        ]
 
     def versions(self) -> list[int]:
         """The numbers of the completed writes, ascending."""
@@ -108,6 +111,17 @@ class AppendTable:
         """Store ``rows`` as the next version, and count them."""
         return self.write(self.next_version(), rows)
 
+    def _scan(self) -> None:
+        """Read all markers. A version without one is settled too, once a later one is complete."""
+        begun = [_numbers_in(folder)[0] for folder in self.folder.glob("version=*")]
+        markers = sorted(self.folder.glob(f"version=*/attempt=*/{_MARKER}*"), key=_numbers_in)
+        self._writes = [
+            Write(_numbers_in(folder)[0], folder, *_numbers_in(figures))
+            for folder, figures in (marker.split(f"/{_MARKER}") for marker in markers)
+        ]
+        last = self._writes[-1].version if self._writes else BEFORE_FIRST_VERSION
+        self._n_settled = sum(version <= last for version in begun)
+
     def _new_attempt(self, version: int) -> str:
         earlier = self.folder.glob(f"version={version}/attempt=*")
         last_attempt = max((_numbers_in(folder)[1] for folder in earlier), default=0)
@@ -116,6 +130,9 @@ class AppendTable:
     def _commit(self, write: Write) -> Write:
         highest = "" if write.highest_id is None else f"_highest_{write.highest_id}"
         self.folder.touch(f"{write.folder}/{_MARKER}_rows_{write.n_rows}{highest}")
+        if write not in self._writes:
+            self._writes = sorted([*self._writes, write], key=lambda known: known.version)
+            self._n_settled += 1
         return write
 
     def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
@@ -161,6 +178,7 @@ class MergeTable(AppendTable):
         self._partition = partition
         self._grace_versions = grace_versions
         self._written_here: set[Write] = set()
+        self._parts: dict[Write, list[int]] = {}
 
     def current_folders(self) -> list[str]:
         return list(self.partitions().values())
@@ -215,10 +233,13 @@ class MergeTable(AppendTable):
 
     def _last_holders(self, writes: Iterable[Write]) -> dict[int, Write]:
         """For each partition, the last of these writes that has a copy of it."""
-        by_folder = {write.folder: write for write in writes}
-        copies = sorted(self.folder.glob("version=*/attempt=*/part=*"), key=_numbers_in)
-        split = (copy.split("/part=") for copy in copies)
-        return {int(part): by_folder[folder] for folder, part in split if folder in by_folder}
+        return {part: write for write in writes for part in self._parts_of(write)}
+
+    def _parts_of(self, write: Write) -> list[int]:
+        if write not in self._parts:
+            copies = self.folder.glob(f"{write.folder}/part=*")
+            self._parts[write] = [_numbers_in(copy)[-1] for copy in copies]
+        return self._parts[write]
 
     def _expire_own_versions(self) -> None:
         """Remove what this object wrote and what has long been replaced in every partition."""
@@ -228,6 +249,8 @@ class MergeTable(AppendTable):
         for write in self._written_here.intersection(old) - set(self._last_holders(old).values()):
             self.folder.remove(write.folder)
             self._written_here.remove(write)
+            self._writes = [known for known in self._writes if known != write]
+            del self._parts[write]
 
 
 def month_number(day: Column | str) -> Column:

@@ -65,9 +65,9 @@ _TEXTS = (
     "Cache TIMEOUT cache_key caches",
     "\U0001d400cache \U0001f680 timeout\ncache",
     "fixes #1, Closes #2 prefixes #3 #04 #1234567890123456789",
-    "@Alice a@bob @@carol @d-e @Kelvin mi-MI",
+    "@Alice a@bob @@carol @d-e @\u212aelvin mi-MI",
     'quote " and \\ backslash',
-    "￿",
+    "\uffff",
     "\U00010000",
 )
 _SQUEEZED_IDS = 40

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from repoledger.reports import builds, feeds, history, issues, pulls, repositories, search
+from repoledger.reports import accounts, builds, feeds, history, issues, pulls, repositories, search
 from repoledger.reports.issues import IssueFilter
 from repoledger.reports.pulls import PullFilter
 from tests.building import START, delivered, event, frame, push, stored
@@ -125,6 +125,30 @@ def test_one_page_of_one_repository(spark):
     )
 
 
+def test_one_page_of_one_organization_or_user(spark):
+    events = stored(spark, push(1, org={"id": 5}), push(2, actor={"id": 2}), push(3, public=False))
+
+    def page(**options):
+        return [row[0] for row in rows(feeds.feed_page(events, **options))]
+
+    assert page(org_id=5) == page(page=2, page_size=1) == [1]
+    assert page(actor_id=1, public_only=False) == [3, 1]
+
+
+def test_a_directory_cursor_leads_to_its_page(spark):
+    events = stored(spark, *(push(number, actor={"id": number * 10}) for number in range(1, 6)))
+    second_page = accounts.account_pages(events, page_size=2).where("page = 2")
+    assert_same_rows(second_page.select("account_id", "since_id"), [(30, 20), (40, 20)])
+    asked = accounts.accounts_after(events, "user", since_id=20, page_size=2)
+    assert rows(asked.select("account_id")) == [(30,), (40,)]
+
+
+def test_by_default_users_follow_what_they_starred(spark):
+    starred = event(1, "WatchEvent", actor={"id": 2}, created_at=june(2))
+    events = stored(spark, starred, push(2, created_at=june(1)), push(3, created_at=june(3)))
+    assert rows(feeds.received_feeds(events).select("user_id", "event_id")) == [(2, 3)]
+
+
 def test_a_user_who_floods_a_repository_still_receives_a_full_page(spark):
     by_others = [push(number, actor={"id": 2}) for number in (1, 2, 3)]
     events = stored(

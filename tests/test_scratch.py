@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from repoledger.scratch import checkpoint, new_folder, shared_folder
 
 
-def test_working_data_goes_to_the_configured_folder(spark):
-    configured = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(configured.glob("*/rdd-*"))
-    kept = checkpoint(spark.range(3))
-    assert set(configured.glob("*/rdd-*")) - before
-    assert kept.count() == 3
-    assert Path(new_folder(spark, "test")).parent == configured
+def test_working_data_goes_to_the_folder_that_the_session_names(spark, configure, tmp_path):
+    checkpoint(spark.range(1))
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": tmp_path.as_uri()})
+    kept = [checkpoint(spark.range(3)) for _ in range(2)]
+    assert [len(list(folder.glob("rdd-*"))) for folder in tmp_path.iterdir()] == [2]
+    assert kept[0].count() == 3
+    assert new_folder(spark, "test").startswith(f"{tmp_path.as_uri()}/test-")
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):

@@ -214,6 +214,21 @@ def test_a_failed_write_is_invisible_and_a_completed_one_final(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_table_sees_other_writers_but_does_not_rescan_after_its_own_writes(
+    spark, tmp_path, monkeypatch
+):
+    one, other = (AppendTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
+    for abandoned in ("version=1/attempt=1", "version=2/attempt=1"):
+        (tmp_path / abandoned).mkdir(parents=True)
+    assert one.versions() == []
+    other.write(2, spark.range(1))
+    assert one.versions() == [2]
+
+    monkeypatch.setattr(one, "_scan", pytest.fail)
+    one.append(spark.range(1))
+    assert one.versions() == other.versions() == [2, 3]
+
+
 def test_versions_with_only_lower_ids_are_not_read(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id BIGINT", id_column="id")
     for start, end in ((-9, -5), (0, 0), (3, 6), (1, 3)):

@@ -6,19 +6,21 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from repoledger.plans import all_jobs
 from repoledger.session import build_session
 from repoledger.sources.archives import archive_manifest
+from repoledger.sources.database import Database, EventsInDatabase
 from repoledger.sources.downloads import fetch_missing, over_http
 from repoledger.sources.tables import load_table
 from repoledger.streaming.ingest import follow_live_feed
 from repoledger.streaming.running import DEFAULT_PAUSE, UNTIL_CAUGHT_UP
 from repoledger.warehouse.deliveries import DeliveryStore
 from repoledger.warehouse.program import load_and_transform
-from repoledger.warehouse.store import Warehouse
+from repoledger.warehouse.store import DAILY_PARTITIONS, Warehouse
 
 
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -33,17 +35,32 @@ def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new archives into a warehouse, and update its commits and daily counts."""
     load_and_transform(
-        spark, options.archive_dir, options.warehouse_dir, options.reset, options.database
+        spark,
+        options.archive_dir,
+        options.warehouse_dir,
+        options.reset,
+        options.database,
+        daily_partitions=options.daily_partitions,
     )
 
 
 def live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream landed feed pages into a warehouse, keeping its commits and daily counts current."""
-    warehouse = Warehouse(spark, options.warehouse_dir, options.database, options.reset)
+    warehouse = Warehouse(
+        spark, options.warehouse_dir, options.database, options.reset, options.daily_partitions
+    )
     pause = UNTIL_CAUGHT_UP if options.once else options.pause
     follow_live_feed(options.landing_dir, warehouse, pause).awaitTermination()
 
 
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a warehouse's events to a SQL database, skipping those that it has."""
+    password = options.password_file and options.password_file.read_text().rstrip("\n")
+    database = Database(options.jdbc_url, options.user, password, options.tls)
+    events = Warehouse(spark, options.warehouse_dir).events.read()
+    EventsInDatabase(spark, database).insert_new(events, options.writers)
+
+
 def webhooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check received webhook requests, and store or quarantine them."""
     requests, secrets = (
@@ -95,9 +112,16 @@ def _parser() -> argparse.ArgumentParser:
             "--database", help="also register the tables for SQL under this name"
         )
         subparser.add_argument("--reset", action="store_true", help="start with empty tables")
+        subparser.add_argument("--daily-partitions", choices=DAILY_PARTITIONS, default="month")
     following.add_argument("--pause", default=DEFAULT_PAUSE, help="time between batches")
     following.add_argument("--once", action="store_true", help="stop when caught up")
 
+    exporting = add(export, "warehouse_dir", "jdbc_url")
+    exporting.add_argument("--user")
+    exporting.add_argument("--password-file", type=Path, help="a file that holds the password")
+    exporting.add_argument("--tls", action="store_true", help="demand a verified TLS connection")
+    exporting.add_argument("--writers", type=int, default=8, help="connections at a time")
+
     add(webhooks, "data_dir", "store_dir")
 
     running = add(run)

@@ -42,9 +42,9 @@ def json_source(column: str, path: str) -> Column:
     return F.expr(json_source_sql(column, path))
 
 
-def json_length(column: str, path: str) -> Column:
-    """The number of elements of the array at a dotted path; null if there is no array."""
-    return F.json_array_length(json_source(column, path))
+def json_length(column: str, path: str | None = None) -> Column:
+    """The length of the array in a column, or at a dotted path in it; null if there is no array."""
+    return F.json_array_length(column if path is None else json_source(column, path))
 
 
 def object_members(column: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,7 +20,7 @@ from repoledger.functions.json_text import (
 )
 from repoledger.payloads.event_types import KNOWN_TYPES, type_of_webhook
 from repoledger.payloads.schemas import PAYLOAD_SCHEMAS
-from repoledger.scratch import new_folder, observe
+from repoledger.scratch import new_folder
 from repoledger.sources.events import with_type
 from repoledger.sources.folders import Folder
 
@@ -38,6 +39,9 @@ _OPTIONS = {
 }
 _CONCURRENT_WRITES = 8
 
+# Starting a file with hundreds of columns is costly, so rare types are written by few tasks.
+_MIN_BYTES_PER_TASK = 2 << 20
+
 
 def payload_records(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``origin, record_id, type, payload`` for the events and deliveries of known types."""
@@ -88,21 +92,23 @@ class TypedTables:
         The records are sorted into folders by type first, so that the input is scanned once
         and not once per type.
         """
-        sorted_dir = new_folder(self._spark, "payloads-by-type")
-        observed, seen = observe(records, types=F.collect_set("type"))
-        observed.write.parquet(sorted_dir, partitionBy="type")
+        by_type = Folder(self._spark, new_folder(self._spark, "payloads-by-type"))
+        records.write.parquet(by_type.path, partitionBy="type")
+        sizes = {name.removeprefix("type="): by_type.size(name) for name in by_type.glob("type=*")}
 
         @inheritable_thread_target(self._spark)
         def write_table(event_type: str) -> None:
-            reader = self._spark.read.schema(records.schema).option("basePath", sorted_dir)
-            typed = typed_payloads(reader.parquet(f"{sorted_dir}/type={event_type}"), event_type)
-            typed.write.parquet(self._path(event_type))
+            reader = self._spark.read.schema(records.schema).option("basePath", by_type.path)
+            of_type = reader.parquet(f"{by_type.path}/type={event_type}")
+            n_tasks = math.ceil(sizes[event_type] / _MIN_BYTES_PER_TASK)
+            typed_payloads(of_type.coalesce(n_tasks), event_type).write.parquet(
+                self._path(event_type)
+            )
 
-        event_types = sorted(seen()["types"])
         self._folder.make_folder(".")
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            list(pool.map(write_table, event_types))
-        return event_types
+            list(pool.map(write_table, sorted(sizes, key=sizes.get, reverse=True)))
+        return sorted(sizes)
 
     def read(self, event_type: str) -> DataFrame:
         """The table of one type."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import objects, text, texts, time
-from repoledger.functions.json_text import json_extract, json_length, with_parsed
+from repoledger.functions.json_text import json_extract, json_length, json_source, with_parsed
 from repoledger.operators.commits import MASTER, PUSH, unnest_commits
 from repoledger.operators.filters import equal_to, within
 from repoledger.operators.ranking import with_position
@@ -43,15 +43,15 @@ def branch_history(
 
 def head_commits(events: DataFrame) -> DataFrame:
     """The last commit that each push lists, however long its list is, picked by a JSON path made per row."""
-    pushes = with_type(events).where(F.col("type") == PUSH)
-    listing = with_parsed(pushes, "n_listed", json_length("data", "payload.commits")).where(
-        F.col("n_listed") > 0
+    pushes = with_parsed(with_type(events, PUSH), "commits", json_source("data", "payload.commits"))
+    listing = pushes.withColumn("n_listed", json_length("commits")).where(F.col("n_listed") > 0)
+    path = F.format_string("$[%d].", F.col("n_listed") - 1)
+    sha, message = (
+        json_extract("commits", F.concat(path, F.lit(key))) for key in ("sha", "message")
     )
-    path = F.format_string("$.payload.commits[%d].", F.col("n_listed") - 1)
-    fields = (
-        json_extract("data", F.concat(path, F.lit(name))).alias(name) for name in ("sha", "message")
+    return listing.select(
+        "event_id", "repo_id", "n_listed", sha.alias("sha"), message.alias("message")
     )
-    return listing.select("event_id", "repo_id", "n_listed", *fields)
 
 
 def path_history(

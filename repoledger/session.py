@@ -20,6 +20,8 @@ STARTUP_SETTINGS = {
     # Unlike the default encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A pass generates more classes than the default cache holds, and every pass needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

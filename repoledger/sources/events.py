@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import Field, boolean, integer, text, text_time, with_fields
@@ -43,10 +43,7 @@ def read_events(
     not parsed again, and filters on them reach the Parquet scan.
     """
     if types and "type" not in events.columns:
-        # A substring search rules out most other events far more cheaply than parsing them.
-        # It cannot see a name spelled with escapes, so events with any escaped letter pass too.
-        clues = [*(f'"{name}"' for name in types), "\\u00"]
-        events = events.where(any_of(F.col("data").contains(clue) for clue in clues))
+        events = events.where(_may_be_of(types))
         envelope = (*envelope, "type")
     fields = {name: ENVELOPE[name] for name in envelope if name not in events.columns}
     fields |= {name: field.under("payload") for name, field in payload.items()}
@@ -57,11 +54,12 @@ def read_events(
     return parsed.select(*dict.fromkeys([*kept, *envelope, *(["type"] if types else []), *payload]))
 
 
-def with_type(events: DataFrame) -> DataFrame:
-    """The events, with ``data`` kept and a ``type`` column added if they lack one."""
-    return (
-        events if "type" in events.columns else with_fields(events, "data", type=ENVELOPE["type"])
-    )
+def with_type(events: DataFrame, *types: str) -> DataFrame:
+    """Events of the given types, or all, with ``data`` kept and a ``type`` column added if need be."""
+    if "type" not in events.columns:
+        promising = events.where(_may_be_of(types)) if types else events
+        events = with_fields(promising, "data", type=ENVELOPE["type"])
+    return events.where(F.col("type").isin(*types)) if types else events
 
 
 def in_repositories(events: DataFrame) -> DataFrame:
@@ -76,3 +74,12 @@ def read_deliveries(deliveries: DataFrame, /, *event_names: str, **payload: Fiel
     return with_fields(deliveries, "payload", repo_id=integer("repository.id"), **payload).drop(
         "payload"
     )
+
+
+def _may_be_of(types: Sequence[str]) -> Column:
+    """Rule out most events of other types by a substring search, which is far cheaper than parsing.
+
+    It cannot see a name spelled with escapes, so events with any escaped letter pass too.
+    """
+    clues = [*(f'"{name}"' for name in types), "\\u00"]
+    return any_of(F.col("data").contains(clue) for clue in clues)

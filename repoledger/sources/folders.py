@@ -27,6 +27,10 @@ class Folder:
         """How many entries match a pattern. Much faster than fetching their names."""
         return len(self._files.globStatus(self._entry(pattern)) or [])
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def make_folder(self, name: str) -> None:
         """Create a folder inside this one, with any missing parents."""
         self._files.mkdirs(self._entry(name))

@@ -35,9 +35,10 @@ def load_and_transform(
     reset: bool = False,
     database: str | None = None,
     days_per_batch: int = 7,
+    daily_partitions: str = "month",
 ) -> RunReport:
     """Open or create the warehouse, load the archives it has not seen, and update commits and counts."""
-    warehouse = Warehouse(spark, warehouse_dir, database, reset)
+    warehouse = Warehouse(spark, warehouse_dir, database, reset, daily_partitions)
     load = load_archives(warehouse, archive_dir, days_per_batch=days_per_batch)
     report = RunReport(warehouse, load, run_pass(warehouse))
     logger.info(

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from repoledger.functions.text import sql_literal
+from repoledger.operators.filters import choice
 from repoledger.sources.folders import Folder
-from repoledger.warehouse.tables import AppendTable, MergeTable, SnapshotTable, month_number
+from repoledger.warehouse.tables import (
+    AppendTable,
+    MergeTable,
+    SnapshotTable,
+    day_number,
+    month_number,
+)
 
 EVENTS_SCHEMA = """
     event_id BIGINT, repo_id BIGINT, data STRING, ingest_batch INT,
@@ -24,6 +31,8 @@ REJECTS_SCHEMA = "file_name STRING, line STRING, reason STRING, kept BOOLEAN"
 PAGE_REJECTS_SCHEMA = "poll_id BIGINT, pos INT, line STRING, reason STRING, kept BOOLEAN"
 ARCHIVE_LOG_SCHEMA = "location STRING, file_name STRING, file_bytes BIGINT, n_bytes BIGINT"
 
+DAILY_PARTITIONS = {"month": month_number, "day": day_number}
+
 _NAMED_TABLES = ("events", "commits", "daily_commits", "progress", "rejects")
 
 
@@ -34,12 +43,22 @@ class Warehouse:
 
     With ``reset``, all tables start out empty in a new ``generation=N`` folder. The files of
     earlier generations are no longer read, and are left for an operator to remove.
+
+    A pass rewrites every partition of the daily counts that it adds to. A ``month`` per partition
+    keeps files few, and a ``day`` keeps frequent passes cheap on a very large site. After a change
+    of ``daily_partitions``, the next pass brings that layout up to date from the commits.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str | None = None, reset: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str | None = None,
+        reset: bool = False,
+        daily_partitions: str = "month",
     ) -> None:
         self.spark, self.root, self.name = spark, root, name
+        partition_of = choice("daily_partitions", daily_partitions, DAILY_PARTITIONS)
         folder = Folder(spark, root)
         if name is not None:
             _create_database(spark, name, folder)
@@ -53,7 +72,10 @@ class Warehouse:
         self.events = AppendTable(spark, f"{self.path}/events", EVENTS_SCHEMA, "event_id")
         self.commits = AppendTable(spark, f"{self.path}/commits", COMMITS_SCHEMA)
         self.daily_commits = MergeTable(
-            spark, f"{self.path}/daily_commits", DAILY_SCHEMA, month_number("day")
+            spark,
+            f"{self.path}/by_{daily_partitions}/daily_commits",
+            DAILY_SCHEMA,
+            partition_of("day"),
         )
         self.progress = SnapshotTable(spark, f"{self.path}/progress", PROGRESS_SCHEMA)
         self.rejects = AppendTable(spark, f"{self.path}/rejects", REJECTS_SCHEMA)

@@ -258,5 +258,10 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def day_number(day: Column | str) -> Column:
+    """A date as a partition number, such as 20191231."""
+    return month_number(day) * 100 + F.dayofmonth(day)
+
+
 def _numbers_in(name: str) -> list[int]:
     return [int(digits) for digits in re.findall(r"-?\d+", name)]

@@ -67,8 +67,9 @@ class TransformPass:
 
     @property
     def has_work(self) -> bool:
-        """Whether a load has been stored since the last recorded pass."""
-        return self._last_batch > self._handled_batch
+        """Whether the recorded progress or the daily counts lag behind the stored loads."""
+        counted_batch = self._warehouse.daily_commits.last_version()
+        return self._last_batch > min(self._handled_batch, counted_batch)
 
     def write_commits(self) -> None:
         """Append the commit rows of the events that the commits table does not cover yet."""

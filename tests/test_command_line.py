@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from repoledger.__main__ import main
+from repoledger.sources.database import EventsInDatabase, embedded_database
 from repoledger.warehouse.deliveries import DeliveryStore
+from repoledger.warehouse.loading import import_events
 from repoledger.warehouse.store import Warehouse
-from tests.building import land, page_row, push, write_archive
+from tests.building import land, page_row, push, stored, write_archive
 from tests.comparing import rows
 
 
@@ -34,6 +36,13 @@ def test_fetch_then_load_then_follow_the_live_feed(spark, tmp_path):
     assert rows(Warehouse(spark, root).daily_commits.read().select("num_commits")) == [(2,)]
 
 
+def test_export_to_a_database(spark, tmp_path):
+    import_events(Warehouse(spark, str(tmp_path)), stored(spark, push(1), push(2)))
+    database = embedded_database(spark)
+    main(["export", str(tmp_path), database.url, "--writers", "2"])
+    assert EventsInDatabase(spark, database).read().count() == 2
+
+
 def test_store_webhooks(spark, small_dir, tmp_path):
     main(["webhooks", small_dir, str(tmp_path)])
     assert not DeliveryStore(spark, str(tmp_path)).deliveries.read().isEmpty()

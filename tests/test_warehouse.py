@@ -170,6 +170,17 @@ def test_a_pass_rewrites_only_the_months_it_touches_and_an_idle_one_nothing(
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_daily_counts_can_change_to_a_partition_per_day(spark, tmp_path):
+    by_month = Warehouse(spark, str(tmp_path), "relaid")
+    import_events(by_month, stored(spark, push(1), push(2, created_at="2019-06-02T00:00:00Z")))
+    run_pass(by_month)
+    by_day = Warehouse(spark, str(tmp_path), "relaid", daily_partitions="day")
+    assert run_pass(by_day).keys_inserted == 2
+    assert sorted(by_day.daily_commits.partitions()) == [20190601, 20190602]
+    assert_same_rows(daily_counts(by_day), rows(daily_counts(by_month)))
+    assert (spark.table("relaid.daily_commits").count(), by_day.commits.read().count()) == (2, 2)
+
+
 def test_an_older_batch_cannot_be_imported(spark, warehouse):
     import_events(warehouse, stored(spark, push(1), batch=2))
     with pytest.raises(ValueError, match="older"):

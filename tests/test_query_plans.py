@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from repoledger.operators.commits import count_daily_from_events
 from repoledger.plans import activity, all_jobs, collaboration, warehousing
 from repoledger.reports.feeds import account_feeds
+from repoledger.reports.issues import timelines
+from repoledger.reports.repositories import current_refs
+from repoledger.sources.tables import load_table
 from repoledger.warehouse.loading import import_events
 from repoledger.warehouse.store import Warehouse
 from tests.building import AT_CLUSTER_SCALE, final_plan, push, stored
+from tests.comparing import assert_same_rows, rows
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +56,17 @@ def test_late_events_are_found_without_shuffling_the_events(spark, small_dir):
     assert "hashpartitioning" not in final_plan(warehousing.late_events(spark, small_dir))
 
 
+@pytest.mark.parametrize(
+    "report", [account_feeds, current_refs, timelines, count_daily_from_events]
+)
+def test_reports_give_the_same_from_the_warehouse_as_from_raw_events(
+    spark, odd_dir, tmp_path, report
+):
+    events, warehouse = load_table(spark, odd_dir, "event_store"), Warehouse(spark, str(tmp_path))
+    import_events(warehouse, events)
+    assert_same_rows(report(warehouse.events.read()), rows(report(events)))
+
+
 def test_feeds_over_the_warehouse_never_read_the_json(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     import_events(warehouse, stored(spark, push(1)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoledger.scratch import checkpoint, checkpoint_and_measure
@@ -10,6 +10,7 @@ from repoledger.scratch import checkpoint, checkpoint_and_measure
 HUB_ABOVE = 20_000
 
 _ITERATIONS_PER_CHECKPOINT = 4
+_MIN_EDGES_PER_PARTITION = 20_000
 
 
 def bipartite_pagerank(
@@ -26,8 +27,8 @@ def bipartite_pagerank(
     on the other's values of the iteration before, so each iteration computes just the side that the
     final answer needs. ``hub_above`` changes the cost but not the result.
     """
-    n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges, counted = checkpoint_and_measure(edges.select(side, other_side), n_edges=F.count("*"))
+    n_partitions = _number_of_partitions(edges.sparkSession, counted["n_edges"])
     # A hub has more than a partition's share of the edges, so there are fewer hubs than partitions.
     is_hub = F.col("degree") > max(hub_above, counted["n_edges"] / n_partitions)
     ends = edges.unpivot([], [side, other_side], "kind", "node")
@@ -98,6 +99,12 @@ class _EdgesWithHubs(_Edges):
         self._of_hubs.unpersist()
 
 
+def _number_of_partitions(spark: SparkSession, n_edges: int) -> int:
+    """As many as a shuffle makes, unless that would only give a small graph many idle tasks."""
+    worthwhile = max(spark.sparkContext.defaultParallelism, n_edges // _MIN_EDGES_PER_PARTITION)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
+
+
 def _cached(rows: DataFrame) -> DataFrame:
     """Cache now: Spark plans with a cached frame's partitioning only once the cache is filled."""
     rows.persist().count()

@@ -50,10 +50,15 @@ def for_each_batch(
 def append_to_files(
     stream: DataFrame, output_dir: str, progress_dir: str, pause: str | None
 ) -> StreamingQuery:
-    """Append a stream's rows to a Parquet folder, each exactly once."""
+    """Append a stream's rows to a Parquet folder, each exactly once.
+
+    Its state has one partition per core unless the session sets ``spark.sql.shuffle.partitions``.
+    The first run fixes that number for good.
+    """
     spark = stream.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     # A stream copies the session's settings when it starts, so they need only hold until then.
-    borrowed = set_defaults(spark, _STATE_DEFAULTS)
+    borrowed = set_defaults(spark, _STATE_DEFAULTS | partitions)
     try:
         return _start(
             stream.writeStream.format("parquet").option("path", output_dir), progress_dir, pause

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import text
 from repoledger.operators.filters import equal_to
-from repoledger.operators.joins import lookup, spread_join
+from repoledger.operators.joins import broadcast_if_few, lookup, spread_join
 from repoledger.operators.paging import PAGE_SIZE, page_number, sorted_page
 from repoledger.operators.ranking import scan_in_order, top_rows, with_position
 from repoledger.payloads.event_types import type_of_webhook
@@ -110,7 +110,7 @@ def account_feeds(
 
 def network_feeds(events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The first page of public events of every fork network, named by its ``root_repo_id``."""
-    roots = fork_roots(events).select("repo_id", "root_repo_id")
+    roots = broadcast_if_few(fork_roots(events).select("repo_id", "root_repo_id"))
     entries = lookup(_entries(in_repositories(events), public_only=True), roots, ["repo_id"])
     in_networks = entries.withColumn("root_repo_id", F.coalesce("root_repo_id", "repo_id"))
     return _first_pages(in_networks, ["root_repo_id"], page_size)

@@ -51,7 +51,7 @@ def measure_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Add ``n_bytes``, the :func:`inflated_size` of the file at each ``location``."""
 
     def measure(location: str) -> int | None:
-        files, path = _open_storage(location)
+        files, path = open_storage(location)
         with files.open_input_stream(path, compression=None) as stream:
             return inflated_size(stream)
 
@@ -81,7 +81,7 @@ def find_in_cache(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.D
     """Add ``n_bytes``, the size of each ``path`` in the cache folder, or null if it is not there."""
 
     def size(path: str) -> int | None:
-        files, stored_path = _open_storage(_in_cache(folder, path))
+        files, stored_path = open_storage(_in_cache(folder, path))
         return files.get_file_info(stored_path).size
 
     for batch in batches:
@@ -147,7 +147,7 @@ def _response_body(url: str) -> Iterator[bytes]:
 
 def _save(chunks: Iterable[bytes], location: str) -> int:
     """Write under a hidden name and rename, so that the final name never holds a partial file."""
-    files, path = _open_storage(location)
+    files, path = open_storage(location)
     parent = posixpath.dirname(path)
     partial = f"{parent}/.{uuid.uuid4().hex}.partial"
     files.create_dir(parent)
@@ -162,7 +162,7 @@ def _save(chunks: Iterable[bytes], location: str) -> int:
     return n_bytes
 
 
-def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
+def open_storage(location: str) -> tuple[fs.FileSystem, str]:
     """Resolve a location as Hadoop writes it: with a scheme, and without percent escapes."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":

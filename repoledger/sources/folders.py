@@ -39,6 +39,14 @@ class Folder:
         """Create an empty file. Fails if it exists."""
         self._files.create(self._entry(name), False).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
+        stream = self._files.create(self._entry(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry within this folder."""
         if not self._files.rename(self._entry(name), self._entry(new_name)):

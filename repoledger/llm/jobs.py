@@ -12,13 +12,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repoledger.llm import bpe, simhash, token_files
+from repoledger.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from repoledger.llm.batches import map_column, offsets_of
+from repoledger.llm.examples import is_held_out
 from repoledger.llm.tables import load_table, tokenizer_file
-from repoledger.scratch import new_folder
+from repoledger.scratch import new_folder, save_and_measure
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RECORD_OVERHEAD_BYTES = 16
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item where the document has 80% of the item's five-word shingles."""
+    docs, items = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, items, shingle_words=5, min_containment=0.8)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, with revisits for repeated payloads, and describe each record read back."""
+    files = warc.archive_pages(load_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    return warc.describe_records(warc.read_chunks(files)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -34,6 +61,40 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for every license found in a document, and one with nulls for a document without any."""
+    scanned = licenses.scan_licenses(load_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", F.inline_outer("matches")).select(
+        "doc_id", "license", "category", "coverage", "matched_words", "span_start", "span_end"
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the documents into 40 shards of nearly equal bytes, with equal texts together if they fit."""
+    docs = load_table(spark, data_dir, "documents")
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES
+    sizes, _ = save_and_measure(docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32")))
+    assignment = sharding.assign_shards(sizes, sharding.equal_text_links(docs), n_shards=40)
+    return sizes.join(assignment.drop("size"), "doc_id").select(
+        *sizes.columns,
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two thirds of them."""
+    docs, held_out = load_table(spark, data_dir, "documents"), is_held_out(3, 1)
+    labels = load_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train(docs, labels.withColumnRenamed("toxic", "label"))
+    return toxicity.score(docs, model).select(
+        *_predictions(held_out, 0.7), F.size("passages").cast("bigint").alias("n_passages")
+    )
+
+
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +109,21 @@ def token_file_round_trip(
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether the counting rules and the n-gram model keep it."""
+    docs = load_table(spark, data_dir, "documents")
+    labels = load_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
+    return quality_rules.judge(docs, quality_rules.train(docs, labels))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, trusting those labelled good among four fifths of them."""
+    docs, held_out = load_table(spark, data_dir, "documents"), is_held_out(5, 0)
+    trusted = load_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    model = quality_classifier.train(docs, trusted)
+    return quality_classifier.score(docs, model).select(_predictions(held_out, 0.3))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and its group of near duplicates at three differing bits."""
     docs = load_table(spark, data_dir, "documents")
@@ -55,6 +131,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def _predictions(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
+
+
 def _digest_of_ids(spark: SparkSession, digest: Callable[[np.ndarray], object], returns: str) -> Column:
     """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
 

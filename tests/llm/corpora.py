@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +52,30 @@ def prose(seed: int, n_words: int = 120) -> str:
     return "".join(words).rstrip()
 
 
+def junk(seed: int) -> str:
+    """Prose that is deliberately corrupted with symbols."""
+    return " ".join(word + "#$&"[len(word) % 3] * 3 for word in prose(seed).split())
+
+
+def table(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataFrame:
+    """The rows in two partitions. Handing them over as Arrow spares every action a Python worker."""
+    columns = {name: pa.array([row[at] for row in rows], types[name]) for at, name in enumerate(types)}
+    return spark.createDataFrame(pa.table(columns)).coalesce(2)
+
+
+def label_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of ``doc_id, label``."""
+    return table(spark, rows, doc_id=pa.int64(), label=pa.int32())
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts, numbered from 0."""
     return document_rows(spark, list(enumerate(texts)))
 
 
 def document_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Rows of ``doc_id, text`` in two partitions, with extra columns that no operator may trip over."""
-    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").coalesce(2)
+    """Rows of ``doc_id, text``, with extra columns that no operator may trip over."""
+    docs = table(spark, rows, doc_id=pa.int64(), text=pa.string())
     return docs.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS})
 
 

@@ -10,7 +10,8 @@ trusted against unlabelled text scores highest, only good text is left, and ther
 two samples' shares is the prior.
 
 The features describe a text's form and not its vocabulary, so they carry over between languages and
-do not punish a topic for being absent from the trusted documents.
+do not punish a topic for being absent from the trusted documents. In form, though, those must be a
+fair sample of the good text: if only short documents are trusted, long ones will score low.
 """
 
 from __future__ import annotations
@@ -43,13 +44,15 @@ _CLASS_OF_BYTE = bytes(
     next((number for number, members in enumerate(_BYTE_CLASSES, 1) if byte in members), 0)
     for byte in range(256)
 )
-_N_FEATURES = _N_CLASSES**2 + 2
+_N_FEATURES = _N_CLASSES**2 + 3
+# Added to every length, so that one symbol in a very short text is no extreme share.
+_PADDING_WORDS = 5
 
-_STEPS = 1500
+_STEPS = 1000
 _BATCH = 1024
-_LEARNING_RATE = 0.03
-_RIDGE = 0.2
-_SMALLEST_SPREAD = 0.05
+_LEARNING_RATE = 0.1
+_RIDGE = 0.3
+_SMALLEST_SPREAD = 0.2
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.3) -> D
 
 
 def describe(texts: pa.Array) -> np.ndarray:
-    """Per text, the roots of the shares of repeated words, duplicate lines and pairs of byte classes."""
+    """Per text, how much of it is repeated words, duplicate lines and each pair of byte classes."""
     words = spaced_words(texts)
     classes = np.frombuffer(words.data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     before = np.roll(classes, 1)
@@ -109,12 +112,15 @@ def describe(texts: pa.Array) -> np.ndarray:
     cells = owners(words.text_offsets) * _N_CLASSES**2 + (before * _N_CLASSES + classes)
     pairs = np.bincount(cells, minlength=len(texts) * _N_CLASSES**2).reshape(len(texts), _N_CLASSES, -1)
     counts, n_lines = count_text(words), pairs[:, _CLASS_OF_BYTE[ord("\n")]].sum(axis=1)
+    repeats = counts["n_repeat_words"] / (counts["n_words"] + _PADDING_WORDS)
+    n_bytes = np.diff(words.text_offsets)[:, None] + 6 * _PADDING_WORDS
     shares = [
-        counts["n_repeat_words"] / np.maximum(counts["n_words"], 1),
-        counts["n_dup_lines"] / np.maximum(n_lines, 1),
-        pairs.reshape(len(texts), -1) / np.maximum(np.diff(words.text_offsets), 1)[:, None],
+        repeats,
+        repeats**4,
+        counts["n_dup_lines"] / (n_lines + 1),
+        np.sqrt(pairs.reshape(len(texts), -1) / n_bytes),
     ]
-    return np.sqrt(np.column_stack(shares), dtype=np.float32) * (counts["n_words"] > 0)[:, None]
+    return np.column_stack(shares).astype(np.float32) * (counts["n_words"] > 0)[:, None]
 
 
 def fit(

@@ -106,7 +106,7 @@ def test_the_class_prior_is_estimated_without_bad_examples(classifier):
 
 
 def test_a_corpus_without_junk_is_kept_whole():
-    features = quality_classifier.describe(pa.array([prose(seed, 50 + 3 * seed) for seed in [*range(40), *range(150)]]))
+    features = quality_classifier.describe(pa.array([prose(seed, 50 + 3 * seed) for seed in [*range(0, 160, 4), *range(150)]]))
     model = quality_classifier.fit(features, np.arange(190) < 40, np.arange(190) % 2)
     assert model.probabilities(features).min() >= 0.3
 

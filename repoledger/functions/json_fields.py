@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from repoledger.functions.json_text import (
     DAMAGED,
     from_json_sql,
+    is_sealed_sql,
     salvaged_array_sql,
     starts_with_object_sql,
     unwrapped_sql,
@@ -114,12 +115,12 @@ def with_checked_fields(rows: DataFrame, source: str, flag: str, /, **fields: Fi
     The column ``flag`` says whether the text is exactly one JSON object; if not, the fields mean
     nothing. Only text that does not fit the schema is parsed again, to tell why.
     """
-    parse = wrapped_parse_sql(source, _struct_type(fields.values()))
+    data_type, value = _struct_type(fields.values()), unwrapped_sql("_parsed")
+    parse = wrapped_parse_sql(source, data_type)
     is_well_formed = f"_parsed.{DAMAGED} IS NULL OR {starts_with_object_sql(source)}"
-    columns = {
-        name: _read("get(_parsed.wrapped, 0)", field, source) for name, field in fields.items()
-    }
-    columns[flag] = f"{unwrapped_sql('_parsed')} IS NOT NULL AND ({is_well_formed})"
+    is_alone = is_sealed_sql("_parsed", data_type)
+    columns = {name: _read(value, field, source) for name, field in fields.items()}
+    columns[flag] = f"{value} IS NOT NULL AND {is_alone} AND ({is_well_formed})"
     return _select(with_parsed(rows, "_parsed", F.expr(parse)), columns)
 
 

@@ -6,7 +6,8 @@ and Spark builds one from text in a single call where the Column API needs sever
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": DAMAGED,
 }
 
+# Made anew by every process, so that no text can spell it and pose as the end of its wrapper.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
+
+# Everything up to the next escape of half a surrogate pair, and that escape.
+_LONE_SURROGATE = (
+    r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\u...."
+)
+# A string, a bracket or comma, or whatever lies between those.
+_JSON_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"|[{}\[\],]|[^"{}\[\],]++"""
+
 
 def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     """Add a column whose expensive expression runs once per row, however often it is used later.
@@ -52,6 +63,30 @@ def object_members(column: str) -> Column:
     return F.expr(_sole_value_sql(column, "MAP<STRING, STRING>"))
 
 
+def only_members(column: str, keys: Iterable[str]) -> Column:
+    """A well-formed JSON object without its null members and those under other keys.
+
+    The members are cut out of the text, so every number and escape stays exactly as written.
+    Of a repeated key, the last member counts.
+    """
+    step = """named_struct(
+        'depth', walk.depth + int(tokens[at - 1] IN ('{', '[')) - int(tokens[at - 1] IN ('}', ']')),
+        'cuts', if(walk.depth = 0 AND tokens[at - 1] = '{' OR walk.depth = 1 AND tokens[at - 1] IN (',', '}'),
+                   array_append(walk.cuts, at), walk.cuts))"""
+    start = "named_struct('depth', 0, 'cuts', CAST(array() AS ARRAY<INT>))"
+    cuts = f"aggregate(sequence(1, size(tokens)), {start}, (walk, at) -> {step}).cuts"
+    between_cuts = """transform(slice(cuts, 2, size(cuts)),
+        (cut, n) -> trim(array_join(slice(tokens, cuts[n] + 1, cut - cuts[n] - 1), '')))"""
+    tokens = f"regexp_extract_all(concat(' ', {column}), {sql_literal(_JSON_TOKEN)}, 0)"
+    members = let_sql("tokens", tokens, let_sql("cuts", cuts, between_cuts))
+    named = f"transform({members}, text -> (get(json_object_keys('{{' || text || '}}'), 0) AS key, text AS text))"
+    chosen = ", ".join(
+        f"try_element_at(filter(named, one -> one.key = {sql_literal(key)}), -1).text" for key in keys
+    )
+    kept = rf"array_join(filter(array({chosen}), text -> text NOT RLIKE r':\s*null\s*\z'), ',')"
+    return F.expr(let_sql("named", named, f"'{{' || {kept} || '}}'"))
+
+
 def array_elements(column: str) -> Column:
     """The elements as texts; null unless the column is exactly one JSON array.
 
@@ -70,24 +105,41 @@ def from_json_sql(text: str, data_type: str, options: Mapping[str, str] = STRICT
 
 
 def json_source_sql(document: str, path: str) -> str:
-    """See :func:`json_source`. Below a wildcard, ``get_json_object`` leaves strings quoted."""
-    return f"get_json_object(concat('[', {document}, ']'), {sql_literal(f'$[*].{path}')})"
+    """See :func:`json_source`. Below a wildcard, ``get_json_object`` leaves strings quoted.
+
+    But there it gives up on half a surrogate pair, which a text cut inside an emoji has. So those
+    are first replaced by the question mark that Spark reads them as everywhere else.
+    """
+    may_have_halves = rf"contains({document}, r'\ud') OR contains({document}, r'\uD')"
+    mended = f"regexp_replace({document}, {sql_literal(_LONE_SURROGATE)}, '$1?')"
+    whole = f"if({may_have_halves}, {mended}, {document})"
+    return f"get_json_object(concat('[', {whole}, ']'), {sql_literal(f'$[*].{path}')})"
 
 
 def wrapped_parse_sql(text: str, data_type: str) -> str:
     """Parse untrusted text inside a wrapper, which :func:`unwrapped_sql` takes off again.
 
-    ``from_json`` stops after the first value and overlooks trailing text. Inside a wrapper, such
-    text breaks the wrapper's syntax or changes its shape.
+    ``from_json`` stops after the first value and overlooks trailing text. In the wrapper, a sealed
+    value has to come right after the first, which any trailing text prevents. ``data_type`` is a
+    struct, or an array or map of strings.
     """
-    wrapped = f"""concat('{{"wrapped":[', {text}, ',null],"closed":true}}')"""
-    return from_json_sql(wrapped, f"wrapped ARRAY<{data_type}>, closed BOOLEAN, {DAMAGED} STRING")
+    sealed = f'["{_SEAL}"]' if data_type.startswith("ARRAY") else f'{{"_seal":"{_SEAL}"}}'
+    if data_type.startswith("STRUCT"):
+        data_type = data_type.replace("<", "<_seal: STRING, ", 1)
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{sealed}]}}')"""
+    return from_json_sql(wrapped, f"{_SEAL} ARRAY<{data_type}>, {DAMAGED} STRING")
 
 
 def unwrapped_sql(wrapper: str) -> str:
-    """The value in a parsed wrapper; null if the wrapper has lost its shape."""
-    in_shape = f"{wrapper}.closed AND array_size({wrapper}.wrapped) = 2"
-    return f"CASE WHEN {in_shape} THEN {wrapper}.wrapped[0] END"
+    """The value in a parsed wrapper. It means nothing unless :func:`is_sealed_sql` holds."""
+    return f"get({wrapper}.{_SEAL}, 0)"
+
+
+def is_sealed_sql(wrapper: str, data_type: str) -> str:
+    """Whether a parsed wrapper holds exactly one value before its seal."""
+    second = f"get({wrapper}.{_SEAL}, 1)"
+    seal = f"get({second}, 0)" if data_type.startswith("ARRAY") else f"{second}['_seal']"
+    return f"{seal} <=> '{_SEAL}'"
 
 
 def starts_with_object_sql(text: str) -> str:
@@ -99,7 +151,7 @@ def salvaged_array_sql(
     document: str, path: str, element_type: str, options: Mapping[str, str] = STRICT_JSON
 ) -> str:
     """Parse an array of objects element by element, so that a stray element does not void the others."""
-    elements = _let_sql(
+    elements = let_sql(
         "array_text", json_source_sql(document, path), _array_elements_sql("array_text")
     )
     parsed = from_json_sql("object_text", element_type, options)
@@ -114,7 +166,7 @@ def _array_elements_sql(text: str) -> str:
     needs_quotes = "ascii(element) <= 32 OR schema_of_variant(get(variants, index)) = 'STRING'"
     quoted = "get_json_object(to_json(array(element)), '$[*]')"
     elements = _sole_value_sql(text, "ARRAY<STRING>")
-    return _let_sql(
+    return let_sql(
         "variants",
         variants,
         f"transform({elements}, (element, index) -> if({needs_quotes}, {quoted}, element))",
@@ -123,11 +175,11 @@ def _array_elements_sql(text: str) -> str:
 
 def _sole_value_sql(text: str, data_type: str) -> str:
     """Parse ``text`` if it is one complete value that fits the type, with nothing after it."""
-    intact = f"wrapper.{DAMAGED} IS NULL"
+    intact = f"wrapper.{DAMAGED} IS NULL AND {is_sealed_sql('wrapper', data_type)}"
     unwrapped = f"CASE WHEN {intact} THEN {unwrapped_sql('wrapper')} END"
-    return _let_sql("wrapper", wrapped_parse_sql(text, data_type), unwrapped)
+    return let_sql("wrapper", wrapped_parse_sql(text, data_type), unwrapped)
 
 
-def _let_sql(name: str, value: str, body: str) -> str:
+def let_sql(name: str, value: str, body: str) -> str:
     """``body``, in which ``name`` stands for a ``value`` that is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

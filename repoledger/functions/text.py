@@ -1,19 +1,19 @@
 """Case folding and word matching.
 
-A word is a maximal run of Unicode letters and digits. Only ASCII case is ignored, so that
-folding never changes the length of a text or merges names that the site keeps apart.
+A word is a maximal run of Unicode letters and decimal digits. Only ASCII case is ignored, so
+that folding never changes the length of a text or merges names that the site keeps apart.
 """
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Collection, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTERS = r"\p{L}\p{N}"
+_WORD_CHARACTERS = r"\p{L}\p{Nd}"
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -56,7 +56,8 @@ def has_phrase(text: Column | str, phrase: Sequence[str]) -> Column:
 
 def split_words(text: str) -> list[str]:
     """Apply :func:`words` to a Python string."""
-    return re.findall(r"[^\W_]+", fold_keyword(text))
+    runs = groupby(fold_keyword(text), key=lambda one: one.isalpha() or one.isdecimal())
+    return ["".join(run) for is_word, run in runs if is_word]
 
 
 def sql_literal(text: str) -> str:
@@ -66,7 +67,8 @@ def sql_literal(text: str) -> str:
 
 def _any_word_of(keywords: Collection[str]) -> str:
     """A keyword with anything but letters and digits equals no word, so none needs escaping."""
-    return "|".join(keyword for keyword in keywords if keyword.isalnum()) or "(?!)"
+    whole_words = (one for one in keywords if split_words(one) == [fold_keyword(one)])
+    return "|".join(whole_words) or "(?!)"
 
 
 def _as_whole_words(pattern: str) -> str:

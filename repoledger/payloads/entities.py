@@ -1,7 +1,7 @@
 """The entities inside payloads, as Spark types. The field names are the site's JSON keys.
 
-Every field is optional. Links that follow from an entity's id and name are left out. Where an
-entity can contain another of its own kind, the inner one is cut to its identifying fields.
+Every field is optional. Where an entity can contain another of its own kind, the inner one is cut
+to its identifying fields.
 """
 
 from __future__ import annotations
@@ -20,9 +20,20 @@ from pyspark.sql.types import (
 
 
 def record(
-    *, integers: str = "", texts: str = "", flags: str = "", times: str = "", **nested: DataType
+    *,
+    integers: str = "",
+    texts: str = "",
+    flags: str = "",
+    times: str = "",
+    links: str | None = None,
+    **nested: DataType,
 ) -> StructType:
-    """A struct from space-separated names of scalar fields by type, and nested fields by keyword."""
+    """A struct from space-separated names of scalar fields by type, and nested fields by keyword.
+
+    An entity with ``links`` has its own ``url`` and ``node_id``, and ``<link>_url`` for each link.
+    """
+    if links is not None:
+        texts = " ".join([texts, "url node_id", *(f"{link}_url" for link in links.split())])
     scalars = (
         (integers, LongType()),
         (texts, StringType()),
@@ -54,6 +65,7 @@ USER = record(
     texts=f"{_PROFILE_TEXTS} bio gravatar_id",
     flags="site_admin hireable two_factor_authentication",
     times=f"{_CREATED_UPDATED} suspended_at",
+    links="avatar html events following followers gists organizations received_events repos starred subscriptions",
     plan=_PLAN,
     permissions=PERMISSIONS,
 )
@@ -62,12 +74,12 @@ ORGANIZATION = record(
     texts=f"{_PROFILE_TEXTS} description billing_email default_repository_permission default_repository_settings",
     flags="two_factor_requirement_enabled members_can_create_repositories",
     times=_CREATED_UPDATED,
+    links="avatar html events hooks issues members public_members repos",
     plan=_PLAN,
 )
 
-# How one entity refers to an account or a repository.
-ACCOUNT_LINK = record(integers="id", texts="login name type email", flags="site_admin")
-REPOSITORY_LINK = record(integers="id", texts="name full_name")
+# How a repository or a check refers to a repository.
+REPOSITORY_LINK = record(integers="id", texts="name full_name", links="html")
 
 _REPOSITORY_SCALARS = {
     "integers": (
@@ -82,38 +94,51 @@ _REPOSITORY_SCALARS = {
         " allow_merge_commit allow_rebase_merge allow_squash_merge"
     ),
     "times": f"{_CREATED_UPDATED} pushed_at",
+    "links": (
+        "html clone git mirror ssh svn archive assignees blobs branches collaborators comments"
+        " commits compare contents contributors deployments downloads events forks git_commits"
+        " git_refs git_tags hooks issue_comment issue_events issues keys labels languages merges"
+        " milestones notifications pulls releases stargazers statuses subscribers subscription tags"
+        " trees teams"
+    ),
 }
 REPOSITORY = record(
     **_REPOSITORY_SCALARS,
-    owner=ACCOUNT_LINK,
-    organization=ACCOUNT_LINK,
+    owner=USER,
+    organization=ORGANIZATION,
     parent=REPOSITORY_LINK,
     source=REPOSITORY_LINK,
     topics=TEXTS,
     permissions=PERMISSIONS,
-    license=record(texts="key name spdx_id"),
-    code_of_conduct=record(texts="key name"),
+    license=record(texts="key name spdx_id", links="html"),
+    code_of_conduct=record(texts="key name url"),
 )
 # In a push, the repository's organization is only a name.
 PUSHED_REPOSITORY = record(
-    **_REPOSITORY_SCALARS, owner=ACCOUNT_LINK, organization=StringType(), topics=TEXTS
+    **_REPOSITORY_SCALARS, owner=USER, organization=StringType(), topics=TEXTS
 )
 
 TEAM = record(
     integers="id members_count repos_count",
     texts="name slug description permission privacy ldap_dn",
-    organization=ACCOUNT_LINK,
+    links="members repositories",
+    organization=ORGANIZATION,
     parent=record(integers="id", texts="name slug"),
 )
 INVITATION = record(
-    integers="id team_count", texts="login email role", times="created_at", inviter=ACCOUNT_LINK
+    integers="id team_count",
+    texts="login email role",
+    times="created_at",
+    links="invitation_team",
+    inviter=USER,
 )
-MEMBERSHIP = record(texts="state role", organization=ACCOUNT_LINK, user=ACCOUNT_LINK)
+MEMBERSHIP = record(texts="state role", links="organization", organization=ORGANIZATION, user=USER)
 INSTALLATION = record(
     integers="id app_id target_id",
     texts="target_type repository_selection single_file_name",
     times=_CREATED_UPDATED,
-    account=ACCOUNT_LINK,
+    links="access_tokens repositories html",
+    account=USER,
     events=TEXTS,
     permissions=MapType(StringType(), StringType()),
 )
@@ -121,29 +146,32 @@ HOOK = record(
     integers="id",
     flags="active",
     times=_CREATED_UPDATED,
+    links="",
     events=TEXTS,
     config=MapType(StringType(), StringType()),
 )
-DEPLOY_KEY = record(integers="id", texts="title key", flags="read_only")
+DEPLOY_KEY = record(integers="id", texts="title key", flags="read_only", links="")
 MARKETPLACE_PURCHASE = record(
     integers="unit_count",
     texts="billing_cycle",
     flags="on_free_trial",
     times="next_billing_date free_trial_ends_on",
-    account=record(integers="id", texts="login type email organization_billing_email"),
+    account=record(integers="id", texts="login type email organization_billing_email", links=""),
     plan=record(
         integers="id monthly_price_in_cents yearly_price_in_cents",
         texts="name description state price_model unit_name",
         flags="has_free_trial",
+        links="accounts",
         bullets=TEXTS,
     ),
 )
 
 _COMMIT_AUTHOR = record(texts="name email username", times="date")
-_COMMIT_LINK = record(texts="sha")
+_COMMIT_LINK = record(texts="sha", links="html")
 _COMMIT = record(
     integers="comment_count",
     texts="sha message",
+    links="html",
     author=_COMMIT_AUTHOR,
     committer=_COMMIT_AUTHOR,
     tree=_COMMIT_LINK,
@@ -152,15 +180,17 @@ _COMMIT = record(
 )
 REPOSITORY_COMMIT = record(
     texts="sha",
+    links="html comments",
     commit=_COMMIT,
-    author=ACCOUNT_LINK,
-    committer=ACCOUNT_LINK,
+    author=USER,
+    committer=USER,
     parents=ArrayType(_COMMIT_LINK),
     stats=record(integers="additions deletions total"),
     files=ArrayType(
         record(
             integers="additions deletions changes",
             texts="sha filename previous_filename status patch",
+            links="blob raw contents",
         )
     ),
 )
@@ -176,18 +206,19 @@ PUSHED_COMMIT = record(
 )
 BRANCH = record(texts="name", flags="protected", commit=_COMMIT_LINK)
 
-LABEL = record(integers="id", texts="name color description", flags="default")
+LABEL = record(integers="id", texts="name color description", flags="default", links="")
 MILESTONE = record(
     integers="id number open_issues closed_issues",
     texts="state title description",
     times=f"{_CREATED_UPDATED} closed_at due_on",
-    creator=ACCOUNT_LINK,
+    links="html labels",
+    creator=USER,
 )
-_REACTIONS = record(integers="total_count +1 -1 laugh confused heart hooray")
+_REACTIONS = record(integers="total_count +1 -1 laugh confused heart hooray", texts="url")
 _TRIAGE = {
-    "user": ACCOUNT_LINK,
-    "assignee": ACCOUNT_LINK,
-    "assignees": ArrayType(ACCOUNT_LINK),
+    "user": USER,
+    "assignee": USER,
+    "assignees": ArrayType(USER),
     "labels": ArrayType(LABEL),
     "milestone": MILESTONE,
 }
@@ -196,35 +227,52 @@ ISSUE = record(
     texts="state title body active_lock_reason",
     flags="locked",
     times=f"{_CREATED_UPDATED} closed_at",
+    links="html comments events labels repository",
     **_TRIAGE,
-    closed_by=ACCOUNT_LINK,
+    closed_by=USER,
     reactions=_REACTIONS,
-    repository=REPOSITORY_LINK,
+    repository=REPOSITORY,
     pull_request=record(texts="url html_url diff_url patch_url"),
 )
-_PULL_BRANCH = record(texts="label ref sha", repo=REPOSITORY, user=ACCOUNT_LINK)
+_PULL_BRANCH = record(texts="label ref sha", repo=REPOSITORY, user=USER)
 PULL_REQUEST = record(
     integers="id number comments review_comments commits additions deletions changed_files",
     texts="state title body author_association mergeable_state merge_commit_sha active_lock_reason",
     flags="draft merged mergeable maintainer_can_modify",
     times=f"{_CREATED_UPDATED} closed_at merged_at",
+    links="html issue statuses diff patch commits comments review_comments review_comment",
     **_TRIAGE,
-    merged_by=ACCOUNT_LINK,
-    requested_reviewers=ArrayType(ACCOUNT_LINK),
+    merged_by=USER,
+    requested_reviewers=ArrayType(USER),
     requested_teams=ArrayType(TEAM),
     head=_PULL_BRANCH,
     base=_PULL_BRANCH,
 )
 REVIEW = record(
-    integers="id", texts="state body commit_id", times="submitted_at", user=ACCOUNT_LINK
+    integers="id",
+    texts="state body commit_id",
+    times="submitted_at",
+    links="html pull_request",
+    user=USER,
 )
 
-_COMMENT = {"times": _CREATED_UPDATED, "user": ACCOUNT_LINK, "reactions": _REACTIONS}
-ISSUE_COMMENT = record(integers="id", texts="body author_association", **_COMMENT)
-COMMIT_COMMENT = record(integers="id position", texts="body commit_id path", **_COMMENT)
+_COMMENT = {"times": _CREATED_UPDATED, "user": USER, "reactions": _REACTIONS}
+ISSUE_COMMENT = record(
+    integers="id",
+    texts="body author_association",
+    links="html issue",
+    **_COMMENT,
+)
+COMMIT_COMMENT = record(
+    integers="id position",
+    texts="body commit_id path",
+    links="html",
+    **_COMMENT,
+)
 REVIEW_COMMENT = record(
     integers="id in_reply_to_id pull_request_review_id position original_position",
     texts="body author_association commit_id original_commit_id path diff_hunk",
+    links="html pull_request",
     **_COMMENT,
 )
 
@@ -232,38 +280,48 @@ _RELEASE_ASSET = record(
     integers="id size download_count",
     texts="name label state content_type",
     times=_CREATED_UPDATED,
-    uploader=ACCOUNT_LINK,
+    links="browser_download",
+    uploader=USER,
 )
 RELEASE = record(
     integers="id",
     texts="name tag_name target_commitish body",
     flags="draft prerelease",
     times="created_at published_at",
-    author=ACCOUNT_LINK,
+    links="html assets upload zipball tarball",
+    author=USER,
     assets=ArrayType(_RELEASE_ASSET),
 )
 
-_APP = record(integers="id", texts="name description", times=_CREATED_UPDATED, owner=ACCOUNT_LINK)
+_APP = record(
+    integers="id",
+    texts="name description",
+    times=_CREATED_UPDATED,
+    links="external html",
+    owner=USER,
+)
 _BRANCH_LINK = record(texts="ref sha", repo=REPOSITORY_LINK)
 _PULL_LINKS = ArrayType(record(integers="id number", head=_BRANCH_LINK, base=_BRANCH_LINK))
 CHECK_SUITE = record(
     integers="id",
     texts="status conclusion head_branch head_sha before after",
+    links="",
     app=_APP,
     head_commit=_COMMIT,
-    repository=REPOSITORY_LINK,
+    repository=REPOSITORY,
     pull_requests=_PULL_LINKS,
 )
 CHECK_RUN = record(
     integers="id",
     texts="name status conclusion head_sha external_id",
     times="started_at completed_at",
+    links="html details",
     app=_APP,
     check_suite=CHECK_SUITE,
     pull_requests=_PULL_LINKS,
     output=record(
         integers="annotations_count",
-        texts="title summary text",
+        texts="title summary text annotations_url",
         annotations=ArrayType(
             record(
                 integers="start_line end_line",
@@ -277,37 +335,45 @@ DEPLOYMENT = record(
     integers="id",
     texts="sha ref task environment description payload",
     times=_CREATED_UPDATED,
-    creator=ACCOUNT_LINK,
+    links="statuses repository",
+    creator=USER,
 )
 DEPLOYMENT_STATUS = record(
     integers="id",
     texts="state description target_url",
     times=_CREATED_UPDATED,
-    creator=ACCOUNT_LINK,
+    links="deployment repository",
+    creator=USER,
 )
 PAGE_BUILD = record(
     integers="duration",
     texts="status commit",
     times=_CREATED_UPDATED,
-    pusher=ACCOUNT_LINK,
+    links="",
+    pusher=USER,
     error=record(texts="message"),
 )
-WIKI_PAGE = record(texts="page_name title summary action sha")
+WIKI_PAGE = record(texts="page_name title summary action sha html_url")
 VULNERABILITY_ALERT = record(
     integers="id",
     texts="affected_package_name affected_range fixed_in external_identifier external_reference dismiss_reason",
     times="dismissed_at",
-    dismisser=ACCOUNT_LINK,
+    dismisser=USER,
 )
 
 PROJECT = record(
-    integers="id number", texts="name body state", times=_CREATED_UPDATED, creator=ACCOUNT_LINK
+    integers="id number",
+    texts="name body state",
+    times=_CREATED_UPDATED,
+    links="html columns owner",
+    creator=USER,
 )
-PROJECT_COLUMN = record(integers="id", texts="name", times=_CREATED_UPDATED)
+PROJECT_COLUMN = record(integers="id", texts="name", times=_CREATED_UPDATED, links="project cards")
 PROJECT_CARD = record(
     integers="id project_id column_id",
     texts="note column_name previous_column_name",
     flags="archived",
     times=_CREATED_UPDATED,
-    creator=ACCOUNT_LINK,
+    links="column content project",
+    creator=USER,
 )

@@ -9,15 +9,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
 
 from repoledger.functions.json_text import (
     DAMAGED,
-    STRICT_JSON,
+    from_json_sql,
     json_source,
+    let_sql,
     salvaged_array_sql,
     with_parsed,
 )
+from repoledger.functions.times import json_time_sql
 from repoledger.payloads.event_types import KNOWN_TYPES, type_of_webhook
 from repoledger.payloads.schemas import PAYLOAD_SCHEMAS
 from repoledger.scratch import new_folder
@@ -32,11 +34,6 @@ SUBJECTS = tuple(
     """.split()
 )
 
-_OPTIONS = {
-    **STRICT_JSON,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",
-    "enableDateTimeParsingFallback": "false",
-}
 _CONCURRENT_WRITES = 8
 
 # Starting a file with hundreds of columns is costly, so rare types are written by few tasks.
@@ -60,24 +57,20 @@ def payload_records(events: DataFrame, deliveries: DataFrame) -> DataFrame:
 def typed_payloads(records: DataFrame, event_type: str) -> DataFrame:
     """The records of one type, with a column per payload field.
 
-    A wrongly typed field is null, leaves the others intact, and sets ``is_damaged``.
+    A wrongly typed field or unreadable time is null, leaves the others intact, and sets ``is_damaged``.
     """
     schema = PAYLOAD_SCHEMAS[event_type]
-    parse = F.from_json(
-        "payload", StructType([*schema, StructField(DAMAGED, StringType())]), _OPTIONS
+    parse = from_json_sql("payload", f"{_as_written(schema)[:-1]}, {DAMAGED}: STRING>")
+    parsed = with_parsed(records.where(F.col("type") == event_type), "parsed", F.expr(parse))
+    # Inside a lambda the hundreds of fields are interpreted, which beats compiling them per table.
+    converted = let_sql("written", "parsed", _converted_sql("written", schema, ""))
+    n_written, n_read = (let_sql("root", name, _n_times_sql("root", schema)) for name in ("parsed", "typed"))
+    return with_parsed(parsed, "typed", F.expr(converted)).selectExpr(
+        "origin",
+        "record_id",
+        f"parsed.{DAMAGED} IS NOT NULL OR {n_read} < {n_written} AS is_damaged",
+        "typed.*",
     )
-    parsed = with_parsed(records.where(F.col("type") == event_type), "parsed", parse)
-    is_damaged = F.col("parsed")[DAMAGED].isNotNull()
-    columns = {name: F.col("parsed")[name] for name in schema.names}
-    for path, element_type in _arrays_of_objects(schema):
-        salvaged = F.when(
-            is_damaged, F.expr(salvaged_array_sql("payload", path, element_type.toDDL(), _OPTIONS))
-        )
-        elements = F.coalesce(F.col(f"parsed.{path}"), salvaged)
-        name, _, inner_path = path.partition(".")
-        columns[name] = columns[name].withField(inner_path, elements) if inner_path else elements
-    fields = (column.alias(name) for name, column in columns.items())
-    return parsed.select("origin", "record_id", is_damaged.alias("is_damaged"), *fields)
 
 
 class TypedTables:
@@ -128,12 +121,47 @@ class TypedTables:
         return f"{self._folder.path}/type={event_type}"
 
 
-def _arrays_of_objects(schema: StructType, prefix: str = "") -> Iterator[tuple[str, StructType]]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _arrays_of_objects(field.dataType, f"{prefix}{field.name}.")
-        elif (
-            isinstance(field.dataType, ArrayType)
-            and isinstance(field.dataType.elementType, StructType)
-        ):
-            yield f"{prefix}{field.name}", field.dataType.elementType
+def _as_written(data_type: DataType) -> str:
+    """The type to parse with. Times are variants in it, since they come as text or as numbers."""
+    if isinstance(data_type, StructType):
+        return f"STRUCT<{', '.join(f'`{one.name}`: {_as_written(one.dataType)}' for one in data_type)}>"
+    if isinstance(data_type, ArrayType):
+        return f"ARRAY<{_as_written(data_type.elementType)}>"
+    return "VARIANT" if isinstance(data_type, TimestampType) else data_type.simpleString()
+
+
+def _converted_sql(value: str, data_type: DataType, path: str | None) -> str:
+    """A parsed value with its times read. An array at a known path also survives stray elements."""
+    if isinstance(data_type, TimestampType):
+        return let_sql("time", value, json_time_sql("time"))
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+        if path is not None:
+            salvaged = salvaged_array_sql("payload", path[1:], _as_written(data_type.elementType))
+            value = f"coalesce({value}, CASE WHEN written.{DAMAGED} IS NOT NULL THEN {salvaged} END)"
+        return f"transform({value}, item -> {_converted_sql('item', data_type.elementType, None)})"
+    if not isinstance(data_type, StructType):
+        return value
+    members = {
+        one.name: _converted_sql(f"entity.`{one.name}`", one.dataType, None if path is None else f"{path}.{one.name}")
+        for one in data_type
+    }
+    if all(member.startswith("entity.") for member in members.values()):
+        return value
+    rebuilt = ", ".join(f"{member} AS `{name}`" for name, member in members.items())
+    return let_sql("entity", value, f"CASE WHEN entity IS NOT NULL THEN struct({rebuilt}) END")
+
+
+def _n_times_sql(value: str, data_type: DataType) -> str:
+    """How many of the times within a value are not null."""
+    return " + ".join(_time_counts(value, data_type)) or "0"
+
+
+def _time_counts(value: str, data_type: DataType) -> Iterator[str]:
+    if isinstance(data_type, TimestampType):
+        yield f"int(try_cast({value} AS STRING) IS NOT NULL)"
+    elif isinstance(data_type, ArrayType) and "timestamp" in data_type.simpleString():
+        each = _n_times_sql("item", data_type.elementType)
+        yield f"coalesce(aggregate({value}, 0, (n, item) -> n + {each}), 0)"
+    elif isinstance(data_type, StructType):
+        for one in data_type:
+            yield from _time_counts(f"{value}.`{one.name}`", one.dataType)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repoledger.functions.json_text import with_parsed
 from repoledger.payloads.event_types import KNOWN_TYPES
 from repoledger.sources.events import with_type
 
@@ -18,24 +22,52 @@ _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
 }
 
+# A variant rounds integers of over 38 digits, and sorts keys beyond U+FFFF by their UTF-16 units.
+_BEYOND_VARIANTS = r"""\d{39}|(?:[\x{10000}-\x{10FFFF}]|\\u[dD])(?:[^"\\\x{10000}-\x{10FFFF}]|\\(?!u[dD]).)*+"\s*:"""
+
 
 def unknown_payload_fields(events: DataFrame) -> DataFrame:
     """``event_id, field, type, json_type, value`` for each top-level key of a payload of unknown type.
 
     A string's value is its text, JSON null's is null, and any other is compact JSON with sorted
-    keys. Lets the session's variants accept repeated keys, which would otherwise void a payload.
+    keys. Only the rare payloads that a variant would alter or refuse are sent through Python.
     """
-    events.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    members = F.from_json("data", "payload VARIANT")["payload"].try_cast("map<string, variant>")
     unknown = with_type(events).where(~F.col("type").isin(*KNOWN_TYPES))
-    fields = unknown.select("event_id", "type", F.explode(members).alias("field", "member"))
+    parsed = with_parsed(unknown, "variant", F.from_json("data", "payload VARIANT")["payload"])
+    is_rare = F.col("variant").isNull() | F.col("data").rlike(_BEYOND_VARIANTS)
+    variants = F.col("variant").try_cast("map<string, variant>")
+    members = F.coalesce(
+        _exact_members(F.when(is_rare, F.col("data").cast("binary"))),
+        F.transform_values(variants, lambda _, member: F.to_json(member)),
+    )
+    fields = parsed.select("event_id", "type", F.explode(members).alias("field", "member"))
 
-    as_json = F.to_json("member")
     kinds = (
-        F.when(as_json.startswith(first), kind) for first, kind in _KIND_BY_FIRST_CHARACTER.items()
+        F.when(F.col("member").startswith(first), kind)
+        for first, kind in _KIND_BY_FIRST_CHARACTER.items()
     )
-    value = F.when(
-        F.col("json_type").isin("string", "null"), F.col("member").try_cast("string")
-    ).otherwise(as_json)
+    unquoted = F.expr("get(from_json('[' || member || ']', 'ARRAY<STRING>'), 0)")
+    value = F.when(F.col("json_type").isin("string", "null"), unquoted).otherwise(F.col("member"))
     typed = fields.withColumn("json_type", F.coalesce(*kinds, F.lit("number")))
     return typed.select("event_id", "field", "type", "json_type", value.alias("value"))
+
+
+def _exact_members(events: Column) -> Column:
+    """The members of each event's payload as JSON texts. The nested functions travel with the task."""
+
+    def members_of(event: bytes | None) -> list[tuple[bytes, bytes]] | None:
+        try:
+            members = json.loads(event.decode(errors="replace"))["payload"].items()
+        except (AttributeError, KeyError, ValueError):
+            return None
+        compact = json.JSONEncoder(ensure_ascii=False, sort_keys=True, separators=(",", ":")).encode
+        return [
+            (key.encode(errors="replace"), compact(value).encode(errors="replace"))
+            for key, value in members
+        ]
+
+    def convert(batch: pa.Array) -> pa.Array:
+        members = [event and members_of(event) for event in batch.to_pylist()]
+        return pa.array(members, pa.map_(pa.string(), pa.string()))
+
+    return F.arrow_udf(convert, "map<string, string>")(events)

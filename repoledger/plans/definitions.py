@@ -35,7 +35,7 @@ _SHORTHANDS = {
     "has_object": f"coalesce({_KIND} = 'OBJECT', false)",
     "ascii_lower": "translate({0}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')",
     "count_word": (
-        r"len(list_filter(regexp_extract_all(coalesce(ascii_lower({0}), ''), '[\pL\pN]+'), lambda word: word = '{1}'))"
+        r"len(list_filter(regexp_extract_all(coalesce(ascii_lower({0}), ''), '[\pL\p{{Nd}}]+'), lambda word: word = '{1}'))"
     ),
     "sunday_of": "CAST({0} AS DATE) - CAST(dayofweek({0}) AS INT)",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import integer, present, text, with_checked_fields
-from repoledger.functions.json_text import json_source, json_source_sql
+from repoledger.functions.json_text import json_source, only_members
 from repoledger.sources.events import ENVELOPE, NO_REPOSITORY
 
 # The top-level keys of an event that are stored, each with a test that it holds what it should.
@@ -78,6 +78,5 @@ def faulty(decoded: DataFrame) -> DataFrame:
 def _stored_form() -> Column:
     """The event without unknown or null keys. Most lines have neither and are stored as they came."""
     n_in_order = " + ".join(f"int({is_set})" for is_set in STORED_KEYS.values())
-    parts = (f"""concat('"{key}":', {json_source_sql("line", key)})""" for key in STORED_KEYS)
-    rebuilt = f"concat('{{', concat_ws(',', {', '.join(parts)}), '}}')"
-    return F.expr(f"if(array_size(json_object_keys(line)) = {n_in_order}, line, {rebuilt})")
+    is_in_order = F.expr(f"NOT _is_object OR array_size(json_object_keys(line)) = {n_in_order}")
+    return F.when(is_in_order, F.col("line")).otherwise(only_members("line", STORED_KEYS))

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, STORED_NAME_LENGTH
 from repoledger.plans import all_jobs
 from repoledger.session import build_session
 from repoledger.sources.archives import archive_manifest
@@ -18,9 +19,11 @@ from repoledger.sources.downloads import fetch_missing, over_http
 from repoledger.sources.tables import load_table
 from repoledger.streaming.ingest import follow_live_feed
 from repoledger.streaming.running import DEFAULT_PAUSE, UNTIL_CAUGHT_UP
+from repoledger.warehouse.compaction import TARGET_FILE_BYTES, compact_warehouse
 from repoledger.warehouse.deliveries import DeliveryStore
 from repoledger.warehouse.program import load_and_transform
-from repoledger.warehouse.store import DAILY_PARTITIONS, Warehouse
+from repoledger.warehouse.repair import repair_warehouse
+from repoledger.warehouse.store import Warehouse
 
 
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -40,19 +43,31 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
         options.warehouse_dir,
         options.reset,
         options.database,
-        daily_partitions=options.daily_partitions,
+        **_limits(options),
     )
 
 
 def live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream landed feed pages into a warehouse, keeping its commits and daily counts current."""
     warehouse = Warehouse(
-        spark, options.warehouse_dir, options.database, options.reset, options.daily_partitions
+        spark, options.warehouse_dir, options.database, options.reset, **_limits(options)
     )
     pause = UNTIL_CAUGHT_UP if options.once else options.pause
     follow_live_feed(options.landing_dir, warehouse, pause).awaitTermination()
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a warehouse into large ones."""
+    warehouse = Warehouse(spark, options.warehouse_dir, options.database)
+    for folder in compact_warehouse(warehouse, options.file_megabytes << 20):
+        print(f"no longer needed: {folder}")
+
+
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a warehouse's commits and daily counts against its events, and mend them."""
+    repair_warehouse(Warehouse(spark, options.warehouse_dir, options.database, **_limits(options)))
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a warehouse's events to a SQL database, skipping those that it has."""
     password = options.password_file and options.password_file.read_text().rstrip("\n")
@@ -107,12 +122,21 @@ def _parser() -> argparse.ArgumentParser:
         add(load, "archive_dir", "warehouse_dir"),
         add(live, "landing_dir", "warehouse_dir"),
     )
-    for subparser in (loading, following):
+    compacting, repairing = add(compact, "warehouse_dir"), add(repair, "warehouse_dir")
+    for subparser in (loading, following, compacting, repairing):
         subparser.add_argument(
             "--database", help="also register the tables for SQL under this name"
         )
+    for subparser in (loading, following, repairing):
+        subparser.add_argument(
+            "--max-commits", type=_limit, default=MAX_COMMITS_PER_PUSH, help="per push, or all"
+        )
+        subparser.add_argument(
+            "--name-length", type=_limit, default=STORED_NAME_LENGTH, help="in characters, or all"
+        )
+    for subparser in (loading, following):
         subparser.add_argument("--reset", action="store_true", help="start with empty tables")
-        subparser.add_argument("--daily-partitions", choices=DAILY_PARTITIONS, default="month")
+    compacting.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES >> 20)
     following.add_argument("--pause", default=DEFAULT_PAUSE, help="time between batches")
     following.add_argument("--once", action="store_true", help="stop when caught up")
 
@@ -133,6 +157,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _limit(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _limits(options: argparse.Namespace) -> dict[str, int | None]:
+    return {"max_commits": options.max_commits, "name_length": options.name_length}
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

@@ -19,7 +19,7 @@ MAX_COMMITS_PER_PUSH = 51
 """How many of a push's commits are taken by default. Pass ``max_commits=None`` to take all."""
 
 STORED_NAME_LENGTH = 100
-"""Repository names and shas are cut to this many characters in the commits and daily tables."""
+"""Repository names and shas are cut to this many characters, unless ``name_length=None`` is passed."""
 
 DAILY_KEY = ("repo_id", "day")
 
@@ -52,25 +52,29 @@ def unnest_commits(
     return unnested.select("*", "commit.*").drop("commits", "commit", "type")
 
 
-def extract_commits(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def extract_commits(
+    events: DataFrame,
+    max_commits: int | None = MAX_COMMITS_PER_PUSH,
+    name_length: int | None = STORED_NAME_LENGTH,
+) -> DataFrame:
     """The rows of the commits table for these events. ``created_at`` is the time of the push."""
     fields = ("repo_name", "actor_login", "branch", "created_at", "author_name", "sha", "message")
     commits = unnest_commits(events, *fields, max_commits=max_commits)
     stored = {
-        "repo_name": _cut("repo_name"),
-        "sha": _cut("sha"),
+        "repo_name": _cut("repo_name", name_length),
+        "sha": _cut("sha", name_length),
         "commit": F.lit(None).cast("string"),
     }
     return commits.withColumns(stored).withColumnRenamed("actor_login", "pusher_login")
 
 
-def distinct_commits(events: DataFrame, *fields: str) -> DataFrame:
+def distinct_commits(
+    events: DataFrame, *fields: str, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Each repository's commits once by ``sha``, with the fields of the first push that held them."""
-    commits = (
-        unnest_commits(in_repositories(events), "sha", *fields).where(F.col("sha").isNotNull())
-    )
+    commits = unnest_commits(in_repositories(events), "sha", *fields, max_commits=max_commits)
     return earliest(
-        commits.select("repo_id", "sha", "event_id", "pos", *fields),
+        commits.dropna(subset="sha").select("repo_id", "sha", "event_id", "pos", *fields),
         ["repo_id", "sha"],
         ["event_id", "pos"],
     )
@@ -83,7 +87,10 @@ def commits_taken(n_listed: Column | str, max_commits: int | None = MAX_COMMITS_
 
 
 def count_daily_from_events(
-    events: DataFrame, ref: Column | str = MASTER, max_commits: int | None = MAX_COMMITS_PER_PUSH
+    events: DataFrame,
+    ref: Column | str = MASTER,
+    max_commits: int | None = MAX_COMMITS_PER_PUSH,
+    name_length: int | None = STORED_NAME_LENGTH,
 ) -> DataFrame:
     """The commits pushed to ``ref`` per repository and UTC day, under the name of the lowest event id.
 
@@ -99,7 +106,7 @@ def count_daily_from_events(
         n_listed=length("commits"),
     )
     counted = pushes.withColumns(
-        {"repo_name": _cut("repo_name"), "n_taken": commits_taken("n_listed", max_commits)}
+        {"repo_name": _cut("repo_name", name_length), "n_taken": commits_taken("n_listed", max_commits)}
     )
     return _count_daily(
         counted.where(F.col("n_taken") > 0), ref, F.sum("n_taken"), F.col("event_id")
@@ -160,5 +167,5 @@ def _count_daily(
     )
 
 
-def _cut(name: str) -> Column:
-    return F.substring(name, 1, STORED_NAME_LENGTH)
+def _cut(name: str, limit: int | None) -> Column:
+    return F.col(name) if limit is None else F.substring(name, 1, limit)

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repoledger.operators.joins import broadcast_if_few
 from repoledger.operators.snapshots import Order, earliest
+from repoledger.scratch import checkpoint_and_measure
 
 _BROADCAST_BYTES = 32 << 20
 _BYTES_PER_KEY = 32
@@ -26,13 +28,40 @@ def new_rows(
     lowest arriving key and returns at least the stored rows from that key upwards, which leaves
     out nearly all of a table whose keys rise with time. If the arriving keys measure no more
     than ``broadcast_bytes``, the stored keys are filtered where they lie and never shuffled.
+    Repeats are found from the keys alone, and only their rows go through the tie-break.
     """
-    key_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY
-    lowest, highest, size = arrivals.agg(F.min(key), F.max(key), F.sum(key_bytes)).first()
-    first_arrivals = earliest(arrivals, [key], order)
+    key_bytes, is_repeated = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY, F.col("count") > 1
+    keys, measured = checkpoint_and_measure(
+        arrivals.groupBy(key).count(),
+        lowest=F.min(key),
+        highest=F.max(key),
+        size=F.sum(key_bytes),
+        repeated_size=F.sum(F.when(is_repeated, key_bytes)),
+    )
+    if measured["lowest"] is None:
+        return arrivals
+    taken = stored_from(measured["lowest"]).select(key)
+    taken = taken.where(F.col(key).between(measured["lowest"], measured["highest"]))
+    if measured["size"] <= broadcast_bytes:
+        taken = F.broadcast(taken.join(F.broadcast(keys.select(key)), key, "left_semi"))
+    else:
+        taken = broadcast_if_few(taken.join(keys, key, "left_semi"))
+    fresh = arrivals.join(taken, key, "left_anti")
+    if measured["repeated_size"] is None:
+        return fresh
+    repeated = keys.where(is_repeated).select(key)
+    if measured["repeated_size"] > broadcast_bytes:
+        return earliest(fresh, [key], order)
+    contested = earliest(fresh.join(F.broadcast(repeated), key, "left_semi"), [key], order)
+    return fresh.join(F.broadcast(repeated), key, "left_anti").unionByName(contested)
+
+
+def unseen_rows(
+    arrivals: DataFrame, stored_from: Callable[[int | str], DataFrame], key: str
+) -> DataFrame:
+    """All arrivals whose key is not stored yet. Only the range of the arriving keys is read."""
+    lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
     if lowest is None:
-        return first_arrivals
-    taken = stored_from(lowest).select(key).where(F.col(key).between(lowest, highest))
-    if size <= broadcast_bytes:
-        taken = F.broadcast(taken.join(F.broadcast(arrivals.select(key)), key, "left_semi"))
-    return first_arrivals.join(taken, key, "left_anti")
+        return arrivals
+    in_range = stored_from(lowest).select(key).where(F.col(key).between(lowest, highest))
+    return arrivals.join(broadcast_if_few(in_range.distinct()), key, "left_anti")

@@ -91,8 +91,9 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeats from the live feed while remembering only one hour of event time."""
     pages = _replay_pages(spark, data_dir)
     events = loadable(decode_pages(pages.stream)).select("event_id", "created_at")
-    output, runs = _replay_to_files(dedup.drop_repeats_within(events, "1 hour"), pages)
-    logger.info("%d rows were dropped as late", dedup.rows_dropped_as_late(runs))
+    with dedup.counting_late_rows(spark) as late:
+        output, runs = _replay_to_files(dedup.drop_repeats_within(events, "1 hour"), pages)
+    logger.info("%d rows were dropped as late", late.total(runs))
     return output
 
 

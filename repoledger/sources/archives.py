@@ -20,6 +20,7 @@ from repoledger.sources import file_tasks
 BYTES_PER_GIB = 1024**3
 
 _FILE_NAME = r"(\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.json\.gz"
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _BYTES_PER_TASK = 64 << 20
 
 
@@ -73,8 +74,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`list_files` for the files that are hourly archives or parts of one, with ``file_name``."""
-    named = list_files(spark, folder).withColumn("file_name", _name_in_location(F.col("location")))
-    return named.where(archive_day("file_name").isNotNull())
+    return _only_archives(list_files(spark, folder))
 
 
 def check_archives(files: DataFrame) -> DataFrame:
@@ -111,14 +111,12 @@ def read_archives(
 def stream_archives(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``file_name, line`` as a stream of the archives that appear in a folder.
-
-    A stream cannot check files beforehand, so a cut file yields the lines before the cut.
-    """
-    options = {"pathGlobFilter": "*.gz", "recursiveFileLookup": True, "ignoreCorruptFiles": True}
+    """:func:`list_archives` as a stream, so that every file can be checked before a line of it is used."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
     if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    return _named_lines(spark.readStream.options(**options).text(folder, lineSep="\n"))
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.schema(_BINARY_FILE_SCHEMA).load(folder)
+    return _only_archives(files.selectExpr("path AS location", "length AS file_bytes"))
 
 
 def write_archives(lines: DataFrame, folder: str) -> None:
@@ -150,6 +148,11 @@ def unpack_archives(files: DataFrame, lines_table: str) -> DataFrame:
     )
 
 
+def _only_archives(files: DataFrame) -> DataFrame:
+    named = files.withColumn("file_name", _name_in_location(F.col("location")))
+    return named.where(archive_day("file_name").isNotNull())
+
+
 def _name_in_location(location: Column) -> Column:
     return F.regexp_extract(location, rf"[/=]({_FILE_NAME})(?:/[^/]+\.gz)?\z", 1)
 

@@ -48,17 +48,19 @@ def inflated_size(stream: BinaryIO) -> int | None:
 
 
 def measure_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add ``n_bytes``, the :func:`inflated_size` of the file at each ``location``."""
+    """Add ``n_bytes``, the :func:`inflated_size` of the file at each ``location``, and renew ``file_bytes``."""
 
-    def measure(location: str) -> int | None:
+    def measure(location: str) -> tuple[int | None, int | None]:
         files, path = open_storage(location)
-        with files.open_input_stream(path, compression=None) as stream:
-            return inflated_size(stream)
+        try:
+            with files.open_input_file(path) as stream:
+                return stream.size(), inflated_size(stream)
+        except FileNotFoundError:
+            return None, None
 
     for batch in batches:
-        yield batch.assign(
-            n_bytes=pd.array([measure(location) for location in batch["location"]], "Int64")
-        )
+        stored, inflated = zip(*map(measure, batch["location"]), strict=True)
+        yield batch.assign(file_bytes=pd.array(stored, "Int64"), n_bytes=pd.array(inflated, "Int64"))
 
 
 def inflate_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._arrays = getattr(spark.sparkContext._jvm, "org.apache.commons.lang3.ArrayUtils")
         location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
@@ -23,14 +24,18 @@ class Folder:
         statuses = self._files.globStatus(self._entry(pattern)) or []
         return [status.getPath().toString().removeprefix(f"{self.path}/") for status in statuses]
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a pattern. Much faster than fetching their names."""
-        return len(self._files.globStatus(self._entry(pattern)) or [])
+    def fingerprint(self) -> int:
+        """A number that changes when entries come or go. Much faster than fetching their names."""
+        return self._arrays.hashCode(self._files.globStatus(self._entry("*")))
 
     def size(self, name: str) -> int:
         """The bytes of all files in an entry."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a pattern."""
+        return [status.getLen() for status in self._files.globStatus(self._entry(pattern)) or []]
+
     def make_folder(self, name: str) -> None:
         """Create a folder inside this one, with any missing parents."""
         self._files.mkdirs(self._entry(name))

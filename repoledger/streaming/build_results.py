@@ -12,12 +12,13 @@ FINAL_STATES = ("success", "failure", "error")
 
 
 def match_pushes_with_results(
-    deliveries: DataFrame, minutes_apart: int = 60, lateness: str = "1 hour"
+    deliveries: DataFrame, minutes_apart: int = 60, lateness: str = "1 hour", n_lanes: int = 4
 ) -> DataFrame:
     """Pair each push with the final statuses of its head received at most ``minutes_apart`` from it.
 
     Either may come first. On a stream, a delivery is forgotten once nothing that is at most
-    ``lateness`` behind the newest delivery could match it.
+    ``lateness`` behind the newest delivery could match it. The statuses of one commit are dealt
+    into ``n_lanes`` tasks, each of which gets a copy of its pushes.
     """
     deliveries = deliveries.withWatermark("received_at", lateness)
     pushes = read_deliveries(
@@ -36,10 +37,12 @@ def match_pushes_with_results(
     ]
     pushes = pushes.withColumn("slot", F.explode(F.array(slots[0], slots[2])))
     results = statuses.where(F.col("state").isin(*FINAL_STATES)).withColumn("slot", slots[1])
+    pushes = pushes.withColumn("lane", F.explode(F.lit(list(range(n_lanes)))))
+    results = results.withColumn("lane", F.pmod(F.hash("delivery_id"), F.lit(n_lanes)))
 
     pushed_at, reach = F.col("push.received_at"), F.expr(f"INTERVAL {minutes_apart:d} MINUTES")
     matches = [
-        *(F.col(f"push.{name}") == F.col(f"result.{name}") for name in ("repo_id", "sha", "slot")),
+        *(F.col(f"push.{name}") == F.col(f"result.{name}") for name in ("repo_id", "sha", "slot", "lane")),
         F.col("result.received_at").between(pushed_at - reach, pushed_at + reach),
     ]
     return (

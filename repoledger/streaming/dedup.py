@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from uuid import UUID
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from repoledger.functions.times import SECONDS_PER_DAY
 from repoledger.operators.inserts import new_rows
@@ -48,9 +51,43 @@ def drop_repeats_within(events: DataFrame, horizon: str = "1 hour") -> DataFrame
     )
 
 
-def rows_dropped_as_late(runs: Iterable[StreamingQuery]) -> int:
-    """How many rows the recent batches of these runs dropped for being behind the watermark."""
-    batches = (batch for run in runs for batch in run.recentProgress)
-    return sum(
-        operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators
-    )
+class LateRowCounter(StreamingQueryListener):
+    """Notes, as each batch finishes, how many rows it dropped for being behind the watermark."""
+
+    def __init__(self) -> None:
+        self._totals: dict[UUID, tuple[int, int]] = {}
+
+    def total(self, runs: Iterable[StreamingQuery]) -> int:
+        """The rows dropped by all batches of these runs, also those whose news is still on its way."""
+        total = 0
+        for run in runs:
+            last_batch, n_rows = self._totals.get(UUID(run.runId), (-1, 0))
+            total += n_rows + sum(_n_late(batch) for batch in run.recentProgress if batch.batchId > last_batch)
+        return total
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        if n_late := _n_late(batch):
+            _, n_rows = self._totals.get(batch.runId, (-1, 0))
+            self._totals[batch.runId] = (batch.batchId, n_rows + n_late)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+@contextmanager
+def counting_late_rows(spark: SparkSession) -> Iterator[LateRowCounter]:
+    """Count the late rows of the streams that run meanwhile. Spark itself remembers only 100 batches."""
+    counter = LateRowCounter()
+    spark.streams.addListener(counter)
+    try:
+        yield counter
+    finally:
+        spark.streams.removeListener(counter)
+
+
+def _n_late(batch: StreamingQueryProgress) -> int:
+    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)

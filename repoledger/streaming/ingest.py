@@ -7,18 +7,20 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repoledger.operators.commits import count_daily, extract_commits
-from repoledger.scratch import checkpoint
+from repoledger.scratch import checkpoint_and_measure
 from repoledger.sources.archives import stream_archives
 from repoledger.sources.lines import faulty
 from repoledger.sources.pages import PAGE_ORDER, decode_pages
 from repoledger.sources.tables import SCHEMAS
 from repoledger.streaming.running import DEFAULT_PAUSE, for_each_batch, read_landed
-from repoledger.warehouse.loading import add_events, add_lines
+from repoledger.warehouse.compaction import compact_if_due
+from repoledger.warehouse.loading import add_archives, add_events, unreadable_archives
 from repoledger.warehouse.store import Warehouse
-from repoledger.warehouse.transform import add_daily_counts, run_pass
+from repoledger.warehouse.transform import run_pass
 
 logger = logging.getLogger(__name__)
 
@@ -29,8 +31,9 @@ def store_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None:
     The events table itself says which ids are known, so there is no time limit on repeats, and
     a batch that comes again adds nothing.
     """
-    decoded = checkpoint(decode_pages(pages))
-    warehouse.page_rejects.write(batch_id, faulty(decoded))
+    decoded, counted = checkpoint_and_measure(decode_pages(pages), n_faulty=F.count("reason"))
+    if counted["n_faulty"]:
+        warehouse.page_rejects.write(batch_id, faulty(decoded))
     logger.info(
         "page batch %d added %d events",
         batch_id,
@@ -61,11 +64,21 @@ def follow_archives(
     transform: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Like :func:`follow_live_feed`, for the hourly archives that appear in a folder."""
-    lines = stream_archives(warehouse.spark, archive_dir, files_per_batch)
-    return _follow(
-        "archives", lines, lambda batch, _: add_lines(warehouse, batch), warehouse, pause, transform
-    )
+    """Like :func:`follow_live_feed`, for the hourly archives that appear in a folder.
+
+    A damaged archive adds no row. It is reported, and tried again with every batch and at every
+    start until it has been repaired.
+    """
+
+    def store(files: DataFrame, _: int | None = None) -> None:
+        due = files.unionByName(unreadable_archives(warehouse)).dropDuplicates(["location"])
+        if unreadable := add_archives(warehouse, due)[1]:
+            logger.warning("skipped %d unreadable archives, starting with %s", len(unreadable), unreadable[0])
+
+    if not (waiting := unreadable_archives(warehouse)).isEmpty():
+        store(waiting)
+    files = stream_archives(warehouse.spark, archive_dir, files_per_batch)
+    return _follow("archives", files, store, warehouse, pause, transform)
 
 
 def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int:
@@ -73,10 +86,11 @@ def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int
 
     Returns the number of commit rows written, which is 0 for a batch that comes again.
     """
-    n_written = warehouse.commits.write(batch_id, extract_commits(events))
+    n_written = warehouse.commits.write(batch_id, extract_commits(events, **warehouse.limits))
     commits = warehouse.commits.read_added(batch_id - 1, batch_id)
-    add_daily_counts(warehouse.daily_commits, batch_id, count_daily(commits))
+    warehouse.daily_commits.write(batch_id, count_daily(commits))
     warehouse.publish()
+    compact_if_due(warehouse, batch_id)
     return n_written
 
 
@@ -114,6 +128,7 @@ def _follow(
             run_pass(warehouse)
         else:
             warehouse.publish()
+        compact_if_due(warehouse, batch_id)
 
     if transform:
         run_pass(warehouse)

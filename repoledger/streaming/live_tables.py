@@ -1,38 +1,51 @@
 """Tables that a stream of stored events keeps current, whatever order the events arrive in.
 
-Each batch is first reduced on its own and then merged into the partitions it touches. The state
-is the table itself, so no watermark is needed and no event is ever too late.
+Each batch is reduced on its own and appended, without reading the table. Reads combine the batches,
+and now and then these are folded together. The state is the table itself, so no watermark is needed
+and no event is ever too late.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repoledger.functions.json_fields import length
-from repoledger.functions.times import hour_start, utc_day
-from repoledger.operators.commits import PUSH, commits_taken
+from repoledger.functions.times import hour_start
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, PUSH, commits_taken
 from repoledger.operators.snapshots import latest
 from repoledger.reports.issues import ISSUE_KEY, last_issue_snapshots
-from repoledger.scratch import checkpoint_and_measure
 from repoledger.sources.events import EVENT_ORDER, read_events
 from repoledger.streaming.running import DEFAULT_PAUSE, for_each_batch
-from repoledger.warehouse.tables import MergeTable, month_number
+from repoledger.warehouse.compaction import compact_table, is_due
+from repoledger.warehouse.tables import ChangeTable
 
 
 class LiveTable(ABC):
     """A table and the progress of the stream that feeds it, both below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column) -> None:
-        self._table = MergeTable(spark, f"{root}/table", schema, partition)
-        self._progress_dir = f"{root}/progress"
+    def __init__(self, spark: SparkSession, root: str, schema: str, sorted_by: Sequence[str]) -> None:
+        self.table = ChangeTable(spark, f"{root}/changes", schema, self.combine, sorted_by)
+        self._progress_dir = f"{root}/changes-progress"
 
     @abstractmethod
+    def reduce(self, events: DataFrame) -> DataFrame:
+        """The rows that the table would have after these events alone."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Turn the rows of several batches into those of all their events together."""
+
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Merge one batch of events into the table. A batch number that comes again changes nothing."""
+        """Add one batch of events to the table. A batch number that comes again changes nothing."""
+        self.table.write(batch_id, self.reduce(events))
+        if is_due(events.sparkSession, batch_id):
+            self.table.remove_replaced()
+            compact_table(self.table)
 
     def follow(self, events: DataFrame, pause: str | None = DEFAULT_PAUSE) -> StreamingQuery:
         """Start or resume applying a stream of events."""
@@ -40,17 +53,20 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self._table.read()
+        return self.table.read()
 
 
 class HourlyActivity(LiveTable):
     """Events and pushed commits per UTC hour and event type."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, max_commits: int | None = MAX_COMMITS_PER_PUSH
+    ) -> None:
         schema = "hour_start TIMESTAMP, type STRING, n_events BIGINT, n_commits BIGINT"
-        super().__init__(spark, root, schema, F.year(utc_day("hour_start")))
+        super().__init__(spark, root, schema, ["hour_start"])
+        self._max_commits = max_commits
 
-    def apply(self, events: DataFrame, batch_id: int) -> None:
+    def reduce(self, events: DataFrame) -> DataFrame:
         timed = read_events(events, "type", "created_at", n_listed=length("commits")).dropna(
             subset="created_at"
         )
@@ -58,17 +74,12 @@ class HourlyActivity(LiveTable):
             hour_start("created_at").alias("hour_start"),
             F.coalesce("type", F.lit("unknown")).alias("type"),
             F.lit(1).alias("n_events"),
-            commits_taken("n_listed").alias("n_commits"),
-        )
-        self._table.merge(
-            batch_id,
-            self._summed(single_events),
-            lambda old, new: self._summed(old.unionByName(new)),
+            commits_taken("n_listed", self._max_commits).alias("n_commits"),
         )
+        return self.combine(single_events)
 
-    @staticmethod
-    def _summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "type").agg(
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start", "type").agg(
             *(F.sum(name).alias(name) for name in ("n_events", "n_commits"))
         )
 
@@ -77,25 +88,23 @@ class IssueState(LiveTable):
     """The current state of every issue.
 
     A deleted issue stays in the table as a hidden row, so that an older event that arrives later
-    cannot bring it back. ``n_buckets`` must stay the same for the life of the table.
+    cannot bring it back.
     """
 
     _FIELDS = ("state", "title", "comments", "assignee")
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         schema = """
             repo_id BIGINT, number BIGINT, state STRING, title STRING, comments BIGINT, assignee STRING,
             created_at TIMESTAMP, event_id BIGINT, is_listed BOOLEAN
         """
-        super().__init__(spark, root, schema, F.pmod(F.xxhash64(*ISSUE_KEY), F.lit(n_buckets)))
+        super().__init__(spark, root, schema, ISSUE_KEY)
 
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        snapshots = last_issue_snapshots(events, *self._FIELDS)
-        self._table.merge(
-            batch_id,
-            snapshots,
-            lambda old, new: latest(old.unionByName(new), ISSUE_KEY, EVENT_ORDER),
-        )
+    def reduce(self, events: DataFrame) -> DataFrame:
+        return last_issue_snapshots(events, *self._FIELDS)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, ISSUE_KEY, EVENT_ORDER)
 
     def read(self) -> DataFrame:
         listed = super().read().where("is_listed")
@@ -109,19 +118,11 @@ class ActorSessions(LiveTable):
         schema = (
             "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_events BIGINT, n_pushes BIGINT"
         )
-        super().__init__(spark, root, schema, month_number(utc_day("session_end")))
+        super().__init__(spark, root, schema, ["user_id", "session_start"])
         self._gap_micros = gap_minutes * 60 * 1_000_000
 
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        # A batch can only change sessions that end at most one gap before its earliest event.
-        reach = F.timestamp_micros(F.unix_micros("session_start") - self._gap_micros)
-        bursts, measured = checkpoint_and_measure(
-            self._bursts(events), month=F.min(month_number(utc_day(reach)))
-        )
-        if measured["month"] is not None:
-            reached = [month for month in self._table.partitions() if month >= measured["month"]]
-            spans = self._table.read_partitions(reached).unionByName(bursts)
-            self._table.replace(batch_id, reached, self._joined_up(spans))
+    def reduce(self, events: DataFrame) -> DataFrame:
+        return self.combine(self._bursts(events))
 
     def _bursts(self, events: DataFrame) -> DataFrame:
         """Each user's events per slot of one gap's length, which always share a session.
@@ -143,13 +144,13 @@ class ActorSessions(LiveTable):
             F.floor(F.unix_seconds("session_start") / (self._gap_micros // 1_000_000)),
         )
 
-    def _joined_up(self, spans: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("session_start")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_a_break = (
             F.unix_micros("session_start") - F.unix_micros(busy_until) > self._gap_micros
         )
-        marked = spans.withColumn("after_a_break", after_a_break)
+        marked = rows.withColumn("after_a_break", after_a_break)
         return self._merged(marked, F.count_if("after_a_break").over(in_order))
 
     @staticmethod

@@ -40,7 +40,9 @@ class DeliveryStore:
             screen_requests(requests, secrets).withColumns(only_what_is_stored),
             n_requests=F.count("*"),
             n_refused=F.count("reason"),
+            since=F.min(F.unix_micros("received_at")),
         )
+        since = F.timestamp_micros(F.lit(counts.pop("since")).cast("bigint"))
         logger.info("webhook requests: %s", counts)
 
         whole_request = F.struct(
@@ -48,7 +50,9 @@ class DeliveryStore:
         )
         fingerprint = F.sha2(F.to_json(whole_request), 256)
         refused = screened.where(is_refused).withColumn("fingerprint", fingerprint)
-        self.quarantine.append(refused.join(self.quarantine.read(), "fingerprint", "left_anti"))
+        if counts["n_refused"]:
+            known = self.quarantine.read().where(F.col("received_at") >= since)
+            self.quarantine.append(refused.join(known, "fingerprint", "left_anti"))
 
         accepted = screened.where(~is_refused).select(*self.deliveries.schema.names)
         version = self.deliveries.next_version()

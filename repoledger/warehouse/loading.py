@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import with_fields
 from repoledger.operators.filters import within
-from repoledger.operators.inserts import new_rows
+from repoledger.operators.inserts import new_rows, unseen_rows
 from repoledger.operators.snapshots import Order
 from repoledger.scratch import checkpoint, checkpoint_and_measure
 from repoledger.sources.archives import (
@@ -57,12 +57,15 @@ def import_events(warehouse: Warehouse, events: DataFrame, last_batch: int | Non
     """Take over rows ``event_id, repo_id, data, ingest_batch`` of another events table as they are.
 
     Their ids must be new, and their batches later than all stored ones. ``last_batch`` is the
-    highest among them; passing it saves a look at the data.
+    highest among them; passing it saves a look at the data. Repeating the last import does nothing.
     """
     if last_batch is None:
         last_batch = events.agg(F.zeroifnull(F.max("ingest_batch"))).first()[0]
     if last_batch < warehouse.events.last_version():
         raise ValueError(f"batch {last_batch} is older than the last stored one")
+    if warehouse.events.is_complete(last_batch):
+        if not unseen_rows(events, warehouse.events.read_reaching, "event_id").isEmpty():
+            raise ValueError(f"batch {last_batch} is stored already, with other events")
     warehouse.events.write(last_batch, _with_origin(with_fields(events, "data", **ENVELOPE)))
 
 
@@ -83,14 +86,46 @@ def add_lines(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     Among copies of a new id, the earliest archive hour wins, then the smallest line. Returns
     ``n_lines``, ``n_rejected`` and ``n_added``. Adding the same lines again changes nothing.
     """
-    n_rejected = F.count_if(F.col("event_id").isNull())
+    # Most lines are stored as they came, so their text need not be carried twice.
+    line, is_faulty = F.coalesce("line", "data"), F.col("reason").isNotNull()
     decoded, counts = checkpoint_and_measure(
-        decode_lines(lines), n_lines=F.count("*"), n_rejected=n_rejected
+        decode_lines(lines).withColumn("line", F.nullif("line", "data")),
+        n_lines=F.count("*"),
+        n_rejected=F.count_if(F.col("event_id").isNull()),
+        first_faulty=F.min(F.when(is_faulty, F.col("file_name"))),
+        last_faulty=F.max(F.when(is_faulty, F.col("file_name"))),
     )
-    warehouse.rejects.append(
-        faulty(decoded).join(warehouse.rejects.read(), ["file_name", "line"], "left_anti")
-    )
-    return counts | {"n_added": add_events(warehouse, decoded, [archive_hour("file_name"), "line"])}
+    faulty_files = counts.pop("first_faulty"), counts.pop("last_faulty")
+    if faulty_files[0] is not None:
+        known = warehouse.rejects.read().where(F.col("file_name").between(*faulty_files))
+        rejects = faulty(decoded).withColumn("line", line)
+        warehouse.rejects.append(rejects.join(known, ["file_name", "line"], "left_anti"))
+    return counts | {"n_added": add_events(warehouse, decoded, [archive_hour("file_name"), line])}
+
+
+def add_archives(warehouse: Warehouse, files: DataFrame) -> tuple[dict[str, int], list[str]]:
+    """Load the intact ones among ``location, file_name, file_bytes`` rows, and log them.
+
+    A damaged file adds no line. Returns the counts of :func:`add_lines` with ``n_bytes``, or nothing
+    if no file is intact, and the locations of the damaged files.
+    """
+    files = checkpoint(check_archives(files))
+    sizes = dict(map(tuple, files.select("location", "n_bytes").collect()))
+    readable = {location: size for location, size in sizes.items() if size is not None}
+    counts = {}
+    if readable:
+        counts = add_lines(warehouse, read_archives(warehouse.spark, readable))
+        counts["n_bytes"] = sum(readable.values())
+    if sizes:
+        warehouse.archive_log.append(files.coalesce(1))
+    return counts, sorted(sizes.keys() - readable.keys())
+
+
+def unreadable_archives(warehouse: Warehouse) -> DataFrame:
+    """``location, file_name, file_bytes`` of the files that were damaged whenever they were tried."""
+    attempts = warehouse.archive_log.read().groupBy("location", "file_name")
+    outcomes = attempts.agg(F.max("file_bytes").alias("file_bytes"), F.count("n_bytes").alias("n_loads"))
+    return outcomes.where("n_loads = 0").drop("n_loads")
 
 
 def load_archives(
@@ -115,17 +150,14 @@ def load_archives(
     covered = [day for day in (first_day, *days, last_day) if day is not None]
     report = LoadReport([], _missing_archives(covered, set(found["names"])), [])
 
-    unseen = wanted.join(warehouse.archive_log.read(), ["location", "file_bytes"], "left_anti")
+    loaded = warehouse.archive_log.read().dropna(subset="n_bytes")
+    unseen = wanted.join(loaded, ["location", "file_bytes"], "left_anti")
     for batch in _in_batches(days, days_per_batch):
         started = time.monotonic()
-        files = checkpoint(check_archives(unseen.where(F.col("day").isin(batch))))
-        sizes = dict(map(tuple, files.select("location", "n_bytes").collect()))
-        readable = {location: size for location, size in sizes.items() if size is not None}
-        report.unreadable.extend(sorted(sizes.keys() - readable.keys()))
-        if readable:
-            counts = add_lines(warehouse, read_archives(warehouse.spark, readable))
-            warehouse.archive_log.append(files.dropna(subset="n_bytes"))
-            rate = sum(readable.values()) / BYTES_PER_GIB * 60 / (time.monotonic() - started)
+        counts, unreadable = add_archives(warehouse, unseen.where(F.col("day").isin(batch)))
+        report.unreadable.extend(unreadable)
+        if counts:
+            rate = counts.pop("n_bytes") / BYTES_PER_GIB * 60 / (time.monotonic() - started)
             report.batches.append(BatchReport(batch[0], batch[-1], **counts, gib_per_minute=rate))
             logger.info("%s", report.batches[-1])
     for problem, names in (("missing", report.missing), ("unreadable", report.unreadable)):

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, STORED_NAME_LENGTH
 from repoledger.warehouse.loading import LoadReport, load_archives
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.transform import PassReport, run_pass
@@ -35,10 +36,11 @@ def load_and_transform(
     reset: bool = False,
     database: str | None = None,
     days_per_batch: int = 7,
-    daily_partitions: str = "month",
+    max_commits: int | None = MAX_COMMITS_PER_PUSH,
+    name_length: int | None = STORED_NAME_LENGTH,
 ) -> RunReport:
     """Open or create the warehouse, load the archives it has not seen, and update commits and counts."""
-    warehouse = Warehouse(spark, warehouse_dir, database, reset, daily_partitions)
+    warehouse = Warehouse(spark, warehouse_dir, database, reset, max_commits, name_length)
     load = load_archives(warehouse, archive_dir, days_per_batch=days_per_batch)
     report = RunReport(warehouse, load, run_pass(warehouse))
     logger.info(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repoledger.operators.commits import extract_commits
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, STORED_NAME_LENGTH, extract_commits
 from repoledger.sources.tables import SCHEMAS
 from repoledger.warehouse.store import COMMITS_SCHEMA
 
@@ -29,9 +29,16 @@ class ShardedTables:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark, self._root = spark, root
 
-    def write(self, events: DataFrame, n_shards: int = DEFAULT_SHARDS) -> None:
+    def write(
+        self,
+        events: DataFrame,
+        n_shards: int = DEFAULT_SHARDS,
+        max_commits: int | None = MAX_COMMITS_PER_PUSH,
+        name_length: int | None = STORED_NAME_LENGTH,
+    ) -> None:
         """Write stored events and their commit rows. The tables must not exist yet."""
-        for name, rows in (("events", events), ("commits", extract_commits(events))):
+        commits = extract_commits(events, max_commits, name_length)
+        for name, rows in (("events", events), ("commits", commits)):
             sharded = rows.withColumn("shard", shard_of("event_id", n_shards))
             sharded.write.parquet(f"{self._root}/{name}", partitionBy="shard")
 

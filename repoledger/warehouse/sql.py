@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from repoledger.operators.commits import count_daily_from_events, extract_commits
+from repoledger.operators.commits import (
+    MASTER,
+    MAX_COMMITS_PER_PUSH,
+    STORED_NAME_LENGTH,
+    count_daily_from_events,
+    extract_commits,
+)
 from repoledger.warehouse.store import Warehouse
 
 _EXTRACT_COMMITS = """
@@ -16,21 +22,24 @@ _EXTRACT_COMMITS = """
 
 
 def install_sql(
-    events: DataFrame, commits: DataFrame | None = None, daily_commits: DataFrame | None = None
+    events: DataFrame,
+    commits: DataFrame | None = None,
+    daily_commits: DataFrame | None = None,
+    max_commits: int | None = MAX_COMMITS_PER_PUSH,
+    name_length: int | None = STORED_NAME_LENGTH,
 ) -> None:
     """Give the session the views ``events``, ``commits`` and ``daily_commits``, replacing earlier ones.
 
     Tables that are not passed are derived from the events whenever they are queried. Also
     installs the table function ``extract_commits(start_id, end_id)``, whose range reaches the scan.
     """
-    extracted = extract_commits(events)
+    extracted = extract_commits(events, max_commits, name_length)
+    counted = count_daily_from_events(events, MASTER, max_commits, name_length)
     views = {
         "events": events,
         "commits_in_events": extracted,
         "commits": extracted if commits is None else commits,
-        "daily_commits": count_daily_from_events(events)
-        if daily_commits is None
-        else daily_commits,
+        "daily_commits": counted if daily_commits is None else daily_commits,
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
@@ -39,4 +48,5 @@ def install_sql(
 
 def install_warehouse_sql(warehouse: Warehouse) -> None:
     """:func:`install_sql` for the present contents of a warehouse."""
-    install_sql(warehouse.events.read(), warehouse.commits.read(), warehouse.daily_commits.read())
+    tables = (warehouse.events, warehouse.commits, warehouse.daily_commits)
+    install_sql(*(table.read() for table in tables), **warehouse.limits)

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repoledger.functions.text import sql_literal
-from repoledger.operators.filters import choice
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, STORED_NAME_LENGTH
 from repoledger.sources.folders import Folder
-from repoledger.warehouse.tables import (
-    AppendTable,
-    MergeTable,
-    SnapshotTable,
-    day_number,
-    month_number,
-)
+from repoledger.warehouse.tables import AppendTable, ChangeTable, SnapshotTable
 
 EVENTS_SCHEMA = """
     event_id BIGINT, repo_id BIGINT, data STRING, ingest_batch INT,
@@ -31,9 +26,10 @@ REJECTS_SCHEMA = "file_name STRING, line STRING, reason STRING, kept BOOLEAN"
 PAGE_REJECTS_SCHEMA = "poll_id BIGINT, pos INT, line STRING, reason STRING, kept BOOLEAN"
 ARCHIVE_LOG_SCHEMA = "location STRING, file_name STRING, file_bytes BIGINT, n_bytes BIGINT"
 
-DAILY_PARTITIONS = {"month": month_number, "day": day_number}
+_NAMED_TABLES = ("events", "commits", "daily_changes", "progress", "rejects")
 
-_NAMED_TABLES = ("events", "commits", "daily_commits", "progress", "rejects")
+# Counts add up, and a day keeps the name under which it was first counted.
+_DAILY_TOTALS = ("min_by(repo_name, version) AS repo_name", "sum(num_commits) AS num_commits")
 
 
 class Warehouse:
@@ -44,9 +40,9 @@ class Warehouse:
     With ``reset``, all tables start out empty in a new ``generation=N`` folder. The files of
     earlier generations are no longer read, and are left for an operator to remove.
 
-    A pass rewrites every partition of the daily counts that it adds to. A ``month`` per partition
-    keeps files few, and a ``day`` keeps frequent passes cheap on a very large site. After a change
-    of ``daily_partitions``, the next pass brings that layout up to date from the commits.
+    ``max_commits`` is how many commits of a push are stored, and ``name_length`` how many characters
+    of repository names and shas. ``None`` lifts either limit. They apply to whatever fills the
+    tables from now on; a repair applies them to what is there already.
     """
 
     def __init__(
@@ -55,10 +51,12 @@ class Warehouse:
         root: str,
         name: str | None = None,
         reset: bool = False,
-        daily_partitions: str = "month",
+        max_commits: int | None = MAX_COMMITS_PER_PUSH,
+        name_length: int | None = STORED_NAME_LENGTH,
     ) -> None:
         self.spark, self.root, self.name = spark, root, name
-        partition_of = choice("daily_partitions", daily_partitions, DAILY_PARTITIONS)
+        self.limits = {"max_commits": max_commits, "name_length": name_length}
+        self._published: dict[str, list[str]] = {}
         folder = Folder(spark, root)
         if name is not None:
             _create_database(spark, name, folder)
@@ -70,37 +68,56 @@ class Warehouse:
         self.path = f"{folder.path}/{generation}"
 
         self.events = AppendTable(spark, f"{self.path}/events", EVENTS_SCHEMA, "event_id")
-        self.commits = AppendTable(spark, f"{self.path}/commits", COMMITS_SCHEMA)
-        self.daily_commits = MergeTable(
-            spark,
-            f"{self.path}/by_{daily_partitions}/daily_commits",
-            DAILY_SCHEMA,
-            partition_of("day"),
+        self.commits = AppendTable(spark, f"{self.path}/commits", COMMITS_SCHEMA, "event_id")
+        self.daily_commits = ChangeTable(
+            spark, f"{self.path}/daily_commits", DAILY_SCHEMA, _sum_daily, ["day", "repo_id"]
         )
         self.progress = SnapshotTable(spark, f"{self.path}/progress", PROGRESS_SCHEMA)
         self.rejects = AppendTable(spark, f"{self.path}/rejects", REJECTS_SCHEMA)
         self.page_rejects = AppendTable(spark, f"{self.path}/page_rejects", PAGE_REJECTS_SCHEMA)
         self.archive_log = AppendTable(spark, f"{self.path}/archive_log", ARCHIVE_LOG_SCHEMA)
 
+        self.tables: dict[str, AppendTable] = {
+            "events": self.events,
+            "commits": self.commits,
+            "daily_changes": self.daily_commits,
+            "progress": self.progress,
+            "rejects": self.rejects,
+            "page_rejects": self.page_rejects,
+            "archive_log": self.archive_log,
+        }
+
         if name is not None:
             for table_name in _NAMED_TABLES:
-                _create_table(f"{name}.{table_name}", getattr(self, table_name))
+                _create_table(f"{name}.{table_name}", self.tables[table_name])
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {name}.daily_commits AS"
+                f" SELECT repo_id, day, {', '.join(_DAILY_TOTALS)} FROM {name}.daily_changes"
+                " GROUP BY repo_id, day HAVING sum(num_commits) != 0"
+            )
             self.publish()
 
     def publish(self) -> None:
         """Show the completed writes to SQL users. Does nothing for a warehouse without a name.
 
-        The catalog cannot swap partitions in one step, so a changed month is absent for a moment.
+        The catalog cannot swap partitions in one step, so rewritten rows are absent for a moment.
         """
         if self.name is not None:
             for table_name in _NAMED_TABLES:
-                _sync_partitions(f"{self.name}.{table_name}", getattr(self, table_name))
+                table = self.tables[table_name]
+                if (folders := table.current_folders()) != self._published.get(table_name):
+                    _sync_partitions(f"{self.name}.{table_name}", table)
+                    self._published[table_name] = folders
 
     def stream_progress(self, stream: str) -> str:
         """Where a stream into this warehouse keeps its progress, so that a reset restarts it too."""
         return f"{self.path}/streams/{stream}"
 
 
+def _sum_daily(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("repo_id", "day").agg(*map(F.expr, _DAILY_TOTALS)).where("num_commits != 0")
+
+
 def _create_database(spark: SparkSession, name: str, folder: Folder) -> None:
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a plain database name")

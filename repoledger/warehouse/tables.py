@@ -2,14 +2,16 @@
 
 Every write has a number, goes to a new folder ``version=N/attempt=M``, and counts only once a
 marker file is added there. Readers therefore never see half a write, and nothing is overwritten.
-Writing a number again does nothing if it was completed, and is a fresh attempt otherwise. Each
-table has one writer at a time.
+Writing a number again does nothing if it was completed, and is a fresh attempt otherwise. A run of
+versions is rewritten as a new attempt of its last one, whose marker names the first. Each table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Iterable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,10 @@ from repoledger.sources.folders import Folder
 BEFORE_FIRST_VERSION = -(2**63)
 
 _MARKER = "_COMMITTED"
+_FIGURE = re.compile(r"_([a-z]+)_(-?\d+)")
+
+# Only folders that this process has written may ever be removed by it.
+_folders_made_here: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,12 @@ class Write:
     folder: str
     n_rows: int
     highest_id: int | None = None
+    rewritten_from: int | None = None
+
+    @property
+    def first_version(self) -> int:
+        """The oldest version whose rows this write holds."""
+        return self.version if self.rewritten_from is None else self.rewritten_from
 
 
 class AppendTable:
@@ -45,14 +57,15 @@ class AppendTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self.sorted_by: tuple[str, ...] = (id_column,) if id_column else ()
         self._id_column = id_column
         self._writes: list[Write] = []
-        self._n_settled = 0
+        self._replaced: list[Write] = []
+        self._fingerprint: int | None = None
 
     def writes(self, after: int = BEFORE_FIRST_VERSION, through: int | None = None) -> list[Write]:
         """The completed writes, or those in a range of versions, oldest first."""
-        # Version folders are never removed, so their number tells whether anyone else has written.
-        if self.folder.count("version=*") != self._n_settled:
+        if self.folder.fingerprint() != self._fingerprint:
             self._scan()
         return [
             write
@@ -74,7 +87,7 @@ class AppendTable:
 
     def is_complete(self, version: int) -> bool:
         """Whether this version has been written."""
-        return bool(self.folder.glob(f"version={version}/attempt=*/{_MARKER}*"))
+        return any(write.first_version <= version <= write.version for write in self.writes())
 
     def current_folders(self) -> list[str]:
         """The folders, relative to the table's own, that hold its present rows."""
@@ -99,40 +112,88 @@ class AppendTable:
 
     def write(self, version: int, rows: DataFrame) -> int:
         """Store ``rows``, cast to the table's schema, and count them; 0 if the version is complete already."""
-        if self.is_complete(version):
-            return 0
-        highest = {"highest_id": F.max(self._id_column)} if self._id_column else {}
-        observed, measurements = observe(self._conform(rows), n_rows=F.count("*"), **highest)
-        folder = self._new_attempt(version)
-        observed.write.parquet(f"{self.folder.path}/{folder}")
-        return self._commit(Write(version, folder, **measurements())).n_rows
+        return 0 if self.is_complete(version) else self._store(version, rows).n_rows
 
     def append(self, rows: DataFrame) -> int:
         """Store ``rows`` as the next version, and count them."""
         return self.write(self.next_version(), rows)
 
+    def read_writes(self, writes: Iterable[Write]) -> DataFrame:
+        """The rows that some writes amount to."""
+        return self._read(write.folder for write in writes)
+
+    def file_sizes(self, write: Write) -> list[int]:
+        """The bytes of each data file of a write."""
+        return self.folder.file_sizes(f"{write.folder}/*.parquet")
+
+    def rewrite(self, run: Sequence[Write], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of consecutive writes, in one step. No version number changes."""
+        self._store(run[-1].version, rows, rewritten_from=run[0].first_version)
+
+    def remove_replaced(self) -> list[str]:
+        """Remove the rewritten folders that this process made, and return the paths of the others."""
+        versions = self.versions()
+        for write in list(self._replaced):
+            if self._remove_own(write.folder):
+                self._remove_own(_rewrite_notice(write))
+                self._replaced.remove(write)
+                if write.version not in versions and not self.folder.glob(f"version={write.version}/*"):
+                    self._remove_own(f"version={write.version}")
+        return [f"{self.folder.path}/{write.folder}" for write in self._replaced]
+
+    def _store(self, version: int, rows: DataFrame, rewritten_from: int | None = None) -> Write:
+        highest = {"highest_id": F.max(self._id_column)} if self._id_column else {}
+        observed, measurements = observe(self._conform(rows), n_rows=F.count("*"), **highest)
+        folder = self._new_attempt(version)
+        observed.write.parquet(f"{self.folder.path}/{folder}")
+        return self._commit(Write(version, folder, **measurements(), rewritten_from=rewritten_from))
+
     def _scan(self) -> None:
-        """Read all markers. A version without one is settled too, once a later one is complete."""
-        begun = [_numbers_in(folder)[0] for folder in self.folder.glob("version=*")]
-        markers = sorted(self.folder.glob(f"version=*/attempt=*/{_MARKER}*"), key=_numbers_in)
-        self._writes = [
-            Write(_numbers_in(folder)[0], folder, *_numbers_in(figures))
-            for folder, figures in (marker.split(f"/{_MARKER}") for marker in markers)
-        ]
+        """Read all markers. While a write is under way, its marker may appear without any other sign."""
+        fingerprint, entries = self.folder.fingerprint(), self.folder.glob("*")
+        self._writes, self._replaced = [], []
+        for marker in sorted(self.folder.glob(f"version=*/attempt=*/{_MARKER}*"), key=_numbers_in):
+            folder, named = marker.split(f"/{_MARKER}")
+            figures = {name: int(value) for name, value in _FIGURE.findall(named)}
+            self._note(Write(_numbers_in(folder)[0], folder, *map(figures.get, ("rows", "highest", "from"))))
         last = self._writes[-1].version if self._writes else BEFORE_FIRST_VERSION
-        self._n_settled = sum(version <= last for version in begun)
+        is_settled = all(version <= last for entry in entries for version in _numbers_in(entry)[:1])
+        self._fingerprint = fingerprint if is_settled else None
+
+    def _note(self, write: Write) -> None:
+        low, high = (
+            find(self._writes, version, key=lambda known: known.version)
+            for find, version in ((bisect_left, write.first_version), (bisect_right, write.version))
+        )
+        self._replaced += [known for known in self._writes[low:high] if known != write]
+        self._writes[low:high] = [write]
+
+    def _remove_own(self, name: str) -> bool:
+        path = f"{self.folder.path}/{name}"
+        if is_own := path in _folders_made_here:
+            self.folder.remove(name)
+            _folders_made_here.remove(path)
+        return is_own
 
     def _new_attempt(self, version: int) -> str:
         earlier = self.folder.glob(f"version={version}/attempt=*")
         last_attempt = max((_numbers_in(folder)[1] for folder in earlier), default=0)
-        return f"version={version}/attempt={last_attempt + 1}"
+        folder = f"version={version}/attempt={last_attempt + 1}"
+        _folders_made_here.add(f"{self.folder.path}/{folder}")
+        if not self.folder.glob(f"version={version}"):
+            _folders_made_here.add(f"{self.folder.path}/version={version}")
+        return folder
 
     def _commit(self, write: Write) -> Write:
-        highest = "" if write.highest_id is None else f"_highest_{write.highest_id}"
-        self.folder.touch(f"{write.folder}/{_MARKER}_rows_{write.n_rows}{highest}")
-        if write not in self._writes:
-            self._writes = sorted([*self._writes, write], key=lambda known: known.version)
-            self._n_settled += 1
+        figures = {"rows": write.n_rows, "highest": write.highest_id, "from": write.rewritten_from}
+        named = "".join(f"_{name}_{value}" for name, value in figures.items() if value is not None)
+        self.folder.touch(f"{write.folder}/{_MARKER}{named}")
+        if write.rewritten_from is not None:
+            # A rewrite adds no version folder, so this is what tells other readers to look again.
+            self.folder.touch(_rewrite_notice(write))
+            _folders_made_here.add(f"{self.folder.path}/{_rewrite_notice(write)}")
+        self._note(write)
+        self._fingerprint = self.folder.fingerprint()
         return write
 
     def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
@@ -156,8 +217,39 @@ class SnapshotTable(AppendTable):
         return super().current_folders()[-1:]
 
 
+class ChangeTable(AppendTable):
+    """A table that changes often. A version holds only its changes, so it costs as much as they do.
+
+    ``resolve`` turns changes, each with its ``version``, into rows: by summing, say, or by keeping
+    the latest. Its result must serve as changes again, so that compaction can fold versions together.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        sorted_by: Sequence[str],
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.sorted_by = tuple(sorted_by)
+        self._resolve = resolve
+
+    def read(self) -> DataFrame:
+        return self.read_writes(self.writes())
+
+    def read_writes(self, writes: Iterable[Write]) -> DataFrame:
+        paths = [f"{self.folder.path}/{write.folder}" for write in writes]
+        if not paths:
+            return self._read([])
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, version BIGINT, attempt BIGINT")
+        changes = reader.option("basePath", self.folder.path).parquet(*paths)
+        return self._conform(self._resolve(changes.drop("attempt")))
+
+
 class MergeTable(AppendTable):
-    """A table whose rows change. A version holds new copies of only the partitions it changed.
+    """A table whose rows change in bulk. A version copies only the partitions it changed.
 
     ``partition`` is an integer expression over the table's columns, with a modest number of values.
     A replaced version stays on disk for ``grace_versions`` further writes, so that running reads
@@ -258,9 +350,8 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def day_number(day: Column | str) -> Column:
-    """A date as a partition number, such as 20191231."""
-    return month_number(day) * 100 + F.dayofmonth(day)
+def _rewrite_notice(write: Write) -> str:
+    return "_REWRITTEN_{}_{}".format(*_numbers_in(write.folder))
 
 
 def _numbers_in(name: str) -> list[int]:

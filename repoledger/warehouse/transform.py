@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.operators.commits import (
+    DAILY_KEY,
     MASTER,
     MAX_COMMITS_PER_PUSH,
+    STORED_NAME_LENGTH,
     count_daily,
     extract_commits,
-    upsert_daily,
 )
+from repoledger.operators.inserts import unseen_rows
+from repoledger.scratch import observe
 from repoledger.warehouse.store import Warehouse
-from repoledger.warehouse.tables import AppendTable, MergeTable
+from repoledger.warehouse.tables import BEFORE_FIRST_VERSION, AppendTable, ChangeTable
 
 logger = logging.getLogger(__name__)
 
@@ -47,19 +50,8 @@ class TransformPass:
     so an event that is stored after a higher id has been handled is skipped for good.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        ref: str = MASTER,
-        max_commits: int | None = MAX_COMMITS_PER_PUSH,
-        id_cursor: bool = False,
-    ) -> None:
-        self._warehouse, self._ref, self._max_commits, self._id_cursor = (
-            warehouse,
-            ref,
-            max_commits,
-            id_cursor,
-        )
+    def __init__(self, warehouse: Warehouse, ref: str = MASTER, id_cursor: bool = False) -> None:
+        self._warehouse, self._ref, self._id_cursor = warehouse, ref, id_cursor
         self._handled_batch = warehouse.progress.last_version()
         self._last_batch = warehouse.events.last_version()
         progress = warehouse.progress.read().first()
@@ -77,7 +69,7 @@ class TransformPass:
         events = self._warehouse.events.read_added(commits.last_version(), self._last_batch)
         if self._id_cursor:
             events = events.where(F.col("event_id") > self.cursor)
-        commits.write(self._last_batch, extract_commits(events, self._max_commits))
+        commits.write(self._last_batch, extract_commits(events, **self._warehouse.limits))
 
     def write_daily_counts(self) -> dict[str, int]:
         """Add the commit rows that the daily table does not cover yet."""
@@ -99,14 +91,9 @@ class TransformPass:
         return PassReport(self.cursor, cursor, n_events, highest_id, num_commits, **key_counts)
 
 
-def run_pass(
-    warehouse: Warehouse,
-    ref: str = MASTER,
-    max_commits: int | None = MAX_COMMITS_PER_PUSH,
-    id_cursor: bool = False,
-) -> PassReport:
+def run_pass(warehouse: Warehouse, ref: str = MASTER, id_cursor: bool = False) -> PassReport:
     """Bring the commits and daily tables up to date. With nothing new, nothing is written."""
-    current = TransformPass(warehouse, ref, max_commits, id_cursor)
+    current = TransformPass(warehouse, ref, id_cursor)
     if not current.has_work:
         return PassReport(current.cursor, current.cursor)
     current.write_commits()
@@ -118,19 +105,26 @@ def run_pass(
 
 
 def append_commits(
-    commits: AppendTable, events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+    commits: AppendTable,
+    events: DataFrame,
+    max_commits: int | None = MAX_COMMITS_PER_PUSH,
+    name_length: int | None = STORED_NAME_LENGTH,
 ) -> None:
-    """Append the commit rows of any events to a table that no pass feeds, skipping events it already has."""
-    commits.append(
-        extract_commits(events, max_commits).join(commits.read(), "event_id", "left_anti")
-    )
+    """Append the commit rows of any events to a table that no pass feeds, skipping events it already has.
+
+    Those are looked for only in the range of the arriving ids, and are never parsed.
+    """
+    unseen = unseen_rows(events, commits.read_reaching, "event_id") if commits.versions() else events
+    commits.append(extract_commits(unseen, max_commits, name_length))
 
 
-def add_daily_counts(daily: MergeTable, version: int, delta: DataFrame) -> dict[str, int]:
+def add_daily_counts(daily: ChangeTable, version: int, delta: DataFrame) -> dict[str, int]:
     """Add counts to a daily table unless this version is in it already, and count the changed keys."""
-    counts = {
-        f"keys_{outcome}": F.count_if(F.col("outcome") == outcome)
-        for outcome in ("inserted", "updated")
-    }
-    measured = daily.merge(version, delta, upsert_daily, **counts)
-    return {name: measured.get(name, 0) for name in counts}
+    is_first = not daily.versions()
+    observed, days = observe(delta, first=F.min("day"), last=F.max("day"))
+    n_keys, n_updated = daily.write(version, observed), 0
+    if n_keys and not is_first:
+        earlier = daily.read_added(BEFORE_FIRST_VERSION, version - 1)
+        in_reach = earlier.where(F.col("day").between(days()["first"], days()["last"]))
+        n_updated = daily.read_added(version - 1, version).join(in_reach, list(DAILY_KEY), "left_semi").count()
+    return {"keys_inserted": n_keys - n_updated, "keys_updated": n_updated}

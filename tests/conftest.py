@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from repoledger.session import build_session
+from repoledger.sources.folders import Folder
+from repoledger.warehouse.store import Warehouse
+from tests.building import Stopped
 from tests.odd_tables import write_odd_tables
 
 
@@ -44,14 +47,43 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def stop_before_committing(monkeypatch):
+    """Make the next write to the named table end after its files are written but before they count."""
+
+    def arm(table):
+        touch = Folder.touch
+
+        def stop_once(folder, name):
+            if folder.path.endswith(f"/{table}"):
+                monkeypatch.undo()
+                raise Stopped
+            touch(folder, name)
+
+        monkeypatch.setattr(Folder, "touch", stop_once)
+
+    return arm
+
+
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

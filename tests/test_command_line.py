@@ -36,6 +36,23 @@ def test_fetch_then_load_then_follow_the_live_feed(spark, tmp_path):
     assert rows(Warehouse(spark, root).daily_commits.read().select("num_commits")) == [(2,)]
 
 
+def test_lifted_limits_apply_to_new_loads_and_through_a_repair_to_old_ones(spark, tmp_path):
+    cache, root = tmp_path / "cache", str(tmp_path / "warehouse")
+    lifted = ["--max-commits", "all", "--name-length", "all"]
+
+    def stored_commits():
+        return rows(Warehouse(spark, root).commits.read().selectExpr("count(*)", "max(length(repo_name))"))
+
+    for number, options, expected in ((1, [], (51, 100)), (2, lifted, (111, 150))):
+        write_archive(cache, f"2019-06-01-{number}.json.gz", push(number, 60) | {"repo": {"id": 1, "name": "n" * 150}})
+        main(["load", str(cache), root, *options])
+        assert stored_commits() == [expected]
+    main(["repair", root, *lifted])
+    main(["compact", root])
+    assert stored_commits() == [(120, 150)]
+    assert rows(Warehouse(spark, root).daily_commits.read().select("num_commits")) == [(120,)]
+
+
 def test_export_to_a_database(spark, tmp_path):
     import_events(Warehouse(spark, str(tmp_path)), stored(spark, push(1), push(2)))
     database = embedded_database(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,8 +12,9 @@ from repoledger.sources.lines import loadable
 from repoledger.sources.pages import decode_pages
 from repoledger.sources.tables import SCHEMAS
 from repoledger.streaming.build_results import match_pushes_with_results
-from repoledger.streaming.dedup import drop_repeats_within, rows_dropped_as_late
+from repoledger.streaming.dedup import counting_late_rows, drop_repeats_within
 from repoledger.streaming.ingest import (
+    follow_archives,
     follow_live_feed,
     keep_daily_commits,
     roll_up_batch,
@@ -20,9 +22,9 @@ from repoledger.streaming.ingest import (
 )
 from repoledger.streaming.live_tables import ActorSessions, HourlyActivity, IssueState
 from repoledger.streaming.running import UNTIL_CAUGHT_UP, append_to_files, read_landed
-from repoledger.warehouse.loading import import_events
+from repoledger.warehouse.loading import import_events, unreadable_archives
 from repoledger.warehouse.store import Warehouse
-from tests.building import delivery_row, event, frame, land, page_row, push, stored
+from tests.building import delivery_row, event, frame, land, page_row, push, stored, write_archive
 from tests.comparing import assert_same_rows, query_shared, rows
 
 
@@ -84,6 +86,33 @@ def test_the_live_mode_counts_stored_and_polled_events_once(spark, data_dir):
     )
 
 
+def test_a_cut_archive_adds_nothing_is_reported_and_loads_once_repaired(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse"), max_commits=None), tmp_path / "in box"
+    write_archive(folder, "2019-06-01-0.json.gz", push(0, 60))
+    write_archive(folder, "2019-06-01-1.json.gz", *map(push, range(1, 2001)))
+    cut = folder / "2019-06-01-1.json.gz"
+    whole = cut.read_bytes()
+    # A made-up cut download.
+    for content, n_commits, n_unreadable in ((whole[: len(whole) // 2], 60, 1), (whole, 2060, 0)):
+        cut.write_bytes(content)
+        follow_archives(str(folder), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+        assert rows(warehouse.daily_commits.read().select("num_commits")) == [(n_commits,)]
+        assert unreadable_archives(warehouse).count() == n_unreadable
+
+
+@pytest.mark.parametrize("live_table", [IssueState, ActorSessions, HourlyActivity])
+def test_a_small_late_batch_writes_only_its_own_rows(spark, tmp_path, live_table):
+    def opening(event_id, hour):
+        payload, time = {"issue": {"number": hour}}, f"2019-06-01T{hour:02}:00:00Z"
+        return event(event_id, "IssuesEvent", payload, actor={"id": hour}, created_at=time)
+
+    live = live_table(spark, str(tmp_path))
+    live.apply(stored(spark, *(opening(hour, hour) for hour in range(20))), 0)
+    live.apply(stored(spark, opening(99, 0)), 1)
+    assert [write.n_rows for write in live.table.writes()] == [20, 1]
+    assert live.read().count() == 20
+
+
 def test_a_replayed_batch_of_pages_adds_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     pages = frame(
@@ -180,19 +209,22 @@ def test_the_horizon_drops_and_counts_very_late_events(spark, tmp_path):
     def at(number, time):
         return push(number, created_at=f"2019-06-01T{time}:00Z")
 
-    output, runs = run_in_waves(
-        spark,
-        tmp_path,
-        "poll_pages",
-        lambda pages: drop_repeats_within(
-            loadable(decode_pages(pages)).select("event_id", "created_at")
-        ),
-        [page_row(1, at(1, "01:00"), at(2, "12:00"))],
-        [page_row(2, at(2, "12:00"), at(3, "11:01"))],
-        [page_row(3, at(1, "01:00"), at(4, "02:00"))],
-    )
+    with counting_late_rows(spark) as late:
+        output, runs = run_in_waves(
+            spark,
+            tmp_path,
+            "poll_pages",
+            lambda pages: drop_repeats_within(
+                loadable(decode_pages(pages)).select("event_id", "created_at")
+            ),
+            [page_row(1, at(1, "01:00"), at(2, "12:00"))],
+            [page_row(2, at(2, "12:00"), at(3, "11:01"))],
+            [page_row(3, at(1, "01:00"), at(4, "02:00"))],
+        )
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     assert_same_rows(output.select("event_id"), [(1,), (2,), (3,)])
-    assert rows_dropped_as_late(runs) == 2
+    forgetful = [SimpleNamespace(runId=run.runId, recentProgress=[]) for run in runs]
+    assert late.total(runs) == late.total(forgetful) == 2
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 2
 
 

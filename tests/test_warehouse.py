@@ -10,46 +10,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from repoledger.operators.commits import count_daily_from_events, extract_commits
-from repoledger.sources.folders import Folder
+from repoledger.operators.inserts import new_rows
 from repoledger.warehouse.loading import import_events, load_archives
 from repoledger.warehouse.program import load_and_transform
 from repoledger.warehouse.sql import install_warehouse_sql
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.tables import AppendTable, MergeTable
 from repoledger.warehouse.transform import append_commits, run_pass
-from tests.building import event, final_plan, push, stored, write_archive
+from tests.building import Stopped, event, final_plan, push, stored, write_archive
 from tests.comparing import assert_same_rows, rows
 
 JUNE_1 = date(2019, 6, 1)
 
 
-class Stopped(Exception):
-    """Stands for the death of the process."""
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "ware house"))
-
-
-@pytest.fixture
-def stop_before_committing(monkeypatch):
-    """Make the next write to the named table end after its files are written but before they count."""
-
-    def arm(table):
-        touch = Folder.touch
-
-        def stop_once(folder, name):
-            if folder.path.endswith(f"/{table}"):
-                monkeypatch.undo()
-                raise Stopped
-            touch(folder, name)
-
-        monkeypatch.setattr(Folder, "touch", stop_once)
-
-    return arm
-
-
 def daily_counts(warehouse):
     return warehouse.daily_commits.read().select("repo_id", "day", "num_commits")
 
@@ -153,32 +126,32 @@ def test_only_the_id_cursor_skips_late_events(spark, warehouse, id_cursor, total
     assert rows(warehouse.progress.read()) == [(2, 10)]
 
 
-def test_a_pass_rewrites_only_the_months_it_touches_and_an_idle_one_nothing(
-    spark, warehouse, tmp_path
-):
-    import_events(warehouse, stored(spark, push(1), push(2, created_at="2019-07-01T00:00:00Z")))
+def test_a_pass_writes_only_the_counts_it_changes_and_an_idle_one_nothing(spark, warehouse, tmp_path):
+    import_events(warehouse, stored(spark, *(push(repo, repo=repo) for repo in range(1, 9))))
     run_pass(warehouse)
-    import_events(warehouse, stored(spark, push(3), batch=2))
+    import_events(warehouse, stored(spark, push(9), batch=2))
     run_pass(warehouse)
-    assert warehouse.daily_commits.partitions() == {
-        201906: "version=2/attempt=1/part=201906",
-        201907: "version=1/attempt=1/part=201907",
-    }
+    assert [write.n_rows for write in warehouse.daily_commits.writes()] == [8, 1]
 
     files = set(tmp_path.rglob("*"))
     assert run_pass(warehouse).num_commits == 0
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_daily_counts_can_change_to_a_partition_per_day(spark, tmp_path):
-    by_month = Warehouse(spark, str(tmp_path), "relaid")
-    import_events(by_month, stored(spark, push(1), push(2, created_at="2019-06-02T00:00:00Z")))
-    run_pass(by_month)
-    by_day = Warehouse(spark, str(tmp_path), "relaid", daily_partitions="day")
-    assert run_pass(by_day).keys_inserted == 2
-    assert sorted(by_day.daily_commits.partitions()) == [20190601, 20190602]
-    assert_same_rows(daily_counts(by_day), rows(daily_counts(by_month)))
-    assert (spark.table("relaid.daily_commits").count(), by_day.commits.read().count()) == (2, 2)
+def test_the_last_batch_can_be_repeated_but_not_reused(spark, warehouse):
+    for _ in range(2):
+        import_events(warehouse, stored(spark, push(1)))
+    with pytest.raises(ValueError, match="stored already"):
+        import_events(warehouse, stored(spark, push(1), push(2)))
+
+
+def test_only_repeated_keys_have_their_rows_shuffled(spark):
+    arrivals = spark.range(5).selectExpr("least(id, 3) AS id", "string(id) AS text")
+    fresh = new_rows(arrivals, lambda _: spark.range(1), "id", ["text"])
+    assert_same_rows(fresh, [(1, "1"), (2, "2"), (3, "3")])
+    assert final_plan(fresh).count("hashpartitioning") == 1
+    distinct = new_rows(arrivals.where("text != '4'"), lambda _: spark.range(1), "id", ["text"])
+    assert "hashpartitioning" not in final_plan(distinct)
 
 
 def test_an_older_batch_cannot_be_imported(spark, warehouse):

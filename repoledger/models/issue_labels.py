@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,6 @@ from repoledger.sources.events import in_repositories, read_events
 
 LABELS = ("bug", "enhancement", "question", "documentation")
 
-# Rarer words mostly add noise, and the size limit keeps the model small however long the history is.
-_MIN_ISSUES_PER_WORD = 5
-_MAX_WORDS = 50_000
-
 
 def issue_examples(events: DataFrame) -> DataFrame:
     """Every opened issue with the ``words`` of its first opening and the first of :data:`LABELS` it was given."""
@@ -58,23 +54,19 @@ def issue_examples(events: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit the vocabulary and the classifier to the labelled examples.
+def train(examples: DataFrame, n_buckets: int = 1 << 18) -> PipelineModel:
+    """Fit the classifier to all words of the labelled examples, hashed into ``n_buckets`` counts.
 
-    A few examples of each label with only a placeholder word act as a prior, so that the model
-    knows every label and has a vocabulary even if the history is empty.
+    One example of each label without any word acts as a prior, so that the model knows every label
+    even if the history is empty.
     """
     labels = F.lit(list(LABELS))
     observed = examples.dropna(subset="label").select("label", "words")
-    prior = examples.sparkSession.range(_MIN_ISSUES_PER_WORD, numPartitions=1).select(
-        F.explode(labels), F.lit(["?"])
-    )
+    prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(labels), F.array())
     numbered = observed.union(prior).withColumn(
         "class", F.array_position(labels, F.col("label")) - 1
     )
-    counter = CountVectorizer(
-        minDF=_MIN_ISSUES_PER_WORD, vocabSize=_MAX_WORDS, inputCol="words", outputCol="features"
-    )
+    counter = HashingTF(numFeatures=n_buckets, inputCol="words", outputCol="features")
     return Pipeline(stages=[counter, NaiveBayes(labelCol="class")]).fit(numbered)
 
 

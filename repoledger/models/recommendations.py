@@ -19,8 +19,6 @@ from repoledger.operators.ranking import top_rows, with_position
 from repoledger.reports.stars import starred_together, stars
 from repoledger.scratch import checkpoint
 
-_NEIGHBOURS = 30
-
 # Added to a repository's stars when weighing its neighbours, so that thin evidence counts for less.
 _SHRINKAGE = 10
 
@@ -36,11 +34,14 @@ class StarModel:
     ranking: DataFrame
 
     @classmethod
-    def train(cls, known: DataFrame) -> StarModel:
-        """Learn from distinct ``user_id, repo_id`` stars. A weight estimates the chance of starring the other too."""
+    def train(cls, known: DataFrame, n_neighbours: int = 30) -> StarModel:
+        """Learn from distinct ``user_id, repo_id`` stars. A weight estimates the chance of starring the other too.
+
+        Each repository keeps, and later votes for, its ``n_neighbours`` most similar ones.
+        """
         sizes = known.groupBy("repo_id").agg(F.count("*").alias("n_stars"))
         weight = F.col("n_common") / (F.col("n_stars") + _SHRINKAGE)
-        neighbours = starred_together(known, _NEIGHBOURS).join(sizes, "repo_id")
+        neighbours = starred_together(known, n_neighbours).join(sizes, "repo_id")
         ranking = with_position(sizes, [], [F.desc("n_stars"), "repo_id"], "rank")
         return cls(
             neighbours.select("repo_id", "other_repo_id", weight.alias("weight")),

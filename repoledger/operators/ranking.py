@@ -23,7 +23,7 @@ _MIN_SLICE_ROWS = 20_000
 # Slices and lanes are hashed to tasks, and several to a task keep the tasks even.
 _PIECES_PER_TASK = 4
 
-# Up to this limit Spark applies a filter on row_number before the shuffle as well as after it.
+# Below this limit Spark applies a filter on row_number before the shuffle as well as after it.
 _LARGEST_PUSHED_LIMIT = 1000
 
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -107,20 +107,19 @@ def top_rows(
 ) -> DataFrame:
     """The first ``limit`` rows of every group, with their ``position``.
 
-    If ``total`` names a column, it gets the size of the whole group. The input is read once.
+    If ``total`` names a column, it gets the size of the whole group. The input is computed once,
+    and every task cuts its own rows down to the limit before they are shuffled.
     """
-    candidates = rows
-    if total or limit > _LARGEST_PUSHED_LIMIT:
-        candidates = _best_of_each_lane(rows, by, order, limit)
-    in_group = Window.partitionBy(*by).orderBy(*order)
-    added = {"position": F.row_number().over(in_group)}
     if total:
-        added[total] = F.sum("_lane_size").over(in_group.rowsBetween(*_EVERY_ROW))
-    best = (
-        candidates.withColumns(added)
-        .where(F.col("position") <= limit)
-        .select(*rows.columns, *added)
-    )
+        rows = checkpoint(rows)
+    candidates = rows if limit < _LARGEST_PUSHED_LIMIT else _best_of_each_lane(rows, by, order, limit)
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    best = candidates.withColumn("position", position).where(F.col("position") <= limit)
+    if total:
+        # As one struct, the keys also join where one of them is null or there are none at all.
+        group = F.struct(F.lit(0), *by).alias("_group")
+        sizes = rows.groupBy(*by).agg(F.count("*").alias(total)).select(group, total)
+        best = best.select("*", group).join(sizes, "_group").drop("_group")
     return best.withColumn("position", F.col("position").cast("bigint"))
 
 
@@ -139,16 +138,10 @@ def _number_of_slices(spark: SparkSession, n_rows: int) -> int:
 
 
 def _best_of_each_lane(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
-    """Deal each group into lanes and keep the best of each; a lane's first row carries its size."""
-    n_lanes = _most_pieces(rows.sparkSession)
-    in_lane = Window.partitionBy(*by, "_lane").orderBy(*order)
-    place = F.row_number().over(in_lane)
-    size = F.count("*").over(in_lane.rowsBetween(*_EVERY_ROW))
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(n_lanes)))
-        .withColumns({"_place": place, "_lane_size": F.when(place == 1, size)})
-        .where(F.col("_place") <= limit)
-    )
+    """Deal each group into lanes and keep the best of each."""
+    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(_most_pieces(rows.sparkSession)))
+    place = F.row_number().over(Window.partitionBy(*by, lane).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
 
 
 def _continue_across_slices(

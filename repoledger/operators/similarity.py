@@ -5,6 +5,11 @@ pairs, so a bot that touches everything would make that quadratic. Such prolific
 produce pairs. Each item instead records which of them it has, and items with the same record
 form a class. Where two items share only prolific users, their overlap follows from their
 classes, and the best partners in a class are simply its smallest items.
+
+Many classes would still meet in all pairs. So a cheap first pass gives each item a floor, a score
+that its last wanted partner is sure to reach. Classes then meet only through their rarest users,
+and only pairs whose sizes and bitmaps of users could reach the floor leave the join. If the users
+of all items overlap about equally, no floor helps much, and the join stays quadratic in time.
 """
 
 from __future__ import annotations
@@ -12,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repoledger.operators.joins import lookup, spread_join
+from repoledger.operators.joins import broadcast_if_few, lookup, spread_join
 from repoledger.operators.ranking import top_rows
 from repoledger.scratch import checkpoint, checkpoint_and_measure
 
 PROLIFIC_ABOVE = 200
 
-# Bounds the broadcast of prolific users and each item's record. Any beyond it count as ordinary.
-_MOST_PROLIFIC_USERS = 1024
+_BITMAP_WORDS = 4
+_ROUNDING_MARGIN = 1e-9
 
 
 def most_similar_items(
@@ -31,17 +36,57 @@ def most_similar_items(
     users; ties go to more common users, then to the lower id. Users with more than
     ``prolific_above`` items are handled by class, which changes the cost but not the result.
     """
+    pairs, profiles = _candidate_pairs(uses, limit, min_common, prolific_above)
+    return _best(pairs, profiles, limit, min_common)
+
+
+def _candidate_pairs(
+    uses: DataFrame, limit: int, min_common: int, prolific_above: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``item, other, n_shared`` pairs among which the best partners are, and the items' profiles."""
     marked = _mark_prolific(checkpoint(uses.select("item", "user")), prolific_above)
     profiles, measured = checkpoint_and_measure(
         _profiles(marked).where(F.col("size") >= min_common), longest_record=F.max(F.size("record"))
     )
-
     pairs = _pairs_by_ordinary_users(marked.where(F.col("n_items").isNull()), profiles, min_common)
-    if (measured["longest_record"] or 0) >= min_common:
-        by_class = _pairs_by_class(profiles, limit, min_common).withColumn("n_shared", F.lit(0))
-        found_either_way = pairs.unionByName(by_class).groupBy("item", "other")
-        pairs = found_either_way.agg(F.max("n_shared").alias("n_shared"))
+    if (measured["longest_record"] or 0) < min_common:
+        return pairs, profiles
+
+    pairs, eligible = checkpoint(pairs), profiles.where(F.size("record") >= min_common)
+    first_pass = _best(_merged(pairs, _lookalikes(eligible, limit)), profiles, limit, min_common)
+    floors = first_pass.where(F.col("position") == limit).select("item", "jaccard")
+    floor = F.zeroifnull("jaccard") * (1 - _ROUNDING_MARGIN)
+    eligible = checkpoint(eligible.join(floors, "item", "left").withColumn("floor", floor))
+    return _merged(pairs, _pairs_by_class(eligible, limit, min_common)), profiles
+
+
+def related_classes(classes: DataFrame, min_common: int) -> DataFrame:
+    """``item, other`` for classes ``item, record, size, floor`` where the second may reach the first's floor.
 
+    Sets that share ``n`` users share one that is not among the ``n - 1`` most prolific of either.
+    """
+    bitmap = {
+        f"bits_{word}": F.expr(
+            f"aggregate(filter(record, user -> pmod(hash(user) >> 6, {_BITMAP_WORDS}) = {word}), 0L,"
+            " (bits, user) -> bits | shiftleft(1L, hash(user)))"
+        )
+        for word in range(_BITMAP_WORDS)
+    }
+    needed = F.greatest(F.ceil(F.col("floor") * F.col("size")), F.lit(min_common))
+    described = classes.withColumns({**bitmap, "length": F.size("record"), "needed": needed})
+    members = described.select("*", F.posexplode("record").alias("place", "user")).drop("record")
+    members = checkpoint(members.withColumn("left", F.col("length") - F.col("place")))
+    probing = members.where(F.col("left") >= F.col("needed"))
+    indexed = _as_other(members.where(F.col("left") >= min_common)).withColumnRenamed("other_user", "user")
+
+    n_differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in bitmap)
+    at_most = F.least("left", "other_left", F.expr(f"(length + other_length - ({n_differing})) DIV 2"))
+    may_reach = at_most >= F.col("floor") * (F.col("size") + F.col("other_size") - at_most)
+    meetings = spread_join(probing, indexed, ["user"]).where(may_reach & (at_most >= min_common))
+    return meetings.select("item", "other").distinct()
+
+
+def _best(pairs: DataFrame, profiles: DataFrame, limit: int, min_common: int) -> DataFrame:
     n_common = F.col("n_shared") + _prolific_in_common()
     jaccard = n_common / (F.col("size") + F.col("other_size") - n_common)
     scored = _describe_both(pairs, profiles).select(
@@ -51,16 +96,25 @@ def most_similar_items(
     return top_rows(scored.where(F.col("n_common") >= min_common), ["item"], order, limit)
 
 
+def _merged(pairs: DataFrame, more: DataFrame) -> DataFrame:
+    """Add ``item, other`` pairs, which share no ordinary user unless they are listed already."""
+    both = pairs.unionByName(more.withColumn("n_shared", F.lit(0)))
+    return both.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared"))
+
+
+def _lookalikes(profiles: DataFrame, limit: int) -> DataFrame:
+    """``item, other`` within small, overlapping blocks of items whose records sort next to each other."""
+    order = ("record", "size", "item")
+    in_order = profiles.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = in_order.selectExpr("item", f"monotonically_increasing_id() DIV {limit + 1:d} AS half")
+    meetings = _meetings(numbered.selectExpr("item", "explode(array(half, half + 1)) AS user"))
+    return meetings.where(F.col("item") != F.col("other")).select("item", "other")
+
+
 def _mark_prolific(uses: DataFrame, prolific_above: int) -> DataFrame:
     """Add ``n_items`` to the rows of prolific users; it is null for ordinary ones."""
-    prolific = (
-        uses.groupBy("user")
-        .agg(F.count("*").alias("n_items"))
-        .where(F.col("n_items") > prolific_above)
-        .orderBy(F.desc("n_items"), "user")
-        .limit(_MOST_PROLIFIC_USERS)
-    )
-    return uses.join(F.broadcast(prolific), "user", "left")
+    counts = uses.groupBy("user").agg(F.count("*").alias("n_items"))
+    return uses.join(broadcast_if_few(counts.where(F.col("n_items") > prolific_above)), "user", "left")
 
 
 def _profiles(marked: DataFrame) -> DataFrame:
@@ -85,19 +139,16 @@ def _pairs_by_ordinary_users(uses: DataFrame, profiles: DataFrame, min_common: i
     return shared.select(both_ways, "n_shared")
 
 
-def _pairs_by_class(profiles: DataFrame, limit: int, min_common: int) -> DataFrame:
+def _pairs_by_class(eligible: DataFrame, limit: int, min_common: int) -> DataFrame:
     """``item, other`` for the best partners that prolific users alone would give each item.
 
     One more than ``limit`` is kept throughout, since one of the best may be the item itself.
     """
-    eligible = profiles.where(F.size("record") >= min_common)
-    smallest = checkpoint(top_rows(eligible, ["record"], ["size", "item"], limit + 1))
-    classes = smallest.where(F.col("position") == 1).select("item", "record")
-
-    # Classes with enough users in common share one that is not among the most prolific of either.
-    telling_users = F.slice("record", 1, F.size("record") - (min_common - 1))
-    meetings = _meetings(classes.select("item", F.explode(telling_users).alias("user")))
-    related = _describe_both(meetings.select("item", "other").distinct(), classes)
+    members = eligible.select("item", "size", "record")
+    smallest = checkpoint(top_rows(members, ["record"], ["size", "item"], limit + 1))
+    lowest = (F.min(name).alias(name) for name in ("item", "size", "floor"))
+    classes = checkpoint(eligible.groupBy("record").agg(*lowest))
+    related = _describe_both(related_classes(classes, min_common), classes.select("item", "record"))
 
     offers = (
         lookup(related.drop("item", "other"), _as_other(smallest), ["other_record"], "inner")
@@ -105,7 +156,7 @@ def _pairs_by_class(profiles: DataFrame, limit: int, min_common: int) -> DataFra
         .where(F.col("overlap") >= min_common)
     )
     best = top_rows(offers, ["record", "overlap"], ["other_size", "other"], limit + 1)
-    pairs = spread_join(eligible, best.select("record", "other"), ["record"])
+    pairs = spread_join(members, best.select("record", "other"), ["record"])
     return pairs.where(F.col("item") != F.col("other")).select("item", "other")
 
 

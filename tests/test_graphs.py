@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from repoledger.operators import graphs
+from repoledger.operators import graphs, similarity
 from repoledger.operators.pagerank import bipartite_pagerank
 from repoledger.operators.similarity import most_similar_items
 from repoledger.plans import discovery
@@ -96,16 +96,10 @@ def test_hubs_on_both_sides_do_not_change_pagerank(spark, iterations):
     assert sorted(rows(ranked)) == full_pagerank(pairs, iterations)
 
 
-@pytest.mark.parametrize(
-    ("min_common", "prolific_above"), [(2, 1000), (2, 20), (2, 0), (1, 20), (3, 6)]
-)
-def test_neighbours_are_exact_whoever_counts_as_prolific(spark, min_common, prolific_above):
-    chance = random.Random(4)
-    sizes = [80, 70, 40, 25, *(chance.randrange(1, 10) for _ in range(40))]
-    uses = [
-        (item, user) for user, size in enumerate(sizes) for item in chance.sample(range(80), size)
-    ]
-    users = {item: {user for used, user in uses if used == item} for item in range(80)}
+def five_nearest(uses, min_common):
+    users = {}
+    for item, user in uses:
+        users.setdefault(item, set()).add(user)
     expected = []
     for item, own in users.items():
         overlaps = [
@@ -120,12 +114,45 @@ def test_neighbours_are_exact_whoever_counts_as_prolific(spark, min_common, prol
         ]
         best = sorted(scored, key=lambda row: (-row[3], -row[2], row[1]))[:5]
         expected += [(*row, position) for position, row in enumerate(best, 1)]
+    return expected
+
+
+@pytest.mark.parametrize(
+    ("min_common", "prolific_above"), [(2, 1000), (2, 20), (2, 0), (1, 20), (3, 6)]
+)
+def test_neighbours_are_exact_whoever_counts_as_prolific(spark, min_common, prolific_above):
+    chance = random.Random(4)
+    sizes = [80, 70, 40, 25, *(chance.randrange(1, 10) for _ in range(40))]
+    uses = [
+        (item, user) for user, size in enumerate(sizes) for item in chance.sample(range(80), size)
+    ]
+    expected = five_nearest(uses, min_common)
     found = most_similar_items(
         frame(spark, uses, "item BIGINT, user BIGINT"), 5, min_common, prolific_above
     )
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("n_users", "topic_size", "share"), [(30, 600, 0.25), (1200, 20, 0.04)])
+def test_few_pairs_are_compared_for_prolific_users_with_different_items(spark, monkeypatch, n_users, topic_size, share):
+    chance, compared, related_classes = random.Random(5), [], similarity.related_classes
+    uses = [
+        ((user * topic_size + item) % 600, user)
+        for user in range(n_users)
+        for item in chance.sample(range(topic_size), topic_size // 2)
+    ]
+    uses += [(item, -bot) for item in range(600) for bot in (1, 2, 3)]
+
+    def counting(*arguments):
+        compared.append(related_classes(*arguments))
+        return compared[0]
+
+    monkeypatch.setattr(similarity, "related_classes", counting)
+    found = most_similar_items(frame(spark, uses, "item BIGINT, user BIGINT"), 5, 2, prolific_above=5)
+    assert_same_rows(found, five_nearest(uses, 2))
+    assert compared[0].count() < share * 600**2
+
+
 def test_bots_that_use_everything_cause_no_quadratic_work(spark):
     uses = spark.range(300_000).selectExpr("id DIV 3 AS item", "id % 3 AS user")
     found = most_similar_items(uses, limit=2, min_common=2).where("item IN (0, 99999)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from repoledger.operators.commits import count_daily_from_events
@@ -21,6 +23,20 @@ def full_plans(configure):
     configure(AT_CLUSTER_SCALE | {"spark.sql.maxMetadataStringLength": "1000"})
 
 
+@pytest.fixture
+def all_plans(spark, monkeypatch):
+    """Like ``final_plan``, but with the plans of all checkpoints that the test has made before it."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return lambda result: "".join([*plans, final_plan(result)])
+
+
 def test_daily_counts_parse_once_and_shuffle_once(spark, small_dir):
     plan = final_plan(warehousing.daily_master_commits(spark, small_dir))
     assert (plan.count("from_json"), plan.count("Exchange"), plan.count("FileScan")) == (1, 1, 1)
@@ -38,13 +54,19 @@ def test_daily_counts_parse_once_and_shuffle_once(spark, small_dir):
         "trending_repos",
     ],
 )
-def test_jobs_stay_in_the_jvm_and_join_on_keys(spark, small_dir, job):
-    plan = final_plan(all_jobs()[job](spark, small_dir))
+def test_jobs_stay_in_the_jvm_and_join_on_keys(spark, small_dir, all_plans, job):
+    plan = all_plans(all_jobs()[job](spark, small_dir))
     assert not any(
         step in plan for step in ("Python", "Pandas", "NestedLoop", "Cartesian", "SinglePartition")
     )
 
 
+@pytest.mark.parametrize("job", ["account_event_feed", "network_feed"])
+def test_first_pages_are_cut_before_the_shuffle(spark, small_dir, job):
+    plan = final_plan(all_jobs()[job](spark, small_dir))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*100, Partial", plan)
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     assert (
         "EqualTo(event_name,status)" in final_plan(collaboration.combined_status(spark, small_dir))
@@ -67,7 +89,7 @@ def test_reports_give_the_same_from_the_warehouse_as_from_raw_events(
     assert_same_rows(report(warehouse.events.read()), rows(report(events)))
 
 
-def test_feeds_over_the_warehouse_never_read_the_json(spark, tmp_path):
+def test_feeds_over_the_warehouse_never_read_the_json(spark, tmp_path, all_plans):
     warehouse = Warehouse(spark, str(tmp_path))
     import_events(warehouse, stored(spark, push(1)))
-    assert "data:string" not in final_plan(account_feeds(warehouse.events.read()))
+    assert "data:string" not in all_plans(account_feeds(warehouse.events.read()))

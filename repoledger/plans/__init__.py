@@ -16,6 +16,7 @@ from repoledger.plans import (
     activity,
     collaboration,
     discovery,
+    holdings,
     ingestion,
     repositories,
     streams,
@@ -36,6 +37,7 @@ def all_jobs() -> dict[str, Job]:
             activity,
             collaboration,
             repositories,
+            holdings,
             discovery,
         )
         for name, job in vars(module).items()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repoledger.models import recommendations
 from repoledger.reports import networks, search, stars
+from repoledger.reports.saved_searches import answer_saved_searches
 from repoledger.reports.search_strings import answer_searches, searchable_items
 from repoledger.scratch import new_folder
 from repoledger.sources.tables import load_table
@@ -20,6 +21,7 @@ SAVED_SEARCHES = (
     "fix cache -revert is:commit created:>=2019-07-01",
     "timeout is:issue state:open label:bug",
     '"cache timeout" is:issue comments:1..20',
+    "cache is:open pushed:>=2019-01-01",
     "dev is:user",
     "cache is:label",
 )
@@ -62,6 +64,14 @@ def search_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_searches(items, SAVED_SEARCHES)
 
 
+def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of hits, and their total, for every search that users have saved."""
+    events, deliveries, searches = (
+        load_table(spark, data_dir, name) for name in ("event_store", "hook_store", "saved_searches")
+    )
+    return answer_saved_searches(searchable_items(events, deliveries), searches)
+
+
 def trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the ten repositories that gained the most stars in the last seven days."""
     return stars.trending(load_table(spark, data_dir, "event_store"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import integer, length, objects, text
-from repoledger.operators.commits import PUSH, commits_taken
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, PUSH, commits_taken
 from repoledger.operators.joins import broadcast_if_few
 from repoledger.operators.ranking import scan_in_order
 from repoledger.scratch import checkpoint_and_measure
@@ -68,7 +68,7 @@ def id_cursors(events: DataFrame) -> DataFrame:
     )
 
 
-def events_behind_cursor(events: DataFrame) -> DataFrame:
+def events_behind_cursor(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """The events that an id cursor skips for good, with the commit rows lost. Only these are parsed."""
     cursors = broadcast_if_few(id_cursors(events))
     late = events.join(cursors, "ingest_batch").where(F.col("event_id") <= F.col("cursor_id"))
@@ -78,11 +78,11 @@ def events_behind_cursor(events: DataFrame) -> DataFrame:
         "ingest_batch",
         "cursor_id",
         "type",
-        commits_taken("n_listed").alias("lost_commits"),
+        commits_taken("n_listed", max_commits).alias("lost_commits"),
     )
 
 
-def push_sizes(events: DataFrame) -> DataFrame:
+def push_sizes(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Each push's declared size and head, against the commits that it lists and that are extracted."""
     pushes = read_events(
         events,
@@ -92,7 +92,7 @@ def push_sizes(events: DataFrame) -> DataFrame:
         commits=objects("commits", sha=text("sha")),
     )
     declared, n_listed = F.col("declared_size"), F.array_size("commits").cast("bigint")
-    n_extracted = commits_taken(n_listed)
+    n_extracted = commits_taken(n_listed, max_commits)
     last_sha = F.try_element_at("commits", F.lit(-1))["sha"]
     return pushes.select(
         "event_id",

@@ -20,12 +20,13 @@ _SKETCH_BITS = 14
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def active_counts(events: DataFrame) -> DataFrame:
+def active_counts(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Events, and estimated distinct users, repositories and commits, per ``period``: each month and ``all``."""
     described = read_events(
         events, "type", "created_at", "actor_id", commits=objects("commits", sha=text("sha"))
     )
-    shas = F.when(F.col("type") == PUSH, F.slice("commits.sha", 1, MAX_COMMITS_PER_PUSH))
+    taken = F.col("commits.sha") if max_commits is None else F.slice("commits.sha", 1, max_commits)
+    shas = F.when(F.col("type") == PUSH, taken)
     unnested = described.select(
         utc_month("created_at").alias("month"), "actor_id", "repo_id", shas.alias("shas")
     ).select("month", "actor_id", "repo_id", F.posexplode_outer("shas").alias("pos", "sha"))

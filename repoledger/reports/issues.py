@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import boolean, integer, objects, present, text, time
 from repoledger.functions.text import ascii_lower, fold_keyword
-from repoledger.operators.commits import unnest_commits
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, unnest_commits
 from repoledger.operators.filters import all_of, choice, equal_to, is_not, within
 from repoledger.operators.joins import lookup
 from repoledger.operators.paging import rows_per_request, sort_key
@@ -19,6 +19,7 @@ from repoledger.operators.ranking import with_position, with_positions
 from repoledger.operators.snapshots import latest
 from repoledger.sources.events import (
     DELIVERY_ORDER,
+    ENVELOPE,
     EVENT_ORDER,
     in_repositories,
     read_deliveries,
@@ -39,12 +40,15 @@ _ISSUE_FIELDS = {
     "state": text("state"),
     "comments": integer("comments"),
     "creator": text("user.login"),
+    "creator_id": integer("user.id"),
     "opened_at": time("created_at"),
     "updated_at": time("updated_at"),
     "labels": objects("labels", name=text("name")),
     "has_assignee": present("assignee"),
     "assignee": text("assignee.login"),
     "assignees": objects("assignees", login=text("login")),
+    "assignee_id": integer("assignee.id"),
+    "assignee_ids": objects("assignees", id=integer("id")),
     "has_milestone": present("milestone"),
     "milestone": integer("milestone.number"),
 }
@@ -73,6 +77,12 @@ class IssueFilter:
     sort: str = "created"
     direction: str = "desc"
 
+    def fields(self) -> set[str]:
+        """The fields of an issue that the condition and the sort key may use."""
+        links = {"assignee", "has_assignee", "milestone", "has_milestone"}
+        usual = {"state", "labels", "creator", "comments", "opened_at", "updated_at", *links}
+        return usual if self.mentioned is None else usual | {"body"}
+
     def condition(self) -> Column:
         """Whether an issue belongs on this list."""
         conditions = [
@@ -83,7 +93,7 @@ class IssueFilter:
             *(F.array_contains("labels.name", label) for label in self.labels),
         ]
         if self.mentioned is not None:
-            conditions.append(F.array_contains(_mentions("body"), fold_keyword(self.mentioned)))
+            conditions.append(F.array_contains(mentions("body"), fold_keyword(self.mentioned)))
         return all_of(conditions)
 
     def sort_key(self) -> Column:
@@ -99,18 +109,19 @@ class IssueFilter:
 def last_issue_snapshots(events: DataFrame, *fields: str) -> DataFrame:
     """The named fields of every issue as of its latest event, with that event's time and id.
 
-    ``is_listed`` is false if the issue was deleted then, or is really a pull request.
+    ``is_listed`` is false if the issue was deleted then, or is really a pull request. The fields
+    may include these two reasons, ``is_deleted`` and ``is_pull``, and the event's ``org_id``.
     """
     snapshots = read_events(
         in_repositories(events),
-        "created_at",
+        *(name for name in ("created_at", *fields) if name in ENVELOPE),
         types=["IssuesEvent", "IssueCommentEvent"],
         action=text("action"),
         number=integer("issue.number"),
         is_pull=present("issue.pull_request"),
-        **{name: _ISSUE_FIELDS[name].under("issue") for name in fields},
-    )
-    is_listed = ~F.col("is_pull") & ((F.col("type") != "IssuesEvent") | is_not("action", "deleted"))
+        **{name: _ISSUE_FIELDS[name].under("issue") for name in fields if name in _ISSUE_FIELDS},
+    ).withColumn("is_deleted", F.expr("type = 'IssuesEvent' AND action <=> 'deleted'"))
+    is_listed = ~F.col("is_pull") & ~F.col("is_deleted")
     described = snapshots.dropna(subset="number").select(
         *ISSUE_KEY, *fields, *EVENT_ORDER, is_listed.alias("is_listed")
     )
@@ -124,9 +135,8 @@ def current_issues(events: DataFrame, *fields: str) -> DataFrame:
 
 def list_issues(events: DataFrame, requests: Mapping[str, IssueFilter]) -> DataFrame:
     """Answer named requests for every repository. Null sort values come last, ties go to the higher number."""
-    searches_bodies = any(request.mentioned is not None for request in requests.values())
-    unused = {"assignees"} if searches_bodies else {"assignees", "body"}
-    issues = current_issues(events, *(name for name in _ISSUE_FIELDS if name not in unused))
+    fields = {"title"}.union(*(request.fields() for request in requests.values()))
+    issues = current_issues(events, *sorted(fields))
     shown = ("title", "state", "comments", "creator")
     asked = {name: (request.condition(), request.sort_key()) for name, request in requests.items()}
     listed = rows_per_request(issues, asked).select("request", *ISSUE_KEY, "sort_key", *shown)
@@ -143,7 +153,7 @@ def issue_inboxes(events: DataFrame) -> DataFrame:
     roles = {
         "created": F.array(ascii_lower("creator")),
         "assigned": F.transform(assignees, lambda login: ascii_lower(login)),
-        "mentioned": F.coalesce(_mentions("body"), F.array()),
+        "mentioned": F.coalesce(mentions("body"), F.array()),
     }
     tagged = (
         issues.where(F.col("state") == "open")
@@ -274,9 +284,9 @@ def list_milestones(deliveries: DataFrame, state: str = "open") -> DataFrame:
     )
 
 
-def issue_references(events: DataFrame) -> DataFrame:
+def issue_references(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """The numbers that commit messages refer to, whether they close them, and what the numbers are."""
-    commits = unnest_commits(in_repositories(events), "sha", "message", "created_at")
+    commits = unnest_commits(in_repositories(events), "sha", "message", "created_at", max_commits=max_commits)
     referring = commits.where(F.col("sha").isNotNull() & F.col("message").contains("#"))
     patterns = {"refers": _REFERENCE, "closes": _CLOSING_REFERENCE}
     found = referring.withColumns(
@@ -309,7 +319,7 @@ def issue_references(events: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(body: str) -> Column:
+def mentions(body: str) -> Column:
     return F.regexp_extract_all(ascii_lower(body), F.lit(_MENTION))
 
 

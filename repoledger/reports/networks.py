@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.functions.json_fields import integer, text
-from repoledger.operators.commits import unnest_commits
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, unnest_commits
 from repoledger.operators.filters import is_not
 from repoledger.operators.graphs import connected_components, follow_to_roots, pass_to_ancestors
 from repoledger.operators.joins import lookup
@@ -48,13 +48,13 @@ def fork_networks(events: DataFrame) -> DataFrame:
     return members.select(*forks.columns, "network_size")
 
 
-def commit_sharing_groups(events: DataFrame) -> DataFrame:
+def commit_sharing_groups(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Group repositories that share a commit, directly or through others, under their lowest id.
 
     Each repository is linked only to the lowest holder of each of its shas, which connects the
     same groups as linking all holders to each other would. ``n_shared`` counts its shared shas.
     """
-    commits = unnest_commits(in_repositories(events), "sha").where(F.col("sha") != "")
+    commits = unnest_commits(in_repositories(events), "sha", max_commits=max_commits).where(F.col("sha") != "")
     holdings = checkpoint(commits.select("sha", "repo_id").distinct())
     holders = holdings.groupBy("sha").agg(
         F.min("repo_id").alias("other"), F.count("*").alias("n_holders")
@@ -77,21 +77,31 @@ def commit_sharing_groups(events: DataFrame) -> DataFrame:
     )
 
 
-def team_members(deliveries: DataFrame) -> DataFrame:
-    """``team_id, user_id, distance`` for every existing team, counting members of its descendants too."""
+def current_teams(deliveries: DataFrame) -> DataFrame:
+    """``node, parent, permission`` of every team that still exists, computed once."""
     snapshots = read_deliveries(
         deliveries,
         "team",
         node=integer("team.id"),
         parent=integer("team.parent.id"),
+        permission=text("team.permission"),
         action=text("action"),
     )
     current = latest(snapshots.dropna(subset="node"), ["node"], DELIVERY_ORDER).where(
         is_not("action", "deleted")
     )
-    teams = checkpoint(current.select("node", "parent"))
-    links = lookup(teams, teams.select(F.col("node").alias("parent")), ["parent"], "left_semi")
+    return checkpoint(current.select("node", "parent", "permission"))
+
+
+def parent_links(teams: DataFrame) -> DataFrame:
+    """``node, parent`` for the teams whose parent exists."""
+    parents = teams.select(F.col("node").alias("parent"))
+    return lookup(teams.select("node", "parent"), parents, ["parent"], "left_semi")
 
+
+def team_members(deliveries: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+    """``team_id, user_id, distance`` for every existing team, counting members of its descendants too."""
+    teams = current_teams(deliveries) if teams is None else teams
     changes = read_deliveries(
         deliveries,
         "membership",
@@ -101,7 +111,7 @@ def team_members(deliveries: DataFrame) -> DataFrame:
     )
     memberships = latest(changes.dropna(subset=["node", "item"]), ["node", "item"], DELIVERY_ORDER)
     direct = lookup(memberships.where(F.col("action") == "added"), teams, ["node"], "left_semi")
-    return pass_to_ancestors(direct, links).toDF("team_id", "user_id", "distance")
+    return pass_to_ancestors(direct, parent_links(teams)).toDF("team_id", "user_id", "distance")
 
 
 def repository_influence(

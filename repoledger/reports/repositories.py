@@ -24,15 +24,19 @@ from repoledger.sources.events import (
 _REPOSITORY_FIELDS = {
     "name": text("name"),
     "full_name": text("full_name"),
+    "owner_id": integer("owner.id"),
     "owner_login": text("owner.login"),
+    "owner_type": text("owner.type"),
     "description": text("description"),
     "language": text("language"),
     "topics": texts("topics"),
     "default_branch": text("default_branch"),
     "is_fork": boolean("fork"),
+    "is_private": boolean("private"),
     "stargazers_count": integer("stargazers_count"),
     "forks_count": integer("forks_count"),
     "created_at": time("created_at"),
+    "updated_at": time("updated_at"),
     "pushed_at": time("pushed_at"),
 }
 
@@ -48,6 +52,8 @@ ENTITY_PATHS = {
     "page_build": ("id", "build.status"),
 }
 
+RELATION_TYPES = {"star": "WatchEvent", "fork": "ForkEvent", "collaborator": "MemberEvent"}
+
 _REF_PREFIXES = {"branch": "refs/heads/", "tag": "refs/tags/"}
 
 
@@ -59,16 +65,20 @@ def repository_snapshots(deliveries: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def current_repositories(deliveries: DataFrame, *fields: str) -> DataFrame:
-    """The named fields from the latest snapshot of every repository, unless that reports its deletion."""
+def current_repositories(deliveries: DataFrame, *fields: str, with_gone: bool = False) -> DataFrame:
+    """The named fields from the latest snapshot of every repository, unless that reports its deletion.
+
+    ``with_gone`` keeps the deleted ones too, and adds the column ``is_gone``.
+    """
     current = latest(
         repository_snapshots(deliveries, *fields),
         ["repo_id"],
         DELIVERY_ORDER,
         n_snapshots=F.count("*"),
     )
-    existing = current.where((F.col("event_name") != "repository") | is_not("action", "deleted"))
-    return existing.select("repo_id", *fields, F.col("received_at").alias("seen_at"), "n_snapshots")
+    is_gone = F.expr("event_name = 'repository' AND action <=> 'deleted'").alias("is_gone")
+    known = current.select("repo_id", *fields, F.col("received_at").alias("seen_at"), "n_snapshots", is_gone)
+    return known if with_gone else known.where("NOT is_gone").drop("is_gone")
 
 
 def current_entities(
@@ -117,14 +127,14 @@ def current_labels(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def user_relations(events: DataFrame) -> DataFrame:
+def user_relations(events: DataFrame, kinds: Sequence[str] = tuple(RELATION_TYPES)) -> DataFrame:
     """Who starred, forked or was added as a collaborator to each repository, and since when."""
     described = read_events(
         in_repositories(events),
         "created_at",
         "actor_id",
         "actor_login",
-        types=["WatchEvent", "ForkEvent", "MemberEvent"],
+        types=[choice("kind", kind, RELATION_TYPES) for kind in kinds],
         action=text("action"),
         member_id=integer("member.id"),
         member_login=text("member.login"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from repoledger.functions.json_text import with_parsed
 from repoledger.functions.text import ascii_lower, fold_keyword, keyword_offset, keywords_in
-from repoledger.operators.commits import distinct_commits
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, distinct_commits
 from repoledger.operators.filters import all_of, choice, equal_to, is_not, within
 from repoledger.operators.ranking import with_position
 from repoledger.reports.accounts import current_users
@@ -33,9 +33,9 @@ def keyword_hits(rows: DataFrame, texts: Sequence[str], keywords: Sequence[str])
     return hits.select(*rows.columns, F.size("_found").cast("bigint").alias("score"))
 
 
-def find_commits(events: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def find_commits(events: DataFrame, keywords: Sequence[str], max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Commits by their message, best match first. ``first_offset`` is where the first keyword starts."""
-    hits = keyword_hits(distinct_commits(events, "message"), ["message"], keywords)
+    hits = keyword_hits(distinct_commits(events, "message", max_commits=max_commits), ["message"], keywords)
     first_offset = keyword_offset("message", keywords)
     located = hits.select(
         "repo_id", "sha", "event_id", "score", first_offset.cast("bigint").alias("first_offset")

@@ -5,12 +5,15 @@ A search string is a list of terms, all of which must hold. A leading minus nega
 ==========================  ==================================================================
 ``cache``                   a keyword
 ``"cache timeout"``         words in this order
-``is:issue``                the kind: ``repository``, ``commit``, ``issue``, ``user``, ``label``
+``is:issue``                ``repository``, ``commit``, ``issue``, ``pr``, ``user`` or ``label``,
+                            or the state ``open`` or ``closed``
 ``label:"help wanted"``     also ``state``, ``author``, ``assignee``, ``language``, ``topic``,
-                            ``user`` (a repository's owner), ``fork`` and ``repo`` (an id)
-``stars:>=10``              also ``comments``; with ``<``, ``<=``, ``>``, ``>=`` or ``1..5``
-``created:>2019-06-30``     a UTC date, with the same comparisons
+                            ``user`` (the owner), ``fork`` and ``repo`` (an id or full name)
+``stars:>=10``              also ``forks`` and ``comments``; with ``<``, ``>=``, ``1..5`` and so on
+``created:>2019-06-30``     also ``updated`` and ``pushed``: UTC dates, with the same comparisons
 ==========================  ==================================================================
+
+Qualifiers of a repository also apply to its commits, issues and labels. Unknown ones are refused.
 """
 
 from __future__ import annotations
@@ -31,24 +34,45 @@ from repoledger.functions.text import (
     ascii_lower,
     fold_keyword,
     has_phrase,
+    keyword_offset,
     keywords_in,
     split_words,
 )
 from repoledger.functions.times import utc_day
-from repoledger.operators.commits import distinct_commits
-from repoledger.operators.filters import all_of
+from repoledger.operators.commits import MAX_COMMITS_PER_PUSH, distinct_commits
+from repoledger.operators.filters import all_of, any_of, choice
+from repoledger.operators.joins import lookup
 from repoledger.operators.ranking import with_position
 from repoledger.reports.accounts import current_users
-from repoledger.reports.issues import current_issues
+from repoledger.reports.issues import last_issue_snapshots
 from repoledger.reports.repositories import current_labels, current_repositories
-from repoledger.scratch import checkpoint_and_measure
+from repoledger.scratch import checkpoint, checkpoint_and_measure
 
-_TERM = re.compile(r'(-?)(?:(\w+):)?(?:"([^"]*)"|(\S+))')
+_TERM = re.compile(r'(-?)(?:([A-Za-z]+):)?(?:"([^"]*)"|(\S*))')
 _COMPARISONS = {">=": operator.ge, "<=": operator.le, ">": operator.gt, "<": operator.lt}
 
-_TEXT_QUALIFIERS = ("is", "state", "author", "assignee", "language", "user", "fork", "repo")
+# Each text qualifier with the columns of which one must equal its value.
+_TEXT_QUALIFIERS = {
+    "is": ("is", "state"),
+    "repo": ("repo", "full_name"),
+    **{name: (name,) for name in ("state", "author", "assignee", "language", "user", "fork")},
+}
+_IS_VALUES = dict.fromkeys(["repository", "commit", "issue", "pr", "user", "label", "open", "closed"])
 _LIST_QUALIFIERS = ("label", "topic")
-_RANGE_QUALIFIERS = {"stars": int, "comments": int, "created": date.fromisoformat}
+_RANGE_QUALIFIERS = {
+    **dict.fromkeys(["stars", "forks", "comments"], int),
+    **dict.fromkeys(["created", "updated", "pushed"], date.fromisoformat),
+}
+_OF_REPOSITORY = {
+    "full_name": "full_name",
+    "user": "owner_login",
+    "language": "language",
+    "topic": "topics",
+    "fork": "is_fork",
+    "stars": "stargazers_count",
+    "forks": "forks_count",
+    "pushed": "pushed_at",
+}
 
 # The customary BM25 constants: how fast repeats of a word stop counting, and how much length matters.
 _SATURATION = 1.2
@@ -64,11 +88,15 @@ class Search:
     excluded: set[str]
 
 
-def searchable_items(events: DataFrame, deliveries: DataFrame) -> DataFrame:
+def searchable_items(events: DataFrame, deliveries: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Everything that can be found: ``item_id, title, text`` and one column per qualifier."""
+    texts, times = ["name", "description"], {"created": "created_at", "updated": "updated_at"}
+    repositories = checkpoint(
+        current_repositories(deliveries, *texts, *times.values(), *_OF_REPOSITORY.values())
+    )
     kinds = [
-        _repository_items(deliveries),
-        _commit_items(events),
+        _items(repositories, "repository", ["repo_id"], "full_name", texts, repo="repo_id", **times),
+        _commit_items(events, max_commits=max_commits),
         _issue_items(events),
         _items(current_users(events), "user", key=["user_id"], title="login", texts=["login"]),
         _items(
@@ -80,11 +108,22 @@ def searchable_items(events: DataFrame, deliveries: DataFrame) -> DataFrame:
             repo="repo_id",
         ),
     ]
-    return reduce(lambda items, more: items.unionByName(more, allowMissingColumns=True), kinds)
+    items = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)
+    shared = repositories.select("repo_id", *_OF_REPOSITORY.values()).toDF("repo", *_OF_REPOSITORY)
+    return lookup(items, shared, ["repo"])
 
 
-def answer_searches(items: DataFrame, searches: Sequence[str]) -> DataFrame:
-    """All hits of every search string, most relevant first. One pass over the items serves them all."""
+def answer_searches(
+    items: DataFrame, searches: Sequence[str], sort: str = "score", order: str = "desc"
+) -> DataFrame:
+    """All hits of every search string. One pass over the items serves them all.
+
+    ``sort`` is the relevance ``score`` or any qualifier that takes comparisons. ``first_offset`` is
+    where the first keyword starts in an item's text.
+    """
+    sorted_by = choice("sort", sort, {name: name for name in ("score", *_RANGE_QUALIFIERS)})
+    direction = choice("order", order, {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last})
+    extra = [] if sort == "score" else [sorted_by]
     parsed = {search: parse_search(search) for search in searches}
     vocabulary = sorted(
         {word for search in parsed.values() for word in search.keywords | search.excluded}
@@ -100,11 +139,13 @@ def answer_searches(items: DataFrame, searches: Sequence[str]) -> DataFrame:
             "title",
             F.length("text").alias("length"),
             satisfied.alias("searches"),
+            "text",
         ),
         *(_occurrences(word).alias(name) for word, name in count_columns.items()),
+        *extra,
     )
     described, corpus = checkpoint_and_measure(
-        described,
+        described.withColumn("text", F.when(F.size("searches") > 0, F.col("text"))),
         n_items=F.count("*"),
         mean_length=F.avg("length"),
         **{name: F.count_if(F.col(name) > 0) for name in count_columns.values()},
@@ -118,10 +159,17 @@ def answer_searches(items: DataFrame, searches: Sequence[str]) -> DataFrame:
         )
         for text, search in parsed.items()
     ]
-    hits = described.withColumn("search", F.explode("searches"))
-    scored = hits.select("search", "kind", "item_id", "title", F.coalesce(*scores).alias("score"))
+    offsets = [
+        F.when(F.col("search") == text, keyword_offset("text", search.keywords).cast("bigint"))
+        for text, search in parsed.items()
+    ]
+    found = {"score": F.coalesce(*scores), "first_offset": F.coalesce(*offsets)}
+    hits = described.withColumn("search", F.explode("searches")).withColumns(found)
     return with_position(
-        scored, ["search"], [F.desc("score"), "kind", "item_id"], total="total_count"
+        hits.select("search", "kind", "item_id", "title", *found, *extra),
+        ["search"],
+        [direction(sorted_by), F.desc("score"), "kind", "item_id"],
+        total="total_count",
     )
 
 
@@ -129,16 +177,23 @@ def parse_search(search: str) -> Search:
     """Turn a search string into a condition on items."""
     conditions, keywords, excluded = [], set(), set()
     for negated, qualifier, quoted, plain in _TERM.findall(search):
-        value = quoted or plain
+        qualifier, value = qualifier.lower(), quoted or plain
+        if qualifier == "is":
+            choice("is", fold_keyword(value), _IS_VALUES)
+        if qualifier and not value:
+            raise ValueError(f"{qualifier}: has no value in {search!r}")
         if qualifier in _TEXT_QUALIFIERS:
-            condition = ascii_lower(F.col(qualifier).cast("string")) == fold_keyword(value)
+            columns = (F.col(name).cast("string") for name in _TEXT_QUALIFIERS[qualifier])
+            condition = any_of(ascii_lower(column) == fold_keyword(value) for column in columns)
         elif qualifier in _LIST_QUALIFIERS:
             condition = F.array_contains(
                 F.transform(qualifier, lambda name: ascii_lower(name)), fold_keyword(value)
             )
         elif qualifier in _RANGE_QUALIFIERS:
             condition = _in_range(qualifier, value)
-        elif phrase := split_words(f"{qualifier} {value}"):
+        elif qualifier:
+            raise ValueError(f"unknown qualifier {qualifier}: in {search!r}; quote it to search for it")
+        elif phrase := split_words(value):
             condition = all_of(F.array_contains("found", word) for word in phrase)
             if len(phrase) > 1:
                 condition &= has_phrase("text", phrase)
@@ -151,55 +206,25 @@ def parse_search(search: str) -> Search:
     return Search(all_of(conditions), keywords, excluded)
 
 
-def _repository_items(deliveries: DataFrame) -> DataFrame:
-    texts = ["name", "description"]
-    qualifiers = {
-        "user": "owner_login",
-        "language": "language",
-        "topic": "topics",
-        "fork": "is_fork",
-        "stars": "stargazers_count",
-    }
-    repositories = current_repositories(
-        deliveries, "full_name", "created_at", *texts, *qualifiers.values()
-    )
-    created = utc_day("created_at")
-    return _items(
-        repositories,
-        "repository",
-        ["repo_id"],
-        "full_name",
-        texts,
-        repo="repo_id",
-        created=created,
-        **qualifiers,
-    )
-
-
-def _commit_items(events: DataFrame) -> DataFrame:
-    commits = distinct_commits(events, "message", "author_name", "created_at")
+def _commit_items(events: DataFrame, max_commits: int | None) -> DataFrame:
+    commits = distinct_commits(events, "message", "author_name", "created_at", max_commits=max_commits)
     first_line = F.substring_index("message", "\n", 1)
-    qualifiers = {"repo": "repo_id", "author": "author_name", "created": utc_day("created_at")}
+    qualifiers = {"repo": "repo_id", "author": "author_name", "created": "created_at"}
     return _items(commits, "commit", ["repo_id", "sha"], first_line, ["message"], **qualifiers)
 
 
 def _issue_items(events: DataFrame) -> DataFrame:
-    issues = current_issues(
-        events, "title", "body", "state", "creator", "assignee", "labels", "comments", "opened_at"
-    )
-    qualifiers = {
-        "repo": "repo_id",
-        "author": "creator",
-        "label": "labels.name",
-        "created": utc_day("opened_at"),
-    }
+    qualifiers = {"author": "creator", "created": "opened_at", "updated": "updated_at"}
     qualifiers |= {name: name for name in ("state", "assignee", "comments")}
-    return _items(issues, "issue", ["repo_id", "number"], "title", ["title", "body"], **qualifiers)
+    texts, kind = ["title", "body"], F.when(F.col("is_pull"), "pr").otherwise("issue")
+    issues = last_issue_snapshots(events, *texts, *qualifiers.values(), "labels", "is_pull", "is_deleted")
+    qualifiers |= {"repo": "repo_id", "label": "labels.name"}
+    return _items(issues.where("NOT is_deleted"), kind, ["repo_id", "number"], "title", texts, **qualifiers)
 
 
 def _items(
     rows: DataFrame,
-    kind: str,
+    kind: Column | str,
     key: list[str],
     title: Column | str,
     texts: list[str],
@@ -216,7 +241,8 @@ def _items(
 
 
 def _in_range(qualifier: str, wanted: str) -> Column:
-    column, read = F.col(qualifier), _RANGE_QUALIFIERS[qualifier]
+    read = _RANGE_QUALIFIERS[qualifier]
+    column = F.col(qualifier) if read is int else utc_day(qualifier)
     for sign, compare in _COMPARISONS.items():
         if wanted.startswith(sign):
             return compare(column, read(wanted.removeprefix(sign)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from repoledger.functions.json_fields import boolean, length, text
 from repoledger.functions.text import ascii_lower
 from repoledger.functions.times import utc_day, utc_hour, utc_month, week_start, weekday
-from repoledger.operators.commits import MASTER, commits_taken, distinct_commits
+from repoledger.operators.commits import MASTER, MAX_COMMITS_PER_PUSH, commits_taken, distinct_commits
 from repoledger.operators.ranking import scan_in_order
 from repoledger.reports.pulls import merged_pulls
 from repoledger.sources.events import in_repositories, read_events
@@ -19,9 +19,9 @@ WEEKS_PER_YEAR = 52
 WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 
 
-def contributors(events: DataFrame) -> DataFrame:
+def contributors(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Every repository's commit authors, known by lower-case email or else by name, most active first."""
-    commits = distinct_commits(events, "author_email", "author_name")
+    commits = distinct_commits(events, "author_email", "author_name", max_commits=max_commits)
     author = F.coalesce(F.nullif(ascii_lower("author_email"), F.lit("")), "author_name", F.lit(""))
     counts = commits.groupBy("repo_id", author.alias("author")).agg(
         F.count("*").alias("contributions")
@@ -35,9 +35,9 @@ def contributors(events: DataFrame) -> DataFrame:
     )
 
 
-def contributor_weeks(events: DataFrame) -> DataFrame:
+def contributor_weeks(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Each user's pushed commits and merged lines per repository and week, with their commit ``total``."""
-    pushed = distinct_commits(events, "actor_id", "created_at").select(
+    pushed = distinct_commits(events, "actor_id", "created_at", max_commits=max_commits).select(
         "repo_id",
         F.col("actor_id").alias("user_id"),
         F.col("created_at").alias("at"),
@@ -62,20 +62,20 @@ def contributor_weeks(events: DataFrame) -> DataFrame:
     )
 
 
-def commits_by_weekday(events: DataFrame, as_of: datetime) -> DataFrame:
+def commits_by_weekday(events: DataFrame, as_of: datetime, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Commits per repository, week and weekday over the last 52 whole weeks. Quiet weeks have no row."""
     per_day = [
         F.count_if(weekday("day") == index).alias(name) for index, name in enumerate(WEEKDAYS)
     ]
-    commits = _commits_of_last_year(events, as_of)
+    commits = _commits_of_last_year(events, as_of, max_commits=max_commits)
     return commits.groupBy("repo_id", week_start("day").alias("week")).agg(
         *per_day, F.count("*").alias("total")
     )
 
 
-def owner_participation(events: DataFrame, as_of: datetime) -> DataFrame:
+def owner_participation(events: DataFrame, as_of: datetime, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """All commits, and those that the owner pushed, in each of the last 52 whole weeks, oldest first."""
-    commits = _commits_of_last_year(events, as_of, "actor_login", "repo_name")
+    commits = _commits_of_last_year(events, as_of, "actor_login", "repo_name", max_commits=max_commits)
     owner = F.when(F.col("repo_name").contains("/"), F.substring_index("repo_name", "/", 1))
     week_index = F.floor(F.datediff("day", F.lit(_start_of_last_year(as_of))) / 7).cast("int")
     counts = F.struct(
@@ -112,20 +112,20 @@ def weekly_line_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def commits_by_hour_of_week(events: DataFrame) -> DataFrame:
+def commits_by_hour_of_week(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Commits per repository, weekday (0 is Sunday) and hour, over all time."""
-    commits = distinct_commits(events, "created_at").dropna(subset="created_at")
+    commits = distinct_commits(events, "created_at", max_commits=max_commits).dropna(subset="created_at")
     slot = (weekday(utc_day("created_at")).alias("weekday"), utc_hour("created_at").alias("hour"))
     return commits.groupBy("repo_id", *slot).agg(F.count("*").alias("commits"))
 
 
-def monthly_report(events: DataFrame, hits: DataFrame) -> DataFrame:
+def monthly_report(events: DataFrame, hits: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
     """Activity and views per repository and month, with the change in master commits since the month before."""
     views = in_repositories(hits).where((F.col("kind") == "view") & F.col("ts").isNotNull())
     monthly_views = views.groupBy("repo_id", utc_month("ts").alias("month")).agg(
         F.count("*").alias("n_views")
     )
-    months = _monthly_activity(events).join(monthly_views, ["repo_id", "month"], "full").fillna(0)
+    months = _monthly_activity(events, max_commits=max_commits).join(monthly_views, ["repo_id", "month"], "full").fillna(0)
 
     in_order = Window.partitionBy("repo_id").orderBy("month")
     follows_directly = F.lag("month").over(in_order) == F.add_months("month", -1)
@@ -133,7 +133,7 @@ def monthly_report(events: DataFrame, hits: DataFrame) -> DataFrame:
     return months.withColumn("commits_change", F.col("master_commits") - month_before)
 
 
-def _monthly_activity(events: DataFrame) -> DataFrame:
+def _monthly_activity(events: DataFrame, max_commits: int | None) -> DataFrame:
     """Count per actor first, which yields both distinct counts without shuffling any event twice."""
     described = read_events(
         in_repositories(events),
@@ -151,7 +151,7 @@ def _monthly_activity(events: DataFrame) -> DataFrame:
         .groupBy("repo_id", utc_month("created_at").alias("month"), "actor_id")
         .agg(
             F.count("*").alias("n_events"),
-            F.sum(F.when(F.col("ref") == MASTER, commits_taken("n_listed"))).alias(
+            F.sum(F.when(F.col("ref") == MASTER, commits_taken("n_listed", max_commits))).alias(
                 "master_commits"
             ),
             F.bool_or(kind == "WatchEvent").alias("starred"),
@@ -176,9 +176,9 @@ def _start_of_last_year(as_of: datetime) -> date:
     return day - timedelta(days=day.isoweekday() % 7, weeks=WEEKS_PER_YEAR)
 
 
-def _commits_of_last_year(events: DataFrame, as_of: datetime, *fields: str) -> DataFrame:
+def _commits_of_last_year(events: DataFrame, as_of: datetime, *fields: str, max_commits: int | None) -> DataFrame:
     first_day = _start_of_last_year(as_of)
-    commits = distinct_commits(events, "created_at", *fields).withColumn(
+    commits = distinct_commits(events, "created_at", *fields, max_commits=max_commits).withColumn(
         "day", utc_day("created_at")
     )
     return commits.where(

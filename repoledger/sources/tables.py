@@ -18,6 +18,9 @@ SCHEMAS = {
     "hook_secrets": "hook_id BIGINT, secret STRING",
     "hook_store": "delivery_id STRING, received_at TIMESTAMP, event_name STRING, payload STRING",
     "repo_subscriptions": "user_id BIGINT, repo_id BIGINT, subscribed BOOLEAN, ignored BOOLEAN, created_at TIMESTAMP",
+    "saved_searches": (
+        "search_id BIGINT, kind STRING, query STRING, repo_id BIGINT, sort_by STRING, sort_order STRING"
+    ),
     "shard_counts": "repo_id BIGINT, repo_name STRING, day DATE, num_commits BIGINT, shard INT",
     "traffic_hits": (
         "repo_id BIGINT, ts TIMESTAMP, visitor_id BIGINT, kind STRING, path STRING, title STRING, referrer STRING"

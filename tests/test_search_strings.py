@@ -7,9 +7,10 @@ import math
 import pytest
 
 from repoledger.plans import discovery
+from repoledger.reports.saved_searches import answer_saved_searches
 from repoledger.reports.search_strings import answer_searches, parse_search, searchable_items
 from tests.building import NOON, delivered, event, frame, stored
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows
 
 
 def test_keywords_phrases_qualifiers_and_negation(spark):
@@ -31,6 +32,7 @@ def test_keywords_phrases_qualifiers_and_negation(spark):
         "language": "C",
         "stargazers_count": 12,
         "topics": ["fast"],
+        "pushed_at": NOON,
     }
     deliveries = delivered(
         spark, "label", {"repository": repository, "label": {"id": 5, "name": "cache"}}
@@ -41,18 +43,63 @@ def test_keywords_phrases_qualifiers_and_negation(spark):
         '"cache timeout"': {"issue"},
         "cache -timeout -is:label": {"repository"},
         'label:"help wanted" state:open comments:1..3': {"issue"},
-        "language:c topic:fast stars:>=12 -fork:true": {"repository"},
+        "language:c topic:fast stars:>=12 -fork:true": {"repository", "commit", "issue", "label"},
         "created:2019-06-01 repo:1": {"commit", "issue"},
-        "timeout:fix": {"commit"},
+        '"timeout:fix"': {"commit"},
+        "cache IS:Open -is:pr": {"issue"},
+        "timeout is:issue language:c pushed:>=2018-01-01 stars:>=12": {"issue"},
         "ann": {"user"},
     }
     found = {}
-    answers = answer_searches(searchable_items(events, deliveries), [*expected, "stars:>12"])
+    answers = answer_searches(searchable_items(events, deliveries), [*expected, "stars:>12", "pushed:<2019-06-01"])
     for search, kind in rows(answers.select("search", "kind")):
         found.setdefault(search, set()).add(kind)
     assert found == expected
 
 
+def test_hits_can_be_sorted_by_a_qualifier_and_tell_where_they_match(spark):
+    repositories = [(1, "a cache", 5), (2, "cache cache", None), (3, "my old cache", 2)]
+    snapshots = ({"repository": {"id": key, "name": name, "forks_count": n}} for key, name, n in repositories)
+    items = searchable_items(stored(spark), delivered(spark, "push", *snapshots))
+    hits = answer_searches(items, ["cache"], sort="forks", order="asc")
+    assert sorted(rows(hits.select("position", "item_id", "first_offset"))) == [(1, "3", 7), (2, "1", 2), (3, "2", 0)]
+
+
+def test_a_table_of_saved_searches(spark):
+    def issue(number, repo, **fields):
+        return event(number, "IssueCommentEvent", {"issue": {"number": number, **fields}}, repo)
+
+    events = stored(
+        spark,
+        issue(1, 1, title="Cache timeout", state="open", comments=1, labels=[{"name": "Help wanted"}]),
+        issue(2, 1, title="timeout of the cache cache", state="closed", comments=7, pull_request={}),
+        issue(3, 2, title="cache", state="open"),
+    )
+    repository = {"id": 1, "full_name": "Ann/Tool", "stargazers_count": 12, "pushed_at": NOON}
+    items = searchable_items(events, delivered(spark, "push", {"repository": repository}))
+    answers = {
+        ("issues", "CACHE", None, None, None): ["1:2", "1:1", "2:3"],
+        ("issues", "cache", None, "comments", "asc"): ["1:1", "1:2", "2:3"],
+        ("issues", "cache", 2, None, None): ["2:3"],
+        ("issues", '"cache timeout"\tlabel:"help wanted"', None, None, None): ["1:1"],
+        ("issues", "is:pr repo:ann/tool", None, None, None): ["1:2"],
+        ("issues", "-stars:>=12", None, None, None): ["2:3"],
+        ("issues", "is:open pushed:2019-06-01 -missing", None, None, None): ["1:1"],
+        ("repositories", "stars:>12", None, None, None): [],
+        ("users", "ann", 99, None, None): ["1"],
+    }
+    senseless = [None, " ", 'a "b', "a -", "color:red", "state:", "stars:1.5", "pushed:2019-02-30"]
+    invalid = [*(("issues", query) for query in senseless), ("users", "stars:1"), (None, "a"), ("code", "a")]
+    requests = [*answers, *((*request, None, None, None) for request in invalid)]
+    searches = frame(spark, [(key, *request) for key, request in enumerate(requests)], "saved_searches")
+    expected = []
+    for key, request in enumerate(requests):
+        hits = answers.get(request, [])
+        page = [(key, True, place, len(hits), hit) for place, hit in enumerate(hits[:2], 1)]
+        expected += page or [(key, request in answers, 0, 0, None)]
+    assert_same_rows(answer_saved_searches(items, searches, page_size=2).drop("title", "score"), expected)
+
+
 def test_scores_are_bm25(spark):
     texts = ["a a b", "a b", "a b c c c c", "b", "c"]
     items = frame(
@@ -82,7 +129,7 @@ def test_plain_keywords_find_the_same_commits_as_the_commit_search(spark, data_d
     assert sorted(rows(answers.select("item_id"))) == sorted(rows(commits)) != []
 
 
-@pytest.mark.parametrize("search", ["", "- ?", "stars:many"])
+@pytest.mark.parametrize("search", ["", "- ?", "stars:many", "cache color:red", "is:new", "state:"])
 def test_a_senseless_search_is_refused(spark, search):
     with pytest.raises(ValueError):
         parse_search(search)

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.llm.batches import whole_text
+from repoledger.scratch import save_and_measure
+
+_EXAMPLES_PER_TASK = 2500
 
 
 def is_held_out(n_folds: int, fold: int) -> Column:
@@ -14,26 +17,31 @@ def is_held_out(n_folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Give ``doc_id, text, label`` for at most ``max_examples`` ids, picked by a hash of the id.
+    """Give ``doc_id, text, label`` for the ids that :func:`pick_ids` picks."""
+    return with_texts(pick_ids(docs, labels, max_examples), docs)
+
+
+def pick_ids(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Give ``doc_id, label`` for the ``max_examples`` usable ids with the smallest hashes.
 
     ``labels`` has ``doc_id, label``. Labels other than 0 and 1, and ids that are null, absent from
     ``docs`` or labelled both ways, are ignored. So are ids with more than one row in ``docs``, whose
-    label could belong to either text. The picked ids are broadcast, so no text is shuffled.
+    label could belong to either text.
     """
     present = docs.select("doc_id", F.lit(None).cast("int").alias("label"))
     given = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
-    picked = (
-        present.union(given)
-        .where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(
-            F.min("label").alias("label"),
-            F.expr("min(label) = max(label) AND count_if(label IS NULL) = 1").alias("is_usable"),
-        )
-        .where("is_usable")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
-        "doc_id", whole_text(), "label"
-    )
+    is_usable = F.expr("min(label) = max(label) AND count_if(label IS NULL) = 1")
+    ids = present.union(given).where("doc_id IS NOT NULL").groupBy("doc_id")
+    judged = ids.agg(F.min("label").alias("label"), is_usable.alias("is_usable"))
+    usable, counted = save_and_measure(judged.where("is_usable").drop("is_usable"), n=F.count("*"))
+    # A limit gathers its rows in one task, so the ids that are far from making it are dropped first.
+    ticket, share = F.xxhash64("doc_id"), (2 * max_examples + 100) / max(counted["n"], 1)
+    return usable.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket).limit(max_examples)
+
+
+def with_texts(picked: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the texts to a bounded sample of ids. These are broadcast, so no other text is shuffled."""
+    picked, counted = save_and_measure(picked, n=F.count("*"))
+    found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    n_tasks = 1 + counted["n"] // _EXAMPLES_PER_TASK
+    return found.select("doc_id", whole_text(), "label").repartition(n_tasks)

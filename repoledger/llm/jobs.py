@@ -76,7 +76,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES
     sizes, _ = save_and_measure(docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32")))
     assignment = sharding.assign_shards(sizes, sharding.equal_text_links(docs), n_shards=40)
-    return sizes.join(assignment.drop("size"), "doc_id").select(
+    places = assignment.select(F.col("doc_id").alias("placed_id"), "shard", "slot")
+    return sizes.join(places, F.expr("doc_id <=> placed_id")).select(
         *sizes.columns,
         F.lit("bytes").alias("law"),
         "shard",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from repoledger.llm.batches import as_lists, map_texts, owners, share
 from repoledger.llm.calibration import sigmoid
-from repoledger.llm.examples import labelled_sample
+from repoledger.llm.examples import pick_ids, with_texts
 from repoledger.llm.text_counts import SYMBOLS, count_text
 from repoledger.llm.words import spaced_words
 
@@ -77,15 +77,15 @@ def train(
     fitted to those few numbers per example. ``prior`` replaces the estimate where it is known.
     Without trusted documents nothing can be learned, and every text scores one half.
     """
-    trusted = labelled_sample(docs, trusted_ids.select("doc_id", F.lit(1).alias("label")), max_examples)
-    unlabelled = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), max_examples)
+    trusted = pick_ids(docs, trusted_ids.select("doc_id", F.lit(1).alias("label")), max_examples)
+    unlabelled = pick_ids(docs, docs.select("doc_id", F.lit(0).alias("label")), max_examples)
 
     def as_rows(texts: pa.Array) -> pa.Array:
         return as_lists(describe(texts).ravel(), np.arange(len(texts) + 1) * _N_FEATURES)
 
     described = map_texts(docs.sparkSession, as_rows, "array<float>").alias("features")
-    examples = trusted.union(unlabelled).select(F.xxhash64("doc_id").alias("ticket"), "label", described)
-    table = examples.toArrow().sort_by("ticket")
+    examples = with_texts(trusted.union(unlabelled), docs).withColumn("ticket", F.xxhash64("doc_id"))
+    table = examples.select("ticket", "label", described).toArrow().sort_by("ticket")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     return fit(features, table["label"].to_numpy() == 1, table["ticket"].to_numpy() % 2, prior)
 

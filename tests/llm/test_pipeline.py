@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from repoledger.llm.__main__ import main
 from tests.llm.corpora import document_rows, junk, prose
 
 
@@ -47,3 +48,9 @@ def test_every_stage_drops_its_own_kind_of_document(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [], [])).collect() == []
+
+
+def test_a_single_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ["Released under the MIT License."], [], [])
+    main(["license_scan", data_dir, "--output", str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).first().license == "MIT"

@@ -81,7 +81,8 @@ def only_members(column: str, keys: Iterable[str]) -> Column:
     members = let_sql("tokens", tokens, let_sql("cuts", cuts, between_cuts))
     named = f"transform({members}, text -> (get(json_object_keys('{{' || text || '}}'), 0) AS key, text AS text))"
     chosen = ", ".join(
-        f"try_element_at(filter(named, one -> one.key = {sql_literal(key)}), -1).text" for key in keys
+        f"try_element_at(filter(named, one -> one.key = {sql_literal(key)}), -1).text"
+        for key in keys
     )
     kept = rf"array_join(filter(array({chosen}), text -> text NOT RLIKE r':\s*null\s*\z'), ',')"
     return F.expr(let_sql("named", named, f"'{{' || {kept} || '}}'"))

@@ -106,7 +106,10 @@ def count_daily_from_events(
         n_listed=length("commits"),
     )
     counted = pushes.withColumns(
-        {"repo_name": _cut("repo_name", name_length), "n_taken": commits_taken("n_listed", max_commits)}
+        {
+            "repo_name": _cut("repo_name", name_length),
+            "n_taken": commits_taken("n_listed", max_commits),
+        }
     )
     return _count_daily(
         counted.where(F.col("n_taken") > 0), ref, F.sum("n_taken"), F.col("event_id")

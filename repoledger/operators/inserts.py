@@ -30,7 +30,9 @@ def new_rows(
     than ``broadcast_bytes``, the stored keys are filtered where they lie and never shuffled.
     Repeats are found from the keys alone, and only their rows go through the tie-break.
     """
-    key_bytes, is_repeated = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY, F.col("count") > 1
+    key_bytes, is_repeated = (
+        F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY, F.col("count") > 1
+    )
     keys, measured = checkpoint_and_measure(
         arrivals.groupBy(key).count(),
         lowest=F.min(key),

@@ -112,7 +112,9 @@ def top_rows(
     """
     if total:
         rows = checkpoint(rows)
-    candidates = rows if limit < _LARGEST_PUSHED_LIMIT else _best_of_each_lane(rows, by, order, limit)
+    candidates = (
+        rows if limit < _LARGEST_PUSHED_LIMIT else _best_of_each_lane(rows, by, order, limit)
+    )
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     best = candidates.withColumn("position", position).where(F.col("position") <= limit)
     if total:

@@ -77,10 +77,14 @@ def related_classes(classes: DataFrame, min_common: int) -> DataFrame:
     members = described.select("*", F.posexplode("record").alias("place", "user")).drop("record")
     members = checkpoint(members.withColumn("left", F.col("length") - F.col("place")))
     probing = members.where(F.col("left") >= F.col("needed"))
-    indexed = _as_other(members.where(F.col("left") >= min_common)).withColumnRenamed("other_user", "user")
+    indexed = _as_other(
+        members.where(F.col("left") >= min_common)
+    ).withColumnRenamed("other_user", "user")
 
     n_differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in bitmap)
-    at_most = F.least("left", "other_left", F.expr(f"(length + other_length - ({n_differing})) DIV 2"))
+    at_most = F.least(
+        "left", "other_left", F.expr(f"(length + other_length - ({n_differing})) DIV 2")
+    )
     may_reach = at_most >= F.col("floor") * (F.col("size") + F.col("other_size") - at_most)
     meetings = spread_join(probing, indexed, ["user"]).where(may_reach & (at_most >= min_common))
     return meetings.select("item", "other").distinct()
@@ -106,7 +110,9 @@ def _lookalikes(profiles: DataFrame, limit: int) -> DataFrame:
     """``item, other`` within small, overlapping blocks of items whose records sort next to each other."""
     order = ("record", "size", "item")
     in_order = profiles.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = in_order.selectExpr("item", f"monotonically_increasing_id() DIV {limit + 1:d} AS half")
+    numbered = in_order.selectExpr(
+        "item", f"monotonically_increasing_id() DIV {limit + 1:d} AS half"
+    )
     meetings = _meetings(numbered.selectExpr("item", "explode(array(half, half + 1)) AS user"))
     return meetings.where(F.col("item") != F.col("other")).select("item", "other")
 
@@ -114,7 +120,9 @@ def _lookalikes(profiles: DataFrame, limit: int) -> DataFrame:
 def _mark_prolific(uses: DataFrame, prolific_above: int) -> DataFrame:
     """Add ``n_items`` to the rows of prolific users; it is null for ordinary ones."""
     counts = uses.groupBy("user").agg(F.count("*").alias("n_items"))
-    return uses.join(broadcast_if_few(counts.where(F.col("n_items") > prolific_above)), "user", "left")
+    return uses.join(
+        broadcast_if_few(counts.where(F.col("n_items") > prolific_above)), "user", "left"
+    )
 
 
 def _profiles(marked: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def typed_payloads(records: DataFrame, event_type: str) -> DataFrame:
     parsed = with_parsed(records.where(F.col("type") == event_type), "parsed", F.expr(parse))
     # Inside a lambda the hundreds of fields are interpreted, which beats compiling them per table.
     converted = let_sql("written", "parsed", _converted_sql("written", schema, ""))
-    n_written, n_read = (let_sql("root", name, _n_times_sql("root", schema)) for name in ("parsed", "typed"))
+    n_written, n_read = (
+        let_sql("root", name, _n_times_sql("root", schema)) for name in ("parsed", "typed")
+    )
     return with_parsed(parsed, "typed", F.expr(converted)).selectExpr(
         "origin",
         "record_id",
@@ -137,12 +139,16 @@ def _converted_sql(value: str, data_type: DataType, path: str | None) -> str:
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
         if path is not None:
             salvaged = salvaged_array_sql("payload", path[1:], _as_written(data_type.elementType))
-            value = f"coalesce({value}, CASE WHEN written.{DAMAGED} IS NOT NULL THEN {salvaged} END)"
+            value = (
+                f"coalesce({value}, CASE WHEN written.{DAMAGED} IS NOT NULL THEN {salvaged} END)"
+            )
         return f"transform({value}, item -> {_converted_sql('item', data_type.elementType, None)})"
     if not isinstance(data_type, StructType):
         return value
     members = {
-        one.name: _converted_sql(f"entity.`{one.name}`", one.dataType, None if path is None else f"{path}.{one.name}")
+        one.name: _converted_sql(
+            f"entity.`{one.name}`", one.dataType, None if path is None else f"{path}.{one.name}"
+        )
         for one in data_type
     }
     if all(member.startswith("entity.") for member in members.values()):

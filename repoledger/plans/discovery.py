@@ -67,7 +67,8 @@ def search_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of hits, and their total, for every search that users have saved."""
     events, deliveries, searches = (
-        load_table(spark, data_dir, name) for name in ("event_store", "hook_store", "saved_searches")
+        load_table(spark, data_dir, name)
+        for name in ("event_store", "hook_store", "saved_searches")
     )
     return answer_saved_searches(searchable_items(events, deliveries), searches)
 

@@ -27,7 +27,12 @@ def check_relations(pairs: DataFrame, events: DataFrame) -> DataFrame:
     return (
         related.union(asked)
         .groupBy(_PAIR)
-        .agg(*(F.bool_or(F.col("kind") == kind).alias(name) for name, kind in (flags | {"is_asked": "asked"}).items()))
+        .agg(
+            *(
+                F.bool_or(F.col("kind") == kind).alias(name)
+                for name, kind in (flags | {"is_asked": "asked"}).items()
+            )
+        )
         .where("is_asked")
         .drop("is_asked")
     )
@@ -40,8 +45,12 @@ def team_repositories(deliveries: DataFrame) -> DataFrame:
     """
     teams, repositories = current_teams(deliveries), current_repositories(deliveries, "full_name")
     to_children = parent_links(teams).selectExpr("parent AS node", "node AS parent")
-    inherited = pass_to_ancestors(_grants(deliveries, teams).withColumnRenamed("repo_id", "item"), to_children)
-    named = lookup(inherited.withColumnRenamed("item", "repo_id"), repositories, ["repo_id"], "inner")
+    inherited = pass_to_ancestors(
+        _grants(deliveries, teams).withColumnRenamed("repo_id", "item"), to_children
+    )
+    named = lookup(
+        inherited.withColumnRenamed("item", "repo_id"), repositories, ["repo_id"], "inner"
+    )
     ranked = with_position(named, ["node"], [F.asc_nulls_last("full_name"), "repo_id"])
     without_any = teams.join(ranked.where("position = 1"), "node", "left_anti").select("node")
     return ranked.unionByName(without_any, allowMissingColumns=True).selectExpr(
@@ -55,9 +64,14 @@ def repository_access(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     teams = current_teams(deliveries)
     grants = _grants(deliveries, teams).withColumnRenamed("node", "team_id")
     through_teams = spread_join(team_members(deliveries, teams), grants, ["team_id"])
-    team_level = F.expr(f"CASE permission WHEN 'admin' THEN {_ADMIN} WHEN 'push' THEN {_WRITE} ELSE {_READ} END")
+    team_level = F.expr(
+        f"CASE permission WHEN 'admin' THEN {_ADMIN} WHEN 'push' THEN {_WRITE} ELSE {_READ} END"
+    )
     routes = {
-        "as_owner": (repositories.where("owner_type = 'User'").withColumnRenamed("owner_id", "user_id"), _ADMIN),
+        "as_owner": (
+            repositories.where("owner_type = 'User'").withColumnRenamed("owner_id", "user_id"),
+            _ADMIN,
+        ),
         "as_collaborator": (user_relations(events, ["collaborator"]), _WRITE),
         "via_team": (through_teams, team_level),
     }
@@ -80,5 +94,7 @@ def repository_access(deliveries: DataFrame, events: DataFrame) -> DataFrame:
 
 def _grants(deliveries: DataFrame, teams: DataFrame) -> DataFrame:
     """``node, repo_id, permission`` for every repository that was added to an existing team."""
-    added = read_deliveries(deliveries, "team_add", node=integer("team.id")).select("node", "repo_id")
+    added = (
+        read_deliveries(deliveries, "team_add", node=integer("team.id")).select("node", "repo_id")
+    )
     return lookup(added.dropna().distinct(), teams.drop("parent"), ["node"], "inner")

@@ -68,7 +68,9 @@ def id_cursors(events: DataFrame) -> DataFrame:
     )
 
 
-def events_behind_cursor(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def events_behind_cursor(
+    events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """The events that an id cursor skips for good, with the commit rows lost. Only these are parsed."""
     cursors = broadcast_if_few(id_cursors(events))
     late = events.join(cursors, "ingest_batch").where(F.col("event_id") <= F.col("cursor_id"))

@@ -284,9 +284,13 @@ def list_milestones(deliveries: DataFrame, state: str = "open") -> DataFrame:
     )
 
 
-def issue_references(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def issue_references(
+    events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """The numbers that commit messages refer to, whether they close them, and what the numbers are."""
-    commits = unnest_commits(in_repositories(events), "sha", "message", "created_at", max_commits=max_commits)
+    commits = unnest_commits(
+        in_repositories(events), "sha", "message", "created_at", max_commits=max_commits
+    )
     referring = commits.where(F.col("sha").isNotNull() & F.col("message").contains("#"))
     patterns = {"refers": _REFERENCE, "closes": _CLOSING_REFERENCE}
     found = referring.withColumns(

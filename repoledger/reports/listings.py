@@ -47,7 +47,9 @@ class RepositoryOrder:
         else:
             filled = {"time": sort_key(F.unix_micros(column), self.direction or "desc")}
         types = {"time": "bigint", "rising_name": "string", "falling_name": "string"}
-        return F.struct(*(filled.get(name, F.lit(None)).cast(types[name]).alias(name) for name in types))
+        return F.struct(
+            *(filled.get(name, F.lit(None)).cast(types[name]).alias(name) for name in types)
+        )
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,9 @@ def account_repositories(
     repositories = checkpoint(
         current_repositories(deliveries, *shown, "updated_at", "owner_id", "is_fork", "is_private")
     )
-    members = user_relations(events, ["collaborator"]).selectExpr("repo_id", "user_id AS account_id")
+    members = user_relations(events, ["collaborator"]).selectExpr(
+        "repo_id", "user_id AS account_id"
+    )
     is_own = F.col("account_id").eqNullSafe(F.col("owner_id"))
     held = (
         lookup(members, repositories, ["repo_id"], "inner")
@@ -117,20 +121,36 @@ def starred_repositories(
     no delivery describes goes by its name in the star's last event.
     """
     orders = orders or {"position": RepositoryOrder()}
-    starring = read_events(in_repositories(events), "actor_id", "created_at", "repo_name", types=["WatchEvent"])
+    starring = read_events(
+        in_repositories(events), "actor_id", "created_at", "repo_name", types=["WatchEvent"]
+    )
     stars = (
         starring.dropna(subset="actor_id")
         .groupBy(F.col("actor_id").alias("user_id"), "repo_id")
-        .agg(F.min("created_at").alias("created_at"), F.max_by("repo_name", "event_id").alias("seen_as"))
+        .agg(
+            F.min("created_at").alias("created_at"),
+            F.max_by("repo_name", "event_id").alias("seen_as"),
+        )
+    )
+    repositories = current_repositories(
+        deliveries, "full_name", "pushed_at", "updated_at", with_gone=True
     )
-    repositories = current_repositories(deliveries, "full_name", "pushed_at", "updated_at", with_gone=True)
     name = F.when(F.col("is_gone").isNull(), F.col("seen_as")).otherwise(F.col("full_name"))
-    listed = lookup(stars, repositories, ["repo_id"]).where(is_not("is_gone", True)).withColumn("full_name", name)
+    listed = (
+        lookup(stars, repositories, ["repo_id"])
+        .where(is_not("is_gone", True))
+        .withColumn("full_name", name)
+    )
     asked = {column: (F.lit(True), order.sort_key()) for column, order in orders.items()}
-    positions = (F.max(F.when(F.col("request") == column, F.col("position"))).alias(column) for column in orders)
+    positions = (
+        F.max(F.when(F.col("request") == column, F.col("position"))).alias(column)
+        for column in orders
+    )
     return (
         _ranked(rows_per_request(listed, asked), "user_id")
-        .groupBy("user_id", "repo_id", "full_name", F.col("created_at").alias("starred_at"), "pushed_at")
+        .groupBy(
+            "user_id", "repo_id", "full_name", F.col("created_at").alias("starred_at"), "pushed_at"
+        )
         .agg(*positions)
     )
 
@@ -153,7 +173,9 @@ def organization_issues(
     listed = checkpoint(rows_per_request(issues, asked))
     one_list = ("request", "org_id", "user_id")
     lists = (
-        _for_each_user(listed.where(F.col("request") == name), request.filter, events, subscriptions)
+        _for_each_user(
+            listed.where(F.col("request") == name), request.filter, events, subscriptions
+        )
         .select(*one_list, *ISSUE_KEY, "sort_key", "title", "state")
         .dropna(subset="user_id")
         for name, request in requests.items()
@@ -170,17 +192,26 @@ def _for_each_user(
     if role == "subscribed":
         if subscriptions is None:
             raise ValueError("the filter subscribed needs a table of subscriptions")
-        return spread_join(issues, subscriptions.select("user_id", "repo_id").distinct(), ["repo_id"])
+        return spread_join(
+            issues, subscriptions.select("user_id", "repo_id").distinct(), ["repo_id"]
+        )
     if role == "mentioned":
         logins = issues.withColumn("login", F.explode(F.array_distinct(mentions("body"))))
-        return lookup(logins, current_users(events).withColumn("login", ascii_lower("login")), ["login"], "inner")
+        return lookup(
+            logins,
+            current_users(events).withColumn("login", ascii_lower("login")),
+            ["login"],
+            "inner",
+        )
     assignees = F.concat(F.array("assignee_id"), F.coalesce("assignee_ids.id", F.array()))
     users = {
         "assigned": F.explode(F.array_distinct(assignees)),
         "created": F.col("creator_id"),
         "all": F.lit(0).cast("bigint"),
     }
-    return issues.withColumn("user_id", choice("filter", role, users | dict.fromkeys(["mentioned", "subscribed"])))
+    return issues.withColumn(
+        "user_id", choice("filter", role, users | dict.fromkeys(["mentioned", "subscribed"]))
+    )
 
 
 def _ranked(listed: DataFrame, holder: str) -> DataFrame:

@@ -48,13 +48,17 @@ def fork_networks(events: DataFrame) -> DataFrame:
     return members.select(*forks.columns, "network_size")
 
 
-def commit_sharing_groups(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def commit_sharing_groups(
+    events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Group repositories that share a commit, directly or through others, under their lowest id.
 
     Each repository is linked only to the lowest holder of each of its shas, which connects the
     same groups as linking all holders to each other would. ``n_shared`` counts its shared shas.
     """
-    commits = unnest_commits(in_repositories(events), "sha", max_commits=max_commits).where(F.col("sha") != "")
+    commits = unnest_commits(
+        in_repositories(events), "sha", max_commits=max_commits
+    ).where(F.col("sha") != "")
     holdings = checkpoint(commits.select("sha", "repo_id").distinct())
     holders = holdings.groupBy("sha").agg(
         F.min("repo_id").alias("other"), F.count("*").alias("n_holders")

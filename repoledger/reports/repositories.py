@@ -77,7 +77,9 @@ def current_repositories(deliveries: DataFrame, *fields: str, with_gone: bool =
         n_snapshots=F.count("*"),
     )
     is_gone = F.expr("event_name = 'repository' AND action <=> 'deleted'").alias("is_gone")
-    known = current.select("repo_id", *fields, F.col("received_at").alias("seen_at"), "n_snapshots", is_gone)
+    known = current.select(
+        "repo_id", *fields, F.col("received_at").alias("seen_at"), "n_snapshots", is_gone
+    )
     return known if with_gone else known.where("NOT is_gone").drop("is_gone")
 
 

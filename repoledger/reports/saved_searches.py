@@ -58,7 +58,9 @@ def answer_saved_searches(items: DataFrame, searches: DataFrame, page_size: int
     records = checkpoint(_with_tokens(items))
     wanted = valid.select("search_id", "kind", F.explode("tokens").alias("token"))
     postings = records.select("kind", "item_id", F.explode("tokens").alias("token"))
-    postings = checkpoint(lookup(postings, wanted.select("kind", "token").distinct(), ["kind", "token"], "left_semi"))
+    postings = checkpoint(
+        lookup(postings, wanted.select("kind", "token").distinct(), ["kind", "token"], "left_semi")
+    )
     frequencies = postings.groupBy("kind", "token").count()
     anchors = (
         lookup(wanted, frequencies, ["kind", "token"])
@@ -72,7 +74,11 @@ def answer_saved_searches(items: DataFrame, searches: DataFrame, page_size: int
     in_scope = F.col("repo_id").isNull() | (F.col("repo_id") == F.col("repo"))
     score = F.size(F.filter("words", lambda word: F.array_contains("keywords", word)))
     hits = paired.where(in_scope & F.forall("terms", _holds)).select(
-        "search_id", "item_id", "title", score.cast("bigint").alias("score"), _sort_key().alias("sort_key")
+        "search_id",
+        "item_id",
+        "title",
+        score.cast("bigint").alias("score"),
+        _sort_key().alias("sort_key"),
     )
     order = [F.asc_nulls_last("sort_key"), F.desc("score"), "item_id"]
     pages = top_rows(hits, ["search_id"], order, page_size, total="total_count")
@@ -86,7 +92,9 @@ def answer_saved_searches(items: DataFrame, searches: DataFrame, page_size: int
 def parse_requests(searches: DataFrame) -> DataFrame:
     """Replace ``query`` by its ``terms``, its ``keywords``, the ``tokens`` that hits need, and ``is_valid``."""
     query = F.coalesce(ascii_lower("query"), F.lit(""))
-    parsed = with_parsed(searches, "terms", F.transform(F.regexp_extract_all(query, F.lit(_TERM), 0), _term))
+    parsed = with_parsed(
+        searches, "terms", F.transform(F.regexp_extract_all(query, F.lit(_TERM), 0), _term)
+    )
     parsed = parsed.withColumn("repo_id", F.when(F.col("kind") != "users", F.col("repo_id")))
     plain = F.filter("terms", lambda term: ~term.negated)
     keywords = F.flatten(F.array_compact(plain.words))
@@ -107,7 +115,9 @@ def _term(written: Column) -> Column:
     qualifier = F.regexp_extract(written, "^-?([a-z]+):", 1)
     value = F.regexp_replace(written, '^-?(?:[a-z]+:)?"?|"', "")
     compared = F.regexp_replace(value, _COMPARISON, "")
-    is_number, is_day = compared.rlike(r"^[0-9]+\z"), compared.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    is_number, is_day = (
+        compared.rlike(r"^[0-9]+\z"), compared.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    )
     bound = F.when((qualifier == "stars") & is_number, compared.try_cast("bigint")).when(
         (qualifier == "pushed") & is_day, F.unix_date(compared.try_cast("date"))
     )
@@ -123,8 +133,14 @@ def _term(written: Column) -> Column:
 
 
 def _makes_sense(term: Column) -> Column:
-    is_known = any_of((F.col("kind") == kind) & term.qualifier.isin("", *names) for kind, names in QUALIFIERS.items())
-    return is_known & (term.facet.isNotNull() | term.bound.isNotNull() | (F.array_size(term.words) > 0))
+    is_known = any_of(
+        (F.col("kind") == kind) & term.qualifier.isin("", *names)
+        for kind, names in QUALIFIERS.items()
+    )
+    return (
+        is_known
+        & (term.facet.isNotNull() | term.bound.isNotNull() | (F.array_size(term.words) > 0))
+    )
 
 
 def _with_tokens(items: DataFrame) -> DataFrame:
@@ -136,17 +152,34 @@ def _with_tokens(items: DataFrame) -> DataFrame:
         *(F.concat(F.lit(f"{name}:"), ascii_lower(column)) for name, column in facets),
     )
     labels = F.transform("label", lambda label: F.concat(F.lit("label:"), ascii_lower(label)))
-    tokens = F.array_distinct(F.array_compact(F.concat("words", single, F.coalesce(labels, F.array()))))
+    tokens = F.array_distinct(
+        F.array_compact(F.concat("words", single, F.coalesce(labels, F.array())))
+    )
     kind = F.coalesce(*(F.when(F.col("is") == one, many) for one, many in _KIND_OF_ITEM.items()))
-    kept = ("item_id", "title", "words", "repo", "stars", "forks", "pushed", "comments", "created", "updated")
-    return items.withColumn("words", words("text")).select(kind.alias("kind"), tokens.alias("tokens"), *kept)
+    kept = (
+        "item_id",
+        "title",
+        "words",
+        "repo",
+        "stars",
+        "forks",
+        "pushed",
+        "comments",
+        "created",
+        "updated",
+    )
+    return items.withColumn("words", words("text")).select(
+        kind.alias("kind"), tokens.alias("tokens"), *kept
+    )
 
 
 def _holds(term: Column) -> Column:
     def spaced(listed: Column | str) -> Column:
         return F.concat_ws(" ", F.lit(""), listed, F.lit(""))
 
-    actual = F.when(term.qualifier == "stars", F.col("stars")).otherwise(F.unix_date(utc_day("pushed")))
+    actual = F.when(term.qualifier == "stars", F.col("stars")).otherwise(
+        F.unix_date(utc_day("pushed"))
+    )
     compares = (
         F.when(actual == term.bound, ~term.sign.isin("<", ">"))
         .when(actual > term.bound, term.sign.startswith(">"))
@@ -170,6 +203,9 @@ def _sort_key() -> Column:
         ("issues", "updated"): F.unix_micros("updated"),
     }
     value = F.coalesce(
-        *(F.when((F.col("kind") == kind) & (F.col("sort_by") == name), one) for (kind, name), one in values.items())
+        *(
+            F.when((F.col("kind") == kind) & (F.col("sort_by") == name), one)
+            for (kind, name), one in values.items()
+        )
     )
     return F.when(F.col("sort_order") == "asc", value).otherwise(reversed_key(value))

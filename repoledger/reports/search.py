@@ -33,9 +33,13 @@ def keyword_hits(rows: DataFrame, texts: Sequence[str], keywords: Sequence[str])
     return hits.select(*rows.columns, F.size("_found").cast("bigint").alias("score"))
 
 
-def find_commits(events: DataFrame, keywords: Sequence[str], max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def find_commits(
+    events: DataFrame, keywords: Sequence[str], max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Commits by their message, best match first. ``first_offset`` is where the first keyword starts."""
-    hits = keyword_hits(distinct_commits(events, "message", max_commits=max_commits), ["message"], keywords)
+    hits = keyword_hits(
+        distinct_commits(events, "message", max_commits=max_commits), ["message"], keywords
+    )
     first_offset = keyword_offset("message", keywords)
     located = hits.select(
         "repo_id", "sha", "event_id", "score", first_offset.cast("bigint").alias("first_offset")

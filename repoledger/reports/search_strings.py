@@ -57,7 +57,9 @@ _TEXT_QUALIFIERS = {
     "repo": ("repo", "full_name"),
     **{name: (name,) for name in ("state", "author", "assignee", "language", "user", "fork")},
 }
-_IS_VALUES = dict.fromkeys(["repository", "commit", "issue", "pr", "user", "label", "open", "closed"])
+_IS_VALUES = dict.fromkeys(
+    ["repository", "commit", "issue", "pr", "user", "label", "open", "closed"]
+)
 _LIST_QUALIFIERS = ("label", "topic")
 _RANGE_QUALIFIERS = {
     **dict.fromkeys(["stars", "forks", "comments"], int),
@@ -88,14 +90,18 @@ class Search:
     excluded: set[str]
 
 
-def searchable_items(events: DataFrame, deliveries: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def searchable_items(
+    events: DataFrame, deliveries: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Everything that can be found: ``item_id, title, text`` and one column per qualifier."""
     texts, times = ["name", "description"], {"created": "created_at", "updated": "updated_at"}
     repositories = checkpoint(
         current_repositories(deliveries, *texts, *times.values(), *_OF_REPOSITORY.values())
     )
     kinds = [
-        _items(repositories, "repository", ["repo_id"], "full_name", texts, repo="repo_id", **times),
+        _items(
+            repositories, "repository", ["repo_id"], "full_name", texts, repo="repo_id", **times
+        ),
         _commit_items(events, max_commits=max_commits),
         _issue_items(events),
         _items(current_users(events), "user", key=["user_id"], title="login", texts=["login"]),
@@ -192,7 +198,9 @@ def parse_search(search: str) -> Search:
         elif qualifier in _RANGE_QUALIFIERS:
             condition = _in_range(qualifier, value)
         elif qualifier:
-            raise ValueError(f"unknown qualifier {qualifier}: in {search!r}; quote it to search for it")
+            raise ValueError(
+                f"unknown qualifier {qualifier}: in {search!r}; quote it to search for it"
+            )
         elif phrase := split_words(value):
             condition = all_of(F.array_contains("found", word) for word in phrase)
             if len(phrase) > 1:
@@ -207,7 +215,9 @@ def parse_search(search: str) -> Search:
 
 
 def _commit_items(events: DataFrame, max_commits: int | None) -> DataFrame:
-    commits = distinct_commits(events, "message", "author_name", "created_at", max_commits=max_commits)
+    commits = distinct_commits(
+        events, "message", "author_name", "created_at", max_commits=max_commits
+    )
     first_line = F.substring_index("message", "\n", 1)
     qualifiers = {"repo": "repo_id", "author": "author_name", "created": "created_at"}
     return _items(commits, "commit", ["repo_id", "sha"], first_line, ["message"], **qualifiers)
@@ -217,9 +227,13 @@ def _issue_items(events: DataFrame) -> DataFrame:
     qualifiers = {"author": "creator", "created": "opened_at", "updated": "updated_at"}
     qualifiers |= {name: name for name in ("state", "assignee", "comments")}
     texts, kind = ["title", "body"], F.when(F.col("is_pull"), "pr").otherwise("issue")
-    issues = last_issue_snapshots(events, *texts, *qualifiers.values(), "labels", "is_pull", "is_deleted")
+    issues = last_issue_snapshots(
+        events, *texts, *qualifiers.values(), "labels", "is_pull", "is_deleted"
+    )
     qualifiers |= {"repo": "repo_id", "label": "labels.name"}
-    return _items(issues.where("NOT is_deleted"), kind, ["repo_id", "number"], "title", texts, **qualifiers)
+    return _items(
+        issues.where("NOT is_deleted"), kind, ["repo_id", "number"], "title", texts, **qualifiers
+    )
 
 
 def _items(

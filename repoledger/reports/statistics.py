@@ -35,7 +35,9 @@ def contributors(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PU
     )
 
 
-def contributor_weeks(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def contributor_weeks(
+    events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Each user's pushed commits and merged lines per repository and week, with their commit ``total``."""
     pushed = distinct_commits(events, "actor_id", "created_at", max_commits=max_commits).select(
         "repo_id",
@@ -62,7 +64,9 @@ def contributor_weeks(events: DataFrame, max_commits: int | None = MAX_COMMITS_P
     )
 
 
-def commits_by_weekday(events: DataFrame, as_of: datetime, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def commits_by_weekday(
+    events: DataFrame, as_of: datetime, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Commits per repository, week and weekday over the last 52 whole weeks. Quiet weeks have no row."""
     per_day = [
         F.count_if(weekday("day") == index).alias(name) for index, name in enumerate(WEEKDAYS)
@@ -73,9 +77,13 @@ def commits_by_weekday(events: DataFrame, as_of: datetime, max_commits: int | No
     )
 
 
-def owner_participation(events: DataFrame, as_of: datetime, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def owner_participation(
+    events: DataFrame, as_of: datetime, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """All commits, and those that the owner pushed, in each of the last 52 whole weeks, oldest first."""
-    commits = _commits_of_last_year(events, as_of, "actor_login", "repo_name", max_commits=max_commits)
+    commits = _commits_of_last_year(
+        events, as_of, "actor_login", "repo_name", max_commits=max_commits
+    )
     owner = F.when(F.col("repo_name").contains("/"), F.substring_index("repo_name", "/", 1))
     week_index = F.floor(F.datediff("day", F.lit(_start_of_last_year(as_of))) / 7).cast("int")
     counts = F.struct(
@@ -112,20 +120,30 @@ def weekly_line_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def commits_by_hour_of_week(events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def commits_by_hour_of_week(
+    events: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Commits per repository, weekday (0 is Sunday) and hour, over all time."""
-    commits = distinct_commits(events, "created_at", max_commits=max_commits).dropna(subset="created_at")
+    commits = (
+        distinct_commits(events, "created_at", max_commits=max_commits).dropna(subset="created_at")
+    )
     slot = (weekday(utc_day("created_at")).alias("weekday"), utc_hour("created_at").alias("hour"))
     return commits.groupBy("repo_id", *slot).agg(F.count("*").alias("commits"))
 
 
-def monthly_report(events: DataFrame, hits: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH) -> DataFrame:
+def monthly_report(
+    events: DataFrame, hits: DataFrame, max_commits: int | None = MAX_COMMITS_PER_PUSH
+) -> DataFrame:
     """Activity and views per repository and month, with the change in master commits since the month before."""
     views = in_repositories(hits).where((F.col("kind") == "view") & F.col("ts").isNotNull())
     monthly_views = views.groupBy("repo_id", utc_month("ts").alias("month")).agg(
         F.count("*").alias("n_views")
     )
-    months = _monthly_activity(events, max_commits=max_commits).join(monthly_views, ["repo_id", "month"], "full").fillna(0)
+    months = (
+        _monthly_activity(events, max_commits=max_commits)
+        .join(monthly_views, ["repo_id", "month"], "full")
+        .fillna(0)
+    )
 
     in_order = Window.partitionBy("repo_id").orderBy("month")
     follows_directly = F.lag("month").over(in_order) == F.add_months("month", -1)
@@ -176,7 +194,9 @@ def _start_of_last_year(as_of: datetime) -> date:
     return day - timedelta(days=day.isoweekday() % 7, weeks=WEEKS_PER_YEAR)
 
 
-def _commits_of_last_year(events: DataFrame, as_of: datetime, *fields: str, max_commits: int | None) -> DataFrame:
+def _commits_of_last_year(
+    events: DataFrame, as_of: datetime, *fields: str, max_commits: int | None
+) -> DataFrame:
     first_day = _start_of_last_year(as_of)
     commits = distinct_commits(events, "created_at", *fields, max_commits=max_commits).withColumn(
         "day", utc_day("created_at")

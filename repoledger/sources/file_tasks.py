@@ -60,7 +60,9 @@ def measure_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         stored, inflated = zip(*map(measure, batch["location"]), strict=True)
-        yield batch.assign(file_bytes=pd.array(stored, "Int64"), n_bytes=pd.array(inflated, "Int64"))
+        yield batch.assign(
+            file_bytes=pd.array(stored, "Int64"), n_bytes=pd.array(inflated, "Int64")
+        )
 
 
 def inflate_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -42,7 +42,10 @@ def match_pushes_with_results(
 
     pushed_at, reach = F.col("push.received_at"), F.expr(f"INTERVAL {minutes_apart:d} MINUTES")
     matches = [
-        *(F.col(f"push.{name}") == F.col(f"result.{name}") for name in ("repo_id", "sha", "slot", "lane")),
+        *(
+            F.col(f"push.{name}") == F.col(f"result.{name}")
+            for name in ("repo_id", "sha", "slot", "lane")
+        ),
         F.col("result.received_at").between(pushed_at - reach, pushed_at + reach),
     ]
     return (

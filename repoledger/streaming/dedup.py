@@ -62,7 +62,10 @@ class LateRowCounter(StreamingQueryListener):
         total = 0
         for run in runs:
             last_batch, n_rows = self._totals.get(UUID(run.runId), (-1, 0))
-            total += n_rows + sum(_n_late(batch) for batch in run.recentProgress if batch.batchId > last_batch)
+            total += (
+                n_rows
+                + sum(_n_late(batch) for batch in run.recentProgress if batch.batchId > last_batch)
+            )
         return total
 
     def onQueryProgress(self, event) -> None:

@@ -73,7 +73,9 @@ def follow_archives(
     def store(files: DataFrame, _: int | None = None) -> None:
         due = files.unionByName(unreadable_archives(warehouse)).dropDuplicates(["location"])
         if unreadable := add_archives(warehouse, due)[1]:
-            logger.warning("skipped %d unreadable archives, starting with %s", len(unreadable), unreadable[0])
+            logger.warning(
+                "skipped %d unreadable archives, starting with %s", len(unreadable), unreadable[0]
+            )
 
     if not (waiting := unreadable_archives(warehouse)).isEmpty():
         store(waiting)

@@ -28,7 +28,9 @@ from repoledger.warehouse.tables import ChangeTable
 class LiveTable(ABC):
     """A table and the progress of the stream that feeds it, both below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, sorted_by: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, sorted_by: Sequence[str]
+    ) -> None:
         self.table = ChangeTable(spark, f"{root}/changes", schema, self.combine, sorted_by)
         self._progress_dir = f"{root}/changes-progress"
 

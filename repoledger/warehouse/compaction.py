@@ -38,7 +38,10 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
 
 def compaction_steps(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> Iterator[str]:
     """Compact one table per step and give its name. The replaced folders stay."""
-    handled = [table.last_version() for table in (warehouse.commits, warehouse.daily_commits, warehouse.progress)]
+    handled = [
+        table.last_version()
+        for table in (warehouse.commits, warehouse.daily_commits, warehouse.progress)
+    ]
     for name, table in warehouse.tables.items():
         compact_table(table, target_bytes, handled if name in ("events", "commits") else ())
         warehouse.publish()
@@ -67,7 +70,11 @@ def compact_table(
 
     def stretch_of(write: Write) -> int | None:
         is_small = 2 * sum(sizes[write]) <= target_bytes * len(sizes[write])
-        return bisect_left(sorted(boundaries), write.version) if is_small or write in outgrown else None
+        return (
+            bisect_left(sorted(boundaries), write.version)
+            if is_small or write in outgrown
+            else None
+        )
 
     for stretch, group in groupby(sizes, stretch_of):
         run = list(group)
@@ -76,7 +83,9 @@ def compact_table(
             n_files = math.ceil(sum(sum(sizes[write]) for write in run) / target_bytes) or 1
             rows = table.read_writes(run[-1:] if isinstance(table, SnapshotTable) else run)
             if order := table.sorted_by:
-                table.rewrite(run, rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order))
+                table.rewrite(
+                    run, rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+                )
             else:
                 table.rewrite(run, rows.coalesce(n_files))
 

@@ -124,7 +124,9 @@ def add_archives(warehouse: Warehouse, files: DataFrame) -> tuple[dict[str, int]
 def unreadable_archives(warehouse: Warehouse) -> DataFrame:
     """``location, file_name, file_bytes`` of the files that were damaged whenever they were tried."""
     attempts = warehouse.archive_log.read().groupBy("location", "file_name")
-    outcomes = attempts.agg(F.max("file_bytes").alias("file_bytes"), F.count("n_bytes").alias("n_loads"))
+    outcomes = attempts.agg(
+        F.max("file_bytes").alias("file_bytes"), F.count("n_bytes").alias("n_loads")
+    )
     return outcomes.where("n_loads = 0").drop("n_loads")
 
 

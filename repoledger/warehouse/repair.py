@@ -49,7 +49,9 @@ def repair_warehouse(warehouse: Warehouse, ref: str = MASTER) -> Findings:
         _mend_commits(warehouse, findings.events)
     if not findings.days.isEmpty():
         daily, last = warehouse.daily_commits, warehouse.daily_commits.writes()[-1:]
-        corrections = findings.days.selectExpr(*DAILY_KEY, "repo_name", "n_missing - n_surplus AS num_commits")
+        corrections = findings.days.selectExpr(
+            *DAILY_KEY, "repo_name", "n_missing - n_surplus AS num_commits"
+        )
         daily.rewrite(last, daily.read_writes(last).unionByName(corrections))
     warehouse.publish()
     logger.info("mended %d events and days", n_findings)
@@ -58,10 +60,16 @@ def repair_warehouse(warehouse: Warehouse, ref: str = MASTER) -> Findings:
 
 def audit(warehouse: Warehouse, ref: str = MASTER) -> DataFrame:
     """How many commit rows each wrong event, and each wrong day, lacks and has too many."""
-    digest = F.xxhash64(*(F.struct(F.isnull(name), name) for name in warehouse.commits.schema.names))
-    expected = extract_commits(warehouse.events.read(), **warehouse.limits).withColumn("digest", digest)
+    digest = F.xxhash64(
+        *(F.struct(F.isnull(name), name) for name in warehouse.commits.schema.names)
+    )
+    expected = (
+        extract_commits(warehouse.events.read(), **warehouse.limits).withColumn("digest", digest)
+    )
     expected = checkpoint(
-        expected.select("repo_id", "event_id", "digest", "repo_name", "branch", "created_at", "ingest_batch")
+        expected.select(
+            "repo_id", "event_id", "digest", "repo_name", "branch", "created_at", "ingest_batch"
+        )
     )
     row = ("repo_id", "event_id", "digest")
     stored = warehouse.commits.read().withColumn("digest", digest)
@@ -69,9 +77,13 @@ def audit(warehouse: Warehouse, ref: str = MASTER) -> DataFrame:
     wrong_rows = rows.groupBy(*row).agg(F.sum("owed").alias("owed")).where("owed != 0")
 
     due = count_daily(expected, ref).selectExpr(*DAILY_KEY, "repo_name", "num_commits AS owed")
-    counts = due.union(warehouse.daily_commits.read().selectExpr(*DAILY_KEY, "repo_name", "-num_commits"))
+    counts = due.union(
+        warehouse.daily_commits.read().selectExpr(*DAILY_KEY, "repo_name", "-num_commits")
+    )
     # A day that is stored, and so owes a negative amount, keeps its stored name.
-    days = counts.groupBy(*DAILY_KEY).agg(F.min_by("repo_name", "owed").alias("repo_name"), F.sum("owed").alias("owed"))
+    days = counts.groupBy(*DAILY_KEY).agg(
+        F.min_by("repo_name", "owed").alias("repo_name"), F.sum("owed").alias("owed")
+    )
     return (
         wrong_rows.unionByName(days.where("owed != 0"), allowMissingColumns=True)
         .groupBy("repo_id", "event_id", "day", "repo_name")
@@ -94,5 +106,7 @@ def _mend_commits(warehouse: Warehouse, wrong_events: DataFrame) -> None:
             rows = commits.read_writes([write]).join(wrong, "event_id", "left_anti")
             if write == writes[-1]:
                 events = warehouse.events.read().join(wrong, "event_id", "left_semi")
-                rows = rows.unionByName(extract_commits(events, **warehouse.limits).select(rows.columns))
+                rows = rows.unionByName(
+                    extract_commits(events, **warehouse.limits).select(rows.columns)
+                )
             commits.rewrite([write], rows)

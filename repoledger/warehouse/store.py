@@ -115,7 +115,9 @@ class Warehouse:
 
 
 def _sum_daily(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("repo_id", "day").agg(*map(F.expr, _DAILY_TOTALS)).where("num_commits != 0")
+    return (
+        changes.groupBy("repo_id", "day").agg(*map(F.expr, _DAILY_TOTALS)).where("num_commits != 0")
+    )
 
 
 def _create_database(spark: SparkSession, name: str, folder: Folder) -> None:

@@ -137,7 +137,9 @@ class AppendTable:
             if self._remove_own(write.folder):
                 self._remove_own(_rewrite_notice(write))
                 self._replaced.remove(write)
-                if write.version not in versions and not self.folder.glob(f"version={write.version}/*"):
+                if write.version not in versions and not self.folder.glob(
+                    f"version={write.version}/*"
+                ):
                     self._remove_own(f"version={write.version}")
         return [f"{self.folder.path}/{write.folder}" for write in self._replaced]
 
@@ -155,7 +157,11 @@ class AppendTable:
         for marker in sorted(self.folder.glob(f"version=*/attempt=*/{_MARKER}*"), key=_numbers_in):
             folder, named = marker.split(f"/{_MARKER}")
             figures = {name: int(value) for name, value in _FIGURE.findall(named)}
-            self._note(Write(_numbers_in(folder)[0], folder, *map(figures.get, ("rows", "highest", "from"))))
+            self._note(
+                Write(
+                    _numbers_in(folder)[0], folder, *map(figures.get, ("rows", "highest", "from"))
+                )
+            )
         last = self._writes[-1].version if self._writes else BEFORE_FIRST_VERSION
         is_settled = all(version <= last for entry in entries for version in _numbers_in(entry)[:1])
         self._fingerprint = fingerprint if is_settled else None

@@ -114,7 +114,9 @@ def append_commits(
 
     Those are looked for only in the range of the arriving ids, and are never parsed.
     """
-    unseen = unseen_rows(events, commits.read_reaching, "event_id") if commits.versions() else events
+    unseen = (
+        unseen_rows(events, commits.read_reaching, "event_id") if commits.versions() else events
+    )
     commits.append(extract_commits(unseen, max_commits, name_length))
 
 
@@ -126,5 +128,9 @@ def add_daily_counts(daily: ChangeTable, version: int, delta: DataFrame) -> dict
     if n_keys and not is_first:
         earlier = daily.read_added(BEFORE_FIRST_VERSION, version - 1)
         in_reach = earlier.where(F.col("day").between(days()["first"], days()["last"]))
-        n_updated = daily.read_added(version - 1, version).join(in_reach, list(DAILY_KEY), "left_semi").count()
+        n_updated = (
+            daily.read_added(version - 1, version)
+            .join(in_reach, list(DAILY_KEY), "left_semi")
+            .count()
+        )
     return {"keys_inserted": n_keys - n_updated, "keys_updated": n_updated}

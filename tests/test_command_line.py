@@ -41,10 +41,16 @@ def test_lifted_limits_apply_to_new_loads_and_through_a_repair_to_old_ones(spark
     lifted = ["--max-commits", "all", "--name-length", "all"]
 
     def stored_commits():
-        return rows(Warehouse(spark, root).commits.read().selectExpr("count(*)", "max(length(repo_name))"))
+        return rows(
+            Warehouse(spark, root).commits.read().selectExpr("count(*)", "max(length(repo_name))")
+        )
 
     for number, options, expected in ((1, [], (51, 100)), (2, lifted, (111, 150))):
-        write_archive(cache, f"2019-06-01-{number}.json.gz", push(number, 60) | {"repo": {"id": 1, "name": "n" * 150}})
+        write_archive(
+            cache,
+            f"2019-06-01-{number}.json.gz",
+            push(number, 60) | {"repo": {"id": 1, "name": "n" * 150}},
+        )
         main(["load", str(cache), root, *options])
         assert stored_commits() == [expected]
     main(["repair", root, *lifted])

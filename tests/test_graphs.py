@@ -134,7 +134,9 @@ def test_neighbours_are_exact_whoever_counts_as_prolific(spark, min_common, prol
 
 
 @pytest.mark.parametrize(("n_users", "topic_size", "share"), [(30, 600, 0.25), (1200, 20, 0.04)])
-def test_few_pairs_are_compared_for_prolific_users_with_different_items(spark, monkeypatch, n_users, topic_size, share):
+def test_few_pairs_are_compared_for_prolific_users_with_different_items(
+    spark, monkeypatch, n_users, topic_size, share
+):
     chance, compared, related_classes = random.Random(5), [], similarity.related_classes
     uses = [
         ((user * topic_size + item) % 600, user)
@@ -148,7 +150,9 @@ def test_few_pairs_are_compared_for_prolific_users_with_different_items(spark, m
         return compared[0]
 
     monkeypatch.setattr(similarity, "related_classes", counting)
-    found = most_similar_items(frame(spark, uses, "item BIGINT, user BIGINT"), 5, 2, prolific_above=5)
+    found = most_similar_items(
+        frame(spark, uses, "item BIGINT, user BIGINT"), 5, 2, prolific_above=5
+    )
     assert_same_rows(found, five_nearest(uses, 2))
     assert compared[0].count() < share * 600**2
 

@@ -30,8 +30,12 @@ def data_files(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*.parquet") if "findings" not in path.parts}
 
 
-def test_compaction_keeps_rows_and_progress_even_after_a_stop(spark, tmp_path, stop_before_committing):
-    warehouse, onlooker = Warehouse(spark, str(tmp_path), "compacted"), Warehouse(spark, str(tmp_path))
+def test_compaction_keeps_rows_and_progress_even_after_a_stop(
+    spark, tmp_path, stop_before_committing
+):
+    warehouse, onlooker = (
+        Warehouse(spark, str(tmp_path), "compacted"), Warehouse(spark, str(tmp_path))
+    )
     for batch in range(1, 6):
         import_events(warehouse, stored(spark, push(10 - batch, 2), batch=batch))
         if batch <= 3:
@@ -72,12 +76,16 @@ def test_large_files_are_left_alone(spark, tmp_path):
     for size in (1, 1, 50_000, 1, 1):
         table.append(spark.range(size, numPartitions=1))
     compact_table(table, target_bytes=100_000)
-    assert [(write.first_version, write.version) for write in table.writes()] == [(1, 2), (3, 3), (4, 5)]
+    assert [
+        (write.first_version, write.version) for write in table.writes()
+    ] == [(1, 2), (3, 3), (4, 5)]
 
 
 def test_streams_fold_their_batches_and_still_ignore_replays(spark, tmp_path, configure):
     configure({BATCHES_SETTING: "2"})
-    warehouse, sessions = Warehouse(spark, str(tmp_path)), ActorSessions(spark, str(tmp_path / "sessions"))
+    warehouse, sessions = (
+        Warehouse(spark, str(tmp_path)), ActorSessions(spark, str(tmp_path / "sessions"))
+    )
     for batch_id in (0, 1, 2, 3, 3, 1):
         roll_up_batch(warehouse, stored(spark, push(batch_id)), batch_id)
         sessions.apply(stored(spark, push(batch_id)), batch_id)
@@ -98,8 +106,13 @@ def test_a_repair_mends_skipped_doubled_altered_and_stray_rows_once(spark, wareh
     daily.rewrite(daily.writes()[-1:], daily.read().withColumn("repo_id", F.lit(3)))
 
     findings = repair_warehouse(warehouse)
-    assert_same_rows(findings.events.select("event_id", "n_missing", "n_surplus"), [(5, 3, 0), (7, 1, 1), (9, 0, 2)])
-    assert_same_rows(findings.days.select("repo_id", "n_missing", "n_surplus"), [(2, 3, 0), (3, 0, 5)])
+    assert_same_rows(
+        findings.events.select("event_id", "n_missing", "n_surplus"),
+        [(5, 3, 0), (7, 1, 1), (9, 0, 2)],
+    )
+    assert_same_rows(
+        findings.days.select("repo_id", "n_missing", "n_surplus"), [(2, 3, 0), (3, 0, 5)]
+    )
     events = warehouse.events.read()
     assert_same_rows(commits.read(), rows(extract_commits(events).select(commits.schema.names)))
     assert_same_rows(daily.read(), rows(count_daily_from_events(events)))

@@ -17,7 +17,9 @@ from repoledger.sources.lines import decode_lines
 from tests.building import delivered, event, frame, stored
 from tests.comparing import assert_same_rows, rows
 
-CUT_PUSH = event(1, "PushEvent", {"commits": [{"sha": "a", "message": "cut \ud83d... 🚀"}]}, org=None)
+CUT_PUSH = event(
+    1, "PushEvent", {"commits": [{"sha": "a", "message": "cut \ud83d... 🚀"}]}, org=None
+)
 
 
 def texts(spark, *values: str):
@@ -28,7 +30,11 @@ def test_a_message_cut_inside_an_emoji_keeps_its_payload_everywhere(spark):
     decoded = decode_lines(texts(spark, json.dumps(CUT_PUSH))).select("event_id", "repo_id", "data")
     assert json.loads(decoded.first().data)["payload"] == CUT_PUSH["payload"]
     typed = typed_payloads(payload_records(decoded, delivered(spark, "push")), "PushEvent")
-    for commits in (extract_commits(decoded), head_commits(decoded), typed.selectExpr("inline(commits)")):
+    for commits in (
+        extract_commits(decoded),
+        head_commits(decoded),
+        typed.selectExpr("inline(commits)"),
+    ):
         assert rows(commits.select("sha", "message")) == [("a", "cut ?... 🚀")]
 
 
@@ -40,17 +46,22 @@ def test_only_real_halves_of_surrogate_pairs_are_replaced(spark):
 
 def test_kept_members_stay_exactly_as_written(spark):
     payload = r'{"x": [0.12345678901234567890123, 1e400, "\"},", {"id": null}], "y": null}'
-    lines = texts(spark, rf' {{"z": [1, 2], "payload":{payload},"id":1,"org":{{}},"org" : null }}', "{}")
+    lines = texts(
+        spark, rf' {{"z": [1, 2], "payload":{payload},"id":1,"org":{{}},"org" : null }}', "{}"
+    )
     kept = lines.select(only_members("line", ["id", "org", "payload"]))
     assert rows(kept) == [(rf'{{"id":1,"payload":{payload}}}',), ("{}",)]
 
 
 @pytest.mark.parametrize(
-    "rest", [',null],"closed":true} junk', ',null],"other":[null', ',{"_seal":"seal_"}]}', ',[]', "]}"]
+    "rest",
+    [',null],"closed":true} junk', ',null],"other":[null', ',{"_seal":"seal_"}]}', ',[]', "]}"],
 )
 def test_no_text_breaks_out_of_the_wrapper(spark, rest):
     line = texts(spark, '{"id":"2"}' + rest)
-    assert rows(decode_lines(line).select("event_id", "reason", object_members("line"))) == [(None, "not_object", None)]
+    assert rows(decode_lines(line).select("event_id", "reason", object_members("line"))) == [
+        (None, "not_object", None)
+    ]
     assert rows(texts(spark, '[{"id":"2"}]' + rest).select(array_elements("line"))) == [(None,)]
 
 
@@ -65,15 +76,23 @@ def test_typed_tables_read_times_like_every_other_job(spark):
         None: (None, False),
     }
     releases = [{"release": {"assets": [{"created_at": time}]}} for time in outcomes]
-    typed = typed_payloads(payload_records(stored(spark), delivered(spark, "release", *releases)), "ReleaseEvent")
-    assert rows(typed.selectExpr("release.assets[0].created_at", "is_damaged")) == list(outcomes.values())
+    typed = typed_payloads(
+        payload_records(stored(spark), delivered(spark, "release", *releases)), "ReleaseEvent"
+    )
+    assert rows(
+        typed.selectExpr("release.assets[0].created_at", "is_damaged")
+    ) == list(outcomes.values())
 
 
 def test_typed_tables_keep_links_and_whole_nested_users(spark):
     asset = {"browser_download_url": "https://forge.example/a.zip", "uploader": {"company": "Acme"}}
     release = {"release": {"html_url": "https://forge.example/r", "assets": [asset]}}
-    typed = typed_payloads(payload_records(stored(spark), delivered(spark, "release", release)), "ReleaseEvent")
-    found = typed.selectExpr("release.html_url", "inline(release.assets)", "sender IS NULL AS anonymous")
+    typed = typed_payloads(
+        payload_records(stored(spark), delivered(spark, "release", release)), "ReleaseEvent"
+    )
+    found = typed.selectExpr(
+        "release.html_url", "inline(release.assets)", "sender IS NULL AS anonymous"
+    )
     assert rows(found.select("html_url", "browser_download_url", "uploader.company", "anonymous")) == [
         ("https://forge.example/r", "https://forge.example/a.zip", "Acme", True)
     ]
@@ -81,7 +100,9 @@ def test_typed_tables_keep_links_and_whole_nested_users(spark):
 
 def test_unknown_payloads_keep_huge_integers_and_sort_keys_by_code_point(spark):
     payloads = [{"n": 10**39 + 1, "s": "cut \ud83d", "no": None}, {"o": {"🚀x": 1, "Ａ": 2}}]
-    events = stored(spark, *(event(number, "BadgeEvent", payload) for number, payload in enumerate(payloads)))
+    events = stored(
+        spark, *(event(number, "BadgeEvent", payload) for number, payload in enumerate(payloads))
+    )
     assert_same_rows(
         unknown_payload_fields(events).select("field", "value"),
         [("n", str(10**39 + 1)), ("s", "cut ?"), ("no", None), ("o", '{"Ａ":2,"🚀x":1}')],
@@ -91,4 +112,8 @@ def test_unknown_payloads_keep_huge_integers_and_sort_keys_by_code_point(spark):
 
 def test_only_decimal_digits_belong_to_words(spark):
     expected = ["cache", "x", "٣a"]
-    assert split_words("Cache½xⅧ٣a") == expected == texts(spark, "Cache½xⅧ٣a").select(words("line")).first()[0]
+    assert (
+        split_words("Cache½xⅧ٣a")
+        == expected
+        == texts(spark, "Cache½xⅧ٣a").select(words("line")).first()[0]
+    )

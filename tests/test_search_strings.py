@@ -51,7 +51,9 @@ def test_keywords_phrases_qualifiers_and_negation(spark):
         "ann": {"user"},
     }
     found = {}
-    answers = answer_searches(searchable_items(events, deliveries), [*expected, "stars:>12", "pushed:<2019-06-01"])
+    answers = answer_searches(
+        searchable_items(events, deliveries), [*expected, "stars:>12", "pushed:<2019-06-01"]
+    )
     for search, kind in rows(answers.select("search", "kind")):
         found.setdefault(search, set()).add(kind)
     assert found == expected
@@ -59,10 +61,16 @@ def test_keywords_phrases_qualifiers_and_negation(spark):
 
 def test_hits_can_be_sorted_by_a_qualifier_and_tell_where_they_match(spark):
     repositories = [(1, "a cache", 5), (2, "cache cache", None), (3, "my old cache", 2)]
-    snapshots = ({"repository": {"id": key, "name": name, "forks_count": n}} for key, name, n in repositories)
+    snapshots = (
+        {"repository": {"id": key, "name": name, "forks_count": n}} for key, name, n in repositories
+    )
     items = searchable_items(stored(spark), delivered(spark, "push", *snapshots))
     hits = answer_searches(items, ["cache"], sort="forks", order="asc")
-    assert sorted(rows(hits.select("position", "item_id", "first_offset"))) == [(1, "3", 7), (2, "1", 2), (3, "2", 0)]
+    assert sorted(rows(hits.select("position", "item_id", "first_offset"))) == [
+        (1, "3", 7),
+        (2, "1", 2),
+        (3, "2", 0),
+    ]
 
 
 def test_a_table_of_saved_searches(spark):
@@ -71,8 +79,12 @@ def test_a_table_of_saved_searches(spark):
 
     events = stored(
         spark,
-        issue(1, 1, title="Cache timeout", state="open", comments=1, labels=[{"name": "Help wanted"}]),
-        issue(2, 1, title="timeout of the cache cache", state="closed", comments=7, pull_request={}),
+        issue(
+            1, 1, title="Cache timeout", state="open", comments=1, labels=[{"name": "Help wanted"}]
+        ),
+        issue(
+            2, 1, title="timeout of the cache cache", state="closed", comments=7, pull_request={}
+        ),
         issue(3, 2, title="cache", state="open"),
     )
     repository = {"id": 1, "full_name": "Ann/Tool", "stargazers_count": 12, "pushed_at": NOON}
@@ -89,15 +101,24 @@ def test_a_table_of_saved_searches(spark):
         ("users", "ann", 99, None, None): ["1"],
     }
     senseless = [None, " ", 'a "b', "a -", "color:red", "state:", "stars:1.5", "pushed:2019-02-30"]
-    invalid = [*(("issues", query) for query in senseless), ("users", "stars:1"), (None, "a"), ("code", "a")]
+    invalid = [
+        *(("issues", query) for query in senseless),
+        ("users", "stars:1"),
+        (None, "a"),
+        ("code", "a"),
+    ]
     requests = [*answers, *((*request, None, None, None) for request in invalid)]
-    searches = frame(spark, [(key, *request) for key, request in enumerate(requests)], "saved_searches")
+    searches = frame(
+        spark, [(key, *request) for key, request in enumerate(requests)], "saved_searches"
+    )
     expected = []
     for key, request in enumerate(requests):
         hits = answers.get(request, [])
         page = [(key, True, place, len(hits), hit) for place, hit in enumerate(hits[:2], 1)]
         expected += page or [(key, request in answers, 0, 0, None)]
-    assert_same_rows(answer_saved_searches(items, searches, page_size=2).drop("title", "score"), expected)
+    assert_same_rows(
+        answer_saved_searches(items, searches, page_size=2).drop("title", "score"), expected
+    )
 
 
 def test_scores_are_bm25(spark):

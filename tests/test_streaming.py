@@ -87,7 +87,9 @@ def test_the_live_mode_counts_stored_and_polled_events_once(spark, data_dir):
 
 
 def test_a_cut_archive_adds_nothing_is_reported_and_loads_once_repaired(spark, tmp_path):
-    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse"), max_commits=None), tmp_path / "in box"
+    warehouse, folder = (
+        Warehouse(spark, str(tmp_path / "warehouse"), max_commits=None), tmp_path / "in box"
+    )
     write_archive(folder, "2019-06-01-0.json.gz", push(0, 60))
     write_archive(folder, "2019-06-01-1.json.gz", *map(push, range(1, 2001)))
     cut = folder / "2019-06-01-1.json.gz"

@@ -126,7 +126,9 @@ def test_only_the_id_cursor_skips_late_events(spark, warehouse, id_cursor, total
     assert rows(warehouse.progress.read()) == [(2, 10)]
 
 
-def test_a_pass_writes_only_the_counts_it_changes_and_an_idle_one_nothing(spark, warehouse, tmp_path):
+def test_a_pass_writes_only_the_counts_it_changes_and_an_idle_one_nothing(
+    spark, warehouse, tmp_path
+):
     import_events(warehouse, stored(spark, *(push(repo, repo=repo) for repo in range(1, 9))))
     run_pass(warehouse)
     import_events(warehouse, stored(spark, push(9), batch=2))

@@ -18,7 +18,11 @@ BOB = {"id": 2, "login": "bob"}
 
 
 def hooks(spark, *named_payloads: tuple[str, dict]):
-    return frame(spark, [delivery_row(minute, *one) for minute, one in enumerate(named_payloads)], "hook_store")
+    return frame(
+        spark,
+        [delivery_row(minute, *one) for minute, one in enumerate(named_payloads)],
+        "hook_store",
+    )
 
 
 def merge(event_id: int, number: int, **fields: object) -> dict:
@@ -51,7 +55,9 @@ def test_commit_statistics_count_a_sha_once_in_weeks_that_start_on_sunday(work):
         [(1, EARLIER_WEEK, 0, 0, 0, 0, 0, 0, 2, 2), (1, date(2018, 6, 3), 1, 0, 0, 0, 0, 0, 0, 1)],
     )
     quiet = [(1, week, 0, 0) for week in range(1, 51)]
-    assert_same_rows(statistics.owner_participation(work, MONDAY), [(1, 0, 1, 0), *quiet, (1, 51, 2, 2)])
+    assert_same_rows(
+        statistics.owner_participation(work, MONDAY), [(1, 0, 1, 0), *quiet, (1, 51, 2, 2)]
+    )
 
 
 def test_lines_come_from_the_last_snapshot_of_merged_pulls(work):
@@ -68,12 +74,22 @@ def test_lines_come_from_the_last_snapshot_of_merged_pulls(work):
 
 
 def test_contributors_go_by_email_then_name_and_the_commit_limit_can_be_lifted(spark):
-    authors = [{"email": "B@x.example"}, {"email": "b@x.example", "name": "Bo"}, {"email": "", "name": "Cy"}, None]
+    authors = [
+        {"email": "B@x.example"},
+        {"email": "b@x.example", "name": "Bo"},
+        {"email": "", "name": "Cy"},
+        None,
+    ]
     commits = [{"sha": str(number), "author": author} for number, author in enumerate(authors)]
     events = stored(spark, event(1, "PushEvent", {"commits": commits}), push(2, 60, repo=2))
     assert_same_rows(
         statistics.contributors(events, max_commits=None),
-        [(1, "b@x.example", 2, 0.5, 1), (1, "", 1, 0.25, 2), (1, "Cy", 1, 0.25, 3), (2, "Ann", 60, 1.0, 1)],
+        [
+            (1, "b@x.example", 2, 0.5, 1),
+            (1, "", 1, 0.25, 2),
+            (1, "Cy", 1, 0.25, 3),
+            (2, "Ann", 60, 1.0, 1),
+        ],
     )
 
 
@@ -97,7 +113,11 @@ def test_traffic_covers_fourteen_days_and_does_not_sum_uniques(spark):
     )
     assert_same_rows(
         traffic.top_referrers_and_paths(hits, MONDAY).drop("repo_id"),
-        [("path", 1, "/a", "New", 2, 1), ("path", 2, "/b", None, 2, 0), ("referrer", 1, "r", None, 1, 0)],
+        [
+            ("path", 1, "/a", "New", 2, 1),
+            ("path", 2, "/b", None, 2, 0),
+            ("referrer", 1, "r", None, 1, 0),
+        ],
     )
 
 
@@ -112,10 +132,15 @@ def test_relations_start_at_the_first_time_and_carry_the_last_login(spark):
     )
     assert_same_rows(
         repositories.user_relations(events),
-        [("star", 1, 1, "anna", datetime(2019, 6, 1, 12), 2), ("collaborator", 1, 2, "bob", None, 1)],
+        [
+            ("star", 1, 1, "anna", datetime(2019, 6, 1, 12), 2),
+            ("collaborator", 1, 2, "bob", None, 1),
+        ],
     )
     asked = frame(spark, [(1, 1), (1, 1), (1, 3), (1, None)], "repo_id BIGINT, user_id BIGINT")
-    assert_same_rows(access.check_relations(asked, events), [(1, 1, True, False), (1, 3, False, False)])
+    assert_same_rows(
+        access.check_relations(asked, events), [(1, 1, True, False), (1, 3, False, False)]
+    )
 
 
 def test_milestones_without_a_date_or_issues_come_last(spark):
@@ -132,13 +157,19 @@ def test_milestones_without_a_date_or_issues_come_last(spark):
         milestone(4, state="closed"),
     )
     shown = ("milestone_id", "completeness", "due_position", "completeness_position")
-    assert_same_rows(issues.list_milestones(deliveries).select(*shown), [(1, None, 3, 3), (2, 1.0, 1, 2), (3, 0.25, 2, 1)])
+    assert_same_rows(
+        issues.list_milestones(deliveries).select(*shown),
+        [(1, None, 3, 3), (2, 1.0, 1, 2), (3, 0.25, 2, 1)],
+    )
 
 
 def test_the_newest_status_of_each_context_decides(spark):
     reported = [("a", "x", "success", 2), ("a", "x", "failure", 1), ("a", "y", "pending", 3)]
     reported += [("b", "x", "error", 4), ("b", "y", "pending", 5), ("c", "x", "success", 6)]
-    statuses = (dict(zip(("sha", "context", "state", "id"), one, strict=True), created_at=NOON) for one in reported)
+    statuses = (
+        dict(zip(("sha", "context", "state", "id"), one, strict=True), created_at=NOON)
+        for one in reported
+    )
     assert_same_rows(
         builds.commit_statuses(delivered(spark, "status", *statuses)).drop("repo_id"),
         [("a", "pending", 2, 0, 1), ("b", "failure", 2, 1, 1), ("c", "success", 1, 0, 0)],
@@ -147,7 +178,10 @@ def test_the_newest_status_of_each_context_decides(spark):
 
 def test_a_comment_does_not_withdraw_a_verdict_and_one_objection_blocks(spark):
     def pull(number, sha, **fields):
-        return "pull_request", {"number": number, "pull_request": {"state": "open", "head": {"sha": sha}, **fields}}
+        return (
+            "pull_request",
+            {"number": number, "pull_request": {"state": "open", "head": {"sha": sha}, **fields}},
+        )
 
     def review(key, number, user, state):
         given = {"id": key, "user": {"id": user}, "state": state, "submitted_at": NOON}
@@ -156,22 +190,36 @@ def test_a_comment_does_not_withdraw_a_verdict_and_one_objection_blocks(spark):
     deliveries = hooks(
         spark,
         *(pull(1, "a"), pull(2, "a"), pull(3, "a", draft=True), pull(4, "b")),
-        *(review(1, 1, 7, "changes_requested"), review(2, 1, 7, "APPROVED"), review(3, 1, 7, "commented")),
-        *(review(4, 2, 7, "approved"), review(5, 2, 8, "changes_requested"), review(6, 3, 7, "approved")),
+        *(
+            review(1, 1, 7, "changes_requested"),
+            review(2, 1, 7, "APPROVED"),
+            review(3, 1, 7, "commented"),
+        ),
+        *(
+            review(4, 2, 7, "approved"),
+            review(5, 2, 8, "changes_requested"),
+            review(6, 3, 7, "approved"),
+        ),
         ("status", {"sha": "a", "context": "x", "state": "success"}),
     )
     verdicts = pulls.reviewer_verdicts(deliveries).where("number = 1")
     assert rows(verdicts.select("reviewer_id", "n_reviews", "verdict")) == [(7, 3, "approved")]
     assert_same_rows(
         pulls.merge_readiness(deliveries).drop("repo_id", "head_sha"),
-        [(1, "success", 1, 0, True), (2, "success", 1, 1, False), (3, "success", 1, 0, False), (4, "none", 0, 0, False)],
+        [
+            (1, "success", 1, 0, True),
+            (2, "success", 1, 1, False),
+            (3, "success", 1, 0, False),
+            (4, "none", 0, 0, False),
+        ],
     )
 
 
 def test_a_name_that_returns_starts_a_new_period(spark):
     sightings = [(4, 1, "a"), (1, 2, "a"), (2, 2, "b"), (3, 3, "a"), (5, 4, None)]
     events = (
-        event(key, "WatchEvent", created_at=f"2019-06-0{day}T00:00:00Z") | {"repo": {"id": 1, "name": name}}
+        event(key, "WatchEvent", created_at=f"2019-06-0{day}T00:00:00Z")
+        | {"repo": {"id": 1, "name": name}}
         for key, day, name in sightings
     )
     first, second, third = (datetime(2019, 6, day) for day in (1, 2, 3))
@@ -182,14 +230,28 @@ def test_a_name_that_returns_starts_a_new_period(spark):
 
 
 def test_site_totals_count_each_entity_once_in_its_last_state(spark):
-    changes = [(1, "opened", "open"), (1, "closed", "closed"), (2, "opened", "open"), (2, "deleted", "open")]
+    changes = [
+        (1, "opened", "open"),
+        (1, "closed", "closed"),
+        (2, "opened", "open"),
+        (2, "deleted", "open"),
+    ]
     changed = (
         event(key, "IssuesEvent", {"action": action, "issue": {"number": number, "state": state}})
         for key, (number, action, state) in enumerate(changes)
     )
-    events = stored(spark, *changed, merge(5, 1), push(6, repo=2, org={"id": 5}), push(7, repo=0, actor=BOB))
+    events = stored(
+        spark, *changed, merge(5, 1), push(6, repo=2, org={"id": 5}), push(7, repo=0, actor=BOB)
+    )
     totals = dict(rows(accounts.site_metrics(events, delivered(spark, "milestone"))))
-    once = ("org_repos", "total_users", "total_orgs", "total_pushes", "total_issues", "closed_issues")
+    once = (
+        "org_repos",
+        "total_users",
+        "total_orgs",
+        "total_pushes",
+        "total_issues",
+        "closed_issues",
+    )
     assert {name: value for name, value in totals.items() if value} == {
         "total_repos": 2,
         **dict.fromkeys((*once, "total_pulls", "merged_pulls"), 1),
@@ -199,10 +261,24 @@ def test_site_totals_count_each_entity_once_in_its_last_state(spark):
 def test_repositories_of_an_account_by_type_and_order(spark):
     described = [(1, 1, "a", False), (2, 1, "ab", True), (3, 1, None, None), (4, 2, "z", True)]
     snapshots = (
-        {"repository": {"id": key, "owner": {"id": owner}, "full_name": name, "private": private, "updated_at": key}}
+        {
+            "repository": {
+                "id": key,
+                "owner": {"id": owner},
+                "full_name": name,
+                "private": private,
+                "updated_at": key,
+            }
+        }
         for key, owner, name, private in described
     )
-    events = stored(spark, *(event(repo, "MemberEvent", {"action": "added", "member": {"id": 1}}, repo) for repo in (1, 4)))
+    events = stored(
+        spark,
+        *(
+            event(repo, "MemberEvent", {"action": "added", "member": {"id": 1}}, repo)
+            for repo in (1, 4)
+        ),
+    )
     requests = {
         "all": RepositoryFilter(type="all", direction="desc"),
         "private": RepositoryFilter(type="private"),
@@ -214,15 +290,33 @@ def test_repositories_of_an_account_by_type_and_order(spark):
 
 
 def test_issues_of_an_organization_for_each_role(spark):
-    issue = {"number": 1, "state": "open", "user": {"id": 1}, "body": "@Bob, @bob", "assignee": {"id": 3}}
+    issue = {
+        "number": 1,
+        "state": "open",
+        "user": {"id": 1},
+        "body": "@Bob, @bob",
+        "assignee": {"id": 3},
+    }
     issue["assignees"] = [{"id": 3}, {"id": 4}, None]
     events = stored(
-        spark, event(1, "IssuesEvent", {"issue": issue}, org={"id": 9}), event(2, "IssuesEvent", {"issue": issue}, 2, actor=BOB)
+        spark,
+        event(1, "IssuesEvent", {"issue": issue}, org={"id": 9}),
+        event(2, "IssuesEvent", {"issue": issue}, 2, actor=BOB),
     )
-    expected = [("all", 0), ("created", 1), ("mentioned", 2), ("assigned", 3), ("assigned", 4), ("subscribed", 5)]
+    expected = [
+        ("all", 0),
+        ("created", 1),
+        ("mentioned", 2),
+        ("assigned", 3),
+        ("assigned", 4),
+        ("subscribed", 5),
+    ]
     requests = {role: OrganizationIssueFilter(filter=role) for role, _ in expected}
     subscriptions = frame(spark, [(5, 1), (5, 1), (6, 2)], "user_id BIGINT, repo_id BIGINT")
-    assert_same_rows(listings.organization_issues(events, requests, subscriptions).select("request", "user_id"), expected)
+    assert_same_rows(
+        listings.organization_issues(events, requests, subscriptions).select("request", "user_id"),
+        expected,
+    )
 
 
 def test_grants_pass_down_to_child_teams_and_the_highest_permission_wins(spark):
@@ -232,10 +326,16 @@ def test_grants_pass_down_to_child_teams_and_the_highest_permission_wins(spark):
         ("team", {"team": {"id": 2, "permission": "push", "parent": {"id": 1}}}),
         ("team", {"team": {"id": 3, "parent": {"id": 2}}}),
         ("team_add", {"team": {"id": 2}}),
-        *(("membership", {"action": "added", "team": {"id": team}, "member": {"id": user}}) for team, user in ((1, 6), (3, 7), (3, 8))),
+        *(
+            ("membership", {"action": "added", "team": {"id": team}, "member": {"id": user}})
+            for team, user in ((1, 6), (3, 7), (3, 8))
+        ),
         ("push", {"repository": {"id": 1, "owner": {"id": 8, "type": "User"}}}),
     )
-    assert_same_rows(access.team_repositories(deliveries).drop("full_name"), [(1, 0, None, None), (2, 1, 1, 0), (3, 1, 1, 1)])
+    assert_same_rows(
+        access.team_repositories(deliveries).drop("full_name"),
+        [(1, 0, None, None), (2, 1, 1, 0), (3, 1, 1, 1)],
+    )
     assert_same_rows(
         access.repository_access(deliveries, stored(spark)),
         [(1, 7, "write", False, False, True), (1, 8, "admin", True, False, True)],

@@ -57,17 +57,26 @@ def issue_examples(events: DataFrame) -> DataFrame:
 def train(examples: DataFrame, n_buckets: int = 1 << 18) -> PipelineModel:
     """Fit the classifier to all words of the labelled examples, hashed into ``n_buckets`` counts.
 
-    One example of each label without any word acts as a prior, so that the model knows every label
-    even if the history is empty.
+    The examples are weighted so that all labels have equally many words. Otherwise the smoothing of
+    the many empty buckets would favour the commonest label once for every word. One example of each
+    label without any word lets the model know every label even if the history is empty.
     """
     labels = F.lit(list(LABELS))
-    observed = examples.dropna(subset="label").select("label", "words")
-    prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(labels), F.array())
+    labelled = examples.dropna(subset="label")
+    sizes = dict(map(tuple, labelled.groupBy("label").agg(F.sum(F.size("words") + 1)).collect()))
+    weights = (
+        F.when(F.col("label") == label, sum(sizes.values()) / len(sizes) / size)
+        for label, size in sizes.items()
+    )
+    observed = labelled.select("label", "words", F.coalesce(*weights, F.lit(1.0)).alias("weight"))
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    prior = one_row.select(F.explode(labels), F.array(), F.lit(1.0))
     numbered = observed.union(prior).withColumn(
         "class", F.array_position(labels, F.col("label")) - 1
     )
     counter = HashingTF(numFeatures=n_buckets, inputCol="words", outputCol="features")
-    return Pipeline(stages=[counter, NaiveBayes(labelCol="class")]).fit(numbered)
+    classifier = NaiveBayes(labelCol="class", weightCol="weight")
+    return Pipeline(stages=[counter, classifier]).fit(numbered)
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:

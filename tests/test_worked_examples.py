@@ -6,7 +6,17 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from repoledger.reports import access, accounts, builds, issues, listings, pulls, repositories, statistics, traffic
+from repoledger.reports import (
+    access,
+    accounts,
+    builds,
+    issues,
+    listings,
+    pulls,
+    repositories,
+    statistics,
+    traffic,
+)
 from repoledger.reports.listings import OrganizationIssueFilter, RepositoryFilter
 from tests.building import NOON, delivered, delivery_row, event, frame, push, stored
 from tests.comparing import assert_same_rows, rows

@@ -63,10 +63,9 @@ def write_token_files(
     if not 0 < block_ids <= MAX_BLOCK_IDS:
         raise ValueError(f"block_ids must lie between 1 and {MAX_BLOCK_IDS}")
     encoder = share(docs.sparkSession, _load_encoder(tokenizer_file))
-    n_files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange(n_files, "doc_id")
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .select("doc_id", whole_text())
     )

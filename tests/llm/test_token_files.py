@@ -26,6 +26,11 @@ from tests.llm.corpora import ODD_TEXTS, document_rows, documents, prose, read_c
 BYTE_LEVEL = tokenizer_file(jobs.TOKENIZER_FILE)
 
 
+@pytest.fixture(autouse=True)
+def several_files(configure) -> None:
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def expected_rows(rows: list[tuple], definition: str = BYTE_LEVEL) -> list[tuple]:
     tokenizer = Tokenizer.from_file(definition)
     tokenizer.encode_special_tokens = True

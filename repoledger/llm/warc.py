@@ -178,6 +178,7 @@ def _as_chunks(records: DataFrame, captured_at: str, chunk_bytes: int) -> DataFr
         "WARC-Page-ID": F.col("page_id"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32("digest")),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
+        "WARC-Truncated": F.when(is_revisit, "length"),
         "WARC-Refers-To": F.when(is_revisit, _record_id("original")),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.length("http_head").cast("bigint") + F.length("stored"),

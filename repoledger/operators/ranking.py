@@ -44,19 +44,15 @@ def scan_in_order(
     and under ``<name>_total`` the sum of the whole group. Each column in ``previous`` adds
     ``previous_<column>``, null in a group's first row; that needs an all-ascending ``order``.
 
-    The rows are cut into slices of similar size along the sort order, so a large group spreads
-    over many. Windows run within a slice, and what earlier slices contribute is joined on
-    afterwards. The input is computed once.
+    Groups that are too large for a task are cut into slices of similar size along the sort order.
+    Windows run within a slice, and what earlier slices contribute is joined on afterwards. All
+    other groups take a plain window. The input is computed once.
     """
     sums = sums or {}
     sliced, measured = checkpoint_and_measure(
         rows.withColumn("_slice", F.lit(0)), n_rows=F.count("*")
     )
-    n_slices = _number_of_slices(rows.sparkSession, measured["n_rows"])
-    if n_slices > 1:
-        # The cut points come from a random sample. The checkpoint pins them for all later readers.
-        in_ranges = sliced.repartitionByRange(n_slices, *by, *order)
-        sliced = checkpoint(in_ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced, spread = _slice_large_groups(sliced, by, order, measured["n_rows"])
 
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     added = {f"previous_{name}": F.lag(name).over(in_slice) for name in previous}
@@ -64,8 +60,8 @@ def scan_in_order(
         added[name] = F.sum(weight).over(in_slice.rowsBetween(*_UP_TO_HERE))
         added[f"{name}_total"] = F.sum(weight).over(in_slice.rowsBetween(*_EVERY_ROW))
     scanned = sliced.withColumns({**added, "_opens_slice": F.row_number().over(in_slice) == 1})
-    if n_slices > 1:
-        scanned = _continue_across_slices(scanned, sliced, by, order, sums, previous)
+    if spread is not None:
+        scanned = _continue_across_slices(scanned, spread, by, order, sums, previous)
     return scanned.select(*rows.columns, *added)
 
 
@@ -139,6 +135,29 @@ def _number_of_slices(spark: SparkSession, n_rows: int) -> int:
     return min(n_rows // min_rows, _most_pieces(spark))
 
 
+def _slice_large_groups(
+    rows: DataFrame, by: Sequence[str], order: Order, n_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """All rows with their ``_slice``, and those of the groups that exceed a slice, if any do."""
+    n_slices, group = _number_of_slices(rows.sparkSession, n_rows), F.struct(F.lit(0), *by)
+    if n_slices < 2:
+        return rows, None
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > n_rows / n_slices).select(group.alias("_large"))
+    large, counted = checkpoint_and_measure(large, n=F.count("*"))
+    if not counted["n"]:
+        return rows, None
+    # There are fewer large groups than slices.
+    of_large, of_others = (
+        rows.join(F.broadcast(large), group == F.col("_large"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    # The cut points come from a random sample. The checkpoint pins them for all later readers.
+    in_ranges = of_large.repartitionByRange(n_slices, *by, *order)
+    spread = checkpoint(in_ranges.withColumn("_slice", F.spark_partition_id()))
+    return of_others.union(spread), spread
+
+
 def _best_of_each_lane(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Deal each group into lanes and keep the best of each."""
     lane = F.pmod(F.xxhash64(*rows.columns), F.lit(_most_pieces(rows.sparkSession)))

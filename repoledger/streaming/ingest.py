@@ -89,7 +89,7 @@ def roll_up_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> int
     Returns the number of commit rows written, which is 0 for a batch that comes again.
     """
     n_written = warehouse.commits.write(batch_id, extract_commits(events, **warehouse.limits))
-    commits = warehouse.commits.read_added(batch_id - 1, batch_id)
+    commits = warehouse.commits.read_added(warehouse.daily_commits.last_version(), batch_id)
     warehouse.daily_commits.write(batch_id, count_daily(commits))
     warehouse.publish()
     compact_if_due(warehouse, batch_id)

@@ -23,6 +23,7 @@ from repoledger.scratch import checkpoint, checkpoint_and_measure
 
 PROLIFIC_ABOVE = 200
 
+_FIRST_PASS_USERS = 4
 _BITMAP_WORDS = 4
 _ROUNDING_MARGIN = 1e-9
 
@@ -107,9 +108,11 @@ def _merged(pairs: DataFrame, more: DataFrame) -> DataFrame:
 
 
 def _lookalikes(profiles: DataFrame, limit: int) -> DataFrame:
-    """``item, other`` within small, overlapping blocks of items whose records sort next to each other."""
-    order = ("record", "size", "item")
-    in_order = profiles.repartitionByRange(*order).sortWithinPartitions(*order)
+    """``item, other`` within small, overlapping blocks of the items that have the same rare user."""
+    order = ("rare_user", "size", "item")
+    rare_users = F.explode(F.slice("record", 1, _FIRST_PASS_USERS)).alias("rare_user")
+    listed = profiles.select(rare_users, "size", "item")
+    in_order = listed.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = in_order.selectExpr(
         "item", f"monotonically_increasing_id() DIV {limit + 1:d} AS half"
     )

@@ -1,8 +1,9 @@
 """Find toxic passages as maximum-scoring segments, and score documents by how unlikely those are.
 
-1. Spark counts in how many toxic and clean examples each word, and each word's stem, occurs. A term
-   that differs significantly gets its log-odds ratio under a Dirichlet prior. All other words share
-   one slightly negative score.
+1. Spark counts in how many toxic and clean examples each word occurs. A word or stem that differs
+   significantly gets its log-odds ratio under a Dirichlet prior. For the words of such a stem, the
+   stem's odds are the prior: a rare form inherits them, and a common harmless word sheds them. All
+   other words share one slightly negative score.
 2. A linear-time scan (Ruzzo and Tompa, 1999) finds every maximal-scoring segment of a text.
 3. The best segment of a clean text of ``n`` words follows a Gumbel law whose mode grows with
    ``log n`` (Karlin and Altschul, 1990). Fitted to clean examples, it gives each segment its
@@ -16,7 +17,7 @@ Steps 3 and 4 score each example with the counts of the other folds only.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 from typing import NamedTuple
@@ -36,9 +37,10 @@ from repoledger.scratch import save_and_measure
 
 _N_FOLDS = 5
 _STEM_BYTES = 4
-_PRIOR_COUNT = 2.0
-# A term needs a likelihood-ratio statistic with p < 0.0001, and odds that differ by a factor of e.
-_MIN_G_STATISTIC = 15.1
+# How many examples a prior is worth: that of the whole corpus, and that of a word's stem.
+_CORPUS_PRIOR, _STEM_PRIOR = 2.0, 1.0
+# A term needs a likelihood-ratio statistic with p < 0.00001, and odds that differ by a factor of e.
+_MIN_G_STATISTIC = 19.5
 _MIN_LOG_ODDS = 1.0
 _HIGHEST_BACKGROUND = -0.01
 # Scores are whole thousandths, so sums do not depend on which texts share a batch.
@@ -46,7 +48,12 @@ _UNITS_PER_NAT = 1000
 _COUNTING_SLICE_BYTES = 1 << 22
 
 _PASSAGE = pa.struct(
-    [("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64()), ("e_value", pa.float64())]
+    [
+        ("start", pa.int64()),
+        ("end", pa.int64()),
+        ("log_odds", pa.float64()),
+        ("e_value", pa.float64()),
+    ]
 )
 _VERDICT = pa.struct([("score", pa.float64()), ("passages", pa.list_(_PASSAGE))])
 
@@ -108,7 +115,7 @@ class Gumbel(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The scores of the significant terms, and the one score of all other words."""
+    """The scores of stems and words, where 0 stands for the ``background`` score of all others."""
 
     terms: HashIndex
     scores: np.ndarray
@@ -116,11 +123,11 @@ class Lexicon:
 
     def segments(self, words: Words) -> list[list[Segment]]:
         """The maximal segments of each text. A word counts by its own score, or else by its stem's."""
-        scores = np.full(len(words.starts), self.background)
-        for hashes in reversed(_terms(words)):
+        scores = np.zeros(len(words.starts), np.int64)
+        for hashes in (_stems(words), words.hashes()):
             places, entries = self.terms.find(hashes)
-            known = self.scores[entries]
-            scores[places[known != 0]] = known[known != 0]
+            scores[places] = self.scores[entries]
+        scores[scores == 0] = self.background
         return [maximal_segments(own) for own in np.split(scores, words.offsets[1:-1])]
 
 
@@ -144,7 +151,9 @@ class ToxicityModel:
             evidence[text] = surprises[surprises > 0].sum()
             starts, ends = words.character_spans(text)
             columns = starts[firsts], ends[lasts], totals / _UNITS_PER_NAT, np.exp(-surprises)
-            passages[text] = [found for found in zip(*columns, strict=True) if found[3] <= max_e_value]
+            passages[text] = [
+                found for found in zip(*columns, strict=True) if found[3] <= max_e_value
+            ]
         scores = self.calibration.probabilities(evidence)
         return pa.array(list(zip(scores, passages, strict=True)), _VERDICT)
 
@@ -159,14 +168,18 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> To
     spark = docs.sparkSession
     examples = _distinct_examples(labelled_sample(docs, labels, max_examples))
     cells = [f"n{cell}" for cell in range(2 * _N_FOLDS)]
+    by_cell = (
+        F.expr(f"sum(if(cell = {cell}, n, 0))").alias(name) for cell, name in enumerate(cells)
+    )
     counts, totals = save_and_measure(
         examples.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
-        .mapInArrow(_count_terms, "term BIGINT, cell INT, n INT")
-        .groupBy("term")
-        .agg(*(F.expr(f"sum(if(cell = {cell}, n, 0))").alias(name) for cell, name in enumerate(cells))),
-        **{name: F.zeroifnull(F.sum(name)) for name in cells},
+        .mapInArrow(_count_terms, "term BIGINT, stem BIGINT, cell INT, n BIGINT, uses BIGINT")
+        .groupBy("term", "stem")
+        .agg(*by_cell, F.sum("uses").alias("uses")),
+        **{name: F.zeroifnull(F.sum(name)) for name in (*cells, "uses")},
     )
-    *without_fold, lexicon = _lexicons(counts, cells, np.array([totals[name] for name in cells]))
+    sizes = np.array([totals[name] for name in cells])
+    *without_fold, lexicon = _lexicons(counts, cells, sizes, totals["uses"])
 
     shared = share(spark, without_fold)
     unseen = examples.mapInArrow(
@@ -176,8 +189,12 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> To
     unseen, _ = save_and_measure(unseen)
     best = F.zeroifnull(F.array_max("log_odds"))
     chance = Gumbel.fitted(*_in_order(unseen.where("label = 0"), best, F.col("n_words")))
-    surprises = F.transform("log_odds", lambda total: chance.decay * total - chance.log_k - F.log("n_words"))
-    evidence = F.aggregate(surprises, F.lit(0.0), lambda so_far, more: so_far + F.greatest(more, F.lit(0.0)))
+    surprises = F.transform(
+        "log_odds", lambda total: chance.decay * total - chance.log_k - F.log("n_words")
+    )
+    evidence = F.aggregate(
+        surprises, F.lit(0.0), lambda so_far, more: so_far + F.greatest(more, F.lit(0.0))
+    )
     # Until examples say otherwise, an E-value of about 0.01 means even odds.
     calibration = Calibration(1.0, -5.0).fitted(*_in_order(unseen, evidence, F.col("label")))
     return ToxicityModel(lexicon, chance, calibration)
@@ -191,14 +208,15 @@ def score(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.01) -> D
     texts have no passages and the lowest score. There is no shuffle.
     """
     shared, returns = share(docs.sparkSession, model), from_arrow_type(_VERDICT).simpleString()
-    verdict = map_texts(docs.sparkSession, lambda texts: shared.value.judge(texts, max_e_value), returns)
+    verdict = map_texts(
+        docs.sparkSession, lambda texts: shared.value.judge(texts, max_e_value), returns
+    )
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and of their stems, which let inflected forms share their counts."""
-    stem_ends = np.minimum(words.ends, words.starts + _STEM_BYTES)
-    return words.hashes(), ~hash_spans(words.data, words.starts, stem_ends)
+def _stems(words: Words) -> np.ndarray:
+    """A hash of the first bytes of each word, which differs from that of a word with those bytes."""
+    return ~hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
 
 
 def _distinct_examples(sample: DataFrame) -> DataFrame:
@@ -210,62 +228,107 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
         minima = np.minimum.reduceat(np.append(hashes.view(np.int64), 2**63 - 1), offsets)
         return pa.array(minima[:-1], mask=np.diff(offsets) == 0)
 
-    likeness = F.coalesce(map_texts(sample.sparkSession, smallest_shingle, "bigint"), F.xxhash64("text"))
+    likeness = F.coalesce(
+        map_texts(sample.sparkSession, smallest_shingle, "bigint"), F.xxhash64("text")
+    )
     stored, _ = save_and_measure(
-        sample.select(F.xxhash64("doc_id").alias("ticket"), "text", "label", likeness.alias("likeness"))
+        sample.select(
+            F.xxhash64("doc_id").alias("ticket"), "text", "label", likeness.alias("likeness")
+        )
+    )
+    firsts = (
+        stored.groupBy("likeness", "label").agg(F.min("ticket").alias("ticket")).select("ticket")
     )
-    firsts = stored.groupBy("likeness", "label").agg(F.min("ticket").alias("ticket")).select("ticket")
     fold = F.pmod("ticket", F.lit(_N_FOLDS)).cast("int")
-    return stored.join(F.broadcast(firsts), "ticket").select("ticket", "text", "label", fold.alias("fold"))
+    return stored.join(F.broadcast(firsts), "ticket").select(
+        "ticket", "text", "label", fold.alias("fold")
+    )
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each ``cell`` of a slice each term occurs."""
+    """In how many texts of each ``cell`` of a slice each word occurs, and how often in all."""
     for batch in batches:
         for cell in np.unique(batch["cell"]):
             texts = batch["text"].filter(batch["cell"].to_numpy() == cell)
             for part in text_slices(texts, _COUNTING_SLICE_BYTES):
                 words = plain_words(texts[part])
-                by_text = np.split(np.column_stack(_terms(words)).ravel(), 2 * words.offsets[1:-1])
-                terms = np.concatenate(list(map(np.sort, by_text)))
-                is_first = np.ones(len(terms), bool)
-                is_first[1:] = (np.diff(terms) != 0) | (np.diff(owners(2 * words.offsets)) != 0)
-                terms, counts = np.unique(terms[is_first], return_counts=True)
-                columns = terms.view(np.int64), np.full(len(terms), cell), counts.astype(np.int32)
-                yield pa.record_batch(list(columns), ["term", "cell", "n"])
+                terms, firsts, numbers = np.unique(
+                    words.hashes(), return_index=True, return_inverse=True
+                )
+                uses = np.sort(owners(words.offsets) * len(terms) + numbers)
+                distinct_uses = uses[np.diff(uses, prepend=-1) != 0]
+                yield pa.record_batch(
+                    {
+                        "term": terms.view(np.int64),
+                        "stem": _stems(words)[firsts].view(np.int64),
+                        "cell": np.full(len(terms), cell),
+                        "n": np.bincount(distinct_uses % len(terms)),
+                        "uses": np.bincount(numbers),
+                    }
+                )
 
 
-def _lexicons(counts: DataFrame, cells: Sequence[str], totals: np.ndarray) -> list[Lexicon]:
+def _lexicons(
+    counts: DataFrame, cells: Sequence[str], totals: np.ndarray, n_uses: int
+) -> list[Lexicon]:
     """A lexicon without each fold in turn, and last the lexicon of all folds."""
-    views = [[fold for fold in range(_N_FOLDS) if fold != left_out] for left_out in range(_N_FOLDS + 1)]
-    class_sizes = [totals.reshape(-1, 2)[folds].sum(axis=0) + 1 for folds in views]
-    scores = {}
-    for view, (folds, sizes) in enumerate(zip(views, class_sizes, strict=True)):
-        clean, toxic = (reduce(add, (F.col(cells[2 * fold + label]) for fold in folds)) for label in (0, 1))
-        scores[f"score{view}"] = _term_score(toxic, clean, float(sizes[1] / sizes.sum()))
-    scored = counts.withColumns(scores).where(" OR ".join(f"{name} != 0" for name in scores)).toArrow()
+    of_stems, of_words = {}, {}
+    for view in range(_N_FOLDS + 1):
+        folds = [fold for fold in range(_N_FOLDS) if fold != view]
+        sizes = totals.reshape(-1, 2)[folds].sum(axis=0) + 1
+        clean, toxic = (
+            reduce(add, (F.col(cells[2 * fold + label]) for fold in folds)) for label in (0, 1)
+        )
+        term = _TermCounts(toxic, clean, float(sizes[1] / sizes[0]))
+        alone = F.when(term.is_significant(), term.log_odds(F.lit(0.0), _CORPUS_PRIOR))
+        stem = F.col(f"stem{view}")
+        log_odds = F.when(stem.isNull(), alone).otherwise(term.log_odds(stem, _STEM_PRIOR))
+        of_stems[f"stem{view}"], of_words[f"word{view}"] = alone, log_odds
+
+    stems = counts.groupBy("stem").agg(*(F.sum(name).alias(name) for name in cells))
+    stems = stems.withColumns(of_stems).select("stem", *of_stems).dropna(thresh=2)
+    stems, _ = save_and_measure(stems)
+    words = counts.join(F.broadcast(stems), "stem", "left").withColumns(of_words)
+    words = words.dropna("all", subset=[*of_stems, *of_words])
+    scored = words.select("term", *of_words, *cells).union(
+        stems.select("*", *[F.lit(0)] * len(cells))
+    )
+    scored = scored.fillna(0.0).toArrow()
     scored = scored.take(np.argsort(scored["term"].to_numpy().view(np.uint64)))
 
-    # What the significant terms leave of each class gives the odds of all other words.
-    significant = scored.filter(scored[f"score{_N_FOLDS}"].to_numpy() != 0)
-    taken = np.array([significant[name].to_numpy().sum() for name in cells]).reshape(-1, 2).sum(axis=0)
-    clean_rest, toxic_rest = 1 - taken / class_sizes[-1]
-    background = round(_UNITS_PER_NAT * min(np.log(toxic_rest / clean_rest), _HIGHEST_BACKGROUND))
-    blank = Lexicon(HashIndex(scored["term"].to_numpy().view(np.uint64)), np.empty(0), background)
-    return [replace(blank, scores=scored[name].to_numpy()) for name in scores]
-
-
-def _term_score(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """A term's log-odds ratio, or 0 unless significant. The prior is split as the classes' sizes are."""
-    classes = ((toxic, toxic_share), (clean, 1 - toxic_share))
-    toxic_rate, clean_rate = (count / size + _PRIOR_COUNT for count, size in classes)
-    log_odds = F.log(toxic_rate / clean_rate)
-    toxic_part, clean_part = (
-        F.when(count > 0, count * F.log(count / (toxic + clean) / size)).otherwise(0.0)
-        for count, size in classes
+    # What the significant words leave of each class gives the odds of all others. Those are per
+    # distinct word of a text, whereas the scan meets every repeat.
+    significant = scored.filter(scored[f"word{_N_FOLDS}"].to_numpy() != 0)
+    taken = (
+        np.array([significant[name].to_numpy().sum() for name in cells]).reshape(-1, 2).sum(axis=0)
     )
-    is_significant = (2 * (toxic_part + clean_part) >= _MIN_G_STATISTIC) & (F.abs(log_odds) >= _MIN_LOG_ODDS)
-    return F.when(is_significant, F.round(_UNITS_PER_NAT * log_odds).cast("int")).otherwise(0)
+    clean_rest, toxic_rest = 1 - taken / sizes
+    per_use = np.log(toxic_rest / clean_rest) * totals.sum() / max(n_uses, 1)
+    background = round(_UNITS_PER_NAT * min(per_use, _HIGHEST_BACKGROUND))
+    terms = HashIndex(scored["term"].to_numpy().view(np.uint64))
+    in_units = ((_UNITS_PER_NAT * scored[name].to_numpy()).astype(np.int64) for name in of_words)
+    return [Lexicon(terms, scores, background) for scores in in_units]
+
+
+class _TermCounts(NamedTuple):
+    """In how many toxic and clean examples a term occurs, and that ratio over all terms."""
+
+    toxic: Column
+    clean: Column
+    usual_odds: float
+
+    def is_significant(self) -> Column:
+        expected_clean = (self.toxic + self.clean) / (1 + self.usual_odds)
+        classes = ((self.toxic, expected_clean * self.usual_odds), (self.clean, expected_clean))
+        parts = (F.when(n > 0, n * F.log(n / expected)).otherwise(0.0) for n, expected in classes)
+        return 2 * reduce(add, parts) >= _MIN_G_STATISTIC
+
+    def log_odds(self, prior_log_odds: Column, prior_count: float) -> Column:
+        """The posterior log-odds ratio, or null if it is too near 0 to matter."""
+        prior_clean = prior_count / (1 + self.usual_odds * F.exp(prior_log_odds))
+        odds = (self.toxic + prior_count - prior_clean) / (self.clean + prior_clean)
+        ratio = F.log(odds / self.usual_odds)
+        return F.when(F.abs(ratio) >= _MIN_LOG_ODDS, ratio)
 
 
 def _segments_out_of_fold(
@@ -276,7 +339,9 @@ def _segments_out_of_fold(
             rows = batch.filter(batch["fold"].to_numpy() == fold)
             for part in text_slices(rows["text"]):
                 words = plain_words(rows["text"][part])
-                totals = [[one.total / _UNITS_PER_NAT for one in own] for own in lexicon.segments(words)]
+                totals = [
+                    [one.total / _UNITS_PER_NAT for one in own] for own in lexicon.segments(words)
+                ]
                 yield (
                     rows[part]
                     .select(["ticket", "label"])

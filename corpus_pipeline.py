@@ -25,8 +25,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents unlike the trusted ones. A fifth of the labels stays unused, for evaluation."""
-    trusted = load_table(spark, data_dir, "labels").where(~is_held_out(5, 0) & (F.col("quality") == 1))
-    return quality_classifier.keep_good(docs, quality_classifier.train(docs, trusted), min_score=0.3)
+    trusted = load_table(spark, data_dir, "labels").where(
+        ~is_held_out(5, 0) & (F.col("quality") == 1)
+    )
+    return quality_classifier.keep_good(
+        docs, quality_classifier.train(docs, trusted), min_score=0.3
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

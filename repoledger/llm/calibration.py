@@ -32,13 +32,17 @@ class Calibration(NamedTuple):
 
         def loss(curve: np.ndarray) -> float:
             logits = inputs @ curve
-            return (np.logaddexp(0, logits) - labels * logits).sum() + ((curve - prior) ** 2).sum() / 2
+            return (
+                (np.logaddexp(0, logits) - labels * logits).sum() + ((curve - prior) ** 2).sum() / 2
+            )
 
         curve = prior
         for _ in range(30):
             predicted = sigmoid(inputs @ curve)
             gradient = inputs.T @ (predicted - labels) + curve - prior
-            step = np.linalg.solve((inputs.T * predicted * (1 - predicted)) @ inputs + np.eye(2), gradient)
+            step = np.linalg.solve(
+                (inputs.T * predicted * (1 - predicted)) @ inputs + np.eye(2), gradient
+            )
             while loss(curve - step) > loss(curve):
                 step /= 2
             curve = curve - step

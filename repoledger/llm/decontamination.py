@@ -34,7 +34,9 @@ from repoledger.scratch import save_and_measure
 
 _KEYS, _SHINGLES = ("keys", pa.list_(pa.int64())), ("shingles", pa.list_(pa.string()))
 _ITEM = pa.struct([("block_size", pa.int32()), _KEYS, ("hashes", pa.list_(pa.int64())), _SHINGLES])
-_ITEM_TYPE = "struct<block_size: int, keys: array<bigint>, hashes: array<bigint>, shingles: array<string>>"
+_ITEM_TYPE = (
+    "struct<block_size: int, keys: array<bigint>, hashes: array<bigint>, shingles: array<string>>"
+)
 _PROBE = pa.struct([_KEYS, _SHINGLES])
 _PROBE_TYPE = "struct<keys: array<bigint>, shingles: array<string>>"
 _MAX_BROADCAST_BYTES = 64 << 20
@@ -57,10 +59,14 @@ def find_contamination(
     if not 0 < min_containment <= 1 or not 0 < miss_rate < 1:
         raise ValueError("min_containment and miss_rate must lie between 0 and 1")
     spark = docs.sparkSession
-    plan = {1 << level: _functions_needed(1 << level, min_containment, miss_rate) for level in range(31)}
+    plan = {
+        1 << level: _functions_needed(1 << level, min_containment, miss_rate) for level in range(31)
+    }
     sketch = map_texts(spark, partial(_sketch_items, width=shingle_words, plan=plan), _ITEM_TYPE)
     sketches, measured = save_and_measure(
-        items.select("item_id", sketch.alias("item")).where("item IS NOT NULL").select("item_id", "item.*"),
+        items.select("item_id", sketch.alias("item"))
+        .where("item IS NOT NULL")
+        .select("item_id", "item.*"),
         block_sizes=F.collect_set("block_size"),
         n_keys=F.zeroifnull(F.sum(F.size("keys") + F.size("hashes"))),
         n_text_bytes=F.zeroifnull(F.sum(F.octet_length(F.array_join("shingles", "")))),
@@ -70,9 +76,13 @@ def find_contamination(
     bloom = share(spark, BloomFilter.of(all_keys, measured["n_keys"]))
     partitions = {size: plan[size] for size in sorted(measured["block_sizes"])}
 
-    probe = map_texts(spark, lambda texts: _probe(texts, shingle_words, partitions, bloom.value), _PROBE_TYPE)
+    probe = map_texts(
+        spark, lambda texts: _probe(texts, shingle_words, partitions, bloom.value), _PROBE_TYPE
+    )
     suspects, _ = save_and_measure(
-        docs.select("doc_id", probe.alias("found")).where("found IS NOT NULL").select("doc_id", "found.*")
+        docs.select("doc_id", probe.alias("found"))
+        .where("found IS NOT NULL")
+        .select("doc_id", "found.*")
     )
     suspects = _with_row_key(suspects, "doc_row")
 
@@ -80,7 +90,9 @@ def find_contamination(
     item_sets = sketches.select("item_row", "item_id", F.col("shingles").alias("wanted"))
     if 64 * measured["n_keys"] + measured["n_text_bytes"] <= _MAX_BROADCAST_BYTES:
         index, item_sets = F.broadcast(index), F.broadcast(item_sets)
-    hits = lookup(suspects.select("doc_row", F.explode("keys").alias("key")), index, ["key"], "inner")
+    hits = lookup(
+        suspects.select("doc_row", F.explode("keys").alias("key")), index, ["key"], "inner"
+    )
     candidates = hits.select("doc_row", "item_row").distinct()
     paired = lookup(candidates, suspects.drop("keys"), ["doc_row"], "inner")
     return (
@@ -110,7 +122,9 @@ def drop_contaminated(
 
 def _with_row_key(stored: DataFrame, name: str) -> DataFrame:
     """Identify the rows of a written table by their place in it, since ids may be null or repeated."""
-    return stored.withColumn(name, F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index"))
+    return stored.withColumn(
+        name, F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index")
+    )
 
 
 def _functions_needed(block_size: int, min_containment: float, miss_rate: float) -> int:
@@ -141,7 +155,9 @@ def _sketch_items(texts: pa.Array, width: int, plan: Mapping[int, int]) -> pa.Ar
     return pa.array(sketches, _ITEM)
 
 
-def _probe(texts: pa.Array, width: int, partitions: Mapping[int, int], bloom: BloomFilter) -> pa.Array:
+def _probe(
+    texts: pa.Array, width: int, partitions: Mapping[int, int], bloom: BloomFilter
+) -> pa.Array:
     """Per text, the block minima that may be in the index and the shingles that may be in an item."""
     words = plain_words(texts)
     hashes, offsets = words.shingles(words.hashes(), width)
@@ -173,4 +189,7 @@ def _probe(texts: pa.Array, width: int, partitions: Mapping[int, int], bloom: Bl
 def _blocks(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut each run into blocks of ``size``. Gives the blocks' starts, and each run's first block."""
     counts = -(-np.diff(offsets) // size)
-    return offsets[:-1].repeat(counts) + size * ranges(np.zeros_like(counts), counts), offsets_of(counts)
+    return (
+        offsets[:-1].repeat(counts) + size * ranges(np.zeros_like(counts), counts),
+        offsets_of(counts),
+    )

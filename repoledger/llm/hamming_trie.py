@@ -82,7 +82,11 @@ def _small_node_pairs(
     if counted["n"]:
         in_small = lookup(in_small, large, _NODE, "left_anti")
     no_keys = F.array().cast("array<bigint>")
-    yield _members(in_small).where(F.size("keys") > 1).select("trie", "keys", no_keys.alias("other_keys"))
+    yield (
+        _members(in_small)
+        .where(F.size("keys") > 1)
+        .select("trie", "keys", no_keys.alias("other_keys"))
+    )
 
     open_pairs, n_open = large.select(*_NODE, F.col("prefix").alias("other")), counted["n"]
     while n_open:
@@ -97,7 +101,9 @@ def _small_node_pairs(
         members = _members(_keys_below(keys, small_pairs, depth))
         others = members.toDF("trie", "other", "other_keys")
         filled = lookup(lookup(small_pairs, members, _NODE), others, ["trie", "other"])
-        other_keys = F.when(F.col("prefix") == F.col("other"), no_keys).otherwise(F.col("other_keys"))
+        other_keys = (
+            F.when(F.col("prefix") == F.col("other"), no_keys).otherwise(F.col("other_keys"))
+        )
         yield filled.repartition(*_NODE, "other").select("trie", "keys", other_keys)
 
 
@@ -148,7 +154,9 @@ def _walk_batches(
     for batch in batches:
         sizes = [batch[side].value_lengths().to_numpy() for side in ("keys", "other_keys")]
         for part in bounded_slices(sizes[0] + sizes[1], _KEYS_AT_ONCE):
-            lists = pa.concat_arrays([batch["keys"][part].flatten(), batch["other_keys"][part].flatten()])
+            lists = pa.concat_arrays(
+                [batch["keys"][part].flatten(), batch["other_keys"][part].flatten()]
+            )
             keys = lists.to_numpy().view(np.uint64)
             lengths = np.append(sizes[0][part], sizes[1][part])
             turns = np.tile(batch["trie"][part], 2).repeat(lengths).astype(np.uint64) * block

@@ -48,7 +48,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
     encoded = bpe.encode(load_table(spark, data_dir, "documents"), ranks)
@@ -74,7 +76,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents")
     content = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES
-    sizes, _ = save_and_measure(docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32")))
+    sizes, _ = save_and_measure(
+        docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"))
+    )
     assignment = sharding.assign_shards(sizes, sharding.equal_text_links(docs), n_shards=40)
     places = assignment.select(F.col("doc_id").alias("placed_id"), "shard", "slot")
     return sizes.join(places, F.expr("doc_id <=> placed_id")).select(
@@ -101,7 +105,9 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write all documents to range-coded token files, and describe each as it is read back."""
     docs, folder = load_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
-    token_files.write_token_files(docs, folder, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), end_id=2)
+    token_files.write_token_files(
+        docs, folder, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), end_id=2
+    )
     return token_files.read_token_files(spark, folder).select(
         "doc_id",
         "start",
@@ -137,7 +143,9 @@ def _predictions(held_out: Column, threshold: float) -> list[Column | str]:
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
 
 
-def _digest_of_ids(spark: SparkSession, digest: Callable[[np.ndarray], object], returns: str) -> Column:
+def _digest_of_ids(
+    spark: SparkSession, digest: Callable[[np.ndarray], object], returns: str
+) -> Column:
     """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
 
     def digests(lists: pa.Array) -> pa.Array:

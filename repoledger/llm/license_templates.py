@@ -73,7 +73,12 @@ _SHORT_NAMES = (
     ("CC0-1.0", "public-domain", "{CC0} 1.0"),
 )
 
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _COMMONS_CATEGORIES = {
     "BY": "permissive",
     "BY-SA": "copyleft",

@@ -67,12 +67,14 @@ def scan_licenses(
     index = share(docs.sparkSession, _TemplateIndex(templates, min_coverage))
     returns = from_arrow_type(pa.list_(_MATCH)).simpleString()
     found = map_texts(docs.sparkSession, lambda texts: index.value.scan(texts), returns)
-    return docs.select("doc_id", found.alias("found")).select("doc_id", F.expr(_UNBEATEN).alias("matches"))
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id", F.expr(_UNBEATEN).alias("matches")
+    )
 
 
 def count_licenses(scanned: DataFrame) -> DataFrame:
     """Give ``license, category, n_documents`` for a scan. A document counts once per license."""
-    named = F.transform("matches", lambda m: F.struct(m.license.alias("license"), m.category.alias("category")))
+    named = F.expr("transform(matches, one -> (one.license AS license, one.category AS category))")
     return (
         scanned.select(F.inline(F.array_distinct(named)))
         .groupBy("license", "category")
@@ -105,7 +107,10 @@ def align(
                 score, trail = score + _SAME_WORD, (row, column, trail)
             else:
                 score += _OTHER_WORD
-            for gap_score, gap_trail in (above.get(column, nothing), cells.get(column - 1, nothing)):
+            for gap_score, gap_trail in (
+                above.get(column, nothing),
+                cells.get(column - 1, nothing),
+            ):
                 if gap_score + _GAP > score:
                     score, trail = gap_score + _GAP, gap_trail
             if score > 0:
@@ -150,11 +155,14 @@ class _TemplateIndex:
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         character_spans = lru_cache(maxsize=1)(words.character_spans)
         for text, number, diagonals in self._candidates(*words.shingles(word_hashes, _GRAM_WORDS)):
-            own, template = word_hashes[words.offsets[text] : words.offsets[text + 1]], self._templates[number]
-            for score, n_matched, first, last in self._alignments(number, own, *diagonals):
-                starts, ends = character_spans(text)
-                coverage = n_matched / len(self._words[number])
-                found[text].append((starts[first], ends[last], *template[:2], coverage, n_matched, score, number))
+            own = word_hashes[words.offsets[text] : words.offsets[text + 1]]
+            score, pairs = self._alignment(number, own, *diagonals)
+            coverage = len(pairs) / len(self._words[number])
+            has_required = self._required[number] <= {place for place, _ in pairs}
+            if pairs and has_required and coverage >= self._min_coverage:
+                (starts, ends), (name, category, _) = character_spans(text), self._templates[number]
+                span = starts[pairs[0][1]], ends[pairs[-1][1]]
+                found[text].append((*span, name, category, coverage, len(pairs), score, number))
         return pa.array([sorted(set(matches)) for matches in found], pa.list_(_MATCH))
 
     def _candidates(
@@ -172,25 +180,27 @@ class _TemplateIndex:
         for after, seed in enumerate([*seeds[1:], None] if seeds else [], 1):
             text, number, lowest = seeds[first]
             # Added words move the rest of a match to a later diagonal, but not by half its length.
-            if seed and seed[:2] == [text, number] and 2 * (seed[2] - lowest) < len(self._words[number]):
+            if seed and seed[:2] == [text, number] and 2 * (seed[2] - lowest) < len(
+                self._words[number]
+            ):
                 continue
             if sum(counts[first:after]) >= self._min_hits[number]:
                 yield text, number, (lowest, seeds[after - 1][2])
             first = after
 
-    def _alignments(
+    def _alignment(
         self, number: int, text: np.ndarray, lowest: int, highest: int
-    ) -> Iterator[tuple[int, int, int, int]]:
-        """Score, matched words, and first and last word of the band's alignment, if it is good enough."""
+    ) -> tuple[int, list[tuple[int, int]]]:
+        """:func:`align` around some diagonals. Foreign words are blanked, so that passages repeat."""
         template, known = self._words[number], set(self._words[number])
         margin = min(_BAND, len(template) // 2)
         lowest, highest = lowest - margin, highest + margin
         start = max(lowest, 0)
-        passage = tuple(word if word in known else 0 for word in text[start : highest + len(template)].tolist())
+        passage = tuple(
+            word if word in known else 0 for word in text[start : highest + len(template)].tolist()
+        )
         score, pairs = align(template, passage, lowest - start, highest - start)
-        has_required = self._required[number] <= {place for place, _ in pairs}
-        if pairs and has_required and len(pairs) / len(template) >= self._min_coverage:
-            yield score, len(pairs), start + pairs[0][1], start + pairs[-1][1]
+        return score, [(place, start + at) for place, at in pairs]
 
 
 def _parse(template: Template) -> tuple[tuple[int, ...], set[int]]:

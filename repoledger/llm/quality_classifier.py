@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repoledger.llm.batches import as_lists, map_texts, owners, share
+from repoledger.llm.batches import as_lists, map_texts, owners
 from repoledger.llm.calibration import sigmoid
 from repoledger.llm.examples import pick_ids, with_texts
 from repoledger.llm.text_counts import SYMBOLS, count_text
@@ -84,7 +84,9 @@ def train(
         return as_lists(describe(texts).ravel(), np.arange(len(texts) + 1) * _N_FEATURES)
 
     described = map_texts(docs.sparkSession, as_rows, "array<float>").alias("features")
-    examples = with_texts(trusted.union(unlabelled), docs).withColumn("ticket", F.xxhash64("doc_id"))
+    examples = with_texts(trusted.union(unlabelled), docs).withColumn(
+        "ticket", F.xxhash64("doc_id")
+    )
     table = examples.select("ticket", "label", described).toArrow().sort_by("ticket")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     return fit(features, table["label"].to_numpy() == 1, table["ticket"].to_numpy() % 2, prior)
@@ -110,7 +112,9 @@ def describe(texts: pa.Array) -> np.ndarray:
     before = np.roll(classes, 1)
     before[words.text_offsets[words.text_offsets < len(classes)]] = _CLASS_OF_BYTE[ord("\n")]
     cells = owners(words.text_offsets) * _N_CLASSES**2 + (before * _N_CLASSES + classes)
-    pairs = np.bincount(cells, minlength=len(texts) * _N_CLASSES**2).reshape(len(texts), _N_CLASSES, -1)
+    pairs = np.bincount(cells, minlength=len(texts) * _N_CLASSES**2).reshape(
+        len(texts), _N_CLASSES, -1
+    )
     counts, n_lines = count_text(words), pairs[:, _CLASS_OF_BYTE[ord("\n")]].sum(axis=1)
     repeats = counts["n_repeat_words"] / (counts["n_words"] + _PADDING_WORDS)
     n_bytes = np.diff(words.text_offsets)[:, None] + 6 * _PADDING_WORDS
@@ -147,11 +151,17 @@ def estimate_prior(inputs: np.ndarray, is_trusted: np.ndarray, halves: np.ndarra
     """
     scores = np.zeros(len(inputs))
     for half in (0, 1):
-        trusted, unlabelled = (inputs[(halves != half) & kind] for kind in (is_trusted, ~is_trusted))
+        trusted, unlabelled = (
+            inputs[(halves != half) & kind] for kind in (is_trusted, ~is_trusted)
+        )
         if len(trusted) and len(unlabelled):
-            scores[halves == half] = inputs[halves == half] @ _minimize_risk(trusted, unlabelled, 1, 0)
+            scores[halves == half] = inputs[halves == half] @ _minimize_risk(
+                trusted, unlabelled, 1, 0
+            )
     cuts, unlabelled = np.sort(scores[is_trusted]), np.sort(scores[~is_trusted])
-    trusted_above, unlabelled_above = (1 - own.searchsorted(cuts) / len(own) for own in (cuts, unlabelled))
+    trusted_above, unlabelled_above = (
+        1 - own.searchsorted(cuts) / len(own) for own in (cuts, unlabelled)
+    )
     ratios = unlabelled_above / trusted_above
     margin = 1.4 * (len(cuts) ** -0.5 + len(unlabelled) ** -0.5)
     ratio = min(ratios[np.argmin(ratios + margin / trusted_above)], 1 - 1 / (len(unlabelled) + 1))
@@ -162,7 +172,9 @@ def _minimize_risk(
     trusted: np.ndarray, unlabelled: np.ndarray, trusted_weight: float, prior: float
 ) -> np.ndarray:
     """Adam on the logistic loss in mini-batches. With a prior of 0, all unlabelled text counts as bad."""
-    chance, ridge = np.random.default_rng(0), np.full(trusted.shape[1], _RIDGE / len(trusted), np.float32)
+    chance, ridge = (
+        np.random.default_rng(0), np.full(trusted.shape[1], _RIDGE / len(trusted), np.float32)
+    )
     ridge[-1] = 0
     solution, momentum, energy = np.zeros((3, trusted.shape[1]), np.float32)
     for step in range(1, _STEPS + 1):
@@ -171,8 +183,13 @@ def _minimize_risk(
             for rows in (trusted, unlabelled)
         )
         good_logits, mixed_logits = good @ solution, mixed @ solution
-        risk_on_bad = np.logaddexp(0, mixed_logits).mean() - prior * np.logaddexp(0, good_logits).mean()
-        on_bad = sigmoid(mixed_logits) @ mixed / len(mixed) - prior * sigmoid(good_logits) @ good / len(good)
+        risk_on_bad = (
+            np.logaddexp(0, mixed_logits).mean() - prior * np.logaddexp(0, good_logits).mean()
+        )
+        on_bad = (
+            sigmoid(mixed_logits) @ mixed / len(mixed)
+            - prior * sigmoid(good_logits) @ good / len(good)
+        )
         on_good = -trusted_weight * sigmoid(-good_logits) @ good / len(good)
         gradient = (on_good + on_bad if risk_on_bad >= 0 else -on_bad) + ridge * solution
         momentum += 0.1 * (gradient - momentum)

@@ -72,7 +72,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Ngr
     is_aside = F.pmod("ticket", F.lit(_CALIBRATION_FOLDS)) == 0
     sample = labelled_sample(docs, labels, max_examples)
     examples, counted = save_and_measure(
-        sample.select(F.xxhash64("doc_id").alias("ticket"), "text", "label"), n=F.count_if(~is_aside)
+        sample.select(F.xxhash64("doc_id").alias("ticket"), "text", "label"),
+        n=F.count_if(~is_aside),
     )
     n_tasks = 1 + counted["n"] // _EXAMPLES_PER_TASK
     averaged = (
@@ -90,9 +91,19 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Ngr
 
     model = NgramModel(weights)
     shared = share(spark, model)
-    margin = map_texts(spark, lambda texts: pa.array(shared.value.margins(texts, spaced_words(texts))), "double")
-    aside = examples.where(is_aside).select("ticket", margin.alias("margin"), "label").toArrow().sort_by("ticket")
-    return replace(model, calibration=Calibration().fitted(aside["margin"].to_numpy(), aside["label"].to_numpy()))
+    margin = map_texts(
+        spark, lambda texts: pa.array(shared.value.margins(texts, spaced_words(texts))), "double"
+    )
+    aside = (
+        examples.where(is_aside)
+        .select("ticket", margin.alias("margin"), "label")
+        .toArrow()
+        .sort_by("ticket")
+    )
+    return replace(
+        model,
+        calibration=Calibration().fitted(aside["margin"].to_numpy(), aside["label"].to_numpy()),
+    )
 
 
 def judge(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -112,10 +123,14 @@ def judge(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Threshold
     )
 
 
-def keep_good(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def keep_good(
+    docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The rows that :func:`judge` keeps, with all their columns."""
     # The array of one element lets the rules share a single measurement without naming a column.
-    return docs.where(F.exists(F.array(_measure(docs, model)), lambda one: _is_kept(one, thresholds)))
+    return docs.where(
+        F.exists(F.array(_measure(docs, model)), lambda one: _is_kept(one, thresholds))
+    )
 
 
 def _fails_base_rules(measured: Column, thresholds: Thresholds) -> Column:
@@ -124,7 +139,10 @@ def _fails_base_rules(measured: Column, thresholds: Thresholds) -> Column:
 
 
 def _is_kept(measured: Column, thresholds: Thresholds) -> Column:
-    return ~_fails_base_rules(measured, thresholds) & (measured.probability >= thresholds.min_probability)
+    return (
+        ~_fails_base_rules(measured, thresholds)
+        & (measured.probability >= thresholds.min_probability)
+    )
 
 
 def _measure(docs: DataFrame, model: NgramModel) -> Column:
@@ -133,7 +151,9 @@ def _measure(docs: DataFrame, model: NgramModel) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         words = spaced_words(texts)
         probabilities = shared.value.calibration.probabilities(shared.value.margins(texts, words))
-        return pa.record_batch({**count_text(words), "probability": probabilities}).to_struct_array()
+        return pa.record_batch(
+            {**count_text(words), "probability": probabilities}
+        ).to_struct_array()
 
     counts = ", ".join(f"{name}: bigint" for name in COUNTS)
     return map_texts(docs.sparkSession, measure, f"struct<{counts}, probability: double>")
@@ -165,7 +185,9 @@ def _unit(offsets: np.ndarray) -> np.ndarray:
 def _sparse_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct buckets of each text, the intercept's among them, and their values."""
     for part in text_slices(texts):
-        kinds = [(*grams, _unit(grams[1])) for grams in _ngrams(texts[part], spaced_words(texts[part]))]
+        kinds = [
+            (*grams, _unit(grams[1])) for grams in _ngrams(texts[part], spaced_words(texts[part]))
+        ]
         for text in range(part.stop - part.start):
             own = [buckets[offsets[text] : offsets[text + 1]] for buckets, offsets, _ in kinds]
             values = np.repeat([*(units[text] for *_, units in kinds), 1.0], [*map(len, own), 1])
@@ -179,7 +201,9 @@ def _fit(examples: pa.Table) -> pa.Table:
     features = list(_sparse_features(examples["text"].cast(pa.large_string()).combine_chunks()))
     labels, rates = examples["label"].to_pylist(), [_LEARNING_RATE / (v @ v) for _, v in features]
     weights = np.zeros(_N_BUCKETS + 1, np.float32)
-    for step, example in enumerate(np.random.default_rng(0).integers(len(labels), size=_STEPS_PER_TASK)):
+    for step, example in enumerate(
+        np.random.default_rng(0).integers(len(labels), size=_STEPS_PER_TASK)
+    ):
         buckets, values = features[example]
         own = weights.take(buckets)
         error = float(sigmoid(own @ values)) - labels[example]

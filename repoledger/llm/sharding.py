@@ -40,7 +40,9 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     """
     content = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     contents, _ = save_and_measure(docs.select("doc_id", content.alias("content")))
-    firsts = contents.groupBy("content").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
+    firsts = contents.groupBy("content").agg(
+        F.min("doc_id").alias("other_id"), F.count("*").alias("n")
+    )
     copies = lookup(contents, firsts.where("n > 1"), ["content"], "inner")
     return copies.where("doc_id != other_id").select("doc_id", "other_id")
 
@@ -69,7 +71,8 @@ def assign_shards(
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
     nodes = sizes.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id", "left")
     nodes, measured = save_and_measure(
-        nodes.withColumn("weight", F.greatest("size", F.lit(1))), total=F.zeroifnull(F.sum("weight"))
+        nodes.withColumn("weight", F.greatest("size", F.lit(1))),
+        total=F.zeroifnull(F.sum("weight")),
     )
     mean = measured["total"] / n_shards
     is_filler = F.col("degree").isNull() & (F.col("weight") <= mean / 10)
@@ -78,16 +81,22 @@ def assign_shards(
     loads = np.zeros(n_shards)
     for shard, load in placed.groupBy("shard").sum("weight").collect():
         loads[shard] = load
-    limits = _Limits((1 - tolerance) * mean, (1 + tolerance) * mean, measured["total"] - loads.sum())
+    limits = _Limits(
+        (1 - tolerance) * mean, (1 + tolerance) * mean, measured["total"] - loads.sum()
+    )
     idle_iterations = 0
     for iteration in range(max_iterations):
-        wishes, counted = save_and_measure(_wishes(placed, edges, n_shards, iteration), n=F.count("*"))
+        wishes, counted = save_and_measure(
+            _wishes(placed, edges, n_shards, iteration), n=F.count("*")
+        )
         granted, loads = _grant(wishes, loads, limits) if counted["n"] else (None, loads)
         idle_iterations = idle_iterations + 1 if granted is None else 0
         if not counted["n"] or idle_iterations == 2:
             break
         if granted is not None:
-            moved = placed.join(granted, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
+            moved = placed.join(granted, "doc_id", "left").withColumn(
+                "shard", F.coalesce("target", "shard")
+            )
             placed, _ = save_and_measure(moved.drop("target"))
 
     everything, _ = save_and_measure(placed.unionByName(_pour(nodes.where(is_filler), loads)))
@@ -130,7 +139,9 @@ def _wishes(placed: DataFrame, edges: DataFrame, n_shards: int, iteration: int)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("votes", "top_rank", "target")).alias("tallies"))
     )
-    votes_at_home = F.expr("zeroifnull(get(filter(tallies, tally -> tally.target = shard), 0).votes)")
+    votes_at_home = F.expr(
+        "zeroifnull(get(filter(tallies, tally -> tally.target = shard), 0).votes)"
+    )
     return (
         linked.join(tallies, "doc_id")
         .withColumn("best", F.array_max("tallies"))
@@ -149,10 +160,14 @@ def _wishes(placed: DataFrame, edges: DataFrame, n_shards: int, iteration: int)
     )
 
 
-def _grant(wishes: DataFrame, loads: np.ndarray, limits: _Limits) -> tuple[DataFrame | None, np.ndarray]:
+def _grant(
+    wishes: DataFrame, loads: np.ndarray, limits: _Limits
+) -> tuple[DataFrame | None, np.ndarray]:
     """The ``doc_id, target`` of the wishes that fit the quotas, if any do, and the loads after them."""
     wishes = wishes.where("may_move")
-    sums = wishes.groupBy(_WISH_GROUP).agg(F.sum("weight").alias("bytes"), F.sum("gain").alias("gain"))
+    sums = wishes.groupBy(_WISH_GROUP).agg(
+        F.sum("weight").alias("bytes"), F.sum("gain").alias("gain")
+    )
     groups = sums.withColumn("value", F.col("gain") / F.col("bytes")).toArrow()
     groups = groups.sort_by([(name, "ascending") for name in ("value", *_WISH_GROUP)])
     moves = [groups[name].to_numpy() for name in ("shard", "target", "bytes")]
@@ -164,7 +179,11 @@ def _grant(wishes: DataFrame, loads: np.ndarray, limits: _Limits) -> tuple[DataF
 
 
 def _fit_moves(
-    sources: np.ndarray, targets: np.ndarray, amounts: np.ndarray, loads: np.ndarray, limits: _Limits
+    sources: np.ndarray,
+    targets: np.ndarray,
+    amounts: np.ndarray,
+    loads: np.ndarray,
+    limits: _Limits,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grant all moves, then revoke the least valuable, which come first, until the limits hold.
 
@@ -172,7 +191,9 @@ def _fit_moves(
     because of one large document, is taken to hold as long as it is not exceeded further.
     """
     n_shards = len(loads)
-    after = loads + np.bincount(targets, amounts, n_shards) - np.bincount(sources, amounts, n_shards)
+    after = (
+        loads + np.bincount(targets, amounts, n_shards) - np.bincount(sources, amounts, n_shards)
+    )
     capacities, floors = np.maximum(loads, limits.highest), np.minimum(loads, limits.lowest)
     allowed_gap = max(limits.filler, (limits.lowest - floors).sum())
     arrivals, departures = [[] for _ in loads], [[] for _ in loads]
@@ -201,7 +222,9 @@ def _pour(nodes: DataFrame, loads: np.ndarray) -> DataFrame:
     ends, shards = np.unique(np.cumsum(np.maximum(level - loads, 0)), return_index=True)
     lined_up = _with_sum_before(nodes, [], F.col("weight"), "before", 1)
     lined_up = lined_up.withColumn("middle", F.col("before") + F.col("weight") / 2)
-    stretches = Bucketizer(splits=[-1.0, *ends.tolist(), np.inf], inputCol="middle", outputCol="stretch")
+    stretches = Bucketizer(
+        splits=[-1.0, *ends.tolist(), np.inf], inputCol="middle", outputCol="stretch"
+    )
     shard = F.get(F.lit([*shards.tolist(), int(shards[-1])]), F.col("stretch").cast("int"))
     return stretches.transform(lined_up).select(*nodes.columns, shard.alias("shard"))
 

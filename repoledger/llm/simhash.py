@@ -33,7 +33,9 @@ def fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     set it. A shorter text votes once with all its words. A text without words has fingerprint 0.
     """
     compute = partial(_fingerprints, width=shingle_words)
-    return docs.select("doc_id", map_texts(docs.sparkSession, compute, "bigint").alias("fingerprint"))
+    return docs.select(
+        "doc_id", map_texts(docs.sparkSession, compute, "bigint").alias("fingerprint")
+    )
 
 
 def near_duplicate_groups(
@@ -46,10 +48,16 @@ def near_duplicate_groups(
     any other. A row without an id links others, but never names a group.
     """
     prints, _ = save_and_measure(fingerprint(docs, shingle_words))
-    classes, _ = save_and_measure(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    classes, _ = save_and_measure(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    )
     components = connected_components(spanning_links(classes, max_distance))
-    rooted = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted, _ = save_and_measure(rooted.withColumn("component", F.coalesce("component", "fingerprint")))
+    rooted = classes.join(
+        components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+    )
+    rooted, _ = save_and_measure(
+        rooted.withColumn("component", F.coalesce("component", "fingerprint"))
+    )
     names = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lookup(rooted, names, ["component"]).select("fingerprint", "component_id")
     return lookup(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")

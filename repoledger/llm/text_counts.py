@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 from repoledger.llm.batches import cut_bytes, owners, run_sums
 from repoledger.llm.words import Words, opens_character

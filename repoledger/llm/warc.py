@@ -61,7 +61,9 @@ def archive_pages(
     pages themselves are shuffled only if there are too many duplicates for a broadcast.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    payloads = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    payloads = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest")
+    )
     # SHA-1 collisions can be made, so equal payloads are recognized by a stronger hash.
     contents, _ = save_and_measure(
         payloads.where(F.length("payload") >= min_revisit_bytes).select(
@@ -98,7 +100,9 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """
     ship_library(files.sparkSession)
     read = partial(warc_stream.read_files, chunk_bytes=chunk_bytes)
-    return spread_out(files.select("location")).mapInArrow(read, from_arrow_schema(warc_stream.CHUNK_SCHEMA))
+    return spread_out(files.select("location")).mapInArrow(
+        read, from_arrow_schema(warc_stream.CHUNK_SCHEMA)
+    )
 
 
 def describe_records(chunks: DataFrame) -> DataFrame:
@@ -163,7 +167,10 @@ def _write(ordered_chunks: DataFrame, folder: str, file_bytes: int) -> DataFrame
 def _as_chunks(records: DataFrame, captured_at: str, chunk_bytes: int) -> DataFrame:
     """Cut ``page_id, url, payload, digest, original`` rows into chunks, without a shuffle."""
     is_revisit = F.col("original").isNotNull()
-    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
+    http_fields = {
+        "Content-Type": F.lit("text/html; charset=utf-8"),
+        "Content-Length": F.length("payload"),
+    }
     records = records.withColumns(
         {
             "http_head": _head("HTTP/1.1 200 OK", http_fields),
@@ -215,7 +222,9 @@ def _field(name: str) -> Column:
 def _record_id(page_column: str) -> Column:
     """A name-based UUID, so that a revisit can name its original and a retry writes the same bytes."""
     digits = F.md5(F.concat_ws(" ", page_column, "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _escaped_url() -> Column:
@@ -227,7 +236,9 @@ def _escaped_url() -> Column:
 
 def _base32(hex_column: str) -> Column:
     """A 160-bit digest in the alphabet of RFC 4648, converted 40 bits at a time."""
-    groups = [F.lpad(F.conv(F.substring(hex_column, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10)]
+    groups = [
+        F.lpad(F.conv(F.substring(hex_column, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10)
+    ]
     return F.translate(
         F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     )

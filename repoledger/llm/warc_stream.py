@@ -106,7 +106,9 @@ def _file_chunks(location: str, chunk_bytes: int) -> Iterator[dict]:
 
 def _record_chunks(stream: BinaryIO, head: bytes, chunk_bytes: int) -> Iterator[dict]:
     fields = {name.lower(): value for name, value in _FIELD.findall(head)}
-    if not head.startswith(b"WARC/") or not re.fullmatch(rb"\d{1,18}", fields.get(b"content-length", b"")):
+    if not head.startswith(b"WARC/") or not re.fullmatch(
+        rb"\d{1,18}", fields.get(b"content-length", b"")
+    ):
         raise _DamagedArchiveError("no WARC header with a length")
     left, heads = int(fields[b"content-length"]), {"warc_head": head}
     if fields.get(b"content-type", b"").lower().startswith(b"application/http"):

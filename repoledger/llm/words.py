@@ -56,7 +56,9 @@ class Words:
 
     def phrase(self, first: int, width: int) -> str:
         """Consecutive words joined by single spaces."""
-        spans = zip(self.starts[first : first + width], self.ends[first : first + width], strict=True)
+        spans = zip(
+            self.starts[first : first + width], self.ends[first : first + width], strict=True
+        )
         return b" ".join(self.data[start:end].tobytes() for start, end in spans).decode()
 
     def character_spans(self, text: int) -> tuple[np.ndarray, np.ndarray]:

@@ -59,7 +59,9 @@ def junk(seed: int) -> str:
 
 def table(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataFrame:
     """The rows in two partitions. Handing them over as Arrow spares every action a Python worker."""
-    columns = {name: pa.array([row[at] for row in rows], types[name]) for at, name in enumerate(types)}
+    columns = {
+        name: pa.array([row[at] for row in rows], types[name]) for at, name in enumerate(types)
+    }
     return spark.createDataFrame(pa.table(columns)).coalesce(2)
 
 

@@ -22,7 +22,9 @@ MERGER = bpe.Merger(RANKS)
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 LIBRARY = library(RANKS)
@@ -30,7 +32,9 @@ LIBRARY = library(RANKS)
 
 def test_the_queue_gives_lowest_rank_then_leftmost_position_even_after_late_pushes():
     chance, queue = random.Random(1), bpe.RankQueue(300_000)
-    entries = [(chance.choice([1, 63, 64, 4095, 4096, 299_999]), chance.randrange(99)) for _ in range(200)]
+    entries = [
+        (chance.choice([1, 63, 64, 4095, 4096, 299_999]), chance.randrange(99)) for _ in range(200)
+    ]
     for entry in entries:
         queue.push(*entry)
     draining = queue.drain()
@@ -54,7 +58,9 @@ def test_a_full_cache_gives_the_same_ids():
 
 def test_a_merge_may_open_a_merge_of_lower_rank():
     chance = random.Random(2)
-    tokens = list({"".join(chance.choices("ab", k=chance.randint(2, 5))).encode(): 0 for _ in range(60)})
+    tokens = list(
+        {"".join(chance.choices("ab", k=chance.randint(2, 5))).encode(): 0 for _ in range(60)}
+    )
     ranks = {token: rank for rank, token in enumerate([bytes([b]) for b in range(256)] + tokens)}
     merger, expected = bpe.Merger(ranks), library(ranks)
     for _ in range(300):
@@ -77,13 +83,16 @@ def test_odd_rows_survive_the_round_trip(spark):
     encoded = bpe.encode(document_rows(spark, rows), RANKS)
     result = encoded.withColumn("decoded", bpe.decoded(spark, RANKS)).collect()
     assert [tuple(row) for row in result] == [
-        (doc_id, LIBRARY.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
+        (doc_id, LIBRARY.encode_ordinary(text or ""), (text or "").encode())
+        for doc_id, text in rows
     ]
 
 
 def test_null_lists_and_half_characters_decode_to_bytes(spark):
     lists = spark.createDataFrame([(None,), ([RANKS[b"\xf0"]],)], "ids ARRAY<INT>").coalesce(1)
-    assert [row[0] for row in lists.select(bpe.decoded(spark, RANKS, "ids")).collect()] == [b"", b"\xf0"]
+    assert [
+        row[0] for row in lists.select(bpe.decoded(spark, RANKS, "ids")).collect()
+    ] == [b"", b"\xf0"]
 
 
 def test_no_documents_give_no_rows(spark):

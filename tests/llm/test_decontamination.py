@@ -39,7 +39,9 @@ def found(spark, docs: list[tuple], items: list[tuple], **options) -> list[tuple
 
 
 @pytest.mark.parametrize("threshold, broadcast_bytes", [(0.8, 1 << 20), (0.4, 0)])
-def test_items_of_all_sizes_are_found_whole_cut_and_scattered(spark, monkeypatch, threshold, broadcast_bytes):
+def test_items_of_all_sizes_are_found_whole_cut_and_scattered(
+    spark, monkeypatch, threshold, broadcast_bytes
+):
     monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", broadcast_bytes)
     items = [(size, prose(size, size)) for size in (5, 6, 7, 12, 19, 20, 60, 300)]
     chance, texts = random.Random(1), []
@@ -48,7 +50,9 @@ def test_items_of_all_sizes_are_found_whole_cut_and_scattered(spark, monkeypatch
         cut = chance.randrange(len(words))
         head, tail = " ".join(words[:cut]) * (seed % 3 > 0), " ".join(words[cut:])
         gap = prose(2000 + seed, 200 * (seed % 2))
-        texts.append(f"{prose(1000 + seed, 20_000 if seed < 4 else seed)} {head} {gap} {tail.upper()}")
+        texts.append(
+            f"{prose(1000 + seed, 20_000 if seed < 4 else seed)} {head} {gap} {tail.upper()}"
+        )
     expected = all_matches(list(enumerate(texts)), items, threshold)
     assert found(spark, list(enumerate(texts)), items, min_containment=threshold) == expected
     assert 40 < len(expected) < 120
@@ -61,7 +65,15 @@ def test_the_threshold_is_inclusive(spark):
 
 def test_odd_rows(spark):
     leak = prose(1, 9)
-    docs = [(1, None), (2, ""), (3, "too few words"), (4, leak), (4, leak), (None, leak), (5, "x " * 9999)]
+    docs = [
+        (1, None),
+        (2, ""),
+        (3, "too few words"),
+        (4, leak),
+        (4, leak),
+        (None, leak),
+        (5, "x " * 9999),
+    ]
     items = [(1, None), (2, "too few words"), (None, leak), (3, leak), (4, "x x x x x x x")]
     assert found(spark, docs, items) == all_matches(docs, items)
     table = document_rows(spark, docs)

@@ -33,7 +33,9 @@ def test_a_wide_band_scores_like_the_full_table(template, passage):
     for row, word in enumerate(template):
         for column, other in enumerate(passage):
             paired = table[row, column] + (2 if word == other else -1)
-            table[row + 1, column + 1] = max(0, paired, table[row, column + 1] - 1, table[row + 1, column] - 1)
+            table[row + 1, column + 1] = max(
+                0, paired, table[row, column + 1] - 1, table[row + 1, column] - 1
+            )
     score, pairs = align(template, passage, -12, 12)
     assert score == table.max()
     assert all(template[row] == passage[column] for row, column in pairs)
@@ -41,16 +43,32 @@ def test_a_wide_band_scores_like_the_full_table(template, passage):
 
 def test_every_template_is_told_from_all_others(spark):
     wordings = [re.sub("[{}]", "", template.text) for template in TEMPLATES]
-    texts = [f"Ünï 🚀 {prose(seed, 30)}\n{wording}\n{prose(1, 9)}" for seed, wording in enumerate(wordings)]
-    for template, wording, text, matches in zip(TEMPLATES, wordings, texts, scan(spark, texts), strict=True):
-        found = [(match.license, match.coverage, text[match.span_start : match.span_end]) for match in matches]
+    texts = [
+        f"Ünï 🚀 {prose(seed, 30)}\n{wording}\n{prose(1, 9)}"
+        for seed, wording in enumerate(wordings)
+    ]
+    for template, wording, text, matches in zip(
+        TEMPLATES, wordings, texts, scan(spark, texts), strict=True
+    ):
+        found = [
+            (match.license, match.coverage, text[match.span_start : match.span_end])
+            for match in matches
+        ]
         assert found == [(template.license, 1.0, wording.rstrip("./"))]
 
 
 def test_edits_lower_the_coverage(spark):
-    edited = [*MIT_WORDS[:20], "changed", *MIT_WORDS[21:60], *prose(1, 25).split(), *MIT_WORDS[60:-9]]
+    edited = [
+        *MIT_WORDS[:20],
+        "changed",
+        *MIT_WORDS[21:60],
+        *prose(1, 25).split(),
+        *MIT_WORDS[60:-9],
+    ]
     commented, partial = scan(spark, ["\n# ".join(edited).upper(), " ".join(MIT_WORDS[:80])])
-    assert [(match.license, match.matched_words) for match in commented] == [("MIT", len(MIT_WORDS) - 10)]
+    assert [(match.license, match.matched_words) for match in commented] == [
+        ("MIT", len(MIT_WORDS) - 10)
+    ]
     assert partial == []
     (partial,) = scan(spark, [" ".join(MIT_WORDS[:80])], min_coverage=0.4)
     assert [match.coverage for match in partial] == [80 / len(MIT_WORDS)]
@@ -63,13 +81,19 @@ def test_every_occurrence_in_a_long_text_is_reported(spark):
 
 
 def test_similar_wordings_and_odd_texts_match_nothing(spark):
-    similar = ["Released under the Acme License.", "Licensed under the Apache License, Version 1.1", "rights reserved"]
+    similar = [
+        "Released under the Acme License.",
+        "Licensed under the Apache License, Version 1.1",
+        "rights reserved",
+    ]
     assert not any(scan(spark, [*ODD_TEXTS, *similar, "all rights", "reserved"]))
     assert scan(spark, []) == []
 
 
 def test_own_templates_repeated_rows_and_counts(spark):
-    docs = document_rows(spark, [(1, "For our eyes only; for our eyes only"), (1, "for our eyes only"), (None, None)])
+    docs = document_rows(
+        spark, [(1, "For our eyes only; for our eyes only"), (1, "for our eyes only"), (None, None)]
+    )
     scanned = scan_licenses(docs, [Template("House", "proprietary", "For our eyes only")])
     assert [len(row.matches) for row in scanned.collect()] == [2, 1, 0]
     assert list(map(tuple, count_licenses(scanned).collect())) == [("House", "proprietary", 2)]
@@ -86,7 +110,12 @@ def test_the_job_finds_the_notices_of_the_sample(spark, small_dir):
         "CC BY-NC": "CC-BY-NC-4.0",
     }
     texts = read_column(small_dir, "documents", "doc_id", "text")
-    expected = {(doc_id, name) for doc_id, text in texts.items() for words, name in notices.items() if words in text}
+    expected = {
+        (doc_id, name)
+        for doc_id, text in texts.items()
+        for words, name in notices.items()
+        if words in text
+    }
     rows = jobs.license_scan(spark, small_dir).collect()
     assert {(row.doc_id, row.license) for row in rows if row.license} == expected != set()
     assert {row.doc_id for row in rows} == set(texts)

@@ -26,9 +26,18 @@ def test_every_stage_drops_its_own_kind_of_document(spark, tmp_path):
     item, long = prose(900, 30), prose(901, 6000)
     clean = [*enumerate(map(prose, range(200))), (800, long)]
     dropped = {
-        "quality_rules": [*((seed, junk(seed)) for seed in range(200, 240)), (801, None), (802, ""), (803, "la " * 99)],
+        "quality_rules": [
+            *((seed, junk(seed)) for seed in range(200, 240)),
+            (801, None),
+            (802, ""),
+            (803, "la " * 99),
+        ],
         "quality_classifier": [(seed, prose(seed).replace(" ", "\n")) for seed in range(300, 360)],
-        "simhash_near_dedup": [(804, long + " end"), (805, prose(5).lower().capitalize()), (806, prose(6))],
+        "simhash_near_dedup": [
+            (804, long + " end"),
+            (805, prose(5).lower().capitalize()),
+            (806, prose(6)),
+        ],
         "benchmark_decontamination": [(807, f"{prose(902, 900)} {item} {prose(903)}")],
     }
     data_dir = write_tables(tmp_path, [], [1] * 200 + [0] * 40, [item])

@@ -38,7 +38,12 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if SPACED_WORD.search(line)]
     windows = [tuple(words[first : first + 3]) for first in range(len(words) - 2)]
     seen = Counter(windows)
-    repeated = {first + step for first, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        first + step
+        for first, window in enumerate(windows)
+        if seen[window] > 1
+        for step in range(3)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -55,7 +60,12 @@ def classifier(spark):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "é#", " ", "\n", "\r", "b\t"])).map("".join), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a ", "a\n", "é#", " ", "\n", "\r", "b\t"])).map("".join),
+        min_size=1,
+    )
+)
 def test_counts_match_plain_python(texts):
     counts = count_text(spaced_words(pa.array(texts)))
     assert list(zip(*counts.values(), strict=True)) == list(map(plain_counts, texts))
@@ -69,9 +79,15 @@ def test_calibration_recovers_the_true_curve():
 
 
 def test_examples_need_one_text_and_one_label_and_are_bounded(spark):
-    docs = document_rows(spark, [(1, None), (2, "b"), (3, "c"), (4, "d"), (4, "e"), (5, "f"), (None, "g")])
-    labels = label_rows(spark, [(1, 0), (2, 1), (2, 1), (3, 0), (3, 1), (4, 1), (5, None), (6, 1), (None, 1)])
-    assert sorted(map(tuple, labelled_sample(docs, labels, 9).collect())) == [(1, "", 0), (2, "b", 1)]
+    docs = document_rows(
+        spark, [(1, None), (2, "b"), (3, "c"), (4, "d"), (4, "e"), (5, "f"), (None, "g")]
+    )
+    labels = label_rows(
+        spark, [(1, 0), (2, 1), (2, 1), (3, 0), (3, 1), (4, 1), (5, None), (6, 1), (None, 1)]
+    )
+    assert (
+        sorted(map(tuple, labelled_sample(docs, labels, 9).collect())) == [(1, "", 0), (2, "b", 1)]
+    )
     assert labelled_sample(docs, labels, 1).count() == 1
 
 
@@ -83,20 +99,37 @@ def test_rules_count_odd_rows(spark, rules):
 
 def test_values_at_the_thresholds_pass(spark, rules):
     numbers = list(map(str, range(100)))
-    texts = [" ".join(words) for words in (numbers[:49], numbers[:50], numbers[:75] + numbers[:25], numbers[:74] + numbers[:26])]
+    texts = [
+        " ".join(words)
+        for words in (
+            numbers[:49],
+            numbers[:50],
+            numbers[:75] + numbers[:25],
+            numbers[:74] + numbers[:26],
+        )
+    ]
     rows = quality_rules.judge(documents(spark, texts), rules).collect()
     assert [row.base_failed for row in rows] == [True, False, False, True]
 
 
 def test_a_score_does_not_depend_on_the_texts_around_it(rules, classifier):
     together, alone = pa.array([junk(1), "", prose(1), "é"]), pa.array([prose(1)])
-    assert rules.margins(together, spaced_words(together))[2] == rules.margins(alone, spaced_words(alone))[0]
-    assert np.array_equal(quality_classifier.describe(together)[2], quality_classifier.describe(alone)[0])
+    assert rules.margins(together, spaced_words(together))[2] == rules.margins(
+        alone, spaced_words(alone)
+    )[0]
+    assert np.array_equal(
+        quality_classifier.describe(together)[2], quality_classifier.describe(alone)[0]
+    )
 
 
 def test_both_models_keep_unseen_prose_and_drop_unseen_junk(spark, rules, classifier):
-    docs = documents(spark, [prose(400, 20_000), *map(prose, range(401, 430)), *map(junk, range(430, 450)), None])
-    for kept in (quality_rules.keep_good(docs, rules), quality_classifier.keep_good(docs, classifier)):
+    docs = documents(
+        spark, [prose(400, 20_000), *map(prose, range(401, 430)), *map(junk, range(430, 450)), None]
+    )
+    for kept in (
+        quality_rules.keep_good(docs, rules),
+        quality_classifier.keep_good(docs, classifier),
+    ):
         assert kept.columns == docs.columns
         assert [row.doc_id for row in kept.collect()] == list(range(30))
 
@@ -106,7 +139,9 @@ def test_the_class_prior_is_estimated_without_bad_examples(classifier):
 
 
 def test_a_corpus_without_junk_is_kept_whole():
-    features = quality_classifier.describe(pa.array([prose(seed, 50 + 3 * seed) for seed in [*range(0, 160, 4), *range(150)]]))
+    features = quality_classifier.describe(
+        pa.array([prose(seed, 50 + 3 * seed) for seed in [*range(0, 160, 4), *range(150)]])
+    )
     model = quality_classifier.fit(features, np.arange(190) < 40, np.arange(190) % 2)
     assert model.probabilities(features).min() >= 0.3
 
@@ -130,10 +165,15 @@ def test_the_rules_job_matches_its_statement_on_the_sample(spark, small_dir):
 
 
 def test_the_ngram_model_is_accurate_on_held_out_documents(spark, small_dir):
-    docs, truth = load_table(spark, small_dir, "documents"), read_column(small_dir, "labels", "doc_id", "quality")
+    docs, truth = (
+        load_table(spark, small_dir, "documents"),
+        read_column(small_dir, "labels", "doc_id", "quality"),
+    )
     labels = load_table(spark, small_dir, "labels").withColumnRenamed("quality", "label")
     model = quality_rules.train(docs, labels.where(~is_held_out(3, 0)))
-    rows = quality_rules.judge(docs.where(is_held_out(3, 0)), model).where("NOT base_failed").collect()
+    rows = (
+        quality_rules.judge(docs.where(is_held_out(3, 0)), model).where("NOT base_failed").collect()
+    )
     assert np.mean([row.kept == truth[row.doc_id] for row in rows if row.doc_id in truth]) > 0.98
 
 
@@ -141,4 +181,10 @@ def test_the_classifier_job_is_accurate_on_held_out_documents(spark, large_dir):
     labels = read_column(large_dir, "labels", "doc_id", "quality")
     rows = jobs.quality_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.98
+    assert np.mean(
+        [
+            row.predicted == labels[row.doc_id]
+            for row in rows
+            if row.held_out and row.doc_id in labels
+        ]
+    ) > 0.98

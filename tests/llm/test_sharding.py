@@ -14,8 +14,12 @@ from tests.llm.corpora import document_rows, read_column
 
 def tables(spark, sizes: list[tuple], links: list[tuple]):
     return (
-        spark.createDataFrame(sizes, "doc_id BIGINT, size BIGINT").selectExpr("*", "0 AS shard").coalesce(2),
-        spark.createDataFrame(links, "doc_id BIGINT, other_id BIGINT").selectExpr("*", "0 AS rank").coalesce(2),
+        spark.createDataFrame(sizes, "doc_id BIGINT, size BIGINT")
+        .selectExpr("*", "0 AS shard")
+        .coalesce(2),
+        spark.createDataFrame(links, "doc_id BIGINT, other_id BIGINT")
+        .selectExpr("*", "0 AS rank")
+        .coalesce(2),
     )
 
 
@@ -30,8 +34,12 @@ def checked_loads(rows) -> list[int]:
 
 def test_communities_gather_although_every_shard_is_full(spark):
     chance = random.Random(1)
-    links = [(node, node // 20 * 20 + chance.randrange(20)) for node in range(2000) for _ in range(4)]
-    sizes, link_table = tables(spark, [(node, chance.randint(1, 99)) for node in range(2000)], links)
+    links = [
+        (node, node // 20 * 20 + chance.randrange(20)) for node in range(2000) for _ in range(4)
+    ]
+    sizes, link_table = tables(
+        spark, [(node, chance.randint(1, 99)) for node in range(2000)], links
+    )
     assignment = assign_shards(sizes, link_table, 4, max_iterations=6)
     loads = checked_loads(assignment.collect())
     assert 0.98 * sum(loads) / 4 <= loads[0] and loads[-1] <= 1.02 * sum(loads) / 4
@@ -39,7 +47,9 @@ def test_communities_gather_although_every_shard_is_full(spark):
 
 
 def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark):
-    sizes, links = tables(spark, [(node, 10) for node in range(3000)], [(node, 0) for node in range(1, 1000)])
+    sizes, links = tables(
+        spark, [(node, 10) for node in range(3000)], [(node, 0) for node in range(1, 1000)]
+    )
     rows = assign_shards(sizes, links, 10).collect()
     loads = checked_loads(rows)
     assert len(loads) == 10 and 2940 <= loads[0] and loads[-1] <= 3060
@@ -52,7 +62,15 @@ def test_odd_rows_and_links_give_the_same_result_in_any_partitioning(spark):
     sizes, links = tables(spark, sizes, [(5, 6), (5, 6), (1, 1), (1, None), (2, 99)])
     rows = assign_shards(sizes, links, 40).collect()
     checked_loads(rows)
-    assert {row.doc_id: row["size"] for row in rows} == {1: 10, 2: None, 3: 0, None: 7, 4: 10**12, 5: 1, 6: 1}
+    assert {row.doc_id: row["size"] for row in rows} == {
+        1: 10,
+        2: None,
+        3: 0,
+        None: 7,
+        4: 10**12,
+        5: 1,
+        6: 1,
+    }
     assert len({row.shard for row in rows if row.doc_id in (5, 6)}) == 1
     assert set(assign_shards(sizes.repartition(5), links.repartition(4), 40).collect()) == set(rows)
 
@@ -64,14 +82,18 @@ def test_no_documents_give_no_rows_and_no_shards_are_refused(spark):
 
 
 def test_copies_are_linked_to_their_smallest_id(spark):
-    docs = document_rows(spark, [(3, "a"), (1, "a"), (2, "a"), (1, "a"), (4, "A"), (5, None), (6, ""), (None, "a")])
+    docs = document_rows(
+        spark, [(3, "a"), (1, "a"), (2, "a"), (1, "a"), (4, "A"), (5, None), (6, ""), (None, "a")]
+    )
     assert sorted(map(tuple, equal_text_links(docs).collect())) == [(2, 1), (3, 1), (6, 5)]
 
 
 def test_the_job_keeps_the_copies_of_the_sample_together(spark, large_dir):
     texts = read_column(large_dir, "documents", "doc_id", "text")
     rows = jobs.balanced_shards(spark, large_dir).collect()
-    assert {row.doc_id: row["size"] for row in rows} == {key: len(text.encode()) + 16 for key, text in texts.items()}
+    assert {row.doc_id: row["size"] for row in rows} == {
+        key: len(text.encode()) + 16 for key, text in texts.items()
+    }
     loads = checked_loads(rows)
     assert len(loads) == 40 and loads[-1] < 1.1 * loads[0]
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))

@@ -30,7 +30,9 @@ def plain_fingerprint(text: str | None, width: int = 3) -> int:
 
 
 def all_close_pairs(values, max_distance: int) -> list[tuple[int, int, int]]:
-    distances = ((a, b, ((a ^ b) & ALL_BITS).bit_count()) for a, b in combinations(sorted(values), 2))
+    distances = (
+        (a, b, ((a ^ b) & ALL_BITS).bit_count()) for a, b in combinations(sorted(values), 2)
+    )
     return [pair for pair in distances if pair[2] <= max_distance]
 
 
@@ -78,22 +80,42 @@ def test_crowded_prefixes_are_split_without_losing_a_pair(spark):
 
 
 def test_a_dense_group_gives_few_links_that_connect_the_same(spark):
-    values = {sum((n >> bit & 1) << 7 * bit for bit in range(9)) for n in range(512)} | clustered_values(300)
+    values = (
+        {sum((n >> bit & 1) << 7 * bit for bit in range(9)) for n in range(512)}
+        | clustered_values(300)
+    )
     links, pairs = spanning_links(as_table(spark, values), 3).collect(), all_close_pairs(values, 3)
     assert len(links) <= 4 * len(values) < len(pairs) / 5
     assert groups_of(values, links) == groups_of(values, pairs)
 
 
 def test_blank_texts_repeated_rows_and_missing_ids_have_groups(spark):
-    rows = [(5, None), (4, ""), (6, " \n"), (7, "A b c d"), (7, "A b c d"), (None, "a  B c\nd"), (None, "x")]
-    found = near_duplicate_groups(document_rows(spark, rows)).select("doc_id", "component_id").collect()
+    rows = [
+        (5, None),
+        (4, ""),
+        (6, " \n"),
+        (7, "A b c d"),
+        (7, "A b c d"),
+        (None, "a  B c\nd"),
+        (None, "x"),
+    ]
+    found = (
+        near_duplicate_groups(document_rows(spark, rows)).select("doc_id", "component_id").collect()
+    )
     expected = [(5, 4), (4, 4), (6, 4), (7, 7), (7, 7), (None, 7), (None, None)]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     long = prose(1, 5000)
-    rows = [(9, long), (3, long + " more"), (4, prose(2)), (4, prose(2)), (None, "no id"), (8, None)]
+    rows = [
+        (9, long),
+        (3, long + " more"),
+        (4, prose(2)),
+        (4, prose(2)),
+        (None, "no id"),
+        (8, None),
+    ]
     docs = document_rows(spark, [*rows, *((doc_id, prose(3)) for doc_id in range(100, 600))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -108,5 +130,8 @@ def test_the_job_matches_comparing_all_pairs_on_the_sample(spark, small_dir):
     texts = read_column(small_dir, "documents", "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    expected = [(doc_id, f"{prints[doc_id]:016x}", min(group)) for doc_id, group in groups_of(prints, links).items()]
+    expected = [
+        (doc_id, f"{prints[doc_id]:016x}", min(group))
+        for doc_id, group in groups_of(prints, links).items()
+    ]
     assert sorted(map(tuple, jobs.simhash_groups(spark, small_dir).collect())) == sorted(expected)

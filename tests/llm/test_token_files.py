@@ -43,7 +43,9 @@ def expected_rows(rows: list[tuple], definition: str = BYTE_LEVEL) -> list[tuple
 
 
 def read_back(spark, folder) -> list[tuple]:
-    return sorted(map(tuple, read_token_files(spark, str(folder)).collect()), key=lambda row: row[1])
+    return sorted(
+        map(tuple, read_token_files(spark, str(folder)).collect()), key=lambda row: row[1]
+    )
 
 
 @settings(deadline=None, database=None, max_examples=60)
@@ -79,7 +81,9 @@ def test_a_damaged_block_never_gives_wrong_ids():
     ids = np.random.default_rng(3).zipf(1.5, 60) % 999
     (packed,) = encode_blocks([ids])
     # The damage is made up for the test: each byte is changed in turn, and the block is cut short.
-    changed = [packed[:at] + bytes([packed[at] ^ 1]) + packed[at + 1 :] for at in range(len(packed))]
+    changed = [
+        packed[:at] + bytes([packed[at] ^ 1]) + packed[at + 1 :] for at in range(len(packed))
+    ]
     n_refused = 0
     for damaged in [*changed, packed[:5], packed[:-9], packed[:-12]]:
         try:
@@ -97,15 +101,25 @@ def test_unfit_blocks_are_refused(block):
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_odd_rows_come_back_in_order_from_several_segments(spark, tmp_path, name):
-    rows = [*enumerate([*ODD_TEXTS, *map(prose, range(30))]), (3, "one"), (3, "a tie"), (None, "x"), (-5, "y")]
-    write_token_files(document_rows(spark, rows), str(tmp_path), tokenizer_file(name), 2, block_ids=7)
+    rows = [
+        *enumerate([*ODD_TEXTS, *map(prose, range(30))]),
+        (3, "one"),
+        (3, "a tie"),
+        (None, "x"),
+        (-5, "y"),
+    ]
+    write_token_files(
+        document_rows(spark, rows), str(tmp_path), tokenizer_file(name), 2, block_ids=7
+    )
     assert read_back(spark, tmp_path) == expected_rows(rows, tokenizer_file(name))
 
 
 def test_one_file_holds_many_segments(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     rows = list(enumerate(map(prose, range(90))))
-    manifest = write_token_files(document_rows(spark, rows), str(tmp_path), BYTE_LEVEL, 2, block_ids=2)
+    manifest = write_token_files(
+        document_rows(spark, rows), str(tmp_path), BYTE_LEVEL, 2, block_ids=2
+    )
     assert manifest.count() > len(list(tmp_path.glob("*.tokens"))) == 3
     assert read_back(spark, tmp_path) == expected_rows(rows)
 

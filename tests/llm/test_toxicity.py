@@ -31,7 +31,9 @@ def by_definition(scores: list[int], start: int = 0) -> list[tuple[int, int, int
 def insulting(seed: int) -> str:
     chance, words = random.Random(seed), prose(seed).split()
     for _ in range(3):
-        words[chance.randrange(len(words))] = chance.choice(INSULTS) + chance.choice(["", "s", "ed"])
+        words[chance.randrange(len(words))] = (
+            chance.choice(INSULTS) + chance.choice(["", "s", "ed"])
+        )
     return " ".join(words)
 
 
@@ -39,7 +41,12 @@ def insulting(seed: int) -> str:
 def model(spark):
     much_copied = f"{insulting(999)} innocent bystander"
     texts = [*map(prose, range(300)), *map(insulting, range(300, 360)), *[much_copied] * 200, None]
-    labels = [*((doc_id, int(300 <= doc_id < 560)) for doc_id in range(561)), (0, None), (1, 1), (None, 1)]
+    labels = [
+        *((doc_id, int(300 <= doc_id < 560)) for doc_id in range(561)),
+        (0, None),
+        (1, 1),
+        (None, 1),
+    ]
     return toxicity.train(documents(spark, texts), label_rows(spark, labels))
 
 
@@ -66,12 +73,18 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
 
 def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
     texts = [f"{prose(500, n_words)} grxnak plorfle" for n_words in (98, 9998)]
-    short, long = (row.passages[0] for row in toxicity.score(documents(spark, texts), model).collect())
+    short, long = (
+        row.passages[0] for row in toxicity.score(documents(spark, texts), model).collect()
+    )
     assert long.e_value == pytest.approx(100 * short.e_value)
 
 
 def test_clean_and_odd_rows_are_left_alone(spark, model):
-    rows = [*enumerate([*ODD_TEXTS, prose(600, 20_000), "an innocent bystander"]), (3, "one"), (None, "one")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(600, 20_000), "an innocent bystander"]),
+        (3, "one"),
+        (None, "one"),
+    ]
     scored = toxicity.score(document_rows(spark, rows), model).collect()
     assert [row.doc_id for row in scored] == [doc_id for doc_id, _ in rows]
     assert all(0 <= row.score < 0.1 and not row.passages for row in scored)
@@ -87,6 +100,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
     labels = read_column(large_dir, "labels", "doc_id", "toxic")
     rows = jobs.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
-    outcomes = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
+    outcomes = [
+        (labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels
+    ]
     found, missed, mistaken = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert found / (found + missed) > 0.85 and found / (found + mistaken) > 0.98

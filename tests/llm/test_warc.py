@@ -47,12 +47,23 @@ def page_rows(spark, rows: list[tuple]):
 
 
 def chunks_of(path: Path, chunk_bytes: int):
-    return warc_stream.read_files(iter([pa.record_batch({"location": [f"file:{path}"]})]), chunk_bytes)
+    return warc_stream.read_files(
+        iter([pa.record_batch({"location": [f"file:{path}"]})]), chunk_bytes
+    )
 
 
 def test_odd_pages_survive_the_round_trip_and_copies_are_revisits(spark, tmp_path):
-    rows = [*enumerate(ODD_TEXTS), (50, "one"), (3, "one"), (None, "one"), (51, "\r\n\r\nWARC/1.1"), (52, "x" * 2000)]
-    files = warc.archive_pages(page_rows(spark, rows), str(tmp_path), chunk_bytes=1000, file_bytes=900)
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (50, "one"),
+        (3, "one"),
+        (None, "one"),
+        (51, "\r\n\r\nWARC/1.1"),
+        (52, "x" * 2000),
+    ]
+    files = warc.archive_pages(
+        page_rows(spark, rows), str(tmp_path), chunk_bytes=1000, file_bytes=900
+    )
     records = warc.describe_records(warc.read_chunks(files, chunk_bytes=700)).collect()
     originals, expected = {1: 0, 50: 3}, []
     for page_id, html in rows:
@@ -60,8 +71,14 @@ def test_odd_pages_survive_the_round_trip_and_copies_are_revisits(spark, tmp_pat
         expected.append((page_id, len(payload), digest(payload), kind, originals.get(page_id)))
     assert sorted((row[:5] for row in records), key=str) == sorted(expected, key=str)
     assert all(row.is_intact for row in records) and files.count() > 2
-    assert {row.url for row in records} == {"about:blank", "http://site.example/a%20b%0D%0AWARC-Type:%20x"}
-    stored = {fields.get("WARC-Page-ID"): block.split(b"\r\n\r\n", 1)[1] for fields, block in parsed(tmp_path)}
+    assert {row.url for row in records} == {
+        "about:blank",
+        "http://site.example/a%20b%0D%0AWARC-Type:%20x",
+    }
+    stored = {
+        fields.get("WARC-Page-ID"): block.split(b"\r\n\r\n", 1)[1]
+        for fields, block in parsed(tmp_path)
+    }
     assert (stored["3"], stored["50"], stored["52"]) == (b"one", b"", b"x" * 2000)
 
 
@@ -72,7 +89,9 @@ def test_small_copies_can_stay_responses_and_shuffled_chunks_are_written_unchang
     warc.write_chunks(chunks.repartition(3), str(tmp_path / "second"))
     records = parsed(tmp_path / "second")
     assert records == parsed(tmp_path / "first")
-    assert [fields["WARC-Page-ID"] for fields, _ in records if fields["WARC-Type"] == "revisit"] == ["4"]
+    assert [
+        fields["WARC-Page-ID"] for fields, _ in records if fields["WARC-Type"] == "revisit"
+    ] == ["4"]
 
 
 def test_chunks_carry_the_digest_so_far(tmp_path):
@@ -99,15 +118,20 @@ def test_a_huge_record_is_read_in_little_memory(tmp_path):
 def test_damage_is_reported_and_spares_the_records_before_it(spark, tmp_path):
     # All the damage is made up for the test.
     contents = {
-        "cut.warc.gz": gzip.compress(record(b"good")) + gzip.compress(record(bytes(range(256))))[:-40],
+        "cut.warc.gz": gzip.compress(record(b"good"))
+        + gzip.compress(record(bytes(range(256))))[:-40],
         "short.warc": record(b"good") + record(b"longer")[:-6],
         "noise.warc": b"not an archive",
-        "altered.warc": record(b"evil").replace(b"WARC-Type", b"WARC-Payload-Digest: sha1:AAAA\r\nWARC-Type"),
+        "altered.warc": record(b"evil").replace(
+            b"WARC-Type", b"WARC-Payload-Digest: sha1:AAAA\r\nWARC-Type"
+        ),
         "empty.warc": b"",
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    files = spark.createDataFrame([(f"file:{tmp_path / name}",) for name in contents], "location STRING")
+    files = spark.createDataFrame(
+        [(f"file:{tmp_path / name}",) for name in contents], "location STRING"
+    )
     records = warc.describe_records(warc.read_chunks(files.coalesce(1))).collect()
     outcomes = sorted((row.is_intact, row.fault is not None) for row in records)
     assert outcomes == [(False, False), *[(False, True)] * 3, *[(True, False)] * 2]
@@ -116,7 +140,9 @@ def test_damage_is_reported_and_spares_the_records_before_it(spark, tmp_path):
 def test_a_record_that_lacks_a_chunk_is_not_written(spark, tmp_path):
     files = warc.archive_pages(page_rows(spark, [(1, "abc")]), str(tmp_path / "first"))
     with pytest.raises(Exception, match="incomplete or out of order"):
-        warc.write_chunks(warc.read_chunks(files, 1).where("chunk_number != 1"), str(tmp_path / "second"))
+        warc.write_chunks(
+            warc.read_chunks(files, 1).where("chunk_number != 1"), str(tmp_path / "second")
+        )
     assert parsed(tmp_path / "second") == []
 
 

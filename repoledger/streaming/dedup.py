@@ -15,6 +15,7 @@ from repoledger.functions.times import SECONDS_PER_DAY
 from repoledger.operators.inserts import new_rows
 from repoledger.scratch import checkpoint
 from repoledger.streaming.running import DEFAULT_PAUSE, for_each_batch
+from repoledger.warehouse.compaction import compact_table_if_due
 from repoledger.warehouse.tables import AppendTable
 
 DISTINCT_EVENTS_SCHEMA = "event_id BIGINT, repo_id BIGINT, type STRING, created_at TIMESTAMP"
@@ -34,6 +35,7 @@ def keep_distinct_events(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_rows(checkpoint(batch), output.read_reaching, "event_id", output.schema.names)
         output.write(batch_id, fresh)
+        compact_table_if_due(output, batch_id)
 
     return for_each_batch(events.select(*output.schema.names), handle, progress_dir, pause)
 

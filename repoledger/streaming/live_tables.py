@@ -21,7 +21,7 @@ from repoledger.operators.snapshots import latest
 from repoledger.reports.issues import ISSUE_KEY, last_issue_snapshots
 from repoledger.sources.events import EVENT_ORDER, read_events
 from repoledger.streaming.running import DEFAULT_PAUSE, for_each_batch
-from repoledger.warehouse.compaction import compact_table, is_due
+from repoledger.warehouse.compaction import compact_table_if_due
 from repoledger.warehouse.tables import ChangeTable
 
 
@@ -45,9 +45,7 @@ class LiveTable(ABC):
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Add one batch of events to the table. A batch number that comes again changes nothing."""
         self.table.write(batch_id, self.reduce(events))
-        if is_due(events.sparkSession, batch_id):
-            self.table.remove_replaced()
-            compact_table(self.table)
+        compact_table_if_due(self.table, batch_id)
 
     def follow(self, events: DataFrame, pause: str | None = DEFAULT_PAUSE) -> StreamingQuery:
         """Start or resume applying a stream of events."""

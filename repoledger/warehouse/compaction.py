@@ -50,15 +50,22 @@ def compaction_steps(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES
 
 def compact_if_due(warehouse: Warehouse, batch_id: int) -> None:
     """Compact between two batches of a stream. Running reads keep their files until the next time."""
-    if is_due(warehouse.spark, batch_id):
+    if _is_due(warehouse.spark, batch_id):
         _remove_replaced(warehouse)
         for _ in compaction_steps(warehouse):
             pass
 
 
-def is_due(spark: SparkSession, batch_id: int) -> bool:
-    """Whether a stream should compact after this batch."""
-    return (batch_id + 1) % int(spark.conf.get(BATCHES_SETTING, str(_BATCHES_PER_COMPACTION))) == 0
+def compact_table_if_due(table: AppendTable, batch_id: int) -> None:
+    """Like :func:`compact_if_due`, for a stream that fills a single table."""
+    if _is_due(table.spark, batch_id):
+        table.remove_replaced()
+        compact_table(table)
+
+
+def _is_due(spark: SparkSession, batch_id: int) -> bool:
+    n_batches = int(spark.conf.get(BATCHES_SETTING, str(_BATCHES_PER_COMPACTION)))
+    return (batch_id + 1) % n_batches == 0
 
 
 def compact_table(

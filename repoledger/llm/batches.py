@@ -61,16 +61,11 @@ def map_column(
     return F.arrow_udf(apply, returns).asNondeterministic()(column)
 
 
-def map_texts(
-    spark: SparkSession,
-    compute: Callable[[pa.Array], pa.Array],
-    returns: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> Column:
+def map_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes of ``text``. It gets slices without nulls."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, slice_bytes)])
+        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
     return map_column(spark, in_slices, returns, whole_text())
 

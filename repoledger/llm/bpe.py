@@ -28,7 +28,7 @@ from repoledger.llm.batches import (
     offsets_of,
     share,
 )
-from repoledger.llm.pieces import PIECE_SLICE_BYTES, SPLIT_PATTERN, PieceCache
+from repoledger.llm.pieces import SPLIT_PATTERN, PieceCache
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 
@@ -47,9 +47,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     text. Of two possible merges with equal rank, the left one is made first.
     """
     cache = share(docs.sparkSession, PieceCache(Merger(ranks).encode_pieces))
-    token_ids = map_texts(
-        docs.sparkSession, lambda texts: cache.value.encode(texts), "array<int>", PIECE_SLICE_BYTES
-    )
+    token_ids = map_texts(docs.sparkSession, lambda texts: cache.value.encode(texts), "array<int>")
     return docs.select("doc_id", token_ids.alias("token_ids"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -54,7 +55,8 @@ def bpe_round_trip(
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
     encoded = bpe.encode(load_table(spark, data_dir, "documents"), ranks)
-    ids_sha256 = _digest_of_ids(spark, lambda ids: hashlib.sha256(ids).hexdigest(), "string")
+    sha256 = partial(_digests, lambda ids: hashlib.sha256(ids).hexdigest())
+    ids_sha256 = map_column(spark, sha256, "string", F.col("token_ids"))
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -108,12 +110,14 @@ def token_file_round_trip(
     token_files.write_token_files(
         docs, folder, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), end_id=2
     )
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(spark, zlib.crc32, "bigint").alias("ids_crc32"),
-    )
+
+    def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
+        counted = rows.append_column("n_tokens", rows["token_ids"].value_lengths().cast(pa.int64()))
+        checksums = _digests(zlib.crc32, rows["token_ids"])
+        return counted.append_column("ids_crc32", checksums).drop_columns("token_ids")
+
+    schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
+    return token_files.map_token_files(spark, folder, describe, schema)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +147,8 @@ def _predictions(held_out: Column, threshold: float) -> list[Column | str]:
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
 
 
-def _digest_of_ids(
-    spark: SparkSession, digest: Callable[[np.ndarray], object], returns: str
-) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().view("<u4")
-        offsets = offsets_of(lists.value_lengths().to_numpy())
-        return pa.array([digest(ids[start:end]) for start, end in pairwise(offsets)])
-
-    return map_column(spark, digests, returns, F.col("token_ids"))
+def _digests(digest: Callable[[np.ndarray], object], lists: pa.Array) -> pa.Array:
+    """A digest of each list of ids, as little-endian unsigned 32-bit integers."""
+    ids = lists.flatten().to_numpy().view("<u4")
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    return pa.array([digest(ids[start:end]) for start, end in pairwise(offsets)])

@@ -8,6 +8,7 @@ end, are exactly those of the whole text.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,47 +19,115 @@ from repoledger.llm.words import in_range, is_letter, is_space
 # The pre-token pattern of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECE_SLICE_BYTES = 1 << 22
-"""Pieces repeat more within a larger slice, which saves lookups."""
-
-_LONGEST_CACHED_PIECE = 48
+_KEY_WORDS = 3
+_LONGEST_CACHED_PIECE = 8 * _KEY_WORDS
+# By a piece's length, the bytes that pad it to a key. No text holds the byte FF.
+_PADDING = (
+    np.triu(
+        np.full((_LONGEST_CACHED_PIECE + 1, _LONGEST_CACHED_PIECE), 0xFF, np.uint8)
+    ).view(np.uint64)
+)
+_KEY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceCache:
-    """Turns texts into token ids, and remembers the ids of at most ``capacity`` short pieces.
+    """Turns texts into token ids, and remembers the ids of the short pieces that it has seen.
 
-    ``encode_pieces`` maps UTF-8 pieces to their ids as packed 32-bit integers.
+    ``encode_pieces`` maps UTF-8 pieces to their ids as packed 32-bit integers. Pieces are looked up
+    by their exact bytes in a hash table of arrays, which starts afresh after ``capacity`` entries.
     """
 
     def __init__(
-        self, encode_pieces: Callable[[list[bytes]], list[bytes]], capacity: int = 1_000_000
+        self, encode_pieces: Callable[[list[bytes]], list[bytes]], capacity: int = 1_500_000
     ) -> None:
         self._encode_pieces = encode_pieces
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._table: _PieceTable | None = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
         data, text_offsets = flatten(texts)
         cuts = _safe_cuts(data, text_offsets)
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-        distinct_ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, offsets = flatten(pa.array(distinct_ids, pa.large_binary()).take(pieces.indices))
+        if self._table is None or not self._table.has_room(len(cuts), len(data)):
+            self._table = _PieceTable(self._capacity + len(cuts), 8 * self._capacity + len(data))
+        keys, is_short = _keys(data, cuts), np.diff(cuts) <= _LONGEST_CACHED_PIECE
+        entries = self._table.find(keys)
+
+        missing = np.flatnonzero((entries == 0) | ~is_short)
+        new = cut_bytes(data, cuts).take(missing).dictionary_encode()
+        first_entry = self._table.append(
+            self._encode_pieces(new.dictionary.to_numpy(False).tolist())
+        )
+        entries[missing] = first_entry + new.indices.to_numpy()
+        examples = np.empty(len(new.dictionary), np.int64)
+        examples[new.indices.to_numpy()] = missing
+        examples = examples[is_short[examples]]
+        self._table.index(keys[examples], entries[examples])
+
+        packed, offsets = flatten(self._table.packed_ids().take(entries))
         return as_lists(packed.view(np.int32), offsets[cuts.searchsorted(text_offsets)] // 4)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode_pieces([pieces[place] for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = ids
-            if len(pieces[place]) <= _LONGEST_CACHED_PIECE:
-                self._known[pieces[place]] = ids
-        if len(self._known) > self._capacity:
-            # Frequent pieces turn up early, so the latest ones are the least likely to return.
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
-        return found
+
+class _PieceTable:
+    """Numbered entries of packed ids, found by linear probing. Entry 0 stands for none."""
+
+    def __init__(self, max_entries: int, max_ids: int) -> None:
+        self._slots = np.zeros(2 << max_entries.bit_length(), np.int32)
+        self._keys = np.zeros((max_entries + 1, _KEY_WORDS), np.uint64)
+        self._offsets = np.zeros(max_entries + 2, np.int64)
+        self._packed = np.empty(4 * max_ids, np.uint8)
+        self._n_entries = 1
+
+    def has_room(self, n_entries: int, n_ids: int) -> bool:
+        free_bytes = len(self._packed) - self._offsets[self._n_entries]
+        return self._n_entries + n_entries <= len(self._keys) and 4 * n_ids <= free_bytes
+
+    def packed_ids(self) -> pa.Array:
+        return cut_bytes(self._packed, self._offsets[: self._n_entries + 1])
+
+    def append(self, packed_ids: list[bytes]) -> int:
+        """Add entries that cannot be found yet, and return the number of the first."""
+        data, offsets = flatten(pa.array(packed_ids, pa.large_binary()))
+        first, start = self._n_entries, self._offsets[self._n_entries]
+        self._n_entries += len(packed_ids)
+        self._packed[start : start + len(data)] = data
+        self._offsets[first : self._n_entries + 1] = start + offsets
+        return first
+
+    def index(self, keys: np.ndarray, entries: np.ndarray) -> None:
+        """Let distinct new keys lead to entries."""
+        self._keys[entries] = keys
+        slots = self._first_slots(keys)
+        while len(entries):
+            is_free = self._slots[slots] == 0
+            self._slots[slots[is_free]] = entries[is_free]
+            lost = self._slots[slots] != entries
+            entries, slots = entries[lost], (slots[lost] + 1) % len(self._slots)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The entry of each key."""
+        slots, places = self._first_slots(keys), np.arange(len(keys))
+        entries = tried = self._slots.take(slots)
+        while len(places):
+            differences = reduce(np.bitwise_or, (self._keys.take(tried, axis=0) ^ keys).T)
+            others = np.flatnonzero((differences != 0) & (tried != 0))
+            keys, places, slots = keys[others], places[others], slots[others] + 1
+            entries[places] = tried = self._slots.take(slots, mode="wrap")
+        return entries
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = np.uint64(0)
+        for words in keys.T:
+            hashes = (hashes ^ hashes >> 32 ^ words) * _KEY_MULTIPLIER
+        return (hashes >> 65 - len(self._slots).bit_length()).view(np.int64)
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The first bytes of each piece, padded to a few 64-bit words."""
+    content = data.tobytes() + bytes(_LONGEST_CACHED_PIECE)
+    bytes_at = np.ndarray(len(data) + 1, f"V{_LONGEST_CACHED_PIECE}", content, strides=(1,))
+    keys = bytes_at[cuts[:-1]].view(np.uint64).reshape(-1, _KEY_WORDS)
+    return keys | _PADDING.take(np.diff(cuts), axis=0, mode="clip")
 
 
 def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from repoledger.llm.batches import offsets_of
+from repoledger.llm.batches import bounded_slices, offsets_of, ranges
 
 MAX_BLOCK_IDS = 1 << 14
 """Up to this length the total of a mixture stays below the smallest range."""
@@ -36,12 +36,8 @@ _ORDER_2_SLOTS = 1 << 12
 _CONTEXT_MULTIPLIER = 2531
 _SITUATIONS = 32
 _RECOUNT_EVERY = 1024
-
-# The weights of orders 0, 1 and 2 share one integer, 16 bits each.
-_WEIGHT_SHIFTS = np.array([[0], [16], [32]])
-_FIRST_WEIGHTS = 2 | 1 << 16 | 1 << 32
-# The highest order that was right is rewarded: for none, order 1 only, order 2 only, and both.
-_REWARDS = np.array([1, 1 << 16, 1 << 32, 1 << 32])
+_SYMBOLS_PER_RECOUNT = 1 << 15
+_FIRST_WEIGHTS = (2, 1, 1, 0)
 
 
 class DamagedDataError(ValueError):
@@ -54,16 +50,16 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
         raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
     alphabets, symbols = _as_symbols(blocks)
     model = _Mixture(alphabets, symbols)
-    low, width = np.zeros(len(blocks), np.int64), np.full(len(blocks), 1 << _RANGE_BITS)
-    settled_lanes, settled_words = [], []
+    low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 1 << _RANGE_BITS, np.uint64)
+    settled_lanes, settled_words, lane_type = [], [], np.min_scalar_type(len(blocks))
     for step_symbols in symbols:
         unit = width // model.predict()
-        start, size = model.observe(step_symbols + model.first_symbols)
+        start, size = model.observe(step_symbols)
         low += unit * start
         width = unit * size
         (narrow,) = (width < 1 << _MIN_RANGE_BITS).nonzero()
         leaving = low[narrow]
-        settled_lanes.append(narrow.astype(np.min_scalar_type(len(blocks))))
+        settled_lanes.append(narrow.astype(lane_type))
         settled_words.append(leaving >> _MIN_RANGE_BITS)
         low[narrow] = (leaving & (1 << _MIN_RANGE_BITS) - 1) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
@@ -79,15 +75,14 @@ def decode_blocks(packed: Sequence[bytes]) -> list[np.ndarray]:
     lengths, checksums, alphabets, codes = zip(*map(_unpack, packed), strict=True)
     words = np.concatenate(codes, dtype=np.uint32)
     cursor = offsets_of([len(code) for code in codes])[:-1] + 2
-    code = words[cursor - 2].astype(np.int64) << _WORD_BITS | words[cursor - 1]
-    width = np.full(len(packed), 1 << _RANGE_BITS)
+    code = words[cursor - 2].astype(np.uint64) << _WORD_BITS | words[cursor - 1]
+    width = np.full(len(packed), 1 << _RANGE_BITS, np.uint64)
     symbols = np.empty((max(lengths), len(packed)), np.uint16)
     model = _Mixture(alphabets, symbols)
     for step_symbols in symbols:
         unit = width // model.predict()
-        found = model.symbols_at(code // unit)
-        step_symbols[:] = found - model.first_symbols
-        start, size = model.observe(found)
+        step_symbols[:] = model.symbols_at(code // unit)
+        start, size = model.observe(step_symbols)
         code -= unit * start
         width = unit * size
         (narrow,) = (width < 1 << _MIN_RANGE_BITS).nonzero()
@@ -105,81 +100,116 @@ def decode_blocks(packed: Sequence[bytes]) -> list[np.ndarray]:
 
 
 class _Mixture:
-    """The models of all lanes. Symbols are numbered through the alphabets of all lanes in turn.
+    """The models of all lanes. ``history`` must hold the symbols of all observed steps.
+
+    A symbol's frequency is its count times the weight of order 0, plus a boost from each higher
+    order that guesses it. Arrays with two rows are for orders 1 and 2.
 
-    A slot of order 1 or 2 holds the symbol that it predicts and, in its two lowest bits, how many
-    times in a row it has been right. ``history`` must hold the symbols of all observed steps.
+    Every symbol of every lane has four neighbouring cells in one table: its slot of order 1, the
+    counts below it, its own count, and a spare. It goes by the address of the first. A slot holds
+    the address that it guesses, and in the two low bits, how its last two guesses fared. The slots
+    of order 2 follow. The weights likewise have four cells for each situation.
     """
 
     def __init__(self, alphabets: Sequence[np.ndarray], history: np.ndarray) -> None:
-        self._sizes = np.array([len(alphabet) for alphabet in alphabets])
-        lanes, n_symbols = np.arange(len(alphabets)), self._sizes.sum()
-        self.first_symbols = first = offsets_of(self._sizes)[:-1]
+        self._sizes = np.array([len(alphabet) for alphabet in alphabets], np.int32)
+        lanes, n_symbols = np.arange(len(alphabets), dtype=np.int32), int(self._sizes.sum())
+        self._first_symbols = offsets_of(self._sizes)[:-1]
+        self._bases = (4 * self._first_symbols).astype(np.int32)
+        self._table = np.append(
+            self._bases.repeat(4 * self._sizes), self._bases.repeat(_ORDER_2_SLOTS)
+        )
+        self._below, self._count = self._table[1:], self._table[2:]
+        self._order_2_tables = 4 * n_symbols + lanes * _ORDER_2_SLOTS
+        self._contexts = np.stack([self._bases, self._order_2_tables], dtype=np.int64)
+        self._previous = np.zeros_like(lanes)
+        self._weight_tables = lanes * 4 * _SITUATIONS
+        self._weights = np.tile(np.array(_FIRST_WEIGHTS, np.int32), len(lanes) * _SITUATIONS)
+        self._orders = np.array([[1], [2]], np.int32).repeat(len(lanes), axis=1)
+        self._record_strides = 2 << 2 * self._orders
+        self._local_symbols = ranges(np.zeros_like(lanes), self._sizes).astype(np.uint16)
         self._history, self._step, self._counted = history, 0, 0
-        self._counts = np.ones(n_symbols, np.uint16)
+        self._counts = np.ones(n_symbols, np.int64)
         self._recount()
-        empty_slots = (first << 2).astype(np.int32)
-        self._slots = np.append(empty_slots.repeat(self._sizes), empty_slots.repeat(_ORDER_2_SLOTS))
-        self._order_2_tables = n_symbols + lanes * _ORDER_2_SLOTS
-        self._lane_hashes = first * (_CONTEXT_MULTIPLIER + 1)
-        self._contexts = np.stack([first, self._order_2_tables])
-        self._weight_tables = lanes * _SITUATIONS
-        self._weights = np.full(len(lanes) * _SITUATIONS, _FIRST_WEIGHTS)
 
     def predict(self) -> np.ndarray:
         """Mix the three predictions for the next step, and return each lane's total frequency."""
-        self._current = self._slots.take(self._contexts).astype(np.int64)
-        self._guesses, self._streaks = self._current >> 2, self._current & 3
-        agree = self._guesses[0] == self._guesses[1]
-        self._situations = self._weight_tables + self._streaks[0] * 8 + self._streaks[1] * 2 + agree
-        self._packed = self._weights.take(self._situations)
-        weights = self._packed >> _WEIGHT_SHIFTS & 0xFFFF
-        masses = weights * self._totals
-        self._scale, self._boosts = weights[0], masses[1:]
-        return masses[0] + masses[1] + masses[2]
+        slots = self._table.take(self._contexts)
+        self._records = slots & 3
+        self._guesses = guesses = slots - self._records
+        disagreement = np.minimum(guesses[0] ^ guesses[1], 4)
+        situations = (
+            self._weight_tables + disagreement + _both(self._records * self._record_strides)
+        )
+        self._situations = situations = situations.astype(np.int64)
+        self._scale = self._weights[situations]
+        self._boosts = np.array(
+            [self._weights[order:][situations] * self._totals for order in (1, 2)]
+        )
+        return (self._scale * self._totals + _both(self._boosts)).astype(np.uint64)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds each lane's point."""
+        """The symbol whose interval holds each lane's point. With the boosts taken out, order 0 tells."""
         if self._by_count is None:
-            self._by_count = np.arange(len(self._counts), dtype=np.int32).repeat(self._counts)
-        boost_starts = self._scale * self._below.take(self._guesses)
-        is_later = self._guesses[0] > self._guesses[1]
-        boost_starts[0] += self._boosts[1] * is_later
-        boost_starts[1] += self._boosts[0] * ~is_later
-        passed = np.minimum(np.maximum(points - boost_starts, 0), self._boosts)
-        counted = (points - passed[0] - passed[1]) // self._scale
+            self._by_count = self._local_symbols.repeat(self._counts)
+        points, places = points.astype(np.int32), self._below.take(self._guesses)
+        start_1, start_2 = self._scale * places[0], self._scale * places[1]
+        start_1 += self._boosts[1] & _if_negative(start_2 - start_1)
+        for start, boost in ((start_1, self._boosts[0]), (start_2, self._boosts[1])):
+            points = np.minimum(points, np.maximum(start, points - boost))
         # Only a damaged or finished block points outside its lane.
-        counted = np.minimum(np.maximum(counted, 0), self._totals - 1)
-        return self._by_count.take(self._lane_starts + counted).astype(np.int64)
+        counted = np.minimum(
+            points.view(np.uint32) // self._scale.view(np.uint32), self._last_points
+        )
+        return self._by_count[self._lane_starts + counted.astype(np.int64)]
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of each symbol's interval in the mixture, and learn from it."""
-        is_right = self._guesses == symbols
-        before, within = self._boosts * (self._guesses < symbols), self._boosts * is_right
-        start = self._scale * self._below.take(symbols) + before[0] + before[1]
-        size = self._scale * self._counts.take(symbols) + within[0] + within[1]
-
-        self._weights[self._situations] = self._packed + _REWARDS.take(is_right[0] + 2 * is_right[1])
-        streaks = np.minimum(self._streaks + 1, 3) * is_right
-        self._slots[self._contexts] = (symbols << 2 | streaks).astype(np.int32)
-        pairs = self._contexts[0] * _CONTEXT_MULTIPLIER + symbols - self._lane_hashes
-        self._contexts[1] = self._order_2_tables + (pairs & _ORDER_2_SLOTS - 1)
-        self._contexts[0] = symbols
+        symbols = symbols.astype(np.int32)
+        address = 4 * symbols + self._bases
+        twice = np.array([address, address])
+        was_right = _if_negative((self._guesses ^ twice) - 1)
+        self._table.put(self._contexts, twice | self._records + self._records - was_right & 3)
+        # The highest order that was right gains weight, or else order 0 does.
+        right_orders = was_right & self._orders
+        self._weights[self._situations + np.maximum(right_orders[0], right_orders[1])] += 1
+        self._contexts[0] = address
+        self._contexts[1] = self._order_2_tables + (self._previous + symbols & _ORDER_2_SLOTS - 1)
+        self._previous = symbols * _CONTEXT_MULTIPLIER
+
+        start = _both(self._boosts & _if_negative(self._guesses - twice))
+        start += self._scale * self._below[self._contexts[0]]
+        size = _both(self._boosts & was_right) + self._scale * self._count[self._contexts[0]]
         self._step += 1
         if self._step - self._counted >= min(self._counted + 64, _RECOUNT_EVERY):
             self._recount()
-        return start, size
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def _recount(self) -> None:
         """Bring order 0 up to date. This takes a pass over the alphabets, so it is done in bulk."""
-        fresh = self._history[self._counted : self._step] + self.first_symbols
-        self._counts += np.bincount(fresh.ravel(), minlength=len(self._counts)).astype(np.uint16)
+        for lanes in bounded_slices(self._sizes, _SYMBOLS_PER_RECOUNT):
+            firsts = offsets_of(self._sizes[lanes])
+            own = slice(
+                self._first_symbols[lanes.start], self._first_symbols[lanes.start] + firsts[-1]
+            )
+            fresh = self._history[self._counted : self._step, lanes] + firsts[:-1]
+            counts = self._counts[own]
+            counts += np.bincount(fresh.ravel(), minlength=firsts[-1])
+            below = np.cumsum(counts) - counts
+            self._below[::4][own] = below - below[firsts[:-1]].repeat(self._sizes[lanes])
+            self._count[::4][own] = counts
         self._counted, self._totals = self._step, self._sizes + self._step
-        self._lane_starts = offsets_of(self._totals)[:-1]
-        # The running sum wraps around, but the differences within a lane fit into 16 bits.
-        below = np.cumsum(self._counts, dtype=np.uint16) - self._counts
-        self._below = below - below[self.first_symbols].repeat(self._sizes)
-        self._by_count = None
+        self._lane_starts, self._by_count = offsets_of(self._totals)[:-1], None
+        self._last_points = (self._totals - 1).view(np.uint32)
+
+
+def _if_negative(values: np.ndarray) -> np.ndarray:
+    """All bits set where a value is negative. Such masks spare the conversions that booleans need."""
+    return values >> 31
+
+
+def _both(by_order: np.ndarray) -> np.ndarray:
+    return by_order[0] + by_order[1]
 
 
 def _as_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:

@@ -37,7 +37,7 @@ from repoledger.llm.batches import (
     whole_text,
 )
 from repoledger.llm.files import open_file, read_manifest, save_file, spread_out, write_files
-from repoledger.llm.pieces import PIECE_SLICE_BYTES, PieceCache
+from repoledger.llm.pieces import PieceCache
 from repoledger.llm.range_coder import MAX_BLOCK_IDS, DamagedDataError, decode_blocks, encode_blocks
 from repoledger.operators.ranking import scan_in_order
 
@@ -45,8 +45,11 @@ _MAGIC = b"TOKENCM1"
 _HEADER = struct.Struct("<8sIII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
 _MANIFEST = "file_name STRING, offset BIGINT, n_bytes BIGINT, n_docs BIGINT, n_ids BIGINT"
-_BLOCKS_AT_ONCE = 1280
-_BLOCKS_PER_SEGMENT = 1024
+# The more blocks are coded side by side, the cheaper each is. So files are not made smaller than this.
+_MIN_TEXT_BYTES_PER_FILE = 32 << 20
+_BLOCKS_PER_SEGMENT = 1920
+_BLOCKS_AT_ONCE = 2048
+_TOKEN_ROWS = "doc_id BIGINT, start BIGINT, token_ids ARRAY<INT>"
 
 type Encoder = Callable[[pa.Array], pa.Array]
 
@@ -63,9 +66,12 @@ def write_token_files(
     if not 0 < block_ids <= MAX_BLOCK_IDS:
         raise ValueError(f"block_ids must lie between 1 and {MAX_BLOCK_IDS}")
     encoder = share(docs.sparkSession, _load_encoder(tokenizer_file))
+    text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    most_files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_files = min(1 + text_bytes // _MIN_TEXT_BYTES_PER_FILE, most_files)
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange(n_files, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .select("doc_id", whole_text())
     )
@@ -78,11 +84,21 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A segment that does not match its checksums fails the job with the name of its file.
     """
+    return map_token_files(spark, folder, lambda rows: rows, _TOKEN_ROWS)
+
+
+def map_token_files(
+    spark: SparkSession,
+    folder: str,
+    transform: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Transform batches of :func:`read_token_files` where they are decoded, sparing the ids a copy."""
     ship_library(spark)
     manifest = read_manifest(spark, folder, _MANIFEST)
     segments = scan_in_order(manifest, [], ["file_name", "offset"], sums={"end": F.col("n_ids")})
     return spread_out(segments).mapInArrow(
-        _read_segments, "doc_id BIGINT, start BIGINT, token_ids ARRAY<INT>"
+        lambda entries: map(transform, _read_segments(entries)), schema
     )
 
 
@@ -167,7 +183,7 @@ def _tokenize(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The index entries and the ids of each slice of documents."""
     for batch in batches:
-        for part in text_slices(batch["text"], PIECE_SLICE_BYTES):
+        for part in text_slices(batch["text"]):
             lists, doc_ids = encode(batch["text"][part]), batch["doc_id"][part]
             lengths = lists.value_lengths().to_numpy()
             documents = np.empty(len(lists), _DOCUMENT)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
-from repoledger.llm import jobs
+from repoledger.llm import jobs, token_files
 from repoledger.llm.range_coder import (
     MAX_BLOCK_IDS,
     MAX_TOKEN_ID,
@@ -27,8 +27,8 @@ BYTE_LEVEL = tokenizer_file(jobs.TOKENIZER_FILE)
 
 
 @pytest.fixture(autouse=True)
-def several_files(configure) -> None:
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def several_files(monkeypatch) -> None:
+    monkeypatch.setattr(token_files, "_MIN_TEXT_BYTES_PER_FILE", 100)
 
 
 def expected_rows(rows: list[tuple], definition: str = BYTE_LEVEL) -> list[tuple]:

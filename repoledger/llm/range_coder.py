@@ -37,7 +37,7 @@ _CONTEXT_MULTIPLIER = 2531
 _SITUATIONS = 32
 _RECOUNT_EVERY = 1024
 _SYMBOLS_PER_RECOUNT = 1 << 15
-_FIRST_WEIGHTS = (2, 1, 1, 0)
+_FIRST_WEIGHTS = (2, 1, 1)
 
 
 class DamagedDataError(ValueError):
@@ -108,7 +108,7 @@ class _Mixture:
     Every symbol of every lane has four neighbouring cells in one table: its slot of order 1, the
     counts below it, its own count, and a spare. It goes by the address of the first. A slot holds
     the address that it guesses, and in the two low bits, how its last two guesses fared. The slots
-    of order 2 follow. The weights likewise have four cells for each situation.
+    of order 2 follow. The weights lie by order, then situation, then lane.
     """
 
     def __init__(self, alphabets: Sequence[np.ndarray], history: np.ndarray) -> None:
@@ -123,10 +123,12 @@ class _Mixture:
         self._order_2_tables = 4 * n_symbols + lanes * _ORDER_2_SLOTS
         self._contexts = np.stack([self._bases, self._order_2_tables], dtype=np.int64)
         self._previous = np.zeros_like(lanes)
-        self._weight_tables = lanes * 4 * _SITUATIONS
-        self._weights = np.tile(np.array(_FIRST_WEIGHTS, np.int32), len(lanes) * _SITUATIONS)
-        self._orders = np.array([[1], [2]], np.int32).repeat(len(lanes), axis=1)
-        self._record_strides = 2 << 2 * self._orders
+        self._lanes, order_stride = lanes, _SITUATIONS * len(lanes)
+        self._weights = np.array(_FIRST_WEIGHTS, np.int32).repeat(order_stride)
+        self._weights_by_order = np.split(self._weights, len(_FIRST_WEIGHTS))
+        orders = np.array([[1], [2]], np.int32).repeat(len(lanes), axis=1)
+        self._order_offsets = orders * order_stride
+        self._record_strides = len(lanes) << 2 * orders - 1
         self._local_symbols = ranges(np.zeros_like(lanes), self._sizes).astype(np.uint16)
         self._history, self._step, self._counted = history, 0, 0
         self._counts = np.ones(n_symbols, np.int64)
@@ -137,15 +139,11 @@ class _Mixture:
         slots = self._table.take(self._contexts)
         self._records = slots & 3
         self._guesses = guesses = slots - self._records
-        disagreement = np.minimum(guesses[0] ^ guesses[1], 4)
-        situations = (
-            self._weight_tables + disagreement + _both(self._records * self._record_strides)
-        )
+        situations = np.sign(guesses[0] ^ guesses[1]) * len(self._lanes) + self._lanes
+        situations += _both(self._records * self._record_strides)
         self._situations = situations = situations.astype(np.int64)
-        self._scale = self._weights[situations]
-        self._boosts = np.array(
-            [self._weights[order:][situations] * self._totals for order in (1, 2)]
-        )
+        self._scale, one, two = (weights[situations] for weights in self._weights_by_order)
+        self._boosts = np.array([one * self._totals, two * self._totals])
         return (self._scale * self._totals + _both(self._boosts)).astype(np.uint64)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
@@ -169,9 +167,10 @@ class _Mixture:
         address = 4 * symbols + self._bases
         twice = np.array([address, address])
         was_right = _if_negative((self._guesses ^ twice) - 1)
-        self._table.put(self._contexts, twice | self._records + self._records - was_right & 3)
+        slots = twice | self._records + self._records - was_right & 3
+        self._table[self._contexts.ravel()] = slots.ravel()
         # The highest order that was right gains weight, or else order 0 does.
-        right_orders = was_right & self._orders
+        right_orders = was_right & self._order_offsets
         self._weights[self._situations + np.maximum(right_orders[0], right_orders[1])] += 1
         self._contexts[0] = address
         self._contexts[1] = self._order_2_tables + (self._previous + symbols & _ORDER_2_SLOTS - 1)

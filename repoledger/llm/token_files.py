@@ -14,9 +14,11 @@ import json
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, compress, pairwise
+from operator import attrgetter, not_
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,12 @@ _BLOCKS_PER_SEGMENT = 1920
 _BLOCKS_AT_ONCE = 2048
 _TOKEN_ROWS = "doc_id BIGINT, start BIGINT, token_ids ARRAY<INT>"
 
+# Byte-level vocabularies spell the invisible bytes, in their order, as the letters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_LETTERS = [
+    256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)
+]
+
 type Encoder = Callable[[pa.Array], pa.Array]
 
 
@@ -125,6 +133,19 @@ class _LibraryTokenizer:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids. A plain word is a single pre-token, so it goes straight to the model."""
+        is_word = [piece.decode().removeprefix(" ").isalpha() for piece in pieces]
+        others = iter(self._split_and_encode([*compress(pieces, map(not_, is_word))]))
+        tokenize, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+
+        def encode_word(word: bytes) -> bytes:
+            tokens = tokenize(word.decode("latin-1").translate(_BYTE_LETTERS))
+            return array("i", map(id_of, tokens)).tobytes()
+
+        marked = zip(pieces, is_word, strict=True)
+        return [encode_word(piece) if is_plain else next(others) for piece, is_plain in marked]
+
+    def _split_and_encode(self, pieces: list[bytes]) -> list[bytes]:
         found = []
         for group in batched(map(bytes.decode, pieces), 256):
             (encoding,) = self._tokenizer.encode_batch_fast(

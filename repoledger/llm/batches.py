@@ -15,16 +15,24 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from repoledger.scratch import new_folder
+from repoledger.session import set_defaults
 from repoledger.sources.folders import Folder
 
 SLICE_BYTES = 1 << 19
 """Small enough for the temporary arrays of a slice to stay in the processor's cache."""
 
+# A batch exists several times over on its way to Python and back, and texts are sliced anyway.
+_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that they need not install it."""
+    """Send this library to the executors, once per application, so that they need not install it.
+
+    Also asks for small Arrow batches, unless the session has chosen their size.
+    """
+    set_defaults(spark, _ARROW_DEFAULTS)
     if spark.sparkContext in _supplied_contexts:
         return
     package = Path(__file__).resolve().parents[1]

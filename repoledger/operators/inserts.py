@@ -47,7 +47,11 @@ def new_rows(
     if measured["size"] <= broadcast_bytes:
         taken = F.broadcast(taken.join(F.broadcast(keys.select(key)), key, "left_semi"))
     else:
-        taken = broadcast_if_few(taken.join(keys, key, "left_semi"))
+        taken, found = checkpoint_and_measure(
+            taken.join(keys, key, "left_semi"), size=F.zeroifnull(F.sum(key_bytes))
+        )
+        if found["size"] <= broadcast_bytes:
+            taken = F.broadcast(taken)
     fresh = arrivals.join(taken, key, "left_anti")
     if measured["repeated_size"] is None:
         return fresh

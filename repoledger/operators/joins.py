@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from repoledger.scratch import checkpoint_and_measure
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _ROWS_PER_BLOCK = 512
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute and count narrow rows, and mark them for broadcast if there are at most ``max_rows``.
 
     Adaptive execution learns that a side is small only after it has begun to shuffle the other.

@@ -23,6 +23,7 @@ from repoledger.operators.commits import (
     extract_commits,
 )
 from repoledger.operators.inserts import unseen_rows
+from repoledger.operators.joins import MAX_BROADCAST_ROWS
 from repoledger.scratch import observe
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.tables import BEFORE_FIRST_VERSION, AppendTable, ChangeTable
@@ -121,16 +122,19 @@ def append_commits(
 
 
 def add_daily_counts(daily: ChangeTable, version: int, delta: DataFrame) -> dict[str, int]:
-    """Add counts to a daily table unless this version is in it already, and count the changed keys."""
+    """Add counts to a daily table unless this version is in it already, and count the changed keys.
+
+    ``delta`` has one row per key. Its keys are sent to the stored ones, which grow with every pass.
+    """
     is_first = not daily.versions()
     observed, days = observe(delta, first=F.min("day"), last=F.max("day"))
     n_keys, n_updated = daily.write(version, observed), 0
     if n_keys and not is_first:
         earlier = daily.read_added(BEFORE_FIRST_VERSION, version - 1)
         in_reach = earlier.where(F.col("day").between(days()["first"], days()["last"]))
-        n_updated = (
-            daily.read_added(version - 1, version)
-            .join(in_reach, list(DAILY_KEY), "left_semi")
-            .count()
-        )
+        added = daily.read_added(version - 1, version).select(*DAILY_KEY)
+        if n_keys <= MAX_BROADCAST_ROWS:
+            added = F.broadcast(added)
+        known = in_reach.select(*DAILY_KEY).join(added, list(DAILY_KEY), "left_semi")
+        n_updated = known.distinct().count()
     return {"keys_inserted": n_keys - n_updated, "keys_updated": n_updated}

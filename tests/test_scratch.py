@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from repoledger.scratch import checkpoint, new_folder, shared_folder
+from repoledger.scratch import checkpoint, new_folder, partitioned_copy, shared_folder
+from repoledger.sources.folders import Folder
+from tests.building import Stopped, final_plan
+from tests.comparing import assert_same_rows, rows
 
 
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, configure, tmp_path):
@@ -17,6 +22,27 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark, configure
     assert new_folder(spark, "test").startswith(f"{tmp_path.as_uri()}/test-")
 
 
+@pytest.mark.parametrize("n_rows", [0, 12])
+def test_a_partitioned_copy_has_every_row_and_opens_only_the_part_asked_for(spark, n_rows):
+    numbered = spark.range(n_rows).selectExpr("nullif(id % 3, 2) AS part", "id % 6 AS value")
+    with partitioned_copy(numbered, "part") as copy:
+        assert copy.dtypes == numbered.dtypes
+        assert_same_rows(copy, rows(numbered))
+        pruned = re.search(r"PartitionFilters: \[[^]]*= 1", final_plan(copy.where("part = 1")))
+        assert pruned if n_rows else not copy.inputFiles()
+
+
+def test_a_partitioned_copy_removes_itself_and_nothing_else_even_after_a_stop(spark):
+    shared = Folder(spark, shared_folder(spark))
+    with partitioned_copy(spark.range(4).selectExpr("id", "id % 2 AS part"), "part") as outer:
+        entries = shared.glob("*")
+        with pytest.raises(Stopped), partitioned_copy(outer, "id"):
+            assert len(shared.glob("*")) == len(entries) + 1
+            raise Stopped
+        assert shared.glob("*") == entries and outer.count() == 4
+    assert len(shared.glob("*")) == len(entries) - 1
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

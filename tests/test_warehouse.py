@@ -17,7 +17,7 @@ from repoledger.warehouse.sql import install_warehouse_sql
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.tables import AppendTable, MergeTable
 from repoledger.warehouse.transform import append_commits, run_pass
-from tests.building import Stopped, event, final_plan, push, stored, write_archive
+from tests.building import AT_CLUSTER_SCALE, Stopped, event, final_plan, push, stored, write_archive
 from tests.comparing import assert_same_rows, rows
 
 JUNE_1 = date(2019, 6, 1)
@@ -140,6 +140,31 @@ def test_a_pass_writes_only_the_counts_it_changes_and_an_idle_one_nothing(
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("are_few", [True, False])
+def test_a_pass_sends_few_keys_to_the_stored_ones_and_counts_each_once(
+    spark, warehouse, configure, monkeypatch, are_few
+):
+    configure(AT_CLUSTER_SCALE)
+    if not are_few:
+        monkeypatch.setattr("repoledger.warehouse.transform.MAX_BROADCAST_ROWS", 1)
+    for batch in (1, 2):
+        import_events(warehouse, stored(spark, push(batch), push(batch + 10, repo=3), batch=batch))
+        run_pass(warehouse)
+    import_events(warehouse, stored(spark, push(3), push(4, repo=2), batch=3))
+
+    plans, frame_type = [], type(spark.range(0))
+    count = frame_type.count
+
+    def recording(frame):
+        plans.append(final_plan(frame))
+        return count(frame)
+
+    monkeypatch.setattr(frame_type, "count", recording)
+    report = run_pass(warehouse)
+    assert (report.keys_inserted, report.keys_updated) == (1, 1)
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [are_few]
+
+
 def test_the_last_batch_can_be_repeated_but_not_reused(spark, warehouse):
     for _ in range(2):
         import_events(warehouse, stored(spark, push(1)))

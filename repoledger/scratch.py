@@ -12,6 +12,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from repoledger.session import set_defaults
 from repoledger.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,6 +24,9 @@ _QUICK_PARQUET = {
     "parquet.enable.dictionary": "false",
 }
 
+# With a file open per value, a task need not hold and sort all its rows. It sorts only past this many.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -79,7 +83,7 @@ def partitioned_copy(rows: DataFrame, column: str) -> Iterator[DataFrame]:
     folder = new_folder(spark, "partitioned")
     parent, _, name = folder.rpartition("/")
     try:
-        rows.write.options(**_QUICK_PARQUET).partitionBy(column).parquet(folder)
+        _write_partitioned(rows, column, folder)
         yield spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
     finally:
         Folder(spark, parent).remove(name)
@@ -98,6 +102,15 @@ def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Callable[
     return rows.observe(observation, *named), lambda: observation.get
 
 
+def _write_partitioned(rows: DataFrame, column: str, folder: str) -> None:
+    borrowed = set_defaults(rows.sparkSession, _UNSORTED_WRITES)
+    try:
+        rows.write.options(**_QUICK_PARQUET).partitionBy(column).parquet(folder)
+    finally:
+        for name in borrowed:
+            rows.sparkSession.conf.unset(name)
+
+
 @cache
 def _folder_for_local_session() -> str:
     folder = tempfile.mkdtemp(prefix="repoledger-")

@@ -12,7 +12,8 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.tables import AppendTable, ChangeTable, SnapshotTable, Write
@@ -89,12 +90,31 @@ def compact_table(
         if stretch is not None and is_scattered:
             n_files = math.ceil(sum(sum(sizes[write]) for write in run) / target_bytes) or 1
             rows = table.read_writes(run[-1:] if isinstance(table, SnapshotTable) else run)
-            if order := table.sorted_by:
-                table.rewrite(
-                    run, rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-                )
-            else:
-                table.rewrite(run, rows.coalesce(n_files))
+            table.rewrite(run, _as_files(table, rows, n_files))
+
+
+def _as_files(table: AppendTable, rows: DataFrame, n_files: int) -> DataFrame:
+    """One partition per file. In a sorted table, each holds its own range of keys, in order.
+
+    Range partitioning reads whole rows a second time just to sample their keys. Stored ids can
+    be read without the texts beside them, so their ranges are found that way.
+    """
+    if not (order := table.sorted_by):
+        return rows.coalesce(n_files)
+    if n_files == 1 or isinstance(table, ChangeTable):
+        return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    ids, shares = F.col(order[0]), [index / n_files for index in range(1, n_files)]
+    cuts = rows.agg(F.percentile_approx(ids, shares, accuracy=100 * n_files)).first()[0] or []
+    return rows.repartitionById(n_files, _range_number(ids, cuts)).sortWithinPartitions(*order)
+
+
+def _range_number(ids: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending ``cuts`` lie below an id, by halving. A null id gets the first range."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    above = _range_number(ids, cuts[middle + 1 :], first + middle + 1)
+    return F.when(ids > cuts[middle], above).otherwise(_range_number(ids, cuts[:middle], first))
 
 
 def _outgrown(writes: Sequence[Write]) -> set[Write]:

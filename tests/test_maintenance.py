@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from repoledger.warehouse.repair import repair_warehouse
 from repoledger.warehouse.store import Warehouse
 from repoledger.warehouse.tables import AppendTable
 from repoledger.warehouse.transform import run_pass
-from tests.building import Stopped, push, stored
+from tests.building import Stopped, frame, push, stored
 from tests.comparing import assert_same_rows, rows
 
 
@@ -81,6 +82,44 @@ def test_large_files_are_left_alone(spark, tmp_path):
     ] == [(1, 2), (3, 3), (4, 5)]
 
 
+def test_compaction_reads_each_text_once_and_gives_even_files_in_id_order(
+    spark, tmp_path, monkeypatch
+):
+    table = AppendTable(spark, str(tmp_path), "id BIGINT, text STRING", "id")
+    for start in range(3):
+        numbers = spark.range(start, 600, 3, numPartitions=4)
+        table.append(numbers.selectExpr("id * id * id - 1000 AS id", "md5(string(id)) AS text"))
+    before, n_read = rows(table.read()), spark.sparkContext.accumulator(0)
+    n_bytes = sum(size for write in table.writes() for size in table.file_sizes(write))
+
+    @F.udf("string")
+    def counting(text):
+        n_read.add(1)
+        return text
+
+    read = table.read_writes
+    monkeypatch.setattr(
+        table, "read_writes", lambda run: read(run).withColumn("text", counting("text"))
+    )
+    compact_table(table, target_bytes=n_bytes // 4 + 1)
+    table.remove_replaced()
+    assert n_read.value == 600
+    assert_same_rows(table.read(), before)
+    by_file = sorted(pq.read_table(path)["id"].to_pylist() for path in data_files(tmp_path))
+    assert [one for ids in by_file for one in ids] == sorted(one for one, _ in before)
+    assert [len(ids) for ids in by_file] == pytest.approx([150] * 4, abs=5)
+
+
+@pytest.mark.parametrize("ids", [[], [None] * 3, [7] * 3, [None, -(2**63), 0, 0, 2**63 - 1]])
+def test_compaction_into_several_files_keeps_null_repeated_and_extreme_ids(spark, tmp_path, ids):
+    table, load = AppendTable(spark, str(tmp_path), "id BIGINT", "id"), [(one,) for one in ids]
+    for _ in range(5):
+        table.append(frame(spark, load, "id BIGINT").coalesce(1))
+    compact_table(table, target_bytes=2 * sum(table.file_sizes(table.writes()[0])))
+    assert table.versions() == [5]
+    assert_same_rows(table.read(), load * 5)
+
+
 def test_streams_fold_their_batches_and_still_ignore_replays(spark, tmp_path, configure):
     configure({BATCHES_SETTING: "2"})
     warehouse, sessions = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from repoledger.scratch import checkpoint, new_folder, partitioned_copy, shared_folder
 from repoledger.sources.folders import Folder
@@ -32,6 +33,24 @@ def test_a_partitioned_copy_has_every_row_and_opens_only_the_part_asked_for(spar
         assert pruned if n_rows else not copy.inputFiles()
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, "32"), ("2", "2")])
+def test_a_partitioned_copy_keeps_files_open_only_for_its_own_write(
+    spark, configure, monkeypatch, chosen, used
+):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    configure({setting: chosen} if chosen else {})
+
+    def recording(writer, path):
+        seen.append(spark.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    numbered = spark.range(20, numPartitions=1).selectExpr("id", "id % 5 AS part")
+    with partitioned_copy(numbered, "part") as copy:
+        assert (seen, spark.conf.get(setting, None)) == ([used], chosen)
+        assert_same_rows(copy, rows(numbered))
+
+
 def test_a_partitioned_copy_removes_itself_and_nothing_else_even_after_a_stop(spark):
     shared = Folder(spark, shared_folder(spark))
     with partitioned_copy(spark.range(4).selectExpr("id", "id % 2 AS part"), "part") as outer:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoledger.operators.joins import lookup
@@ -19,15 +19,18 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     A root is a node without a link, and gets no row. Where following parents runs into a cycle,
     ``root`` and ``depth`` are null. Every node repeatedly jumps to where its ancestor has got
     to, so the number of iterations grows only with the logarithm of the greatest depth.
+
+    The state is kept as a table, whose size decides the tasks and the kind of join that follow.
+    A checkpoint would keep its partitions, and gain those of another shuffle with every jump.
     """
     state = links.selectExpr("node", "parent", "parent AS ancestor", "1L AS depth", "false AS done")
     open_before = None
-    for iteration in count(1):
-        state, n_open = _keep_and_count(state, iteration, ~F.col("done"))
+    while True:
+        state, left = save_and_measure(state, n_open=F.count_if(~F.col("done")))
         # The open node nearest to its root always finishes, so a standstill leaves only cycles.
-        if n_open in (0, open_before):
+        if left["n_open"] in (0, open_before):
             break
-        state, open_before = _jump(state), n_open
+        state, open_before = _jump(state), left["n_open"]
     return state.selectExpr(
         "node", "parent", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth"
     )
@@ -81,12 +84,10 @@ def pass_to_ancestors(holdings: DataFrame, links: DataFrame) -> DataFrame:
     return reached
 
 
-def _keep_and_count(
-    rows: DataFrame, iteration: int, counted: Column | None = None
-) -> tuple[DataFrame, int]:
+def _keep_and_count(rows: DataFrame, iteration: int) -> tuple[DataFrame, int]:
     """Checkpoints are cheaper than tables, but only a table resets Spark's growing size estimate."""
     keep = checkpoint_and_measure if iteration % _ITERATIONS_PER_TABLE else save_and_measure
-    kept, measured = keep(rows, n=F.count("*") if counted is None else F.count_if(counted))
+    kept, measured = keep(rows, n=F.count("*"))
     return kept, measured["n"]
 
 

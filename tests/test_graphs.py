@@ -11,7 +11,7 @@ from repoledger.operators import graphs, similarity
 from repoledger.operators.pagerank import bipartite_pagerank
 from repoledger.operators.similarity import most_similar_items
 from repoledger.plans import discovery
-from tests.building import frame
+from tests.building import AT_CLUSTER_SCALE, frame
 from tests.comparing import assert_same_rows, query_shared, rows
 
 LINKS = "node BIGINT, parent BIGINT"
@@ -64,6 +64,23 @@ def test_components_of_shuffled_paths(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("operator", "schema", "top"),
+    [
+        (graphs.follow_to_roots, LINKS, "root"),
+        (graphs.connected_components, "node BIGINT, other BIGINT", "component"),
+    ],
+    ids=["roots", "components"],
+)
+def test_partitions_do_not_pile_up_along_a_chain(spark, configure, operator, schema, top):
+    n_partitions = spark.sparkContext.defaultParallelism
+    configure(AT_CLUSTER_SCALE | {"spark.sql.shuffle.partitions": str(n_partitions)})
+    chain = [(node, node - 1) for node in range(1, 10)]
+    found = operator(frame(spark, chain, schema))
+    assert_same_rows(found.select("node", top), [(node, 0) for node, _ in chain])
+    assert found.rdd.getNumPartitions() <= 2 * n_partitions
+
+
 def full_pagerank(pairs, iterations):
     """``repo, score, degree`` after updating both kinds of nodes in every iteration."""
     edges = [(("repo", repo), ("user", user)) for repo, user in pairs]
